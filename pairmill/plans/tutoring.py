@@ -1,0 +1,50 @@
+"""The training job for a single experiment: prepare its data folder, then train and save a student."""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pairmill.errors import DatasetError
+from pairmill.operators.training_runs import TRAINING_SETTINGS
+from pairmill.plans.preparation import prepare_folder
+from pairmill.reporting import log
+from pairmill.settings import Experiment
+from pairmill.sources.files import exists
+from pairmill.student.model import WordModel
+from pairmill.student.training import Students, base_student, train
+
+
+def default_adapter_path(settings: Experiment, started_at: datetime | None = None) -> str:
+    """``adapters/<name>_<start>``, named after the experiment or, if that has no name, after the student model."""
+    name = settings.experiment_name or settings.student_model.rpartition("/")[2]
+    return f"adapters/{name}_{started_at or datetime.now(UTC):%Y%m%d_%H%M%S}"
+
+
+def train_student(records: DataFrame, settings: Experiment, out: str) -> Students:
+    """Train one adapter on shuffled chat records.
+
+    It starts from the model saved at ``settings.student_model``, or from a fresh one if there is none.
+    """
+    spark = records.sparkSession
+    dataset = {"data_dir": F.lit(settings.output_dir)}
+    run = spark.range(1, 2, numPartitions=1).toDF("run_id").withColumns({**dataset, "adapter_path": F.lit(out), **settings.columns(*TRAINING_SETTINGS)})
+    if settings.student_model and exists(spark, settings.student_model):
+        base = WordModel.load(spark, settings.student_model)
+    else:
+        log.info("No model is saved at %r; starting from a word model of the instructions.", settings.student_model)
+        base = base_student(records)
+    return train(records.withColumns(dataset), run, base, out, settings.steps_per_eval)
+
+
+def prepare_and_train(spark: SparkSession, settings: Experiment, data_dir: str, adapter_path: str | None = None) -> Students:
+    """Write the training files of ``data_dir`` to ``<adapter_path>/data``, and the student trained on them beside that."""
+    out = adapter_path or default_adapter_path(settings)
+    prepared = prepare_folder(spark, data_dir, f"{out}/data", settings.valid_split)
+    if not prepared.train:
+        raise DatasetError(f"{data_dir} holds no complete record to train on.")
+    if prepared.train < settings.student_batch_size:
+        log.info("The batch size is reduced to the %d training records.", prepared.train)
+    return train_student(prepared.records, settings, out)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairmill.operators.embedding import VectorTable
 from pairmill.operators.seeds import seeds_of
+from pairmill.operators.training_runs import run_settings
 from pairmill.plans.planning import ExperimentSet
 from pairmill.session import scratch_path
 from pairmill.sources.store import PairStore
@@ -32,6 +33,10 @@ def dataset_catalogue(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     return read_table(spark, folder, "dataset_files"), read_table(spark, folder, "dataset_rows")
 
 
+def settled_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return run_settings(read_table(spark, folder, "train_runs"), read_table(spark, folder, "experiments"))
+
+
 def working_store(spark: SparkSession, folder: str, *, as_one_file: bool = False) -> PairStore:
     """A store that starts as ``stored_pairs``. With ``as_one_file``, all of those count as the default output file."""
     earlier = read_table(spark, folder, "stored_pairs")

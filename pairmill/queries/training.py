@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairmill.operators import training_runs
-from pairmill.queries.inputs import dataset_catalogue
+from pairmill.queries.inputs import dataset_catalogue, settled_runs
 from pairmill.session import scratch_path
 from pairmill.sources.commits import publish
 from pairmill.sources.tables import read_table
 
 
-def settled_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return training_runs.run_settings(read_table(spark, folder, "train_runs"), read_table(spark, folder, "experiments"))
-
-
 def training_run_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Every run's parameters, command line over configuration over default, and its adapter folder."""
     return settled_runs(spark, folder).drop("data_dir")

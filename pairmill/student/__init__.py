@@ -1,0 +1,6 @@
+"""A small next-word model with low-rank adapters, trained and run on CPU executors.
+
+It lets the whole loop, from seeds to a trained student's answers, run on any cluster, and gives a
+cheap loss by which to compare datasets. It is no stand-in for a neural model: train that on the chat
+JSONL that preparation writes.
+"""

@@ -1,0 +1,52 @@
+"""A low-rank adapter (Hu et al., 2021) on frozen scores, and one AdamW step on it."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from pairmill.settings import RANDOM_SEED
+
+RANK = 8
+SCALE = 20.0
+_DECAYS, _WEIGHT_DECAY, _EPSILON = (0.9, 0.999), 0.01, 1e-8
+
+
+class Adapter:
+    """Adds ``SCALE * down @ up.T`` to the base scores. ``up`` starts at zero, so training starts from the base model."""
+
+    def __init__(self, base: np.ndarray, weights: np.ndarray | None = None) -> None:
+        self._base = base
+        if weights is None:
+            down = np.random.default_rng(RANDOM_SEED).normal(0.5, 1.0, (len(base), RANK))
+            weights = np.stack([down, np.zeros_like(down)])
+        self.weights = np.array(weights, dtype=np.float32).reshape(2, len(base), RANK)
+        self._mean, self._square, self._steps = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
+
+    def scores(self, tokens: np.ndarray | slice = slice(None)) -> np.ndarray:
+        down, up = self.weights
+        return self._base[tokens] + SCALE * down[tokens] @ up.T
+
+    def loss_and_gradient(self, steps: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean cross-entropy of distinct transitions seen ``counts`` times each, and its gradient."""
+        tokens, rows = np.unique(steps // len(self._base), return_inverse=True)
+        following, shares = steps % len(self._base), counts / counts.sum()
+        scores = self.scores(tokens)
+        scores -= scores.max(axis=1, keepdims=True)
+        odds = np.exp(scores)
+        totals = odds.sum(axis=1)
+        loss = float(shares @ (np.log(totals)[rows] - scores[rows, following]))
+
+        surplus = odds * (np.bincount(rows, shares) / totals).astype(np.float32)[:, None]
+        surplus[rows, following] -= shares
+        down, up = self.weights
+        gradient = np.zeros_like(self.weights)
+        gradient[0, tokens], gradient[1] = surplus @ up, surplus.T @ down[tokens]
+        return loss, SCALE * gradient
+
+    def descend(self, gradient: np.ndarray, learning_rate: float) -> None:
+        first, second = _DECAYS
+        self._steps += 1
+        self._mean = first * self._mean + (1 - first) * gradient
+        self._square = second * self._square + (1 - second) * gradient**2
+        direction = self._mean / (1 - first**self._steps) / (np.sqrt(self._square / (1 - second**self._steps)) + _EPSILON)
+        self.weights -= learning_rate * (direction + _WEIGHT_DECAY * self.weights)

@@ -1,0 +1,76 @@
+"""The model: a bounded vocabulary, and for each word the scores of the word that follows it."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pairmill.errors import SettingsError
+from pairmill.functions.text import words
+from pairmill.functions.vectors import to_lists, to_matrix
+from pairmill.sources.commits import ParquetTable
+
+# Token 0 stands before and after every text, token 1 for any word outside the vocabulary.
+BORDER, UNKNOWN = 0, 1
+_RESERVED = ("<text border>", "<unknown word>")
+# The scores are a square matrix that is broadcast, so this caps them at 64 MB.
+MAX_VOCABULARY = 4_096
+_SCHEMA = "token int, word string, scores array<float>"
+# How many observations of a word it takes to trust its own followers as much as overall word frequency.
+_SMOOTHING = 50.0
+
+
+def transitions(text: Column | str, vocabulary: tuple[str, ...]) -> Column:
+    """Every step from a token of the text to the next, borders included, as ``token * len(vocabulary) + next``."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        tokens = pc.index_in(texts.flatten(), pa.array(vocabulary)).fill_null(UNKNOWN).to_numpy()
+        ends = np.cumsum(texts.value_lengths().to_numpy())
+        bordered = np.insert(tokens, np.append(0, ends), BORDER)
+        offsets = np.append(0, ends + np.arange(1, len(ends) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, bordered[:-1] * len(vocabulary) + bordered[1:])
+
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(words(text))
+
+
+def common_words(texts: DataFrame, size: int = 512) -> tuple[str, ...]:
+    """A vocabulary of the most frequent words in the ``text`` column."""
+    if size > MAX_VOCABULARY:
+        raise SettingsError(f"A vocabulary holds at most {MAX_VOCABULARY} words.")
+    counts = texts.select(F.explode(words("text")).alias("word")).groupBy("word").count()
+    return (*_RESERVED, *(row.word for row in counts.orderBy(F.desc("count"), "word").limit(size - len(_RESERVED)).collect()))
+
+
+@dataclass(frozen=True, eq=False)
+class WordModel:
+    """``scores[a, b]`` is the logit of token b after token a."""
+
+    vocabulary: tuple[str, ...]
+    scores: np.ndarray
+
+    @classmethod
+    def fit(cls, texts: DataFrame, vocabulary: tuple[str, ...] | None = None) -> WordModel:
+        """Estimate the scores from the ``text`` column. Spark counts; only the bounded count matrix is collected."""
+        vocabulary = vocabulary or common_words(texts)
+        size = len(vocabulary)
+        seen = texts.select(F.explode(transitions("text", vocabulary)).alias("step")).groupBy("step").count().toArrow()
+        counts = np.bincount(seen["step"].to_numpy(), seen["count"].to_numpy(), size * size).reshape(size, size)
+        overall = (counts.sum(axis=0) + 1) / (counts.sum() + size)
+        chances = (counts + _SMOOTHING * overall) / (counts.sum(axis=1, keepdims=True) + _SMOOTHING)
+        return cls(vocabulary, np.log(chances).astype(np.float32))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = pa.table({"token": range(len(self.vocabulary)), "word": self.vocabulary, "scores": to_lists(self.scores)})
+        ParquetTable(spark, path, _SCHEMA).replace(spark.createDataFrame(rows))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> WordModel:
+        rows = ParquetTable(spark, path, _SCHEMA).read().toArrow().sort_by("token")
+        if not rows.num_rows:
+            raise SettingsError(f"There is no saved model at {path}.")
+        return cls(tuple(rows["word"].to_pylist()), to_matrix(rows["scores"].combine_chunks()))

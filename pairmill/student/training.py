@@ -1,0 +1,174 @@
+"""Train the adapters of many runs in one Spark job.
+
+All that grows with the data is done by joins and aggregations: encoding the records, dealing them
+out to each run's steps, and reducing each validation set to a bounded table of counts. A task then
+takes one run's steps in order, holding a single batch at a time. Runs that agree in data and
+settings are trained once.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from pairmill.errors import SettingsError
+from pairmill.operators.groups import sorted_groups
+from pairmill.operators.skew import lookup_join
+from pairmill.operators.split import train_size, valid_size
+from pairmill.session import checkpoint, task_count
+from pairmill.settings import DEFAULTS
+from pairmill.sources.commits import ParquetTable
+from pairmill.student.adapter import Adapter
+from pairmill.student.model import WordModel, common_words, transitions
+
+STEPS_PER_REPORT = 10
+
+_RECIPE = ("data_dir", "train_records", "first_valid", "batch_size", "iters", "learning_rate")
+_REPORT = """
+    kind string, iteration int, train_loss double, val_loss double, learning_rate double, trained_tokens long,
+    tokens_per_second double, iterations_per_second double"""
+
+
+@dataclass(frozen=True)
+class Students:
+    """A folder of trained students: their common base model, an adapter per run, and the progress reports."""
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def adapters(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.path}/adapters", "run_id long, adapter_path string, weights array<float>")
+
+    @property
+    def reports(self) -> ParquetTable:
+        """Rows like those of the ``train_reports`` table."""
+        return ParquetTable(self.spark, f"{self.path}/reports", f"report_id long, run_id long, {_REPORT}, peak_memory double")
+
+    def load(self, run_id: int | None = None) -> WordModel:
+        """The base model with the adapter of a run, by default of the last, merged in."""
+        adapters = self.adapters.read()
+        adapter = (adapters.orderBy(F.desc("run_id")) if run_id is None else adapters.where(F.col("run_id") == run_id)).first()
+        if adapter is None:
+            raise SettingsError(f"There is no such adapter in {self.path}.")
+        base = WordModel.load(self.spark, f"{self.path}/base")
+        return WordModel(base.vocabulary, Adapter(base.scores, adapter.weights).scores())
+
+
+def base_student(records: DataFrame) -> WordModel:
+    """A starting model that knows the records' common words but has read only their instructions, never an answer."""
+    every_text = records.selectExpr("explode(array(user_text, assistant_text)) as text")
+    return WordModel.fit(records.selectExpr("user_text as text"), common_words(every_text))
+
+
+def train(records: DataFrame, runs: DataFrame, base: WordModel, out: str, steps_per_eval: int = DEFAULTS.steps_per_eval) -> Students:
+    """Teach ``base`` the assistant texts of each run's data folder, and save the result below ``out``.
+
+    ``records`` are shuffled chat records with ``data_dir``, ``seq`` and ``record_count``; ``runs`` are
+    settled runs. A run takes ``iters`` batches from its training split, cycling through it, and is
+    validated on its whole validation split before the first step, every ``steps_per_eval`` steps and
+    at the end. A run whose folder has no record is left out.
+    """
+    spark = records.sparkSession
+    encoded = checkpoint(records.select("data_dir", "seq", "record_count", transitions("assistant_text", base.vocabulary).alias("steps")))
+    runs = checkpoint(_with_recipes(runs, encoded))
+    recipes = runs.select("recipe", *_RECIPE).distinct()
+    feed = _validation_counts(encoded, recipes).unionByName(_batches(encoded, recipes), allowMissingColumns=True)
+
+    scores = spark.sparkContext.broadcast(base.scores)
+    schema = StructType.fromDDL(f"recipe string, {_REPORT}, weights array<float>")
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for recipe, steps in groupby(sorted_groups(batches, ["recipe", "iteration"]), lambda rows: rows["recipe"][0].as_py()):
+            events = _fit_adapter(Adapter(scores.value), steps, steps_per_eval)
+            yield pa.RecordBatch.from_pylist([{"recipe": recipe, **event} for event in events], arrow_schema)
+
+    in_order = feed.repartition(task_count(spark), "recipe").sortWithinPartitions("recipe", "iteration")
+    events = checkpoint(in_order.mapInArrow(fit, schema)).join(runs.select("recipe", "run_id", "adapter_path"), "recipe")
+
+    students = Students(spark, out)
+    base.save(spark, f"{out}/base")
+    students.reports.replace(events.where("kind != 'adapter'").withColumn("report_id", F.xxhash64("run_id", "kind", "iteration")))
+    students.adapters.replace(events.where("kind = 'adapter'"))
+    return students
+
+
+def _with_recipes(runs: DataFrame, encoded: DataFrame) -> DataFrame:
+    sizes = encoded.select("data_dir", "record_count").distinct()
+    count, fraction = F.col("record_count"), F.col("valid_split")
+    return (
+        lookup_join(runs, sizes, ["data_dir"], spread_by=["run_id"])
+        .withColumns({"train_records": train_size(count, fraction), "first_valid": count - valid_size(count, fraction) + 1})
+        .withColumn("batch_size", F.least("student_batch_size", "train_records"))
+        .withColumn("recipe", F.md5(F.to_json(F.struct(*_RECIPE))))
+    )
+
+
+def _validation_counts(encoded: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Per recipe, a row for iteration 0 with its settings and the transition counts of its validation split."""
+    split = ["data_dir", "first_valid"]
+    counts = (
+        lookup_join(encoded, recipes.select(*split).distinct(), ["data_dir"], spread_by=["seq"])
+        .where("seq >= first_valid")
+        .select(*split, F.explode("steps").alias("step"))
+        .groupBy(*split, "step")
+        .count()
+        .groupBy(*split)
+        .agg(F.sort_array(F.collect_list(F.struct("step", "count"))).alias("seen"))
+    )
+    return recipes.join(counts, split).selectExpr(
+        "recipe", "0 as iteration", "iters", "learning_rate", "seen.step as steps", "seen.count as counts"
+    )
+
+
+def _batches(encoded: DataFrame, recipes: DataFrame) -> DataFrame:
+    """A row for every record of every step of every recipe."""
+    draws = (
+        recipes.where("iters > 0 and batch_size > 0")
+        .repartition(task_count(recipes.sparkSession), "recipe")
+        .withColumn("iteration", F.expr("explode(sequence(1, iters))"))
+        .withColumn("slot", F.expr("explode(sequence(0, batch_size - 1))"))
+        .selectExpr("recipe", "iteration", "data_dir", "((iteration - 1) * batch_size + slot) % train_records + 1 as seq")
+    )
+    return draws.join(encoded.hint("merge"), ["data_dir", "seq"]).select("recipe", "iteration", "steps")
+
+
+def _fit_adapter(adapter: Adapter, feed: Iterator[pa.RecordBatch], steps_per_eval: int) -> Iterator[dict]:
+    """Run one recipe's steps. Yields its progress reports and, last, its weights."""
+    opening = next(feed)
+    iters, learning_rate = opening["iters"][0].as_py(), opening["learning_rate"][0].as_py()
+    held_out = opening["steps"].flatten().to_numpy(), opening["counts"].flatten().to_numpy()
+    yield {"kind": "val", "iteration": 0, "val_loss": adapter.loss_and_gradient(*held_out)[0]}
+
+    losses, tokens, started = [], 0, time.perf_counter()
+    for iteration, batch in enumerate(feed, 1):
+        steps = batch["steps"].flatten().to_numpy()
+        loss, gradient = adapter.loss_and_gradient(*np.unique(steps, return_counts=True))
+        adapter.descend(gradient, learning_rate)
+        losses.append(loss)
+        tokens += len(steps)
+        if iteration % STEPS_PER_REPORT == 0 or iteration == iters:
+            seconds = time.perf_counter() - started
+            yield {
+                "kind": "train",
+                "iteration": iteration,
+                "train_loss": float(np.mean(losses)),
+                "learning_rate": learning_rate,
+                "trained_tokens": tokens,
+                "tokens_per_second": tokens / seconds,
+                "iterations_per_second": iteration / seconds,
+            }
+            losses = []
+        if iteration % steps_per_eval == 0 or iteration == iters:
+            yield {"kind": "val", "iteration": iteration, "val_loss": adapter.loss_and_gradient(*held_out)[0]}
+    yield {"kind": "adapter", "weights": adapter.weights.ravel()}

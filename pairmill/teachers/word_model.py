@@ -1,0 +1,56 @@
+"""Let a :class:`~pairmill.student.model.WordModel` answer instructions, as a local teacher or as a trained student."""
+
+from __future__ import annotations
+
+import random
+from bisect import bisect_left
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pairmill.settings import DEFAULTS
+from pairmill.student.model import BORDER, UNKNOWN, WordModel
+from pairmill.teachers.batched import Prompt, TeacherFactory, ask_teacher
+
+STUDENT_MAX_TOKENS = 256
+
+
+class WordModelTeacher:
+    """Samples word by word until the model ends the text or ``max_tokens`` is reached.
+
+    The draws are seeded by the instruction and its place in the batch, so a retried task answers alike.
+    """
+
+    def __init__(self, model: WordModel, max_tokens: int, temperature: float) -> None:
+        scores = model.scores.astype(np.float64)
+        scores[:, UNKNOWN] = -np.inf
+        odds = np.exp((scores - scores.max(axis=1, keepdims=True)) / max(temperature, 1e-6)).cumsum(axis=1)
+        self._thresholds = [memoryview(row) for row in odds / odds[:, -1:]]
+        self._vocabulary, self._max_tokens = model.vocabulary, max_tokens
+
+    def answer(self, instructions: list[str], prompt: Prompt) -> list[str]:
+        return [self._write(random.Random(f"{place}:{prompt.system_prompt}:{text}")) for place, text in enumerate(instructions)]
+
+    def _write(self, dice: random.Random) -> str:
+        token, written = BORDER, []
+        while len(written) < self._max_tokens and (token := bisect_left(self._thresholds[token], dice.random())) != BORDER:
+            written.append(self._vocabulary[token])
+        return " ".join(written)
+
+    def close(self) -> None:
+        self._thresholds.clear()
+
+
+def serving(
+    spark: SparkSession, model: WordModel, max_tokens: int = DEFAULTS.max_tokens, temperature: float = DEFAULTS.temperature
+) -> TeacherFactory:
+    """A factory that answers with ``model`` under any model name. The model reaches each worker once."""
+    shared = spark.sparkContext.broadcast((model.vocabulary, model.scores))
+    return lambda name: WordModelTeacher(WordModel(*shared.value), max_tokens, temperature)
+
+
+def try_student(prompts: DataFrame, open_student: TeacherFactory, key: str = "line_id") -> DataFrame:
+    """Put each ``instruction`` to a student as a lone user message, without system prompt or examples. Adds ``output``."""
+    asked = prompts.withColumns({"teacher_model": F.lit("student"), "_turn": F.lit(1)})
+    return ask_teacher(asked, open_student, batch=[key], order="_turn").select(*prompts.columns, "output")
