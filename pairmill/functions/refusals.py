@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,18 +15,17 @@ REFUSAL_PATTERNS = (
     r"i (won'?t|cannot) (generate|provide|create)",
 )
 
-# Every refusal holds one of these once lower-cased, and looking for them is several times faster
-# than the patterns. They avoid "i" and "s", which also match letters that lower-casing leaves alone.
-_CUES = ("'m ", " am ", " an a", "th that", " won", " cannot ")
+# In every refusal the second or third character starts such a pair. Trying the patterns only where
+# one stands is about four times faster than trying them at every position.
+_CUE = "[ '][aAcCmMwW]"
 
 
-def ignoring_case(pattern: str) -> str:
+def refusal_regex(pattern: str) -> str:
+    """A refusal pattern as a regular expression that ignores case."""
     return f"(?iu:{pattern})"
 
 
 def is_refusal(text: Column | str) -> Column:
     """Whether any refusal pattern occurs in the text; false for a null text."""
-    text = or_empty(text)
-    lowered = F.lower(text)
-    suspect = reduce(operator.or_, (lowered.contains(cue) for cue in _CUES))
-    return suspect & text.rlike(ignoring_case("|".join(REFUSAL_PATTERNS)))
+    any_pattern = refusal_regex("|".join(REFUSAL_PATTERNS))
+    return or_empty(text).rlike(f"{_CUE}(?<=(?={any_pattern}).{{3,4}})")

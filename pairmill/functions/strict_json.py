@@ -1,4 +1,4 @@
-"""Standard JSON only. Spark's own parsers let single quotes, NaN and trailing text through."""
+"""Standard JSON only. Left to themselves, Spark's parsers let single quotes, NaN and trailing text through."""
 
 from __future__ import annotations
 
@@ -8,27 +8,33 @@ from pyspark.sql import functions as F
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse(text: Column | str, schema: str) -> Column:
-    """``from_json`` without its extensions; of a repeated key the last counts."""
-    return F.from_json(text, schema, _STANDARD)
+def parse(text: Column | str, needed: str) -> Column:
+    """The text as a variant if it is exactly one standard JSON value, else null. Of a repeated key the last counts.
 
-
-def is_json(text: Column | str) -> Column:
-    """Whether the text is exactly one standard JSON value; false for null.
-
-    The parser stops after the first value, so the text is parsed as the first element of an array
-    whose second is the text's own digest. That is only reached if nothing else lies in between.
+    A variant cannot hold a repeated key, so such a text takes a slower way. It comes back reduced to
+    the parts that the schema ``needed`` names.
     """
+    # A parser stops after the first value. So the text is made the first element of an array whose
+    # second is the text's own digest, which is only found there if nothing else lies in between.
     seal = F.md5(text)
-    elements = parse(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>")
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    elements = F.try_parse_json(sealed)
+    intact = F.slice(F.from_json(sealed, "array<string>", _STANDARD), 2, 2) == F.array(seal)
+    return F.when(F.try_variant_get(elements, "$[1]", "string") == seal, at(elements, "$[0]")).when(
+        intact, F.try_parse_json(F.to_json(F.from_json(text, needed, _STANDARD), {"ignoreNullFields": "true"}))
+    )
+
+
+def at(document: Column | str, path: str) -> Column:
+    """The part of a variant at a JSON path. It is null if there is none, but not if the part is JSON's null."""
+    return F.try_variant_get(document, path, "variant")
 
 
-def member(text: Column | str, key: str) -> Column:
-    """The value under a top-level key of a JSON object, as a variant."""
-    return parse(text, f"`{key}` variant")[key]
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object; never null."""
+    return F.try_variant_get(value, "$", "map<string, variant>").isNotNull()
 
 
-def string_value(value: Column | str) -> Column:
+def string_value(value: Column) -> Column:
     """The decoded text of a variant that is a JSON string; null for numbers and everything else."""
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

@@ -11,7 +11,9 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_WORD = r"[^\p{IsWhite_Space}\x1c-\x1f]++"
+_WHITE = r"\p{IsWhite_Space}\x1c-\x1f"
+# White space other than the plain space. Ruling out printable ASCII first halves the cost of a scan.
+_OTHER_WHITE_SPACE = f"[^ -~](?<=[{_WHITE}])"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -26,12 +28,12 @@ def strip(text: Column | str) -> Column:
 
 def has_words(text: Column | str) -> Column:
     """Whether the text holds anything but white space; null for a null text."""
-    return F.regexp_like(text, F.lit(_WORD))
+    return F.regexp_like(text, F.lit(f"[^{_WHITE}]"))
 
 
 def words(text: Column | str) -> Column:
     """The maximal runs of characters that are not white space."""
-    return F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(or_empty(text), _OTHER_WHITE_SPACE, " "), " "), "")
 
 
 def word_count(text: Column | str) -> Column:

@@ -25,10 +25,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A valid line is one standard JSON object with both keys, each holding a string that is not blank.
     The faults, in order of precedence: ``bad_json``, ``missing_key``, ``bad_instruction``, ``bad_output``.
     """
+    stripped = lines.withColumn("text", strip("line_text"))
     parsed = computed_once(
-        lines.withColumn("text", strip("line_text")),
-        well_formed=strict_json.is_json("text"),
-        **{key: strict_json.string_value(strict_json.member("text", key)) for key in _KEYS},
+        stripped.withColumn("document", strict_json.parse("text", "instruction variant, output variant")),
+        well_formed=F.isnotnull("document"),
+        **{key: strict_json.string_value(strict_json.at("document", f"$.{key}")) for key in _KEYS},
     )
     good = {key: has_words(key).eqNullSafe(True) for key in _KEYS}
     keys_found = F.size(F.array_intersect(F.json_object_keys("text"), F.lit(list(_KEYS))))

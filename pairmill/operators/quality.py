@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.errors import SettingsError
-from pairmill.functions.refusals import REFUSAL_PATTERNS, ignoring_case, is_refusal
+from pairmill.functions.refusals import REFUSAL_PATTERNS, is_refusal, refusal_regex
 from pairmill.functions.text import fingerprint, word_count
 from pairmill.operators.barrier import computed_once
 from pairmill.settings import DEFAULTS
@@ -109,7 +109,7 @@ def funnel(verdicts: DataFrame) -> DataFrame:
 
 def refusal_audit(pairs: DataFrame, key: str) -> DataFrame:
     """The leftmost match of each refusal pattern in each output, and whether it sits inside a longer word."""
-    patterns = [F.lit(ignoring_case(pattern)) for pattern in REFUSAL_PATTERNS]
+    patterns = [F.lit(refusal_regex(pattern)) for pattern in REFUSAL_PATTERNS]
     matches = F.array(*(F.regexp_substr("output", pattern) for pattern in patterns))
     start, text = F.col("match_start"), F.col("matched_text")
     before = F.when(start > 1, F.substring("output", start - 1, 1))

@@ -49,16 +49,12 @@ def read_responses(calls: DataFrame) -> DataFrame:
     Its output is that message's ``content`` if this is a string, else ``''``.
     """
     body = F.when(F.col("http_status") == SUCCESS, F.col("response_body"))
-    # The typed parse fails on an odd later choice, the variant parse on a repeated key; either will do.
-    typed = strict_json.parse(body, "choices array<struct<message: struct<content: variant>>>")
-    loose = F.try_variant_get(strict_json.member(body, "choices"), "$[0].message", "struct<content: variant>")
-    message = F.when(strict_json.is_json(body), F.coalesce(F.get(typed["choices"], 0)["message"], loose))
-    return (
-        computed_once(calls, _message=message)
-        .withColumn("answered", F.col("_message").isNotNull())
-        .withColumn("output", or_empty(strict_json.string_value("_message.content")))
-        .drop("_message", "response_body")
-    )
+    document = strict_json.parse(body, "choices array<struct<message: struct<content: variant>>>")
+    return computed_once(
+        calls.withColumn("_message", strict_json.at(document, "$.choices[0].message")),
+        answered=strict_json.is_object(F.col("_message")),
+        output=or_empty(strict_json.string_value(strict_json.at("_message", "$.content"))),
+    ).drop("_message", "response_body")
 
 
 def with_outcome(requests: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.functions.chat import chat_messages, last_exchange
-from pairmill.functions.text import or_empty
+from pairmill.functions.text import fingerprint, or_empty
 from pairmill.functions.vectors import is_usable
 from pairmill.operators.dedup import DEDUP_SETTINGS, EXACT_DEDUP, FATES, Dedup, assign_fates, screen
 from pairmill.operators.embedding import VectorTable
@@ -122,6 +122,15 @@ def store_call_log(calls: DataFrame, experiments: DataFrame, store: PairStore, r
     return store.append_batches(with_settings(survivors, experiments, "teacher_model", "output_file"), run_id)
 
 
+def merge_new_outputs(pairs: DataFrame, store: PairStore, run_id: str, rules: QualityRules = DEFAULT_RULES) -> int:
+    """Add the first kept pair of each output that its ``output_file`` does not hold yet. Returns the pairs added."""
+    output = ["output_file", "fingerprint"]
+    firsts = screen(pairs, rules).where(F.col("verdict") == KEPT).groupBy(*output).agg(F.min("pair_id").alias("pair_id"))
+    held = store.pairs().select("output_file", fingerprint("output").alias("fingerprint")).distinct()
+    unseen = firsts.join(held, output, "left_anti").select("pair_id")
+    return store.append(pairs.join(unseen, "pair_id", "left_semi").dropDuplicates(["pair_id"]), run_id)
+
+
 def recurate(store: PairStore, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Filter the store again, deduplicate each output file as a whole, and keep only what survives.
 

@@ -15,7 +15,7 @@ from pairmill.operators.quality import RULE_SETTINGS
 from pairmill.operators.requests import REQUEST_SETTINGS, batched_requests, batches_for
 from pairmill.operators.skew import lookup_join
 from pairmill.reporting import warn_each
-from pairmill.session import checkpoint, few_rows, measured_checkpoint
+from pairmill.session import checkpoint, few_rows, measured_checkpoint, spread_if_few
 from pairmill.settings import DEDUP_STRATEGIES, Experiment, setting, settled
 
 # The settings that travel with each seed and request, so that no later step has to join for them.
@@ -55,7 +55,7 @@ class Plan:
             largest_batch=F.max("batch_size"),
             semantic_seeds=F.expr("count_if(dedup_strategy = 'semantic')"),
         )
-        return cls(pending, preambles, **{name: size or 0 for name, size in sizes.items()})
+        return cls(spread_if_few(pending, sizes["seed_count"]), preambles, **{name: size or 0 for name, size in sizes.items()})
 
     def requests(self) -> DataFrame:
         return batched_requests(self.pending).drop("seq", "listing", "template_no", "resume", *REQUEST_SETTINGS)
@@ -128,8 +128,7 @@ class ExperimentSet:
 
     @cached_property
     def _parsed_examples(self) -> DataFrame:
-        named = self.experiments.selectExpr("examples_file as file_path")
-        return checkpoint(examples.parse_lines(self.example_lines.join(named, "file_path", "left_semi")))
+        return checkpoint(examples.parse_lines(self.example_lines))
 
     @cached_property
     def _usable_example_files(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +17,24 @@ from pairmill.plans import generation
 from pairmill.plans.generation import Generator
 from pairmill.plans.planning import plan_experiment
 from pairmill.plans.preparation import generate_and_prepare
-from pairmill.queries.inputs import all_seeds, experiment_set, working_store
-from pairmill.session import scratch_path
+from pairmill.queries.inputs import all_seeds, answer_vectors, experiment_set, working_store
+from pairmill.session import scratch_path, scratch_table
 from pairmill.settings import Experiment
 from pairmill.sources.chat_files import read_chat_files
 from pairmill.sources.store import PAIR_COLUMNS
 from pairmill.sources.tables import EMBEDDING_DIMENSIONS, read_table
 from pairmill.teachers.batched import asking
-from pairmill.teachers.replay import replaying
+from pairmill.teachers.replay import logged_takes, replaying
 from pairmill.teachers.stand_in import MirrorTeacher
 
 PARAPHRASED = Experiment(teacher_model="replay")
 PLAIN = Experiment(teacher_model="replay", augment=False)
+# Repeated runs rank the log for this many runs at a time.
+_RUNS_PER_RANKING = 16
 
 
 def _replaying_generator(spark: SparkSession, folder: str) -> Generator:
-    answerer = replaying(read_table(spark, folder, "raw_pairs"), PLAIN.samples_per_seed)
+    answerer = replaying(logged_takes(read_table(spark, folder, "raw_pairs"), PLAIN.samples_per_seed))
     return Generator(working_store(spark, folder, as_one_file=True), answerer)
 
 
@@ -66,10 +69,17 @@ def generate_dataset_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_until_done(spark: SparkSession, folder: str) -> DataFrame:
     """Resume until a run stores nothing, each run replaying the next answers. Tells when each seed was finished."""
-    store, log, samples = working_store(spark, folder, as_one_file=True), read_table(spark, folder, "raw_pairs"), PLAIN.samples_per_seed
-    reports = generation.generate_until_done(
-        PLAIN, all_seeds(spark, folder), lambda run_no: Generator(store, replaying(log, samples, skip=samples * (run_no - 1)))
-    )
+    store, samples = working_store(spark, folder, as_one_file=True), PLAIN.samples_per_seed
+
+    @cache
+    def takes_for(runs: int) -> DataFrame:
+        return scratch_table(logged_takes(read_table(spark, folder, "raw_pairs"), runs * samples), "takes")
+
+    def generator_for(run_no: int) -> Generator:
+        takes = takes_for(math.ceil(run_no / _RUNS_PER_RANKING) * _RUNS_PER_RANKING)
+        return Generator(store, replaying(takes.where(F.col("take_no") <= run_no * samples), (run_no - 1) * samples))
+
+    reports = generation.generate_until_done(PLAIN, all_seeds(spark, folder), generator_for)
     stored = store.appended().selectExpr("source_seed as seed", "int(substring_index(run_id, '-', -1)) as run_no")
     return (
         stored.unionByName(reports[0].plan.pending.select("seed"), allowMissingColumns=True)
@@ -81,8 +91,8 @@ def generate_until_done(spark: SparkSession, folder: str) -> DataFrame:
 def generate_experiments(spark: SparkSession, folder: str) -> DataFrame:
     """Run every valid experiment with its own settings, but without paraphrasing. Returns the appended pairs."""
     experiments = experiment_set(spark, folder).overriding(augment=False)
-    log, vectors = read_table(spark, folder, "raw_pairs"), read_table(spark, folder, "output_vectors")
-    answerer = replaying(log, experiments.highest("samples_per_seed"), vectors=vectors)
+    takes = logged_takes(read_table(spark, folder, "raw_pairs"), experiments.highest("samples_per_seed"))
+    answerer = replaying(answer_vectors(spark, folder).attach(takes))
     generator = Generator(working_store(spark, folder), answerer, VectorColumn(EMBEDDING_DIMENSIONS))
     generation.generate_all(experiments, generator)
     return generator.store.appended().selectExpr(

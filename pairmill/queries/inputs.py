@@ -26,7 +26,8 @@ def all_seeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def experiment_set(spark: SparkSession, folder: str) -> ExperimentSet:
-    return ExperimentSet(*(read_table(spark, folder, name) for name in ("experiments", "seed_lines", "example_lines")))
+    experiments, seed_lines = read_table(spark, folder, "experiments"), read_table(spark, folder, "seed_lines")
+    return ExperimentSet(experiments, seed_lines, read_texts(spark, folder, "example_lines"))
 
 
 def dataset_catalogue(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

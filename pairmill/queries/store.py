@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmill.operators.quality import passing
-from pairmill.plans.curation import curate, recurate, with_settings
+from pairmill.plans.curation import curate, merge_new_outputs, recurate, with_settings
 from pairmill.queries.inputs import answer_log, working_store
 from pairmill.sources.tables import read_table
 
@@ -24,8 +23,8 @@ def store_append_batches(spark: SparkSession, folder: str) -> DataFrame:
 def store_merge_new_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the kept pairs whose output their experiment's file does not hold yet. Returns the inserted pairs."""
     store = working_store(spark, folder)
-    candidates = with_settings(passing(answer_log(spark, folder)), read_table(spark, folder, "experiments"), "output_file")
-    store.merge_new_outputs(candidates, "answer-log")
+    pairs = with_settings(answer_log(spark, folder), read_table(spark, folder, "experiments"), "output_file")
+    merge_new_outputs(pairs, store, "answer-log")
     return store.appended().select("pair_id", "output_file", "instruction", "output", "source_seed", "teacher_model")
 
 

@@ -106,6 +106,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` rows out over all cores if they are few enough to have been merged into one partition."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 250 < count / cores < 25_000 else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, the one on which Spark bases its own choice of join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

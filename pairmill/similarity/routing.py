@@ -43,7 +43,7 @@ class PivotRouting:
 
     def fit(self, points: DataFrame, count: int, lowest_threshold: float) -> Route:
         cores = points.sparkSession.sparkContext.defaultParallelism
-        wanted = max(count / self.cell_size, min(2 * cores, count / self.smallest_cell), 1)
+        wanted = max(count / self.cell_size, min(cores, count / self.smallest_cell), 1)
         cells = min(math.ceil(wanted), self.max_pivots)
         drawn = points.orderBy(draw("pivots", RANDOM_SEED, "scope", "id")).limit(cells * self.sample_per_pivot)
         pivots = _choose_pivots(unit_rows(np.array([row.vector for row in drawn.select("vector").collect()])), cells)

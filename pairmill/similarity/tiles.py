@@ -6,6 +6,7 @@ can be both.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,40 +19,64 @@ BLOCK = 512
 _SLACK = 1e-3
 
 
+def _shortened(vectors: np.ndarray, width: int) -> np.ndarray:
+    """Unit vectors cut to ``width`` numbers and the length of the rest. Their dot product bounds the cosine from above."""
+    units = unit_rows(vectors)
+    return np.column_stack([units[:, :width], np.linalg.norm(units[:, width:], axis=1)]).astype(np.float32)
+
+
+def _screening_width(vectors: np.ndarray, seekers: np.ndarray, residents: np.ndarray, threshold: float) -> int:
+    """The fewest leading dimensions whose bound, tried on a sample, lets hardly any dissimilar pair through."""
+    dimensions = vectors.shape[1]
+    if len(seekers) * len(residents) < 16 * BLOCK**2:
+        return dimensions
+    left, right = (vectors[rows[:: math.ceil(2 * len(rows) / BLOCK)]] for rows in (seekers, residents))
+
+    def suspect_share(width: int) -> float:
+        return (_shortened(left, width) @ _shortened(right, width).T > threshold).mean()
+
+    tolerated = suspect_share(dimensions) + 1e-4
+    widths = (dimensions * eighths // 8 for eighths in (2, 3, 4, 5, 6))
+    return next((width for width in widths if suspect_share(width) <= tolerated), dimensions)
+
+
 def _similar_blocks(
     tile: pa.RecordBatch, earlier_only: bool = True, looking: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield seeker rows, resident rows and their cosines, which are ``-inf`` where the two are not similar.
 
-    Blocks are screened in single precision and only the suspects are recomputed in double precision.
+    Blocks are screened by a cheap upper bound, and only the suspects are computed in double precision.
     Residents come in id order. The caller may clear a row in ``looking`` to end that seeker's search.
     """
-    ids, thresholds, vectors = tile["id"].to_numpy(), tile["threshold"].to_numpy(), to_matrix(tile["vector"])
+    thresholds, vectors = tile["threshold"].to_numpy(), to_matrix(tile["vector"])
     all_residents = np.flatnonzero(tile["resident"].to_numpy(zero_copy_only=False))
     all_seekers = np.flatnonzero(tile["seeker"].to_numpy(zero_copy_only=False))
+    floors = (thresholds - _SLACK).astype(np.float32)
+    width = _screening_width(vectors, all_seekers, all_residents, floors.min())
 
     def blocks(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for start in range(0, len(rows), BLOCK):
             block = rows[start : start + BLOCK]
-            yield block, unit_rows(vectors[block]).astype(np.float32)
+            yield block, _shortened(vectors[block], width)
 
     resident_blocks = list(blocks(all_residents)) if len(all_seekers) else []
-    for seekers, seeker_units in blocks(all_seekers):
-        for residents, resident_units in resident_blocks:
+    for seekers, short_seekers in blocks(all_seekers):
+        for residents, short_residents in resident_blocks:
             if looking is not None and not looking[seekers].all():
-                seekers, seeker_units = seekers[looking[seekers]], seeker_units[looking[seekers]]
+                seekers, short_seekers = seekers[looking[seekers]], short_seekers[looking[seekers]]
             if not len(seekers) or (earlier_only and residents[0] >= seekers[-1]):
                 break
-            floor = (thresholds[seekers, None] - _SLACK).astype(np.float32)
-            suspect = seeker_units @ resident_units.T > floor
+            bounds = short_seekers @ short_residents.T
             if earlier_only and residents[-1] >= seekers[0]:
-                suspect &= residents < seekers[:, None]
-            rows = suspect.any(axis=1)
-            if rows.any():
-                columns = suspect[rows].any(axis=0)
-                exact = cosines(vectors[seekers[rows]], vectors[residents[columns]])
-                similar = suspect[rows][:, columns] & (exact > thresholds[seekers[rows], None])
-                yield seekers[rows], residents[columns], np.where(similar, exact, -np.inf)
+                bounds[residents >= seekers[:, None]] = -np.inf
+            has_suspect = bounds.max(axis=1) > floors[seekers]
+            if has_suspect.any():
+                rows = seekers[has_suspect]
+                suspect = bounds[has_suspect] > floors[rows, None]
+                is_suspected = suspect.any(axis=0)
+                exact = cosines(vectors[rows], vectors[residents[is_suspected]])
+                exact[~suspect[:, is_suspected] | (exact <= thresholds[rows, None])] = -np.inf
+                yield rows, residents[is_suspected], exact
 
 
 def all_links(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -65,26 +90,29 @@ def all_links(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def first_links(tile: pa.RecordBatch, partners: int, earlier_only: bool) -> Iterator[pa.RecordBatch]:
-    """Each seeker's first ``partners`` similar residents: ``scope``, ``id``, ``partner``, ``gap``.
+    """Each seeker's similar residents in id order, if it has at most ``partners``: ``scope``, ``id``, ``partner``, ``gap``.
 
-    If there are more, the next one is given with ``gap`` set, meaning that the list is incomplete from
-    that id on. The seeker then stops looking, so a crowd of near copies costs linear time and space.
+    Of more, only the first few are listed and then one with ``gap`` set, meaning that the list is
+    incomplete from that id on. The seeker stops looking there, so a crowd of near copies costs linear
+    time and space.
     """
     ids = tile["id"].to_numpy()
-    found = np.zeros(len(ids), dtype=np.int64)
+    found = np.zeros(len(ids), dtype=np.int32)
     looking = np.ones(len(ids), dtype=bool)
+    partners = min(partners, len(ids))
     for seekers, residents, block in _similar_blocks(tile, earlier_only, looking):
-        similar = np.isfinite(block)
-        place = found[seekers, None] + similar.cumsum(axis=1)
-        rows, columns = np.nonzero(similar & (place <= partners + 1))
-        found[seekers] = place[:, -1]
-        looking[seekers] = found[seekers] <= partners
+        similar = block > -np.inf
+        place = found[seekers, None] + similar.cumsum(axis=1, dtype=np.int32)
+        too_many = place[:, -1] > partners
+        listed = np.where(too_many, np.maximum(found[seekers], partners // 16), partners)
+        rows, columns = np.nonzero(similar & (place <= listed[:, None] + 1))
+        found[seekers], looking[seekers] = place[:, -1], ~too_many
         yield pa.record_batch(
             {
                 "scope": tile["scope"].take(seekers[rows]),
                 "id": ids[seekers[rows]],
                 "partner": ids[residents[columns]],
-                "gap": place[rows, columns] > partners,
+                "gap": place[rows, columns] > listed[rows],
             }
         )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,6 +17,10 @@ from pairmill.operators.training_runs import metric_values
 from pairmill.streaming.jobs import UpsertJob
 from pairmill.teachers.retry import MAX_ATTEMPTS
 
+# 2**7 consecutive requests share an entry in the state, which spreads the cost of a call into Python.
+_REQUEST_BLOCK_BITS = 7
+_TRIES_TYPE = "array<struct<batch_id: long, http_status: int, answered: boolean>>"
+
 
 class _VerdictMonitor(UpsertJob):
     def __init__(self, spark: SparkSession, path: str, rules: QualityRules = DEFAULT_RULES) -> None:
@@ -91,16 +96,23 @@ def _first_attempts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.drop_duplicates(["request_id", "attempt"]).sort_values("attempt").groupby("request_id").head(MAX_ATTEMPTS)
 
 
-def _remember_attempts(request: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a request's lowest attempts. If they changed, emit them as they were and as they are."""
-    before = dict(zip(*state.get)) if state.exists else {}
-    after = before
+def _remember_attempts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the lowest attempts of a block of requests. For each that changed, emit them as they were and as they are."""
+    known: dict[int, dict[int, str]] = defaultdict(dict)
+    for request, attempt, details in zip(*state.get) if state.exists else ():
+        known[request][attempt] = details
+    before: dict[int, dict[int, str]] = {}
     for frame in frames:
-        arrived = dict(zip(frame["attempt"].tolist(), frame["details"]))
-        after = dict(sorted((after | arrived).items())[:MAX_ATTEMPTS])
-    if after != before:
-        state.update((list(after), list(after.values())))
-        yield pd.DataFrame([[f"[{','.join(tries.values())}]" for tries in (before, after)]], columns=["before", "after"])
+        for request, attempt, details in zip(frame["request_id"].tolist(), frame["attempt"].tolist(), frame["details"]):
+            before.setdefault(request, known[request])
+            known[request] = dict(sorted({**known[request], attempt: details}.items())[:MAX_ATTEMPTS])
+
+    rows = ((request, *attempt) for request, attempts in known.items() for attempt in attempts.items())
+    state.update(tuple(map(list, zip(*rows))))
+    changed = [request for request in before if before[request] != known[request]]
+    if changed:
+        versions = {"before": before, "after": known}
+        yield pd.DataFrame({name: [",".join(tries[request].values()) for request in changed] for name, tries in versions.items()})
 
 
 class BatchStates(UpsertJob):
@@ -118,17 +130,18 @@ class BatchStates(UpsertJob):
         attempts = read_responses(arrivals).selectExpr("request_id", "attempt", "to_json(struct(batch_id, http_status, answered)) as details")
         revisions = (
             attempts.mapInPandas(_first_attempts, attempts.schema)
-            .groupBy("request_id")
+            .withColumn("block", F.shiftright("request_id", _REQUEST_BLOCK_BITS))
+            .groupBy("block")
             .applyInPandasWithState(
                 _remember_attempts,
                 "before string, after string",
-                "attempts array<int>, details array<string>",
+                "requests array<long>, attempts array<int>, details array<string>",
                 self.output_mode,
                 GroupStateTimeout.NoTimeout,
             )
             .selectExpr("stack(2, -1, before, 1, after) as (sign, tries)")
-            .where("tries != '[]'")
-            .withColumn("tries", F.from_json("tries", "array<struct<batch_id: long, http_status: int, answered: boolean>>"))
+            .where("tries != ''")
+            .withColumn("tries", F.from_json(F.expr("'[' || tries || ']'"), _TRIES_TYPE))
         )
         return with_outcome(revisions).selectExpr(
             "tries[0].batch_id as batch_id",

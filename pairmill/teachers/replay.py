@@ -11,24 +11,21 @@ from pairmill.operators.skew import lookup_join
 from pairmill.teachers.batched import Answerer
 
 
-def replaying(log: DataFrame, samples: int, *, skip: int = 0, vectors: DataFrame | None = None) -> Answerer:
-    """Sample k of a seed gets the output of that seed's ``skip + k``-th logged pair, or ``''`` if there is none.
+def logged_takes(log: DataFrame, most: int) -> DataFrame:
+    """The first ``most`` logged answers to each seed, by ``pair_id``, numbered from 1 as ``take_no``."""
+    logged = log.where("source_seed is not null").select("pair_id", "source_seed", "output").distinct()
+    return first_rows(logged, most, "take_no", by=["source_seed"], order=["pair_id"])
 
-    ``samples`` is the highest sample number that will be asked for. With ``vectors``, an answer also
-    brings the ``embedding`` of its logged pair.
+
+def replaying(takes: DataFrame, skip: int = 0) -> Answerer:
+    """Sample k of a seed gets the output of that seed's take ``skip + k``, or ``''`` if there is none.
+
+    Further columns of ``takes``, such as an ``embedding``, come along with the answer.
     """
-    logged = log.where("source_seed is not null").select("pair_id", "source_seed", "output").dropDuplicates(["pair_id"])
-    takes = (
-        first_rows(logged, skip + samples, "take_no", by=["source_seed"], order=["pair_id"])
-        .withColumn("sample_no", F.col("take_no") - skip)
-        .where("sample_no > 0")
-    )
-    if vectors is not None:
-        takes = takes.join(vectors.select("pair_id", "embedding"), "pair_id", "left")
-    takes = takes.drop("pair_id", "take_no")
+    by_sample = takes.withColumn("sample_no", F.col("take_no") - skip).where("sample_no > 0").drop("pair_id", "take_no")
 
     def answer(requests: DataFrame) -> DataFrame:
-        answered = lookup_join(requests, takes, ["source_seed", "sample_no"], "left", spread_by=["request_no"])
+        answered = lookup_join(requests, by_sample, ["source_seed", "sample_no"], "left", spread_by=["request_no"])
         return answered.withColumns({"output": or_empty("output"), "error": F.lit(None).cast("string")}).drop("preamble")
 
     return answer
