@@ -11,6 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairmill.config_files import load_experiment
 from pairmill.errors import PairmillError, SettingsError
 from pairmill.operators.embedding import WordHashEmbedder
 from pairmill.operators.training_runs import TRAINING_SETTINGS, UNCONFIGURED_ITERS
@@ -19,7 +20,7 @@ from pairmill.plans.preparation import prepare_folder
 from pairmill.plans.tutoring import prepare_and_train
 from pairmill.reporting import log
 from pairmill.session import build_session, few_rows
-from pairmill.settings import DEFAULTS, Experiment, load_experiment
+from pairmill.settings import DEFAULTS, Experiment
 from pairmill.student.model import WordModel
 from pairmill.student.training import Students
 from pairmill.teachers.batched import TeacherFactory, ask_teacher

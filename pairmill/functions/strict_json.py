@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse(text: Column | str, needed: str) -> Column:
+def parse(text: Column | str, **needed: str) -> Column:
     """The text as a variant if it is exactly one standard JSON value, else null. Of a repeated key the last counts.
 
-    A variant cannot hold a repeated key, so such a text takes a slower way. It comes back reduced to
-    the parts that the schema ``needed`` names.
+    The variant parser rejects a repeated key, so such a text takes a slower way. It comes back as an
+    object of just the top-level keys in ``needed``, each read with the type given there.
     """
     # A parser stops after the first value. So the text is made the first element of an array whose
     # second is the text's own digest, which is only found there if nothing else lies in between.
     seal = F.md5(text)
     sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
     elements = F.try_parse_json(sealed)
-    intact = F.slice(F.from_json(sealed, "array<string>", _STANDARD), 2, 2) == F.array(seal)
-    return F.when(F.try_variant_get(elements, "$[1]", "string") == seal, at(elements, "$[0]")).when(
-        intact, F.try_parse_json(F.to_json(F.from_json(text, needed, _STANDARD), {"ignoreNullFields": "true"}))
-    )
+    parsed_directly = F.try_variant_get(elements, "$[1]", "string") == seal
+    well_formed = F.slice(F.from_json(sealed, "array<string>", _STANDARD), 2, 2) == F.array(seal)
+    members = (F.from_json(text, f"{key} {kind}", _STANDARD)[key].alias(key) for key, kind in needed.items())
+    return F.when(parsed_directly, at(elements, "$[0]")).when(well_formed, F.to_variant_object(F.struct(*members)))
 
 
 def at(document: Column | str, path: str) -> Column:
-    """The part of a variant at a JSON path. It is null if there is none, but not if the part is JSON's null."""
+    """The part of a variant at a JSON path; null if there is none."""
     return F.try_variant_get(document, path, "variant")
 
 

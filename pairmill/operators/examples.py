@@ -27,7 +27,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     stripped = lines.withColumn("text", strip("line_text"))
     parsed = computed_once(
-        stripped.withColumn("document", strict_json.parse("text", "instruction variant, output variant")),
+        stripped.withColumn("document", strict_json.parse("text", instruction="variant", output="variant")),
         well_formed=F.isnotnull("document"),
         **{key: strict_json.string_value(strict_json.at("document", f"$.{key}")) for key in _KEYS},
     )

@@ -49,7 +49,7 @@ def read_responses(calls: DataFrame) -> DataFrame:
     Its output is that message's ``content`` if this is a string, else ``''``.
     """
     body = F.when(F.col("http_status") == SUCCESS, F.col("response_body"))
-    document = strict_json.parse(body, "choices array<struct<message: struct<content: variant>>>")
+    document = strict_json.parse(body, choices="array<struct<message: struct<content: variant>>>")
     return computed_once(
         calls.withColumn("_message", strict_json.at(document, "$.choices[0].message")),
         answered=strict_json.is_object(F.col("_message")),

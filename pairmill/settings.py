@@ -1,17 +1,15 @@
-"""Experiment settings: their defaults, their validation and their two sources, files and tables."""
+"""Experiment settings: their defaults and their validation, for one experiment or a table of them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, fields
-from pathlib import Path
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.errors import SettingsError
-from pairmill.reporting import log
 
 DEDUP_STRATEGIES = ("none", "exact", "semantic")
 RANDOM_SEED = 42
@@ -79,7 +77,6 @@ class Experiment:
 
 
 DEFAULTS = Experiment()
-_SETTING_NAMES = frozenset(setting.name for setting in fields(Experiment))
 _COUNTS = ("samples_per_seed", "max_examples")
 
 
@@ -99,43 +96,3 @@ def setting(name: str) -> Column:
 def settled(experiments: DataFrame, *names: str) -> DataFrame:
     """``experiment_id`` and the named settings of every experiment, laid over the defaults."""
     return experiments.select("experiment_id", *map(setting, names))
-
-
-# Sections of a configuration file, with the keys that go by another name as a setting.
-_SECTIONS: dict[str, dict[str, str]] = {
-    "teacher": {"model": "teacher_model"},
-    "seeds": {"files": "seed_files"},
-    "generation": {},
-    "quality": {},
-    "student": {"model": "student_model", "batch_size": "student_batch_size"},
-}
-
-
-def _stated_settings(document: Mapping[str, Any], origin: str) -> Iterator[tuple[str, Any]]:
-    for heading, content in document.items():
-        renamed = _SECTIONS.get(heading)
-        entries = {heading: content} if renamed is None else content or {}
-        for key, value in entries.items():
-            name = (renamed or {}).get(key, key)
-            if name in _SETTING_NAMES:
-                yield name, tuple(value) if isinstance(value, list) else value
-            else:
-                log.warning("%s: ignoring %r, which is not a setting.", origin, key)
-
-
-def load_experiment(*paths: str) -> Experiment:
-    """Read YAML (or JSON) files, each overriding the settings of those before it.
-
-    A setting that no file states, or that is last stated as null, keeps its default.
-    """
-    try:
-        import yaml
-    except ImportError as error:
-        raise SettingsError("Reading configuration files needs the PyYAML package.") from error
-
-    stated: dict[str, Any] = {}
-    for path in paths:
-        if not Path(path).is_file():
-            raise SettingsError(f"There is no configuration file at {path}.")
-        stated.update(_stated_settings(yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}, path))
-    return Experiment(**{name: value for name, value in stated.items() if value is not None})

@@ -126,7 +126,7 @@ def _validation_counts(encoded: DataFrame, recipes: DataFrame) -> DataFrame:
         .groupBy(*split)
         .agg(F.sort_array(F.collect_list(F.struct("step", "count"))).alias("seen"))
     )
-    return recipes.join(counts, split).selectExpr(
+    return recipes.join(counts, split, "left").selectExpr(
         "recipe", "0 as iteration", "iters", "learning_rate", "seen.step as steps", "seen.count as counts"
     )
 
@@ -147,9 +147,13 @@ def _fit_adapter(adapter: Adapter, feed: Iterator[pa.RecordBatch], steps_per_eva
     """Run one recipe's steps. Yields its progress reports and, last, its weights."""
     opening = next(feed)
     iters, learning_rate = opening["iters"][0].as_py(), opening["learning_rate"][0].as_py()
-    held_out = opening["steps"].flatten().to_numpy(), opening["counts"].flatten().to_numpy()
-    yield {"kind": "val", "iteration": 0, "val_loss": adapter.loss_and_gradient(*held_out)[0]}
+    held_out, counts = opening["steps"].flatten().to_numpy(), opening["counts"].flatten().to_numpy()
 
+    def validation(iteration: int) -> dict:
+        loss = adapter.loss_and_gradient(held_out, counts)[0] if len(held_out) else None
+        return {"kind": "val", "iteration": iteration, "val_loss": loss}
+
+    yield validation(0)
     losses, tokens, started = [], 0, time.perf_counter()
     for iteration, batch in enumerate(feed, 1):
         steps = batch["steps"].flatten().to_numpy()
@@ -170,5 +174,5 @@ def _fit_adapter(adapter: Adapter, feed: Iterator[pa.RecordBatch], steps_per_eva
             }
             losses = []
         if iteration % steps_per_eval == 0 or iteration == iters:
-            yield {"kind": "val", "iteration": iteration, "val_loss": adapter.loss_and_gradient(*held_out)[0]}
+            yield validation(iteration)
     yield {"kind": "adapter", "weights": adapter.weights.ravel()}
