@@ -1,4 +1,9 @@
-"""Standard JSON only. Left to themselves, Spark's parsers let single quotes, NaN and trailing text through."""
+"""Standard JSON only, with strings told apart from other values. Of a repeated key the last counts.
+
+Left to itself ``from_json`` accepts trailing text and reads ``1`` and ``"1"`` alike, while the variant
+parser rejects repeated keys. Here a *value* is JSON text in which every string begins with a mark; a
+string on its own is the mark and its decoded content. A value that is absent, or JSON's null, is null.
+"""
 
 from __future__ import annotations
 
@@ -6,35 +11,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "_"
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
-def parse(text: Column | str, **needed: str) -> Column:
-    """The text as a variant if it is exactly one standard JSON value, else null. Of a repeated key the last counts.
-
-    The variant parser rejects a repeated key, so such a text takes a slower way. It comes back as an
-    object of just the top-level keys in ``needed``, each read with the type given there.
-    """
+def parse(text: Column | str) -> Column:
+    """The text as a value if it is exactly one standard JSON value, else null."""
     # A parser stops after the first value. So the text is made the first element of an array whose
     # second is the text's own digest, which is only found there if nothing else lies in between.
     seal = F.md5(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    elements = F.try_parse_json(sealed)
-    parsed_directly = F.try_variant_get(elements, "$[1]", "string") == seal
-    well_formed = F.slice(F.from_json(sealed, "array<string>", _STANDARD), 2, 2) == F.array(seal)
-    members = (F.from_json(text, f"{key} {kind}", _STANDARD)[key].alias(key) for key, kind in needed.items())
-    return F.when(parsed_directly, at(elements, "$[0]")).when(well_formed, F.to_variant_object(F.struct(*members)))
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+    elements = F.from_json(F.concat(F.lit("["), marked, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STANDARD)
+
+    def sealed_value(found: Column) -> Column:
+        return F.when(F.slice(found, 2, 2) == F.array(seal), F.coalesce(found[0], F.lit("null")))
+
+    # As the argument of a lambda, the array is parsed once however often it is looked at.
+    return F.transform(F.array(elements), sealed_value)[0]
+
+
+def member(value: Column | str, key: str) -> Column:
+    """The value under ``key``; null unless ``value`` is an object that has one."""
+    return F.from_json(value, f"`{_MARK}{key}` string", _STANDARD)[_MARK + key]
 
 
-def at(document: Column | str, path: str) -> Column:
-    """The part of a variant at a JSON path; null if there is none."""
-    return F.try_variant_get(document, path, "variant")
+def first_element(value: Column | str) -> Column:
+    """The first value of an array; null for anything else."""
+    return F.get(F.from_json(value, "array<string>", _STANDARD), 0)
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object; never null."""
-    return F.try_variant_get(value, "$", "map<string, variant>").isNotNull()
+def is_object(value: Column | str) -> Column:
+    """Whether the value is an object; never null."""
+    return F.startswith(value, F.lit("{")).eqNullSafe(True)
 
 
-def string_value(value: Column) -> Column:
-    """The decoded text of a variant that is a JSON string; null for numbers and everything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+def string_value(value: Column | str) -> Column:
+    """The decoded text of a string; null for numbers and everything else."""
+    return F.substr(F.regexp_substr(value, F.lit(f"(?s)^{_MARK}.*")), F.lit(2))

@@ -27,9 +27,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     stripped = lines.withColumn("text", strip("line_text"))
     parsed = computed_once(
-        stripped.withColumn("document", strict_json.parse("text", instruction="variant", output="variant")),
+        stripped.withColumn("document", strict_json.parse("text")),
         well_formed=F.isnotnull("document"),
-        **{key: strict_json.string_value(strict_json.at("document", f"$.{key}")) for key in _KEYS},
+        **{key: strict_json.string_value(strict_json.member("document", key)) for key in _KEYS},
     )
     good = {key: has_words(key).eqNullSafe(True) for key in _KEYS}
     keys_found = F.size(F.array_intersect(F.json_object_keys("text"), F.lit(list(_KEYS))))

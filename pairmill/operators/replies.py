@@ -49,11 +49,11 @@ def read_responses(calls: DataFrame) -> DataFrame:
     Its output is that message's ``content`` if this is a string, else ``''``.
     """
     body = F.when(F.col("http_status") == SUCCESS, F.col("response_body"))
-    document = strict_json.parse(body, choices="array<struct<message: struct<content: variant>>>")
+    choice = strict_json.first_element(strict_json.member(strict_json.parse(body), "choices"))
     return computed_once(
-        calls.withColumn("_message", strict_json.at(document, "$.choices[0].message")),
-        answered=strict_json.is_object(F.col("_message")),
-        output=or_empty(strict_json.string_value(strict_json.at("_message", "$.content"))),
+        calls.withColumn("_message", strict_json.member(choice, "message")),
+        answered=strict_json.is_object("_message"),
+        output=or_empty(strict_json.string_value(strict_json.member("_message", "content"))),
     ).drop("_message", "response_body")
 
 

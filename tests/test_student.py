@@ -66,7 +66,8 @@ def test_every_run_with_records_is_trained_to_its_last_iteration(spark, folder):
     for run in runs:
         first, last = validations[run.run_id][0], validations[run.run_id][-1]
         assert last.iteration == (run.iters if run.effective_batch_size else 0)
-        if last.iteration >= 100 and run.learning_rate and run.train_records >= 20:
+        assert (last.loss is None) == (run.valid_records == 0)
+        if last.iteration >= 100 and run.learning_rate and run.train_records >= 20 and run.valid_records:
             assert last.loss < first.loss
 
 
