@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.session import broadcast_limit, estimated_bytes, measured_checkpoint, task_count
@@ -26,6 +26,17 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str,
     return salted.join(copies, [*on, SALT], how).drop(SALT)
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    """Roughly a row's size: eight bytes per column, plus the texts and the nested values."""
+    sizes = [f"{8 * len(table.columns)}L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"zeroifnull(octet_length({name}))")
+        elif "<" in kind:
+            sizes.append(f"zeroifnull(octet_length(string({name})))")
+    return F.expr(" + ".join(sizes))
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -41,8 +52,7 @@ def lookup_join(
     limit = broadcast_limit(rows.sparkSession)
     if estimated_bytes(table) <= limit:
         return rows.join(table, list(on), how)
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    table, size = measured_checkpoint(table, bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
+    table, size = measured_checkpoint(table, bytes=F.zeroifnull(F.sum(_row_bytes(table))))
     if size["bytes"] <= limit:
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how, spread_by)

@@ -60,7 +60,7 @@ class Curation:
     def kept(self) -> DataFrame:
         """The surviving pairs, once each and with all of their columns."""
         survivors = self.fates.where(F.col("fate") == KEPT).select(self.order)
-        return self.pairs.join(survivors, self.order, "left_semi").dropDuplicates([self.order])
+        return self.pairs.dropDuplicates([self.order]).join(survivors, self.order, "left_semi")
 
 
 def curate(
@@ -128,7 +128,7 @@ def merge_new_outputs(pairs: DataFrame, store: PairStore, run_id: str, rules: Qu
     firsts = screen(pairs, rules).where(F.col("verdict") == KEPT).groupBy(*output).agg(F.min("pair_id").alias("pair_id"))
     held = store.pairs().select("output_file", fingerprint("output").alias("fingerprint")).distinct()
     unseen = firsts.join(held, output, "left_anti").select("pair_id")
-    return store.append(pairs.join(unseen, "pair_id", "left_semi").dropDuplicates(["pair_id"]), run_id)
+    return store.append(pairs.dropDuplicates(["pair_id"]).join(unseen, "pair_id", "left_semi"), run_id)
 
 
 def recurate(store: PairStore, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

@@ -15,16 +15,27 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from pairmill.functions.draws import draw
-from pairmill.functions.vectors import unit_rows
+from pairmill.functions.vectors import to_matrix, unit_rows
 from pairmill.settings import RANDOM_SEED
 
 Memberships = tuple[np.ndarray, np.ndarray, np.ndarray]
 Route = Callable[[np.ndarray, np.ndarray], Memberships]
 
+_SAMPLE_PER_PIVOT = 16
+_PROBES = 512
+
+
+@dataclass(frozen=True)
+class Extent:
+    """What a search is sized by: the points in the largest scope, their lowest threshold, and the rows of a tile."""
+
+    count: int
+    threshold: float
+    tile_rows: int
+
 
 class Routing(Protocol):
-    def fit(self, points: DataFrame, count: int, lowest_threshold: float) -> Route:
-        """A route for ``points``, whose largest scope holds ``count`` vectors."""
+    def fit(self, points: DataFrame, extent: Extent) -> Route: ...
 
 
 @dataclass(frozen=True)
@@ -32,34 +43,48 @@ class PivotRouting:
     """Exact routing by Voronoi cells (Das Sarma, He and Chaudhuri, 2014): no similar pair is missed.
 
     A vector lives in the cell of its nearest pivot. It skips another cell if the plane between the
-    two pivots is further away than any similar vector can be. How much that saves depends on the
-    data: nearly everything for well separated topics, little for evenly spread vectors.
+    two pivots is further away than any similar vector can be. That saves nearly everything for well
+    separated topics and little for evenly spread vectors, so the number of cells is chosen on a
+    bounded sample: many where they prune, and few where they would only multiply the shuffle.
     """
 
-    cell_size: int = 16_384
-    smallest_cell: int = 2_048
-    max_pivots: int = 4_096
-    sample_per_pivot: int = 16
+    max_pivots: int = 1_024
+    # Sending a vector to one more cell costs about as much as this many comparisons.
+    visit_cost: int = 2_500
 
-    def fit(self, points: DataFrame, count: int, lowest_threshold: float) -> Route:
+    def fit(self, points: DataFrame, extent: Extent) -> Route:
         cores = points.sparkSession.sparkContext.defaultParallelism
-        wanted = max(count / self.cell_size, min(cores, count / self.smallest_cell), 1)
-        cells = min(math.ceil(wanted), self.max_pivots)
-        drawn = points.orderBy(draw("pivots", RANDOM_SEED, "scope", "id")).limit(cells * self.sample_per_pivot)
-        pivots = _choose_pivots(unit_rows(np.array([row.vector for row in drawn.select("vector").collect()])), cells)
+        finest = min(math.ceil(extent.count / self.visit_cost), self.max_pivots)
+        coarsest = min(max(math.ceil(1.25 * extent.count / extent.tile_rows), min(cores, 8)), finest)
+        drawn = points.orderBy(draw("pivots", RANDOM_SEED, "scope", "id")).limit(finest * _SAMPLE_PER_PIVOT + _PROBES)
+        sample = unit_rows(to_matrix(drawn.select("vector").toArrow()["vector"].combine_chunks()))
+
+        def cost(pivots: np.ndarray) -> float:
+            home, visited = _cells_in_reach(sample[-_PROBES:], np.array([extent.threshold]), pivots)
+            residents = np.bincount(home, minlength=len(pivots)) * extent.count / len(home)
+            return (visited @ (self.visit_cost + residents / 2)).mean()
+
+        sizes = sorted({math.isqrt(coarsest * finest), coarsest, finest})
+        pivots = min((_choose_pivots(sample[: size * _SAMPLE_PER_PIVOT], size) for size in sizes), key=cost)
 
         def route(units: np.ndarray, thresholds: np.ndarray) -> Memberships:
-            closeness = units @ pivots.T
-            home = closeness.argmax(axis=1)
-            lead = closeness.max(axis=1, keepdims=True) - closeness
-            pivot_distance = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
-            reach = np.sqrt(1 - np.clip(thresholds, 0, 1) ** 2)
-            rows, visited = np.nonzero(lead <= reach[:, None] * pivot_distance + 1e-6)
-            return rows, visited, visited == home[rows]
+            home, visited = _cells_in_reach(units, thresholds, pivots)
+            rows, cells = np.nonzero(visited)
+            return rows, cells, cells == home[rows]
 
         return route
 
 
+def _cells_in_reach(units: np.ndarray, thresholds: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own cell, and for every cell whether a vector similar to it could live there."""
+    closeness = units @ pivots.T
+    home = closeness.argmax(axis=1)
+    lead = closeness.max(axis=1, keepdims=True) - closeness
+    pivot_distance = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
+    reach = np.sqrt(1 - np.clip(thresholds, 0, 1) ** 2)
+    return home, lead <= reach[:, None] * pivot_distance + 1e-6
+
+
 def _choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means from far-apart starts, so that a crowd of near copies gets one pivot and not many."""
     starts = [0]
@@ -97,8 +122,8 @@ class HashRouting:
             return 1, 0
         return math.ceil(math.log(self.miss_chance) / math.log1p(-(same_side**bits))), bits
 
-    def fit(self, points: DataFrame, count: int, lowest_threshold: float) -> Route:
-        tables, bits = self.shape(count, lowest_threshold)
+    def fit(self, points: DataFrame, extent: Extent) -> Route:
+        tables, bits = self.shape(extent.count, extent.threshold)
         random_seed = self.random_seed
 
         def route(units: np.ndarray, thresholds: np.ndarray) -> Memberships:

@@ -24,7 +24,7 @@ from pairmill.operators.skew import lookup_join
 from pairmill.reporting import counts_of
 from pairmill.session import checkpoint, counted_checkpoint, measured_checkpoint, scratch_table, task_count
 from pairmill.similarity import tiles
-from pairmill.similarity.search import DEFAULT_SEARCH, Grid, Search, link_profile, map_groups
+from pairmill.similarity.search import DEFAULT_SEARCH, Grid, Search, link_profile, map_groups, point_measures
 
 # What is known about a point: it stays, it falls, it waits for a point that another task decides,
 # or it needs a wider search.
@@ -38,21 +38,20 @@ _OUTCOME_TYPE = pa.struct({"scope": pa.string(), "id": pa.int64(), "state": pa.s
 
 def near_duplicates(points: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """The points that fall: ``scope``, ``id``, and as ``duplicate_of`` the first similar point that stays."""
-    points, seen = measured_checkpoint(
-        points, count=F.count("*"), lowest=F.min("threshold"), one_scope=F.min("scope") == F.max("scope")
-    )
-    if seen["count"] <= search.small_scope:
+    one_scope = F.min("scope") == F.max("scope")
+    points, measures = measured_checkpoint(points, count=F.count("*"), one_scope=one_scope, **point_measures())
+    if measures["count"] <= search.small_scope:
         return _decide_small_scopes(points)
-    if seen["one_scope"]:
-        return _decide_large_scopes(points, Grid.fit(search, points, seen["count"], seen["lowest"]))
+    if measures.pop("one_scope"):
+        return _decide_large_scopes(points, Grid.fit(search, points, **measures))
 
     sizes = points.groupBy("scope").count().where(F.col("count") > search.small_scope)
-    sizes, large = measured_checkpoint(sizes, count=F.max("count"))
-    if large["count"] is None:
+    sizes, largest = measured_checkpoint(sizes, count=F.max("count"))
+    if largest["count"] is None:
         return _decide_small_scopes(points)
     sized = lookup_join(points, sizes, ["scope"], "left", spread_by=["id"])
     in_small, in_large = sized.where("count is null").drop("count"), sized.where("count is not null").drop("count")
-    grid = Grid.fit(search, in_large, large["count"], seen["lowest"])
+    grid = Grid.fit(search, in_large, **(measures | largest))
     return _decide_small_scopes(in_small).unionByName(_decide_large_scopes(in_large, grid))
 
 
@@ -107,17 +106,8 @@ def _settle(links: DataFrame, links_per_task: int) -> tuple[DataFrame, int]:
     links, count = counted_checkpoint(links)
     settled, unsure = [], 0
     while True:
-        ranges = math.ceil(count / links_per_task)
-        if ranges > 1:
-            undecided = links.selectExpr("scope", "id as partner", "true as undecided").distinct()
-            marked = lookup_join(links, undecided, ["scope", "partner"], "left", spread_by=["id"])
-            marked = marked.repartitionByRange(ranges, *_POINT)
-        else:
-            marked = links.withColumn("undecided", F.lit(False)).repartition(1)
-        ordered = marked.sortWithinPartitions(*_POINT, "partner", "gap").select(*_POINT, "partner", "gap", "undecided")
-        outcomes, states = measured_checkpoint(
-            ordered.mapInArrow(_sweep, _OUTCOME_SCHEMA), **counts_of("state", (WAITS, UNSURE))
-        )
+        swept = _in_ranges(links, max(math.ceil(count / links_per_task), 1)).mapInArrow(_sweep, _OUTCOME_SCHEMA)
+        outcomes, states = measured_checkpoint(swept, **counts_of("state", (WAITS, UNSURE)))
         settled.append(outcomes.where(F.col("state") != WAITS))
         unsure += states[UNSURE]
         if not states[WAITS]:
@@ -126,6 +116,17 @@ def _settle(links: DataFrame, links_per_task: int) -> tuple[DataFrame, int]:
         count = links.count()
 
 
+def _in_ranges(links: DataFrame, ranges: int) -> DataFrame:
+    """The links sorted into id ranges. ``undecided`` marks partners whose fate may hang on another range."""
+    if ranges > 1:
+        undecided = links.selectExpr("scope", "id as partner", "true as undecided").distinct()
+        marked = lookup_join(links, undecided, ["scope", "partner"], "left", spread_by=["id"])
+    else:
+        marked = links.withColumn("undecided", F.lit(False))
+    ordered = marked.repartitionByRange(ranges, *_POINT).sortWithinPartitions(*_POINT, "partner", "gap")
+    return ordered.select(*_POINT, "partner", "gap", "undecided")
+
+
 def _open_links(links: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The links of waiting points, without fallen partners; an unsure partner becomes a gap."""
     waiting = links.join(outcomes.where(F.col("state") == WAITS).select(*_POINT), _POINT, "left_semi")
@@ -139,8 +140,11 @@ def _open_links(links: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = (link for batch in batches for link in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)))
-    for outcomes in batched(_walk(links), 10_000):
+    def links() -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+
+    for outcomes in batched(_walk(links()), 10_000):
         yield pa.RecordBatch.from_struct_array(pa.array(outcomes, _OUTCOME_TYPE))
 
 

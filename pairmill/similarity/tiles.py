@@ -14,7 +14,10 @@ import pyarrow as pa
 
 from pairmill.functions.vectors import cosines, to_lists, to_matrix, unit_rows
 
-BLOCK = 512
+_SEEKER_BLOCK = 512
+# Blocks of residents start small, because a seeker in a crowd needs only the first few.
+_FIRST_RESIDENT_BLOCK, _RESIDENT_BLOCK = 128, 2_048
+_SAMPLE = 256
 # Covers the rounding error of a single-precision dot product of unit vectors many times over.
 _SLACK = 1e-3
 
@@ -28,9 +31,9 @@ def _shortened(vectors: np.ndarray, width: int) -> np.ndarray:
 def _screening_width(vectors: np.ndarray, seekers: np.ndarray, residents: np.ndarray, threshold: float) -> int:
     """The fewest leading dimensions whose bound, tried on a sample, lets hardly any dissimilar pair through."""
     dimensions = vectors.shape[1]
-    if len(seekers) * len(residents) < 16 * BLOCK**2:
+    if len(seekers) * len(residents) < 64 * _SAMPLE**2:
         return dimensions
-    left, right = (vectors[rows[:: math.ceil(2 * len(rows) / BLOCK)]] for rows in (seekers, residents))
+    left, right = (vectors[rows[:: math.ceil(len(rows) / _SAMPLE)]] for rows in (seekers, residents))
 
     def suspect_share(width: int) -> float:
         return (_shortened(left, width) @ _shortened(right, width).T > threshold).mean()
@@ -51,32 +54,35 @@ def _similar_blocks(
     thresholds, vectors = tile["threshold"].to_numpy(), to_matrix(tile["vector"])
     all_residents = np.flatnonzero(tile["resident"].to_numpy(zero_copy_only=False))
     all_seekers = np.flatnonzero(tile["seeker"].to_numpy(zero_copy_only=False))
+    if not (len(all_residents) and len(all_seekers)):
+        return
     floors = (thresholds - _SLACK).astype(np.float32)
     width = _screening_width(vectors, all_seekers, all_residents, floors.min())
 
-    def blocks(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for start in range(0, len(rows), BLOCK):
-            block = rows[start : start + BLOCK]
+    def blocks(rows: np.ndarray, first: int, later: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for block in np.split(rows, range(first, len(rows), later)):
             yield block, _shortened(vectors[block], width)
 
-    resident_blocks = list(blocks(all_residents)) if len(all_seekers) else []
-    for seekers, short_seekers in blocks(all_seekers):
+    resident_blocks = list(blocks(all_residents, _FIRST_RESIDENT_BLOCK, _RESIDENT_BLOCK))
+    for seekers, short_seekers in blocks(all_seekers, _SEEKER_BLOCK, _SEEKER_BLOCK):
         for residents, short_residents in resident_blocks:
             if looking is not None and not looking[seekers].all():
                 seekers, short_seekers = seekers[looking[seekers]], short_seekers[looking[seekers]]
             if not len(seekers) or (earlier_only and residents[0] >= seekers[-1]):
                 break
-            bounds = short_seekers @ short_residents.T
-            if earlier_only and residents[-1] >= seekers[0]:
-                bounds[residents >= seekers[:, None]] = -np.inf
+            before_all, before_any = np.searchsorted(residents, seekers[[0, -1]]) if earlier_only else (None, None)
+            bounds = short_seekers @ short_residents[:before_any].T
+            if before_all != before_any:
+                bounds[:, before_all:][residents[before_all:before_any] >= seekers[:, None]] = -np.inf
             has_suspect = bounds.max(axis=1) > floors[seekers]
             if has_suspect.any():
                 rows = seekers[has_suspect]
                 suspect = bounds[has_suspect] > floors[rows, None]
-                is_suspected = suspect.any(axis=0)
-                exact = cosines(vectors[rows], vectors[residents[is_suspected]])
-                exact[~suspect[:, is_suspected] | (exact <= thresholds[rows, None])] = -np.inf
-                yield rows, residents[is_suspected], exact
+                columns = np.flatnonzero(suspect.any(axis=0))
+                exact = cosines(vectors[rows], vectors[residents[columns]])
+                similar = suspect[:, columns] & (exact > thresholds[rows, None])
+                if similar.any():
+                    yield rows, residents[columns], np.where(similar, exact, -np.inf)
 
 
 def all_links(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

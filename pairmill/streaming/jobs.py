@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pairmill.sources.commits import CommitFolder, ParquetTable
 from pairmill.sources.files import verbatim
 
+_TRIGGER_BYTES_PER_TASK = 128 * 1024 * 1024
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -26,10 +27,15 @@ _STATE_DEFAULTS = {
 
 
 def arriving(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files at ``path``, a folder or a single file, as a stream with a declared schema."""
+    """The Parquet files at ``path``, a folder or a single file, as a stream with a declared schema.
+
+    A backlog is worked off in triggers of bounded size, so that a failure does not undo all of it.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _TRIGGER_BYTES_PER_TASK * task_count(spark))
     # The source accepts a single file only as a pattern.
     parent, separator, name = verbatim(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pairmill.functions.vectors import to_lists, unit_rows
 from pairmill.session import few_rows
 from pairmill.similarity import tiles
-from pairmill.similarity.routing import HashRouting, PivotRouting
+from pairmill.similarity.routing import Extent, HashRouting, PivotRouting
 from pairmill.similarity.search import Grid, Search, as_points, first_matches, similar_links
 from pairmill.similarity.selection import near_duplicates, threshold_sweep
 from tests import by_hand
 from tests.support import tuples
 
 DIMENSIONS = 16
-CRAMPED = Search(PivotRouting(cell_size=100), tile_residents=40, tile_seekers=150, small_scope=20, first_partners=4, first_residents=16)
+CRAMPED = Search(PivotRouting(visit_cost=100), tile_rows=40, small_scope=20, first_partners=4, first_residents=16)
 SEARCHES = pytest.mark.parametrize("search", [Search(), CRAMPED], ids=["roomy", "cramped"])
 
 
@@ -107,13 +107,13 @@ def test_a_sweep_equals_separate_runs(spark):
 
 def test_a_crowd_of_near_copies_gives_a_linear_number_of_links(spark):
     points = _points(spark, _noise(1, 1) + 0.02 * _noise(3000))
-    links = Grid.fit(Search(), points, 3000, 0.92).earliest_links(points, partners=32, residents=4096)
+    links = Grid.fit(Search(), points, 3000, DIMENSIONS, 0.92).earliest_links(points, partners=32, residents=4096)
     assert links.count() < 10 * 3000
 
 
 def test_separate_topics_are_not_compared_with_each_other(spark):
     vectors = unit_rows(np.eye(DIMENSIONS)[np.arange(1600) % DIMENSIONS] + 0.2 * _noise(1600))
-    route = PivotRouting(cell_size=100).fit(_points(spark, vectors), 1600, 0.92)
+    route = PivotRouting(visit_cost=100).fit(_points(spark, vectors), Extent(1600, 0.92, tile_rows=1000))
     rows, cells, _ = route(vectors, np.full(1600, 0.92))
     assert len(set(cells)) == DIMENSIONS and len(rows) < 1.1 * 1600
 
