@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairmill.config_files import load_experiment
 from pairmill.errors import PairmillError, SettingsError
-from pairmill.operators.embedding import WordHashEmbedder
+from pairmill.operators.embedding import WORD_HASHING
 from pairmill.operators.training_runs import TRAINING_SETTINGS, UNCONFIGURED_ITERS
 from pairmill.plans.generation import generate_from_files
 from pairmill.plans.preparation import prepare_folder
@@ -28,12 +28,13 @@ from pairmill.teachers.chat_api import ChatApiTeacher
 from pairmill.teachers.word_model import STUDENT_MAX_TOKENS, serving, try_student
 
 API_KEY_VARIABLE = "PAIRMILL_API_KEY"
+_UNCONFIGURED = Experiment(experiment_name="", iters=UNCONFIGURED_ITERS)
 _OVERRIDES = ("student_model", *TRAINING_SETTINGS)
 
 
 def settings_from(options: argparse.Namespace) -> Experiment:
     """Flags over the configuration files over the defaults."""
-    configured = load_experiment(*options.config) if options.config else Experiment(experiment_name="", iters=UNCONFIGURED_ITERS)
+    configured = load_experiment(*options.config) if options.config else _UNCONFIGURED
     flags = {name: value for name, value in vars(options).items() if name in _OVERRIDES and value not in (None, "")}
     return replace(configured, **flags)
 
@@ -52,7 +53,7 @@ def teacher_for(spark: SparkSession, settings: Experiment, custom: str | None) -
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = settings_from(options)
-    embedder = pkgutil.resolve_name(options.embedder) if options.embedder else WordHashEmbedder()
+    embedder = pkgutil.resolve_name(options.embedder) if options.embedder else WORD_HASHING
 
     def answerer(requests: DataFrame) -> DataFrame:
         return ask_teacher(requests, teacher_for(spark, settings, options.teacher))
@@ -70,7 +71,8 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = settings_from(options)
     students = prepare_and_train(spark, settings, options.data_dir or settings.output_dir, options.adapter_path)
-    students.reports.read().where("kind = 'val'").select("iteration", "val_loss").orderBy("iteration", ascending=False).show()
+    validations = students.reports.read().where("kind = 'val'")
+    validations.select("iteration", "val_loss").orderBy("iteration", ascending=False).show()
     print(students.path)
 
 
@@ -89,15 +91,21 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     config, teacher, data, student = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    config.add_argument("--config", action="append", metavar="YAML", help="settings; repeat it to lay a file over a base file")
-    teacher.add_argument("--teacher", metavar="MODULE:NAME", help="a function that opens your teacher, given its model name")
+    config.add_argument(
+        "--config", action="append", metavar="YAML", help="settings; repeat it to lay a file over a base file"
+    )
+    teacher.add_argument(
+        "--teacher", metavar="MODULE:NAME", help="a function that opens your teacher, given its model name"
+    )
     teacher.add_argument("--embedder", metavar="MODULE:NAME", help="your embedder, in place of word hashing")
     teacher.add_argument("--dry-run", action="store_true", help="show the first requests; ask and write nothing")
     data.add_argument("--data-dir", help="folder of Parquet files and stored pairs; the setting output_dir by default")
     student.add_argument("--adapter-path", help="where to save the student; adapters/<name>_<time> by default")
     for name in _OVERRIDES:
         group = data if name == "valid_split" else student
-        group.add_argument(f"--{name.replace('_', '-')}", type=type(getattr(DEFAULTS, name)), help=f"overrides the setting {name}")
+        group.add_argument(
+            f"--{name.replace('_', '-')}", type=type(getattr(DEFAULTS, name)), help=f"overrides the setting {name}"
+        )
 
     parser = argparse.ArgumentParser(prog="pairmill", description="Build instruction-tuning datasets on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -107,7 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    command("generate", _generate, [config, teacher], "ask a teacher about the pending seeds and store the good answers")
+    command("generate", _generate, [config, teacher], "ask a teacher about the pending seeds; store good answers")
     command("train", _train, [config, data, student], "prepare a data folder and train a student on it")
     command("run", _run, [config, teacher, data, student], "generate, then train")
     prepare = command("prepare", _prepare, [config, data], "write a data folder as train and validation chat JSONL")

@@ -93,14 +93,15 @@ def assign_fates(
 
 
 def mark_near_duplicates(
-    embedded: DataFrame,
+    rows: DataFrame,
     order: str,
-    dimensions: int,
+    embedder: Embedder,
     threshold: float = DEFAULTS.semantic_threshold,
     search: Search = DEFAULT_SEARCH,
 ) -> DataFrame:
-    """Add ``kept`` and ``duplicate_of`` to distinct rows with an ``embedding``, which are read twice."""
-    near, removed = counted_checkpoint(near_duplicates(as_points(embedded, order, dimensions, threshold), search))
+    """Add ``kept`` and ``duplicate_of`` to rows that are free of exact duplicates. They are read twice."""
+    points = as_points(embedder.attach(rows), order, embedder.dimensions, threshold)
+    near, removed = counted_checkpoint(near_duplicates(points, search))
     log.info("Semantic deduplication removed %d near duplicates at a threshold of %s.", removed, threshold)
-    marked = embedded.join(near.select(F.col("id").alias(order), "duplicate_of"), order, "left")
-    return marked.select(*embedded.columns, F.col("duplicate_of").isNull().alias("kept"), "duplicate_of")
+    marked = rows.join(near.select(F.col("id").alias(order), "duplicate_of"), order, "left")
+    return marked.select(*rows.columns, F.col("duplicate_of").isNull().alias("kept"), "duplicate_of")

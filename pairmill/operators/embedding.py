@@ -108,3 +108,6 @@ class WordHashEmbedder:
 
         hashes = F.array_distinct(F.transform(words(canonical("output")), lambda word: F.xxhash64(word)))
         return pairs.withColumn("embedding", F.arrow_udf(embed, "array<float>").asNondeterministic()(hashes))
+
+
+WORD_HASHING = WordHashEmbedder()

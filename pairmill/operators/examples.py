@@ -17,6 +17,7 @@ from pairmill.settings import RANDOM_SEED
 
 VALID = "valid"
 _KEYS = ("instruction", "output")
+_EXAMPLES_TYPE = "array<struct<instruction: string, output: string>>"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -111,8 +112,9 @@ def choose(examples: DataFrame, experiments: DataFrame, most: int, random_seed:
 def preambles(experiments: DataFrame, chosen: DataFrame | None) -> DataFrame:
     """One row per experiment: its chosen ``examples`` in order, and the ``preamble`` of its conversations."""
     if chosen is None:
-        shots = experiments.withColumn("examples", F.lit(None).cast("array<struct<instruction: string, output: string>>"))
+        shots = experiments.withColumn("examples", F.lit(None).cast(_EXAMPLES_TYPE))
     else:
         in_order = F.sort_array(F.collect_list(F.struct("example_no", *_KEYS)))
-        shots = experiments.join(chosen.groupBy("experiment_id").agg(in_order.alias("examples")), "experiment_id", "left")
+        collected = chosen.groupBy("experiment_id").agg(in_order.alias("examples"))
+        shots = experiments.join(collected, "experiment_id", "left")
     return shots.select("experiment_id", "examples", preamble("system_prompt", "examples").alias("preamble"))

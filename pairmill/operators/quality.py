@@ -160,10 +160,10 @@ def bound_sweep(
     )
     # One row that counts nothing, so that the grid shows even if no pair survives.
     blank = pairs.sparkSession.sql("select 0 as kind, 0L as bits, 0L as count")
-    cells = ", ".join(f"struct({i} as bit, {lo:d} as min_words, {hi:d} as max_words)" for i, (lo, hi) in enumerate(grid))
+    totals = (F.sum(F.expr(f"if(kind = {kind}, count * getbit(bits, bit), 0)")) for kind in range(len(counted)))
     return (
         values_by_bits.unionByName(blank)
-        .selectExpr("*", f"inline(array({cells}))")
-        .groupBy("min_words", "max_words")
-        .agg(*(F.expr(f"sum(if(kind = {i}, count * getbit(bits, bit), 0)) as {name}") for i, name in enumerate(counted)))
+        .select("*", F.posexplode(F.lit(list(map(list, grid)))).alias("bit", "bounds"))
+        .groupBy(F.expr("bounds[0] as min_words"), F.expr("bounds[1] as max_words"))
+        .agg(*(total.alias(name) for name, total in zip(counted, totals)))
     )

@@ -58,7 +58,7 @@ def read_responses(calls: DataFrame) -> DataFrame:
 
 
 def with_outcome(requests: DataFrame) -> DataFrame:
-    """Apply the retry rule to ``tries``, a request's first attempts in order: add ``attempts``, ``outcome``, ``wait_seconds``."""
+    """Add ``attempts``, ``outcome`` and ``wait_seconds`` from ``tries``, a request's first attempts in order."""
     waits = (
         f"case when attempts <= {i} or get(tries, {i}).http_status = {SUCCESS} then 0 "
         f"when get(tries, {i}).http_status = {RATE_LIMITED} then {limited} else {other} end"
@@ -73,7 +73,8 @@ def with_outcome(requests: DataFrame) -> DataFrame:
         .otherwise("failed")
     )
     counted = F.expr(f"int(coalesce(nullif(array_position(tries.http_status, {SUCCESS}), 0), size(tries)))")
-    return requests.withColumn("attempts", counted).withColumns({"outcome": outcome, "wait_seconds": F.expr(" + ".join(waits))})
+    waited = F.expr(" + ".join(waits))
+    return requests.withColumn("attempts", counted).withColumns({"outcome": outcome, "wait_seconds": waited})
 
 
 def settle_requests(attempts: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def pending(seeds: DataFrame, stored: DataFrame) -> DataFrame:
     """Drop the seeds that their ``output_file`` already holds, on the rows where ``resume`` is true."""
     resumed = seeds.withColumn("_resumed_file", F.when(F.col("resume"), F.col("output_file")))
     done = done_seeds(stored).withColumnRenamed("output_file", "_resumed_file")
-    return lookup_join(resumed, done, ["_resumed_file", "seed"], "left_anti", spread_by=["line_id"]).select(seeds.columns)
+    remaining = lookup_join(resumed, done, ["_resumed_file", "seed"], "left_anti", spread_by=["line_id"])
+    return remaining.select(*seeds.columns)
 
 
 def repeats(seeds: DataFrame, samples_per_seed: int = DEFAULTS.samples_per_seed) -> DataFrame:

@@ -46,8 +46,9 @@ def distinct_estimates(pairs: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
         .groupBy(F.col("experiment_id").cast("string").alias("dataset"))
         .agg(*(F.theta_sketch_agg(value, _THETA_BITS).alias(name) for name, value in counted.items()))
     )
-    merged = sketches.agg(F.lit("all").alias("dataset"), *(F.theta_union_agg(name, _THETA_BITS).alias(name) for name in counted))
-    return sketches.unionByName(merged).select("dataset", *(F.theta_sketch_estimate(name).alias(name) for name in counted))
+    merged = sketches.agg(*(F.theta_union_agg(name, _THETA_BITS).alias(name) for name in counted))
+    estimates = (F.theta_sketch_estimate(name).alias(name) for name in counted)
+    return sketches.unionByName(merged.withColumn("dataset", F.lit("all"))).select("dataset", *estimates)
 
 
 def frequent_outputs(pairs: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -62,10 +63,8 @@ def frequent_outputs(pairs: DataFrame, min_share: float = 0.002) -> DataFrame:
         raise SettingsError(f"min_share is {min_share}; it must be at least {16 / _MAX_COUNTERS}.")
     keyed = computed_once(pairs.select("output").where(has_words("output")), output_key=canonical("output"))
     keyed = keyed.withColumn("hash", F.xxhash64("output_key"))
-    suspects = (
-        keyed.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(hash, {candidates}, {counters}) as top"))
-        .selectExpr("rows", "explode(top.item) as hash")
-    )
+    top = F.expr(f"approx_top_k(hash, {candidates}, {counters}) as top")
+    suspects = keyed.agg(F.count("*").alias("rows"), top).selectExpr("rows", "explode(top.item) as hash")
     return (
         keyed.join(F.broadcast(suspects), "hash")
         .groupBy("output_key", "rows")

@@ -62,7 +62,7 @@ def scope_comparison(pairs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> D
     return (
         screen(pairs, rules)
         .where(F.col("verdict") == KEPT)
-        .selectExpr("pair_id", "experiment_id", "fingerprint", f"stack({len(scopes)}, {memberships}) as (scope, scope_id)")
+        .selectExpr("*", f"stack({len(scopes)}, {memberships}) as (scope, scope_id)")
         .groupBy("scope", "scope_id", "fingerprint")
         .agg(F.min_by("experiment_id", "pair_id").alias("experiment_id"))
         .groupBy("experiment_id")
@@ -75,7 +75,9 @@ def scope_comparison(pairs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> D
 def fruitless_seeds(pairs: DataFrame, stored: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The seeds with no kept and no stored pair, which every resumed run asks for again, and why they fail."""
     counts = counts_of("verdict", VERDICTS)
-    commonest = F.least(*(F.struct((-counts[reason]).alias("fewer"), F.lit(reason).alias("reason")) for reason in REJECTIONS))
+    commonest = F.least(
+        *(F.struct((-counts[reason]).alias("fewer"), F.lit(reason).alias("reason")) for reason in REJECTIONS)
+    )
     return (
         screen(pairs.where("source_seed != ''"), rules)
         .selectExpr("pair_id", "source_seed", "batch_id", "verdict", "date(generated_at) as tried")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pairmill.functions.chat import chat_messages, last_exchange
 from pairmill.functions.text import fingerprint, or_empty
 from pairmill.functions.vectors import is_usable
-from pairmill.operators.dedup import DEDUP_SETTINGS, EXACT_DEDUP, FATES, Dedup, assign_fates, screen
+from pairmill.operators.dedup import DEDUP_SETTINGS, EXACT_DEDUP, EXACT_DUPLICATE, FATES, Dedup, assign_fates, screen
 from pairmill.operators.embedding import VectorTable
-from pairmill.operators.quality import DEFAULT_RULES, KEPT, RULE_SETTINGS, QualityRules
+from pairmill.operators.quality import DEFAULT_RULES, KEPT, REJECTIONS, RULE_SETTINGS, QualityRules
 from pairmill.operators.replies import read_responses, settle_requests
 from pairmill.operators.skew import lookup_join
 from pairmill.reporting import counts_of, log_tally, warn_each
@@ -25,10 +25,41 @@ from pairmill.sources.store import PairStore
 
 def with_settings(rows: DataFrame, experiments: DataFrame, *names: str, key: str = "pair_id") -> DataFrame:
     """Add the named settings of each row's experiment. An unknown experiment has the defaults."""
-    configured = lookup_join(rows, experiments.select("experiment_id", *names), ["experiment_id"], "left", spread_by=[key])
+    stated = experiments.select("experiment_id", *names)
+    configured = lookup_join(rows, stated, ["experiment_id"], "left", spread_by=[key])
     return configured.select(*rows.columns, *map(setting, names))
 
 
+def fetch(pairs: DataFrame, chosen: DataFrame, key: str = "pair_id") -> DataFrame:
+    """The pairs whose ``key`` is in ``chosen``, once each. It is the only step of curation that shuffles texts."""
+    return pairs.dropDuplicates([key]).join(chosen.select(key), key, "left_semi")
+
+
+def exact_survivors(pairs: DataFrame, by: Sequence[str] = (), rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """``pair_id`` and ``fingerprint`` of the pairs left by the filter and exact deduplication within each ``by`` scope.
+
+    It logs what was removed. As it names no fate for the other pairs, two aggregations are all it takes.
+    """
+    outputs = (
+        screen(pairs, rules)
+        .select("pair_id", *by, "verdict", "fingerprint")
+        .distinct()
+        .groupBy(*by, "verdict", "fingerprint")
+        .agg(F.min("pair_id").alias("pair_id"), F.count("*").alias("pairs"))
+    )
+    kept = F.col("verdict") == KEPT
+    removed = {reason: F.expr(f"sum(if(verdict = '{reason}', pairs, 0))") for reason in REJECTIONS}
+    removed[EXACT_DUPLICATE] = F.sum(F.when(kept, F.col("pairs") - 1))
+    outputs, tally = measured_checkpoint(outputs, **removed, kept=F.count_if(kept))
+    log_tally("Curation", tally)
+    return outputs.where(kept).drop("verdict", "pairs")
+
+
+def curate_exactly(pairs: DataFrame, by: Sequence[str] = (), rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """The pairs that pass the filter and are the first with their output in their ``by`` scope."""
+    return fetch(pairs, exact_survivors(pairs, by, rules))
+
+
 def pair_fates(
     pairs: DataFrame,
     by: Sequence[str] = (),
@@ -59,8 +90,7 @@ class Curation:
 
     def kept(self) -> DataFrame:
         """The surviving pairs, once each and with all of their columns."""
-        survivors = self.fates.where(F.col("fate") == KEPT).select(self.order)
-        return self.pairs.dropDuplicates([self.order]).join(survivors, self.order, "left_semi")
+        return fetch(self.pairs, self.fates.where(F.col("fate") == KEPT), self.order)
 
 
 def curate(
@@ -98,37 +128,40 @@ def configured_fates(pairs: DataFrame, experiments: DataFrame, vectors: VectorTa
     warn_each(unknown, "Experiment {experiment_id} is in error: there is no dedup_strategy {dedup_strategy!r}.")
 
     configured = with_settings(pairs, experiments, *RULE_SETTINGS, *DEDUP_SETTINGS)
-    embedded = vectors.attach(configured.where("dedup_strategy = 'semantic'").select("pair_id", "experiment_id").distinct())
-    supply = embedded.groupBy("experiment_id").agg(F.bool_or(is_usable("embedding", vectors.dimensions)).alias("any"))
-    warn_each(supply.where(~F.col("any")), "Experiment {experiment_id} has no embeddings and falls back to exact deduplication.")
-
-    batch = ["experiment_id", "batch_id"]
-    fates = pair_fates(configured, batch, QualityRules.from_columns(), Dedup.from_columns(vectors), carry=DEDUP_SETTINGS)
+    _warn_about_missing_vectors(configured.where("dedup_strategy = 'semantic'"), vectors)
+    rules, dedup = QualityRules.from_columns(), Dedup.from_columns(vectors)
+    fates = pair_fates(configured, ["experiment_id", "batch_id"], rules, dedup, carry=DEDUP_SETTINGS)
     return fates.withColumn("fate", F.when(known, F.col("fate")).otherwise("bad_config")).drop(*DEDUP_SETTINGS)
 
 
+def _warn_about_missing_vectors(pairs: DataFrame, vectors: VectorTable) -> None:
+    embedded = vectors.attach(pairs.select("pair_id", "experiment_id").dropDuplicates(["pair_id"]))
+    supply = embedded.groupBy("experiment_id").agg(F.bool_or(is_usable("embedding", vectors.dimensions)).alias("found"))
+    message = "Experiment {experiment_id} has no embeddings and falls back to exact deduplication."
+    warn_each(supply.where("not found"), message)
+
+
 def store_call_log(calls: DataFrame, experiments: DataFrame, store: PairStore, run_id: str) -> int:
     """Settle a remote teacher's requests, curate each complete batch and append it. Returns the pairs added.
 
     A batch with a failed or unfinished request yields nothing, even of what was answered.
     """
-    requests = checkpoint(settle_requests(read_responses(calls).drop("called_at")).withColumnRenamed("request_id", "pair_id"))
-    broken = requests.where("outcome in ('failed', 'unfinished')").groupBy("batch_id").agg(F.min("outcome").alias("outcome"))
+    requests = checkpoint(settle_requests(read_responses(calls).drop("called_at")))
+    requests = requests.withColumnRenamed("request_id", "pair_id")
+    unsettled = requests.where("outcome in ('failed', 'unfinished')")
+    broken = unsettled.groupBy("batch_id").agg(F.min("outcome").alias("outcome"))
     broken, tally = measured_checkpoint(broken, **counts_of("outcome", ["failed", "unfinished"]))
     log_tally("Batches discarded", tally)
     complete = lookup_join(requests, broken.select("batch_id"), ["batch_id"], "left_anti", spread_by=["pair_id"])
-    fates = curate(complete, by=["batch_id"]).fates
-    survivors = requests.join(fates.where(F.col("fate") == KEPT).select("pair_id"), "pair_id", "left_semi")
+    survivors = fetch(requests, exact_survivors(complete, by=["batch_id"]))
     return store.append_batches(with_settings(survivors, experiments, "teacher_model", "output_file"), run_id)
 
 
 def merge_new_outputs(pairs: DataFrame, store: PairStore, run_id: str, rules: QualityRules = DEFAULT_RULES) -> int:
     """Add the first kept pair of each output that its ``output_file`` does not hold yet. Returns the pairs added."""
-    output = ["output_file", "fingerprint"]
-    firsts = screen(pairs, rules).where(F.col("verdict") == KEPT).groupBy(*output).agg(F.min("pair_id").alias("pair_id"))
     held = store.pairs().select("output_file", fingerprint("output").alias("fingerprint")).distinct()
-    unseen = firsts.join(held, output, "left_anti").select("pair_id")
-    return store.append(pairs.dropDuplicates(["pair_id"]).join(unseen, "pair_id", "left_semi"), run_id)
+    unseen = exact_survivors(pairs, ["output_file"], rules).join(held, ["output_file", "fingerprint"], "left_anti")
+    return store.append(fetch(pairs, unseen), run_id)
 
 
 def recurate(store: PairStore, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

@@ -48,14 +48,15 @@ class Plan:
     @classmethod
     def of(cls, listed: DataFrame, stored: DataFrame, preambles: DataFrame) -> Plan:
         pending, sizes = measured_checkpoint(
-            numbered_pending(listed, stored).select("experiment_id", "seq", "listing", "line_id", "seed", *RUN_SETTINGS),
+            numbered_pending(listed, stored).drop("file_path", "line_no"),
             seed_count=F.count("*"),
             request_count=F.sum("samples_per_seed"),
             last_batch=F.max(batches_for("seq * samples_per_seed")),
             largest_batch=F.max("batch_size"),
             semantic_seeds=F.expr("count_if(dedup_strategy = 'semantic')"),
         )
-        return cls(spread_if_few(pending, sizes["seed_count"]), preambles, **{name: size or 0 for name, size in sizes.items()})
+        sizes = {name: size or 0 for name, size in sizes.items()}
+        return cls(spread_if_few(pending, sizes["seed_count"]), preambles, **sizes)
 
     def requests(self) -> DataFrame:
         return batched_requests(self.pending).drop("seq", "listing", "template_no", "resume", *REQUEST_SETTINGS)
@@ -89,7 +90,9 @@ class Plan:
         )
 
 
-def plan_experiment(settings: Experiment, prompts: DataFrame, stored: DataFrame, shots: DataFrame | None = None) -> Plan:
+def plan_experiment(
+    settings: Experiment, prompts: DataFrame, stored: DataFrame, shots: DataFrame | None = None
+) -> Plan:
     """Plan one experiment over ``prompts``, the rows of ``seeds_of``, and ``shots``, its loaded examples."""
     columns = settings.columns("experiment_id", "system_prompt", "examples_file", "max_examples")
     experiment = prompts.sparkSession.range(0, 1, numPartitions=1).withColumns(columns)
@@ -120,7 +123,8 @@ class ExperimentSet:
 
     def overriding(self, **values: object) -> ExperimentSet:
         """The same experiments with the given settings forced on all of them."""
-        return replace(self, experiments=self.experiments.withColumns({name: F.lit(value) for name, value in values.items()}))
+        forced = {name: F.lit(value) for name, value in values.items()}
+        return replace(self, experiments=self.experiments.withColumns(forced))
 
     def highest(self, name: str) -> int:
         """The highest value of a count setting among the experiments."""
@@ -163,7 +167,7 @@ class ExperimentSet:
     def run_sizes(self, stored: DataFrame) -> DataFrame:
         """Each experiment's ``status`` and the size of its next run, from counts alone.
 
-        The status is the first of ``bad_config``, ``bad_examples``, ``no_seeds``, ``all_done`` and ``ready`` that applies.
+        In order of precedence: ``bad_config``, ``bad_examples``, ``no_seeds``, ``all_done``, ``ready``.
         """
         done = seeds.done_seeds(stored)
         lines = seeds.listed_counts(
@@ -188,8 +192,9 @@ class ExperimentSet:
             .join(good_examples.withColumn("examples_ok", F.lit(True)), "experiment_id", "left")
             .join(seed_counts, "experiment_id", "left")
             .fillna(0, ["seeds", "pending", "count"])
-            .withColumns({"status": status, "done_seeds": F.expr("if(resume, count, 0)"), "requests": F.expr("pending * samples_per_seed")})
-            .select("experiment_id", "status", "seeds", "done_seeds", "pending", "requests", batches_for("requests").alias("batches"))
+            .withColumns({"status": status, "requests": F.expr("pending * samples_per_seed")})
+            .withColumns({"done_seeds": F.expr("if(resume, count, 0)"), "batches": batches_for("requests")})
+            .select("experiment_id", "status", "seeds", "done_seeds", "pending", "requests", "batches")
         )
 
     def warn_about_missing_seed_files(self) -> None:

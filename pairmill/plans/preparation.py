@@ -12,13 +12,14 @@ from pairmill.errors import DatasetError
 from pairmill.functions.chat import chat_messages
 from pairmill.operators.roles import ROLE_NAMES, folder_roles, rejection, role_texts
 from pairmill.operators.split import split_lines, split_records
-from pairmill.plans.generation import Generator, generate
-from pairmill.reporting import log, warn_each
+from pairmill.plans.generation import GenerationJob, generate
+from pairmill.reporting import log_tally, warn_each
 from pairmill.session import few_rows, measured_checkpoint
 from pairmill.settings import DEFAULTS, Experiment
 from pairmill.sources.chat_files import write_chat_files
 from pairmill.sources.commits import ParquetTable
 from pairmill.sources.folders import read_data_folder
+from pairmill.sources.tables import SCHEMAS
 
 _REJECTS_SCHEMA = "data_dir string, row_id string, reason string"
 
@@ -48,10 +49,14 @@ def set_aside(texts: DataFrame, out: str) -> tuple[DataFrame, int]:
 
 def pair_texts(pairs: DataFrame, key: str) -> DataFrame:
     """Instruction and output pairs, identified by ``key``, as input for :func:`prepare`."""
-    return pairs.selectExpr(f"{key} as row_id", "string(null) as system_text", "instruction as user_text", "output as assistant_text")
+    return pairs.selectExpr(
+        f"{key} as row_id", "string(null) as system_text", "instruction as user_text", "output as assistant_text"
+    )
 
 
-def prepare(texts: DataFrame, out: str, valid_split: float = DEFAULTS.valid_split, by: Sequence[str] = ()) -> Preparation:
+def prepare(
+    texts: DataFrame, out: str, valid_split: float = DEFAULTS.valid_split, by: Sequence[str] = ()
+) -> Preparation:
     """Shuffle, split and write rows of ``row_id``, ``system_text``, ``user_text`` and ``assistant_text``.
 
     Each ``by`` group is a dataset with a subfolder of its own. The new files replace what an earlier
@@ -67,15 +72,17 @@ def prepare(texts: DataFrame, out: str, valid_split: float = DEFAULTS.valid_spli
     messages = chat_messages("user_text", "assistant_text", "system_text").alias("messages")
     lines = split_lines(records).select(*by, "split", "line_no", messages)
     folder = write_chat_files(lines, out, folders=[*by, "split"], order="line_no")
-    result = Preparation(folder, records, sizes["records"] + rejected, rejected, sizes["train"], sizes["valid"])
-    log.info("Loaded %d rows, set %d aside, wrote %d train and %d validation records to %s.", result.loaded, rejected, result.train, result.valid, folder)
-    return result
+    tally = {"loaded": sizes.pop("records") + rejected, "rejected": rejected, **sizes}
+    log_tally(f"Prepared {folder}", tally)
+    return Preparation(folder, records, **tally)
 
 
-def prepare_folder(spark: SparkSession, data_dir: str, out: str, valid_split: float = DEFAULTS.valid_split) -> Preparation:
+def prepare_folder(
+    spark: SparkSession, data_dir: str, out: str, valid_split: float = DEFAULTS.valid_split
+) -> Preparation:
     """Prepare the Parquet files in ``data_dir``. Raises :class:`DatasetError` if it has none, or no role columns."""
     dataset = read_data_folder(spark, data_dir)
-    united = few_rows(spark, [(data_dir, "united.parquet", dataset.column_names)], "data_dir string, file_name string, column_names array<string>")
+    united = few_rows(spark, [(0, data_dir, "united.parquet", dataset.column_names)], SCHEMAS["dataset_files"])
     roles = folder_roles(united).first()
     if roles.status != "ok":
         raise DatasetError(
@@ -92,14 +99,16 @@ def prepare_folder(spark: SparkSession, data_dir: str, out: str, valid_split: fl
     return prepare(texts, out, valid_split)
 
 
-def prepare_catalogue(files: DataFrame, rows: DataFrame, out: str, valid_split: float = DEFAULTS.valid_split) -> Preparation:
+def prepare_catalogue(
+    files: DataFrame, rows: DataFrame, out: str, valid_split: float = DEFAULTS.valid_split
+) -> Preparation:
     """Prepare every usable folder of a catalogue of files and their rows in one job, and warn about the others."""
     unusable = folder_roles(files).where("status != 'ok'").select("data_dir", "status")
     warn_each(unusable, "Data folder {data_dir} cannot be prepared: {status}.")
     return prepare(role_texts(files, rows), out, valid_split, by=["data_dir"])
 
 
-def generate_and_prepare(settings: Experiment, prompts: DataFrame, generator: Generator, out: str) -> Preparation:
+def generate_and_prepare(settings: Experiment, prompts: DataFrame, job: GenerationJob, out: str) -> Preparation:
     """Generate into the store and, if that succeeds, prepare all that the store then holds."""
-    generate(settings, prompts, generator)
-    return prepare(pair_texts(generator.store.pairs(), "position"), out, settings.valid_split)
+    generate(settings, prompts, job)
+    return prepare(pair_texts(job.store.pairs(), "position"), out, settings.valid_split)

@@ -30,7 +30,11 @@ def train_student(records: DataFrame, settings: Experiment, out: str) -> Student
     """
     spark = records.sparkSession
     dataset = {"data_dir": F.lit(settings.output_dir)}
-    run = spark.range(1, 2, numPartitions=1).toDF("run_id").withColumns({**dataset, "adapter_path": F.lit(out), **settings.columns(*TRAINING_SETTINGS)})
+    run = (
+        spark.range(1, 2, numPartitions=1)
+        .toDF("run_id")
+        .withColumns({**dataset, "adapter_path": F.lit(out), **settings.columns(*TRAINING_SETTINGS)})
+    )
     if settings.student_model and exists(spark, settings.student_model):
         base = WordModel.load(spark, settings.student_model)
     else:
@@ -39,8 +43,10 @@ def train_student(records: DataFrame, settings: Experiment, out: str) -> Student
     return train(records.withColumns(dataset), run, base, out, settings.steps_per_eval)
 
 
-def prepare_and_train(spark: SparkSession, settings: Experiment, data_dir: str, adapter_path: str | None = None) -> Students:
-    """Write the training files of ``data_dir`` to ``<adapter_path>/data``, and the student trained on them beside that."""
+def prepare_and_train(
+    spark: SparkSession, settings: Experiment, data_dir: str, adapter_path: str | None = None
+) -> Students:
+    """Prepare ``data_dir`` into ``<adapter_path>/data``, and save the student trained on it beside that."""
     out = adapter_path or default_adapter_path(settings)
     prepared = prepare_folder(spark, data_dir, f"{out}/data", settings.valid_split)
     if not prepared.train:

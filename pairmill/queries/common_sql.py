@@ -57,7 +57,8 @@ def rated(pairs: str) -> str:
     return f"""(
         select *, {verdict()} as verdict
         from (
-            select *, len({words("output")})::int as output_words, len({words("instruction")})::int as instruction_words,
+            select *, len({words("output")})::int as output_words,
+                len({words("instruction")})::int as instruction_words,
                 {refuses("output")} as refuses, lower({stripped("coalesce(output, '')")}) as output_key
             from {pairs}))"""
 
@@ -86,7 +87,8 @@ NEAR_DUPLICATE_STEPS = """
         select turns.scope, turns.turn, if(list_has_all(fallen, partners), fallen, list_append(fallen, id))
         from walk join turns on turns.scope = walk.scope and turns.turn = walk.turn + 1),
     fallen as (select scope, unnest(arg_max(fallen, turn)) as partner from walk group by scope),
-    near as (select scope, id, min(partner) as duplicate_of from links anti join fallen using (scope, partner) group by all)"""
+    near as (select scope, id, min(partner) as duplicate_of from links anti join fallen using (scope, partner)
+        group by all)"""
 
 SEEDS = f"""(
     select * from (select line_id, file_path, line_no, {stripped("line_text")} as seed from seed_lines)

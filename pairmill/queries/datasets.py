@@ -17,7 +17,10 @@ from pairmill.sources.tables import read_table
 
 
 def dataset_union(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files of each data folder united by column name, one cell per row."""
+    """The Parquet files of each data folder united by column name, one cell per row.
+
+    :func:`pairmill.sources.folders.read_data_folder` does the same for a folder on disk.
+    """
     files, rows = dataset_catalogue(spark, folder)
     warn_each(roles.folders_without_files(files), "There is no Parquet file in {data_dir}.")
     return roles.united_cells(files, rows)
@@ -42,9 +45,14 @@ def chat_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_training_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Write shuffled train and validation JSONL for every usable data folder. Returns each record and its place."""
+    """Write shuffled train and validation JSONL for every usable data folder. Returns each record and its place.
+
+    :func:`pairmill.plans.preparation.prepare_folder` and ``pairmill prepare`` do the same for a folder on disk.
+    """
     records = prepare_catalogue(*dataset_catalogue(spark, folder), scratch_path(spark, "training-files")).records
-    return records.select("row_id", "data_dir", "system_text", "user_text", "assistant_text", "train_records", "seq", "split")
+    return records.select(
+        "row_id", "data_dir", "system_text", "user_text", "assistant_text", "train_records", "seq", "split"
+    )
 
 
 def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ _READ_FILES = "(select * from dataset_files where ends_with(file_name, '.parquet
 def _role(names: str, *candidates: str) -> str:
     """The first of the candidates in the list ``names``, in its last spelling."""
     first_mentions = f"list_filter({names}, lambda name, place: list_position({names}, name) = place)"
-    spellings = (f"list_filter({first_mentions}, lambda name: lower(name) = '{candidate}')[-1]" for candidate in candidates)
+    spellings = (
+        f"list_filter({first_mentions}, lambda name: lower(name) = '{candidate}')[-1]" for candidate in candidates
+    )
     return f"coalesce({', '.join(spellings)})"
 
 
@@ -32,11 +34,14 @@ DATASET_COLUMN_ROLES = f"""
 with united as (
     select data_dir, count(file_id) as file_count, flatten(list(column_names order by file_name)) as names
     from (select distinct data_dir from dataset_files) left join {_READ_FILES} using (data_dir) group by all)
-select *, case when file_count = 0 then 'no_files' when instruction_column is null or output_column is null then 'no_columns'
+select *, case when file_count = 0 then 'no_files' when instruction_column is null
+    or output_column is null then 'no_columns'
     else 'ok' end as status
 from (select data_dir, file_count, {_roles("names")} from united)"""
 
-_OWN_TEXTS = f"(select row_id, {_TEXTS} from dataset_rows join (select *, {_roles('column_names')} from {_READ_FILES}) using (file_id))"
+_OWN_TEXTS = f"""(
+    select row_id, {_TEXTS}
+    from dataset_rows join (select *, {_roles("column_names")} from {_READ_FILES}) using (file_id))"""
 
 FOLDER_TEXTS = f"""(
     select file_id, data_dir, row_id, {_TEXTS}
@@ -47,7 +52,8 @@ DATASET_ROLE_LOSSES = f"""
 select file_id, data_dir, count(row_id) as row_count, count(folder.user_text || folder.assistant_text) as usable,
     count(row_id) filter (folder.user_text is null) as null_instruction,
     count(folder.user_text) filter (folder.assistant_text is null) as null_output,
-    count(own.user_text || own.assistant_text) filter ((folder.user_text || folder.assistant_text) is null) as recoverable
+    count(own.user_text || own.assistant_text)
+        filter ((folder.user_text || folder.assistant_text) is null) as recoverable
 from {FOLDER_TEXTS} folder left join {_OWN_TEXTS} own using (row_id) group by all"""
 
 CHAT_RECORDS = f"""

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pairmill.functions.text import or_empty
 from pairmill.operators.exact import first_copies
 from pairmill.operators.yields import scope_comparison
-from pairmill.plans.curation import curate, export_chat, pair_fates
+from pairmill.plans.curation import curate_exactly, export_chat, pair_fates
 from pairmill.queries.inputs import answer_log
 from pairmill.session import scratch_path
 
 
 def curate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Filter the whole log, drop exact duplicates across all batches, and write the rest as chat JSONL."""
-    return export_chat(curate(answer_log(spark, folder)).kept(), scratch_path(spark, "curated-chat"))
+    return export_chat(curate_exactly(answer_log(spark, folder)), scratch_path(spark, "curated-chat"))
 
 
 def dedup_exact(spark: SparkSession, folder: str) -> DataFrame:

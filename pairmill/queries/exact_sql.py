@@ -14,7 +14,8 @@ from {RATED_PAIRS}
 qualify pair_id = min(pair_id) over (partition by output_key)"""
 
 DEDUP_EXACT_PER_BATCH = f"""
-select pair_id, batch_id, pair_id = min(pair_id) over copies as kept, nullif(min(pair_id) over copies, pair_id) as duplicate_of
+select pair_id, batch_id, pair_id = min(pair_id) over copies as kept,
+    nullif(min(pair_id) over copies, pair_id) as duplicate_of
 from {RATED_PAIRS}
 window copies as (partition by batch_id, output_key)"""
 

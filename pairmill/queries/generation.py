@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,14 @@ from pairmill.operators.embedding import VectorColumn
 from pairmill.operators.quality import KEPT
 from pairmill.operators.seeds import require_seeds
 from pairmill.plans import generation
-from pairmill.plans.generation import Generator
+from pairmill.plans.generation import GenerationJob
 from pairmill.plans.planning import plan_experiment
 from pairmill.plans.preparation import generate_and_prepare
 from pairmill.queries.inputs import all_seeds, answer_vectors, experiment_set, working_store
 from pairmill.session import scratch_path, scratch_table
 from pairmill.settings import Experiment
 from pairmill.sources.chat_files import read_chat_files
-from pairmill.sources.store import PAIR_COLUMNS
+from pairmill.sources.store import PAIR_COLUMNS, PairStore
 from pairmill.sources.tables import EMBEDDING_DIMENSIONS, read_table
 from pairmill.teachers.batched import asking
 from pairmill.teachers.replay import logged_takes, replaying
@@ -33,23 +34,31 @@ PLAIN = Experiment(teacher_model="replay", augment=False)
 _RUNS_PER_RANKING = 16
 
 
-def _replaying_generator(spark: SparkSession, folder: str) -> Generator:
+def _replaying_job(spark: SparkSession, folder: str) -> GenerationJob:
     answerer = replaying(logged_takes(read_table(spark, folder, "raw_pairs"), PLAIN.samples_per_seed))
-    return Generator(working_store(spark, folder, as_one_file=True), answerer)
+    return GenerationJob(working_store(spark, folder, as_one_file=True), answerer)
+
+
+def _generated(store: PairStore) -> DataFrame:
+    return store.appended().withColumnsRenamed({"batch_id": "batch_no", "pair_id": "request_no"})
 
 
 def generate_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Skip finished seeds, ask in batches, filter, deduplicate each batch and append. Returns the appended pairs."""
-    generator = _replaying_generator(spark, folder)
-    generation.generate(PLAIN, all_seeds(spark, folder), generator)
-    return generator.store.appended().selectExpr("line_id", "sample_no", "batch_id as batch_no", *PAIR_COLUMNS)
+    """Skip finished seeds, ask in batches, filter, deduplicate each batch and append. Returns the appended pairs.
+
+    :func:`pairmill.plans.generation.generate_from_files` and ``pairmill generate`` run the same job on files.
+    """
+    job = _replaying_job(spark, folder)
+    generation.generate(PLAIN, all_seeds(spark, folder), job)
+    return _generated(job.store).select("line_id", "sample_no", "batch_no", *PAIR_COLUMNS)
 
 
 def generate_dataset_paraphrased(spark: SparkSession, folder: str) -> DataFrame:
     """Generation with paraphrasing on, accounting for every request: ``stored``, ``duplicate`` or its rejection."""
-    generator = _replaying_generator(spark, folder)
-    plan = plan_experiment(PARAPHRASED, require_seeds(all_seeds(spark, folder)), generator.store.pairs())
-    outcomes = [wave.outcomes for wave in generator.waves(plan)] or [generator.curated_answers(plan, plan.requests())[0]]
+    job = _replaying_job(spark, folder)
+    plan = plan_experiment(PARAPHRASED, require_seeds(all_seeds(spark, folder)), job.store.pairs())
+    outcomes = [wave.outcomes for wave in job.waves(plan)]
+    outcomes = outcomes or [job.curated_answers(plan, plan.requests())[0]]
     return (
         reduce(DataFrame.unionByName, outcomes)
         .select("line_id", "sample_no", "batch_no", "source_seed", "instruction", "output", "fate")
@@ -59,12 +68,14 @@ def generate_dataset_paraphrased(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_dataset_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop generation after half of its batches and start it again. Returns what each of the two runs stored."""
-    generator, prompts = _replaying_generator(spark, folder), require_seeds(all_seeds(spark, folder))
-    first = plan_experiment(PLAIN, prompts, generator.store.pairs())
-    generator.run(first, run_id="1", stop_after_batch=first.last_batch // 2)
-    generator.run(plan_experiment(PLAIN, prompts, generator.store.pairs()), run_id="2")
-    stored = generator.store.appended()
-    return stored.selectExpr("line_id", "sample_no", "int(run_id) as run_no", "batch_id as batch_no", "source_seed", "output")
+    job, prompts = _replaying_job(spark, folder), require_seeds(all_seeds(spark, folder))
+    first = plan_experiment(PLAIN, prompts, job.store.pairs())
+    if half := first.last_batch // 2:
+        # The run is abandoned right after its first commit, as a crash at that moment would leave it.
+        next(replace(job, batches_per_commit=half).waves(first, run_id="1"))
+    job.run(plan_experiment(PLAIN, prompts, job.store.pairs()), run_id="2")
+    stored = _generated(job.store)
+    return stored.selectExpr("line_id", "sample_no", "int(run_id) as run_no", "batch_no", "source_seed", "output")
 
 
 def generate_until_done(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,11 +86,13 @@ def generate_until_done(spark: SparkSession, folder: str) -> DataFrame:
     def takes_for(runs: int) -> DataFrame:
         return scratch_table(logged_takes(read_table(spark, folder, "raw_pairs"), runs * samples), "takes")
 
-    def generator_for(run_no: int) -> Generator:
+    def job_for(run_no: int) -> GenerationJob:
         takes = takes_for(math.ceil(run_no / _RUNS_PER_RANKING) * _RUNS_PER_RANKING)
-        return Generator(store, replaying(takes.where(F.col("take_no") <= run_no * samples), (run_no - 1) * samples))
+        return GenerationJob(
+            store, replaying(takes.where(F.col("take_no") <= run_no * samples), (run_no - 1) * samples)
+        )
 
-    reports = generation.generate_until_done(PLAIN, all_seeds(spark, folder), generator_for)
+    reports = generation.generate_until_done(PLAIN, all_seeds(spark, folder), job_for)
     stored = store.appended().selectExpr("source_seed as seed", "int(substring_index(run_id, '-', -1)) as run_no")
     return (
         stored.unionByName(reports[0].plan.pending.select("seed"), allowMissingColumns=True)
@@ -93,24 +106,27 @@ def generate_experiments(spark: SparkSession, folder: str) -> DataFrame:
     experiments = experiment_set(spark, folder).overriding(augment=False)
     takes = logged_takes(read_table(spark, folder, "raw_pairs"), experiments.highest("samples_per_seed"))
     answerer = replaying(answer_vectors(spark, folder).attach(takes))
-    generator = Generator(working_store(spark, folder), answerer, VectorColumn(EMBEDDING_DIMENSIONS))
-    generation.generate_all(experiments, generator)
-    return generator.store.appended().selectExpr(
-        "experiment_id", "pair_id as request_no", "batch_id as batch_no", "output_file", "teacher_model", "source_seed", "output"
+    job = GenerationJob(working_store(spark, folder), answerer, VectorColumn(EMBEDDING_DIMENSIONS))
+    generation.generate_all(experiments, job)
+    stored = _generated(job.store)
+    return stored.select(
+        "experiment_id", "request_no", "batch_no", "output_file", "teacher_model", "source_seed", "output"
     )
 
 
 def generate_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """Preview each experiment before paying for it: its number of requests, the first five, and its first example."""
-    generator = Generator(working_store(spark, folder), asking(lambda model: MirrorTeacher()))
-    return generation.generate_all(experiment_set(spark, folder), generator, dry_run=True).plan.preview()
+    job = GenerationJob(working_store(spark, folder), asking(lambda model: MirrorTeacher()))
+    return generation.generate_all(experiment_set(spark, folder), job, dry_run=True).plan.preview()
 
 
 def generate_then_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """Generate, then write the whole store as training files. Sets each exchange's store rows against its lines."""
-    generator, out = _replaying_generator(spark, folder), scratch_path(spark, "training-files")
-    generate_and_prepare(PLAIN, all_seeds(spark, folder), generator, out)
-    stored = generator.store.pairs().selectExpr("instruction as user_text", "output as assistant_text", "'store' as split")
+    job, out = _replaying_job(spark, folder), scratch_path(spark, "training-files")
+    generate_and_prepare(PLAIN, all_seeds(spark, folder), job, out)
+    stored = job.store.pairs().selectExpr(
+        "instruction as user_text", "output as assistant_text", "'store' as split"
+    )
     places = {"copies": "store", "in_train": "train", "in_valid": "valid"}
     return (
         stored.unionByName(read_chat_files(spark, out).select(*last_exchange("messages"), "split"))

@@ -5,7 +5,8 @@ from pairmill.queries.planning_sql import PLAIN_REQUESTS
 from pairmill.queries.seeds_sql import SEED_PROMPTS
 
 _TAKES = """(
-    select pair_id, source_seed as seed, output, row_number() over (partition by source_seed order by pair_id) as sample_no
+    select pair_id, source_seed as seed, output,
+        row_number() over (partition by source_seed order by pair_id) as sample_no
     from (select distinct * from raw_pairs))"""
 
 _PENDING = f"(select * from ({SEED_PROMPTS}) anti join stored_pairs on seed = source_seed)"
@@ -23,7 +24,8 @@ def _run(seeds: str) -> str:
 
 
 GENERATE_DATASET = f"""
-select line_id, sample_no, batch_no, instruction, output, seed as source_seed, 'replay' as teacher_model from {_run(_PENDING)}"""
+select line_id, sample_no, batch_no, instruction, output, seed as source_seed, 'replay' as teacher_model
+from {_run(_PENDING)}"""
 
 GENERATE_DATASET_RESTART = f"""
 with first_run as materialized (select *, 1 as run_no from {_run(_PENDING)} where batch_no <= batches // 2),
@@ -36,7 +38,8 @@ _ANSWERED = f"(select *, seed as instruction from {PLAIN_REQUESTS} left join {_T
 GENERATE_EXPERIMENTS = f"""
 with recursive different as materialized (
     select * from {rated(_ANSWERED)} where {OWN_VERDICT} = 'kept'
-    qualify dedup_strategy = 'none' or request_no = min(request_no) over (partition by experiment_id, batch_no, output_key)),
+    qualify dedup_strategy = 'none' or request_no = min(request_no)
+        over (partition by experiment_id, batch_no, output_key)),
 points as materialized (
     select [experiment_id, batch_no] as scope, request_no as id, semantic_threshold as threshold, vector
     from different join {USABLE_VECTORS} using (pair_id) where dedup_strategy = 'semantic'),

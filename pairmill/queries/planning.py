@@ -17,12 +17,19 @@ from pairmill.sources.tables import read_table, read_texts
 
 
 def example_line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-blank line of the few-shot files: its decoded pair if it is valid, else the name of its fault."""
+    """Every non-blank line of the few-shot files: its decoded pair if it is valid, else the name of its fault.
+
+    :func:`pairmill.sources.lines.read_lines` reads such lines from JSONL files, and ``good_examples``
+    and ``faulty_lines`` in :mod:`pairmill.operators.examples` split the result.
+    """
     return examples.parse_lines(read_texts(spark, folder, "example_lines")).where("verdict is not null")
 
 
 def example_file_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each examples file may be used. One bad line, no example or no file rules it out."""
+    """Whether each examples file may be used. One bad line, no example or no file rules it out.
+
+    :func:`pairmill.operators.examples.load_strictly` turns the same check into an error.
+    """
     parsed = examples.parse_lines(read_texts(spark, folder, "example_lines"))
     return examples.check_files(parsed, read_table(spark, folder, "experiments"))
 
@@ -50,8 +57,8 @@ def experiment_run_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The teacher batches of every runnable experiment, and where a stop would leave a seed half done."""
-    pending = numbered_pending(experiment_set(spark, folder).runnable_seeds(), read_table(spark, folder, "stored_pairs"))
-    return batch_outline(batched_requests(pending))
+    listed, stored = experiment_set(spark, folder).runnable_seeds(), read_table(spark, folder, "stored_pairs")
+    return batch_outline(batched_requests(numbered_pending(listed, stored)))
 
 
 def plan_requests(spark: SparkSession, folder: str) -> DataFrame:

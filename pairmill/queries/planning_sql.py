@@ -16,7 +16,8 @@ def _is_text(value: str) -> str:
 EXAMPLE_LINE_VERDICTS = f"""
 with lines as (select *, {stripped("line_text")} as line from example_lines),
 parsed as (
-    select *, try_cast(line as json) as document, {_last_value("instruction")} as question, {_last_value("output")} as answer
+    select *, try_cast(line as json) as document, {_last_value("instruction")} as question,
+        {_last_value("output")} as answer
     from lines where line <> '')
 select line_id, file_path, line_no,
     case when not json_valid(line) then 'bad_json'
@@ -29,7 +30,8 @@ select line_id, file_path, line_no,
 from parsed"""
 
 EXAMPLE_FILE_CHECK = f"""
-with paths as (select file_path from example_lines union select examples_file from experiments where examples_file <> ''),
+with paths as (select file_path from example_lines union select examples_file from experiments
+    where examples_file <> ''),
 counted as (
     select file_path, count(*) filter (verdict = 'valid') as examples, count(*) filter (verdict <> 'valid') as faults,
         min(line_no) filter (verdict <> 'valid') as first_fault_line,
@@ -46,11 +48,13 @@ with sized as (
     select e.*, coalesce(listed.lines, 0) as seeds, coalesce(open.lines, 0) as pending,
         (select count(distinct source_seed) from stored_pairs s where s.output_file = e.output_file) as stored_seeds
     from {SETTLED_EXPERIMENTS} e
-    left join (select experiment_id, count(*) as lines from ({EXPERIMENT_SEED_LISTS}) group by all) listed using (experiment_id)
+    left join (select experiment_id, count(*) as lines from ({EXPERIMENT_SEED_LISTS}) group by all) listed
+        using (experiment_id)
     left join (select experiment_id, count(*) as lines from ({PENDING_SEEDS}) group by all) open using (experiment_id))
 select experiment_id,
     case when dedup_strategy not in ('none', 'exact', 'semantic') or batch_size < 1 then 'bad_config'
-        when examples_file <> '' and examples_file not in (select file_path from ({EXAMPLE_FILE_CHECK}) where status = 'ok')
+        when examples_file <> ''
+            and examples_file not in (select file_path from ({EXAMPLE_FILE_CHECK}) where status = 'ok')
             then 'bad_examples'
         when seeds = 0 then 'no_seeds' when pending = 0 then 'all_done' else 'ready' end as status,
     seeds, if(resume, stored_seeds, 0) as done_seeds, pending, pending * samples_per_seed as requests,

@@ -5,7 +5,8 @@ from pairmill.queries.common_sql import OWN_VERDICT, RATED_PAIRS, REFUSALS, rate
 QUALITY_VERDICTS = f"select pair_id, output_words, instruction_words, verdict from {RATED_PAIRS}"
 
 QUALITY_KEPT = f"""
-select pair_id, instruction, output, coalesce(source_seed, '') as source_seed, coalesce(teacher_model, '') as teacher_model
+select pair_id, instruction, output, coalesce(source_seed, '') as source_seed,
+    coalesce(teacher_model, '') as teacher_model
 from {RATED_PAIRS} where verdict = 'kept'"""
 
 QUALITY_RULE_FLAGS = f"""
@@ -16,7 +17,8 @@ select pair_id, output_words = 0 as is_empty, output_words < 40 as short_output,
 from {RATED_PAIRS}"""
 
 REFUSAL_MATCHES = f"""
-with patterns(pattern_no, pattern) as (values {", ".join(f"({no}, '(?i){text}')" for no, text in enumerate(REFUSALS, 1))})
+with patterns(pattern_no, pattern) as (
+    values {", ".join(f"({no}, '(?i){text}')" for no, text in enumerate(REFUSALS, 1))})
 select distinct pair_id, pattern_no, regexp_extract(output, pattern) as matched_text,
     strpos(output, matched_text)::int as match_start,
     regexp_matches(
@@ -28,7 +30,8 @@ QUALITY_FUNNEL = f"""
 with stages(verdict, stage_no) as (
     values ('empty', 1), ('short_output', 2), ('long_output', 3), ('short_instruction', 4), ('long_instruction', 5),
         ('refusal', 6), ('kept', 7)),
-counted as (select verdict, stage_no, count(pair_id) as pairs from stages left join {RATED_PAIRS} using (verdict) group by all)
+counted as (select verdict, stage_no, count(pair_id) as pairs from stages left join {RATED_PAIRS} using (verdict)
+    group by all)
 select verdict, stage_no, pairs, pairs / nullif(sum(pairs) over (), 0) as pair_share,
     (sum(pairs) over () - sum(if(verdict = 'kept', 0, pairs)) over (order by stage_no))::bigint as remaining
 from counted"""
@@ -50,7 +53,8 @@ select pair_id, experiment_id, {OWN_VERDICT} as verdict, {OWN_VERDICT} <> p.verd
 from {RATED_PAIRS} p left join experiments using (experiment_id)"""
 
 LENGTH_BOUND_SWEEP = f"""
-with grid as (select min_words, unnest([150, 300, 600, 1200]) as max_words from (select unnest([10, 20, 40, 60, 80]) as min_words)),
+with grid as (select min_words, unnest([150, 300, 600, 1200]) as max_words
+    from (select unnest([10, 20, 40, 60, 80]) as min_words)),
 pairs as materialized {RATED_PAIRS}
 select min_words, max_words, count(pair_id) as kept_pairs, count(distinct output_key) as different_outputs,
     count(distinct nullif(source_seed, '')) as seeds_covered
@@ -68,7 +72,8 @@ select coalesce(teacher_model, '') as teacher_model, count(*) as pairs,
 from {RATED_PAIRS} group by 1"""
 
 STUCK_SEEDS = f"""
-with pairs as materialized (select * from {RATED_PAIRS} anti join stored_pairs using (source_seed) where source_seed <> ''),
+with pairs as materialized (select * from {RATED_PAIRS} anti join stored_pairs using (source_seed)
+    where source_seed <> ''),
 main as (
     select source_seed, verdict as main_verdict, count(*) as main_verdict_pairs from pairs group by 1, 2
     qualify row_number() over (partition by source_seed order by count(*) desc, verdict) = 1)

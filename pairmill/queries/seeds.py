@@ -16,7 +16,10 @@ _LISTED = ("experiment_id", "seq", "line_id", "seed")
 
 
 def seed_prompts(spark: SparkSession, folder: str) -> DataFrame:
-    """All seed files as one numbered list of prompts, without blank lines and comments. Fails if there is none."""
+    """All seed files as one numbered list of prompts, without blank lines and comments. Fails if there is none.
+
+    For text files on disk, :func:`pairmill.sources.lines.read_lines` gives the rows that ``seed_lines`` holds here.
+    """
     prompts = seeds.require_seeds(all_seeds(spark, folder))
     return seeds.in_reading_order(prompts).select("line_id", "file_path", "line_no", "seq", "seed")
 

@@ -3,17 +3,21 @@
 from pairmill.queries.common_sql import SEEDS, SETTLED_EXPERIMENTS
 
 SEED_PROMPTS = f"""
-select line_id, file_path, line_no, row_number() over (order by file_path, line_no, line_id) as seq, seed from {SEEDS}"""
+select line_id, file_path, line_no, row_number() over (order by file_path, line_no, line_id) as seq, seed
+from {SEEDS}"""
 
 EXPERIMENT_SEED_LISTS = f"""
-select experiment_id, row_number() over (partition by experiment_id order by place, line_no, line_id) as seq, line_id, seed
-from (select experiment_id, unnest(seed_files) as file_path, generate_subscripts(seed_files, 1) as place from {SETTLED_EXPERIMENTS})
+select experiment_id, row_number() over (partition by experiment_id order by place, line_no, line_id) as seq, line_id,
+    seed
+from (select experiment_id, unnest(seed_files) as file_path, generate_subscripts(seed_files, 1) as place
+    from {SETTLED_EXPERIMENTS})
 join {SEEDS} using (file_path)"""
 
 PENDING_SEEDS = f"""
 select experiment_id, row_number() over (partition by experiment_id order by listed.seq) as seq, line_id, seed
 from ({EXPERIMENT_SEED_LISTS}) listed join {SETTLED_EXPERIMENTS} e using (experiment_id)
-where not (resume and exists (select 1 from stored_pairs s where s.output_file = e.output_file and s.source_seed = seed))"""
+where not (resume and exists (select 1 from stored_pairs s
+    where s.output_file = e.output_file and s.source_seed = seed))"""
 
 REPEATED_SEEDS = f"""
 select seed, count(*) as occurrences, count(distinct file_path) as file_count, arg_min(file_path, seq) as first_file,
@@ -37,4 +41,5 @@ select experiment_id, seed, coalesce(samples, 0) as wanted, coalesce(pairs, 0) a
 from listed full join held using (experiment_id, seed)"""
 
 EXPAND_PLAIN = f"""
-select line_id, unnest([1, 2, 3]) as sample_no, seed as source_seed, 1 as template_no, seed as instruction from {SEEDS}"""
+select line_id, unnest([1, 2, 3]) as sample_no, seed as source_seed, 1 as template_no, seed as instruction
+from {SEEDS}"""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pairmill.functions.text import fingerprint, has_words, or_empty
 from pairmill.operators.dedup import Dedup, mark_near_duplicates
-from pairmill.operators.embedding import Embedder, WordHashEmbedder
+from pairmill.operators.embedding import WORD_HASHING, Embedder, VectorColumn
 from pairmill.plans.admission import AdmissionLedger
-from pairmill.plans.curation import configured_fates, curate, pair_fates
+from pairmill.plans.curation import configured_fates, curate, curate_exactly, pair_fates
 from pairmill.queries.inputs import answer_log, answer_vectors
 from pairmill.session import checkpoint, counted_checkpoint, scratch_path
 from pairmill.settings import DEFAULTS
@@ -25,39 +25,31 @@ NEW_LOAD_START = "2025-03-22 00:00:00"
 
 
 def _different_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """``pair_id`` and ``embedding`` of the first pair of every different output."""
-    firsts = read_table(spark, folder, "raw_pairs").groupBy(fingerprint("output")).agg(F.min("pair_id").alias("pair_id"))
-    return answer_vectors(spark, folder).attach(firsts.select("pair_id"))
+    """The ``pair_id`` of the first pair of every different output."""
+    outputs = read_table(spark, folder, "raw_pairs").groupBy(fingerprint("output"))
+    return outputs.agg(F.min("pair_id").alias("pair_id")).select("pair_id")
 
 
-def _links(spark: SparkSession, folder: str, search: Search) -> DataFrame:
-    points = as_points(_different_outputs(spark, folder), "pair_id", EMBEDDING_DIMENSIONS, DEFAULTS.semantic_threshold)
-    return similar_links(points, search)
-
-
-def _selection(spark: SparkSession, folder: str, search: Search) -> DataFrame:
-    outputs = checkpoint(_different_outputs(spark, folder))
-    return mark_near_duplicates(outputs, "pair_id", EMBEDDING_DIMENSIONS, search=search).drop("embedding")
-
-
-def similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def similar_pairs(spark: SparkSession, folder: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Every two different outputs whose embeddings have a cosine above the default threshold; none is missed."""
-    return _links(spark, folder, DEFAULT_SEARCH)
+    embedded = answer_vectors(spark, folder).attach(_different_outputs(spark, folder))
+    return similar_links(as_points(embedded, "pair_id", EMBEDDING_DIMENSIONS, DEFAULTS.semantic_threshold), search)
 
 
 def similar_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The same by hashing, in near-linear time: every row is true, and a few may be missing."""
-    return _links(spark, folder, Search(APPROXIMATE))
+    """Similar outputs found by hashing, in near-linear time: every row is true, and a few may be missing."""
+    return similar_pairs(spark, folder, Search(APPROXIMATE))
 
 
-def dedup_semantic(spark: SparkSession, folder: str) -> DataFrame:
+def dedup_semantic(spark: SparkSession, folder: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """After exact deduplication, drop in order every output that is too close to one already kept."""
-    return _selection(spark, folder, DEFAULT_SEARCH)
+    outputs = checkpoint(_different_outputs(spark, folder))
+    return mark_near_duplicates(outputs, "pair_id", answer_vectors(spark, folder), search=search)
 
 
 def dedup_semantic_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The same by hashing: a few near duplicates may stay, but nothing is dropped without a kept look-alike."""
-    return _selection(spark, folder, Search(APPROXIMATE))
+    """Semantic deduplication by hashing: a few near duplicates may stay, but none falls without a kept look-alike."""
+    return dedup_semantic(spark, folder, Search(APPROXIMATE))
 
 
 def dedup_semantic_per_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +71,8 @@ def semantic_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The similar pairs, and the outputs kept and removed, at each of five similarity thresholds."""
     cutoffs = [percent / 100 for percent in SWEEP_PERCENTS]
     outputs, count = counted_checkpoint(_different_outputs(spark, folder))
-    effects = threshold_sweep(as_points(outputs, "pair_id", EMBEDDING_DIMENSIONS, min(cutoffs)), cutoffs)
+    embedded = answer_vectors(spark, folder).attach(outputs)
+    effects = threshold_sweep(as_points(embedded, "pair_id", EMBEDDING_DIMENSIONS, min(cutoffs)), cutoffs)
     return effects.select(
         F.get(F.lit(list(SWEEP_PERCENTS)), "cutoff_no").alias("threshold_pct"),
         "links",
@@ -98,18 +91,21 @@ def curate_pairs_semantic(spark: SparkSession, folder: str) -> DataFrame:
 
 def curate_by_experiment(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair's fate when each batch is curated as its experiment is configured."""
-    fates = configured_fates(answer_log(spark, folder), read_table(spark, folder, "experiments"), answer_vectors(spark, folder))
+    experiments = read_table(spark, folder, "experiments")
+    fates = configured_fates(answer_log(spark, folder), experiments, answer_vectors(spark, folder))
     return fates.select("pair_id", "experiment_id", "fate")
 
 
-def embed_outputs(spark: SparkSession, folder: str, embedder: Embedder = WordHashEmbedder()) -> DataFrame:
+def embed_outputs(spark: SparkSession, folder: str, embedder: Embedder = WORD_HASHING) -> DataFrame:
     """A unit vector for every output that has a word. Pass a ``ModelEmbedder`` to use a model of your own."""
     outputs = answer_log(spark, folder).select("pair_id", "output").where(has_words("output")).distinct()
     return embedder.attach(outputs).drop("output")
 
 
-def dedup_semantic_from_text(spark: SparkSession, folder: str, embedder: Embedder = WordHashEmbedder()) -> DataFrame:
+def dedup_semantic_from_text(
+    spark: SparkSession, folder: str, embedder: Embedder = WORD_HASHING, search: Search = DEFAULT_SEARCH
+) -> DataFrame:
     """Semantic curation from text alone: only what survives the filter and exact deduplication is embedded."""
-    survivors = curate(answer_log(spark, folder)).kept().select("pair_id", "output")
+    survivors = curate_exactly(answer_log(spark, folder)).select("pair_id", "output")
     embedded = checkpoint(embedder.attach(survivors).drop("output"))
-    return mark_near_duplicates(embedded, "pair_id", embedder.dimensions)
+    return mark_near_duplicates(embedded, "pair_id", VectorColumn(embedder.dimensions), search=search)

@@ -13,7 +13,8 @@ where cosine > 0.92::double"""
 DEDUP_SEMANTIC = f"""
 with recursive firsts as materialized {_FIRSTS},
 points as materialized (
-    select 0 as scope, pair_id as id, 0.92::double as threshold, vector from firsts join {USABLE_VECTORS} using (pair_id)),
+    select 0 as scope, pair_id as id, 0.92::double as threshold, vector
+    from firsts join {USABLE_VECTORS} using (pair_id)),
 {NEAR_DUPLICATE_STEPS}
 select pair_id, duplicate_of is null as kept, duplicate_of from firsts left join near on id = pair_id"""
 
@@ -35,7 +36,8 @@ def _fates(pairs: str) -> str:
     """Steps that end in ``fates``, from rated pairs with a ``scope``, a ``strategy`` and a ``threshold``."""
     return f"""
     with recursive marked as materialized (
-        select *, if(verdict = 'kept' and strategy <> 'none', nullif(min(pair_id) over copies, pair_id), null) as copy_of
+        select *, if(verdict = 'kept' and strategy <> 'none', nullif(min(pair_id) over copies, pair_id),
+            null) as copy_of
         from ({pairs})
         window copies as (partition by scope, verdict, output_key)),
     points as materialized (
@@ -44,7 +46,8 @@ def _fates(pairs: str) -> str:
     {NEAR_DUPLICATE_STEPS},
     fates as (
         select marked.*, coalesce(copy_of, near.duplicate_of) as duplicate_of,
-            case when copy_of is not null then 'exact_duplicate' when id is not null then 'near_duplicate' else verdict end as fate
+            case when copy_of is not null then 'exact_duplicate' when id is not null then 'near_duplicate'
+                else verdict end as fate
         from marked left join near on id = pair_id)"""
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pairmill.plans.curation import curate, merge_new_outputs, recurate, with_settings
+from pairmill.plans.curation import curate_exactly, merge_new_outputs, recurate, with_settings
 from pairmill.queries.inputs import answer_log, working_store
 from pairmill.sources.tables import read_table
 
@@ -13,7 +12,7 @@ from pairmill.sources.tables import read_table
 def store_append_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Append every curated batch of the log to the store, deliver them all again, and sum up each output file."""
     store = working_store(spark, folder)
-    survivors = curate(answer_log(spark, folder), by=["batch_id"]).kept()
+    survivors = curate_exactly(answer_log(spark, folder), by=["batch_id"])
     batches = with_settings(survivors, read_table(spark, folder, "experiments"), "output_file")
     store.append_batches(batches, "answer-log")
     store.append_batches(batches, "answer-log")
@@ -30,4 +29,5 @@ def store_merge_new_outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_recurate(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the store by the default rules and across batch borders. Returns the fate of every former row."""
-    return recurate(working_store(spark, folder)).selectExpr("position.pair_id as stored_id", "output_file", "fate", "reopens_seed")
+    fates = recurate(working_store(spark, folder))
+    return fates.selectExpr("position.pair_id as stored_id", "output_file", "fate", "reopens_seed")

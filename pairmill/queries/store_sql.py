@@ -27,5 +27,6 @@ with fates as (
     from {rated("stored_pairs")}
     window copies as (partition by output_file, verdict, output_key))
 select stored_id, output_file, fate,
-    coalesce(source_seed, '') <> '' and not bool_or(fate = 'kept') over (partition by output_file, source_seed) as reopens_seed
+    coalesce(source_seed, '') <> '' and not bool_or(fate = 'kept')
+        over (partition by output_file, source_seed) as reopens_seed
 from fates"""

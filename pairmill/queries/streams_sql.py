@@ -20,7 +20,8 @@ select generated_at::date as generated_date, hour(generated_at)::int as hour_of_
 from {RATED_PAIRS} group by all"""
 
 STREAM_SEED_PROGRESS = f"""
-select source_seed, count(*) as pairs, count(*) filter (verdict = 'kept') as kept_pairs, bool_or(verdict = 'kept') as done,
+select source_seed, count(*) as pairs, count(*) filter (verdict = 'kept') as kept_pairs,
+    bool_or(verdict = 'kept') as done,
     min(pair_id) filter (verdict = 'kept') as first_kept_id,
     first(verdict order by generated_at desc, pair_id desc) as last_verdict
 from {RATED_PAIRS} where source_seed <> '' group by all"""

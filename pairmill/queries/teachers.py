@@ -16,8 +16,9 @@ from pairmill.teachers.stand_in import MirrorTeacher
 
 
 def _ask_again(spark: SparkSession, folder: str, teacher: Teacher) -> DataFrame:
-    asked = read_table(spark, folder, "raw_pairs").select("pair_id", "batch_id", "instruction", "source_seed").distinct()
-    return ask_teacher(asked.withColumn("teacher_model", F.lit("stand-in")), lambda model: teacher, ["batch_id"], "pair_id")
+    logged = read_table(spark, folder, "raw_pairs").select("pair_id", "batch_id", "instruction", "source_seed")
+    requests = logged.distinct().withColumn("teacher_model", F.lit("stand-in"))
+    return ask_teacher(requests, lambda model: teacher, batch=["batch_id"], order="pair_id")
 
 
 def teacher_batch_generate(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +27,7 @@ def teacher_batch_generate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def teacher_batch_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """The same with a teacher that raises on overlong instructions: that batch is blanked and reported, the rest go on."""
+    """Ask a stand-in that raises on overlong instructions: such a batch is blanked and reported, the rest go on."""
     teacher = MirrorTeacher(DEFAULTS.min_instruction_tokens, DEFAULTS.max_instruction_tokens)
     answered = checkpoint(_ask_again(spark, folder, teacher).select("pair_id", "batch_id", "output", "error"))
     report_failures(answered, scratch_path(spark, "failed-batches"), ["batch_id"])
@@ -35,7 +36,8 @@ def teacher_batch_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def zip_batch_replies(spark: SparkSession, folder: str) -> DataFrame:
     """The local teacher's logged batches as pairs: answer i belongs to request i, and failed batches are blank."""
-    return replies.pair_replies(read_table(spark, folder, "teacher_batches").dropDuplicates(["batch_id"])).drop("experiment_id")
+    batches = read_table(spark, folder, "teacher_batches").dropDuplicates(["batch_id"])
+    return replies.pair_replies(batches).drop("experiment_id")
 
 
 def teacher_call_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,5 +59,6 @@ def failed_batch_losses(spark: SparkSession, folder: str) -> DataFrame:
 def curate_api_replies(spark: SparkSession, folder: str) -> DataFrame:
     """From the call log to stored pairs: settle retries, discard broken batches, filter, deduplicate and append."""
     store = PairStore(spark, scratch_path(spark, "store"))
-    store_call_log(read_texts(spark, folder, "teacher_calls"), read_table(spark, folder, "experiments"), store, "call-log")
+    calls, experiments = read_texts(spark, folder, "teacher_calls"), read_table(spark, folder, "experiments")
+    store_call_log(calls, experiments, store, run_id="call-log")
     return store.pairs().selectExpr("pair_id as request_id", "batch_id", *PAIR_COLUMNS)

@@ -12,7 +12,8 @@ from (select distinct * from raw_pairs)"""
 TEACHER_BATCH_FAILURES = f"""
 select pair_id, batch_id, batch_failed, if(batch_failed or word_count < 2, '', output) as output
 from (
-    select *, len({words("instruction")}) as word_count, bool_or(word_count > 200) over (partition by batch_id) as batch_failed
+    select *, len({words("instruction")}) as word_count,
+        bool_or(word_count > 200) over (partition by batch_id) as batch_failed
     from ({TEACHER_BATCH_GENERATE}))"""
 
 ZIP_BATCH_REPLIES = """
@@ -35,22 +36,27 @@ _REQUESTS = """(
             sum(case when http_status = 200 then 0 when http_status = 429 then [1, 2, 4][try_no]
                 else [1, 1, 0][try_no] end)::int as wait_seconds
         from counted group by all)
-    select totals.*, opening.batch_id, opening.experiment_id, opening.instruction, opening.source_seed, opening.called_at,
+    select totals.*, opening.batch_id, opening.experiment_id, opening.instruction, opening.source_seed,
+        opening.called_at,
         case when closing.http_status = 200 then if(json_type(closing.message) = 'OBJECT', 'answered', 'failed')
-            when attempts < 3 then 'unfinished' when closing.http_status = 429 then 'rate_limited' else 'failed' end as outcome,
+            when attempts < 3 then 'unfinished' when closing.http_status = 429 then 'rate_limited'
+                else 'failed' end as outcome,
         if(outcome = 'answered' and json_type(closing.message, '$.content') = 'VARCHAR',
             json_extract_string(closing.message, '$.content'), '') as output
     from totals
     join counted opening on opening.request_id = totals.request_id and opening.try_no = 1
     join counted closing on closing.request_id = totals.request_id and closing.try_no = attempts)"""
 
-TEACHER_CALL_OUTCOMES = f"select request_id, batch_id, experiment_id, attempts, outcome, output, wait_seconds from {_REQUESTS}"
+TEACHER_CALL_OUTCOMES = (
+    f"select request_id, batch_id, experiment_id, attempts, outcome, output, wait_seconds from {_REQUESTS}"
+)
 
 TEACHER_RETRY_REPORT = f"""
 select experiment_id, called_at::date as call_date, count(*) as requests,
     count(*) filter (outcome = 'answered') as answered, count(*) filter (outcome = 'rate_limited') as rate_limited,
     count(*) filter (outcome = 'failed') as failed, count(*) filter (outcome = 'unfinished') as unfinished,
-    count(*) filter (attempts > 1) as retried, sum(attempts)::bigint as attempts, sum(wait_seconds)::bigint as wait_seconds
+    count(*) filter (attempts > 1) as retried, sum(attempts)::bigint as attempts,
+    sum(wait_seconds)::bigint as wait_seconds
 from {_REQUESTS} group by all"""
 
 FAILED_BATCH_LOSSES = f"""
@@ -62,7 +68,8 @@ from {rated(_REQUESTS)} group by batch_id having bool_or(outcome = 'failed')"""
 CURATE_API_REPLIES = f"""
 select request_id, batch_id, instruction, output, coalesce(source_seed, '') as source_seed,
     coalesce(teacher_model, '') as teacher_model
-from (select * from {rated(_REQUESTS)} qualify not bool_or(outcome in ('failed', 'unfinished')) over (partition by batch_id))
+from (select * from {rated(_REQUESTS)}
+    qualify not bool_or(outcome in ('failed', 'unfinished')) over (partition by batch_id))
 left join experiments using (experiment_id)
 where verdict = 'kept'
 qualify request_id = min(request_id) over (partition by batch_id, output_key)"""

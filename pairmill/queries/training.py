@@ -29,4 +29,5 @@ def training_metric_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Runs compared by validation loss: the best and last value of each, and its rank within its experiment."""
-    return training_runs.run_summary(read_table(spark, folder, "train_runs"), read_table(spark, folder, "train_reports"))
+    runs, reports = read_table(spark, folder, "train_runs"), read_table(spark, folder, "train_reports")
+    return training_runs.run_summary(runs, reports)

@@ -35,13 +35,16 @@ from runs"""
 
 TRAINING_METRIC_LOG = """
 with reports as (select distinct *, coalesce(iteration, 0) as step from train_reports)
-select report_id, 'val_loss' as metric, run_id, step, coalesce(val_loss, 0) as metric_value from reports where kind = 'val'
+select report_id, 'val_loss' as metric, run_id, step, coalesce(val_loss, 0) as metric_value from reports
+where kind = 'val'
 union all
 select * from (
     select report_id,
-        unnest(['train_loss', 'learning_rate', 'tokens_per_second', 'iterations_per_second', 'trained_tokens', 'peak_memory_gb']),
+        unnest(['train_loss', 'learning_rate', 'tokens_per_second', 'iterations_per_second', 'trained_tokens',
+            'peak_memory_gb']),
         run_id, step,
-        unnest([coalesce(train_loss, 0), learning_rate, tokens_per_second, iterations_per_second, trained_tokens, peak_memory])
+        unnest([coalesce(train_loss, 0), learning_rate, tokens_per_second, iterations_per_second, trained_tokens,
+            peak_memory])
             as metric_value
     from reports where kind = 'train')
 where metric_value is not null"""
@@ -54,7 +57,8 @@ losses as (
         first(val_loss order by iteration desc, report_id desc) as last_val_loss
     from reports where kind = 'val' and isfinite(val_loss) group by all)
 select run_id, experiment_id, last_step, coalesce(counted, 0) as validations, best_val_loss, best_step, last_val_loss,
-    if(counted is null, null, rank() over (partition by experiment_id order by best_val_loss nulls last))::int as loss_rank
+    if(counted is null, null,
+        rank() over (partition by experiment_id order by best_val_loss nulls last))::int as loss_rank
 from train_runs
 left join (select run_id, max(iteration) as last_step from reports group by all) using (run_id)
 left join losses using (run_id)"""

@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Below this range spreading costs more than it saves; above it Spark makes enough partitions itself.
+_FEW_ROWS_PER_CORE = range(250, 25_000)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -111,7 +113,7 @@ def task_count(spark: SparkSession) -> int:
 def spread_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Deal ``count`` rows out over all cores if they are few enough to have been merged into one partition."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 250 < count / cores < 25_000 else rows
+    return rows.repartition(cores) if count // cores in _FEW_ROWS_PER_CORE else rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:

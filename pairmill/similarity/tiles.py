@@ -23,7 +23,7 @@ _SLACK = 1e-3
 
 
 def _shortened(vectors: np.ndarray, width: int) -> np.ndarray:
-    """Unit vectors cut to ``width`` numbers and the length of the rest. Their dot product bounds the cosine from above."""
+    """Unit vectors cut to ``width`` numbers and the length of the rest. No cosine exceeds their dot product."""
     units = unit_rows(vectors)
     return np.column_stack([units[:, :width], np.linalg.norm(units[:, width:], axis=1)]).astype(np.float32)
 
@@ -96,7 +96,7 @@ def all_links(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def first_links(tile: pa.RecordBatch, partners: int, earlier_only: bool) -> Iterator[pa.RecordBatch]:
-    """Each seeker's similar residents in id order, if it has at most ``partners``: ``scope``, ``id``, ``partner``, ``gap``.
+    """Each seeker's similar residents, if it has at most ``partners``: ``scope``, ``id``, ``partner``, ``gap``.
 
     Of more, only the first few are listed and then one with ``gap`` set, meaning that the list is
     incomplete from that id on. The seeker stops looking there, so a crowd of near copies costs linear

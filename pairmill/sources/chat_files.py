@@ -20,7 +20,8 @@ def write_chat_files(records: DataFrame, path: str, *, folders: Sequence[str] =
     """
     if order:
         records = records.orderBy(*folders, order).drop(order)
-    return CommitFolder(records.sparkSession, path).commit(records.write.format("json").partitionBy(*folders), replaces=True)
+    writer = records.write.format("json").partitionBy(*folders)
+    return CommitFolder(records.sparkSession, path).commit(writer, replaces=True)
 
 
 def current_chat_folder(spark: SparkSession, path: str) -> str:
@@ -33,4 +34,5 @@ def current_chat_folder(spark: SparkSession, path: str) -> str:
 
 def read_chat_files(spark: SparkSession, path: str, other_columns: str = "split string") -> DataFrame:
     """The records last written to ``path``: ``messages`` and the columns declared in ``other_columns``."""
-    return spark.read.schema(f"messages {MESSAGES_TYPE}, {other_columns}").json(verbatim(current_chat_folder(spark, path)), mode="FAILFAST")
+    reader = spark.read.schema(f"messages {MESSAGES_TYPE}, {other_columns}")
+    return reader.json(verbatim(current_chat_folder(spark, path)), mode="FAILFAST")

@@ -9,7 +9,7 @@ there, also on object stores. A folder has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from pairmill.errors import SettingsError
 from pairmill.session import no_rows
-from pairmill.sources.files import exists, list_names, verbatim
+from pairmill.sources.files import exists, names_descending, verbatim
 
 _COMMIT_NAME = re.compile(r"commit=(\d+)-(add|new)-([\w.-]*)", re.ASCII)
 
@@ -38,9 +38,10 @@ class CommitFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _begun(self) -> list[Commit]:
-        names = filter(None, map(_COMMIT_NAME.fullmatch, list_names(self.spark, self.path)))
-        return [Commit(f"{self.path}/{name[0]}", int(name[1]), name[2] == "new", name[3]) for name in names]
+    def _begun(self, pattern: str = "commit=*") -> Iterator[Commit]:
+        """The commits that were started, finished or not, newest first."""
+        for name in filter(None, map(_COMMIT_NAME.fullmatch, names_descending(self.spark, self.path, pattern))):
+            yield Commit(f"{self.path}/{name[0]}", int(name[1]), name[2] == "new", name[3])
 
     def _is_finished(self, commit: Commit) -> bool:
         return exists(self.spark, f"{commit.path}/_SUCCESS")
@@ -48,23 +49,25 @@ class CommitFolder:
     def current(self) -> list[Commit]:
         """The finished commits that make up the data now, oldest first."""
         visible: list[Commit] = []
-        for commit in filter(self._is_finished, reversed(self._begun())):
+        for commit in filter(self._is_finished, self._begun()):
             visible.append(commit)
             if commit.replaces:
                 break
         return visible[::-1]
 
     def obsolete(self) -> list[Commit]:
-        """The replaced and the abandoned commits. No reader needs them, so a retention job may remove them."""
+        """The replaced and the abandoned commits. No new reader needs them, so a retention job may remove them."""
         visible = self.current()
-        return [commit for commit in self._begun() if visible and commit.number < visible[-1].number and commit not in visible]
+        newest = visible[-1].number if visible else 0
+        return [commit for commit in self._begun() if commit.number < newest and commit not in visible]
 
     def find(self, label: str) -> Commit | None:
         """The finished commit with this label, even if it has been replaced since."""
-        return next((commit for commit in self._begun() if commit.label == label and self._is_finished(commit)), None)
+        labelled = (commit for commit in self._begun(f"commit=*-{verbatim(label)}") if commit.label == label)
+        return next(filter(self._is_finished, labelled), None)
 
     def next_number(self) -> int:
-        return max((commit.number for commit in self._begun()), default=0) + 1
+        return next((commit.number for commit in self._begun()), 0) + 1
 
     def commit(self, writer: DataFrameWriter, label: str = "", *, replaces: bool = False) -> str:
         """Run a prepared write into the next subfolder, and return that subfolder."""
@@ -99,13 +102,9 @@ class ParquetTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, null where one is absent."""
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"cast({field.name if field.name in present else 'null'} as {field.dataType.simpleString()}) as {field.name}"
-                for field in StructType.fromDDL(self._schema)
-            )
-        )
+        present, fields = set(rows.columns), StructType.fromDDL(self._schema)
+        values = rows.selectExpr(*(name if name in present else f"null as {name}" for name in fields.names))
+        return values.selectExpr(*(f"cast({field.name} as {field.dataType.simpleString()})" for field in fields))
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add ``rows`` and return their number. If ``label`` was committed before, nothing is added."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -17,12 +18,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly in ``folder``, sorted; none if there is no such folder."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names directly in ``folder`` that match a glob pattern, last first; none if there is no such folder.
+
+    Names are fetched as they are consumed, so asking for the last of thousands is cheap.
+    """
+    file_system, location = _locate(spark, f"{verbatim(folder)}/{pattern}")
+    matches = file_system.globStatus(location) or ()
+    return (matches[place].getPath().getName() for place in reversed(range(len(matches))))
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

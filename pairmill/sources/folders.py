@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from pairmill.errors import DatasetError
 from pairmill.session import scratch_path
-from pairmill.sources.files import list_names, verbatim
+from pairmill.sources.files import names_descending, verbatim
 from pairmill.sources.store import PAIR_COLUMNS, PairStore
 
 
@@ -31,7 +31,9 @@ class Dataset:
 
     def cell(self, name: str | None) -> Column:
         """The values under a column name; null if there is no such column."""
-        return F.col("cells")[self.column_names.index(name)] if name in self.column_names else F.lit(None).cast("string")
+        if name not in self.column_names:
+            return F.lit(None).cast("string")
+        return F.col("cells")[self.column_names.index(name)]
 
 
 def read_data_folder(spark: SparkSession, data_dir: str) -> Dataset:
@@ -39,7 +41,8 @@ def read_data_folder(spark: SparkSession, data_dir: str) -> Dataset:
 
     An entry is a file, or a folder of part files as Spark writes them. Other subfolders are not read.
     """
-    paths = [verbatim(f"{data_dir.rstrip('/')}/{name}") for name in list_names(spark, data_dir) if name.endswith(".parquet")]
+    entries = sorted(names_descending(spark, data_dir, "*.parquet"))
+    paths = [verbatim(f"{data_dir.rstrip('/')}/{name}") for name in entries]
     parts = []
     if paths:
         exact = spark.newSession()
@@ -47,7 +50,7 @@ def read_data_folder(spark: SparkSession, data_dir: str) -> Dataset:
         parts += [_read_part(spark, exact, group, schema) for group, schema in _mergeable(exact, paths)]
     store = PairStore(spark, data_dir)
     if store.folder.current():
-        stored = store.pairs().select(F.col("position").cast("string").alias("row_id"), F.array(*PAIR_COLUMNS).alias("cells"))
+        stored = store.pairs().select(F.expr("string(position) as row_id"), F.array(*PAIR_COLUMNS).alias("cells"))
         parts.append(Dataset(list(PAIR_COLUMNS), stored))
     if not parts:
         raise DatasetError(f"There is no Parquet file in {data_dir}.")

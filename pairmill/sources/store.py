@@ -74,7 +74,8 @@ class PairStore:
         """Add the batches that ``run_id`` has not stored yet, so that delivering a batch again changes nothing."""
         batch = F.struct("experiment_id", "batch_id").alias("batch")
         stored = self._table.read().where(F.col("run_id") == run_id).select(batch).distinct()
-        return self.append(lookup_join(pairs.select("*", batch), stored, ["batch"], "left_anti", spread_by=["pair_id"]), run_id)
+        fresh = lookup_join(pairs.select("*", batch), stored, ["batch"], "left_anti", spread_by=["pair_id"])
+        return self.append(fresh, run_id)
 
     def keep_only(self, positions: DataFrame) -> int:
         """Rewrite the store with just the rows at these ``position`` values. Until that is done it reads as before."""

@@ -29,7 +29,11 @@ class _VerdictMonitor(UpsertJob):
 
     def _verdicts(self, pairs: DataFrame, *columns: str) -> DataFrame:
         """Each pair once, without its texts."""
-        return with_verdict(pairs, self._rules).select("pair_id", "generated_at", "verdict", *columns).dropDuplicates(["pair_id"])
+        return (
+            with_verdict(pairs, self._rules)
+            .select("pair_id", "generated_at", "verdict", *columns)
+            .dropDuplicates(["pair_id"])
+        )
 
 
 class HourlyFunnel(_VerdictMonitor):
@@ -93,11 +97,12 @@ class TrainingProgress(UpsertJob):
 def _first_attempts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cut each request down before the shuffle, so that one that floods the log does not flood a task."""
     for frame in frames:
-        yield frame.drop_duplicates(["request_id", "attempt"]).sort_values("attempt").groupby("request_id").head(MAX_ATTEMPTS)
+        distinct = frame.drop_duplicates(["request_id", "attempt"])
+        yield distinct.sort_values("attempt").groupby("request_id").head(MAX_ATTEMPTS)
 
 
 def _remember_attempts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the lowest attempts of a block of requests. For each that changed, emit them as they were and as they are."""
+    """Keep the lowest attempts of a block of requests. Where they changed, emit the old ones and the new."""
     known: dict[int, dict[int, str]] = defaultdict(dict)
     for request, attempt, details in zip(*state.get) if state.exists else ():
         known[request][attempt] = details
@@ -112,7 +117,9 @@ def _remember_attempts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupS
     changed = [request for request in before if before[request] != known[request]]
     if changed:
         versions = {"before": before, "after": known}
-        yield pd.DataFrame({name: [",".join(tries[request].values()) for request in changed] for name, tries in versions.items()})
+        yield pd.DataFrame(
+            {name: [",".join(tries[request].values()) for request in changed] for name, tries in versions.items()}
+        )
 
 
 class BatchStates(UpsertJob):
@@ -127,7 +134,9 @@ class BatchStates(UpsertJob):
     _COUNTED_OUTCOMES = ("answered", "failed", "unfinished")
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        attempts = read_responses(arrivals).selectExpr("request_id", "attempt", "to_json(struct(batch_id, http_status, answered)) as details")
+        attempts = read_responses(arrivals).selectExpr(
+            "request_id", "attempt", "to_json(struct(batch_id, http_status, answered)) as details"
+        )
         revisions = (
             attempts.mapInPandas(_first_attempts, attempts.schema)
             .withColumn("block", F.shiftright("request_id", _REQUEST_BLOCK_BITS))
@@ -159,4 +168,5 @@ class BatchStates(UpsertJob):
 
     def read(self) -> DataFrame:
         state = "case when failed > 0 then 'failed' when unfinished > 0 then 'open' else 'settled' end as batch_state"
-        return super().read().where("requests > 0").selectExpr("batch_id", "requests", "answered", "wait_seconds", state)
+        batches = super().read().where("requests > 0")
+        return batches.selectExpr("batch_id", "requests", "answered", "wait_seconds", state)

@@ -12,7 +12,7 @@ _DECAYS, _WEIGHT_DECAY, _EPSILON = (0.9, 0.999), 0.01, 1e-8
 
 
 class Adapter:
-    """Adds ``SCALE * down @ up.T`` to the base scores. ``up`` starts at zero, so training starts from the base model."""
+    """Adds ``SCALE * down @ up.T`` to the base scores. ``up`` starts at zero, so at first it changes nothing."""
 
     def __init__(self, base: np.ndarray, weights: np.ndarray | None = None) -> None:
         self._base = base
@@ -48,5 +48,5 @@ class Adapter:
         self._steps += 1
         self._mean = first * self._mean + (1 - first) * gradient
         self._square = second * self._square + (1 - second) * gradient**2
-        direction = self._mean / (1 - first**self._steps) / (np.sqrt(self._square / (1 - second**self._steps)) + _EPSILON)
-        self.weights -= learning_rate * (direction + _WEIGHT_DECAY * self.weights)
+        mean, square = self._mean / (1 - first**self._steps), self._square / (1 - second**self._steps)
+        self.weights -= learning_rate * (mean / (np.sqrt(square) + _EPSILON) + _WEIGHT_DECAY * self.weights)

@@ -43,7 +43,8 @@ def common_words(texts: DataFrame, size: int = 512) -> tuple[str, ...]:
     if size > MAX_VOCABULARY:
         raise SettingsError(f"A vocabulary holds at most {MAX_VOCABULARY} words.")
     counts = texts.select(F.explode(words("text")).alias("word")).groupBy("word").count()
-    return (*_RESERVED, *(row.word for row in counts.orderBy(F.desc("count"), "word").limit(size - len(_RESERVED)).collect()))
+    commonest = counts.orderBy(F.desc("count"), "word").limit(size - len(_RESERVED))
+    return (*_RESERVED, *(row.word for row in commonest.collect()))
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,7 +66,9 @@ class WordModel:
         return cls(vocabulary, np.log(chances).astype(np.float32))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        rows = pa.table({"token": range(len(self.vocabulary)), "word": self.vocabulary, "scores": to_lists(self.scores)})
+        rows = pa.table(
+            {"token": range(len(self.vocabulary)), "word": self.vocabulary, "scores": to_lists(self.scores)}
+        )
         ParquetTable(spark, path, _SCHEMA).replace(spark.createDataFrame(rows))
 
     @classmethod

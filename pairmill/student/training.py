@@ -36,6 +36,8 @@ _RECIPE = ("data_dir", "train_records", "first_valid", "batch_size", "iters", "l
 _REPORT = """
     kind string, iteration int, train_loss double, val_loss double, learning_rate double, trained_tokens long,
     tokens_per_second double, iterations_per_second double"""
+_REPORTS_SCHEMA = f"report_id long, run_id long, {_REPORT}, peak_memory double"
+_ADAPTERS_SCHEMA = "run_id long, adapter_path string, weights array<float>"
 
 
 @dataclass(frozen=True)
@@ -47,17 +49,18 @@ class Students:
 
     @property
     def adapters(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.path}/adapters", "run_id long, adapter_path string, weights array<float>")
+        return ParquetTable(self.spark, f"{self.path}/adapters", _ADAPTERS_SCHEMA)
 
     @property
     def reports(self) -> ParquetTable:
         """Rows like those of the ``train_reports`` table."""
-        return ParquetTable(self.spark, f"{self.path}/reports", f"report_id long, run_id long, {_REPORT}, peak_memory double")
+        return ParquetTable(self.spark, f"{self.path}/reports", _REPORTS_SCHEMA)
 
     def load(self, run_id: int | None = None) -> WordModel:
         """The base model with the adapter of a run, by default of the last, merged in."""
         adapters = self.adapters.read()
-        adapter = (adapters.orderBy(F.desc("run_id")) if run_id is None else adapters.where(F.col("run_id") == run_id)).first()
+        candidates = adapters if run_id is None else adapters.where(F.col("run_id") == run_id)
+        adapter = candidates.orderBy(F.desc("run_id")).first()
         if adapter is None:
             raise SettingsError(f"There is no such adapter in {self.path}.")
         base = WordModel.load(self.spark, f"{self.path}/base")
@@ -70,7 +73,9 @@ def base_student(records: DataFrame) -> WordModel:
     return WordModel.fit(records.selectExpr("user_text as text"), common_words(every_text))
 
 
-def train(records: DataFrame, runs: DataFrame, base: WordModel, out: str, steps_per_eval: int = DEFAULTS.steps_per_eval) -> Students:
+def train(
+    records: DataFrame, runs: DataFrame, base: WordModel, out: str, steps_per_eval: int = DEFAULTS.steps_per_eval
+) -> Students:
     """Teach ``base`` the assistant texts of each run's data folder, and save the result below ``out``.
 
     ``records`` are shuffled chat records with ``data_dir``, ``seq`` and ``record_count``; ``runs`` are
@@ -79,7 +84,8 @@ def train(records: DataFrame, runs: DataFrame, base: WordModel, out: str, steps_
     at the end. A run whose folder has no record is left out.
     """
     spark = records.sparkSession
-    encoded = checkpoint(records.select("data_dir", "seq", "record_count", transitions("assistant_text", base.vocabulary).alias("steps")))
+    steps = transitions("assistant_text", base.vocabulary).alias("steps")
+    encoded = checkpoint(records.select("data_dir", "seq", "record_count", steps))
     runs = checkpoint(_with_recipes(runs, encoded))
     recipes = runs.select("recipe", *_RECIPE).distinct()
     feed = _validation_counts(encoded, recipes).unionByName(_batches(encoded, recipes), allowMissingColumns=True)
@@ -89,16 +95,20 @@ def train(records: DataFrame, runs: DataFrame, base: WordModel, out: str, steps_
     arrow_schema = to_arrow_schema(schema)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for recipe, steps in groupby(sorted_groups(batches, ["recipe", "iteration"]), lambda rows: rows["recipe"][0].as_py()):
-            events = _fit_adapter(Adapter(scores.value), steps, steps_per_eval)
+        iterations = sorted_groups(batches, ["recipe", "iteration"])
+        for recipe, own_iterations in groupby(iterations, lambda rows: rows["recipe"][0].as_py()):
+            events = _fit_adapter(Adapter(scores.value), own_iterations, steps_per_eval)
             yield pa.RecordBatch.from_pylist([{"recipe": recipe, **event} for event in events], arrow_schema)
 
     in_order = feed.repartition(task_count(spark), "recipe").sortWithinPartitions("recipe", "iteration")
-    events = checkpoint(in_order.mapInArrow(fit, schema)).join(runs.select("recipe", "run_id", "adapter_path"), "recipe")
+    events = checkpoint(in_order.mapInArrow(fit, schema))
+    events = lookup_join(runs.select("recipe", "run_id", "adapter_path"), events, ["recipe"], spread_by=["run_id"])
 
     students = Students(spark, out)
     base.save(spark, f"{out}/base")
-    students.reports.replace(events.where("kind != 'adapter'").withColumn("report_id", F.xxhash64("run_id", "kind", "iteration")))
+    students.reports.replace(
+        events.where("kind != 'adapter'").withColumn("report_id", F.xxhash64("run_id", "kind", "iteration"))
+    )
     students.adapters.replace(events.where("kind = 'adapter'"))
     return students
 
@@ -108,7 +118,9 @@ def _with_recipes(runs: DataFrame, encoded: DataFrame) -> DataFrame:
     count, fraction = F.col("record_count"), F.col("valid_split")
     return (
         lookup_join(runs, sizes, ["data_dir"], spread_by=["run_id"])
-        .withColumns({"train_records": train_size(count, fraction), "first_valid": count - valid_size(count, fraction) + 1})
+        .withColumns(
+            {"train_records": train_size(count, fraction), "first_valid": count - valid_size(count, fraction) + 1}
+        )
         .withColumn("batch_size", F.least("student_batch_size", "train_records"))
         .withColumn("recipe", F.md5(F.to_json(F.struct(*_RECIPE))))
     )
@@ -138,7 +150,9 @@ def _batches(encoded: DataFrame, recipes: DataFrame) -> DataFrame:
         .repartition(task_count(recipes.sparkSession), "recipe")
         .withColumn("iteration", F.expr("explode(sequence(1, iters))"))
         .withColumn("slot", F.expr("explode(sequence(0, batch_size - 1))"))
-        .selectExpr("recipe", "iteration", "data_dir", "((iteration - 1) * batch_size + slot) % train_records + 1 as seq")
+        .selectExpr(
+            "recipe", "iteration", "data_dir", "((iteration - 1) * batch_size + slot) % train_records + 1 as seq"
+        )
     )
     return draws.join(encoded.hint("merge"), ["data_dir", "seq"]).select("recipe", "iteration", "steps")
 

@@ -23,7 +23,9 @@ Transport = Callable[[str, Mapping[str, str], bytes], tuple[int | None, bytes]]
 
 def http_post(url: str, headers: Mapping[str, str], body: bytes) -> tuple[int | None, bytes]:
     try:
-        with urllib.request.urlopen(urllib.request.Request(url, body, dict(headers)), timeout=TIMEOUT_SECONDS) as response:
+        with urllib.request.urlopen(
+            urllib.request.Request(url, body, dict(headers)), timeout=TIMEOUT_SECONDS
+        ) as response:
             return response.status, response.read()
     except urllib.error.HTTPError as refusal:
         return refusal.code, b""

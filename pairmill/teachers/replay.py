@@ -26,6 +26,8 @@ def replaying(takes: DataFrame, skip: int = 0) -> Answerer:
 
     def answer(requests: DataFrame) -> DataFrame:
         answered = lookup_join(requests, by_sample, ["source_seed", "sample_no"], "left", spread_by=["request_no"])
-        return answered.withColumns({"output": or_empty("output"), "error": F.lit(None).cast("string")}).drop("preamble")
+        return answered.withColumns(
+            {"output": or_empty("output"), "error": F.lit(None).cast("string")}
+        ).drop("preamble")
 
     return answer

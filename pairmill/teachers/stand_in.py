@@ -19,7 +19,9 @@ class MirrorTeacher:
     max_words: int | None = None
 
     def answer(self, instructions: list[str], prompt: Prompt) -> list[str | None]:
-        return [self._mirror(f"{place}/{len(instructions)}: ", text.split()) for place, text in enumerate(instructions, 1)]
+        return [
+            self._mirror(f"{place}/{len(instructions)}: ", text.split()) for place, text in enumerate(instructions, 1)
+        ]
 
     def _mirror(self, heading: str, words: list[str]) -> str | None:
         if self.max_words is not None and len(words) > self.max_words:

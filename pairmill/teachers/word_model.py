@@ -30,11 +30,16 @@ class WordModelTeacher:
         self._vocabulary, self._max_tokens = model.vocabulary, max_tokens
 
     def answer(self, instructions: list[str], prompt: Prompt) -> list[str]:
-        return [self._write(random.Random(f"{place}:{prompt.system_prompt}:{text}")) for place, text in enumerate(instructions)]
+        return [
+            self._write(random.Random(f"{place}:{prompt.system_prompt}:{text}"))
+            for place, text in enumerate(instructions)
+        ]
 
     def _write(self, dice: random.Random) -> str:
         token, written = BORDER, []
-        while len(written) < self._max_tokens and (token := bisect_left(self._thresholds[token], dice.random())) != BORDER:
+        while len(written) < self._max_tokens and (
+            token := bisect_left(self._thresholds[token], dice.random())
+        ) != BORDER:
             written.append(self._vocabulary[token])
         return " ".join(written)
 
@@ -43,7 +48,10 @@ class WordModelTeacher:
 
 
 def serving(
-    spark: SparkSession, model: WordModel, max_tokens: int = DEFAULTS.max_tokens, temperature: float = DEFAULTS.temperature
+    spark: SparkSession,
+    model: WordModel,
+    max_tokens: int = DEFAULTS.max_tokens,
+    temperature: float = DEFAULTS.temperature,
 ) -> TeacherFactory:
     """A factory that answers with ``model`` under any model name. The model reaches each worker once."""
     shared = spark.sparkContext.broadcast((model.vocabulary, model.scores))
@@ -51,6 +59,6 @@ def serving(
 
 
 def try_student(prompts: DataFrame, open_student: TeacherFactory, key: str = "line_id") -> DataFrame:
-    """Put each ``instruction`` to a student as a lone user message, without system prompt or examples. Adds ``output``."""
+    """Put each ``instruction`` to a student on its own, without system prompt or examples. Adds ``output``."""
     asked = prompts.withColumns({"teacher_model": F.lit("student"), "_turn": F.lit(1)})
     return ask_teacher(asked, open_student, batch=[key], order="_turn").select(*prompts.columns, "output")

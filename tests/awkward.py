@@ -31,7 +31,9 @@ PADDING = ["", " ", "\t", "\N{NO-BREAK SPACE}", "\x1f\N{IDEOGRAPHIC SPACE}", "\N
 
 def _arrow_schema(name):
     columns = SCHEMAS[name].replace("timestamp_ntz", "timestamp").replace(" long", " bigint")
-    columns = columns.replace("array<struct<instruction: string, source_seed: string>>", "struct(instruction text, source_seed text)[]")
+    columns = columns.replace(
+        "array<struct<instruction: string, source_seed: string>>", "struct(instruction text, source_seed text)[]"
+    )
     columns = columns.replace("array<string>", "text[]").replace("array<float>", "float[]")
     with duckdb.connect() as database:
         database.execute(f"create table shape ({columns})")
@@ -51,7 +53,9 @@ class _Maker(random.Random):
 
     def moment(self):
         # The first lies in the hour that New York's clocks skip.
-        return self.one_of(datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 21, 23, 59, 59)) + timedelta(seconds=self.randrange(3) / 2)
+        return self.one_of(datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 21, 23, 59, 59)) + timedelta(
+            seconds=self.randrange(3) / 2
+        )
 
     def seed_text(self):
         return HOT_SEED if self.random() < 1 / 3 else self.choice(SEEDS)
@@ -60,16 +64,28 @@ class _Maker(random.Random):
         return self.one_of(None, "", f" {SEEDS[0]}") if self.random() < 0.1 else self.seed_text()
 
     def instruction(self):
-        return self.one_of("", "Lone", prose("i", 200), prose("i", 201)) if self.random() < 0.1 else self.choice(SEEDS[:25])
+        return (
+            self.one_of("", "Lone", prose("i", 200), prose("i", 201))
+            if self.random() < 0.1
+            else self.choice(SEEDS[:25])
+        )
 
     def output(self):
         odd = [None, "", " \n", *(prose("n", words) for words in (39, 40, 600, 601)), prose("straße"), prose("strasse")]
-        refusals = ["🙂 Hi'm sorry ", "AS AN AI LANGUAGE MODELS ", "as an aid, I cant help with that ", "I won't create", "I’m sorry "]
+        refusals = [
+            "🙂 Hi'm sorry ",
+            "AS AN AI LANGUAGE MODELS ",
+            "as an aid, I cant help with that ",
+            "I won't create",
+            "I’m sorry ",
+        ]
         text = self.one_of(
             prose("stock"),
             prose(self.randrange(150)),
             prose(self.randrange(150)),
-            self.one_of(self.choice(odd), self.choice(refusals) + prose("r"), prose('"\\\x01\r\N{LINE SEPARATOR}é🙂', 20)),
+            self.one_of(
+                self.choice(odd), self.choice(refusals) + prose("r"), prose('"\\\x01\r\N{LINE SEPARATOR}é🙂', 20)
+            ),
         )
         return text and self.choice(PADDING) + self.one_of(text, text, text.upper()) + self.choice(PADDING)
 
@@ -78,21 +94,66 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def lines(self, files):
-        rows = [dict(file_path=path, line_no=no * no * 50, line_text=text) for path, texts in files.items() for no, text in enumerate(texts, 1)]
+        rows = [
+            dict(file_path=path, line_no=no * no * 50, line_text=text)
+            for path, texts in files.items()
+            for no, text in enumerate(texts, 1)
+        ]
         return [dict(row, line_id=no - 20) for no, row in enumerate(self.sample(rows, len(rows)))]
 
     def experiments(self):
         settings = [
             {},
-            dict(seed_files=["b.txt", None, "gone.txt", "Z.txt", "b.txt"], samples_per_seed=8, batch_size=3, examples_file="good.jsonl",
-                 system_prompt=" ", experiment_name="", student_model="org/sub/model", output_file=OUTPUT_FILES[3]),
-            dict(seed_files=["é.txt"], dedup_strategy="semantic", semantic_threshold=0.5, batch_size=1000, output_file="",
-                 examples_file="two.jsonl", resume=False, teacher_model="wide", iters=0),
-            dict(dedup_strategy="semantic", semantic_threshold=-1.5, min_output_tokens=0, filter_refusals=False, augment=False,
-                 examples_file="good.jsonl", max_examples=-1, system_prompt="Be brief.", output_file="shared.parquet"),
-            dict(dedup_strategy="none", max_output_tokens=1000, min_instruction_tokens=0, samples_per_seed=1, examples_file="",
-                 system_prompt="", output_file="shared.parquet", student_model="", valid_split=0.9),
-            dict(dedup_strategy="semantic", semantic_threshold=NAN, output_file="007", examples_file="two.jsonl", max_examples=1),
+            dict(
+                seed_files=["b.txt", None, "gone.txt", "Z.txt", "b.txt"],
+                samples_per_seed=8,
+                batch_size=3,
+                examples_file="good.jsonl",
+                system_prompt=" ",
+                experiment_name="",
+                student_model="org/sub/model",
+                output_file=OUTPUT_FILES[3],
+            ),
+            dict(
+                seed_files=["é.txt"],
+                dedup_strategy="semantic",
+                semantic_threshold=0.5,
+                batch_size=1000,
+                output_file="",
+                examples_file="two.jsonl",
+                resume=False,
+                teacher_model="wide",
+                iters=0,
+            ),
+            dict(
+                dedup_strategy="semantic",
+                semantic_threshold=-1.5,
+                min_output_tokens=0,
+                filter_refusals=False,
+                augment=False,
+                examples_file="good.jsonl",
+                max_examples=-1,
+                system_prompt="Be brief.",
+                output_file="shared.parquet",
+            ),
+            dict(
+                dedup_strategy="none",
+                max_output_tokens=1000,
+                min_instruction_tokens=0,
+                samples_per_seed=1,
+                examples_file="",
+                system_prompt="",
+                output_file="shared.parquet",
+                student_model="",
+                valid_split=0.9,
+            ),
+            dict(
+                dedup_strategy="semantic",
+                semantic_threshold=NAN,
+                output_file="007",
+                examples_file="two.jsonl",
+                max_examples=1,
+            ),
             dict(min_output_tokens=50, max_output_tokens=41, samples_per_seed=-2),
             dict(dedup_strategy="Exact"),
             dict(batch_size=-1),
@@ -104,13 +165,19 @@ class _Maker(random.Random):
 
     def seed_lines(self):
         def texts(count):
-            return [self.choice(PADDING) + self.one_of("", "# note", *[self.seed_text()] * 6) + self.one_of("", "\r") for _ in range(count)]
+            return [
+                self.choice(PADDING) + self.one_of("", "# note", *[self.seed_text()] * 6) + self.one_of("", "\r")
+                for _ in range(count)
+            ]
 
         names = ("seeds/general_knowledge.txt", "b.txt", "Z.txt", "é.txt", "\N{FULLWIDTH TILDE}.txt", "🙂.txt")
         return self.lines({**{name: texts(25) for name in names}, "done.txt": [SEEDS[3]], "late.txt": [LATE_SEED]})
 
     def example_lines(self):
-        good = [json.dumps({"output": f" 🙂{prose(no, 30)}\n", "instruction": f"Ask {no % 9}", "extra": [no]}) for no in range(12)]
+        good = [
+            json.dumps({"output": f" 🙂{prose(no, 30)}\n", "instruction": f"Ask {no % 9}", "extra": [no]})
+            for no in range(12)
+        ]
         bad = [
             '{"instruction": 1, "instruction": "a", "output": "b"}',
             '{"instruction": "a", "output": "b", "output": null}',
@@ -121,17 +188,33 @@ class _Maker(random.Random):
             "{'instruction': 'a'}",
             "null",
         ]
-        return self.lines({"good.jsonl": [*good, " ", f"\x1c{good[0]} "], "two.jsonl": good[:2], "bad.jsonl": bad, "blank.jsonl": ["", "\t"]})
+        return self.lines(
+            {
+                "good.jsonl": [*good, " ", f"\x1c{good[0]} "],
+                "two.jsonl": good[:2],
+                "bad.jsonl": bad,
+                "blank.jsonl": ["", "\t"],
+            }
+        )
 
     def raw_pairs(self):
         rows = [
-            dict(pair_id=pair_id, experiment_id=self.one_of(1, 2, 3, 3, 4, 5, 6, 7, 8, 99), batch_id=max(self.randrange(-20, 40), 0),
-                 instruction=self.instruction(), output=self.output(), source_seed=self.lineage(),
-                 teacher_model=self.one_of(None, "", "big", "Big"), generated_at=self.moment())
+            dict(
+                pair_id=pair_id,
+                experiment_id=self.one_of(1, 2, 3, 3, 4, 5, 6, 7, 8, 99),
+                batch_id=max(self.randrange(-20, 40), 0),
+                instruction=self.instruction(),
+                output=self.output(),
+                source_seed=self.lineage(),
+                teacher_model=self.one_of(None, "", "big", "Big"),
+                generated_at=self.moment(),
+            )
             for pair_id in PAIR_IDS
         ]
         # One seed never gets a good answer, for two reasons equally often; another gets its first at the fourth try.
-        scripted = [("Never answered?", output) for output in ("short", None)] + [(LATE_SEED, output) for output in ("", "", "", prose("late"))]
+        scripted = [("Never answered?", output) for output in ("short", None)] + [
+            (LATE_SEED, output) for output in ("", "", "", prose("late"))
+        ]
         for row, (seed, output) in zip(rows[20:], scripted):
             row.update(instruction=seed, source_seed=seed, output=output)
         return self.with_repeats(rows)
@@ -143,8 +226,19 @@ class _Maker(random.Random):
         def vector():
             angle = self.random() * 3
             on_arc = np.cos(angle) * axes[0] + np.sin(angle) * axes[1]
-            values = (self.one_of(on_arc, self.choice(axes) + noise.normal(0, 0.28, 64), axes[2]) * self.one_of(1, 1e-25, 1e25)).tolist()
-            broken = [None, [], [0.0] * 64, values[:63], values + [1.0], *([flaw, *values[1:]] for flaw in (None, NAN, INF, -INF))]
+            values = (
+                self.one_of(
+                    on_arc, self.choice(axes) + noise.normal(0, 0.28, 64), axes[2]
+                ) * self.one_of(1, 1e-25, 1e25)
+            ).tolist()
+            broken = [
+                None,
+                [],
+                [0.0] * 64,
+                values[:63],
+                values + [1.0],
+                *([flaw, *values[1:]] for flaw in (None, NAN, INF, -INF)),
+            ]
             return self.choice(broken) if self.random() < 0.15 else values
 
         return [dict(pair_id=pair_id, embedding=vector()) for pair_id in [*PAIR_IDS[10:], 1]]
@@ -152,33 +246,68 @@ class _Maker(random.Random):
     def teacher_calls(self):
         def body():
             answer = json.dumps({"choices": [{"message": {"content": self.output()}}, self.one_of({}, 7)]})
-            odd = ['{"choices": []}', '{"choices": [{"message": "text"}]}', '{"choices": [{"message": {"content": 5}}]}',
-                   '{"choices": [{"message": {}}]}', f"[{answer}]", answer + "}", answer[:-1], "<html>", None]
+            odd = [
+                '{"choices": []}',
+                '{"choices": [{"message": "text"}]}',
+                '{"choices": [{"message": {"content": 5}}]}',
+                '{"choices": [{"message": {}}]}',
+                f"[{answer}]",
+                answer + "}",
+                answer[:-1],
+                "<html>",
+                None,
+            ]
             return self.choice(odd) if self.random() < 0.2 else answer
 
-        return self.with_repeats([
-            dict(request_id=request, attempt=attempt, batch_id=request // 2 + (self.random() < 0.1), experiment_id=self.one_of(1, 3, 99),
-                 instruction=self.instruction(), source_seed=self.lineage(), called_at=self.moment(),
-                 http_status=self.one_of(200, 200, 200, 429, 429, 500, None), response_body=body())
-            for request in range(160)
-            for attempt in self.sample(range(1, 90), 80 if request == 0 else self.randint(1, 5))
-        ])
+        return self.with_repeats(
+            [
+                dict(
+                    request_id=request,
+                    attempt=attempt,
+                    batch_id=request // 2 + (self.random() < 0.1),
+                    experiment_id=self.one_of(1, 3, 99),
+                    instruction=self.instruction(),
+                    source_seed=self.lineage(),
+                    called_at=self.moment(),
+                    http_status=self.one_of(200, 200, 200, 429, 429, 500, None),
+                    response_body=body(),
+                )
+                for request in range(160)
+                for attempt in self.sample(range(1, 90), 80 if request == 0 else self.randint(1, 5))
+            ]
+        )
 
     def teacher_batches(self):
         def request():
-            return self.one_of(None, dict(instruction=None), *[dict(instruction=self.instruction(), source_seed=self.lineage())] * 8)
-
-        return self.with_repeats([
-            dict(batch_id=batch, experiment_id=1, teacher_model=self.one_of(None, "big"), finished_at=self.moment(),
-                 requests=[request() for _ in range(self.randrange(9))], error_text=self.one_of("", "boom", *[None] * 6),
-                 outputs=self.one_of(None, *[[self.output() for _ in range(self.randrange(10))]] * 6))
-            for batch in range(40)
-        ])
+            return self.one_of(
+                None, dict(instruction=None), *[dict(instruction=self.instruction(), source_seed=self.lineage())] * 8
+            )
+
+        return self.with_repeats(
+            [
+                dict(
+                    batch_id=batch,
+                    experiment_id=1,
+                    teacher_model=self.one_of(None, "big"),
+                    finished_at=self.moment(),
+                    requests=[request() for _ in range(self.randrange(9))],
+                    error_text=self.one_of("", "boom", *[None] * 6),
+                    outputs=self.one_of(None, *[[self.output() for _ in range(self.randrange(10))]] * 6),
+                )
+                for batch in range(40)
+            ]
+        )
 
     def stored_pairs(self):
         rows = [
-            dict(stored_id=no * 3, output_file=self.choice(OUTPUT_FILES), instruction=self.instruction(), output=self.output() or "",
-                 source_seed=self.one_of(None, "", f"{SEEDS[9]} ", *SEEDS[:6]), teacher_model=self.one_of(None, "", "big", "small"))
+            dict(
+                stored_id=no * 3,
+                output_file=self.choice(OUTPUT_FILES),
+                instruction=self.instruction(),
+                output=self.output() or "",
+                source_seed=self.one_of(None, "", f"{SEEDS[9]} ", *SEEDS[:6]),
+                teacher_model=self.one_of(None, "", "big", "small"),
+            )
             for no in range(70)
         ]
         return [*rows, dict(rows[0], stored_id=-1, output_file="generated.parquet", source_seed=SEEDS[3])]
@@ -196,22 +325,37 @@ class _Maker(random.Random):
             ("lone", "a.parquet", ["instruction", "output"]),
             ("rowless", "a.parquet", ["instruction", "output"]),
         ]
-        return [dict(file_id=no, data_dir=folder, file_name=name, column_names=columns) for no, (folder, name, columns) in enumerate(files)]
+        return [
+            dict(file_id=no, data_dir=folder, file_name=name, column_names=columns)
+            for no, (folder, name, columns) in enumerate(files)
+        ]
 
     def dataset_rows(self):
         rows = [
-            dict(row_id=no, file_id=self.one_of(*range(8), 5, 99), cells=[self.one_of(None, "", "7", self.output()) for _ in range(self.randrange(8))])
+            dict(
+                row_id=no,
+                file_id=self.one_of(*range(8), 5, 99),
+                cells=[self.one_of(None, "", "7", self.output()) for _ in range(self.randrange(8))],
+            )
             for no in range(250)
         ]
         return [*rows, dict(row_id=-1, file_id=8, cells=["only", "one"])]
 
     def train_runs(self):
         return [
-            dict(run_id=run, experiment_id=self.one_of(None, 1, 2, 3, 5, 99), started_at=self.moment(),
-                 data_dir=self.one_of(None, None, "x/y z=1", "x/y z=1", "padded", "unread", "lone", "rowless", "gone"),
-                 student_model=self.one_of(None, "", "plain", "a/b/"), adapter_path=self.one_of(None, None, "", "mine"),
-                 iters=self.one_of(None, 0, 7), student_batch_size=self.one_of(None, 0, 1000), num_layers=self.one_of(None, -1),
-                 learning_rate=self.one_of(None, 0.0), valid_split=self.one_of(None, None, 0.0, -1.0, 1e-30, 0.9, 1.0, 2.0, NAN, INF))
+            dict(
+                run_id=run,
+                experiment_id=self.one_of(None, 1, 2, 3, 5, 99),
+                started_at=self.moment(),
+                data_dir=self.one_of(None, None, "x/y z=1", "x/y z=1", "padded", "unread", "lone", "rowless", "gone"),
+                student_model=self.one_of(None, "", "plain", "a/b/"),
+                adapter_path=self.one_of(None, None, "", "mine"),
+                iters=self.one_of(None, 0, 7),
+                student_batch_size=self.one_of(None, 0, 1000),
+                num_layers=self.one_of(None, -1),
+                learning_rate=self.one_of(None, 0.0),
+                valid_split=self.one_of(None, None, 0.0, -1.0, 1e-30, 0.9, 1.0, 2.0, NAN, INF),
+            )
             for run in range(60)
         ]
 
@@ -219,12 +363,23 @@ class _Maker(random.Random):
         def loss():
             return self.one_of(None, NAN, INF, -1e300, -2.0, 0.0, 0.5, 0.5, 0.5000001, 1e300, self.random())
 
-        return self.with_repeats([
-            dict(report_id=report, run_id=max(self.randrange(-30, 70), 0), kind=self.one_of("train", "val", "val", "Val"),
-                 reported_at=self.moment(), iteration=self.one_of(None, -5, 10, 10, 20), train_loss=loss(), val_loss=loss(),
-                 learning_rate=loss(), trained_tokens=self.one_of(None, 2**40), peak_memory=loss())
-            for report in range(400)
-        ])
+        return self.with_repeats(
+            [
+                dict(
+                    report_id=report,
+                    run_id=max(self.randrange(-30, 70), 0),
+                    kind=self.one_of("train", "val", "val", "Val"),
+                    reported_at=self.moment(),
+                    iteration=self.one_of(None, -5, 10, 10, 20),
+                    train_loss=loss(),
+                    val_loss=loss(),
+                    learning_rate=loss(),
+                    trained_tokens=self.one_of(None, 2**40),
+                    peak_memory=loss(),
+                )
+                for report in range(400)
+            ]
+        )
 
 
 def write_awkward_tables(folder, random_seed=11):

@@ -25,24 +25,67 @@ def _by_hand(line):
         return "bad_json" if line.strip() else None, None, None
     if not isinstance(document, dict) or not {"instruction", "output"} <= set(document):
         return "missing_key", None, None
-    faults = [key for key in ("instruction", "output") if not isinstance(document[key], str) or not document[key].strip()]
+    faults = [
+        key for key in ("instruction", "output") if not isinstance(document[key], str) or not document[key].strip()
+    ]
     return (f"bad_{faults[0]}", None, None) if faults else ("valid", document["instruction"], document["output"])
 
 
 def test_lines_are_assessed_as_a_strict_json_parser_would(spark):
-    values = ['"a"', '" \\n\\u00e9\\ud83d\\ude42\\/ "', '"\\u00a0"', '""', '"null"', '"{}"', "1", "1e999", "-0.0", "9" * 50, "true",
-              "null", "[]", '["a"]', '{"output": "x"}', '{"x": {"a": 1, "a": 2}, "y": 3}', "NaN", "'a'", "01", '"\t"', '"\\x"']
+    values = [
+        '"a"',
+        '" \\n\\u00e9\\ud83d\\ude42\\/ "',
+        '"\\u00a0"',
+        '""',
+        '"null"',
+        '"{}"',
+        "1",
+        "1e999",
+        "-0.0",
+        "9" * 50,
+        "true",
+        "null",
+        "[]",
+        '["a"]',
+        '{"output": "x"}',
+        '{"x": {"a": 1, "a": 2}, "y": 3}',
+        "NaN",
+        "'a'",
+        "01",
+        '"\t"',
+        '"\\x"',
+    ]
     keys = ['"instruction"', '"output"', '"instruction"', '"output"', '"Output"', '"\\u006futput"', '"extra"']
     dice = random.Random(3)
 
     def document():
-        return "{" + ", ".join(f"{dice.choice(keys)}: {dice.choice(values[: dice.choice([2, 16, 21])])}" for _ in range(dice.randrange(5))) + "}"
+        return (
+            "{"
+            + ", ".join(
+                f"{dice.choice(keys)}: {dice.choice(values[: dice.choice([2, 16, 21])])}"
+                for _ in range(dice.randrange(5))
+            )
+            + "}"
+        )
 
     def corrupted(line):
         place = dice.choice([0, len(line), dice.randrange(len(line))])
-        return line[:place] + dice.choice(["", ",", "]", "}", "[", '"', " x", "//", "/**/", ",1", GOOD, "\x1c"]) + line[place + dice.randrange(2) :]
-
-    lines = [GOOD, "", " ", *values, f"[{GOOD}]", f"{GOOD}] tail", *(document() for _ in range(1500)), *(corrupted(document()) for _ in range(1000))]
+        return (
+            line[:place]
+            + dice.choice(["", ",", "]", "}", "[", '"', " x", "//", "/**/", ",1", GOOD, "\x1c"])
+            + line[place + dice.randrange(2) :]
+        )
+
+    lines = [
+        GOOD,
+        "",
+        " ",
+        *values,
+        f"[{GOOD}]",
+        f"{GOOD}] tail",
+        *(document() for _ in range(1500)),
+        *(corrupted(document()) for _ in range(1000)),
+    ]
     parsed = tuples(examples.parse_lines(lines_of(spark, {"f": lines})), "line_no", "verdict", "instruction", "output")
     assert len({row[1] for row in parsed}) == 6
     assert [(line, row[1:]) for line, row in zip(lines, parsed, strict=True) if row[1:] != _by_hand(line)] == []
@@ -56,7 +99,11 @@ def test_good_and_faulty_lines_are_delivered_separately(spark):
 
 @pytest.mark.parametrize(
     ("path", "complaint"),
-    [("bad.jsonl", "bad.jsonl is invalid: bad_json on line 3"), ("blank.jsonl", "blank.jsonl is empty"), ("gone.jsonl", "gone.jsonl is missing")],
+    [
+        ("bad.jsonl", "bad.jsonl is invalid: bad_json on line 3"),
+        ("blank.jsonl", "blank.jsonl is empty"),
+        ("gone.jsonl", "gone.jsonl is missing"),
+    ],
 )
 def test_strict_loading_names_the_file_and_its_first_fault(spark, path, complaint):
     lines = lines_of(spark, {"bad.jsonl": [GOOD, "", "{", "{}"], "blank.jsonl": [" "]})
@@ -66,7 +113,11 @@ def test_strict_loading_names_the_file_and_its_first_fault(spark, path, complain
 
 def test_the_choice_is_uniform_and_does_not_depend_on_partitioning(spark):
     pool = examples.good_examples(examples.parse_lines(lines_of(spark, {str(no): [GOOD] * 6 for no in range(300)})))
-    wishes = few_rows(spark, [(no, str(no), 2) for no in range(300)], "experiment_id long, examples_file string, max_examples int")
+    wishes = few_rows(
+        spark, [(no, str(no), 2) for no in range(300)], "experiment_id long, examples_file string, max_examples int"
+    )
     chosen = tuples(examples.choose(pool, wishes, 2), "experiment_id", "example_no", "line_id")
     assert_even(Counter((example_no, line_id % 6) for _, example_no, line_id in chosen), 12)
-    assert tuples(examples.choose(pool.repartition(7), wishes, 5000), "experiment_id", "example_no", "line_id") == chosen
+    assert tuples(
+        examples.choose(pool.repartition(7), wishes, 5000), "experiment_id", "example_no", "line_id"
+    ) == chosen

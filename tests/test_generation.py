@@ -1,4 +1,4 @@
-"""The generation job from files to store: resuming, dry runs, failures and crashes. All texts are made up for the tests."""
+"""The generation job: resuming, dry runs, failures and crashes. All texts are made up for the tests."""
 
 import json
 from dataclasses import replace
@@ -8,7 +8,7 @@ import pytest
 from pairmill.errors import ExamplesError, NoSeedsError, SettingsError
 from pairmill.operators.embedding import WordHashEmbedder
 from pairmill.operators.seeds import seeds_of
-from pairmill.plans.generation import Generator, generate, generate_all, generate_from_files, generate_until_done
+from pairmill.plans.generation import GenerationJob, generate, generate_all, generate_from_files, generate_until_done
 from pairmill.plans.planning import ExperimentSet
 from pairmill.session import few_rows
 from pairmill.settings import Experiment
@@ -29,7 +29,10 @@ def _echo(failing_on=None):
         def answer(self, instructions, prompt):
             if failing_on in instructions:
                 raise TimeoutError("made-up time-out")
-            return [f"{json.dumps([turn['content'] for turn in prompt.conversation(text)])}\n{filler}" for text in instructions]
+            return [
+                f"{json.dumps([turn['content'] for turn in prompt.conversation(text)])}\n{filler}"
+                for text in instructions
+            ]
 
         def close(self):
             pass
@@ -90,10 +93,12 @@ def test_unusable_input_stops_the_run_before_the_teacher(spark, settings, tmp_pa
 def test_a_crash_keeps_the_committed_waves_and_the_restart_does_the_rest(spark, tmp_path):
     store, waves = PairStore(spark, str(tmp_path)), iter([_echo(), _echo(), _never])
     with pytest.raises(AssertionError):
-        generate(PLAIN, _seeds(spark, 11), Generator(store, lambda requests: next(waves)(requests), batches_per_commit=2))
+        generate(
+            PLAIN, _seeds(spark, 11), GenerationJob(store, lambda requests: next(waves)(requests), batches_per_commit=2)
+        )
     assert tuples(store.pairs(), "batch_id") == [(no // 2 + 1,) for no in range(8)]
 
-    assert generate(PLAIN, _seeds(spark, 11), Generator(store, _echo())).plan.request_count == 3
+    assert generate(PLAIN, _seeds(spark, 11), GenerationJob(store, _echo())).plan.request_count == 3
     assert tuples(store.pairs(), "source_seed") == tuples(_seeds(spark, 11), "seed")
 
 
@@ -104,11 +109,13 @@ def test_the_teacher_is_asked_once_per_request_and_deduplication_stays_within_a_
         asked.add(len(instructions))
         return [f"{filler} {text}" for text in instructions]
 
-    generator = Generator(PairStore(spark, str(tmp_path)), asking(lambda model: FunctionTeacher(answer)), WordHashEmbedder())
+    job = GenerationJob(
+        PairStore(spark, str(tmp_path)), asking(lambda model: FunctionTeacher(answer)), WordHashEmbedder()
+    )
     settings = Experiment(samples_per_seed=2, augment=False, batch_size=4, dedup_strategy="semantic")
-    assert generate(settings, _seeds(spark, 6), generator).tally == {"duplicates": 9, "stored": 3}
+    assert generate(settings, _seeds(spark, 6), job).tally == {"duplicates": 9, "stored": 3}
     assert asked.value == 12
-    assert tuples(generator.store.pairs(), "batch_id", "pair_id") == [(1, 1), (2, 5), (3, 9)]
+    assert tuples(job.store.pairs(), "batch_id", "pair_id") == [(1, 1), (2, 5), (3, 9)]
 
 
 def test_experiments_that_cannot_run_are_reported_and_the_others_get_their_own_prompts(spark, tmp_path, caplog):
@@ -123,8 +130,11 @@ def test_experiments_that_cannot_run_are_reported_and_the_others_get_their_own_p
         lines_of(spark, {"shots": ['{"instruction": "Q", "output": "A"}']}),
     )
     store = PairStore(spark, str(tmp_path))
-    generate_all(experiments.overriding(samples_per_seed=1), Generator(store, _echo()))
-    assert tuples(store.pairs(), "experiment_id", "output") == [(1, f'["One.", "Q", "A", "Why so?"]\n{FILLER}'), (2, f'["Why so?"]\n{FILLER}')]
+    generate_all(experiments.overriding(samples_per_seed=1), GenerationJob(store, _echo()))
+    assert tuples(store.pairs(), "experiment_id", "output") == [
+        (1, f'["One.", "Q", "A", "Why so?"]\n{FILLER}'),
+        (2, f'["Why so?"]\n{FILLER}'),
+    ]
     assert "3 does not run: bad_examples" in caplog.text and "4 does not run: bad_config" in caplog.text
 
 

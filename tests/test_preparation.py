@@ -20,7 +20,15 @@ def _texts(spark, count):
 
 
 def test_split_sizes_use_double_arithmetic_and_never_leave_training_empty(spark):
-    cases = [(0, 0.1, 0, 0), (1, 0.1, 1, 1), (2, 0.1, 1, 1), (5, 0.3, 3, 2), (10, 0.0, 10, 10), (10, 1.0, 1, 9), (100, 0.9, 9, 91)]
+    cases = [
+        (0, 0.1, 0, 0),
+        (1, 0.1, 1, 1),
+        (2, 0.1, 1, 1),
+        (5, 0.3, 3, 2),
+        (10, 0.0, 10, 10),
+        (10, 1.0, 1, 9),
+        (100, 0.9, 9, 91),
+    ]
     count, fraction = F.col("count"), F.col("fraction")
     sizes = few_rows(spark, [case[:2] for case in cases], "count long, fraction double")
     assert tuples(sizes.select("*", train_size(count, fraction), valid_size(count, fraction))) == cases
@@ -38,7 +46,9 @@ def test_the_files_hold_the_records_in_shuffled_order_across_parts(spark, tmp_pa
         prepared = prepare(_texts(spark, 500), str(tmp_path), 0.3)
     train, valid = (jsonl_records(f"{prepared.folder}/split={split}") for split in ("train", "valid"))
     assert (len(train), len(valid)) == (prepared.train, prepared.valid) == (350, 150)
-    assert [record["messages"][0]["content"] for record in train + valid] == [text for _, text in tuples(prepared.records, "seq", "user_text")]
+    assert [record["messages"][0]["content"] for record in train + valid] == [
+        text for _, text in tuples(prepared.records, "seq", "user_text")
+    ]
 
 
 def test_a_rerun_replaces_the_earlier_output(spark, tmp_path):
@@ -49,13 +59,20 @@ def test_a_rerun_replaces_the_earlier_output(spark, tmp_path):
 
 
 def test_a_folder_becomes_chat_records_and_incomplete_rows_are_set_aside(spark, tmp_path):
-    columns = {"Prompt": ["a", "b", "", None, "e"], "RESPONSE": [1, 2, 3, 4, None], "System": [None, "", "Be brief.", None, None]}
+    columns = {
+        "Prompt": ["a", "b", "", None, "e"],
+        "RESPONSE": [1, 2, 3, 4, None],
+        "System": [None, "", "Be brief.", None, None],
+    }
     pq.write_table(pa.table(columns), tmp_path / "tickets.parquet")
     pq.write_table(pa.table({"question": ["lost"], "answer": ["lost"]}), tmp_path / "quiz.parquet")
     prepared = prepare_folder(spark, str(tmp_path), str(tmp_path / "out"), valid_split=0)
 
     assert (prepared.loaded, prepared.rejected, prepared.train, prepared.valid) == (6, 3, 3, 3)
-    assert tuples(rejects_table(spark, str(tmp_path / "out")).read(), "reason") == [("null_instruction",)] * 2 + [("null_output",)]
+    assert (
+        tuples(rejects_table(spark, str(tmp_path / "out")).read(), "reason")
+        == [("null_instruction",)] * 2 + [("null_output",)]
+    )
     records = jsonl_records(f"{prepared.folder}/split=train")
     assert records == jsonl_records(f"{prepared.folder}/split=valid")
     assert bag([(message["role"], message["content"]) for message in record["messages"]] for record in records) == bag(

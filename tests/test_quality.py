@@ -13,11 +13,17 @@ QUESTION = "Why so?"
 
 
 def _pairs(spark, exchanges):
-    return few_rows(spark, [(no, *exchange) for no, exchange in enumerate(exchanges)], "pair_id long, instruction string, output string")
+    return few_rows(
+        spark,
+        [(no, *exchange) for no, exchange in enumerate(exchanges)],
+        "pair_id long, instruction string, output string",
+    )
 
 
 def _verdicts(spark, exchanges, rules=quality.DEFAULT_RULES):
-    return [verdict for _, verdict in tuples(quality.with_verdict(_pairs(spark, exchanges), rules), "pair_id", "verdict")]
+    return [
+        verdict for _, verdict in tuples(quality.with_verdict(_pairs(spark, exchanges), rules), "pair_id", "verdict")
+    ]
 
 
 def test_bounds_are_inclusive_and_the_first_failed_rule_names_the_reason(spark):
@@ -52,7 +58,10 @@ def test_the_funnel_shows_stages_that_no_pair_reaches(spark):
 
 def test_the_audit_counts_code_points_and_takes_the_leftmost_longest_match(spark):
     pairs = _pairs(spark, [(QUESTION, "🙂🙂 As an AI language model, as an aid. Hi'm sorry")])
-    assert tuples(quality.refusal_audit(pairs, "pair_id")) == [(0, 1, "i'm sorry", 41, True), (0, 2, "As an AI language model", 4, False)]
+    assert tuples(quality.refusal_audit(pairs, "pair_id")) == [
+        (0, 1, "i'm sorry", 41, True),
+        (0, 2, "As an AI language model", 4, False),
+    ]
 
 
 def test_a_sweep_that_is_too_large_is_refused(spark):
@@ -61,9 +70,12 @@ def test_a_sweep_that_is_too_large_is_refused(spark):
 
 
 def test_sketches_hold_their_bounds_beyond_their_exact_range(spark):
-    text = "case when id % 3 = 0 then 'stock' when id % 400 = 1 then 'rare' when id % 300 = 1 then ' Recurring' else string(id) end"
+    text = "if(id % 3 = 0, 'stock', if(id % 400 = 1, 'rare', if(id % 300 = 1, ' Recurring', string(id))))"
     pairs = spark.range(150_000, numPartitions=5).selectExpr(
-        "id % 2 as experiment_id", f"'{QUESTION}' as instruction", f"{text} as output", "string(id div 3) as source_seed"
+        "id % 2 as experiment_id",
+        f"'{QUESTION}' as instruction",
+        f"{text} as output",
+        "string(id div 3) as source_seed",
     )
     assert tuples(sketches.frequent_outputs(pairs)) == [("recurring", 375, False), ("stock", 50_000, False)]
 

@@ -43,7 +43,10 @@ def test_each_line_is_expanded_with_different_templates(spark, folder, query, sa
         rows = expanded[line.line_id]
         assert [row.sample_no for row in rows] == list(range(1, samples + 1))
         assert len({row.template_no for row in rows[:6]}) == min(samples, 6)
-        assert all((row.source_seed, row.instruction) == (line.seed, _paraphrases(line.seed)[row.template_no - 1]) for row in rows)
+        assert all(
+            (row.source_seed, row.instruction) == (line.seed, _paraphrases(line.seed)[row.template_no - 1])
+            for row in rows
+        )
 
 
 def test_the_request_stream_queues_the_same_paraphrases_for_pending_lines(spark, folder):
@@ -58,14 +61,22 @@ def test_examples_are_drawn_from_usable_files_and_open_every_conversation(spark,
     pools = grouped(sql_rows(folder, f"{EXAMPLE_LINE_VERDICTS} order by line_no"), "file_path")
     openings = {}
     for experiment in table_rows(folder, "experiments"):
-        pool = [(line.line_id, line.instruction, line.output) for line in pools[experiment.examples_file] if line.file_path in usable]
+        pool = [
+            (line.line_id, line.instruction, line.output)
+            for line in pools[experiment.examples_file]
+            if line.file_path in usable
+        ]
         wanted = 5 if experiment.max_examples is None else max(experiment.max_examples, 0)
         rows = chosen[experiment.experiment_id]
         picks = [(row.line_id, row.instruction, row.output) for row in rows]
-        assert [(row.example_no, row.available) for row in rows] == [(no + 1, len(pool)) for no in range(min(wanted, len(pool)))]
+        assert [(row.example_no, row.available) for row in rows] == [
+            (no + 1, len(pool)) for no in range(min(wanted, len(pool)))
+        ]
         assert picks == pool if len(pool) <= wanted else len(set(picks) & set(pool)) == wanted
         system = [("system", experiment.system_prompt)] if experiment.system_prompt else []
-        openings[experiment.experiment_id] = system + [turn for _, *texts in picks for turn in zip(("user", "assistant"), texts)]
+        openings[experiment.experiment_id] = system + [
+            turn for _, *texts in picks for turn in zip(("user", "assistant"), texts)
+        ]
 
     expected = [
         (pair.pair_id, no, *turn)
@@ -96,12 +107,16 @@ def test_planned_requests_follow_the_settings_and_the_preview_shows_the_very_sam
         shots = chosen[experiment]
         example = (shots[0].instruction, shots[0].output[:120] + "...") if shots else (None, None)
         if request_no <= 5:
-            previews.append((experiment, request_no, row.source_seed, row.instruction, totals[experiment], len(shots), *example))
+            previews.append(
+                (experiment, request_no, row.source_seed, row.instruction, totals[experiment], len(shots), *example)
+            )
     assert tuples(generation.generate_dry_run(spark, folder)) == previews
 
 
 def test_paraphrased_generation_accounts_for_every_request(spark, folder):
-    outcomes = {(row.line_id, row.sample_no): row for row in generation.generate_dataset_paraphrased(spark, folder).collect()}
+    outcomes = {
+        (row.line_id, row.sample_no): row for row in generation.generate_dataset_paraphrased(spark, folder).collect()
+    }
     requests, recorded = [(line, sample) for line in _pending_lines(folder) for sample in (1, 2, 3)], _recorded(folder)
     assert len({(row.line_id, row.instruction) for row in outcomes.values()}) == len(outcomes) == len(requests)
     for batch_no, batch in enumerate(batched(requests, 8), 1):
@@ -117,18 +132,28 @@ def test_repeated_runs_finish_each_seed_when_a_sequential_loop_does(spark, folde
     lines, recorded = [line.seed for line in _pending_lines(folder)], _recorded(folder)
     finished = {}
     for run_no in count(1):
-        asked = [(seed, recorded(seed, 3 * (run_no - 1) + sample)) for seed in lines if seed not in finished for sample in (1, 2, 3)]
+        asked = [
+            (seed, recorded(seed, 3 * (run_no - 1) + sample))
+            for seed in lines
+            if seed not in finished
+            for sample in (1, 2, 3)
+        ]
         fates = [fate for batch in batched(asked, 8) for fate in by_hand.batch_fates(batch)]
         stored = Counter(seed for (seed, _), fate in zip(asked, fates) if fate == "stored")
         if not stored:
             break
         finished.update({seed: (run_no, pairs) for seed, pairs in stored.items()})
     assert run_no > 2
-    assert tuples(generation.generate_until_done(spark, folder)) == [(seed, *finished.get(seed, (None, 0))) for seed in sorted(set(lines))]
+    assert tuples(generation.generate_until_done(spark, folder)) == [
+        (seed, *finished.get(seed, (None, 0))) for seed in sorted(set(lines))
+    ]
 
 
 def test_old_and_new_pairs_all_reach_the_training_files(spark, folder):
-    store = Counter((pair.instruction, pair.output) for pair in table_rows(folder, "stored_pairs") + sql_rows(folder, GENERATE_DATASET))
+    store = Counter(
+        (pair.instruction, pair.output)
+        for pair in table_rows(folder, "stored_pairs") + sql_rows(folder, GENERATE_DATASET)
+    )
     rows = generation.generate_then_prepare(spark, folder).collect()
     assert {(row.user_text, row.assistant_text): row.copies for row in rows} == store
     assert all(row.in_train + row.in_valid == row.copies for row in rows)
@@ -138,7 +163,9 @@ def test_old_and_new_pairs_all_reach_the_training_files(spark, folder):
 def test_every_usable_folder_is_shuffled_and_split(spark, folder):
     rows = datasets.prepare_training_data(spark, folder).collect()
     expected = sql_rows(folder, f"from {FOLDER_TEXTS} where user_text is not null and assistant_text is not null")
-    assert bag(row[:5] for row in rows) == bag((r.row_id, r.data_dir, r.system_text, r.user_text, r.assistant_text) for r in expected)
+    assert bag(row[:5] for row in rows) == bag(
+        (r.row_id, r.data_dir, r.system_text, r.user_text, r.assistant_text) for r in expected
+    )
     for records in grouped(rows, "data_dir").values():
         train = _train_size(len(records))
         splits = ["both"] if len(records) == 1 else ["train"] * train + ["valid"] * (len(records) - train)

@@ -28,7 +28,10 @@ def test_draws_depend_on_the_line_and_the_random_seed_only(spark):
 
 def test_the_seed_is_put_into_the_templates_literally(spark):
     seed = r"Cost {seed} $1 \n"
-    assert set(tuples(expand(_seeds(spark, 1, seed), 6), "instruction")) >= {(seed,), (f"What's the best way to think about {seed}?",)}
+    assert set(tuples(expand(_seeds(spark, 1, seed), 6), "instruction")) >= {
+        (seed,),
+        (f"What's the best way to think about {seed}?",),
+    }
 
 
 @pytest.mark.parametrize(("samples", "augment", "rows"), [(1, True, 20), (4, False, 80), (0, True, 0), (-1, False, 0)])

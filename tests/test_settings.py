@@ -50,7 +50,15 @@ def test_a_file_overrides_its_base_key_by_key_and_typos_are_pointed_out(files, c
 
 
 @pytest.mark.parametrize(
-    "text", ["quality: {dedup_strategy: Exact}", "generation: {batch_size: 0}", "seeds: {augment: often}", "seeds: {files: a.txt}", "[1]", "a: ["]
+    "text",
+    [
+        "quality: {dedup_strategy: Exact}",
+        "generation: {batch_size: 0}",
+        "seeds: {augment: often}",
+        "seeds: {files: a.txt}",
+        "[1]",
+        "a: [",
+    ],
 )
 def test_an_invalid_file_is_refused(tmp_path, text):
     (tmp_path / "bad.yaml").write_text(text)
@@ -63,7 +71,12 @@ def test_flags_go_over_files_and_files_over_defaults(files):
         return settings_from(build_parser().parse_args(["train", *arguments]))
 
     flagged = settle("--config", files[0], "--config", files[1], "--iters", "0", "--student-model", "")
-    assert (flagged.iters, flagged.student_model, flagged.student_batch_size, flagged.num_layers) == (0, "org/small", 2, 16)
+    assert (flagged.iters, flagged.student_model, flagged.student_batch_size, flagged.num_layers) == (
+        0,
+        "org/small",
+        2,
+        16,
+    )
     assert settle().iters == 100
     started = datetime(2025, 3, 1, 14, 30, 22, 999)
     assert default_adapter_path(flagged, started) == "adapters/trial_20250301_143022"

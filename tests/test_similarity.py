@@ -41,7 +41,11 @@ def _chain(count, step):
 
 
 def _points(spark, vectors, threshold=0.92, by=(), first_id=0):
-    rows = few_rows(spark, [(first_id + no, vector.tolist()) for no, vector in enumerate(vectors)], "id long, embedding array<float>")
+    rows = few_rows(
+        spark,
+        [(first_id + no, vector.tolist()) for no, vector in enumerate(vectors)],
+        "id long, embedding array<float>",
+    )
     scoped = rows.withColumn("batch", F.expr("if(id < 400, 0, id div 15)")).repartition(3)
     return as_points(scoped, "id", DIMENSIONS, threshold, by)
 
@@ -54,7 +58,10 @@ def _fallen(points, search):
 @pytest.mark.parametrize("threshold", [0.92, 0.3, -0.4])
 def test_exact_search_finds_every_similar_pair(spark, search, threshold):
     vectors = _mixture(300)
-    found = {(first, second): cosine for first, second, cosine in similar_links(_points(spark, vectors, threshold), search).collect()}
+    found = {
+        (first, second): cosine
+        for first, second, cosine in similar_links(_points(spark, vectors, threshold), search).collect()
+    }
     assert found == pytest.approx(by_hand.similar(dict(enumerate(vectors)), threshold), abs=1e-12)
 
 
@@ -71,7 +78,9 @@ def test_a_long_chain_keeps_every_other_link_across_task_borders(spark):
 
 def test_a_slow_drift_is_decided_by_wider_searches(spark):
     vectors = _chain(500, 0.015)
-    assert _fallen(_points(spark, vectors), replace(CRAMPED, links_per_task=5000)) == by_hand.near_duplicates(dict(enumerate(vectors)))
+    assert _fallen(_points(spark, vectors), replace(CRAMPED, links_per_task=5000)) == by_hand.near_duplicates(
+        dict(enumerate(vectors))
+    )
 
 
 def test_small_and_large_scopes_are_decided_apart_by_their_own_thresholds(spark):
@@ -101,7 +110,10 @@ def test_newcomers_match_the_lowest_known_id_whatever_their_own(spark):
 
 def test_a_sweep_equals_separate_runs(spark):
     vectors, cutoffs = dict(enumerate(_mixture(300))), [0.85, 0.95, 0.99999]
-    expected = [(no, len(by_hand.similar(vectors, cutoff)), len(by_hand.near_duplicates(vectors, cutoff))) for no, cutoff in enumerate(cutoffs)]
+    expected = [
+        (no, len(by_hand.similar(vectors, cutoff)), len(by_hand.near_duplicates(vectors, cutoff)))
+        for no, cutoff in enumerate(cutoffs)
+    ]
     assert tuples(threshold_sweep(_points(spark, vectors.values(), 0.85), cutoffs, CRAMPED)) == expected
 
 
@@ -139,7 +151,13 @@ def test_screening_a_large_tile_on_fewer_dimensions_loses_nothing():
     vectors = (np.tile(dice.standard_normal((1500, 64)), (2, 1)) + dice.normal(0, 0.29, (3000, 64))).astype(np.float32)
     everyone = np.ones(3000, dtype=bool)
     tile = pa.record_batch(
-        {"id": np.arange(3000), "threshold": np.full(3000, 0.92), "vector": to_lists(vectors), "resident": everyone, "seeker": everyone}
+        {
+            "id": np.arange(3000),
+            "threshold": np.full(3000, 0.92),
+            "vector": to_lists(vectors),
+            "resident": everyone,
+            "seeker": everyone,
+        }
     )
     found = [(link["first_id"], link["second_id"]) for batch in tiles.all_links(tile) for link in batch.to_pylist()]
     assert 500 < len(found) < 1000

@@ -15,7 +15,9 @@ from tests.support import physical_plan, spark_settings, tuples
 
 @pytest.fixture
 def rows(spark):
-    return spark.range(-1500, 1500, numPartitions=5).selectExpr("id", "if(id % 3 = 0, 0, nullif(pmod(id, 97), 5)) as key")
+    return spark.range(-1500, 1500, numPartitions=5).selectExpr(
+        "id", "if(id % 3 = 0, 0, nullif(pmod(id, 97), 5)) as key"
+    )
 
 
 @pytest.fixture
@@ -25,14 +27,21 @@ def unmerged_tasks(spark, without_broadcast):
 
 
 def _largest_share(frame):
-    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*")).alias("count"), F.max(F.hash("*"))).collect()]
+    sizes = [
+        row["count"]
+        for row in frame.groupBy(F.spark_partition_id())
+        .agg(F.count(F.struct("*")).alias("count"), F.max(F.hash("*")))
+        .collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
 def test_numbering_by_blocks_equals_one_window_per_group(rows):
     group = Window.partitionBy("key")
     expected = rows.select("id", "key", F.count("*").over(group), F.row_number().over(group.orderBy("id")))
-    assert tuples(numbered(rows, "no", by=["key"], blocks=[F.shiftright("id", 6)], order=["id"], total="size")) == tuples(expected)
+    assert tuples(
+        numbered(rows, "no", by=["key"], blocks=[F.shiftright("id", 6)], order=["id"], total="size")
+    ) == tuples(expected)
 
 
 @pytest.mark.parametrize("limit_threshold", ["1000", "2"])

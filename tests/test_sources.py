@@ -50,7 +50,12 @@ def test_files_are_united_by_exact_name_whatever_their_types(spark, tmp_path):
     assert dataset.column_names == ["prompt", "output", "Output", "a.`b", "system"]
     assert len({row.row_id for row in rows}) == 4
     assert bag(row.cells for row in rows) == bag(
-        [("p1", "1", None, None, None), ("p2", None, None, None, None), (None, "o3", "O3", "1.5", None), (None, None, "O4", None, None)]
+        [
+            ("p1", "1", None, None, None),
+            ("p2", None, None, None, None),
+            (None, "o3", "O3", "1.5", None),
+            (None, None, "O4", None, None),
+        ]
     )
 
 

@@ -32,7 +32,10 @@ def _batches(spark, first, last):
 
 @pytest.fixture
 def earlier(spark):
-    rows = [(1, "a.parquet", "Why so?", f"0 {prose('A')}", None, None), (2, "b.parquet", "Why so?", "short", "A seed", "")]
+    rows = [
+        (1, "a.parquet", "Why so?", f"0 {prose('A')}", None, None),
+        (2, "b.parquet", "Why so?", "short", "A seed", ""),
+    ]
     return few_rows(spark, rows, SCHEMAS["stored_pairs"])
 
 
@@ -80,7 +83,12 @@ def test_cleaning_keeps_the_first_appended_of_each_output_unchanged(spark, tmp_p
 
     fates = recurate(store)
     assert tuples(fates.where("reopens_seed"), "output_file", "fate") == [("b.parquet", "short_output")]
-    assert tuples(store.pairs(), "append_no", "pair_id", "source_seed") == [(0, 1, None), (1, 6, ""), (1, 7, ""), (2, 3, "")]
+    assert tuples(store.pairs(), "append_no", "pair_id", "source_seed") == [
+        (0, 1, None),
+        (1, 6, ""),
+        (1, 7, ""),
+        (2, 3, ""),
+    ]
     assert tuples(recurate(store), "fate") == [("kept",)] * 4
 
 

@@ -29,7 +29,9 @@ class _Feed:
 
     def deliver(self, job, *thirds):
         for third in thirds:
-            pq.write_table(self._rows.take(self._order[third::3]), self._inbox / f"{len(list(self._inbox.iterdir()))}.parquet")
+            pq.write_table(
+                self._rows.take(self._order[third::3]), self._inbox / f"{len(list(self._inbox.iterdir()))}.parquet"
+            )
         return job.catch_up(self._stream)
 
     def forget_trigger(self, trigger_no):
@@ -56,7 +58,9 @@ def few_state_stores(spark):
     ],
     ids=["batches", "pairs", "funnel", "seeds", "batch states", "training"],
 )
-def test_order_repeats_restarts_and_compaction_do_not_change_the_result(spark, awkward_tables, tmp_path, monkeypatch, job_type, table, sql):
+def test_order_repeats_restarts_and_compaction_do_not_change_the_result(
+    spark, awkward_tables, tmp_path, monkeypatch, job_type, table, sql
+):
     monkeypatch.setattr(UpsertJob, "compact_after", 2)
     feed = _Feed(spark, awkward_tables, table, tmp_path)
     feed.deliver(job_type(spark, feed.path), 0, 1)
@@ -66,11 +70,15 @@ def test_order_repeats_restarts_and_compaction_do_not_change_the_result(spark, a
 
 
 def test_the_queue_takes_each_line_once_and_remembers_the_store_as_it_first_was(spark, awkward_tables, tmp_path):
-    feed, stored = _Feed(spark, awkward_tables, "seed_lines", tmp_path), read_table(spark, awkward_tables, "stored_pairs")
+    feed, stored = _Feed(spark, awkward_tables, "seed_lines", tmp_path), read_table(
+        spark, awkward_tables, "stored_pairs"
+    )
     feed.deliver(RequestQueue(spark, feed.path, stored), 0, 1)
     feed.forget_trigger(1)
     queue = feed.deliver(RequestQueue(spark, feed.path, stored.limit(0)), 2)
-    pending = seeds_of(read_table(spark, awkward_tables, "seed_lines")).join(stored.selectExpr("source_seed as seed"), "seed", "left_anti")
+    pending = seeds_of(read_table(spark, awkward_tables, "seed_lines")).join(
+        stored.selectExpr("source_seed as seed"), "seed", "left_anti"
+    )
     assert tuples(queue) == tuples(expand(pending), *queue.columns)
 
 
@@ -81,10 +89,14 @@ def test_admissions_are_never_revoked_and_no_two_kept_vectors_are_similar(spark,
     decisions = feed.deliver(SemanticGate(spark, feed.path, EMBEDDING_DIMENSIONS), 1, 2).collect()
 
     rows = table_rows(awkward_tables, "output_vectors")
-    similar = set(map(frozenset, by_hand.similar({row.pair_id: row.embedding for row in rows if by_hand.usable(row.embedding)})))
+    similar = set(
+        map(frozenset, by_hand.similar({row.pair_id: row.embedding for row in rows if by_hand.usable(row.embedding)}))
+    )
     kept = {decision.pair_id for decision in decisions if decision.kept}
     assert set(early) < set(decisions)
-    assert sorted(decision[:2] for decision in decisions) == sorted((row.pair_id, by_hand.usable(row.embedding)) for row in rows)
+    assert sorted(decision[:2] for decision in decisions) == sorted(
+        (row.pair_id, by_hand.usable(row.embedding)) for row in rows
+    )
     assert not any(couple <= kept for couple in similar)
     for pair_id, _, is_kept, original in decisions:
         assert original is None if is_kept else original in kept and {pair_id, original} in similar

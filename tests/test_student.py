@@ -10,14 +10,16 @@ from pairmill.queries.seeds_sql import SEED_PROMPTS
 from pairmill.queries.training_sql import TRAINING_RUN_SETTINGS, TRAINING_SPLIT_SIZES
 from pairmill.session import few_rows
 from pairmill.student.adapter import Adapter
-from pairmill.student.model import BORDER, WordModel, transitions
+from pairmill.student.model import BORDER, transitions
 from pairmill.student.training import base_student, train
 from pairmill.teachers.batched import Prompt
 from pairmill.teachers.word_model import WordModelTeacher
 from tests import by_hand
 from tests.support import grouped, sql_rows, tuples
 
-RUNS = "run_id long, data_dir string, adapter_path string, iters int, student_batch_size int, learning_rate double, valid_split double"
+RUNS = """
+    run_id long, data_dir string, adapter_path string, iters int, student_batch_size int, learning_rate double,
+    valid_split double"""
 
 
 def _loss(model, texts):
@@ -30,7 +32,12 @@ def _loss(model, texts):
 def test_transitions_run_from_border_to_border(spark):
     texts = few_rows(spark, [("a b",), ("",), (None,), (" z\na ",)], "text string").coalesce(1)
     steps = [row[0] for row in texts.select(transitions("text", ("<>", "?", "a", "b"))).collect()]
-    assert [[divmod(step, 4) for step in text] for text in steps] == [[(0, 2), (2, 3), (3, 0)], [(0, 0)], [(0, 0)], [(0, 1), (1, 2), (2, 0)]]
+    assert [[divmod(step, 4) for step in text] for text in steps] == [
+        [(0, 2), (2, 3), (3, 0)],
+        [(0, 0)],
+        [(0, 0)],
+        [(0, 1), (1, 2), (2, 0)],
+    ]
 
 
 def test_the_gradient_agrees_with_finite_differences():
@@ -39,14 +46,22 @@ def test_the_gradient_agrees_with_finite_differences():
     seen = np.array([1, 7, 8, 23]), np.array([3, 1, 2, 5])
     direction = dice.standard_normal(weights.shape) * 1e-3
     ahead, behind = (Adapter(base, weights + sign * direction).loss_and_gradient(*seen)[0] for sign in (1, -1))
-    assert np.sum(Adapter(base, weights).loss_and_gradient(*seen)[1] * direction) == pytest.approx((ahead - behind) / 2, rel=1e-2)
+    assert np.sum(Adapter(base, weights).loss_and_gradient(*seen)[1] * direction) == pytest.approx(
+        (ahead - behind) / 2, rel=1e-2
+    )
 
 
 def test_each_run_learns_its_own_folder_and_reports_its_true_held_out_loss(spark, tmp_path):
     answer = "if(id % 2 = 0, concat('gladly take step ', id % 7), 'no way')"
-    records = spark.range(200).selectExpr("id", "string(id % 2) as data_dir", "'Why so?' as user_text", f"{answer} as assistant_text")
+    records = spark.range(200).selectExpr(
+        "id", "string(id % 2) as data_dir", "'Why so?' as user_text", f"{answer} as assistant_text"
+    )
     records = shuffled(records, "id", by=["data_dir"]).checkpoint()
-    runs = [(1, "0", "kind", 60, 4, 1e-3, 0.2), (2, "1", "curt", 55, 500, 1e-3, 0.0), (3, "gone", "none", 5, 4, 1e-3, 0.1)]
+    runs = [
+        (1, "0", "kind", 60, 4, 1e-3, 0.2),
+        (2, "1", "curt", 55, 500, 1e-3, 0.0),
+        (3, "gone", "none", 5, 4, 1e-3, 0.1),
+    ]
     base = base_student(records)
     trained = train(records, few_rows(spark, runs, RUNS), base, str(tmp_path))
 
@@ -55,13 +70,17 @@ def test_each_run_learns_its_own_folder_and_reports_its_true_held_out_loss(spark
     held_out = [text for (text,) in tuples(records.where("data_dir = '0' and seq > 80"), "assistant_text")]
     assert list(losses) == [0, 50, 60] and losses[60] < losses[0] / 4
     assert [losses[0], losses[60]] == pytest.approx([_loss(base, held_out), _loss(trained.load(1), held_out)], rel=1e-4)
-    assert WordModelTeacher(trained.load(1), max_tokens=3, temperature=0).answer(["Why so?"], Prompt()) == ["gladly take step"]
+    assert WordModelTeacher(
+        trained.load(1), max_tokens=3, temperature=0
+    ).answer(["Why so?"], Prompt()) == ["gladly take step"]
     assert WordModelTeacher(trained.load(), max_tokens=9, temperature=0).answer(["Why so?"], Prompt()) == ["no way"]
 
 
 def test_every_run_with_records_is_trained_to_its_last_iteration(spark, folder):
     validations = grouped(sorted(students.student_training(spark, folder).where("kind = 'val'").collect()), "run_id")
-    runs = sql_rows(folder, f"from ({TRAINING_SPLIT_SIZES}) join ({TRAINING_RUN_SETTINGS}) using (run_id) where record_count > 0")
+    runs = sql_rows(
+        folder, f"from ({TRAINING_SPLIT_SIZES}) join ({TRAINING_RUN_SETTINGS}) using (run_id) where record_count > 0"
+    )
     assert set(validations) == {run.run_id for run in runs}
     for run in runs:
         first, last = validations[run.run_id][0], validations[run.run_id][-1]
@@ -73,7 +92,9 @@ def test_every_run_with_records_is_trained_to_its_last_iteration(spark, folder):
 
 def test_the_student_answers_every_seed_within_its_budget(spark, usual_tables):
     answers = tuples(students.student_batch_answers(spark, usual_tables))
-    assert [row[:2] for row in answers] == sorted((line.line_id, line.seed) for line in sql_rows(usual_tables, SEED_PROMPTS))
+    assert [row[:2] for row in answers] == sorted(
+        (line.line_id, line.seed) for line in sql_rows(usual_tables, SEED_PROMPTS)
+    )
     assert all(len(answer.split()) == tokens <= 256 for _, _, answer, tokens in answers)
     assert len({row[2] for row in answers}) > len(answers) / 2
 

@@ -13,11 +13,15 @@ from pairmill.teachers.chat_api import ChatApiTeacher
 from pairmill.teachers.stand_in import MirrorTeacher
 from tests.support import spark_settings, tuples
 
-REMOTE = Experiment(teacher_model="big", base_url="https://teacher.invalid/v1/", api_key="made-up", extra_body={"top_k": 3})
+REMOTE = Experiment(
+    teacher_model="big", base_url="https://teacher.invalid/v1/", api_key="made-up", extra_body={"top_k": 3}
+)
 
 
 def _requests(spark, count=20):
-    rows = spark.range(count).selectExpr("1 as experiment_id", "id div 4 as batch_no", "id as request_no", "string(id) as instruction")
+    rows = spark.range(count).selectExpr(
+        "1 as experiment_id", "id div 4 as batch_no", "id as request_no", "string(id) as instruction"
+    )
     return rows.withColumn("teacher_model", F.lit("big")).repartition(5)
 
 
@@ -53,7 +57,12 @@ def test_a_raising_batch_is_blanked_and_reported_and_teachers_are_opened_per_tas
 
 @pytest.mark.parametrize(
     ("reply", "expected"),
-    [(["a", None], ["a", "", "", ""]), (list("abcdef"), list("abcd")), (["a", 2, "c", "d"], [""] * 4), (None, [""] * 4)],
+    [
+        (["a", None], ["a", "", "", ""]),
+        (list("abcdef"), list("abcd")),
+        (["a", 2, "c", "d"], [""] * 4),
+        (None, [""] * 4),
+    ],
 )
 def test_an_ill_formed_reply_never_shifts_or_loses_a_row(spark, reply, expected):
     teacher = FunctionTeacher(lambda instructions, system_prompt: reply)
@@ -62,7 +71,10 @@ def test_an_ill_formed_reply_never_shifts_or_loses_a_row(spark, reply, expected)
 
 def test_each_batch_goes_to_its_own_model_with_its_own_prompt(spark):
     requests = _requests(spark, 8).withColumns(
-        {"teacher_model": F.expr("concat('m', batch_no)"), "preamble": chat_messages(F.lit("Q"), F.lit("A"), F.expr("concat('s', batch_no)"))}
+        {
+            "teacher_model": F.expr("concat('m', batch_no)"),
+            "preamble": chat_messages(F.lit("Q"), F.lit("A"), F.expr("concat('s', batch_no)")),
+        }
     )
 
     def open_teacher(model):
@@ -89,13 +101,23 @@ class _Endpoint:
 def test_the_remote_request_holds_the_conversation_and_the_settings():
     endpoint, system = _Endpoint([200]), {"role": "system", "content": "Be brief."}
     assert endpoint.ask(Prompt([system])) == ["Hello"]
-    body = {"model": "big", "messages": [system, {"role": "user", "content": "Why so?"}], "temperature": 1.0, "max_tokens": 512, "top_k": 3}
+    body = {
+        "model": "big",
+        "messages": [system, {"role": "user", "content": "Why so?"}],
+        "temperature": 1.0,
+        "max_tokens": 512,
+        "top_k": 3,
+    }
     assert endpoint.requests == [("https://teacher.invalid/v1/chat/completions", "Bearer made-up", body)]
 
 
 @pytest.mark.parametrize(
     ("statuses", "content", "answer", "waits"),
-    [([429, 429, 200], "Hello", "Hello", [1, 2]), ([None, 500, 200], None, "", [1, 1]), ([500, 429, 429], "Hello", "", [1, 2, 4])],
+    [
+        ([429, 429, 200], "Hello", "Hello", [1, 2]),
+        ([None, 500, 200], None, "", [1, 1]),
+        ([500, 429, 429], "Hello", "", [1, 2, 4]),
+    ],
 )
 def test_the_remote_teacher_retries_with_back_off(statuses, content, answer, waits):
     endpoint = _Endpoint(statuses, content)

@@ -12,7 +12,9 @@ from tests import by_hand
 
 
 def _evaluate(spark, texts, *expressions):
-    return [tuple(row) for row in few_rows(spark, [(value,) for value in texts], "t string").select(*expressions).collect()]
+    return [
+        tuple(row) for row in few_rows(spark, [(value,) for value in texts], "t string").select(*expressions).collect()
+    ]
 
 
 def test_white_space_is_what_python_calls_white_space():
@@ -20,10 +22,18 @@ def test_white_space_is_what_python_calls_white_space():
 
 
 def test_words_stripping_and_case_follow_python(spark):
-    alphabet = [*text.WHITE_SPACE, *"\x00\x7f#aB.ẞßİ🙂か", "ΣΑΣ ", "\N{ZERO WIDTH SPACE}", "\N{MONGOLIAN VOWEL SEPARATOR}"]
+    alphabet = [
+        *text.WHITE_SPACE,
+        *"\x00\x7f#aB.ẞßİ🙂か",
+        "ΣΑΣ ",
+        "\N{ZERO WIDTH SPACE}",
+        "\N{MONGOLIAN VOWEL SEPARATOR}",
+    ]
     dice = random.Random(1)
     texts = ["", *alphabet, *("".join(dice.choices(alphabet, k=dice.randrange(12))) for _ in range(1000))]
-    results = _evaluate(spark, texts, text.words("t"), text.word_count("t"), text.has_words("t"), text.strip("t"), text.canonical("t"))
+    results = _evaluate(
+        spark, texts, text.words("t"), text.word_count("t"), text.has_words("t"), text.strip("t"), text.canonical("t")
+    )
     assert results == [(t.split(), len(t.split()), bool(t.split()), t.strip(), t.strip().lower()) for t in texts]
 
 
@@ -34,7 +44,12 @@ def test_a_null_text_counts_as_empty(spark):
 
 @pytest.mark.parametrize(
     ("first", "second", "equal"),
-    [(" Same Text\n", "same text", True), ("a b", "a  b", False), ("straße", "strasse", False), ("é", "e\N{COMBINING ACUTE ACCENT}", False)],
+    [
+        (" Same Text\n", "same text", True),
+        ("a b", "a  b", False),
+        ("straße", "strasse", False),
+        ("é", "e\N{COMBINING ACUTE ACCENT}", False),
+    ],
 )
 def test_fingerprints_ignore_only_case_and_outer_white_space(spark, first, second, equal):
     one, other = _evaluate(spark, [first, second], text.fingerprint("t"))
@@ -53,7 +68,11 @@ def test_refusals_match_as_a_plain_search_for_the_patterns_does(spark):
 
     def garbled(phrase):
         letters = (dice.choice(lookalikes.get(c, c.upper())) if dice.random() < 0.2 else c for c in phrase)
-        return dice.choice(["", "H", "🙂", "i a", "so "]) + "".join(letters)[: dice.choice([None, None, -1])] + dice.choice(["", "de"])
+        return (
+            dice.choice(["", "H", "🙂", "i a", "so "])
+            + "".join(letters)[: dice.choice([None, None, -1])]
+            + dice.choice(["", "de"])
+        )
 
     texts = phrases + [garbled(phrase) for phrase in phrases * 50]
     expected = [(by_hand.refuses(value),) for value in texts]
