@@ -12,6 +12,7 @@ from pairmill.functions.draws import draw
 from pairmill.functions.text import has_words, strip
 from pairmill.operators.barrier import computed_once
 from pairmill.operators.numbering import first_rows
+from pairmill.operators.skew import lookup_join
 from pairmill.session import checkpoint, few_rows
 from pairmill.settings import RANDOM_SEED
 
@@ -93,18 +94,18 @@ def choose(examples: DataFrame, experiments: DataFrame, most: int, random_seed:
     """Draw ``max_examples`` of its ``examples_file`` for each experiment, numbered by ``example_no``.
 
     A file with no more examples than that gives all of them, in line order. ``most`` is the highest
-    ``max_examples``: each file is cut down to that many draws before anything is shuffled or joined.
+    ``max_examples``: each experiment's draws are cut down to that many before they are shuffled.
     """
-    lots = examples.withColumn("lot", draw("examples", random_seed, "line_id"))
-    drawn = first_rows(lots, most, "draw_no", by=["file_path"], order=["lot", "line_id"])
-    sizes = examples.groupBy("file_path").agg(F.count("*").alias("available"))
     wishes = experiments.selectExpr("experiment_id", "examples_file as file_path", "max_examples")
+    lots = lookup_join(examples, wishes, ["file_path"], spread_by=["line_id"])
+    lots = lots.withColumn("lot", draw("examples", random_seed, "experiment_id", "line_id"))
+    sizes = examples.groupBy("file_path").agg(F.count("*").alias("available"))
     place = F.expr("if(available <= max_examples, line_no, draw_no)")
     example_no = F.row_number().over(Window.partitionBy("experiment_id").orderBy(place, "line_id"))
     return (
-        drawn.join(sizes, "file_path")
-        .join(wishes, "file_path")
+        first_rows(lots, most, "draw_no", by=["experiment_id"], order=["lot", "line_id"])
         .where("draw_no <= max_examples")
+        .join(sizes, "file_path")
         .select("experiment_id", example_no.alias("example_no"), "available", "line_id", *_KEYS)
     )
 

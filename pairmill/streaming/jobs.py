@@ -6,6 +6,7 @@ is. Their state therefore holds an id for every row seen, and is kept in RocksDB
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ _STATE_DEFAULTS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Starting a stream touches the session's settings for a moment, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def arriving(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -83,7 +86,7 @@ class StreamJob(ABC):
         """Trigger every ``interval``, such as ``1 minute``; without one, stop when all present files are done."""
         writer = arrivals.transform(self.changes).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _unless_set(self.spark, _STATE_DEFAULTS):
+        with _STARTING, _unless_set(self.spark, _STATE_DEFAULTS):
             return writer.foreachBatch(self._on_trigger).start(checkpointLocation=f"{self.folder.path}/_stream")
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # No result may depend on the time zone, so the tests use one with summer time.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", conf)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from pairmill.errors import ExamplesError, NoSeedsError, SettingsError
 from pairmill.operators.embedding import WordHashEmbedder
@@ -118,6 +119,22 @@ def test_the_teacher_is_asked_once_per_request_and_deduplication_stays_within_a_
     assert tuples(job.store.pairs(), "batch_id", "pair_id") == [(1, 1), (2, 5), (3, 9)]
 
 
+def test_a_task_that_is_lost_midway_neither_loses_nor_doubles_a_pair(spark, tmp_path):
+    def dying_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+
+    def answerer(requests):
+        answered = _echo()(requests)
+        return answered.mapInArrow(dying_once, answered.schema)
+
+    store = PairStore(spark, str(tmp_path))
+    assert generate(PLAIN, _seeds(spark, 60), GenerationJob(store, answerer)).tally == {"stored": 60}
+    assert tuples(store.pairs(), "source_seed") == tuples(_seeds(spark, 60), "seed")
+
+
 def test_experiments_that_cannot_run_are_reported_and_the_others_get_their_own_prompts(spark, tmp_path, caplog):
     stated = few_rows(
         spark,
