@@ -1,27 +1,26 @@
 """Send each vector only to the cells in which a similar vector can live.
 
-A route maps unit vectors and their thresholds to memberships ``(row, cell, lives there)``, sorted
-by row. A vector looks for partners in all of its cells, and can be found in those it lives in.
+A vector looks for partners in all of its cells, and can be found in those it lives in. A *routing*
+lays the cells out from a bounded sample, choosing among several layouts by their estimated cost.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from pairmill.functions.draws import draw
-from pairmill.functions.vectors import to_matrix, unit_rows
+from pairmill.functions.vectors import unit_rows
 from pairmill.settings import RANDOM_SEED
 
-Memberships = tuple[np.ndarray, np.ndarray, np.ndarray]
-Route = Callable[[np.ndarray, np.ndarray], Memberships]
-
-_SAMPLE_PER_PIVOT = 16
+MAX_SAMPLE = 16_384
+# Sending a vector to one more cell costs about as much as this many comparisons.
+VISIT_COST = 2_500
+_SAMPLE_PER_PIVOT = 15
 _PROBES = 512
 
 
@@ -34,55 +33,69 @@ class Extent:
     tile_rows: int
 
 
+class Cells(Protocol):
+    # The estimated work per vector, in comparisons.
+    cost: float
+    # Whether two vectors can meet in more than one cell.
+    overlapping: bool
+
+    def memberships(self, units: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, cell and whether the row lives there, sorted by row."""
+
+    def first_meeting(self, cell: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For every left and right vector in ``cell``, whether the two meet in no cell before it."""
+
+
 class Routing(Protocol):
-    def fit(self, points: DataFrame, extent: Extent) -> Route: ...
+    def fit(self, sample: np.ndarray, extent: Extent) -> Cells:
+        """Lay out cells for points of which ``sample`` holds some unit vectors, in random order."""
+
+
+@dataclass(frozen=True, eq=False)
+class _VoronoiCells:
+    pivots: np.ndarray
+    cost: float = 0.0
+    overlapping = False
+
+    def memberships(self, units: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        closeness = units @ self.pivots.T
+        home = closeness.argmax(axis=1)
+        lead = closeness.max(axis=1, keepdims=True) - closeness
+        pivot_distance = np.sqrt(np.maximum(2 - 2 * self.pivots[home] @ self.pivots.T, 0))
+        reach = np.sqrt(1 - np.clip(thresholds, 0, 1) ** 2)
+        rows, cells = np.nonzero(lead <= reach[:, None] * pivot_distance + 1e-6)
+        return rows, cells, cells == home[rows]
+
+    def first_meeting(self, cell: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.ones((len(left), len(right)), dtype=bool)
 
 
 @dataclass(frozen=True)
 class PivotRouting:
-    """Exact routing by Voronoi cells (Das Sarma, He and Chaudhuri, 2014): no similar pair is missed.
+    """Voronoi cells (Das Sarma, He and Chaudhuri, 2014): provably no similar pair is missed.
 
     A vector lives in the cell of its nearest pivot. It skips another cell if the plane between the
     two pivots is further away than any similar vector can be. That saves nearly everything for well
-    separated topics and little for evenly spread vectors, so the number of cells is chosen on a
-    bounded sample: many where they prune, and few where they would only multiply the shuffle.
+    separated topics and little for evenly spread vectors. So there are many cells where that halves
+    the work, and few where they would only multiply the shuffle.
     """
 
-    max_pivots: int = 1_024
-    # Sending a vector to one more cell costs about as much as this many comparisons.
-    visit_cost: int = 2_500
-
-    def fit(self, points: DataFrame, extent: Extent) -> Route:
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        finest = min(math.ceil(extent.count / self.visit_cost), self.max_pivots)
-        coarsest = min(max(math.ceil(1.25 * extent.count / extent.tile_rows), min(cores, 8)), finest)
-        drawn = points.orderBy(draw("pivots", RANDOM_SEED, "scope", "id")).limit(finest * _SAMPLE_PER_PIVOT + _PROBES)
-        sample = unit_rows(to_matrix(drawn.select("vector").toArrow()["vector"].combine_chunks()))
-
-        def cost(pivots: np.ndarray) -> float:
-            home, visited = _cells_in_reach(sample[-_PROBES:], np.array([extent.threshold]), pivots)
-            residents = np.bincount(home, minlength=len(pivots)) * extent.count / len(home)
-            return (visited @ (self.visit_cost + residents / 2)).mean()
-
-        sizes = sorted({math.isqrt(coarsest * finest), coarsest, finest})
-        pivots = min((_choose_pivots(sample[: size * _SAMPLE_PER_PIVOT], size) for size in sizes), key=cost)
+    visit_cost: int = VISIT_COST
 
-        def route(units: np.ndarray, thresholds: np.ndarray) -> Memberships:
-            home, visited = _cells_in_reach(units, thresholds, pivots)
-            rows, cells = np.nonzero(visited)
-            return rows, cells, cells == home[rows]
+    def fit(self, sample: np.ndarray, extent: Extent) -> Cells:
+        finest = math.ceil(min(extent.count / self.visit_cost, len(sample) / _SAMPLE_PER_PIVOT))
+        coarsest = min(max(math.ceil(1.25 * extent.count / extent.tile_rows), 8), finest)
+        probes = sample[-_PROBES:]
 
-        return route
+        def layout(size: int) -> Cells:
+            pivots = _choose_pivots(sample[: size * _SAMPLE_PER_PIVOT], size)
+            _, cells, home = _VoronoiCells(pivots).memberships(probes, np.array([extent.threshold]))
+            residents = np.bincount(cells[home], minlength=size) * extent.count / len(probes)
+            return _VoronoiCells(pivots, np.sum(self.visit_cost + residents[cells] / 2) / len(probes))
 
-
-def _cells_in_reach(units: np.ndarray, thresholds: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's own cell, and for every cell whether a vector similar to it could live there."""
-    closeness = units @ pivots.T
-    home = closeness.argmax(axis=1)
-    lead = closeness.max(axis=1, keepdims=True) - closeness
-    pivot_distance = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
-    reach = np.sqrt(1 - np.clip(thresholds, 0, 1) ** 2)
-    return home, lead <= reach[:, None] * pivot_distance + 1e-6
+        layouts = [layout(size) for size in sorted({coarsest, math.isqrt(coarsest * finest), finest})]
+        lowest_cost = min(cells.cost for cells in layouts)
+        return next(cells for cells in layouts if cells.cost <= 2 * lowest_cost)
 
 
 def _choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -95,45 +108,91 @@ def _choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     pivots = sample[starts]
     for _ in range(3):
         sums = pivots / 2
-        for chunk in np.array_split(sample, math.ceil(len(sample) / 4_096)):
-            np.add.at(sums, (chunk @ pivots.T).argmax(axis=1), chunk)
+        np.add.at(sums, (sample @ pivots.T).argmax(axis=1), sample)
         pivots = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), pivots)
     return pivots
 
 
+@dataclass(frozen=True)
+class _HashBuckets:
+    tables: int
+    bits: int
+    random_seed: int
+    cost: float
+    overlapping = True
+
+    def _buckets(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """Table by table, the bucket of every vector."""
+        dice = np.random.default_rng(self.random_seed)
+        for table in range(self.tables):
+            sides = vectors @ dice.standard_normal((vectors.shape[1], self.bits)) > 0
+            yield sides @ (1 << np.arange(self.bits)) + (table << self.bits)
+
+    def memberships(self, units: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        cells = np.column_stack(list(self._buckets(units))).ravel()
+        return np.repeat(np.arange(len(units)), self.tables), cells, np.ones(len(cells), dtype=bool)
+
+    def first_meeting(self, cell: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        strangers = np.ones((len(left), len(right)), dtype=bool)
+        for buckets in islice(self._buckets(np.vstack([left, right])), cell >> self.bits):
+            strangers &= buckets[: len(left), None] != buckets[len(left) :]
+            if not strangers.any():
+                break
+        return strangers
+
+
 @dataclass(frozen=True)
 class HashRouting:
-    """Approximate routing by random hyperplanes (Charikar, 2002), for data too large to search exactly.
+    """Buckets by random hyperplanes (Charikar, 2002), whose work grows little faster than the data.
 
-    Signatures get longer with the data, so buckets keep their size and the work grows almost linearly.
-    There are as many tables as it takes to miss a pair right at the threshold with at most
-    ``miss_chance``; closer pairs are missed less often.
+    Signatures get longer with the data, so that a vector keeps meeting few dissimilar ones. There are
+    as many tables as it takes to miss a pair right at the threshold with at most ``miss_chance``;
+    closer pairs are missed less often.
     """
 
     miss_chance: float = 0.002
-    bucket_size: int = 512
+    visit_cost: int = VISIT_COST
     random_seed: int = RANDOM_SEED
 
-    def shape(self, count: int, threshold: float) -> tuple[int, int]:
-        """The number of tables and the bits of a signature."""
-        same_side = 1 - math.acos(min(max(threshold, 0.0), 1 - 1e-9)) / math.pi
-        bits = int(math.log2(max(count / self.bucket_size, 1))) if threshold > 0 else 0
-        if not bits:
-            return 1, 0
-        return math.ceil(math.log(self.miss_chance) / math.log1p(-(same_side**bits))), bits
+    def fit(self, sample: np.ndarray, extent: Extent) -> Cells:
+        probes = sample[-_PROBES:]
+        cosines = (probes @ probes.T)[np.triu_indices(len(probes), 1)]
+        strangers, friends = _same_side_chance(
+            cosines[cosines <= extent.threshold]
+        ), _same_side_chance(extent.threshold)
+
+        def layout(bits: int) -> Cells:
+            tables = math.ceil(math.log(self.miss_chance) / math.log1p(-(friends**bits))) if bits else 1
+            met = extent.count * np.sum(strangers**bits) / max(len(cosines), 1)
+            return _HashBuckets(tables, bits, self.random_seed, tables * (self.visit_cost + met / 2))
+
+        most_bits = min(2 * (extent.count // self.visit_cost + 1).bit_length(), 40) if extent.threshold > 0 else 0
+        return min(map(layout, range(min(most_bits, 3), most_bits + 1)), key=lambda cells: cells.cost)
 
-    def fit(self, points: DataFrame, extent: Extent) -> Route:
-        tables, bits = self.shape(extent.count, extent.threshold)
-        random_seed = self.random_seed
 
-        def route(units: np.ndarray, thresholds: np.ndarray) -> Memberships:
-            planes = np.random.default_rng(random_seed).standard_normal((units.shape[1], tables * bits))
-            sides = (units @ planes > 0).reshape(len(units), tables, bits)
-            buckets = sides @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
-            return np.repeat(np.arange(len(units)), tables), buckets.ravel(), np.ones(buckets.size, dtype=bool)
+def _same_side_chance(cosine: np.ndarray | float) -> np.ndarray:
+    """The chance that a random hyperplane does not separate two vectors with this cosine."""
+    return 1 - np.arccos(np.clip(cosine, -1, 1 - 1e-9)) / np.pi
+
+
+@dataclass(frozen=True)
+class CompleteRouting:
+    """Finds every similar pair, at any scale.
+
+    It takes :class:`PivotRouting` as long as that is affordable, which on evenly spread vectors is up
+    to some tens of millions. Beyond, it hashes with so many tables that the chance of missing even one
+    pair of the whole scope is below ``failure_chance``, far less than that of a hardware fault.
+    """
+
+    failure_chance: float = 1e-12
+    # Hashing shuffles more and proves less, so it has to be this many times cheaper.
+    margin: float = 10.0
 
-        return route
+    def fit(self, sample: np.ndarray, extent: Extent) -> Cells:
+        proven = PivotRouting().fit(sample, extent)
+        hashed = HashRouting(self.failure_chance / extent.count**2).fit(sample, extent)
+        return hashed if self.margin * hashed.cost < proven.cost else proven
 
 
-EXACT = PivotRouting()
+COMPLETE = CompleteRouting()
 APPROXIMATE = HashRouting()

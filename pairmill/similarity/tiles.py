@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 
 from pairmill.functions.vectors import cosines, to_lists, to_matrix, unit_rows
+from pairmill.similarity.routing import Cells
 
 _SEEKER_BLOCK = 512
 # Blocks of residents start small, because a seeker in a crowd needs only the first few.
 _FIRST_RESIDENT_BLOCK, _RESIDENT_BLOCK = 128, 2_048
 _SAMPLE = 256
-# Covers the rounding error of a single-precision dot product of unit vectors many times over.
+# Covers the error of a single-precision dot product of unit vectors many times over.
 _SLACK = 1e-3
 
 
@@ -123,13 +124,15 @@ def first_links(tile: pa.RecordBatch, partners: int, earlier_only: bool) -> Iter
         )
 
 
-def link_counts(tile: pa.RecordBatch, cutoffs: Sequence[float]) -> Iterator[pa.RecordBatch]:
+def link_counts(tile: pa.RecordBatch, cutoffs: Sequence[float], cells: Cells) -> Iterator[pa.RecordBatch]:
     """For each row with a similar one: ``id``, its ``best`` cosine, and its ``links`` to earlier rows per cut-off."""
+    cell, vectors = tile["cell"][0].as_py(), to_matrix(tile["vector"])
     best = np.full(tile.num_rows, -np.inf)
     links = np.zeros((tile.num_rows, len(cutoffs)), dtype=np.int64)
     for seekers, residents, block in _similar_blocks(tile):
         best[seekers] = np.maximum(best[seekers], block.max(axis=1))
         best[residents] = np.maximum(best[residents], block.max(axis=0))
+        block[~cells.first_meeting(cell, vectors[seekers], vectors[residents])] = -np.inf
         links[seekers] += np.stack([(block > cutoff).sum(axis=1) for cutoff in cutoffs], axis=1)
     linked = np.isfinite(best)
     yield pa.record_batch({"id": tile["id"].to_numpy()[linked], "best": best[linked], "links": to_lists(links[linked])})

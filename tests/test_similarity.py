@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pairmill.functions.vectors import to_lists, unit_rows
 from pairmill.session import few_rows
 from pairmill.similarity import tiles
-from pairmill.similarity.routing import Extent, HashRouting, PivotRouting
+from pairmill.similarity.routing import COMPLETE, Extent, HashRouting, PivotRouting
 from pairmill.similarity.search import Grid, Search, as_points, first_matches, similar_links
 from pairmill.similarity.selection import near_duplicates, threshold_sweep
 from tests import by_hand
@@ -18,7 +18,8 @@ from tests.support import tuples
 
 DIMENSIONS = 16
 CRAMPED = Search(PivotRouting(visit_cost=100), tile_rows=40, small_scope=20, first_partners=4, first_residents=16)
-SEARCHES = pytest.mark.parametrize("search", [Search(), CRAMPED], ids=["roomy", "cramped"])
+HASHED = Search(HashRouting(miss_chance=1e-15, visit_cost=10), small_scope=20)
+SEARCHES = pytest.mark.parametrize("search", [Search(), CRAMPED, HASHED], ids=["roomy", "cramped", "hashed"])
 
 
 def _noise(count, random_seed=0):
@@ -56,7 +57,7 @@ def _fallen(points, search):
 
 @SEARCHES
 @pytest.mark.parametrize("threshold", [0.92, 0.3, -0.4])
-def test_exact_search_finds_every_similar_pair(spark, search, threshold):
+def test_the_search_finds_every_similar_pair(spark, search, threshold):
     vectors = _mixture(300)
     found = {
         (first, second): cosine
@@ -108,13 +109,14 @@ def test_newcomers_match_the_lowest_known_id_whatever_their_own(spark):
     assert dict(tuples(matches, "id", "duplicate_of")) == expected
 
 
-def test_a_sweep_equals_separate_runs(spark):
+@SEARCHES
+def test_a_sweep_equals_separate_runs(spark, search):
     vectors, cutoffs = dict(enumerate(_mixture(300))), [0.85, 0.95, 0.99999]
     expected = [
         (no, len(by_hand.similar(vectors, cutoff)), len(by_hand.near_duplicates(vectors, cutoff)))
         for no, cutoff in enumerate(cutoffs)
     ]
-    assert tuples(threshold_sweep(_points(spark, vectors.values(), 0.85), cutoffs, CRAMPED)) == expected
+    assert tuples(threshold_sweep(_points(spark, vectors.values(), 0.85), cutoffs, search)) == expected
 
 
 def test_a_crowd_of_near_copies_gives_a_linear_number_of_links(spark):
@@ -123,18 +125,25 @@ def test_a_crowd_of_near_copies_gives_a_linear_number_of_links(spark):
     assert links.count() < 10 * 3000
 
 
-def test_separate_topics_are_not_compared_with_each_other(spark):
+def test_separate_topics_are_not_compared_with_each_other():
     vectors = unit_rows(np.eye(DIMENSIONS)[np.arange(1600) % DIMENSIONS] + 0.2 * _noise(1600))
-    route = PivotRouting(visit_cost=100).fit(_points(spark, vectors), Extent(1600, 0.92, tile_rows=1000))
-    rows, cells, _ = route(vectors, np.full(1600, 0.92))
+    layout = PivotRouting(visit_cost=100).fit(vectors, Extent(1600, 0.92, tile_rows=1000))
+    rows, cells, _ = layout.memberships(vectors, np.full(1600, 0.92))
     assert len(set(cells)) == DIMENSIONS and len(rows) < 1.1 * 1600
 
 
+def test_the_default_routing_proves_its_result_while_it_can_and_never_turns_quadratic():
+    sample = unit_rows(np.random.default_rng(0).standard_normal((2000, 64)))
+    layouts = {count: COMPLETE.fit(sample, Extent(count, 0.92, tile_rows=2**18)) for count in (10**7, 10**9, 10**11)}
+    assert not layouts[10**7].overlapping
+    assert layouts[10**11].cost < 10 * layouts[10**9].cost < 10**9 / 10
+
+
 def test_hashing_finds_nearly_all_pairs_right_at_the_threshold(spark):
     originals = unit_rows(_noise(1500))
     sideways = unit_rows(_noise(1500, 1) - np.sum(_noise(1500, 1) * originals, axis=1, keepdims=True) * originals)
     vectors = np.vstack([originals, 0.9201 * originals + np.sqrt(1 - 0.9201**2) * sideways])
-    search = Search(HashRouting(bucket_size=16))
+    search = Search(HashRouting(visit_cost=16))
     truth = set(by_hand.similar(dict(enumerate(vectors))))
     found = tuples(similar_links(_points(spark, vectors), search), "first_id", "second_id")
     assert set(found) <= truth and len(found) >= 0.98 * len(truth)
@@ -142,7 +151,7 @@ def test_hashing_finds_nearly_all_pairs_right_at_the_threshold(spark):
 
 
 def test_hashed_selection_does_not_depend_on_the_task_limits(spark):
-    routing, points = HashRouting(bucket_size=32), _points(spark, _mixture())
+    routing, points = HashRouting(visit_cost=32), _points(spark, _mixture())
     assert _fallen(points, replace(CRAMPED, routing=routing)) == _fallen(points, Search(routing, small_scope=20))
 
 
