@@ -108,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
 
     parser = argparse.ArgumentParser(prog="pairmill", description="Build instruction-tuning datasets on Spark.")
+    parser.add_argument("--spark-log", default="ERROR", choices=["ERROR", "WARN", "INFO"], help="Spark's own log level")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, action, parents: list[argparse.ArgumentParser], summary: str) -> argparse.ArgumentParser:
@@ -133,7 +134,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.action(spark or build_session(), options)
+        options.action(spark or build_session(conf={"spark.log.level": options.spark_log}), options)
     except PairmillError as error:
         log.error("%s", error)
         return 1

@@ -29,6 +29,7 @@ SESSION_DEFAULTS = {
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Below this range spreading costs more than it saves; above it Spark makes enough partitions itself.
 _FEW_ROWS_PER_CORE = range(250, 25_000)
 
@@ -36,7 +37,10 @@ _FEW_ROWS_PER_CORE = range(250, 25_000)
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``conf`` overrides them."""
     builder = SparkSession.builder.appName("pairmill").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -107,7 +111,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy with work that is costly per row rather than per byte."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def spread_if_few(rows: DataFrame, count: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Output folders that change all at once, or not at all.
 
-Every write goes to a fresh subfolder, ``commit=<number>-<add|new>-<label>``, and counts once Spark
+Every write goes to a fresh subfolder, ``commit=<number>-<add|new>[-<label>]``, and counts once Spark
 has put its ``_SUCCESS`` marker there. An ``add`` commit extends the data and a ``new`` commit stands
 in for all earlier ones. Nothing is renamed, overwritten or deleted, so a crash cannot damage what was
 there, also on object stores. A folder has one writer at a time.
@@ -20,7 +20,7 @@ from pairmill.errors import SettingsError
 from pairmill.session import no_rows
 from pairmill.sources.files import exists, names_descending, verbatim
 
-_COMMIT_NAME = re.compile(r"commit=(\d+)-(add|new)-([\w.-]*)", re.ASCII)
+_COMMIT_NAME = re.compile(r"commit=(\d+)-(add|new)(?:-([\w.-]+))?", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class CommitFolder:
     def _begun(self, pattern: str = "commit=*") -> Iterator[Commit]:
         """The commits that were started, finished or not, newest first."""
         for name in filter(None, map(_COMMIT_NAME.fullmatch, names_descending(self.spark, self.path, pattern))):
-            yield Commit(f"{self.path}/{name[0]}", int(name[1]), name[2] == "new", name[3])
+            yield Commit(f"{self.path}/{name[0]}", int(name[1]), name[2] == "new", name[3] or "")
 
     def _is_finished(self, commit: Commit) -> bool:
         return exists(self.spark, f"{commit.path}/_SUCCESS")
@@ -71,7 +71,7 @@ class CommitFolder:
 
     def commit(self, writer: DataFrameWriter, label: str = "", *, replaces: bool = False) -> str:
         """Run a prepared write into the next subfolder, and return that subfolder."""
-        name = f"commit={self.next_number():010d}-{'new' if replaces else 'add'}-{label}"
+        name = f"commit={self.next_number():010d}-{'new' if replaces else 'add'}" + (label and f"-{label}")
         if not _COMMIT_NAME.fullmatch(name):
             raise SettingsError(f"The label {label!r} may only hold letters, digits, '_', '.' and '-'.")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self.path}/{name}")
