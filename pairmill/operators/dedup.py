@@ -15,7 +15,8 @@ from pairmill.operators.quality import DEFAULT_RULES, KEPT, REJECTIONS, QualityR
 from pairmill.reporting import log
 from pairmill.session import checkpoint, counted_checkpoint
 from pairmill.settings import DEFAULTS, check_dedup_strategy
-from pairmill.similarity.search import DEFAULT_SEARCH, Search, as_points, scope_of
+from pairmill.similarity.grid import DEFAULT_SEARCH, Search
+from pairmill.similarity.points import as_points, scope_of
 from pairmill.similarity.selection import near_duplicates
 
 EXACT_DUPLICATE, NEAR_DUPLICATE = "exact_duplicate", "near_duplicate"

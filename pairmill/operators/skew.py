@@ -11,6 +11,8 @@ from pairmill.session import broadcast_limit, estimated_bytes, measured_checkpoi
 
 SALT = "_salt"
 _SALTS_PER_TASK = 4
+# Spark estimates sizes from compressed files; in memory a table can be this many times larger.
+_COMPRESSION_ALLOWANCE = 16
 
 
 def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -42,17 +44,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
-    The table is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``, by Spark's own
-    estimate or else by measuring it. A larger one gets a salted join, because adaptive skew handling
-    does not apply to a join whose other side is an aggregate.
+    The table is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``. Unless its files
+    are far below that, it is checkpointed here and now to measure it. A larger one gets a salted join,
+    because adaptive skew handling does not apply to a join whose other side is an aggregate.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``spread_by`` names columns of
     ``rows`` that vary within a key.
     """
     limit = broadcast_limit(rows.sparkSession)
-    if estimated_bytes(table) <= limit:
+    if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
         return rows.join(table, list(on), how)
     table, size = measured_checkpoint(table, bytes=F.zeroifnull(F.sum(_row_bytes(table))))
     if size["bytes"] <= limit:
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how, spread_by)
+    return salted_join(rows, table.hint("merge"), on, how, spread_by)

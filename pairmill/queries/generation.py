@@ -15,7 +15,7 @@ from pairmill.operators.embedding import VectorColumn
 from pairmill.operators.quality import KEPT
 from pairmill.operators.seeds import require_seeds
 from pairmill.plans import generation
-from pairmill.plans.generation import GenerationJob
+from pairmill.plans.generation import ONE_COMMIT, GenerationJob
 from pairmill.plans.planning import plan_experiment
 from pairmill.plans.preparation import generate_and_prepare
 from pairmill.queries.inputs import all_seeds, answer_vectors, experiment_set, working_store
@@ -36,7 +36,7 @@ _RUNS_PER_RANKING = 16
 
 def _replaying_job(spark: SparkSession, folder: str) -> GenerationJob:
     answerer = replaying(logged_takes(read_table(spark, folder, "raw_pairs"), PLAIN.samples_per_seed))
-    return GenerationJob(working_store(spark, folder, as_one_file=True), answerer)
+    return GenerationJob(working_store(spark, folder, as_one_file=True), answerer, batches_per_commit=ONE_COMMIT)
 
 
 def _generated(store: PairStore) -> DataFrame:
@@ -88,9 +88,8 @@ def generate_until_done(spark: SparkSession, folder: str) -> DataFrame:
 
     def job_for(run_no: int) -> GenerationJob:
         takes = takes_for(math.ceil(run_no / _RUNS_PER_RANKING) * _RUNS_PER_RANKING)
-        return GenerationJob(
-            store, replaying(takes.where(F.col("take_no") <= run_no * samples), (run_no - 1) * samples)
-        )
+        answerer = replaying(takes.where(F.col("take_no") <= run_no * samples), skip=(run_no - 1) * samples)
+        return GenerationJob(store, answerer, batches_per_commit=ONE_COMMIT)
 
     reports = generation.generate_until_done(PLAIN, all_seeds(spark, folder), job_for)
     stored = store.appended().selectExpr("source_seed as seed", "int(substring_index(run_id, '-', -1)) as run_no")
@@ -106,7 +105,8 @@ def generate_experiments(spark: SparkSession, folder: str) -> DataFrame:
     experiments = experiment_set(spark, folder).overriding(augment=False)
     takes = logged_takes(read_table(spark, folder, "raw_pairs"), experiments.highest("samples_per_seed"))
     answerer = replaying(answer_vectors(spark, folder).attach(takes))
-    job = GenerationJob(working_store(spark, folder), answerer, VectorColumn(EMBEDDING_DIMENSIONS))
+    store, embedder = working_store(spark, folder), VectorColumn(EMBEDDING_DIMENSIONS)
+    job = GenerationJob(store, answerer, embedder, batches_per_commit=ONE_COMMIT)
     generation.generate_all(experiments, job)
     stored = _generated(job.store)
     return stored.select(

@@ -13,8 +13,10 @@ from pairmill.plans.curation import configured_fates, curate, curate_exactly, pa
 from pairmill.queries.inputs import answer_log, answer_vectors
 from pairmill.session import checkpoint, counted_checkpoint, scratch_path
 from pairmill.settings import DEFAULTS
+from pairmill.similarity.grid import DEFAULT_SEARCH, Search
+from pairmill.similarity.points import as_points
 from pairmill.similarity.routing import APPROXIMATE
-from pairmill.similarity.search import DEFAULT_SEARCH, Search, as_points, similar_links
+from pairmill.similarity.search import similar_links
 from pairmill.similarity.selection import threshold_sweep
 from pairmill.sources.commits import publish
 from pairmill.sources.store import PAIR_COLUMNS

@@ -1,6 +1,10 @@
 """Cosine similarity search and semantic deduplication.
 
-``routing`` says which cells a vector lives in and which it has to look into, ``search`` turns cells
-into tiles of bounded size, ``tiles`` compares the vectors of one tile, and ``selection`` decides in
-order which vectors stay.
+- ``points`` turns rows into *points*. Two points are similar if they share a scope and their cosine,
+  in double precision, is strictly above the threshold.
+- ``routing`` lays out *cells*. A point is a *resident* of the cells it lives in, and a *seeker* in
+  all cells where a similar point might live.
+- ``grid`` shuffles the points to their cells, and cuts a crowded cell into *tiles* of bounded size.
+- ``tiles`` compares the seekers of one tile with its residents.
+- ``search`` lists, matches or counts similar points, and ``selection`` decides in order which stay.
 """

@@ -26,12 +26,22 @@ _PROBES = 512
 
 @dataclass(frozen=True)
 class Extent:
-    """What a search is sized by: the points in the largest scope, their lowest threshold, and the rows of a tile."""
+    """What a search is sized by: the points of the largest scope, the lowest threshold, and the rows of a tile."""
 
-    count: int
+    residents: int
+    seekers: int
     threshold: float
     tile_rows: int
 
+    @property
+    def count(self) -> int:
+        return max(self.residents, self.seekers)
+
+    @property
+    def comparisons(self) -> float:
+        """The comparisons per point if nothing could be ruled out."""
+        return self.residents * self.seekers / (self.residents + self.seekers)
+
 
 class Cells(Protocol):
     # The estimated work per vector, in comparisons.
@@ -90,8 +100,8 @@ class PivotRouting:
         def layout(size: int) -> Cells:
             pivots = _choose_pivots(sample[: size * _SAMPLE_PER_PIVOT], size)
             _, cells, home = _VoronoiCells(pivots).memberships(probes, np.array([extent.threshold]))
-            residents = np.bincount(cells[home], minlength=size) * extent.count / len(probes)
-            return _VoronoiCells(pivots, np.sum(self.visit_cost + residents[cells] / 2) / len(probes))
+            comparisons = np.bincount(cells[home], minlength=size) / len(probes) * extent.comparisons
+            return _VoronoiCells(pivots, np.sum(self.visit_cost + comparisons[cells]) / len(probes))
 
         layouts = [layout(size) for size in sorted({coarsest, math.isqrt(coarsest * finest), finest})]
         lowest_cost = min(cells.cost for cells in layouts)
@@ -163,8 +173,8 @@ class HashRouting:
 
         def layout(bits: int) -> Cells:
             tables = math.ceil(math.log(self.miss_chance) / math.log1p(-(friends**bits))) if bits else 1
-            met = extent.count * np.sum(strangers**bits) / max(len(cosines), 1)
-            return _HashBuckets(tables, bits, self.random_seed, tables * (self.visit_cost + met / 2))
+            comparisons = extent.comparisons * np.sum(strangers**bits) / max(len(cosines), 1)
+            return _HashBuckets(tables, bits, self.random_seed, tables * (self.visit_cost + comparisons))
 
         most_bits = min(2 * (extent.count // self.visit_cost + 1).bit_length(), 40) if extent.threshold > 0 else 0
         return min(map(layout, range(min(most_bits, 3), most_bits + 1)), key=lambda cells: cells.cost)

@@ -24,7 +24,9 @@ from pairmill.operators.skew import lookup_join
 from pairmill.reporting import counts_of
 from pairmill.session import checkpoint, counted_checkpoint, measured_checkpoint, scratch_table, task_count
 from pairmill.similarity import tiles
-from pairmill.similarity.search import DEFAULT_SEARCH, Grid, Search, link_profile, map_groups, point_measures
+from pairmill.similarity.grid import DEFAULT_SEARCH, Grid, Search, map_groups
+from pairmill.similarity.points import point_measures
+from pairmill.similarity.search import link_profile
 
 # What is known about a point: it stays, it falls, it waits for a point that another task decides,
 # or it needs a wider search.
@@ -39,15 +41,15 @@ _OUTCOME_TYPE = pa.struct({"scope": pa.string(), "id": pa.int64(), "state": pa.s
 def near_duplicates(points: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """The points that fall: ``scope``, ``id``, and as ``duplicate_of`` the first similar point that stays."""
     one_scope = F.min("scope") == F.max("scope")
-    points, measures = measured_checkpoint(points, count=F.count("*"), one_scope=one_scope, **point_measures())
-    if measures["count"] <= search.small_scope:
+    points, measures = measured_checkpoint(points, one_scope=one_scope, **point_measures())
+    if measures["residents"] <= search.small_scope:
         return _decide_small_scopes(points)
     if measures.pop("one_scope"):
         return _decide_large_scopes(points, Grid.fit(search, points, **measures))
 
     sizes = points.groupBy("scope").count().where(F.col("count") > search.small_scope)
-    sizes, largest = measured_checkpoint(sizes, count=F.max("count"))
-    if largest["count"] is None:
+    sizes, largest = measured_checkpoint(sizes, residents=F.max("count"), seekers=F.max("count"))
+    if largest["residents"] is None:
         return _decide_small_scopes(points)
     sized = lookup_join(points, sizes, ["scope"], "left", spread_by=["id"])
     in_small, in_large = sized.where("count is null").drop("count"), sized.where("count is not null").drop("count")
@@ -84,17 +86,17 @@ def _decide_small_scopes(points: DataFrame) -> DataFrame:
 
 
 def _decide_large_scopes(points: DataFrame, grid: Grid) -> DataFrame:
-    partners, residents = grid.search.first_partners, grid.search.first_residents
+    partners, depth = grid.search.first_partners, grid.search.first_depth
     fallen = []
     while True:
-        outcomes, unsure = _settle(grid.earliest_links(points, partners, residents), grid.search.links_per_task)
+        outcomes, unsure = _settle(grid.earliest_links(points, partners, depth), grid.search.links_per_task)
         fallen.append(outcomes.where(F.col("state") == FALLS).drop("state"))
         if not unsure:
             return reduce(DataFrame.unionByName, fallen)
         state = F.coalesce("state", F.lit(STAYS))
         standing = points.join(outcomes, _POINT, "left").where(state != FALLS).withColumn("seeker", state == UNSURE)
         points = scratch_table(standing.select(*points.columns), "standing-points")
-        partners, residents = partners * 4, residents * 8
+        partners, depth = partners * 4, depth * 8
 
 
 def _settle(links: DataFrame, links_per_task: int) -> tuple[DataFrame, int]:

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from pairmill.functions.vectors import to_lists, unit_rows
 from pairmill.session import few_rows
 from pairmill.similarity import tiles
+from pairmill.similarity.grid import Grid, Search
+from pairmill.similarity.points import as_points
 from pairmill.similarity.routing import COMPLETE, Extent, HashRouting, PivotRouting
-from pairmill.similarity.search import Grid, Search, as_points, first_matches, similar_links
+from pairmill.similarity.search import first_matches, similar_links
 from pairmill.similarity.selection import near_duplicates, threshold_sweep
 from tests import by_hand
 from tests.support import tuples
 
 DIMENSIONS = 16
-CRAMPED = Search(PivotRouting(visit_cost=100), tile_rows=40, small_scope=20, first_partners=4, first_residents=16)
+CRAMPED = Search(PivotRouting(visit_cost=100), tile_rows=40, small_scope=20, first_partners=4, first_depth=16)
 HASHED = Search(HashRouting(miss_chance=1e-15, visit_cost=10), small_scope=20)
 SEARCHES = pytest.mark.parametrize("search", [Search(), CRAMPED, HASHED], ids=["roomy", "cramped", "hashed"])
 
@@ -121,20 +123,22 @@ def test_a_sweep_equals_separate_runs(spark, search):
 
 def test_a_crowd_of_near_copies_gives_a_linear_number_of_links(spark):
     points = _points(spark, _noise(1, 1) + 0.02 * _noise(3000))
-    links = Grid.fit(Search(), points, 3000, DIMENSIONS, 0.92).earliest_links(points, partners=32, residents=4096)
+    grid = Grid.fit(Search(), points, residents=3000, seekers=3000, dimensions=DIMENSIONS, threshold=0.92)
+    links = grid.earliest_links(points, partners=32, depth=4096)
     assert links.count() < 10 * 3000
 
 
 def test_separate_topics_are_not_compared_with_each_other():
     vectors = unit_rows(np.eye(DIMENSIONS)[np.arange(1600) % DIMENSIONS] + 0.2 * _noise(1600))
-    layout = PivotRouting(visit_cost=100).fit(vectors, Extent(1600, 0.92, tile_rows=1000))
+    layout = PivotRouting(visit_cost=100).fit(vectors, Extent(1600, 1600, 0.92, tile_rows=1000))
     rows, cells, _ = layout.memberships(vectors, np.full(1600, 0.92))
     assert len(set(cells)) == DIMENSIONS and len(rows) < 1.1 * 1600
 
 
 def test_the_default_routing_proves_its_result_while_it_can_and_never_turns_quadratic():
     sample = unit_rows(np.random.default_rng(0).standard_normal((2000, 64)))
-    layouts = {count: COMPLETE.fit(sample, Extent(count, 0.92, tile_rows=2**18)) for count in (10**7, 10**9, 10**11)}
+    layouts = {n: COMPLETE.fit(sample, Extent(n, n, 0.92, tile_rows=2**18)) for n in (10**7, 10**9, 10**11)}
+    assert not COMPLETE.fit(sample, Extent(10**11, 10**5, 0.92, tile_rows=2**18)).overlapping
     assert not layouts[10**7].overlapping
     assert layouts[10**11].cost < 10 * layouts[10**9].cost < 10**9 / 10
 
