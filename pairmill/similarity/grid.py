@@ -24,7 +24,7 @@ from pairmill.similarity.routing import COMPLETE, MAX_SAMPLE, Cells, Extent, Rou
 Kernel = Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 LINKS_SCHEMA = "scope string, id long, partner long, gap boolean"
-_CELL = ["scope", "cell"]
+_CELL = ["cell", "scope"]
 _TILE = [*_CELL, "tile"]
 _OUTPUT_ROWS = 8_192
 _TASKS_PER_CORE = 4
@@ -169,8 +169,10 @@ class Grid:
     def _run(self, members: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         # Tiles differ in cost, so once there are many, each core gets several tasks.
         tasks = task_count(members.sparkSession) * (_TASKS_PER_CORE if self._may_crowd else 1)
-        # Consecutive cells go to consecutive tasks; hashing a few large cells would leave tasks idle.
-        task = F.pmod(F.hash("scope", "tile") + F.col("cell"), F.lit(tasks)).cast("int")
+        # Hashing a few large tiles would pile some up and leave tasks idle, so they are dealt out in
+        # turn: cells one task apart, and the tiles of a cell by the golden section, which never bunches.
+        stride = int(tasks * (math.sqrt(5) - 1) / 2) | 1
+        task = F.pmod(F.hash("scope") + F.col("cell") + F.col("tile") * stride, F.lit(tasks)).cast("int")
         rows = members.select(*_TILE, "id", "threshold", "vector", "resident", "seeker")
         return map_groups(rows.repartitionById(tasks, task), _TILE, kernel, schema)
 

@@ -60,12 +60,13 @@ def _similar_blocks(
     floors = (thresholds - _SLACK).astype(np.float32)
     width = _screening_width(vectors, all_seekers, all_residents, floors.min())
 
-    def blocks(rows: np.ndarray, first: int, later: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for block in np.split(rows, range(first, len(rows), later)):
-            yield block, _shortened(vectors[block], width)
+    def blocks(rows: np.ndarray, first: int, later: int) -> list[np.ndarray]:
+        return np.split(rows, range(first, len(rows), later))
 
-    resident_blocks = list(blocks(all_residents, _FIRST_RESIDENT_BLOCK, _RESIDENT_BLOCK))
-    for seekers, short_seekers in blocks(all_seekers, _SEEKER_BLOCK, _SEEKER_BLOCK):
+    short = np.vstack([_shortened(block, width) for block in blocks(vectors, _SEEKER_BLOCK, _SEEKER_BLOCK)])
+    resident_blocks = [(rows, short[rows]) for rows in blocks(all_residents, _FIRST_RESIDENT_BLOCK, _RESIDENT_BLOCK)]
+    for seekers in blocks(all_seekers, _SEEKER_BLOCK, _SEEKER_BLOCK):
+        short_seekers = short[seekers]
         for residents, short_residents in resident_blocks:
             if looking is not None and not looking[seekers].all():
                 seekers, short_seekers = seekers[looking[seekers]], short_seekers[looking[seekers]]
