@@ -6,11 +6,17 @@ once for all of its groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+Kernel = Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
+
+# Results go back to the JVM in batches of about this size, however small the groups are.
+_RESULT_BYTES = 256 * 1024
 
 
 def _borders(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
@@ -39,3 +45,20 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
             pieces.append(batch.slice(start, end - start))
     if pieces:
         yield _joined(pieces)
+
+
+def map_groups(rows: DataFrame, keys: Sequence[str], order: str, kernel: Kernel, schema: str) -> DataFrame:
+    """Run ``kernel`` on every group, sorted by ``order``. Each group must be bounded and lie in one partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for result in (result for group in sorted_groups(batches, keys) for result in kernel(group) if result.num_rows):
+            held.append(result)
+            size += result.get_total_buffer_size()
+            if size >= _RESULT_BYTES:
+                yield _joined(held)
+                held, size = [], 0
+        if held:
+            yield _joined(held)
+
+    return rows.sortWithinPartitions(*keys, order).mapInArrow(run, schema)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,19 +13,16 @@ from pyspark.sql import functions as F
 
 from pairmill.functions.draws import draw
 from pairmill.functions.vectors import to_matrix, unit_rows
-from pairmill.operators.groups import sorted_groups
+from pairmill.operators.groups import Kernel, map_groups
 from pairmill.operators.skew import lookup_join
 from pairmill.session import checkpoint, counted_checkpoint, task_count
 from pairmill.settings import RANDOM_SEED
 from pairmill.similarity import tiles
 from pairmill.similarity.routing import COMPLETE, MAX_SAMPLE, Cells, Extent, Routing
 
-Kernel = Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
-
 LINKS_SCHEMA = "scope string, id long, partner long, gap boolean"
 _CELL = ["cell", "scope"]
 _TILE = [*_CELL, "tile"]
-_OUTPUT_ROWS = 8_192
 _TASKS_PER_CORE = 4
 # A few seconds of multiplying, and 64 MB of floats for each side of a tile.
 _LEAST_TILE_PRODUCTS, _MOST_TILE_NUMBERS = 2**36, 2**24
@@ -53,24 +49,6 @@ class Search:
 DEFAULT_SEARCH = Search()
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
-    """Run ``kernel`` on every group of two or more rows, sorted by id. ``rows`` is partitioned by group."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for group in sorted_groups(batches, keys):
-            for result in kernel(group) if group.num_rows > 1 else ():
-                held.append(result)
-                size += result.num_rows + 1
-                if size >= _OUTPUT_ROWS:
-                    yield pa.concat_batches(held)
-                    held, size = [], 0
-        if held:
-            yield pa.concat_batches(held)
-
-    return rows.sortWithinPartitions(*keys, "id").mapInArrow(run, schema)
-
-
 @dataclass(frozen=True)
 class Grid:
     """A search fitted to a set of points."""
@@ -174,7 +152,7 @@ class Grid:
         stride = int(tasks * (math.sqrt(5) - 1) / 2) | 1
         task = F.pmod(F.hash("scope") + F.col("cell") + F.col("tile") * stride, F.lit(tasks)).cast("int")
         rows = members.select(*_TILE, "id", "threshold", "vector", "resident", "seeker")
-        return map_groups(rows.repartitionById(tasks, task), _TILE, kernel, schema)
+        return map_groups(rows.repartitionById(tasks, task), _TILE, "id", kernel, schema)
 
 
 def _split_cells(members: DataFrame) -> tuple[DataFrame, DataFrame]:

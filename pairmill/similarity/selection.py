@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairmill.operators.groups import map_groups
 from pairmill.operators.skew import lookup_join
 from pairmill.reporting import counts_of
 from pairmill.session import checkpoint, counted_checkpoint, measured_checkpoint, scratch_table, task_count
 from pairmill.similarity import tiles
-from pairmill.similarity.grid import DEFAULT_SEARCH, Grid, Search, map_groups
+from pairmill.similarity.grid import DEFAULT_SEARCH, Grid, Search
 from pairmill.similarity.points import point_measures
 from pairmill.similarity.search import link_profile
 
@@ -82,7 +83,7 @@ def threshold_sweep(points: DataFrame, cutoffs: Sequence[float], search: Search
 
 def _decide_small_scopes(points: DataFrame) -> DataFrame:
     by_scope = points.repartition(task_count(points.sparkSession), "scope")
-    return map_groups(by_scope, ["scope"], tiles.duplicates_in_scope, _DUPLICATES_SCHEMA)
+    return map_groups(by_scope, ["scope"], "id", tiles.duplicates_in_scope, _DUPLICATES_SCHEMA)
 
 
 def _decide_large_scopes(points: DataFrame, grid: Grid) -> DataFrame:

@@ -52,6 +52,8 @@ def _similar_blocks(
     Blocks are screened by a cheap upper bound, and only the suspects are computed in double precision.
     Residents come in id order. The caller may clear a row in ``looking`` to end that seeker's search.
     """
+    if tile.num_rows == 1:
+        return
     thresholds, vectors = tile["threshold"].to_numpy(), to_matrix(tile["vector"])
     all_residents = np.flatnonzero(tile["resident"].to_numpy(zero_copy_only=False))
     all_seekers = np.flatnonzero(tile["seeker"].to_numpy(zero_copy_only=False))
@@ -141,6 +143,8 @@ def link_counts(tile: pa.RecordBatch, cutoffs: Sequence[float], cells: Cells) ->
 
 def duplicates_in_scope(points: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Decide a whole small scope at once: ``scope``, ``id`` and ``duplicate_of`` of the rows that fall."""
+    if points.num_rows == 1:
+        return
     vectors = to_matrix(points["vector"])
     displaced_by = np.tril(cosines(vectors, vectors) > points["threshold"].to_numpy()[:, None], k=-1)
     for row in np.flatnonzero(displaced_by.any(axis=1)):

@@ -26,10 +26,10 @@ class Adapter:
         down, up = self.weights
         return self._base[tokens] + SCALE * down[tokens] @ up.T
 
-    def loss_and_gradient(self, steps: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
+    def loss_and_gradient(self, moves: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean cross-entropy of distinct transitions seen ``counts`` times each, and its gradient."""
-        tokens, rows = np.unique(steps // len(self._base), return_inverse=True)
-        following, shares = steps % len(self._base), counts / counts.sum()
+        tokens, rows = np.unique(moves // len(self._base), return_inverse=True)
+        following, shares = moves % len(self._base), counts / counts.sum()
         scores = self.scores(tokens)
         scores -= scores.max(axis=1, keepdims=True)
         odds = np.exp(scores)

@@ -26,7 +26,7 @@ _SMOOTHING = 50.0
 
 
 def transitions(text: Column | str, vocabulary: tuple[str, ...]) -> Column:
-    """Every step from a token of the text to the next, borders included, as ``token * len(vocabulary) + next``."""
+    """Every move from a token of the text to the next, borders included, as ``token * len(vocabulary) + next``."""
 
     def encode(texts: pa.Array) -> pa.Array:
         tokens = pc.index_in(texts.flatten(), pa.array(vocabulary)).fill_null(UNKNOWN).to_numpy()
@@ -59,8 +59,8 @@ class WordModel:
         size = len(vocabulary)
         if size > MAX_VOCABULARY:
             raise SettingsError(f"A vocabulary holds at most {MAX_VOCABULARY} words.")
-        seen = texts.select(F.explode(transitions("text", vocabulary)).alias("step")).groupBy("step").count().toArrow()
-        counts = np.bincount(seen["step"].to_numpy(), seen["count"].to_numpy(), size * size).reshape(size, size)
+        seen = texts.select(F.explode(transitions("text", vocabulary)).alias("move")).groupBy("move").count().toArrow()
+        counts = np.bincount(seen["move"].to_numpy(), seen["count"].to_numpy(), size * size).reshape(size, size)
         overall = (counts.sum(axis=0) + 1) / (counts.sum() + size)
         chances = (counts + _SMOOTHING * overall) / (counts.sum(axis=1, keepdims=True) + _SMOOTHING)
         return cls(vocabulary, np.log(chances).astype(np.float32))

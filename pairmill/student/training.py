@@ -1,9 +1,10 @@
 """Train the adapters of many runs in one Spark job.
 
-All that grows with the data is done by joins and aggregations: encoding the records, dealing them
-out to each run's steps, and reducing each validation set to a bounded table of counts. A task then
-takes one run's steps in order, holding a single batch at a time. Runs that agree in data and
-settings are trained once.
+All work on records is spread over the cluster: encoding them, dealing them out to each run's steps,
+and reducing every batch and every validation split to its counts of word transitions. Those counts
+determine loss and gradient exactly, and the vocabulary bounds their size. Only the optimizer steps,
+which must follow one another, run in one task per run. Runs that agree in data and settings are
+trained once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pairmill.errors import SettingsError
-from pairmill.operators.groups import sorted_groups
+from pairmill.functions.vectors import to_lists
+from pairmill.operators.groups import map_groups, sorted_groups
 from pairmill.operators.skew import lookup_join
 from pairmill.operators.split import train_size, valid_size
 from pairmill.session import checkpoint, task_count
@@ -33,6 +35,7 @@ from pairmill.student.model import WordModel, common_words, transitions
 STEPS_PER_REPORT = 10
 
 _RECIPE = ("data_dir", "train_records", "first_valid", "batch_size", "iters", "learning_rate")
+_ITERATION = ["recipe", "iteration"]
 _REPORT = """
     kind string, iteration int, train_loss double, val_loss double, learning_rate double, trained_tokens long,
     tokens_per_second double, iterations_per_second double"""
@@ -84,8 +87,8 @@ def train(
     at the end. A run whose folder has no record is left out.
     """
     spark = records.sparkSession
-    steps = transitions("assistant_text", base.vocabulary).alias("steps")
-    encoded = checkpoint(records.select("data_dir", "seq", "record_count", steps))
+    moves = transitions("assistant_text", base.vocabulary).alias("moves")
+    encoded = checkpoint(records.select("data_dir", "seq", "record_count", moves))
     runs = checkpoint(_with_recipes(runs, encoded))
     recipes = runs.select("recipe", *_RECIPE).distinct()
     feed = _validation_counts(encoded, recipes).unionByName(_batches(encoded, recipes), allowMissingColumns=True)
@@ -95,7 +98,7 @@ def train(
     arrow_schema = to_arrow_schema(schema)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        iterations = sorted_groups(batches, ["recipe", "iteration"])
+        iterations = sorted_groups(batches, _ITERATION)
         for recipe, own_iterations in groupby(iterations, lambda rows: rows["recipe"][0].as_py()):
             events = _fit_adapter(Adapter(scores.value), own_iterations, steps_per_eval)
             yield pa.RecordBatch.from_pylist([{"recipe": recipe, **event} for event in events], arrow_schema)
@@ -132,49 +135,62 @@ def _validation_counts(encoded: DataFrame, recipes: DataFrame) -> DataFrame:
     counts = (
         lookup_join(encoded, recipes.select(*split).distinct(), ["data_dir"], spread_by=["seq"])
         .where("seq >= first_valid")
-        .select(*split, F.explode("steps").alias("step"))
-        .groupBy(*split, "step")
+        .select(*split, F.explode("moves").alias("move"))
+        .groupBy(*split, "move")
         .count()
         .groupBy(*split)
-        .agg(F.sort_array(F.collect_list(F.struct("step", "count"))).alias("seen"))
+        .agg(F.sort_array(F.collect_list(F.struct("move", "count"))).alias("seen"))
     )
     return recipes.join(counts, split, "left").selectExpr(
-        "recipe", "0 as iteration", "iters", "learning_rate", "seen.step as steps", "seen.count as counts"
+        "recipe", "0 as iteration", "iters", "learning_rate", "seen.move as moves", "seen.count as counts"
     )
 
 
 def _batches(encoded: DataFrame, recipes: DataFrame) -> DataFrame:
-    """A row for every record of every step of every recipe."""
+    """The transition counts of every step of every recipe."""
+
+    def count_transitions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        moves, counts = np.unique(batch["moves"].flatten().to_numpy(), return_counts=True)
+        heading = batch.select(_ITERATION).take([0])
+        yield heading.append_column("moves", to_lists(moves[None])).append_column("counts", to_lists(counts[None]))
+
+    tasks = task_count(recipes.sparkSession)
     draws = (
         recipes.where("iters > 0 and batch_size > 0")
-        .repartition(task_count(recipes.sparkSession), "recipe")
+        .repartition(tasks, "recipe")
         .withColumn("iteration", F.expr("explode(sequence(1, iters))"))
         .withColumn("slot", F.expr("explode(sequence(0, batch_size - 1))"))
         .selectExpr(
             "recipe", "iteration", "data_dir", "((iteration - 1) * batch_size + slot) % train_records + 1 as seq"
         )
     )
-    return draws.join(encoded.hint("merge"), ["data_dir", "seq"]).select("recipe", "iteration", "steps")
+    records = draws.join(encoded.hint("merge"), ["data_dir", "seq"]).select(*_ITERATION, "seq", "moves")
+    schema = "recipe string, iteration int, moves array<int>, counts array<long>"
+    return map_groups(records.repartition(tasks, *_ITERATION), _ITERATION, "seq", count_transitions, schema)
+
+
+def _counts_in(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return row["moves"].flatten().to_numpy(), row["counts"].flatten().to_numpy()
 
 
 def _fit_adapter(adapter: Adapter, feed: Iterator[pa.RecordBatch], steps_per_eval: int) -> Iterator[dict]:
     """Run one recipe's steps. Yields its progress reports and, last, its weights."""
     opening = next(feed)
     iters, learning_rate = opening["iters"][0].as_py(), opening["learning_rate"][0].as_py()
-    held_out, counts = opening["steps"].flatten().to_numpy(), opening["counts"].flatten().to_numpy()
+    held_out = _counts_in(opening)
 
     def validation(iteration: int) -> dict:
-        loss = adapter.loss_and_gradient(held_out, counts)[0] if len(held_out) else None
+        loss = adapter.loss_and_gradient(*held_out)[0] if opening["moves"][0].is_valid else None
         return {"kind": "val", "iteration": iteration, "val_loss": loss}
 
     yield validation(0)
     losses, tokens, started = [], 0, time.perf_counter()
     for iteration, batch in enumerate(feed, 1):
-        steps = batch["steps"].flatten().to_numpy()
-        loss, gradient = adapter.loss_and_gradient(*np.unique(steps, return_counts=True))
+        moves, counts = _counts_in(batch)
+        loss, gradient = adapter.loss_and_gradient(moves, counts)
         adapter.descend(gradient, learning_rate)
         losses.append(loss)
-        tokens += len(steps)
+        tokens += int(counts.sum())
         if iteration % STEPS_PER_REPORT == 0 or iteration == iters:
             seconds = time.perf_counter() - started
             yield {
