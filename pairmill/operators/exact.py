@@ -11,16 +11,16 @@ from pairmill.functions.text import fingerprint
 from pairmill.operators.skew import SALT, with_salt
 
 
-def first_copies(pairs: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
+def first_copies(pairs: DataFrame, order: str) -> DataFrame:
     """The first pair of each group of equal outputs, with the size of the group as ``copies``.
 
     ``order`` identifies a pair and says which is first; repeated rows count once. Only fingerprints
     are grouped, map side first. The texts are then fetched by ``order``, which has no hot value.
     """
     firsts = (
-        pairs.select(*by, order, fingerprint("output").alias("fingerprint"))
+        pairs.select(order, fingerprint("output").alias("fingerprint"))
         .distinct()
-        .groupBy(*by, "fingerprint")
+        .groupBy("fingerprint")
         .agg(F.min(order).alias(order), F.count("*").alias("copies"))
     )
     return pairs.dropDuplicates([order]).join(firsts.select(order, "copies"), order)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairmill.operators.skew import SALT, with_salt
+from pairmill.operators.skew import SALT, lookup_join, with_salt
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -18,15 +18,17 @@ def numbered(
     *,
     by: Sequence[str] = (),
     blocks: Sequence[Column],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     weight: Column | None = None,
     total: str | None = None,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Number the rows of each ``by`` group from 1, ordered by ``blocks`` and then by ``order``.
 
     ``blocks`` cuts the order into stretches that fit a task. Rows are ranked within their block only;
     the one window that spans a group sees a single count per block. With ``weight`` the number is the
-    running sum of it. ``total`` names a further column for the group's last number.
+    running sum of it. ``total`` names a further column for the group's last number. With ``keep_order``
+    the partitions of the result follow each other in that order, ready to be written.
 
     ``rows`` is read twice, the first time for its keys only.
     """
@@ -45,11 +47,11 @@ def numbered(
         )
     )
     rows_so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        keyed.join(offsets, "_block")
-        .withColumn(name, F.col("_offset") + F.sum(weight).over(rows_so_far))
-        .drop("_block", "_offset")
-    )
+    if keep_order:
+        placed = lookup_join(keyed, offsets, ["_block"], spread_by=order).repartitionByRange("_block")
+    else:
+        placed = keyed.join(offsets, "_block")
+    return placed.withColumn(name, F.col("_offset") + F.sum(weight).over(rows_so_far)).drop("_block", "_offset")
 
 
 def first_rows(rows: DataFrame, count: int, name: str, *, by: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -18,7 +18,8 @@ from pairmill.session import checkpoint
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # A theta sketch of 2**14 entries is exact up to that many values, and has a standard error of 0.8% beyond.
 _THETA_BITS = 14
-_MAX_COUNTERS = 1_000_000
+# This bounds the candidates for frequent outputs, which are broadcast, at 100,000 hashes.
+_LOWEST_SHARE = 0.00002
 
 
 def length_percentiles(pairs: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000) -> DataFrame:
@@ -57,10 +58,10 @@ def frequent_outputs(pairs: DataFrame, min_share: float = 0.002) -> DataFrame:
     A frequent-items sketch over hashes names a bounded set of candidates, and a second scan counts
     only those. The many rare texts are never shuffled, and the counts that come out are exact.
     """
+    if min_share < _LOWEST_SHARE:
+        raise SettingsError(f"min_share is {min_share}; it must be at least {_LOWEST_SHARE}.")
     # The sketch errs by at most 3.5 / counters of the rows, so a frequent hash is always a candidate.
     candidates, counters = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    if not 0 < counters <= _MAX_COUNTERS:
-        raise SettingsError(f"min_share is {min_share}; it must be at least {16 / _MAX_COUNTERS}.")
     keyed = computed_once(pairs.select("output").where(has_words("output")), output_key=canonical("output"))
     keyed = keyed.withColumn("hash", F.xxhash64("output_key"))
     top = F.expr(f"approx_top_k(hash, {candidates}, {counters}) as top")

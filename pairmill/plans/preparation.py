@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pairmill.errors import DatasetError
 from pairmill.functions.chat import chat_messages
 from pairmill.operators.roles import ROLE_NAMES, folder_roles, rejection, role_texts
-from pairmill.operators.split import split_lines, split_records
+from pairmill.operators.split import assign_splits, shuffled, split_lines
 from pairmill.plans.generation import GenerationJob, generate
 from pairmill.reporting import log_tally, warn_each
 from pairmill.session import few_rows, measured_checkpoint
@@ -64,7 +64,7 @@ def prepare(
     """
     usable, rejected = set_aside(texts, out)
     records, sizes = measured_checkpoint(
-        split_records(usable, "row_id", valid_split, by),
+        assign_splits(shuffled(usable, "row_id", by, keep_order=True), valid_split),
         records=F.count("*"),
         train=F.expr("count_if(split != 'valid')"),
         valid=F.expr("count_if(split != 'train')"),

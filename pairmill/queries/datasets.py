@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairmill.functions.chat import MESSAGES_TYPE, chat_messages, last_exchange
 from pairmill.operators import roles
-from pairmill.operators.split import split_lines, split_records
+from pairmill.operators.split import assign_splits, shuffled, split_lines
 from pairmill.plans.preparation import pair_texts, prepare, prepare_catalogue, set_aside
 from pairmill.queries.inputs import dataset_catalogue
 from pairmill.reporting import warn_each
@@ -57,7 +57,7 @@ def prepare_training_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
     """The whole store shuffled and cut into train and validation sets of exact sizes."""
-    placed = split_records(read_table(spark, folder, "stored_pairs"), "stored_id")
+    placed = assign_splits(shuffled(read_table(spark, folder, "stored_pairs"), "stored_id"))
     return split_lines(placed).select("split", "line_no", "stored_id")
 
 

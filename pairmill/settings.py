@@ -24,7 +24,8 @@ def check_dedup_strategy(strategy: str) -> None:
 class Experiment:
     """One configuration. The fields are named like the columns of the ``experiments`` table.
 
-    The four ``*_tokens`` bounds of the quality filter count words and are inclusive.
+    The four ``*_tokens`` bounds of the quality filter count words and are inclusive. ``num_layers``
+    is recorded for outside trainers; the built-in student has a single layer.
     """
 
     experiment_id: int = 0

@@ -15,11 +15,11 @@ from pairmill.sources.files import verbatim
 def write_chat_files(records: DataFrame, path: str, *, folders: Sequence[str] = (), order: str | None = None) -> str:
     """Write ``records`` as the new content of ``path``, and return the folder that holds the files.
 
-    ``folders`` are columns that become subfolders, such as ``split=train``. With ``order``, the files
-    of a subfolder, read in name order, have their lines in that order. Other columns stay in the lines.
+    ``folders`` are columns that become subfolders, such as ``split=train``. Each file is sorted by
+    ``order``, and the file names follow the partitions of ``records``. Other columns stay in the lines.
     """
     if order:
-        records = records.orderBy(*folders, order).drop(order)
+        records = records.sortWithinPartitions(*folders, order).drop(order)
     writer = records.write.format("json").partitionBy(*folders)
     return CommitFolder(records.sparkSession, path).commit(writer, replaces=True)
 

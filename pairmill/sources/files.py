@@ -31,7 +31,7 @@ def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path as a scan reports it in ``_metadata.file_path``."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toString().replace("file:///", "file:/", 1)
+    return file_system.makeQualified(location).toUri().toString().replace(":///", ":/", 1)
 
 
 def verbatim(path: str) -> str:

@@ -33,7 +33,7 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
             "monotonically_increasing_id() as arrival",
         )
         .withColumn("uri", F.explode(F.array("part", F.regexp_replace("part", "/[^/]*$", ""))))
-        .withColumn("uri", F.regexp_replace("uri", "^file:///", "file:/"))
+        .withColumn("uri", F.regexp_replace("uri", ":///", ":/"))
         .join(few_rows(spark, found, "file_path string, uri string"), "uri")
         .drop("uri")
     )

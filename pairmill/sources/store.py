@@ -71,7 +71,10 @@ class PairStore:
         return self._table.append(self._with_output_file(pairs).withColumns(lineage), label)
 
     def append_batches(self, pairs: DataFrame, run_id: str) -> int:
-        """Add the batches that ``run_id`` has not stored yet, so that delivering a batch again changes nothing."""
+        """Add the batches that ``run_id`` has not stored yet, so that delivering a batch again changes nothing.
+
+        A batch is known by ``experiment_id`` and ``batch_id``, and must be delivered whole.
+        """
         batch = F.struct("experiment_id", "batch_id").alias("batch")
         stored = self._table.read().where(F.col("run_id") == run_id).select(batch).distinct()
         fresh = lookup_join(pairs.select("*", batch), stored, ["batch"], "left_anti", spread_by=["pair_id"])

@@ -42,7 +42,7 @@ def arriving(spark: SparkSession, path: str, schema: str, files_per_trigger: int
         reader = reader.option("maxBytesPerTrigger", _TRIGGER_BYTES_PER_TASK * task_count(spark))
     # The source accepts a single file only as a pattern.
     parent, separator, name = verbatim(path.rstrip("/")).rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    return reader.parquet(f"{parent}{separator}{{{name.replace(",", r"\,")}}}")
 
 
 @contextmanager
@@ -106,7 +106,7 @@ class StreamJob(ABC):
 class UpsertJob(StreamJob):
     """A stream that upserts into a table with the unique key ``keys``.
 
-    A trigger writes only the rows it changes, and readers merge the versions of a key. Every
+    A trigger writes one row per key that it changes, and readers merge the versions of a key. Every
     ``compact_after`` commits the table is rewritten merged, which keeps reading cheap.
     """
 
@@ -131,4 +131,6 @@ class UpsertJob(StreamJob):
             self._table.replace(self.merge(self._table.read()))
 
     def read(self) -> DataFrame:
-        return self.merge(self._table.read())
+        commits = self.folder.current()
+        versions = self._table.read(commits)
+        return self.merge(versions) if len(commits) > 1 else versions.drop("commit")
