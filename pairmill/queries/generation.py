@@ -18,9 +18,8 @@ from pairmill.plans import generation
 from pairmill.plans.generation import ONE_COMMIT, GenerationJob
 from pairmill.plans.planning import plan_experiment
 from pairmill.plans.preparation import generate_and_prepare
-from pairmill.queries.inputs import all_seeds, answer_vectors, experiment_set, working_store
+from pairmill.queries.inputs import PLAIN, all_seeds, answer_vectors, experiment_set, replaying_job, working_store
 from pairmill.session import scratch_path, scratch_table
-from pairmill.settings import Experiment
 from pairmill.sources.chat_files import read_chat_files
 from pairmill.sources.store import PAIR_COLUMNS, PairStore
 from pairmill.sources.tables import EMBEDDING_DIMENSIONS, read_table
@@ -28,17 +27,11 @@ from pairmill.teachers.batched import asking
 from pairmill.teachers.replay import logged_takes, replaying
 from pairmill.teachers.stand_in import MirrorTeacher
 
-PARAPHRASED = Experiment(teacher_model="replay")
-PLAIN = Experiment(teacher_model="replay", augment=False)
+PARAPHRASED = replace(PLAIN, augment=True)
 # Repeated runs rank the log for this many runs at a time.
 _RUNS_PER_RANKING = 16
 
 
-def _replaying_job(spark: SparkSession, folder: str) -> GenerationJob:
-    answerer = replaying(logged_takes(read_table(spark, folder, "raw_pairs"), PLAIN.samples_per_seed))
-    return GenerationJob(working_store(spark, folder, as_one_file=True), answerer, batches_per_commit=ONE_COMMIT)
-
-
 def _generated(store: PairStore) -> DataFrame:
     return store.appended().withColumnsRenamed({"batch_id": "batch_no", "pair_id": "request_no"})
 
@@ -48,14 +41,14 @@ def generate_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
     :func:`pairmill.plans.generation.generate_from_files` and ``pairmill generate`` run the same job on files.
     """
-    job = _replaying_job(spark, folder)
+    job = replaying_job(spark, folder)
     generation.generate(PLAIN, all_seeds(spark, folder), job)
     return _generated(job.store).select("line_id", "sample_no", "batch_no", *PAIR_COLUMNS)
 
 
 def generate_dataset_paraphrased(spark: SparkSession, folder: str) -> DataFrame:
     """Generation with paraphrasing on, accounting for every request: ``stored``, ``duplicate`` or its rejection."""
-    job = _replaying_job(spark, folder)
+    job = replaying_job(spark, folder)
     plan = plan_experiment(PARAPHRASED, require_seeds(all_seeds(spark, folder)), job.store.pairs())
     outcomes = [wave.outcomes for wave in job.waves(plan)]
     outcomes = outcomes or [job.curated_answers(plan, plan.requests())[0]]
@@ -68,7 +61,7 @@ def generate_dataset_paraphrased(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_dataset_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop generation after half of its batches and start it again. Returns what each of the two runs stored."""
-    job, prompts = _replaying_job(spark, folder), require_seeds(all_seeds(spark, folder))
+    job, prompts = replaying_job(spark, folder), require_seeds(all_seeds(spark, folder))
     first = plan_experiment(PLAIN, prompts, job.store.pairs())
     if half := first.last_batch // 2:
         # The run is abandoned right after its first commit, as a crash at that moment would leave it.
@@ -122,7 +115,7 @@ def generate_dry_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_then_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """Generate, then write the whole store as training files. Sets each exchange's store rows against its lines."""
-    job, out = _replaying_job(spark, folder), scratch_path(spark, "training-files")
+    job, out = replaying_job(spark, folder), scratch_path(spark, "training-files")
     generate_and_prepare(PLAIN, all_seeds(spark, folder), job, out)
     stored = job.store.pairs().selectExpr(
         "instruction as user_text", "output as assistant_text", "'store' as split"

@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pairmill.operators.embedding import VectorTable
 from pairmill.operators.seeds import seeds_of
 from pairmill.operators.training_runs import run_settings
+from pairmill.plans.generation import ONE_COMMIT, GenerationJob
 from pairmill.plans.planning import ExperimentSet
 from pairmill.session import scratch_path
+from pairmill.settings import Experiment
 from pairmill.sources.store import PairStore
 from pairmill.sources.tables import EMBEDDING_DIMENSIONS, read_table, read_texts
+from pairmill.teachers.replay import logged_takes, replaying
+
+# The default settings, except that the log is the teacher and the seeds are asked as they are.
+PLAIN = Experiment(teacher_model="replay", augment=False)
 
 
 def answer_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +48,9 @@ def working_store(spark: SparkSession, folder: str, *, as_one_file: bool = False
     """A store that starts as ``stored_pairs``. With ``as_one_file``, all of those count as the default output file."""
     earlier = read_table(spark, folder, "stored_pairs")
     return PairStore(spark, scratch_path(spark, "store"), earlier.drop("output_file") if as_one_file else earlier)
+
+
+def replaying_job(spark: SparkSession, folder: str) -> GenerationJob:
+    """A generation job that resumes from all of ``stored_pairs`` and takes its answers from the log."""
+    answerer = replaying(logged_takes(read_table(spark, folder, "raw_pairs"), PLAIN.samples_per_seed))
+    return GenerationJob(working_store(spark, folder, as_one_file=True), answerer, batches_per_commit=ONE_COMMIT)

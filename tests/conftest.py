@@ -6,6 +6,7 @@ import pytest
 
 from pairmill.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.query_runs import QueryRuns
 from tests.support import spark_settings
 
 
@@ -45,7 +46,26 @@ def awkward_tables(tmp_path_factory):
 
 @pytest.fixture(params=["usual", "awkward"])
 def folder(request):
-    """The given tables with Spark's defaults, and the awkward ones with broadcast joins switched off."""
-    if request.param == "awkward":
-        request.getfixturevalue("without_broadcast")
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture(scope="session")
+def query_runs(spark, usual_tables, awkward_tables):
+    """The jobs on the given tables with Spark's defaults, and on the awkward ones with broadcast joins off."""
+    sessions = {usual_tables: spark.newSession(), awkward_tables: spark.newSession()}
+    sessions[awkward_tables].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    runs = QueryRuns(sessions)
+    yield runs
+    runs.stop()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def early_start(request):
+    """Let the jobs run while other tests do, if any selected test is going to ask for their rows."""
+    if any("query_runs" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("query_runs")
+
+
+@pytest.fixture
+def rows_of(query_runs, folder):
+    return lambda job: query_runs.rows(job, folder)

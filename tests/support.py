@@ -54,12 +54,16 @@ def bag(rows):
     return Counter(tuple(f"{value + 0.0:.10g}" if isinstance(value, float) else value for value in row) for row in rows)
 
 
-def tuples(frame, *columns):
-    """The rows of a DataFrame, or of some of its columns, as sorted tuples."""
-    rows = (frame.select(*columns) if columns else frame).collect()
+def in_order(rows):
+    """Rows as sorted tuples, nulls first."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def tuples(frame, *columns):
+    """The rows of a DataFrame, or of some of its columns, in order."""
+    return in_order((frame.select(*columns) if columns else frame).collect())
+
+
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:

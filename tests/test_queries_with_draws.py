@@ -13,7 +13,7 @@ from pairmill.queries.generation_sql import GENERATE_DATASET
 from pairmill.queries.planning_sql import EXAMPLE_FILE_CHECK, EXAMPLE_LINE_VERDICTS, PLAIN_REQUESTS
 from pairmill.queries.seeds_sql import SEED_PROMPTS
 from tests import by_hand
-from tests.support import bag, distinct_pairs, grouped, sql_rows, table_rows, tuples
+from tests.support import bag, distinct_pairs, grouped, in_order, sql_rows, table_rows
 
 
 def _paraphrases(seed):
@@ -35,8 +35,8 @@ def _train_size(records):
 
 
 @pytest.mark.parametrize(("query", "samples"), [(seeds.expand_paraphrases, 3), (seeds.expand_paraphrases_padded, 8)])
-def test_each_line_is_expanded_with_different_templates(spark, folder, query, samples):
-    expanded = grouped(sorted(query(spark, folder).collect()), "line_id")
+def test_each_line_is_expanded_with_different_templates(rows_of, folder, query, samples):
+    expanded = grouped(sorted(rows_of(query)), "line_id")
     lines = sql_rows(folder, SEED_PROMPTS)
     assert set(expanded) == {line.line_id for line in lines}
     for line in lines:
@@ -49,14 +49,14 @@ def test_each_line_is_expanded_with_different_templates(spark, folder, query, sa
         )
 
 
-def test_the_request_stream_queues_the_same_paraphrases_for_pending_lines(spark, folder):
+def test_the_request_stream_queues_the_same_paraphrases_for_pending_lines(rows_of, folder):
     pending = {line.line_id for line in _pending_lines(folder)}
-    expected = [row for row in tuples(seeds.expand_paraphrases(spark, folder).drop("template_no")) if row[0] in pending]
-    assert tuples(streams.stream_seed_requests(spark, folder)) == expected
+    expected = [(*row[:3], row[4]) for row in in_order(rows_of(seeds.expand_paraphrases)) if row[0] in pending]
+    assert in_order(rows_of(streams.stream_seed_requests)) == expected
 
 
-def test_examples_are_drawn_from_usable_files_and_open_every_conversation(spark, folder):
-    chosen = grouped(sorted(planning.sample_examples(spark, folder).collect()), "experiment_id")
+def test_examples_are_drawn_from_usable_files_and_open_every_conversation(rows_of, folder):
+    chosen = grouped(sorted(rows_of(planning.sample_examples)), "experiment_id")
     usable = {file.file_path for file in sql_rows(folder, EXAMPLE_FILE_CHECK) if file.status == "ok"}
     pools = grouped(sql_rows(folder, f"{EXAMPLE_LINE_VERDICTS} order by line_no"), "file_path")
     openings = {}
@@ -83,12 +83,12 @@ def test_examples_are_drawn_from_usable_files_and_open_every_conversation(spark,
         for pair in distinct_pairs(folder)
         for no, turn in enumerate([*openings.get(pair.experiment_id, []), ("user", pair.instruction)], 1)
     ]
-    assert tuples(planning.prompt_messages(spark, folder)) == expected
+    assert in_order(rows_of(planning.prompt_messages)) == expected
 
 
-def test_planned_requests_follow_the_settings_and_the_preview_shows_the_very_same(spark, folder):
-    planned = {(row.experiment_id, row.request_no): row for row in planning.plan_requests(spark, folder).collect()}
-    chosen = grouped(sorted(planning.sample_examples(spark, folder).collect()), "experiment_id")
+def test_planned_requests_follow_the_settings_and_the_preview_shows_the_very_same(rows_of, folder):
+    planned = {(row.experiment_id, row.request_no): row for row in rows_of(planning.plan_requests)}
+    chosen = grouped(sorted(rows_of(planning.sample_examples)), "experiment_id")
     expected = sql_rows(folder, f"from {PLAIN_REQUESTS}")
     assert len(planned) == len(expected)
     wordings = Counter()
@@ -110,12 +110,12 @@ def test_planned_requests_follow_the_settings_and_the_preview_shows_the_very_sam
             previews.append(
                 (experiment, request_no, row.source_seed, row.instruction, totals[experiment], len(shots), *example)
             )
-    assert tuples(generation.generate_dry_run(spark, folder)) == previews
+    assert in_order(rows_of(generation.generate_dry_run)) == previews
 
 
-def test_paraphrased_generation_accounts_for_every_request(spark, folder):
+def test_paraphrased_generation_accounts_for_every_request(rows_of, folder):
     outcomes = {
-        (row.line_id, row.sample_no): row for row in generation.generate_dataset_paraphrased(spark, folder).collect()
+        (row.line_id, row.sample_no): row for row in rows_of(generation.generate_dataset_paraphrased)
     }
     requests, recorded = [(line, sample) for line in _pending_lines(folder) for sample in (1, 2, 3)], _recorded(folder)
     assert len({(row.line_id, row.instruction) for row in outcomes.values()}) == len(outcomes) == len(requests)
@@ -128,7 +128,7 @@ def test_paraphrased_generation_accounts_for_every_request(spark, folder):
         assert [row.fate for row in rows] == by_hand.batch_fates([(row.instruction, row.output) for row in rows])
 
 
-def test_repeated_runs_finish_each_seed_when_a_sequential_loop_does(spark, folder):
+def test_repeated_runs_finish_each_seed_when_a_sequential_loop_does(rows_of, folder):
     lines, recorded = [line.seed for line in _pending_lines(folder)], _recorded(folder)
     finished = {}
     for run_no in count(1):
@@ -144,24 +144,24 @@ def test_repeated_runs_finish_each_seed_when_a_sequential_loop_does(spark, folde
             break
         finished.update({seed: (run_no, pairs) for seed, pairs in stored.items()})
     assert run_no > 2
-    assert tuples(generation.generate_until_done(spark, folder)) == [
+    assert in_order(rows_of(generation.generate_until_done)) == [
         (seed, *finished.get(seed, (None, 0))) for seed in sorted(set(lines))
     ]
 
 
-def test_old_and_new_pairs_all_reach_the_training_files(spark, folder):
+def test_old_and_new_pairs_all_reach_the_training_files(rows_of, folder):
     store = Counter(
         (pair.instruction, pair.output)
         for pair in table_rows(folder, "stored_pairs") + sql_rows(folder, GENERATE_DATASET)
     )
-    rows = generation.generate_then_prepare(spark, folder).collect()
+    rows = rows_of(generation.generate_then_prepare)
     assert {(row.user_text, row.assistant_text): row.copies for row in rows} == store
     assert all(row.in_train + row.in_valid == row.copies for row in rows)
     assert sum(row.in_train for row in rows) == _train_size(store.total())
 
 
-def test_every_usable_folder_is_shuffled_and_split(spark, folder):
-    rows = datasets.prepare_training_data(spark, folder).collect()
+def test_every_usable_folder_is_shuffled_and_split(rows_of, folder):
+    rows = rows_of(datasets.prepare_training_data)
     expected = sql_rows(folder, f"from {FOLDER_TEXTS} where user_text is not null and assistant_text is not null")
     assert bag(row[:5] for row in rows) == bag(
         (r.row_id, r.data_dir, r.system_text, r.user_text, r.assistant_text) for r in expected
@@ -172,10 +172,10 @@ def test_every_usable_folder_is_shuffled_and_split(spark, folder):
         assert sorted(row[5:] for row in records) == [(train, seq, split) for seq, split in enumerate(splits, 1)]
 
 
-def test_the_store_is_split_exactly_and_in_no_particular_order(spark, folder):
+def test_the_store_is_split_exactly_and_in_no_particular_order(rows_of, folder):
     stored_ids = sorted(pair.stored_id for pair in table_rows(folder, "stored_pairs"))
     train = _train_size(len(stored_ids))
-    places = tuples(datasets.train_valid_split(spark, folder))
+    places = in_order(rows_of(datasets.train_valid_split))
     sizes = {"train": train, "valid": len(stored_ids) - train}
     assert [place[:2] for place in places] == [(split, no + 1) for split, size in sizes.items() for no in range(size)]
     order = [place[2] for place in places]
@@ -183,9 +183,9 @@ def test_the_store_is_split_exactly_and_in_no_particular_order(spark, folder):
     assert 0.35 < sum(a < b for a, b in zip(order, order[1:])) / len(order) < 0.65
 
 
-def test_without_validation_both_files_hold_the_store_in_one_order(spark, folder):
+def test_without_validation_both_files_hold_the_store_in_one_order(rows_of, folder):
     stored = {pair.stored_id: pair for pair in table_rows(folder, "stored_pairs")}
-    lines = grouped(sorted(datasets.split_without_validation(spark, folder).collect()), "split")
+    lines = grouped(sorted(rows_of(datasets.split_without_validation)), "split")
     assert [row[1:] for row in lines["train"]] == [row[1:] for row in lines["valid"]]
     assert [row.stored_id for row in lines["train"]] == sorted(stored)
     assert sorted(row.line_no for row in lines["train"]) == list(range(1, len(stored) + 1))

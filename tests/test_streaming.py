@@ -7,13 +7,17 @@ import pytest
 
 from pairmill.operators.requests import expand
 from pairmill.operators.seeds import seeds_of
+from pairmill.plans.generation import GenerationJob
 from pairmill.queries import streams_sql
+from pairmill.settings import Experiment
+from pairmill.sources.store import PairStore
 from pairmill.sources.tables import EMBEDDING_DIMENSIONS, SCHEMAS, read_table, table_path
-from pairmill.streaming.curation import BatchCuration, CuratedPairs, RequestQueue, SemanticGate
+from pairmill.streaming.curation import BatchCuration, ContinuousGeneration, CuratedPairs, RequestQueue, SemanticGate
 from pairmill.streaming.jobs import UpsertJob, arriving
 from pairmill.streaming.monitors import BatchStates, HourlyFunnel, SeedLedger, TrainingProgress
+from pairmill.teachers.batched import FunctionTeacher, asking
 from tests import by_hand
-from tests.support import bag, run_sql, spark_settings, table_rows, tuples
+from tests.support import bag, prose, run_sql, spark_settings, table_rows, tuples
 
 
 class _Feed:
@@ -82,6 +86,18 @@ def test_the_queue_takes_each_line_once_and_remembers_the_store_as_it_first_was(
     assert tuples(queue) == tuples(expand(pending), *queue.columns)
 
 
+def test_continuous_generation_answers_each_seed_in_one_trigger_only(spark, awkward_tables, tmp_path):
+    feed, answer = _Feed(spark, awkward_tables, "seed_lines", tmp_path), prose("made-up")
+    teacher = FunctionTeacher(lambda instructions, system_prompt: [f"{text} {answer}" for text in instructions])
+    job = GenerationJob(PairStore(spark, feed.path), asking(lambda model: teacher))
+    settings = Experiment(samples_per_seed=1, min_instruction_tokens=0)
+    feed.deliver(ContinuousGeneration(settings, job), 0)
+    feed.forget_trigger(0)
+    feed.deliver(ContinuousGeneration(settings, job), 1, 2)
+    all_seeds = seeds_of(read_table(spark, awkward_tables, "seed_lines")).select("seed").distinct()
+    assert tuples(job.store.pairs().select("source_seed", "append_no").distinct(), "source_seed") == tuples(all_seeds)
+
+
 def test_admissions_are_never_revoked_and_no_two_kept_vectors_are_similar(spark, awkward_tables, tmp_path):
     feed = _Feed(spark, awkward_tables, "output_vectors", tmp_path)
     early = feed.deliver(SemanticGate(spark, feed.path, EMBEDDING_DIMENSIONS), 0, 1).collect()

@@ -15,7 +15,7 @@ from pairmill.student.training import base_student, train
 from pairmill.teachers.batched import Prompt
 from pairmill.teachers.word_model import WordModelTeacher
 from tests import by_hand
-from tests.support import grouped, sql_rows, tuples
+from tests.support import grouped, in_order, sql_rows, tuples
 
 RUNS = """
     run_id long, data_dir string, adapter_path string, iters int, student_batch_size int, learning_rate double,
@@ -76,8 +76,8 @@ def test_each_run_learns_its_own_folder_and_reports_its_true_held_out_loss(spark
     assert WordModelTeacher(trained.load(), max_tokens=9, temperature=0).answer(["Why so?"], Prompt()) == ["no way"]
 
 
-def test_every_run_with_records_is_trained_to_its_last_iteration(spark, folder):
-    validations = grouped(sorted(students.student_training(spark, folder).where("kind = 'val'").collect()), "run_id")
+def test_every_run_with_records_is_trained_to_its_last_iteration(rows_of, folder):
+    validations = grouped(sorted(row for row in rows_of(students.student_training) if row.kind == "val"), "run_id")
     runs = sql_rows(
         folder, f"from ({TRAINING_SPLIT_SIZES}) join ({TRAINING_RUN_SETTINGS}) using (run_id) where record_count > 0"
     )
@@ -90,18 +90,23 @@ def test_every_run_with_records_is_trained_to_its_last_iteration(spark, folder):
             assert last.loss < first.loss
 
 
-def test_the_student_answers_every_seed_within_its_budget(spark, usual_tables):
-    answers = tuples(students.student_batch_answers(spark, usual_tables))
+def test_the_student_answers_every_seed_within_its_budget(rows_of, folder):
+    answers = in_order(rows_of(students.student_batch_answers))
     assert [row[:2] for row in answers] == sorted(
-        (line.line_id, line.seed) for line in sql_rows(usual_tables, SEED_PROMPTS)
+        (line.line_id, line.seed) for line in sql_rows(folder, SEED_PROMPTS)
     )
     assert all(len(answer.split()) == tokens <= 256 for _, _, answer, tokens in answers)
-    assert len({row[2] for row in answers}) > len(answers) / 2
+    assert len({row[1:] for row in answers}) == len({row[1] for row in answers})
 
 
-def test_a_live_teacher_fills_the_store_with_curated_answers_to_planned_requests(spark, usual_tables):
-    planned = {(row.experiment_id, row.request_no): row for row in sql_rows(usual_tables, f"from {PLAIN_REQUESTS}")}
-    stored = students.generate_with_live_teacher(spark, usual_tables).collect()
+def test_the_students_answers_vary(query_runs, usual_tables):
+    answers = query_runs.rows(students.student_batch_answers, usual_tables)
+    assert len({row.answer for row in answers}) > len(answers) / 2
+
+
+def test_a_live_teacher_fills_the_store_with_curated_answers_to_planned_requests(rows_of, folder):
+    planned = {(row.experiment_id, row.request_no): row for row in sql_rows(folder, f"from {PLAIN_REQUESTS}")}
+    stored = rows_of(students.generate_with_live_teacher)
     assert len({row[:2] for row in stored}) == len(stored) > len(planned) / 3
     for row in stored:
         request = planned[row[:2]]
