@@ -90,6 +90,7 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each sets ``action`` to the function that carries it out."""
     config, teacher, data, student = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     config.add_argument(
         "--config", action="append", metavar="YAML", help="settings; repeat it to lay a file over a base file"

@@ -9,10 +9,12 @@ MESSAGES_TYPE = "array<struct<role: string, content: string>>"
 
 
 def message(role: str, content: Column | str) -> Column:
+    """A single message."""
     return F.named_struct(F.lit("role"), F.lit(role), F.lit("content"), content)
 
 
 def no_messages() -> Column:
+    """An empty list of messages."""
     return F.array().cast(MESSAGES_TYPE)
 
 

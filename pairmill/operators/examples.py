@@ -49,10 +49,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def good_examples(parsed: DataFrame) -> DataFrame:
+    """The valid ones of the parsed lines, with their pairs."""
     return parsed.where(F.col("verdict") == VALID).drop("verdict")
 
 
 def faulty_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are neither valid nor blank, with their faults."""
     return parsed.where(F.col("verdict") != VALID).drop(*_KEYS)
 
 

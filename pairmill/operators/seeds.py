@@ -32,6 +32,7 @@ def seeds_of(lines: DataFrame) -> DataFrame:
 
 
 def require_seeds(seeds: DataFrame) -> DataFrame:
+    """The seeds as they are, or :class:`NoSeedsError` if there is none."""
     if seeds.isEmpty():
         raise NoSeedsError("The seed files hold no prompt.")
     return seeds
@@ -58,6 +59,7 @@ def listed_counts(seeds: DataFrame, experiments: DataFrame) -> DataFrame:
 
 
 def warn_about_missing_files(lines: DataFrame, experiments: DataFrame) -> None:
+    """Warn about each entry of ``seed_files`` for which there is no line."""
     named = _listings(experiments).select("experiment_id", "file_path")
     missing = named.join(lines.select("file_path").distinct(), "file_path", "left_anti")
     warn_each(missing, "Experiment {experiment_id}: seed file {file_path} is missing or empty and is skipped.")

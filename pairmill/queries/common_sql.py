@@ -1,28 +1,25 @@
-"""DuckDB expressions and subqueries that several of the SQL statements share.
+"""DuckDB expressions and subqueries that several of the SQL statements share."""
 
-They spell their constants out instead of importing them, so that they check the library independently.
-"""
+from pairmill.functions.refusals import REFUSAL_PATTERNS
 
 _SPACE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
 # The refusal patterns, as the contents of SQL string literals.
-REFUSALS = (
-    "i(''m| am) (sorry|unable|not able)",
-    "as an ai( language model)?",
-    "i can''?t (assist|help) with that",
-    "i (won''?t|cannot) (generate|provide|create)",
-)
+REFUSALS = tuple(pattern.replace("'", "''") for pattern in REFUSAL_PATTERNS)
 
 
 def stripped(text: str) -> str:
+    """The text without white space at either end."""
     return f"regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
 
 
 def words(text: str) -> str:
+    """The list of words of a text that may be null."""
     return f"regexp_extract_all(coalesce({text}, ''), '[^{_SPACE}]+')"
 
 
 def refuses(text: str) -> str:
+    """Whether a text that may be null matches a refusal pattern."""
     return f"regexp_matches(coalesce({text}, ''), '(?i){'|'.join(REFUSALS)}')"
 
 
@@ -33,6 +30,7 @@ def verdict(
     max_instruction: str = "200",
     filter_refusals: str = "true",
 ) -> str:
+    """The quality verdict of a measured pair under the given settings."""
     return f"""case
         when output_words = 0 then 'empty'
         when output_words < {min_output} then 'short_output'

@@ -20,27 +20,33 @@ PLAIN = Experiment(teacher_model="replay", augment=False)
 
 
 def answer_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The unfiltered teacher answers, in which a pair may come more than once."""
     return read_texts(spark, folder, "raw_pairs")
 
 
 def answer_vectors(spark: SparkSession, folder: str) -> VectorTable:
+    """The embeddings that an outside model gave the logged answers."""
     return VectorTable(read_table(spark, folder, "output_vectors"), EMBEDDING_DIMENSIONS)
 
 
 def all_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeds of every seed file."""
     return seeds_of(read_table(spark, folder, "seed_lines"))
 
 
 def experiment_set(spark: SparkSession, folder: str) -> ExperimentSet:
+    """All experiments, with the seed and example files that they may name."""
     experiments, seed_lines = read_table(spark, folder, "experiments"), read_table(spark, folder, "seed_lines")
     return ExperimentSet(experiments, seed_lines, read_texts(spark, folder, "example_lines"))
 
 
 def dataset_catalogue(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The files of the data folders, and their rows."""
     return read_table(spark, folder, "dataset_files"), read_table(spark, folder, "dataset_rows")
 
 
 def settled_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The training runs, each with all of its parameters filled in."""
     return run_settings(read_table(spark, folder, "train_runs"), read_table(spark, folder, "experiments"))
 
 

@@ -16,6 +16,7 @@ RANDOM_SEED = 42
 
 
 def check_dedup_strategy(strategy: str) -> None:
+    """Raise :class:`SettingsError` unless the strategy is known, in exactly this spelling."""
     if strategy not in DEDUP_STRATEGIES:
         raise SettingsError(f"dedup_strategy is {strategy!r}; use one of {', '.join(DEDUP_STRATEGIES)}.")
 

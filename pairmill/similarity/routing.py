@@ -44,6 +44,8 @@ class Extent:
 
 
 class Cells(Protocol):
+    """A layout of cells, small enough to travel with every task."""
+
     # The estimated work per vector, in comparisons.
     cost: float
     # Whether two vectors can meet in more than one cell.
@@ -57,6 +59,8 @@ class Cells(Protocol):
 
 
 class Routing(Protocol):
+    """A way of laying out cells."""
+
     def fit(self, sample: np.ndarray, extent: Extent) -> Cells:
         """Lay out cells for points of which ``sample`` holds some unit vectors, in random order."""
 

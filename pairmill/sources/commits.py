@@ -25,6 +25,8 @@ _COMMIT_NAME = re.compile(r"commit=(\d+)-(add|new)(?:-([\w.-]+))?", re.ASCII)
 
 @dataclass(frozen=True)
 class Commit:
+    """One write: its subfolder, its place in the order, whether it replaces all before it, and its label."""
+
     path: str
     number: int
     replaces: bool

@@ -50,6 +50,7 @@ _SMALLEST_SPLIT = 4 * 1024 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the table ``name`` lies below ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

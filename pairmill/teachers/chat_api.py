@@ -22,6 +22,7 @@ Transport = Callable[[str, Mapping[str, str], bytes], tuple[int | None, bytes]]
 
 
 def http_post(url: str, headers: Mapping[str, str], body: bytes) -> tuple[int | None, bytes]:
+    """The default transport: one HTTP request, with a time-out."""
     try:
         with urllib.request.urlopen(
             urllib.request.Request(url, body, dict(headers)), timeout=TIMEOUT_SECONDS

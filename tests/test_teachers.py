@@ -1,6 +1,8 @@
 """Running teachers over batches, and the remote client. The chat turns and the API key are made up for the tests."""
 
 import json
+from unittest.mock import MagicMock
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pairmill.errors import SettingsError
 from pairmill.functions.chat import chat_messages
 from pairmill.settings import Experiment
 from pairmill.teachers.batched import FunctionTeacher, Prompt, ask_teacher, report_failures
-from pairmill.teachers.chat_api import ChatApiTeacher
+from pairmill.teachers.chat_api import ChatApiTeacher, http_post
 from pairmill.teachers.stand_in import MirrorTeacher
 from tests.support import spark_settings, tuples
 
@@ -129,3 +131,11 @@ def test_three_failures_raise_and_a_missing_address_is_refused():
         _Endpoint([429, None, 503, 200]).ask()
     with pytest.raises(SettingsError, match="base_url"):
         ChatApiTeacher(Experiment())
+
+
+def test_the_transport_turns_every_ending_into_a_status(monkeypatch):
+    reply = MagicMock(**{"__enter__.return_value": MagicMock(status=200, read=lambda: b"{}")})
+    urlopen = MagicMock(side_effect=[reply, HTTPError(REMOTE.base_url, 429, "Slow down", None, None), TimeoutError()])
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    assert [http_post(REMOTE.base_url, {}, b"body") for _ in range(3)] == [(200, b"{}"), (429, b""), (None, b"")]
+    assert urlopen.call_args.args[0].get_method() == "POST" and urlopen.call_args.kwargs == {"timeout": 60}
