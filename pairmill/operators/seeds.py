@@ -13,10 +13,11 @@ from pairmill.operators.barrier import computed_once
 from pairmill.operators.numbering import numbered
 from pairmill.operators.skew import lookup_join
 from pairmill.reporting import warn_each
+from pairmill.session import task_count
 from pairmill.settings import DEFAULTS
 
-# Lines are numbered in blocks of 2**14 consecutive line numbers.
-_BLOCK_BITS = 14
+# Lines are numbered in blocks that grow with the cluster, so that there are neither too few nor too many.
+_BLOCK_LINES_PER_TASK = 256
 
 
 def seeds_of(lines: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def require_seeds(seeds: DataFrame) -> DataFrame:
 
 def in_reading_order(seeds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``seq``, which counts the seeds of each ``by`` group from 1, file by file and line by line."""
-    blocks = [F.col("listing"), F.shiftright("line_no", _BLOCK_BITS)]
+    blocks = [F.col("listing"), F.expr(f"line_no div {_BLOCK_LINES_PER_TASK * task_count(seeds.sparkSession)}")]
     return numbered(seeds, "seq", by=by, blocks=blocks, order=["line_no", "line_id"])
 
 

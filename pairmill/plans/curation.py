@@ -16,10 +16,11 @@ from pairmill.operators.embedding import VectorTable
 from pairmill.operators.quality import DEFAULT_RULES, KEPT, REJECTIONS, RULE_SETTINGS, QualityRules
 from pairmill.operators.replies import read_responses, settle_requests
 from pairmill.operators.skew import lookup_join
-from pairmill.reporting import counts_of, log_tally, warn_each
-from pairmill.session import checkpoint, measured_checkpoint
+from pairmill.reporting import counts_of, log, log_tally, warn_each
+from pairmill.session import checkpoint, counted_checkpoint, measured_checkpoint
 from pairmill.settings import DEDUP_STRATEGIES, setting, settled
 from pairmill.sources.chat_files import read_chat_files, write_chat_files
+from pairmill.sources.commits import ParquetTable
 from pairmill.sources.store import PairStore
 
 
@@ -144,14 +145,18 @@ def _warn_about_missing_vectors(pairs: DataFrame, vectors: VectorTable) -> None:
 def store_call_log(calls: DataFrame, experiments: DataFrame, store: PairStore, run_id: str) -> int:
     """Settle a remote teacher's requests, curate each complete batch and append it. Returns the pairs added.
 
-    A batch with a failed or unfinished request yields nothing, even of what was answered.
+    A batch with a failed or unfinished request yields nothing, even of what was answered. Such
+    batches are listed in the table ``_discarded_batches`` of the store.
     """
     requests = checkpoint(settle_requests(read_responses(calls).drop("called_at")))
     requests = requests.withColumnRenamed("request_id", "pair_id")
     unsettled = requests.where("outcome in ('failed', 'unfinished')")
     broken = unsettled.groupBy("batch_id").agg(F.min("outcome").alias("outcome"))
-    broken, tally = measured_checkpoint(broken, **counts_of("outcome", ["failed", "unfinished"]))
-    log_tally("Batches discarded", tally)
+    broken, discarded = counted_checkpoint(broken)
+    if discarded:
+        report = ParquetTable.like(broken, f"{store.folder.path}/_discarded_batches")
+        report.replace(broken)
+        log.warning("%d batches are failed or unfinished and yield nothing; see %s.", discarded, report.folder.path)
     complete = lookup_join(requests, broken.select("batch_id"), ["batch_id"], "left_anti", spread_by=["pair_id"])
     survivors = fetch(requests, exact_survivors(complete, by=["batch_id"]))
     return store.append_batches(with_settings(survivors, experiments, "teacher_model", "output_file"), run_id)

@@ -118,9 +118,6 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, label: str, *, replaces: bool) -> int:
         rows, written = self.conform(rows), Observation()
-        if self._partition_by:
-            # Few, well-sized files per partition; Spark splits a large partition over many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
         self.folder.commit(writer.partitionBy(*self._partition_by), label, replaces=replaces)
         return written.get["rows"]

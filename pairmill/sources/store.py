@@ -9,6 +9,7 @@ from pairmill.functions.text import or_empty
 from pairmill.operators.skew import lookup_join
 from pairmill.settings import DEFAULTS
 from pairmill.sources.commits import ParquetTable
+from pairmill.sources.files import exists, verbatim
 
 PAIR_COLUMNS = ("instruction", "output", "source_seed", "teacher_model")
 _SCHEMA = """
@@ -33,6 +34,15 @@ class PairStore:
         self.folder = self._table.folder
         self._earlier = earlier
 
+    @classmethod
+    def continuing(cls, spark: SparkSession, path: str, output_file: str) -> PairStore:
+        """The store at ``path``, which adopts the plain Parquet file ``output_file`` if one lies there."""
+        plain_file = f"{path.rstrip('/')}/{output_file}"
+        if not (output_file and exists(spark, plain_file)):
+            return cls(spark, path)
+        pairs = spark.read.parquet(verbatim(plain_file)).selectExpr("*", "_metadata.row_index as stored_id")
+        return cls(spark, path, pairs.withColumn("output_file", F.lit(output_file)))
+
     def pairs(self) -> DataFrame:
         """All stored pairs. ``position`` identifies a row and gives the order of appending."""
         commits = self.folder.current()

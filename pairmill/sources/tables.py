@@ -45,6 +45,7 @@ SCHEMAS = {
         trained_tokens long, peak_memory double""",
 }
 
+_ROW_IDENTITY = {"raw_pairs": ["pair_id"], "example_lines": ["line_id"], "teacher_calls": ["request_id", "attempt"]}
 # Spark does not split a scan into pieces smaller than this.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
@@ -62,7 +63,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table whose texts are about to be scanned or parsed.
 
-    One too small to give every core a split is first spread by its id. A larger one is not shuffled.
+    One too small to give every core a split is first spread by the columns that identify a row, which
+    also brings repeated rows together. A larger one is not shuffled.
     """
     rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT / 2 else rows
+    if estimated_bytes(rows) < cores * _SMALLEST_SPLIT / 2:
+        return rows.repartition(cores, *_ROW_IDENTITY[name])
+    return rows

@@ -3,6 +3,8 @@
 import json
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -76,6 +78,14 @@ def test_a_failed_batch_stays_pending_and_a_finished_run_writes_nothing(spark, s
     assert len(store.folder.current()) == 2
 
 
+def test_a_run_resumes_from_a_plain_parquet_file_of_pairs(spark, settings, tmp_path):
+    (tmp_path / "data").mkdir()
+    pair = {"instruction": "First seed?", "output": "Done.", "source_seed": "First seed?"}
+    pq.write_table(pa.Table.from_pylist([pair]), tmp_path / "data" / settings.output_file)
+    plan = generate_from_files(spark, replace(settings, examples_file=""), _never, dry_run=True).plan
+    assert tuples(plan.pending, "seq", "seed") == [(1, "Second seed?"), (2, "Third seed?")]
+
+
 def test_a_dry_run_asks_and_writes_nothing(spark, settings, tmp_path):
     preview = generate_from_files(spark, settings, _never, dry_run=True).plan.preview()
     assert tuples(preview, "request_no", "instruction", "total_requests", "example_preview") == [
