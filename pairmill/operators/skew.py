@@ -52,9 +52,8 @@ def lookup_join(
     ``rows`` that vary within a key.
     """
     limit = broadcast_limit(rows.sparkSession)
-    if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
-        return rows.join(table, list(on), how)
-    table, size = measured_checkpoint(table, bytes=F.zeroifnull(F.sum(_row_bytes(table))))
-    if size["bytes"] <= limit:
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table.hint("merge"), on, how, spread_by)
+    if estimated_bytes(table) * _COMPRESSION_ALLOWANCE > limit:
+        table, size = measured_checkpoint(table, bytes=F.zeroifnull(F.sum(_row_bytes(table))))
+        if size["bytes"] > limit:
+            return salted_join(rows, table.hint("merge"), on, how, spread_by)
+    return rows.join(F.broadcast(table), list(on), how)

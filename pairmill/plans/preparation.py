@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pairmill.errors import DatasetError
 from pairmill.functions.chat import chat_messages
-from pairmill.operators.roles import ROLE_NAMES, folder_roles, rejection, role_texts
+from pairmill.operators.roles import ROLE_NAMES, folder_roles, rejection, role_texts, with_roles
 from pairmill.operators.split import assign_splits, shuffled, split_lines
 from pairmill.plans.generation import GenerationJob, generate
 from pairmill.reporting import log_tally, warn_each
@@ -19,7 +19,6 @@ from pairmill.settings import DEFAULTS, Experiment
 from pairmill.sources.chat_files import write_chat_files
 from pairmill.sources.commits import ParquetTable
 from pairmill.sources.folders import read_data_folder
-from pairmill.sources.tables import SCHEMAS
 
 _REJECTS_SCHEMA = "data_dir string, row_id string, reason string"
 
@@ -82,9 +81,8 @@ def prepare_folder(
 ) -> Preparation:
     """Prepare the Parquet files in ``data_dir``. Raises :class:`DatasetError` if it has none, or no role columns."""
     dataset = read_data_folder(spark, data_dir)
-    united = few_rows(spark, [(0, data_dir, "united.parquet", dataset.column_names)], SCHEMAS["dataset_files"])
-    roles = folder_roles(united).first()
-    if roles.status != "ok":
+    roles = with_roles(few_rows(spark, [(dataset.column_names,)], "column_names array<string>")).first()
+    if not (roles.instruction_column and roles.output_column):
         raise DatasetError(
             f"{data_dir} has the columns {dataset.column_names}, but needs one of "
             f"{ROLE_NAMES['instruction']} and one of {ROLE_NAMES['output']}."
