@@ -6,8 +6,9 @@ import argparse
 import logging
 import os
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,8 +56,11 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = settings_from(options)
     embedder = pkgutil.resolve_name(options.embedder) if options.embedder else WORD_HASHING
 
+    # Set up on first use, so that a dry run or a finished run needs no teacher.
+    open_teacher = cache(lambda: teacher_for(spark, settings, options.teacher))
+
     def answerer(requests: DataFrame) -> DataFrame:
-        return ask_teacher(requests, teacher_for(spark, settings, options.teacher))
+        return ask_teacher(requests, open_teacher(), tasks=options.teacher_tasks)
 
     report = generate_from_files(spark, settings, answerer, embedder, dry_run=options.dry_run)
     if options.dry_run:
@@ -98,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     teacher.add_argument(
         "--teacher", metavar="MODULE:NAME", help="a function that opens your teacher, given its model name"
     )
+    teacher.add_argument("--teacher-tasks", type=int, metavar="N", help="ask for at most N batches at the same time")
     teacher.add_argument("--embedder", metavar="MODULE:NAME", help="your embedder, in place of word hashing")
     teacher.add_argument("--dry-run", action="store_true", help="show the first requests; ask and write nothing")
     data.add_argument("--data-dir", help="folder of Parquet files and stored pairs; the setting output_dir by default")
@@ -112,7 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--spark-log", default="ERROR", choices=["ERROR", "WARN", "INFO"], help="Spark's own log level")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action, parents: list[argparse.ArgumentParser], summary: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, parents: list, summary: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=parents, help=summary, description=summary)
         subparser.set_defaults(action=action)
         return subparser

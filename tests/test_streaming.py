@@ -73,6 +73,20 @@ def test_order_repeats_restarts_and_compaction_do_not_change_the_result(
     assert bag(result.collect()) == bag(run_sql(awkward_tables, sql)[1])
 
 
+def test_a_running_stream_picks_up_files_that_arrive_later(spark, awkward_tables, tmp_path):
+    inbox = tmp_path / "in,box"
+    inbox.mkdir()
+    job = TrainingProgress(spark, str(tmp_path / "job"))
+    query = job.start(arriving(spark, str(inbox), SCHEMAS["train_reports"]), interval="200 milliseconds")
+    try:
+        assert job.read().isEmpty()
+        read_table(spark, awkward_tables, "train_reports").write.mode("append").parquet(str(inbox))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.read().collect()) == bag(run_sql(awkward_tables, streams_sql.STREAM_TRAINING_PROGRESS)[1])
+
+
 def test_the_queue_takes_each_line_once_and_remembers_the_store_as_it_first_was(spark, awkward_tables, tmp_path):
     feed, stored = _Feed(spark, awkward_tables, "seed_lines", tmp_path), read_table(
         spark, awkward_tables, "stored_pairs"

@@ -37,6 +37,10 @@ def test_batches_stay_whole_and_ordered_however_rows_are_cut(spark):
     assert outputs == [f"{no % 4 + 1}/{4 if no < 40 else 2}: {no}" for no in range(42)]
 
 
+def test_the_number_of_teachers_at_work_can_be_limited(spark):
+    assert ask_teacher(_requests(spark), lambda model: MirrorTeacher(), tasks=2).rdd.getNumPartitions() == 2
+
+
 def test_a_raising_batch_is_blanked_and_reported_and_teachers_are_opened_per_task_and_closed(spark, tmp_path):
     opened, closed = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
 
