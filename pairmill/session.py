@@ -114,6 +114,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Like :func:`task_count`, but no more than that many rows are worth."""
+    return min(task_count(spark), rows // _FEW_ROWS_PER_CORE.start + 1)
+
+
 def spread_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Deal ``count`` rows out over all cores if they are few enough to have been merged into one partition."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -15,7 +15,7 @@ from pairmill.functions.draws import draw
 from pairmill.functions.vectors import to_matrix, unit_rows
 from pairmill.operators.groups import Kernel, map_groups
 from pairmill.operators.skew import lookup_join
-from pairmill.session import checkpoint, counted_checkpoint, task_count
+from pairmill.session import checkpoint, counted_checkpoint, tasks_for
 from pairmill.settings import RANDOM_SEED
 from pairmill.similarity import tiles
 from pairmill.similarity.routing import COMPLETE, MAX_SAMPLE, Cells, Extent, Routing
@@ -146,7 +146,7 @@ class Grid:
 
     def _run(self, members: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         # Tiles differ in cost, so once there are many, each core gets several tasks.
-        tasks = task_count(members.sparkSession) * (_TASKS_PER_CORE if self._may_crowd else 1)
+        tasks = tasks_for(members.sparkSession, self.extent.count) * (_TASKS_PER_CORE if self._may_crowd else 1)
         # Hashing a few large tiles would pile some up and leave tasks idle, so they are dealt out in
         # turn: cells one task apart, and the tiles of a cell by the golden section, which never bunches.
         stride = int(tasks * (math.sqrt(5) - 1) / 2) | 1

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pairmill.operators.groups import map_groups
 from pairmill.operators.skew import lookup_join
 from pairmill.reporting import counts_of
-from pairmill.session import checkpoint, counted_checkpoint, measured_checkpoint, scratch_table, task_count
+from pairmill.session import checkpoint, counted_checkpoint, measured_checkpoint, scratch_table, tasks_for
 from pairmill.similarity import tiles
 from pairmill.similarity.grid import DEFAULT_SEARCH, Grid, Search
 from pairmill.similarity.points import point_measures
@@ -43,19 +43,20 @@ def near_duplicates(points: DataFrame, search: Search = DEFAULT_SEARCH) -> DataF
     """The points that fall: ``scope``, ``id``, and as ``duplicate_of`` the first similar point that stays."""
     one_scope = F.min("scope") == F.max("scope")
     points, measures = measured_checkpoint(points, one_scope=one_scope, **point_measures())
-    if measures["residents"] <= search.small_scope:
-        return _decide_small_scopes(points)
+    count = measures["residents"]
+    if count <= search.small_scope:
+        return _decide_small_scopes(points, count)
     if measures.pop("one_scope"):
         return _decide_large_scopes(points, Grid.fit(search, points, **measures))
 
     sizes = points.groupBy("scope").count().where(F.col("count") > search.small_scope)
     sizes, largest = measured_checkpoint(sizes, residents=F.max("count"), seekers=F.max("count"))
     if largest["residents"] is None:
-        return _decide_small_scopes(points)
+        return _decide_small_scopes(points, count)
     sized = lookup_join(points, sizes, ["scope"], "left", spread_by=["id"])
     in_small, in_large = sized.where("count is null").drop("count"), sized.where("count is not null").drop("count")
     grid = Grid.fit(search, in_large, **(measures | largest))
-    return _decide_small_scopes(in_small).unionByName(_decide_large_scopes(in_large, grid))
+    return _decide_small_scopes(in_small, count).unionByName(_decide_large_scopes(in_large, grid))
 
 
 def threshold_sweep(points: DataFrame, cutoffs: Sequence[float], search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -81,8 +82,8 @@ def threshold_sweep(points: DataFrame, cutoffs: Sequence[float], search: Search
     return effects.groupBy("cutoff_no").agg(F.sum("links").alias("links"), F.sum("removed").alias("removed"))
 
 
-def _decide_small_scopes(points: DataFrame) -> DataFrame:
-    by_scope = points.repartition(task_count(points.sparkSession), "scope")
+def _decide_small_scopes(points: DataFrame, count: int) -> DataFrame:
+    by_scope = points.repartition(tasks_for(points.sparkSession, count), "scope")
     return map_groups(by_scope, ["scope"], "id", tiles.duplicates_in_scope, _DUPLICATES_SCHEMA)
 
 

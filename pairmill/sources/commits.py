@@ -112,11 +112,11 @@ class ParquetTable:
         """Add ``rows`` and return their number. If ``label`` was committed before, nothing is added."""
         return 0 if label and self.folder.find(label) else self._write(rows, label, replaces=False)
 
-    def replace(self, rows: DataFrame, label: str = "") -> int:
+    def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which may derive from this table, its whole content, and return their number."""
-        return self._write(rows, label, replaces=True)
+        return self._write(rows, replaces=True)
 
-    def _write(self, rows: DataFrame, label: str, *, replaces: bool) -> int:
+    def _write(self, rows: DataFrame, label: str = "", *, replaces: bool) -> int:
         rows, written = self.conform(rows), Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
         self.folder.commit(writer.partitionBy(*self._partition_by), label, replaces=replaces)

@@ -40,9 +40,9 @@ def arriving(spark: SparkSession, path: str, schema: str, files_per_trigger: int
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     else:
         reader = reader.option("maxBytesPerTrigger", _TRIGGER_BYTES_PER_TASK * task_count(spark))
-    # The source accepts a single file only as a pattern.
+    # The source accepts a single file only as a pattern, so the name becomes a choice of one.
     parent, separator, name = verbatim(path.rstrip("/")).rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name.replace(",", r"\,")}}}")
+    return reader.parquet(parent + separator + "{" + name.replace(",", r"\,") + "}")
 
 
 @contextmanager
