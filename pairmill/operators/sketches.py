@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.errors import SettingsError
@@ -13,13 +13,18 @@ from pairmill.functions.refusals import is_refusal
 from pairmill.functions.text import canonical, has_words, or_empty, word_count
 from pairmill.operators.barrier import computed_once
 from pairmill.operators.quality import DEFAULT_RULES, QualityRules, passing
-from pairmill.session import checkpoint
+from pairmill.session import checkpoint, measured_checkpoint, task_count
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # A theta sketch of 2**14 entries is exact up to that many values, and has a standard error of 0.8% beyond.
 _THETA_BITS = 14
-# This bounds the candidates for frequent outputs, which are broadcast, at 100,000 hashes.
-_LOWEST_SHARE = 0.00002
+# This bounds the candidates for frequent outputs, which are broadcast, at 20,000 hashes per lane.
+_LOWEST_SHARE = 0.0001
+
+
+def _lane(rows: DataFrame) -> Column:
+    """Groups the partitions of a scan, so that their sketches are merged by many tasks and not all by one."""
+    return (F.spark_partition_id() % math.isqrt(task_count(rows.sparkSession))).alias("lane")
 
 
 def length_percentiles(pairs: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000) -> DataFrame:
@@ -42,12 +47,15 @@ def length_percentiles(pairs: DataFrame, percentiles: Sequence[int] = PERCENTILE
 def distinct_estimates(pairs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Estimate the different outputs and seeds among the kept pairs, per experiment and for ``all``."""
     counted = {"different_outputs": canonical("output"), "seeds_covered": F.nullif("source_seed", F.lit(""))}
+    unions = [F.theta_union_agg(name, _THETA_BITS).alias(name) for name in counted]
     sketches = checkpoint(
         passing(pairs, rules)
-        .groupBy(F.col("experiment_id").cast("string").alias("dataset"))
+        .groupBy(F.col("experiment_id").cast("string").alias("dataset"), _lane(pairs))
         .agg(*(F.theta_sketch_agg(value, _THETA_BITS).alias(name) for name, value in counted.items()))
+        .groupBy("dataset")
+        .agg(*unions)
     )
-    merged = sketches.agg(*(F.theta_union_agg(name, _THETA_BITS).alias(name) for name in counted))
+    merged = sketches.agg(*unions)
     estimates = (F.theta_sketch_estimate(name).alias(name) for name in counted)
     return sketches.unionByName(merged.withColumn("dataset", F.lit("all"))).select("dataset", *estimates)
 
@@ -65,11 +73,14 @@ def frequent_outputs(pairs: DataFrame, min_share: float = 0.002) -> DataFrame:
     keyed = computed_once(pairs.select("output").where(has_words("output")), output_key=canonical("output"))
     keyed = keyed.withColumn("hash", F.xxhash64("output_key"))
     top = F.expr(f"approx_top_k(hash, {candidates}, {counters}) as top")
-    suspects = keyed.agg(F.count("*").alias("rows"), top).selectExpr("rows", "explode(top.item) as hash")
+    lanes = keyed.groupBy(_lane(pairs)).agg(F.count("*").alias("rows"), top)
+    lanes, total = measured_checkpoint(lanes, rows=F.zeroifnull(F.sum("rows")))
+    # What is frequent overall is frequent in at least one lane.
+    suspects = lanes.selectExpr("explode(top.item) as hash")
     return (
-        keyed.join(F.broadcast(suspects), "hash")
-        .groupBy("output_key", "rows")
+        keyed.join(F.broadcast(suspects), "hash", "left_semi")
+        .groupBy("output_key")
         .agg(F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > F.col("rows") * min_share)
+        .where(F.col("occurrences") > total["rows"] * min_share)
         .select("output_key", "occurrences", is_refusal("output_key").alias("is_refusal"))
     )

@@ -76,7 +76,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measured_checkpoint(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate ``aggregates`` over them in the same pass."""
     observation = Observation()
     kept = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))

@@ -59,16 +59,23 @@ class Grid:
 
     @classmethod
     def fit(
-        cls, search: Search, points: DataFrame, *, residents: int, seekers: int, dimensions: int, threshold: float
+        cls,
+        search: Search,
+        points: DataFrame,
+        *,
+        total: int,
+        residents: int,
+        seekers: int,
+        dimensions: int,
+        threshold: float,
     ) -> Grid:
-        """Lay out cells and size tiles for points whose largest scope has that many residents and seekers."""
+        """Lay out cells and size tiles for ``total`` points, given the residents and seekers of the largest scope."""
         count, cores = max(residents, seekers), points.sparkSession.sparkContext.defaultParallelism
         # Larger tiles mean less shuffling, so they are as large as memory allows while every core gets a few.
         worth_a_task, fits_memory = math.isqrt(_LEAST_TILE_PRODUCTS // dimensions), _MOST_TILE_NUMBERS // dimensions
         tile_rows = min(max(math.ceil(count / math.sqrt(_TASKS_PER_CORE * cores)), worth_a_task), fits_memory)
         extent = Extent(residents, seekers, threshold, search.tile_rows or tile_rows)
-        drawn = points.orderBy(draw("sample", RANDOM_SEED, "scope", "id")).limit(min(256 + count // 100, MAX_SAMPLE))
-        sample = unit_rows(to_matrix(drawn.select("vector").toArrow()["vector"].combine_chunks()))
+        sample = _sample(points, total, min(256 + count // 100, MAX_SAMPLE))
         return cls(search, search.routing.fit(sample, extent), extent)
 
     def compare(self, points: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
@@ -155,6 +162,14 @@ class Grid:
         return map_groups(rows.repartitionById(tasks, task), _TILE, "id", kernel, schema)
 
 
+def _sample(points: DataFrame, total: int, size: int) -> np.ndarray:
+    """The unit vectors of the ``size`` points with the lowest draws. Only about twice as many are sorted for that."""
+    lot = draw("sample", RANDOM_SEED, "scope", "id")
+    contenders = points.where(lot / 2.0**64 + 0.5 <= 2 * size / total)
+    drawn = contenders.orderBy(lot).limit(size).select("vector").toArrow()
+    return unit_rows(to_matrix(drawn["vector"].combine_chunks()))
+
+
 def _split_cells(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lay each cell out as slices times shards: a resident fills a row of tiles, a seeker a column."""
     placed = members.withColumns({size: F.greatest(size, F.lit(1)) for size in ("slices", "shards")}).selectExpr(

@@ -36,6 +36,7 @@ def as_points(
 def point_measures() -> dict[str, Column]:
     """The aggregates over points from which a grid is fitted."""
     return {
+        "total": F.count("*"),
         "residents": F.count_if("resident"),
         "seekers": F.count_if("seeker"),
         "dimensions": F.max(F.size("vector")),

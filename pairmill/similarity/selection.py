@@ -43,14 +43,14 @@ def near_duplicates(points: DataFrame, search: Search = DEFAULT_SEARCH) -> DataF
     """The points that fall: ``scope``, ``id``, and as ``duplicate_of`` the first similar point that stays."""
     one_scope = F.min("scope") == F.max("scope")
     points, measures = measured_checkpoint(points, one_scope=one_scope, **point_measures())
-    count = measures["residents"]
+    count = measures["total"]
     if count <= search.small_scope:
         return _decide_small_scopes(points, count)
     if measures.pop("one_scope"):
         return _decide_large_scopes(points, Grid.fit(search, points, **measures))
 
     sizes = points.groupBy("scope").count().where(F.col("count") > search.small_scope)
-    sizes, largest = measured_checkpoint(sizes, residents=F.max("count"), seekers=F.max("count"))
+    sizes, largest = measured_checkpoint(sizes, total=F.sum("count"), residents=F.max("count"), seekers=F.max("count"))
     if largest["residents"] is None:
         return _decide_small_scopes(points, count)
     sized = lookup_join(points, sizes, ["scope"], "left", spread_by=["id"])

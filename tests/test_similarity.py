@@ -123,7 +123,7 @@ def test_a_sweep_equals_separate_runs(spark, search):
 
 def test_a_crowd_of_near_copies_gives_a_linear_number_of_links(spark):
     points = _points(spark, _noise(1, 1) + 0.02 * _noise(3000))
-    grid = Grid.fit(Search(), points, residents=3000, seekers=3000, dimensions=DIMENSIONS, threshold=0.92)
+    grid = Grid.fit(Search(), points, total=3000, residents=3000, seekers=3000, dimensions=DIMENSIONS, threshold=0.92)
     links = grid.earliest_links(points, partners=32, depth=4096)
     assert links.count() < 10 * 3000
 
