@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +34,7 @@ from pairmill.similarity.search import link_profile
 # or it needs a wider search.
 STAYS, FALLS, WAITS, UNSURE = "stays", "falls", "waits", "unsure"
 
+_MOST_WIDENING = 16
 _POINT = ["scope", "id"]
 _DUPLICATES_SCHEMA = "scope string, id long, duplicate_of long"
 _OUTCOME_SCHEMA = "scope string, id long, state string, duplicate_of long"
@@ -106,18 +108,22 @@ def _settle(links: DataFrame, links_per_task: int) -> tuple[DataFrame, int]:
 
     Each task walks through a range of ids in order, so a chain of any length within a range takes one
     sweep. The first range is always decided in full, which bounds the sweeps by the number of ranges.
+    If a sweep leaves most links open, chains run across ranges, and the next sweep takes wider ones.
     """
     links, count = counted_checkpoint(links)
-    settled, unsure = [], 0
+    settled, unsure, widening = [], 0, 1
     while True:
-        swept = _in_ranges(links, max(math.ceil(count / links_per_task), 1)).mapInArrow(_sweep, _OUTCOME_SCHEMA)
+        ranges = max(math.ceil(count / (links_per_task * widening)), 1)
+        swept = _in_ranges(links, ranges).mapInArrow(_sweep, _OUTCOME_SCHEMA)
         outcomes, states = measured_checkpoint(swept, **counts_of("state", (WAITS, UNSURE)))
         settled.append(outcomes.where(F.col("state") != WAITS))
         unsure += states[UNSURE]
         if not states[WAITS]:
             return reduce(DataFrame.unionByName, settled), unsure
         links = scratch_table(_open_links(links, outcomes), "open-links")
-        count = links.count()
+        before, count = count, links.count()
+        if 2 * count > before:
+            widening = min(4 * widening, _MOST_WIDENING)
 
 
 def _in_ranges(links: DataFrame, ranges: int) -> DataFrame:
@@ -154,13 +160,14 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _walk(links: Iterable[tuple]) -> Iterator[tuple[str, int, str, int | None]]:
     """Decide points in id order: each goes by its first partner that has not fallen."""
-    states: dict[tuple[str, int], str] = {}
-    for (scope, point), own_links in groupby(links, key=lambda link: link[:2]):
-        state, original = STAYS, None
-        for _, _, partner, gap, undecided in own_links:
-            partner_state = UNSURE if gap else states.get((scope, partner), WAITS if undecided else STAYS)
-            if partner_state != FALLS:
-                state, original = (FALLS, partner) if partner_state == STAYS else (partner_state, None)
-                break
-        states[scope, point] = state
-        yield scope, point, state, original
+    for scope, scope_links in groupby(links, key=itemgetter(0)):
+        states: dict[int, str] = {}
+        for point, own_links in groupby(scope_links, key=itemgetter(1)):
+            state, original = STAYS, None
+            for _, _, partner, gap, undecided in own_links:
+                partner_state = UNSURE if gap else states.get(partner, WAITS if undecided else STAYS)
+                if partner_state != FALLS:
+                    state, original = (FALLS, partner) if partner_state == STAYS else (partner_state, None)
+                    break
+            states[point] = state
+            yield scope, point, state, original
