@@ -98,7 +98,7 @@ def hamming_bound(x: np.ndarray, y: np.ndarray, depth: int = _SUFFIX_DEPTH) -> i
     return below + (1 - found) + hamming_bound(x[place + found :], y[middle + 1 :], depth - 1)
 
 
-class _PrefixJoin:
+class PrefixJoin:
     """The join between the representatives of the different sets, the lowest ``doc_id`` of each."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
@@ -210,7 +210,7 @@ class SimilarPairs:
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
     """Every link between different sets. Among ``k`` near copies there can be ``k²`` of them."""
-    join = _PrefixJoin(docs, similarity)
+    join = PrefixJoin(docs, similarity)
     members = join.members.unionByName(join.loners()).withColumnRenamed("size", "n_shingles")
     return SimilarPairs(members, join.verified(join.candidates_between()).where("overlap IS NOT NULL"))
 
@@ -222,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     linear size links documents to their tokens' leaders. The second is complete, but skips the pairs that the
     first has connected or judged.
     """
-    join = _PrefixJoin(docs, similarity)
+    join = PrefixJoin(docs, similarity)
 
     def groups_of(verdicts: DataFrame) -> DataFrame:
         return connected_components(verdicts.where("overlap IS NOT NULL"), similarity.links_per_task)
