@@ -189,24 +189,6 @@ def _same_side_chance(cosine: np.ndarray | float) -> np.ndarray:
     return 1 - np.arccos(np.clip(cosine, -1, 1 - 1e-9)) / np.pi
 
 
-@dataclass(frozen=True)
-class CompleteRouting:
-    """Finds every similar pair, at any scale.
-
-    It takes :class:`PivotRouting` as long as that is affordable, which on evenly spread vectors is up
-    to some tens of millions. Beyond, it hashes with so many tables that the chance of missing even one
-    pair of the whole scope is below ``failure_chance``, far less than that of a hardware fault.
-    """
-
-    failure_chance: float = 1e-12
-    # Hashing shuffles more and proves less, so it has to be this many times cheaper.
-    margin: float = 10.0
-
-    def fit(self, sample: np.ndarray, extent: Extent) -> Cells:
-        proven = PivotRouting().fit(sample, extent)
-        hashed = HashRouting(self.failure_chance / extent.count**2).fit(sample, extent)
-        return hashed if self.margin * hashed.cost < proven.cost else proven
-
-
-COMPLETE = CompleteRouting()
+# The default at every size. Only a caller who asks for the approximate search can miss a pair.
+COMPLETE = PivotRouting()
 APPROXIMATE = HashRouting()

@@ -13,7 +13,7 @@ from pairmill.similarity import tiles
 from pairmill.similarity.grid import Grid, Search
 from pairmill.similarity.points import as_points
 from pairmill.similarity.routing import COMPLETE, Extent, HashRouting, PivotRouting
-from pairmill.similarity.search import first_matches, similar_links
+from pairmill.similarity.search import first_matches, first_matches_in_place, similar_links
 from pairmill.similarity.selection import near_duplicates, threshold_sweep
 from tests import by_hand
 from tests.support import tuples
@@ -121,6 +121,13 @@ def test_a_sweep_equals_separate_runs(spark, search):
     assert tuples(threshold_sweep(_points(spark, vectors.values(), 0.85), cutoffs, search)) == expected
 
 
+def test_visiting_the_known_points_in_place_finds_the_same_matches(spark):
+    points = _points(spark, _mixture())
+    newcomers, known = points.where("id % 4 = 0"), points.where("id % 4 != 0").repartition(3)
+    assert tuples(first_matches_in_place(newcomers, known)) == tuples(first_matches(newcomers, known)) != []
+    assert first_matches_in_place(newcomers.limit(0), known).isEmpty()
+
+
 def test_a_crowd_of_near_copies_gives_a_linear_number_of_links(spark):
     points = _points(spark, _noise(1, 1) + 0.02 * _noise(3000))
     grid = Grid.fit(Search(), points, total=3000, residents=3000, seekers=3000, dimensions=DIMENSIONS, threshold=0.92)
@@ -135,12 +142,17 @@ def test_separate_topics_are_not_compared_with_each_other():
     assert len(set(cells)) == DIMENSIONS and len(rows) < 1.1 * 1600
 
 
-def test_the_default_routing_proves_its_result_while_it_can_and_never_turns_quadratic():
-    sample = unit_rows(np.random.default_rng(0).standard_normal((2000, 64)))
-    layouts = {n: COMPLETE.fit(sample, Extent(n, n, 0.92, tile_rows=2**18)) for n in (10**7, 10**9, 10**11)}
-    assert not COMPLETE.fit(sample, Extent(10**11, 10**5, 0.92, tile_rows=2**18)).overlapping
-    assert not layouts[10**7].overlapping
-    assert layouts[10**11].cost < 10 * layouts[10**9].cost < 10**9 / 10
+@pytest.mark.parametrize("count", [10**power for power in range(4, 12)])
+def test_the_default_routing_sends_a_vector_to_every_partners_home_at_any_size(count):
+    dice = np.random.default_rng(0)
+    sample, sideways = unit_rows(dice.standard_normal((2000, 64))), dice.standard_normal((2000, 64))
+    sideways = unit_rows(sideways - np.sum(sideways * sample, axis=1, keepdims=True) * sample)
+    partners, thresholds = 0.9201 * sample + np.sqrt(1 - 0.9201**2) * sideways, np.full(2000, 0.92)
+    assert Search().routing == COMPLETE == PivotRouting()
+    layout = COMPLETE.fit(sample, Extent(count, count, 0.92, tile_rows=2**18))
+    visits = set(zip(*layout.memberships(sample, thresholds)[:2]))
+    rows, cells, home = layout.memberships(partners, thresholds)
+    assert not layout.overlapping and set(zip(rows[home], cells[home])) <= visits
 
 
 def test_hashing_finds_nearly_all_pairs_right_at_the_threshold(spark):
