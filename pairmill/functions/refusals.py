@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 
 from pairmill.functions.text import or_empty
@@ -24,7 +27,15 @@ def refusal_regex(pattern: str) -> str:
     return f"(?iu:{pattern})"
 
 
-def is_refusal(text: Column | str) -> Column:
-    """Whether any refusal pattern occurs in the text; false for a null text."""
-    any_pattern = refusal_regex("|".join(REFUSAL_PATTERNS))
+def opens_with_cue(pattern: str) -> bool:
+    """Whether the plain letters that begin a pattern, and each choice of a group right after them, show the cue."""
+    letters, choices = re.match(r"([a-z' ]*)(?![?*{])(?:\(([^()]*)\)(?![?*{]))?", pattern).groups("")
+    return all(re.match(f"[a-z]{{1,2}}{_CUE}", letters + choice) for choice in choices.split("|"))
+
+
+def is_refusal(text: Column | str, patterns: Sequence[str] = REFUSAL_PATTERNS) -> Column:
+    """Whether any of the patterns occurs in the text; false for a null text."""
+    any_pattern = refusal_regex("|".join(patterns))
+    if not all(map(opens_with_cue, patterns)):
+        return or_empty(text).rlike(any_pattern)
     return or_empty(text).rlike(f"{_CUE}(?<=(?={any_pattern}).{{3,4}})")

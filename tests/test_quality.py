@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairmill.errors import SettingsError
+from pairmill.functions.refusals import REFUSAL_PATTERNS, is_refusal, opens_with_cue
 from pairmill.operators import quality, sketches
 from pairmill.operators.quality import QualityRules
 from pairmill.session import few_rows
@@ -47,6 +48,12 @@ def test_loosened_rules_still_reject_an_empty_output(spark):
     assert _verdicts(spark, [("", " "), ("", "I'm sorry")], rules) == ["empty", "kept"]
 
 
+def test_an_added_refusal_pattern_is_found_although_it_lacks_the_cue(spark):
+    assert all(map(opens_with_cue, REFUSAL_PATTERNS)) and not opens_with_cue("declined")
+    pairs = _pairs(spark, [(QUESTION, "DECLINED"), (QUESTION, "I am sorry"), (QUESTION, "Gladly")])
+    assert tuples(pairs.where(is_refusal("output", [*REFUSAL_PATTERNS, "declined"])), "pair_id") == [(0,), (1,)]
+
+
 def test_the_funnel_shows_stages_that_no_pair_reaches(spark):
     stages = quality.funnel(quality.with_verdict(_pairs(spark, [(QUESTION, ""), *[(QUESTION, prose("a"))] * 3])))
     assert tuples(stages, "stage_no", "pairs", "pair_share", "remaining") == [
