@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from pairmill.session import scratch_path
+
 log = logging.getLogger("pairmill")
 
-MAX_WARNINGS = 200
+LOGGED_FINDINGS = 200
 
 
 def counts_of(column: str, values: Iterable[str]) -> dict[str, Column]:
@@ -24,9 +26,16 @@ def log_tally(title: str, tally: Mapping[str, int]) -> None:
 
 
 def warn_each(findings: DataFrame, message: str) -> None:
-    """Warn once per row, filling ``message`` from its columns; a flood of findings is cut short."""
-    shown = findings.orderBy(*findings.columns).limit(MAX_WARNINGS + 1).collect()
-    for finding in shown[:MAX_WARNINGS]:
-        log.warning(message.format(**finding.asDict()))
-    if len(shown) > MAX_WARNINGS:
-        log.warning("Further warnings of this kind are not shown.")
+    """Warn once per row, filling ``message`` from its columns.
+
+    All findings go to a Parquet table in the shared folder. The log repeats the first of them, and ends
+    with their number and the table's path.
+    """
+    spark, written = findings.sparkSession, Observation()
+    path = scratch_path(spark, "findings")
+    findings.observe(written, F.count("*").alias("count")).write.parquet(path)
+    if count := written.get["count"]:
+        table = spark.read.schema(findings.schema).parquet(path)
+        for finding in table.orderBy(*table.columns).limit(LOGGED_FINDINGS).collect():
+            log.warning(message.format(**finding.asDict()))
+        log.warning("All %d findings of this kind are in the table %s", count, path)
