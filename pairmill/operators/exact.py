@@ -23,7 +23,7 @@ def first_copies(pairs: DataFrame, order: str) -> DataFrame:
         .groupBy("fingerprint")
         .agg(F.min(order).alias(order), F.count("*").alias("copies"))
     )
-    return pairs.dropDuplicates([order]).join(firsts.select(order, "copies"), order)
+    return pairs.join(firsts.select(order, "copies"), order).dropDuplicates([order])
 
 
 def mark_copies(rows: DataFrame, order: str, by: Sequence[str] = (), *, small_scopes: bool = False) -> DataFrame:

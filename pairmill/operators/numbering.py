@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairmill.operators.skew import SALT, lookup_join, with_salt
+from pairmill.session import scratch_table
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -54,15 +55,33 @@ def numbered(
     return placed.withColumn(name, F.col("_offset") + F.sum(weight).over(rows_so_far)).drop("_block", "_offset")
 
 
-def first_rows(rows: DataFrame, count: int, name: str, *, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def numbered_in_ranges(rows: DataFrame, name: str, *, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`numbered`, for an order that has no natural blocks: Spark samples it and cuts it into ranges.
+
+    The sorted rows are written to a scratch table, which fixes the ranges. The ``by`` columns must not be null.
+    """
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged = scratch_table(in_order.withColumns(places), "ranges")
+    sizes = ranged.groupBy(*by, "_range").agg(F.count("*").alias("_size"), F.max("_row").alias("_last"))
+    last_number = F.sum("_size").over(Window.partitionBy(*by).orderBy("_range"))
+    shifts = sizes.select(*by, "_range", (last_number - F.col("_last")).alias("_shift"))
+    shifted = lookup_join(ranged, shifts, [*by, "_range"], spread_by=["_row"])
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+
+
+def first_rows(
+    rows: DataFrame, count: int, name: str, *, by: Sequence[str], order: Sequence[str], ties: bool = False
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``name``.
 
+    With ``ties``, rows that are equal in ``order`` share a number and count as one.
     Spark cuts groups down before the shuffle when ``count`` is small. Beyond that limit a salted
     pass does the same, so a large group never reaches one task whole.
     """
 
     def leading(candidates: DataFrame, *group: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        place = (F.dense_rank() if ties else F.row_number()).over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn(name, place).where(F.col(name) <= count)
 
     if count >= int(rows.sparkSession.conf.get(_GROUP_LIMIT_THRESHOLD)):

@@ -39,21 +39,30 @@ def _row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join(sizes))
 
 
-def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
+class Lookup:
+    """A table with few rows per key, ready to be joined, any number of times, to rows whose keys may be hot.
 
     The table is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``. Unless its files
     are far below that, it is checkpointed here and now to measure it. A larger one gets a salted join,
     because adaptive skew handling does not apply to a join whose other side is an aggregate.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``spread_by`` names columns of
-    ``rows`` that vary within a key.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    if estimated_bytes(table) * _COMPRESSION_ALLOWANCE > limit:
-        table, size = measured_checkpoint(table, bytes=F.zeroifnull(F.sum(_row_bytes(table))))
-        if size["bytes"] > limit:
-            return salted_join(rows, table.hint("merge"), on, how, spread_by)
-    return rows.join(F.broadcast(table), list(on), how)
+
+    def __init__(self, table: DataFrame) -> None:
+        limit = broadcast_limit(table.sparkSession)
+        self.table, self.is_small = table, estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit
+        if not self.is_small:
+            self.table, size = measured_checkpoint(table, bytes=F.zeroifnull(F.sum(_row_bytes(table))))
+            self.is_small = size["bytes"] <= limit
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
+        """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``spread_by`` must vary within a key."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return salted_join(rows, self.table.hint("merge"), on, how, spread_by)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key; see :class:`Lookup`."""
+    return Lookup(table).join(rows, on, how, spread_by=spread_by)
