@@ -1,4 +1,4 @@
-"""The command line: ``python -m pairmill {generate,prepare,train,answer,run}``."""
+"""The command line: ``python -m pairmill {generate,prepare,run,export,answer}``."""
 
 from __future__ import annotations
 
@@ -11,45 +11,50 @@ from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairmill.config_files import load_experiment
 from pairmill.errors import PairmillError, SettingsError
+from pairmill.models.inference import ANSWER_LIMIT, answer_prompts
 from pairmill.operators.embedding import WORD_HASHING
-from pairmill.operators.training_runs import TRAINING_SETTINGS, UNCONFIGURED_ITERS
+from pairmill.operators.quality import RULE_SETTINGS, QualityRules
+from pairmill.operators.skew import Lookup
 from pairmill.plans.generation import generate_from_files
-from pairmill.plans.preparation import prepare_folder
-from pairmill.plans.tutoring import prepare_and_train
+from pairmill.plans.preparation import clean_and_prepare, prepare_folder
 from pairmill.reporting import log
 from pairmill.session import build_session, few_rows
-from pairmill.settings import DEFAULTS, Experiment
-from pairmill.student.model import WordModel
-from pairmill.student.training import Students
-from pairmill.teachers.batched import TeacherFactory, ask_teacher
+from pairmill.settings import Experiment
+from pairmill.sources.export import export_store
+from pairmill.sources.store import PairStore
+from pairmill.sources.tables import read_table
+from pairmill.teachers.batched import TeacherFactory, asking
 from pairmill.teachers.chat_api import ChatApiTeacher
-from pairmill.teachers.word_model import STUDENT_MAX_TOKENS, serving, try_student
+from pairmill.teachers.table_models import table_teachers
 
 API_KEY_VARIABLE = "PAIRMILL_API_KEY"
-_UNCONFIGURED = Experiment(experiment_name="", iters=UNCONFIGURED_ITERS)
-_OVERRIDES = ("student_model", *TRAINING_SETTINGS)
+# The names by which a configuration file may call the two kinds of backend.
+REMOTE_BACKENDS, LOCAL_BACKENDS = ("api", "openai_api"), ("local", "local_mlx")
 
 
 def settings_from(options: argparse.Namespace) -> Experiment:
     """Flags over the configuration files over the defaults."""
-    configured = load_experiment(*options.config) if options.config else _UNCONFIGURED
-    flags = {name: value for name, value in vars(options).items() if name in _OVERRIDES and value not in (None, "")}
-    return replace(configured, **flags)
+    configured, valid_split = load_experiment(*options.config), vars(options).get("valid_split")
+    return configured if valid_split is None else replace(configured, valid_split=valid_split)
 
 
-def teacher_for(spark: SparkSession, settings: Experiment, custom: str | None) -> TeacherFactory:
+def teacher_for(spark: SparkSession, settings: Experiment, options: argparse.Namespace) -> TeacherFactory:
     """The factory named by ``--teacher``, else the one that the ``backend`` setting stands for."""
-    if custom:
-        return pkgutil.resolve_name(custom)
-    if settings.backend.endswith("api"):
+    if options.teacher:
+        return pkgutil.resolve_name(options.teacher)
+    if settings.backend in REMOTE_BACKENDS:
         teacher = ChatApiTeacher(replace(settings, api_key=settings.api_key or os.environ.get(API_KEY_VARIABLE, "")))
         return lambda model: teacher
-    if settings.backend.startswith("local") and settings.teacher_model:
-        return serving(spark, WordModel.load(spark, settings.teacher_model), settings.max_tokens, settings.temperature)
-    raise SettingsError("Set backend to 'api', or to 'local' with the path of a saved model, or pass --teacher.")
+    if settings.backend not in LOCAL_BACKENDS:
+        raise SettingsError(f"There is no backend {settings.backend!r}; use 'api' or 'local'.")
+    if not options.models:
+        raise SettingsError("A local teacher needs --models or --teacher.")
+    name = few_rows(spark, [(settings.teacher_model,)], "model_name string")
+    return table_teachers(read_table(spark, options.models, "language_models"), name, settings)
 
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -57,61 +62,63 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     embedder = pkgutil.resolve_name(options.embedder) if options.embedder else WORD_HASHING
 
     # Set up on first use, so that a dry run or a finished run needs no teacher.
-    open_teacher = cache(lambda: teacher_for(spark, settings, options.teacher))
+    open_teacher = cache(lambda: teacher_for(spark, settings, options))
 
-    def answerer(requests: DataFrame) -> DataFrame:
-        return ask_teacher(requests, open_teacher(), tasks=options.teacher_tasks)
+    def answerer(requests: DataFrame, openings: Lookup) -> DataFrame:
+        return asking(open_teacher(), options.teacher_tasks)(requests, openings)
 
-    report = generate_from_files(spark, settings, answerer, embedder, dry_run=options.dry_run)
+    report = generate_from_files(spark, settings, answerer, embedder, dry_run=options.dry_run, run_id=options.run_id)
     if options.dry_run:
         report.plan.preview().drop("experiment_id").orderBy("request_no").show(truncate=False, vertical=True)
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = settings_from(options)
-    print(prepare_folder(spark, options.data_dir or settings.output_dir, options.out, settings.valid_split).folder)
-
-
-def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = settings_from(options)
-    students = prepare_and_train(spark, settings, options.data_dir or settings.output_dir, options.adapter_path)
-    validations = students.reports.read().where("kind = 'val'")
-    validations.select("iteration", "val_loss").orderBy("iteration", ascending=False).show()
-    print(students.path)
+    job = spark, options.data_dir or settings.output_dir, options.out, settings.valid_split
+    rules = QualityRules(**{name: getattr(settings, name) for name in RULE_SETTINGS})
+    print((clean_and_prepare(*job, rules) if options.clean else prepare_folder(*job)).folder)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _generate(spark, options)
     if not options.dry_run:
-        _train(spark, options)
+        _prepare(spark, options)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = PairStore.in_folder(spark, options.data_dir or settings_from(options).output_dir)
+    if options.compact:
+        store.compact()
+    export_store(store, options.out)
 
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
-    student = serving(spark, Students(spark, options.adapter_path).load(), options.max_tokens)
-    prompts = few_rows(spark, list(enumerate(options.prompt)), "line_id long, instruction string")
-    for answer in sorted(try_student(prompts, student).collect()):
-        print(answer.output)
+    adapters, models = (read_table(spark, options.models, name) for name in ("saved_adapters", "language_models"))
+    if options.adapter_path:
+        adapters = adapters.where(F.col("adapter_path") == options.adapter_path)
+    prompts = few_rows(spark, list(enumerate(options.prompt)), "line_id long, prompt string")
+    for row in sorted(answer_prompts(prompts, adapters, models, options.max_tokens).collect()):
+        print(row.answer)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets ``action`` to the function that carries it out."""
-    config, teacher, data, student = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    config, teacher, data, split = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     config.add_argument(
-        "--config", action="append", metavar="YAML", help="settings; repeat it to lay a file over a base file"
+        "--config", action="append", default=[], metavar="YAML", help="settings; repeat it to lay a file over another"
     )
     teacher.add_argument(
         "--teacher", metavar="MODULE:NAME", help="a function that opens your teacher, given its model name"
     )
+    teacher.add_argument("--models", metavar="FOLDER", help="where language_models.parquet lies, for a local teacher")
     teacher.add_argument("--teacher-tasks", type=int, metavar="N", help="ask for at most N batches at the same time")
     teacher.add_argument("--embedder", metavar="MODULE:NAME", help="your embedder, in place of word hashing")
+    teacher.add_argument("--run-id", default="", help="name the run; the name of an interrupted run continues it")
     teacher.add_argument("--dry-run", action="store_true", help="show the first requests; ask and write nothing")
     data.add_argument("--data-dir", help="folder of Parquet files and stored pairs; the setting output_dir by default")
-    student.add_argument("--adapter-path", help="where to save the student; adapters/<name>_<time> by default")
-    for name in _OVERRIDES:
-        group = data if name == "valid_split" else student
-        group.add_argument(
-            f"--{name.replace('_', '-')}", type=type(getattr(DEFAULTS, name)), help=f"overrides the setting {name}"
-        )
+    data.add_argument("--out", required=True, help="where to write the files")
+    split.add_argument("--valid-split", type=float, help="overrides the setting valid_split")
+    split.add_argument("--clean", action="store_true", help="first filter and deduplicate the stored pairs again")
 
     parser = argparse.ArgumentParser(prog="pairmill", description="Build instruction-tuning datasets on Spark.")
     parser.add_argument("--spark-log", default="ERROR", choices=["ERROR", "WARN", "INFO"], help="Spark's own log level")
@@ -123,14 +130,15 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command("generate", _generate, [config, teacher], "ask a teacher about the pending seeds; store good answers")
-    command("train", _train, [config, data, student], "prepare a data folder and train a student on it")
-    command("run", _run, [config, teacher, data, student], "generate, then train")
-    prepare = command("prepare", _prepare, [config, data], "write a data folder as train and validation chat JSONL")
-    prepare.add_argument("--out", required=True, help="where to write the files")
+    command("prepare", _prepare, [config, data, split], "write a data folder as train and validation chat JSONL")
+    command("run", _run, [config, teacher, data, split], "generate, then prepare")
+    export = command("export", _export, [config, data], "publish the stored pairs as plain Parquet")
+    export.add_argument("--compact", action="store_true", help="first rewrite the store as few files")
     answer = command("answer", _answer, [], "put prompts to a trained student")
-    answer.add_argument("--adapter-path", required=True, help="where the student was saved")
+    answer.add_argument("--models", required=True, help="folder of language_models.parquet and saved_adapters.parquet")
+    answer.add_argument("--adapter-path", help="which adapter; the newest usable one by default")
     answer.add_argument("--prompt", action="append", required=True, help="may be repeated")
-    answer.add_argument("--max-tokens", type=int, default=STUDENT_MAX_TOKENS, help="the longest answer")
+    answer.add_argument("--max-tokens", type=int, default=ANSWER_LIMIT, help="the longest answer")
     return parser
 
 

@@ -19,3 +19,7 @@ class ExamplesError(PairmillError):
 
 class DatasetError(PairmillError):
     """A data folder has no Parquet file, or no instruction or output column."""
+
+
+class ModelError(PairmillError):
+    """A language model or an adapter is absent or cannot be used."""

@@ -14,7 +14,7 @@ from pairmill.functions.vectors import is_usable
 from pairmill.operators.dedup import DEDUP_SETTINGS, EXACT_DEDUP, EXACT_DUPLICATE, FATES, Dedup, assign_fates, screen
 from pairmill.operators.embedding import VectorTable
 from pairmill.operators.quality import DEFAULT_RULES, KEPT, REJECTIONS, RULE_SETTINGS, QualityRules
-from pairmill.operators.replies import read_responses, settle_requests
+from pairmill.operators.replies import pair_replies, read_responses, settle_requests
 from pairmill.operators.skew import lookup_join
 from pairmill.reporting import counts_of, log, log_tally, warn_each
 from pairmill.session import checkpoint, counted_checkpoint, measured_checkpoint
@@ -33,7 +33,7 @@ def with_settings(rows: DataFrame, experiments: DataFrame, *names: str, key: str
 
 def fetch(pairs: DataFrame, chosen: DataFrame, key: str = "pair_id") -> DataFrame:
     """The pairs whose ``key`` is in ``chosen``, once each. It is the only step of curation that shuffles texts."""
-    return pairs.dropDuplicates([key]).join(chosen.select(key), key, "left_semi")
+    return pairs.join(chosen.select(key), key, "left_semi").dropDuplicates([key])
 
 
 def exact_survivors(pairs: DataFrame, by: Sequence[str] = (), rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -111,7 +111,7 @@ def curate(
 
 
 def export_chat(pairs: DataFrame, path: str) -> DataFrame:
-    """Write pairs as chat JSONL with their lineage, and read the written records back."""
+    """Write pairs as chat JSONL with their lineage to ``<path>/records``, and read the written records back."""
     lineage = [or_empty(column).alias(column) for column in ("source_seed", "teacher_model")]
     write_chat_files(pairs.select(chat_messages("instruction", "output").alias("messages"), "pair_id", *lineage), path)
     written = read_chat_files(pairs.sparkSession, path, "pair_id long, source_seed string, teacher_model string")
@@ -142,6 +142,17 @@ def _warn_about_missing_vectors(pairs: DataFrame, vectors: VectorTable) -> None:
     warn_each(supply.where("not found"), message)
 
 
+def curate_replies(batches: DataFrame, rules: QualityRules = DEFAULT_RULES, title: str = "Curation") -> DataFrame:
+    """The survivors of distinct logged teacher batches, with their place in the batch as ``pair_id``.
+
+    A batch is a single row, so it always fits a task. The tally is logged under ``title``.
+    """
+    fates = assign_fates(screen(pair_replies(batches), rules), "place", ["batch_id"], small_scopes=True)
+    fates, tally = measured_checkpoint(fates, **counts_of("fate", FATES))
+    log_tally(title, tally)
+    return fates.where(F.col("fate") == KEPT).withColumnRenamed("place", "pair_id")
+
+
 def store_call_log(calls: DataFrame, experiments: DataFrame, store: PairStore, run_id: str) -> int:
     """Settle a remote teacher's requests, curate each complete batch and append it. Returns the pairs added.
 

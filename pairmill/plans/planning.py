@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairmill.errors import ExamplesError
 from pairmill.functions.chat import conversation
 from pairmill.operators import examples, seeds
 from pairmill.operators.dedup import DEDUP_SETTINGS
 from pairmill.operators.quality import RULE_SETTINGS
 from pairmill.operators.requests import REQUEST_SETTINGS, batched_requests, batches_for
-from pairmill.operators.skew import lookup_join
+from pairmill.operators.skew import Lookup
 from pairmill.reporting import warn_each
 from pairmill.session import checkpoint, few_rows, measured_checkpoint, spread_if_few
 from pairmill.settings import DEDUP_STRATEGIES, Experiment, setting, settled
@@ -44,6 +46,7 @@ class Plan:
     last_batch: int
     largest_batch: int
     semantic_seeds: int
+    batches_per_line: int | None = None
 
     @classmethod
     def of(cls, listed: DataFrame, stored: DataFrame, preambles: DataFrame) -> Plan:
@@ -58,16 +61,26 @@ class Plan:
         sizes = {name: size or 0 for name, size in sizes.items()}
         return cls(spread_if_few(pending, sizes["seed_count"]), preambles, **sizes)
 
+    def line_by_line(self, settings: Experiment) -> Plan:
+        """The same requests of a single experiment, in batches that never span two seed lines."""
+        per_line = math.ceil(max(settings.samples_per_seed, 0) / settings.batch_size)
+        return replace(self, batches_per_line=per_line, last_batch=self.seed_count * per_line)
+
     def requests(self) -> DataFrame:
-        return batched_requests(self.pending).drop("seq", "listing", "template_no", "resume", *REQUEST_SETTINGS)
+        requests = batched_requests(self.pending)
+        if self.batches_per_line:
+            batch_no = (F.col("seq") - 1) * self.batches_per_line + batches_for("sample_no")
+            requests = requests.withColumn("batch_no", batch_no)
+        return requests.drop("seq", "listing", "template_no", "resume", *REQUEST_SETTINGS)
 
-    def with_preambles(self, requests: DataFrame) -> DataFrame:
-        openings = self.preambles.select("experiment_id", "preamble")
-        return lookup_join(requests, openings, ["experiment_id"], "left", spread_by=["request_no"])
+    @cached_property
+    def openings(self) -> Lookup:
+        """Each experiment's ``preamble``, worked out once for the whole run."""
+        return Lookup(checkpoint(self.preambles.select("experiment_id", "preamble")))
 
     def conversations(self) -> DataFrame:
         """Every request with its batch and, as ``messages``, all that the teacher will read."""
-        return self.with_preambles(self.requests()).select(
+        return self.openings.join(self.requests(), ["experiment_id"], "left", spread_by=["request_no"]).select(
             *("experiment_id", "request_no", "batch_no", "sample_no", "teacher_model", "source_seed", "instruction"),
             conversation("preamble", "instruction").alias("messages"),
         )
@@ -94,6 +107,8 @@ def plan_experiment(
     settings: Experiment, prompts: DataFrame, stored: DataFrame, shots: DataFrame | None = None
 ) -> Plan:
     """Plan one experiment over ``prompts``, the rows of ``seeds_of``, and ``shots``, its loaded examples."""
+    if settings.examples_file and shots is None:
+        raise ExamplesError(f"The settings name {settings.examples_file}, but no examples were given.")
     columns = settings.columns("experiment_id", "system_prompt", "examples_file", "max_examples")
     experiment = prompts.sparkSession.range(0, 1, numPartitions=1).withColumns(columns)
     chosen = None if shots is None else examples.choose(shots, experiment, settings.max_examples)

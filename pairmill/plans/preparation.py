@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from pairmill.errors import DatasetError
 from pairmill.functions.chat import chat_messages
+from pairmill.operators.quality import DEFAULT_RULES, QualityRules
 from pairmill.operators.roles import ROLE_NAMES, folder_roles, rejection, role_texts, with_roles
 from pairmill.operators.split import assign_splits, shuffled, split_lines
-from pairmill.plans.generation import GenerationJob, generate
+from pairmill.plans.curation import recurate
+from pairmill.plans.generation import GenerationJob, generate, load_examples
 from pairmill.reporting import log_tally, warn_each
 from pairmill.session import few_rows, measured_checkpoint
 from pairmill.settings import DEFAULTS, Experiment
 from pairmill.sources.chat_files import write_chat_files
 from pairmill.sources.commits import ParquetTable
 from pairmill.sources.folders import read_data_folder
+from pairmill.sources.store import PairStore
 
+SPLIT_FOLDERS = ("split=train", "split=valid")
 _REJECTS_SCHEMA = "data_dir string, row_id string, reason string"
 
 
@@ -37,7 +41,7 @@ class Preparation:
 
 def rejects_table(spark: SparkSession, out: str) -> ParquetTable:
     """The rows that the last preparation into ``out`` set aside, each with its ``reason``."""
-    return ParquetTable(spark, f"{out}/rejected", _REJECTS_SCHEMA)
+    return ParquetTable(spark, f"{out}/_rejected", _REJECTS_SCHEMA)
 
 
 def set_aside(texts: DataFrame, out: str) -> tuple[DataFrame, int]:
@@ -58,8 +62,8 @@ def prepare(
 ) -> Preparation:
     """Shuffle, split and write rows of ``row_id``, ``system_text``, ``user_text`` and ``assistant_text``.
 
-    Each ``by`` group is a dataset with a subfolder of its own. The new files replace what an earlier
-    run wrote to ``out`` at the moment they are complete.
+    The files lie in ``<out>/split=train`` and ``<out>/split=valid``, where they replace those of an earlier
+    run once they are complete. Each ``by`` group is a dataset with such a pair in a subfolder of its own.
     """
     usable, rejected = set_aside(texts, out)
     records, sizes = measured_checkpoint(
@@ -70,10 +74,10 @@ def prepare(
     )
     messages = chat_messages("user_text", "assistant_text", "system_text").alias("messages")
     lines = split_lines(records).select(*by, "split", "line_no", messages)
-    folder = write_chat_files(lines, out, folders=[*by, "split"], order="line_no")
+    write_chat_files(lines, out, folders=[*by, "split"], order="line_no", always=() if by else SPLIT_FOLDERS)
     tally = {"loaded": sizes.pop("records") + rejected, "rejected": rejected, **sizes}
-    log_tally(f"Prepared {folder}", tally)
-    return Preparation(folder, records, **tally)
+    log_tally(f"Prepared {out}", tally)
+    return Preparation(out, records, **tally)
 
 
 def prepare_folder(
@@ -106,7 +110,26 @@ def prepare_catalogue(
     return prepare(role_texts(files, rows), out, valid_split, by=["data_dir"])
 
 
-def generate_and_prepare(settings: Experiment, prompts: DataFrame, job: GenerationJob, out: str) -> Preparation:
-    """Generate into the store and, if that succeeds, prepare all that the store then holds."""
-    generate(settings, prompts, job)
+def clean_and_prepare(
+    spark: SparkSession,
+    data_dir: str,
+    out: str,
+    valid_split: float = DEFAULTS.valid_split,
+    rules: QualityRules = DEFAULT_RULES,
+) -> Preparation:
+    """Clean all stores in ``data_dir``, also those written as plain Parquet, and renew the training files."""
+    store = PairStore.in_folder(spark, data_dir)
+    if not store.pairs().isEmpty():
+        recurate(store, rules)
+    return prepare_folder(spark, data_dir, out, valid_split)
+
+
+def generate_and_prepare(
+    settings: Experiment, prompts: DataFrame, job: GenerationJob, out: str, shots: DataFrame | None = None
+) -> Preparation:
+    """Generate into the store and, if that succeeds, prepare all that the store then holds.
+
+    Without ``shots``, the few-shot examples are loaded from the file that the settings name.
+    """
+    generate(settings, prompts, job, load_examples(prompts.sparkSession, settings) if shots is None else shots)
     return prepare(pair_texts(job.store.pairs(), "position"), out, settings.valid_split)

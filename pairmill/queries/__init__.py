@@ -1,5 +1,5 @@
 """Ready-made jobs over a folder of the project's tables. Each takes ``(spark, folder)`` and returns a DataFrame.
 
-Jobs that write do so into a fresh path in the shared folder and leave the tables untouched. Beside
-each module, ``<module>_sql`` states the same results in DuckDB SQL; the tests compare the two.
+Jobs that write do so into ``out`` or a fresh path in the shared folder, and leave the tables untouched.
+Beside each module, ``<module>_sql`` states the same results in DuckDB SQL; the tests compare the two.
 """

@@ -44,13 +44,13 @@ def chat_records(spark: SparkSession, folder: str) -> DataFrame:
     return messages.selectExpr("row_id", "pos + 1 as message_no", "col.role", "col.content")
 
 
-def prepare_training_data(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_training_data(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write shuffled train and validation JSONL for every usable data folder. Returns each record and its place.
 
     :func:`pairmill.plans.preparation.prepare_folder` and ``pairmill prepare`` do the same for a folder on disk.
     """
-    records = prepare_catalogue(*dataset_catalogue(spark, folder), scratch_path(spark, "training-files")).records
-    return records.select(
+    prepared = prepare_catalogue(*dataset_catalogue(spark, folder), out or scratch_path(spark, "training-files"))
+    return prepared.records.select(
         "row_id", "data_dir", "system_text", "user_text", "assistant_text", "train_records", "seq", "split"
     )
 
@@ -61,10 +61,10 @@ def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
     return split_lines(placed).select("split", "line_no", "stored_id")
 
 
-def split_without_validation(spark: SparkSession, folder: str) -> DataFrame:
+def split_without_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Export the store with nothing held out, so that both files hold the same records. Returns the written lines."""
     texts = pair_texts(read_table(spark, folder, "stored_pairs"), "stored_id")
-    prepared = prepare(texts, scratch_path(spark, "training-files"), valid_split=0)
+    prepared = prepare(texts, out or scratch_path(spark, "training-files"), valid_split=0)
     lines = read_lines(spark, [f"{prepared.folder}/split={split}" for split in ("train", "valid")])
     return (
         lines.join(prepared.records.selectExpr("seq as line_no", "row_id as stored_id"), "line_no")

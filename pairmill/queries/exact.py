@@ -12,9 +12,9 @@ from pairmill.queries.inputs import answer_log
 from pairmill.session import scratch_path
 
 
-def curate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def curate_pairs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Filter the whole log, drop exact duplicates across all batches, and write the rest as chat JSONL."""
-    return export_chat(curate_exactly(answer_log(spark, folder)), scratch_path(spark, "curated-chat"))
+    return export_chat(curate_exactly(answer_log(spark, folder)), out or scratch_path(spark, "curated-chat"))
 
 
 def dedup_exact(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,20 +12,29 @@ from pyspark.sql import functions as F
 from pairmill.functions.chat import last_exchange
 from pairmill.operators.dedup import EXACT_DUPLICATE
 from pairmill.operators.embedding import VectorColumn
-from pairmill.operators.quality import KEPT
+from pairmill.operators.quality import KEPT, REJECTIONS
 from pairmill.operators.seeds import require_seeds
 from pairmill.plans import generation
-from pairmill.plans.generation import ONE_COMMIT, GenerationJob
+from pairmill.plans.generation import GenerationJob
 from pairmill.plans.planning import plan_experiment
 from pairmill.plans.preparation import generate_and_prepare
-from pairmill.queries.inputs import PLAIN, all_seeds, answer_vectors, experiment_set, replaying_job, working_store
+from pairmill.queries.inputs import (
+    PLAIN,
+    REPLAY_COMMITS,
+    all_seeds,
+    answer_vectors,
+    experiment_set,
+    replaying_job,
+    working_store,
+)
+from pairmill.reporting import log
 from pairmill.session import scratch_path, scratch_table
 from pairmill.sources.chat_files import read_chat_files
 from pairmill.sources.store import PAIR_COLUMNS, PairStore
 from pairmill.sources.tables import EMBEDDING_DIMENSIONS, read_table
 from pairmill.teachers.batched import asking
 from pairmill.teachers.replay import logged_takes, replaying
-from pairmill.teachers.stand_in import MirrorTeacher
+from pairmill.teachers.stand_in import MirrorTeacher, RehearsedCrash, crashing
 
 PARAPHRASED = replace(PLAIN, augment=True)
 # Repeated runs rank the log for this many runs at a time.
@@ -51,7 +60,7 @@ def generate_dataset_paraphrased(spark: SparkSession, folder: str) -> DataFrame:
     job = replaying_job(spark, folder)
     plan = plan_experiment(PARAPHRASED, require_seeds(all_seeds(spark, folder)), job.store.pairs())
     outcomes = [wave.outcomes for wave in job.waves(plan)]
-    outcomes = outcomes or [job.curated_answers(plan, plan.requests())[0]]
+    outcomes = outcomes or [job.curated_answers(plan, plan.requests()).outcomes]
     return (
         reduce(DataFrame.unionByName, outcomes)
         .select("line_id", "sample_no", "batch_no", "source_seed", "instruction", "output", "fate")
@@ -71,6 +80,32 @@ def generate_dataset_restart(spark: SparkSession, folder: str) -> DataFrame:
     return stored.selectExpr("line_id", "sample_no", "int(run_id) as run_no", "batch_no", "source_seed", "output")
 
 
+def generation_batch_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse a crash: generation fails after its first commit, and the same run is then continued.
+
+    Returns the batch log, in which each batch has its tally, beside the characters that the store holds of it.
+    """
+    job, prompts = replaying_job(spark, folder), all_seeds(spark, folder)
+    try:
+        generation.generate(PLAIN, prompts, replace(job, answerer=crashing(job.answerer, after=1)), run_id="rehearsal")
+    except RehearsedCrash:
+        log.warning("The run crashed with %d batches saved, and is continued.", job.store.batch_log().count())
+        generation.generate(PLAIN, prompts, job, run_id="rehearsal")
+    names = {reason: reason for reason in REJECTIONS} | {"duplicates": "duplicates", "stored": "survivors"}
+    counts = [F.col("tally")[key].alias(name) for key, name in (names | {"empty": "empty_output"}).items()]
+    characters = job.store.appended().groupBy("batch_id").agg(F.sum(F.length("output")).alias("characters"))
+    return (
+        job.store.batch_log()
+        .join(characters, "batch_id", "left")
+        .select(
+            F.col("batch_id").alias("batch_no"),
+            sum(F.col("tally")[key] for key in names).alias("requests"),
+            *counts,
+            F.zeroifnull("characters").alias("stored_chars"),
+        )
+    )
+
+
 def generate_until_done(spark: SparkSession, folder: str) -> DataFrame:
     """Resume until a run stores nothing, each run replaying the next answers. Tells when each seed was finished."""
     store, samples = working_store(spark, folder, as_one_file=True), PLAIN.samples_per_seed
@@ -82,7 +117,7 @@ def generate_until_done(spark: SparkSession, folder: str) -> DataFrame:
     def job_for(run_no: int) -> GenerationJob:
         takes = takes_for(math.ceil(run_no / _RUNS_PER_RANKING) * _RUNS_PER_RANKING)
         answerer = replaying(takes.where(F.col("take_no") <= run_no * samples), skip=(run_no - 1) * samples)
-        return GenerationJob(store, answerer, batches_per_commit=ONE_COMMIT)
+        return GenerationJob(store, answerer, commits_per_run=REPLAY_COMMITS)
 
     reports = generation.generate_until_done(PLAIN, all_seeds(spark, folder), job_for)
     stored = store.appended().selectExpr("source_seed as seed", "int(substring_index(run_id, '-', -1)) as run_no")
@@ -99,7 +134,7 @@ def generate_experiments(spark: SparkSession, folder: str) -> DataFrame:
     takes = logged_takes(read_table(spark, folder, "raw_pairs"), experiments.highest("samples_per_seed"))
     answerer = replaying(answer_vectors(spark, folder).attach(takes))
     store, embedder = working_store(spark, folder), VectorColumn(EMBEDDING_DIMENSIONS)
-    job = GenerationJob(store, answerer, embedder, batches_per_commit=ONE_COMMIT)
+    job = GenerationJob(store, answerer, embedder, commits_per_run=REPLAY_COMMITS)
     generation.generate_all(experiments, job)
     stored = _generated(job.store)
     return stored.select(
@@ -113,9 +148,9 @@ def generate_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     return generation.generate_all(experiment_set(spark, folder), job, dry_run=True).plan.preview()
 
 
-def generate_then_prepare(spark: SparkSession, folder: str) -> DataFrame:
+def generate_then_prepare(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Generate, then write the whole store as training files. Sets each exchange's store rows against its lines."""
-    job, out = replaying_job(spark, folder), scratch_path(spark, "training-files")
+    job, out = replaying_job(spark, folder), out or scratch_path(spark, "training-files")
     generate_and_prepare(PLAIN, all_seeds(spark, folder), job, out)
     stored = job.store.pairs().selectExpr(
         "instruction as user_text", "output as assistant_text", "'store' as split"

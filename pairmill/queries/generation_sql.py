@@ -12,14 +12,18 @@ _TAKES = """(
 _PENDING = f"(select * from ({SEED_PROMPTS}) anti join stored_pairs on seed = source_seed)"
 
 
-def _run(seeds: str) -> str:
-    """The pairs that one run over ``seeds`` stores, each with the run's number of ``batches``."""
-    requests = f"""(
+def _requests(seeds: str) -> str:
+    """The answered requests of one run over ``seeds``, each with the run's number of ``batches``."""
+    return f"""(
         select *, seed as instruction, row_number() over (order by seq, sample_no) as request_no,
             (request_no + 7) // 8 as batch_no, (count(*) over () + 7) // 8 as batches
         from (select *, unnest([1, 2, 3]) as sample_no from {seeds}) left join {_TAKES} using (seed, sample_no))"""
+
+
+def _run(seeds: str) -> str:
+    """The pairs that such a run stores."""
     return f"""(
-        select * from {rated(requests)} where verdict = 'kept'
+        select * from {rated(_requests(seeds))} where verdict = 'kept'
         qualify request_no = min(request_no) over (partition by batch_no, output_key))"""
 
 
@@ -27,6 +31,25 @@ GENERATE_DATASET = f"""
 select line_id, sample_no, batch_no, instruction, output, seed as source_seed, 'replay' as teacher_model
 from {_run(_PENDING)}"""
 
+# The same job with the three samples of each seed line as one batch.
+GENERATE_LINE_BY_LINE = f"""
+select line_id, sample_no, instruction, output, seed as source_seed, 'replay' as teacher_model
+from {rated(_requests(_PENDING))} where verdict = 'kept'
+qualify sample_no = min(sample_no) over (partition by line_id, output_key)"""
+
+_REASONS = ("short_output", "long_output", "short_instruction", "long_instruction", "refusal")
+
+GENERATION_BATCH_LOG = f"""
+with fates as (
+    select *, if(verdict = 'kept' and request_no > min(request_no) over copies, 'duplicate', verdict) as fate
+    from {rated(_requests(_PENDING))}
+    window copies as (partition by batch_no, verdict, output_key))
+select batch_no, count(*) as requests, count(*) filter (fate = 'empty') as empty_output,
+    {", ".join(f"count(*) filter (fate = '{reason}') as {reason}" for reason in _REASONS)},
+    count(*) filter (fate = 'duplicate') as duplicates, count(*) filter (fate = 'kept') as survivors,
+    coalesce(sum(length(output)) filter (fate = 'kept'), 0)::bigint as stored_chars
+from fates group by batch_no"""
+
 GENERATE_DATASET_RESTART = f"""
 with first_run as materialized (select *, 1 as run_no from {_run(_PENDING)} where batch_no <= batches // 2),
 remaining as (select * from {_PENDING} anti join first_run using (seed))

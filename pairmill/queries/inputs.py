@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairmill.operators.embedding import VectorTable
 from pairmill.operators.seeds import seeds_of
 from pairmill.operators.training_runs import run_settings
-from pairmill.plans.generation import ONE_COMMIT, GenerationJob
+from pairmill.plans.generation import GenerationJob
 from pairmill.plans.planning import ExperimentSet
 from pairmill.session import scratch_path
 from pairmill.settings import Experiment
@@ -17,6 +17,8 @@ from pairmill.teachers.replay import logged_takes, replaying
 
 # The default settings, except that the log is the teacher and the seeds are asked as they are.
 PLAIN = Experiment(teacher_model="replay", augment=False)
+# Logged answers cost little to get again, so a run over them is saved in just a few steps.
+REPLAY_COMMITS = 3
 
 
 def answer_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,4 +61,4 @@ def working_store(spark: SparkSession, folder: str, *, as_one_file: bool = False
 def replaying_job(spark: SparkSession, folder: str) -> GenerationJob:
     """A generation job that resumes from all of ``stored_pairs`` and takes its answers from the log."""
     answerer = replaying(logged_takes(read_table(spark, folder, "raw_pairs"), PLAIN.samples_per_seed))
-    return GenerationJob(working_store(spark, folder, as_one_file=True), answerer, batches_per_commit=ONE_COMMIT)
+    return GenerationJob(working_store(spark, folder, as_one_file=True), answerer, commits_per_run=REPLAY_COMMITS)

@@ -61,8 +61,8 @@ def request_batches(spark: SparkSession, folder: str) -> DataFrame:
     return batch_outline(batched_requests(numbered_pending(listed, stored)))
 
 
-def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
+def plan_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the batched requests of every runnable experiment, with their whole conversations, to a table."""
     plan = experiment_set(spark, folder).plan(read_table(spark, folder, "stored_pairs"))
-    written = publish(plan.conversations(), scratch_path(spark, "requests"))
+    written = publish(plan.conversations(), out or scratch_path(spark, "requests"))
     return written.withColumn("message_count", F.size("messages.role")).drop("teacher_model", "messages")

@@ -83,11 +83,11 @@ def semantic_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def curate_pairs_semantic(spark: SparkSession, folder: str) -> DataFrame:
+def curate_pairs_semantic(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Filter, exact and semantic deduplication across all batches. Writes the kept pairs and returns every fate."""
     curation = curate(answer_log(spark, folder), dedup=Dedup("semantic", embedder=answer_vectors(spark, folder)))
     kept = curation.kept().select("pair_id", *(or_empty(column).alias(column) for column in PAIR_COLUMNS))
-    publish(kept, scratch_path(spark, "curated-pairs"))
+    publish(kept, out or scratch_path(spark, "curated-pairs"))
     return curation.fates
 
 

@@ -1,11 +1,13 @@
-"""Maintaining the store: appending batches, merging new outputs, and cleaning it."""
+"""Maintaining the store: appending batches, merging new outputs, cleaning and exporting it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairmill.plans.curation import curate_exactly, merge_new_outputs, recurate, with_settings
-from pairmill.queries.inputs import answer_log, working_store
+from pairmill.plans.curation import curate_exactly, curate_replies, merge_new_outputs, recurate, with_settings
+from pairmill.queries.inputs import REPLAY_COMMITS, answer_log, working_store
+from pairmill.session import scratch_path
+from pairmill.sources.export import export_store, read_export
 from pairmill.sources.tables import read_table
 
 
@@ -14,8 +16,8 @@ def store_append_batches(spark: SparkSession, folder: str) -> DataFrame:
     store = working_store(spark, folder)
     survivors = curate_exactly(answer_log(spark, folder), by=["batch_id"])
     batches = with_settings(survivors, read_table(spark, folder, "experiments"), "output_file")
-    store.append_batches(batches, "answer-log")
-    store.append_batches(batches, "answer-log")
+    store.append_batches(batches, "answer-log", REPLAY_COMMITS)
+    store.append_batches(batches, "answer-log", REPLAY_COMMITS)
     return store.summary()
 
 
@@ -31,3 +33,18 @@ def store_recurate(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the store by the default rules and across batch borders. Returns the fate of every former row."""
     fates = recurate(working_store(spark, folder))
     return fates.selectExpr("position.pair_id as stored_id", "output_file", "fate", "reopens_seed")
+
+
+def store_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Export the store to ``out``, grow it by the logged batches, compact it and export again. Returns what is there.
+
+    :func:`pairmill.sources.export.export_store` and ``pairmill export`` do that for any store.
+    """
+    store, out = working_store(spark, folder), out or scratch_path(spark, "export")
+    export_store(store, out)
+    survivors = curate_replies(read_table(spark, folder, "teacher_batches").dropDuplicates(["batch_id"]))
+    batches = with_settings(survivors, read_table(spark, folder, "experiments"), "output_file")
+    store.append_batches(batches, "batch-log", REPLAY_COMMITS)
+    store.compact()
+    export_store(store, out)
+    return read_export(spark, out)

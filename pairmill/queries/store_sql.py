@@ -1,6 +1,7 @@
 """The results of :mod:`pairmill.queries.store` in DuckDB SQL."""
 
 from pairmill.queries.common_sql import RATED_PAIRS, rated
+from pairmill.queries.streams_sql import STREAM_CURATE_BATCHES
 
 _CANDIDATES = f"""(
     select p.*, coalesce(output_file, 'generated.parquet') as output_file
@@ -30,3 +31,15 @@ select stored_id, output_file, fate,
     coalesce(source_seed, '') <> '' and not bool_or(fate = 'kept')
         over (partition by output_file, source_seed) as reopens_seed
 from fates"""
+
+STORE_EXPORT = f"""
+with store as (
+    select *, 0 as step from stored_pairs
+    union all by name
+    select pairs.*, coalesce(output_file, 'generated.parquet') as output_file, 1 as step
+    from ({STREAM_CURATE_BATCHES}) pairs
+    join (select distinct batch_id, experiment_id from teacher_batches) using (batch_id)
+    left join experiments using (experiment_id))
+select output_file, row_number() over (partition by output_file order by step, stored_id, batch_id, place) as row_no,
+    instruction, output, source_seed, teacher_model
+from store"""

@@ -1,12 +1,11 @@
 """The final tables of :mod:`pairmill.queries.streams` that SQL can state, in DuckDB SQL."""
 
 from pairmill.queries.common_sql import RATED_PAIRS, rated
-from pairmill.queries.generation_sql import GENERATE_DATASET
+from pairmill.queries.generation_sql import GENERATE_LINE_BY_LINE
 from pairmill.queries.teachers_sql import TEACHER_CALL_OUTCOMES, ZIP_BATCH_REPLIES
 from pairmill.queries.training_sql import TRAINING_METRIC_LOG
 
-# Batches start anew in every trigger, so this one holds only if all seed lines arrive together.
-STREAM_GENERATE_DATASET = f"select * exclude (batch_no) from ({GENERATE_DATASET})"
+STREAM_GENERATE_DATASET = GENERATE_LINE_BY_LINE
 
 STREAM_CURATE_BATCHES = f"""
 select batch_id, place, instruction, output, source_seed, teacher_model

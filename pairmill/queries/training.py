@@ -21,10 +21,10 @@ def training_split_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return training_runs.split_sizes(settled_runs(spark, folder), *dataset_catalogue(spark, folder))
 
 
-def training_metric_log(spark: SparkSession, folder: str) -> DataFrame:
+def training_metric_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the progress reports of all runs as a metric table with one value per row."""
     reports = read_table(spark, folder, "train_reports").drop("reported_at").distinct()
-    return publish(training_runs.metric_values(reports), scratch_path(spark, "metrics"))
+    return publish(training_runs.metric_values(reports), out or scratch_path(spark, "metrics"))
 
 
 def training_run_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,34 +5,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairmill.errors import DatasetError
 from pairmill.functions.chat import MESSAGES_TYPE
-from pairmill.sources.commits import CommitFolder
 from pairmill.sources.files import verbatim
+from pairmill.sources.fixed_paths import FixedPaths
 
+_KIND = "chat_records"
 
-def write_chat_files(records: DataFrame, path: str, *, folders: Sequence[str] = (), order: str | None = None) -> str:
-    """Write ``records`` as the new content of ``path``, and return the folder that holds the files.
 
-    ``folders`` are columns that become subfolders, such as ``split=train``. Each file is sorted by
+def write_chat_files(
+    records: DataFrame, path: str, *, folders: Sequence[str] = (), order: str | None = None, always: Sequence[str] = ()
+) -> None:
+    """Write ``records`` to fixed places in ``path``, where they take the place of the records written before.
+
+    ``folders`` are columns that become subfolders, such as ``split=train``; those in ``always`` exist even
+    without records. Without ``folders`` there is the one subfolder ``records``. Each file is sorted by
     ``order``, and the file names follow the partitions of ``records``. Other columns stay in the lines.
     """
     if order:
         records = records.sortWithinPartitions(*folders, order).drop(order)
-    writer = records.write.format("json").partitionBy(*folders)
-    return CommitFolder(records.sparkSession, path).commit(writer, replaces=True)
-
-
-def current_chat_folder(spark: SparkSession, path: str) -> str:
-    """The folder of the last finished write to ``path``."""
-    commits = CommitFolder(spark, path).current()
-    if not commits:
-        raise DatasetError(f"No chat records have been written to {path}.")
-    return commits[-1].path
+    target = FixedPaths(records.sparkSession, path, _KIND)
+    if folders:
+        target.publish(records.write.format("json").partitionBy(*folders), always=always)
+    else:
+        writer = records.withColumn("all", F.lit("records")).write.format("json").partitionBy("all")
+        target.publish(writer, lambda partition: "records", always=["all=records"])
 
 
 def read_chat_files(spark: SparkSession, path: str, other_columns: str = "split string") -> DataFrame:
     """The records last written to ``path``: ``messages`` and the columns declared in ``other_columns``."""
-    reader = spark.read.schema(f"messages {MESSAGES_TYPE}, {other_columns}")
-    return reader.json(verbatim(current_chat_folder(spark, path)), mode="FAILFAST")
+    paths = FixedPaths(spark, path, _KIND).paths()
+    if not paths:
+        raise DatasetError(f"No chat records have been written to {path}.")
+    reader = spark.read.schema(f"messages {MESSAGES_TYPE}, {other_columns}").option("basePath", path)
+    return reader.json(list(map(verbatim, paths)), mode="FAILFAST")

@@ -4,12 +4,15 @@ Every write goes to a fresh subfolder, ``commit=<number>-<add|new>[-<label>]``,
 has put its ``_SUCCESS`` marker there. An ``add`` commit extends the data and a ``new`` commit stands
 in for all earlier ones. Nothing is renamed, overwritten or deleted, so a crash cannot damage what was
 there, also on object stores. A folder has one writer at a time.
+
+A commit can carry *attachments*: further tables that are written into its subfolder first, and so
+become visible at the very moment at which it does.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -18,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from pairmill.errors import SettingsError
 from pairmill.session import no_rows
-from pairmill.sources.files import exists, names_descending, verbatim
+from pairmill.sources.files import names_descending, verbatim
 
 _COMMIT_NAME = re.compile(r"commit=(\d+)-(add|new)(?:-([\w.-]+))?", re.ASCII)
+_FINISHED, _ATTACHED = "_SUCCESS", "_attached"
 
 
 @dataclass(frozen=True)
@@ -40,23 +44,27 @@ class CommitFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _begun(self, pattern: str = "commit=*") -> Iterator[Commit]:
+    def _begun(self, pattern: str = "commit=*", holding: str = "") -> Iterator[Commit]:
         """The commits that were started, finished or not, newest first."""
-        for name in filter(None, map(_COMMIT_NAME.fullmatch, names_descending(self.spark, self.path, pattern))):
+        names = names_descending(self.spark, self.path, pattern, holding)
+        for name in filter(None, map(_COMMIT_NAME.fullmatch, names)):
             yield Commit(f"{self.path}/{name[0]}", int(name[1]), name[2] == "new", name[3] or "")
 
-    def _is_finished(self, commit: Commit) -> bool:
-        return exists(self.spark, f"{commit.path}/_SUCCESS")
-
     def current(self) -> list[Commit]:
         """The finished commits that make up the data now, oldest first."""
         visible: list[Commit] = []
-        for commit in filter(self._is_finished, self._begun()):
+        for commit in self._begun(holding=_FINISHED):
             visible.append(commit)
             if commit.replaces:
                 break
         return visible[::-1]
 
+    def attachment(self, name: str, schema: str) -> DataFrame:
+        """The rows that the current commits carry under ``name``."""
+        carrying = set(self._begun(holding=f"{_ATTACHED}/{name}"))
+        paths = [verbatim(f"{commit.path}/{_ATTACHED}/{name}") for commit in self.current() if commit in carrying]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
     def obsolete(self) -> list[Commit]:
         """The replaced and the abandoned commits. No new reader needs them, so a retention job may remove them."""
         visible = self.current()
@@ -65,19 +73,25 @@ class CommitFolder:
 
     def find(self, label: str) -> Commit | None:
         """The finished commit with this label, even if it has been replaced since."""
-        labelled = (commit for commit in self._begun(f"commit=*-{verbatim(label)}") if commit.label == label)
-        return next(filter(self._is_finished, labelled), None)
+        finished = self._begun(f"commit=*-{verbatim(label)}", _FINISHED)
+        return next((commit for commit in finished if commit.label == label), None)
 
     def next_number(self) -> int:
         return next((commit.number for commit in self._begun()), 0) + 1
 
-    def commit(self, writer: DataFrameWriter, label: str = "", *, replaces: bool = False) -> str:
+    def commit(
+        self, writer: DataFrameWriter, label: str = "", *, replaces: bool = False, **attachments: DataFrame
+    ) -> str:
         """Run a prepared write into the next subfolder, and return that subfolder."""
         name = f"commit={self.next_number():010d}-{'new' if replaces else 'add'}" + (label and f"-{label}")
         if not _COMMIT_NAME.fullmatch(name):
             raise SettingsError(f"The label {label!r} may only hold letters, digits, '_', '.' and '-'.")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self.path}/{name}")
-        return f"{self.path}/{name}"
+        path = f"{self.path}/{name}"
+        for attachment, rows in attachments.items():
+            rows.write.parquet(f"{path}/{_ATTACHED}/{attachment}")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(path, mode="append" if attachments else "error")
+        return path
 
 
 class ParquetTable:
@@ -108,18 +122,18 @@ class ParquetTable:
         values = rows.selectExpr(*(name if name in present else f"null as {name}" for name in fields.names))
         return values.selectExpr(*(f"cast({field.name} as {field.dataType.simpleString()})" for field in fields))
 
-    def append(self, rows: DataFrame, label: str = "") -> int:
+    def append(self, rows: DataFrame, label: str = "", **attachments: DataFrame) -> int:
         """Add ``rows`` and return their number. If ``label`` was committed before, nothing is added."""
-        return 0 if label and self.folder.find(label) else self._write(rows, label, replaces=False)
+        return 0 if label and self.folder.find(label) else self._write(rows, label, attachments, replaces=False)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, **attachments: DataFrame) -> int:
         """Make ``rows``, which may derive from this table, its whole content, and return their number."""
-        return self._write(rows, replaces=True)
+        return self._write(rows, "", attachments, replaces=True)
 
-    def _write(self, rows: DataFrame, label: str = "", *, replaces: bool) -> int:
+    def _write(self, rows: DataFrame, label: str, attachments: Mapping[str, DataFrame], *, replaces: bool) -> int:
         rows, written = self.conform(rows), Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
-        self.folder.commit(writer.partitionBy(*self._partition_by), label, replaces=replaces)
+        self.folder.commit(writer.partitionBy(*self._partition_by), label, replaces=replaces, **attachments)
         return written.get["rows"]
 
 

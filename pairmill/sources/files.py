@@ -1,4 +1,4 @@
-"""Look at paths through Hadoop's file systems, so that any URI that Spark can read works."""
+"""Handle paths through Hadoop's file systems, so that any URI that Spark can read works."""
 
 from __future__ import annotations
 
@@ -19,14 +19,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+def names_descending(spark: SparkSession, folder: str, pattern: str, holding: str = "") -> Iterator[str]:
     """The names directly in ``folder`` that match a glob pattern, last first; none if there is no such folder.
 
+    With ``holding``, only the subfolders that have something at that relative path.
     Names are fetched as they are consumed, so asking for the last of thousands is cheap.
     """
-    file_system, location = _locate(spark, f"{verbatim(folder)}/{pattern}")
+    inner = holding and f"/{holding}"
+    file_system, location = _locate(spark, f"{verbatim(folder)}/{pattern}{inner}")
     matches = file_system.globStatus(location) or ()
-    return (matches[place].getPath().getName() for place in reversed(range(len(matches))))
+    paths = (matches[place].getPath().toString() for place in reversed(range(len(matches))))
+    return (path.removesuffix(inner).rpartition("/")[2] for path in paths)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create a new, empty file, and the folders above it."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"Cannot move {source} to {target}.")
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

@@ -39,16 +39,17 @@ class Dataset:
 def read_data_folder(spark: SparkSession, data_dir: str) -> Dataset:
     """Unite the ``*.parquet`` entries directly in ``data_dir``, and the pair store there if it has one.
 
-    An entry is a file, or a folder of part files as Spark writes them. Other subfolders are not read.
+    An entry is a file, or a folder of part files as Spark writes them. Other subfolders are not read,
+    and neither is an entry whose rows the store has taken over since.
     """
-    entries = sorted(names_descending(spark, data_dir, "*.parquet"))
+    store = PairStore(spark, data_dir)
+    entries = sorted(set(names_descending(spark, data_dir, "*.parquet")) - store.absorbed_files())
     paths = [verbatim(f"{data_dir.rstrip('/')}/{name}") for name in entries]
     parts = []
     if paths:
         exact = spark.newSession()
         exact.conf.set("spark.sql.caseSensitive", "true")
         parts += [_read_part(spark, exact, group, schema) for group, schema in _mergeable(exact, paths)]
-    store = PairStore(spark, data_dir)
     if store.folder.current():
         stored = store.pairs().select(F.expr("string(position) as row_id"), F.array(*PAIR_COLUMNS).alias("cells"))
         parts.append(Dataset(list(PAIR_COLUMNS), stored))

@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.functions.text import or_empty
 from pairmill.operators.skew import lookup_join
+from pairmill.session import few_rows, measured_checkpoint
 from pairmill.settings import DEFAULTS
-from pairmill.sources.commits import ParquetTable
-from pairmill.sources.files import exists, verbatim
+from pairmill.sources.commits import Commit, ParquetTable
+from pairmill.sources.files import exists, names_descending, verbatim
 
 PAIR_COLUMNS = ("instruction", "output", "source_seed", "teacher_model")
 _SCHEMA = """
     instruction string, output string, source_seed string, teacher_model string,
     append_no long, run_id string, experiment_id long, batch_id long, pair_id long, line_id long, sample_no int,
-    output_file string"""
+    part string, output_file string"""
+_BATCH = ("experiment_id", "batch_id")
+_LOG_SCHEMA = "append_no long, run_id string, experiment_id long, batch_id long, tally map<string, long>"
+
+
+def _plain_pairs(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A plain Parquet file or folder of pairs, ordered by its ``stored_id`` or else part by part and row by row."""
+    pairs = spark.read.parquet(verbatim(f"{folder}/{name}")).drop("part")
+    if "stored_id" not in pairs.columns:
+        part = F.substring_index("_metadata.file_path", "/", -2)
+        pairs = pairs.withColumns({"part": part, "stored_id": F.col("_metadata.row_index")})
+    return pairs.withColumn("output_file", F.lit(name))
 
 
 class PairStore:
@@ -25,38 +40,71 @@ class PairStore:
     ``batch_id``, its ``pair_id`` within that batch, and the ``line_id`` and ``sample_no`` of its seed.
     An append becomes visible as a whole, so the store only ever holds whole batches.
 
-    ``earlier`` adopts an existing table of pairs, ordered by ``stored_id``, as the start of the store.
-    It is read where it lies and is never copied or changed.
+    The store can adopt existing pairs as its start: a table ``earlier``, ordered by a unique ``stored_id``,
+    and the ``plain_files`` of these names in ``path``. They are read where they lie and are never changed.
+    Once the store has been rewritten it holds what it needs of them, and does not read them any more.
     """
 
-    def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, earlier: DataFrame | None = None, plain_files: Sequence[str] = ()
+    ) -> None:
         self._table = ParquetTable(spark, path, _SCHEMA, partition_by=["output_file"])
         self.folder = self._table.folder
         self._earlier = earlier
+        self._plain_files = {name: _plain_pairs(spark, self.folder.path, name) for name in plain_files}
 
     @classmethod
     def continuing(cls, spark: SparkSession, path: str, output_file: str) -> PairStore:
         """The store at ``path``, which adopts the plain Parquet file ``output_file`` if one lies there."""
-        plain_file = f"{path.rstrip('/')}/{output_file}"
-        if not (output_file and exists(spark, plain_file)):
-            return cls(spark, path)
-        pairs = spark.read.parquet(verbatim(plain_file)).selectExpr("*", "_metadata.row_index as stored_id")
-        return cls(spark, path, pairs.withColumn("output_file", F.lit(output_file)))
+        present = output_file and exists(spark, f"{path.rstrip('/')}/{output_file}")
+        return cls(spark, path, plain_files=[output_file] if present else ())
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, path: str) -> PairStore:
+        """The store at ``path``, which adopts every ``*.parquet`` there that has the columns of a pair."""
+        names = sorted(names_descending(spark, path, "*.parquet"))
+        stores = [name for name in names if set(PAIR_COLUMNS) <= set(_plain_pairs(spark, path, name).columns)]
+        return cls(spark, path, plain_files=stores)
+
+    def absorbed_files(self) -> set[str]:
+        """The plain files that a rewrite has taken over. Whoever read them too would see their rows again."""
+        return {row.name for row in self.folder.attachment("absorbed", "name string").collect()}
 
     def pairs(self) -> DataFrame:
         """All stored pairs. ``position`` identifies a row and gives the order of appending."""
         commits = self.folder.current()
+        rewritten = bool(commits) and commits[0].replaces
+        absorbed = self.absorbed_files() if rewritten and self._plain_files else set()
+        adopted = [pairs for name, pairs in self._plain_files.items() if name not in absorbed]
+        if self._earlier is not None and not rewritten:
+            adopted.append(self._with_output_file(self._earlier))
+        as_first = {"append_no": F.lit(0), "pair_id": F.col("stored_id")}
+        conformed = (self._table.conform(pairs.drop("run_id", *_BATCH).withColumns(as_first)) for pairs in adopted)
+        position = F.struct("append_no", "part", "batch_id", "experiment_id", "pair_id", "output_file")
+        return reduce(DataFrame.unionByName, conformed, self.committed(commits)).withColumn("position", position)
+
+    def committed(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The pairs in the given commits, or in all current ones."""
         # An empty partition value comes back from its folder name as null.
-        rows = self._table.read(commits).drop("commit").withColumn("output_file", or_empty("output_file"))
-        if self._earlier is not None and not (commits and commits[0].replaces):
-            adopted = self._with_output_file(self._earlier).selectExpr("*", "0 as append_no", "stored_id as pair_id")
-            rows = rows.unionByName(self._table.conform(adopted))
-        return rows.withColumn("position", F.struct("append_no", "experiment_id", "batch_id", "pair_id"))
+        return self._table.read(commits).drop("commit").withColumn("output_file", or_empty("output_file"))
 
     def appended(self) -> DataFrame:
         """The pairs that were added to the store, as opposed to adopted."""
         return self.pairs().where("append_no > 0")
 
+    def batch_log(self) -> DataFrame:
+        """The batches saved with a ``tally``, survivors or not. A rewrite adds all others, with a null tally."""
+        return self.folder.attachment("batches", _LOG_SCHEMA)
+
+    def batches_of(self, run_id: str) -> DataFrame:
+        """``experiment_id`` and ``batch_id`` of every batch that the run has saved, even if cleaning emptied it."""
+        return self._all_batches().where(F.col("run_id") == run_id).select(*_BATCH).distinct()
+
+    def pairs_before(self, run_id: str) -> DataFrame:
+        """The pairs that were there when the run saved its first batch; all pairs if it has saved none."""
+        first = run_id and self.batch_log().where(F.col("run_id") == run_id).agg(F.min("append_no")).first()[0]
+        return self.pairs().where(F.col("append_no") < first) if first else self.pairs()
+
     def summary(self) -> DataFrame:
         """Per output file: the rows adopted, the rows and batches appended, and the characters of all outputs."""
         return (
@@ -70,29 +118,51 @@ class PairStore:
             )
         )
 
-    def append(self, pairs: DataFrame, run_id: str, label: str = "") -> int:
-        """Add pairs in one commit and return their number; none if ``label`` was committed before."""
-        lineage = {
-            "source_seed": or_empty("source_seed"),
-            "teacher_model": or_empty("teacher_model"),
-            "run_id": F.lit(run_id),
-            "append_no": F.lit(self.folder.next_number()),
-        }
-        return self._table.append(self._with_output_file(pairs).withColumns(lineage), label)
-
-    def append_batches(self, pairs: DataFrame, run_id: str) -> int:
+    def append(self, pairs: DataFrame, run_id: str, label: str = "", tallies: DataFrame | None = None) -> int:
+        """Add pairs in one commit and return their number; none if ``label`` was committed before.
+
+        ``tallies (experiment_id, batch_id, tally)`` enter the batch log in the same commit.
+        """
+        origin = {"run_id": F.lit(run_id), "append_no": F.lit(self.folder.next_number()).cast("long")}
+        lineage = {"source_seed": or_empty("source_seed"), "teacher_model": or_empty("teacher_model"), **origin}
+        attachments = {} if tallies is None else {"batches": tallies.withColumns(origin)}
+        return self._table.append(self._with_output_file(pairs).withColumns(lineage), label, **attachments)
+
+    def append_batches(self, pairs: DataFrame, run_id: str, commits: int = 1) -> int:
         """Add the batches that ``run_id`` has not stored yet, so that delivering a batch again changes nothing.
 
-        A batch is known by ``experiment_id`` and ``batch_id``, and must be delivered whole.
+        A batch is known by ``experiment_id`` and ``batch_id``, and must be delivered whole. The batches are
+        saved by ascending id in up to ``commits`` steps, so that a crash loses only the step in progress.
         """
-        batch = F.struct("experiment_id", "batch_id").alias("batch")
-        stored = self._table.read().where(F.col("run_id") == run_id).select(batch).distinct()
+        batch = F.struct(*_BATCH).alias("batch")
+        stored = self.batches_of(run_id).select(batch)
         fresh = lookup_join(pairs.select("*", batch), stored, ["batch"], "left_anti", spread_by=["pair_id"])
-        return self.append(fresh, run_id)
+        by_id = F.zeroifnull(F.col("batch_id").cast("double"))
+        fresh, steps = measured_checkpoint(
+            fresh, ends=F.percentile_approx(by_id, [step / commits for step in range(1, commits + 1)])
+        )
+        ends = sorted(set(steps["ends"] or ()))
+        parts = (fresh.where((by_id > start) & (by_id <= end)) for start, end in zip([float("-inf"), *ends], ends))
+        return sum(self.append(part, run_id) for part in parts)
 
     def keep_only(self, positions: DataFrame) -> int:
         """Rewrite the store with just the rows at these ``position`` values. Until that is done it reads as before."""
-        return self._table.replace(self.pairs().join(positions.select("position"), "position", "left_semi"))
+        return self._rewrite(self.pairs().join(positions.select("position"), "position", "left_semi"))
+
+    def compact(self) -> int:
+        """Rewrite the store as few, evenly sized files per output file. Until that is done it reads as before."""
+        return self._rewrite(self.pairs().hint("rebalance", "output_file"))
+
+    def _all_batches(self) -> DataFrame:
+        in_pairs = self.committed().where("append_no > 0").select("append_no", "run_id", *_BATCH)
+        return self.batch_log().unionByName(in_pairs, allowMissingColumns=True)
+
+    def _rewrite(self, pairs: DataFrame) -> int:
+        """The new commit stands in for all others, so it also has to remember their batches and files."""
+        batches = self._all_batches().groupBy("run_id", *_BATCH)
+        batches = batches.agg(F.min("append_no").alias("append_no"), F.any_value("tally", True).alias("tally"))
+        names = [(name,) for name in sorted(self.absorbed_files() | self._plain_files.keys())]
+        return self._table.replace(pairs, batches=batches, absorbed=few_rows(self.folder.spark, names, "name string"))
 
     @staticmethod
     def _with_output_file(pairs: DataFrame) -> DataFrame:

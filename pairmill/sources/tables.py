@@ -43,6 +43,12 @@ SCHEMAS = {
         report_id long, run_id long, kind string, reported_at timestamp_ntz, iteration int, train_loss double,
         val_loss double, learning_rate double, tokens_per_second double, iterations_per_second double,
         trained_tokens long, peak_memory double""",
+    "language_models": """
+        model_id long, model_name string, pieces array<string>, decay array<float>, embedding array<float>,
+        head array<float>, layers array<float>""",
+    "saved_adapters": """
+        adapter_id long, adapter_path string, model_name string, adapter_rank int, down array<float>,
+        up array<float>""",
 }
 
 _ROW_IDENTITY = {"raw_pairs": ["pair_id"], "example_lines": ["line_id"], "teacher_calls": ["request_id", "attempt"]}

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairmill.session import task_count
-from pairmill.sources.commits import CommitFolder, ParquetTable
-from pairmill.sources.files import verbatim
+from pairmill.errors import SettingsError
+from pairmill.session import checkpoint, task_count
+from pairmill.sources.commits import Commit, CommitFolder, ParquetTable
+from pairmill.sources.files import exists, verbatim
 
 _TRIGGER_BYTES_PER_TASK = 128 * 1024 * 1024
+_STREAM_ID = "sql.streaming.queryId"
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -62,9 +64,16 @@ class StreamJob(ABC):
 
     The stream's checkpoint lies in the same folder as its commits, so a job started on that path
     again carries on where the last one stopped.
+
+    If the checkpoint is lost, the next start is a new stream that reads all files again. Commits carry the
+    id of the stream that made them, so its triggers are never taken for repeats of the old ones. A job with
+    an ``identity`` then skips the rows that earlier streams have handled. Any other would count them twice,
+    and refuses to start.
     """
 
     output_mode = "append"
+    # The column by which an arriving row can be found in what :meth:`handled` returns.
+    identity: str | None = None
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -82,12 +91,23 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's table as of its last commit."""
 
+    def handled(self, stream: str) -> DataFrame | None:
+        """What streams other than the one with this name have written; None if there were none."""
+        return None
+
+    def inherited_commits(self, stream: str) -> list[Commit]:
+        """The current commits that the stream with this name did not make."""
+        return [commit for commit in self.folder.current() if not commit.label.startswith(stream)]
+
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Trigger every ``interval``, such as ``1 minute``; without one, stop when all present files are done."""
+        state = f"{self.folder.path}/_stream"
+        if not self.identity and not exists(self.spark, f"{state}/metadata") and self.folder.current():
+            raise SettingsError(f"The checkpoint {state} is gone. Restore it, or rebuild the table at a new path.")
         writer = arrivals.transform(self.changes).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with _STARTING, _unless_set(self.spark, _STATE_DEFAULTS):
-            return writer.foreachBatch(self._on_trigger).start(checkpointLocation=f"{self.folder.path}/_stream")
+            return writer.foreachBatch(self._on_trigger).start(checkpointLocation=state)
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process all files that have arrived, and return the table."""
@@ -95,12 +115,15 @@ class StreamJob(ABC):
         return self.read()
 
     def _on_trigger(self, changes: DataFrame, trigger_no: int) -> None:
-        label = f"trigger-{trigger_no}"
+        stream = f"stream-{self.spark.sparkContext.getLocalProperty(_STREAM_ID)}"
+        label = f"{stream}-{trigger_no}"
         if self.folder.find(label):
             # Stopped between the commit and the stream's own record of it: only the state is still to be saved.
             changes.write.format("noop").mode("append").save()
-        else:
-            self.write(changes, label)
+            return
+        if (handled := self.handled(stream)) is not None:
+            changes = checkpoint(changes).join(handled.select(self.identity), self.identity, "left_anti")
+        self.write(changes, label)
 
 
 class UpsertJob(StreamJob):
@@ -125,10 +148,11 @@ class UpsertJob(StreamJob):
         latest = F.max_by(F.struct(*values), "commit").alias("latest")
         return versions.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
 
-    def write(self, changes: DataFrame, label: str) -> None:
-        self._table.append(changes, label)
+    def write(self, changes: DataFrame, label: str, **attachments: DataFrame) -> None:
+        self._table.append(changes, label, **attachments)
         if len(self.folder.current()) > self.compact_after:
-            self._table.replace(self.merge(self._table.read()))
+            kept = {name: self.folder.attachment(name, rows.schema.toDDL()) for name, rows in attachments.items()}
+            self._table.replace(self.merge(self._table.read()), **kept)
 
     def read(self) -> DataFrame:
         commits = self.folder.current()

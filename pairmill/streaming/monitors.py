@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pairmill.functions.text import or_empty
+from pairmill.operators.numbering import first_rows
 from pairmill.operators.quality import DEFAULT_RULES, KEPT, QualityRules, with_verdict
-from pairmill.operators.replies import read_responses, with_outcome
+from pairmill.operators.replies import read_responses, settle_requests
 from pairmill.operators.training_runs import metric_values
+from pairmill.session import measured_checkpoint
 from pairmill.streaming.jobs import UpsertJob
 from pairmill.teachers.retry import MAX_ATTEMPTS
 
-# 2**7 consecutive requests share an entry in the state, which spreads the cost of a call into Python.
-_REQUEST_BLOCK_BITS = 7
-_TRIES_TYPE = "array<struct<batch_id: long, http_status: int, answered: boolean>>"
+_ATTEMPTS_SCHEMA = "request_id long, attempt int, batch_id long, http_status int, answered boolean"
 
 
 class _VerdictMonitor(UpsertJob):
@@ -94,39 +89,12 @@ class TrainingProgress(UpsertJob):
         )
 
 
-def _first_attempts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut each request down before the shuffle, so that one that floods the log does not flood a task."""
-    for frame in frames:
-        distinct = frame.drop_duplicates(["request_id", "attempt"])
-        yield distinct.sort_values("attempt").groupby("request_id").head(MAX_ATTEMPTS)
-
-
-def _remember_attempts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the lowest attempts of a block of requests. Where they changed, emit the old ones and the new."""
-    known: dict[int, dict[int, str]] = defaultdict(dict)
-    for request, attempt, details in zip(*state.get) if state.exists else ():
-        known[request][attempt] = details
-    before: dict[int, dict[int, str]] = {}
-    for frame in frames:
-        for request, attempt, details in zip(frame["request_id"].tolist(), frame["attempt"].tolist(), frame["details"]):
-            before.setdefault(request, known[request])
-            known[request] = dict(sorted({**known[request], attempt: details}.items())[:MAX_ATTEMPTS])
-
-    rows = ((request, *attempt) for request, attempts in known.items() for attempt in attempts.items())
-    state.update(tuple(map(list, zip(*rows))))
-    changed = [request for request in before if before[request] != known[request]]
-    if changed:
-        versions = {"before": before, "after": known}
-        yield pd.DataFrame(
-            {name: [",".join(tries[request].values()) for request in changed] for name, tries in versions.items()}
-        )
-
-
 class BatchStates(UpsertJob):
     """Follows a remote teacher's call log and keeps every batch ``open``, ``settled`` or ``failed``.
 
-    The state is a request's first three attempts. A late attempt can change the request's outcome or
-    even its batch, so each change takes the old outcome out of the batch's counts and adds the new one.
+    Each commit carries the first three attempts that its trigger brought for each request. A late attempt can
+    change a request's outcome or even its batch. So the requests that a trigger touches are settled without and
+    with the new attempts, and the difference goes into the batches' counts.
     """
 
     schema = "batch_id long, requests long, answered long, failed long, unfinished long, wait_seconds long"
@@ -134,29 +102,14 @@ class BatchStates(UpsertJob):
     _COUNTED_OUTCOMES = ("answered", "failed", "unfinished")
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        attempts = read_responses(arrivals).selectExpr(
-            "request_id", "attempt", "to_json(struct(batch_id, http_status, answered)) as details"
-        )
-        revisions = (
-            attempts.mapInPandas(_first_attempts, attempts.schema)
-            .withColumn("block", F.shiftright("request_id", _REQUEST_BLOCK_BITS))
-            .groupBy("block")
-            .applyInPandasWithState(
-                _remember_attempts,
-                "before string, after string",
-                "requests array<long>, attempts array<int>, details array<string>",
-                self.output_mode,
-                GroupStateTimeout.NoTimeout,
-            )
-            .selectExpr("stack(2, -1, before, 1, after) as (sign, tries)")
-            .where("tries != ''")
-            .withColumn("tries", F.from_json(F.expr("'[' || tries || ']'"), _TRIES_TYPE))
-        )
-        return with_outcome(revisions).selectExpr(
-            "tries[0].batch_id as batch_id",
-            "sign as requests",
-            *(f"if(outcome = '{outcome}', sign, 0) as {outcome}" for outcome in self._COUNTED_OUTCOMES),
-            "sign * wait_seconds as wait_seconds",
+        return read_responses(arrivals).select("request_id", "attempt", "batch_id", "http_status", "answered")
+
+    def _counts(self, attempts: DataFrame, sign: int) -> DataFrame:
+        return settle_requests(attempts).selectExpr(
+            "batch_id",
+            f"{sign} as requests",
+            *(f"if(outcome = '{outcome}', {sign}, 0) as {outcome}" for outcome in self._COUNTED_OUTCOMES),
+            f"{sign} * wait_seconds as wait_seconds",
         )
 
     def merge(self, versions: DataFrame) -> DataFrame:
@@ -164,7 +117,14 @@ class BatchStates(UpsertJob):
         return versions.groupBy(*self.keys).agg(*(F.sum(count).alias(count) for count in counts))
 
     def write(self, changes: DataFrame, label: str) -> None:
-        super().write(self.merge(changes), label)
+        earliest = first_rows(changes, MAX_ATTEMPTS, "try_no", by=["request_id"], order=["attempt"], ties=True)
+        request = F.col("request_id")
+        new, ids = measured_checkpoint(earliest.drop("try_no").distinct(), low=F.min(request), high=F.max(request))
+        # The range lets the scan skip the files of requests that were settled long ago.
+        nearby = self.folder.attachment("attempts", _ATTEMPTS_SCHEMA).where(request.between(ids["low"], ids["high"]))
+        known = nearby.join(new.select("request_id"), "request_id", "left_semi")
+        revisions = self._counts(known, -1).union(self._counts(known.unionByName(new), 1))
+        super().write(self.merge(revisions), label, attempts=new)
 
     def read(self) -> DataFrame:
         state = "case when failed > 0 then 'failed' when unfinished > 0 then 'open' else 'settled' end as batch_state"

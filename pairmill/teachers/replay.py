@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.functions.text import or_empty
 from pairmill.operators.numbering import first_rows
-from pairmill.operators.skew import lookup_join
+from pairmill.operators.skew import Lookup
+from pairmill.session import checkpoint
 from pairmill.teachers.batched import Answerer
 
 
 def logged_takes(log: DataFrame, most: int) -> DataFrame:
-    """The first ``most`` logged answers to each seed, by ``pair_id``, numbered from 1 as ``take_no``."""
-    logged = log.where("source_seed is not null").select("pair_id", "source_seed", "output").distinct()
-    return first_rows(logged, most, "take_no", by=["source_seed"], order=["pair_id"])
+    """The first ``most`` logged answers to each seed, by ``pair_id``, numbered from 1 as ``take_no``.
+
+    Every task cuts each seed down before the shuffle. Repeated rows are removed from what is left.
+    """
+    logged = log.where("source_seed is not null").select("pair_id", "source_seed", "output")
+    return first_rows(logged, most, "take_no", by=["source_seed"], order=["pair_id"], ties=True).distinct()
 
 
 def replaying(takes: DataFrame, skip: int = 0) -> Answerer:
@@ -23,11 +29,11 @@ def replaying(takes: DataFrame, skip: int = 0) -> Answerer:
     Further columns of ``takes``, such as an ``embedding``, come along with the answer.
     """
     by_sample = takes.withColumn("sample_no", F.col("take_no") - skip).where("sample_no > 0").drop("pair_id", "take_no")
+    # Ranked when the first wave asks, and kept for the others.
+    ranked = cache(lambda: Lookup(checkpoint(by_sample)))
 
-    def answer(requests: DataFrame) -> DataFrame:
-        answered = lookup_join(requests, by_sample, ["source_seed", "sample_no"], "left", spread_by=["request_no"])
-        return answered.withColumns(
-            {"output": or_empty("output"), "error": F.lit(None).cast("string")}
-        ).drop("preamble")
+    def answer(requests: DataFrame, openings: Lookup) -> DataFrame:
+        answered = ranked().join(requests, ["source_seed", "sample_no"], "left", spread_by=["request_no"])
+        return answered.withColumns({"output": or_empty("output"), "error": F.lit(None).cast("string")})
 
     return answer

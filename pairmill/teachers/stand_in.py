@@ -3,8 +3,28 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
-from pairmill.teachers.batched import Prompt
+from pyspark.sql import DataFrame
+
+from pairmill.operators.skew import Lookup
+from pairmill.teachers.batched import Answerer, Prompt
+
+
+class RehearsedCrash(RuntimeError):
+    """Ends a run on purpose, as the loss of the application would."""
+
+
+def crashing(answerer: Answerer, after: int) -> Answerer:
+    """An answerer that serves ``after`` waves, and then brings the whole run down."""
+    waves = count()
+
+    def answer(requests: DataFrame, openings: Lookup) -> DataFrame:
+        if next(waves) >= after:
+            raise RehearsedCrash(f"stopped after {after} waves")
+        return answerer(requests, openings)
+
+    return answer
 
 
 @dataclass(frozen=True)

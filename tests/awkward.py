@@ -381,6 +381,44 @@ class _Maker(random.Random):
             ]
         )
 
+    def weights(self, count):
+        return [self.randrange(-64, 65) / 32 for _ in range(count)]
+
+    def language_models(self):
+        markers = ["<unknown>", "<end>", "<system>", "<user>", "o"]
+        pieces = [*markers, " ", " a", " a-", "a-1", "", None, " a", "-", ".*", "🙂", "\n", "topic", "to", " is"]
+
+        def model(model_id, name, **flaws):
+            matrices = {part: self.weights(3 * len(pieces)) for part in ("embedding", "head")}
+            whole = dict(pieces=pieces, decay=[0.0, 0.5, 0.875], layers=self.weights(27), **matrices)
+            return dict(model_id=model_id, model_name=name) | whole | flaws
+
+        return [
+            model(9, "base-student", pieces=[*markers, *"abcdefghijklmn"]),
+            model(1, "base-student"),
+            model(2, "big"),
+            model(3, None),
+            model(4, "short-head", head=self.weights(5)),
+            model(5, "not-finite", layers=[NAN, None, INF, *self.weights(6)]),
+            model(6, "hollow", pieces=markers, decay=[], embedding=[], head=[], layers=[]),
+        ]
+
+    def saved_adapters(self):
+        shapes = [("base-student", 1, 9, 9), ("big", 2, 12, 12), ("big", 2, 12, 6), ("big", 1, 12, 12)]
+        shapes += [(name, 1, 3, 3) for name in ("Big", "short-head", "not-finite", "hollow")]
+        shapes += [("big", 0, 0, 0), ("big", 2, 7, 7)]
+        return [
+            dict(
+                adapter_id=no,
+                adapter_path=f"adapters/{no}",
+                model_name=name,
+                adapter_rank=rank,
+                down=self.weights(down),
+                up=self.weights(up),
+            )
+            for no, (name, rank, down, up) in enumerate(shapes)
+        ]
+
 
 def write_awkward_tables(folder, random_seed=11):
     maker = _Maker(random_seed)

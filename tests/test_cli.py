@@ -1,45 +1,48 @@
-"""The command line from seed files to a trained student's answer. All texts are made up for the tests."""
+"""The command line from seed files to training files and a student's answer. All texts are made up for the tests."""
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from pairmill.cli import main
-from pairmill.session import few_rows
-from pairmill.student.model import WordModel
-from tests.support import jsonl_records, prose
-
-LESSON = prose("word")
+from tests.support import jsonl_records
 
 
 @pytest.fixture
 def config(tmp_path):
     (tmp_path / "seeds.txt").write_text("".join(f"What is topic {no}?\n" for no in range(10)))
     settings = {
-        "teacher": {"model": str(tmp_path / "teacher"), "temperature": 0},
+        "teacher": {"model": "base-student", "max_tokens": 60},
         "seeds": {"files": [str(tmp_path / "seeds.txt")], "samples_per_seed": 2},
         "generation": {"output_dir": str(tmp_path / "data"), "batch_size": 1},
+        "quality": {"min_output_tokens": 1},
     }
     (tmp_path / "trial.json").write_text(json.dumps(settings))
     return ["--config", str(tmp_path / "trial.json")]
 
 
-def test_generate_train_and_answer(spark, config, tmp_path, capsys):
-    WordModel.fit(few_rows(spark, [(LESSON,)] * 100, "text string")).save(spark, str(tmp_path / "teacher"))
-    adapter = ["--adapter-path", str(tmp_path / "student")]
-    assert main(["run", *config, *adapter, "--learning-rate", "0.01", "--iters", "60"], spark) == 0
-    capsys.readouterr()
+def test_generate_prepare_and_export(spark, config, usual_tables, tmp_path):
+    preparing = ["--out", str(tmp_path / "files"), "--valid-split", "0.25", "--clean"]
+    assert main(["run", *config, "--models", usual_tables, *preparing], spark) == 0
+    assert main(["export", *config, "--out", str(tmp_path / "export"), "--compact"], spark) == 0
+    pairs = pq.read_table(tmp_path / "export" / "generated.parquet").to_pylist()
+    train, valid = (jsonl_records(tmp_path / "files" / f"split={split}") for split in ("train", "valid"))
+    assert len(pairs) > 15 and len(train) == int(0.75 * len(pairs))
+    assert sorted(record["messages"][1]["content"] for record in train + valid) == sorted(p["output"] for p in pairs)
 
-    assert main(["answer", *adapter, "--prompt", "What is topic 3?", "--max-tokens", "4"], spark) == 0
-    assert capsys.readouterr().out.split() == LESSON.split()[:4]
 
-    assert main(["prepare", *config, "--out", str(tmp_path / "files"), "--valid-split", "0.25"], spark) == 0
-    written = capsys.readouterr().out.strip()
-    assert [len(jsonl_records(f"{written}/split={split}")) for split in ("train", "valid")] == [15, 5]
+def test_a_student_answers_unless_its_adapter_is_unknown(spark, usual_tables, capsys, caplog):
+    asking = ["answer", "--models", usual_tables, "--prompt", "What is topic 3?", "--max-tokens", "4"]
+    assert main(asking, spark) == 0 and capsys.readouterr().out.strip()
+    assert main([*asking, "--adapter-path", "gone"], spark) == 1 and "no usable adapter" in caplog.text
 
 
 def test_a_dry_run_needs_no_teacher_but_a_real_run_does(spark, config, tmp_path, capsys, caplog):
     assert main(["generate", *config, "--dry-run"], spark) == 0
     assert capsys.readouterr().out.count("source_seed") == 5
     assert main(["generate", *config], spark) == 1
-    assert "no saved model" in caplog.text and not (tmp_path / "data").exists()
+    assert "needs --models" in caplog.text and not (tmp_path / "data").exists()
+    (tmp_path / "typo.json").write_text('{"teacher": {"backend": "localhost"}}')
+    assert main(["generate", *config, "--config", str(tmp_path / "typo.json")], spark) == 1
+    assert "no backend 'localhost'" in caplog.text

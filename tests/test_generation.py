@@ -12,13 +12,15 @@ from pairmill.errors import ExamplesError, NoSeedsError, SettingsError
 from pairmill.operators.embedding import WordHashEmbedder
 from pairmill.operators.seeds import seeds_of
 from pairmill.plans.generation import GenerationJob, generate, generate_all, generate_from_files, generate_until_done
-from pairmill.plans.planning import ExperimentSet
+from pairmill.plans.planning import ExperimentSet, listed_prompts
+from pairmill.plans.preparation import generate_and_prepare
 from pairmill.session import few_rows
 from pairmill.settings import Experiment
 from pairmill.sources.store import PairStore
 from pairmill.sources.tables import SCHEMAS
 from pairmill.teachers.batched import FunctionTeacher, asking
-from tests.support import lines_of, prose, tuples
+from pairmill.teachers.stand_in import RehearsedCrash, crashing
+from tests.support import jsonl_records, lines_of, prose, tuples
 
 FILLER = prose("filler", 60)
 PLAIN = Experiment(samples_per_seed=1, batch_size=2, teacher_model="big")
@@ -43,7 +45,7 @@ def _echo(failing_on=None):
     return asking(lambda model: Echo())
 
 
-def _never(requests):
+def _never(requests, openings=None):
     raise AssertionError("the teacher must not be asked")
 
 
@@ -102,17 +104,54 @@ def test_unusable_input_stops_the_run_before_the_teacher(spark, settings, tmp_pa
 
 
 def test_a_crash_keeps_the_committed_waves_and_the_restart_does_the_rest(spark, tmp_path):
-    store, waves = PairStore(spark, str(tmp_path)), iter([_echo(), _echo(), _never])
-    with pytest.raises(AssertionError):
-        generate(
-            PLAIN, _seeds(spark, 11), GenerationJob(store, lambda requests: next(waves)(requests), batches_per_commit=2)
-        )
+    store = PairStore(spark, str(tmp_path))
+    with pytest.raises(RehearsedCrash):
+        generate(PLAIN, _seeds(spark, 11), GenerationJob(store, crashing(_echo(), after=2), batches_per_commit=2))
     assert tuples(store.pairs(), "batch_id") == [(no // 2 + 1,) for no in range(8)]
 
     assert generate(PLAIN, _seeds(spark, 11), GenerationJob(store, _echo())).plan.request_count == 3
     assert tuples(store.pairs(), "source_seed") == tuples(_seeds(spark, 11), "seed")
 
 
+def test_a_continued_run_keeps_its_batches_and_asks_only_for_the_unsaved_ones(spark, tmp_path):
+    """The crash parts the samples of seed 1, and nothing of the first three batches survives but their tallies."""
+    store, settings, asked = PairStore(spark, str(tmp_path)), replace(PLAIN, samples_per_seed=5, augment=False), []
+
+    def recording(requests, openings):
+        asked.extend(tuples(requests.select("batch_no").distinct()))
+        return _echo(failing_on="Seed number 0?")(requests, openings)
+
+    job = GenerationJob(store, recording, batches_per_commit=2)
+    with pytest.raises(RehearsedCrash):
+        generate(settings, _seeds(spark, 3), replace(job, answerer=crashing(recording, after=2)), run_id="night")
+    assert tuples(store.batch_log(), "batch_id", "tally.empty", "tally.duplicates", "tally.stored") == [
+        *((no, 2, 0, 0) for no in (1, 2, 3)),
+        (4, 0, 1, 1),
+    ]
+    assert tuples(store.pairs(), "batch_id") == [(4,)]
+
+    generate(settings, _seeds(spark, 3), replace(job, batches_per_commit=9), run_id="night")
+    generate(settings, _seeds(spark, 3), replace(job, answerer=_never), run_id="night")
+    assert asked == tuples(store.batch_log(), "batch_id") == [(no,) for no in range(1, 9)]
+    assert tuples(store.pairs(), "batch_id", "pair_id") == [(4, 7), (5, 9), (6, 11), (7, 13), (8, 15)]
+
+
+def test_the_examples_reach_the_teacher_when_both_steps_run_together(spark, settings, tmp_path):
+    job = GenerationJob(PairStore(spark, settings.output_dir), _echo())
+    with pytest.raises(ExamplesError, match="no examples were given"):
+        generate(settings, _seeds(spark, 1), job)
+    generate_and_prepare(settings, _seeds(spark, 1), job, str(tmp_path / "out"))
+    (record,) = jsonl_records(tmp_path / "out" / "split=train")
+    assert record["messages"][1]["content"] == f'["Be brief.", "Q", "A", "Seed number 0?"]\n{FILLER}'
+
+
+def test_every_missing_seed_file_is_reported_in_a_table(spark, caplog):
+    names = tuple(f"gone-{no}.txt" for no in range(250))
+    listed_prompts(lines_of(spark, {"seeds.txt": ["Why so?"]}), Experiment(seed_files=("seeds.txt", *names)))
+    assert caplog.messages[-1].startswith("All 250 findings")
+    assert tuples(spark.read.parquet(caplog.messages[-1].split()[-1]), "file_path") == sorted(zip(names))
+
+
 def test_the_teacher_is_asked_once_per_request_and_deduplication_stays_within_a_batch(spark, tmp_path):
     asked, filler = spark.sparkContext.accumulator(0), FILLER
 
@@ -136,8 +175,8 @@ def test_a_task_that_is_lost_midway_neither_loses_nor_doubles_a_pair(spark, tmp_
             if TaskContext.get().attemptNumber() == 0:
                 raise ConnectionError("made-up loss of an executor")
 
-    def answerer(requests):
-        answered = _echo()(requests)
+    def answerer(requests, openings):
+        answered = _echo()(requests, openings)
         return answered.mapInArrow(dying_once, answered.schema)
 
     store = PairStore(spark, str(tmp_path))

@@ -4,7 +4,15 @@ import re
 
 import pytest
 
+from pairmill.operators.seeds import seeds_of
+from pairmill.plans.planning import plan_experiment
 from pairmill.queries import datasets, exact, quality, seeds, teachers
+from pairmill.settings import Experiment
+from pairmill.sources.tables import read_table
+from pairmill.streaming.monitors import BatchStates
+from pairmill.teachers.batched import asking
+from pairmill.teachers.replay import logged_takes
+from pairmill.teachers.stand_in import MirrorTeacher
 from tests.support import physical_plan, spark_settings
 
 
@@ -46,3 +54,25 @@ def test_a_split_of_ids_reads_no_text(plan_of):
 
 def test_a_request_is_cut_to_its_first_attempts_before_it_is_gathered(plan_of):
     assert re.search(r"WindowGroupLimit.*3, Partial", plan_of(teachers.teacher_call_outcomes))
+
+
+def test_the_log_is_cut_to_each_seeds_first_answers_before_any_text_is_shuffled(plan_of):
+    plan = plan_of(lambda spark, folder: logged_takes(read_table(spark, folder, "raw_pairs"), 3))
+    assert plan.count("Exchange") == 1 and re.search(r"(?s)Exchange.*WindowGroupLimit[^\n]*3, Partial", plan)
+
+
+def test_the_preamble_is_attached_after_the_requests_are_shuffled(plan_of):
+    def asked(spark, folder):
+        prompts, stored = seeds_of(read_table(spark, folder, "seed_lines")), read_table(spark, folder, "stored_pairs")
+        plan = plan_experiment(Experiment(system_prompt="Be brief."), prompts, stored)
+        return asking(lambda model: MirrorTeacher())(plan.requests(), plan.openings)
+
+    above_join, _, below_join = plan_of(asked).partition("BroadcastHashJoin")
+    assert "Exchange" not in above_join and "Exchange hashpartitioning(experiment_id" in below_join
+
+
+def test_following_the_call_log_runs_no_python(plan_of, tmp_path):
+    def changes(spark, folder):
+        return BatchStates(spark, str(tmp_path)).changes(read_table(spark, folder, "teacher_calls"))
+
+    assert not re.search("Python|Pandas|Arrow", plan_of(changes))

@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 from pairmill.errors import DatasetError
 from pairmill.operators.split import shuffled, train_size, valid_size
-from pairmill.plans.preparation import pair_texts, prepare, prepare_folder, rejects_table
+from pairmill.plans.preparation import (
+    SPLIT_FOLDERS,
+    clean_and_prepare,
+    pair_texts,
+    prepare,
+    prepare_folder,
+    rejects_table,
+)
 from pairmill.session import few_rows
-from pairmill.sources.chat_files import current_chat_folder, read_chat_files
-from tests.support import assert_even, bag, grouped, jsonl_records, spark_settings, tuples
+from pairmill.sources.chat_files import read_chat_files
+from pairmill.sources.store import PairStore
+from tests.support import assert_even, bag, grouped, jsonl_records, prose, spark_settings, tuples
 
 
 def _texts(spark, count):
@@ -51,11 +59,38 @@ def test_the_files_hold_the_records_in_shuffled_order_across_parts(spark, tmp_pa
     ]
 
 
-def test_a_rerun_replaces_the_earlier_output(spark, tmp_path):
-    prepare(_texts(spark, 20), str(tmp_path))
-    again = prepare(_texts(spark, 1), str(tmp_path))
-    assert current_chat_folder(spark, str(tmp_path)) == again.folder
-    assert tuples(read_chat_files(spark, str(tmp_path)), "split") == [("train",), ("valid",)]
+def test_a_trainer_finds_only_the_last_run_at_the_fixed_paths(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for count, sizes in ((20, [18, 2]), (1, [1, 1]), (0, [0, 0])):
+        prepare(_texts(spark, count), str(tmp_path))
+        assert [len(jsonl_records(tmp_path / name)) for name in SPLIT_FOLDERS if (tmp_path / name).is_dir()] == sizes
+        assert read_chat_files(spark, str(tmp_path)).count() == sum(sizes)
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+    assert sorted(len(jsonl_records(old)) for old in tmp_path.glob("_history/*/superseded/split=train")) == [1, 18]
+
+
+def test_files_of_others_at_the_fixed_paths_are_left_alone(spark, tmp_path):
+    (tmp_path / "split=valid").write_text("mine")
+    with pytest.raises(DatasetError, match="in the way"):
+        prepare(_texts(spark, 5), str(tmp_path))
+    assert (tmp_path / "split=valid").read_text() == "mine" and not (tmp_path / "split=train").exists()
+
+
+def test_a_store_in_two_plain_parts_is_cleaned_exactly_and_prepared_without_what_was_removed(spark, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    (data / "generated.parquet").mkdir(parents=True)
+    for part, outputs in enumerate([(prose("a"), prose("b")), (prose("A"), "Short.")]):
+        lineage = {"instruction": "Why so?", "source_seed": "Why so?", "teacher_model": "big"}
+        rows = [lineage | {"output": output} for output in outputs]
+        pq.write_table(pa.Table.from_pylist(rows), data / "generated.parquet" / f"part-{part}.parquet")
+    pq.write_table(pa.table({"instruction": ["Hi"], "output": ["No store."]}), data / "by-hand.parquet")
+    assert prepare_folder(spark, str(data), str(out), 0).loaded == 5
+
+    for _ in range(2):
+        assert clean_and_prepare(spark, str(data), str(out), 0).loaded == 3
+    answers = sorted(record["messages"][1]["content"] for record in jsonl_records(out / "split=train"))
+    assert answers == ["No store.", prose("a"), prose("b")]
+    assert PairStore.continuing(spark, str(data), "generated.parquet").pairs().count() == 2
 
 
 def test_a_folder_becomes_chat_records_and_incomplete_rows_are_set_aside(spark, tmp_path):

@@ -1,6 +1,5 @@
 """Configuration files, command-line precedence and the shared folder."""
 
-from datetime import datetime
 from unittest.mock import Mock
 
 import pytest
@@ -8,7 +7,6 @@ import pytest
 from pairmill.cli import build_parser, settings_from
 from pairmill.config_files import load_experiment
 from pairmill.errors import SettingsError
-from pairmill.plans.tutoring import default_adapter_path
 from pairmill.session import scratch_path, shared_folder
 from pairmill.settings import Experiment
 
@@ -68,19 +66,11 @@ def test_an_invalid_file_is_refused(tmp_path, text):
 
 def test_flags_go_over_files_and_files_over_defaults(files):
     def settle(*arguments):
-        return settings_from(build_parser().parse_args(["train", *arguments]))
-
-    flagged = settle("--config", files[0], "--config", files[1], "--iters", "0", "--student-model", "")
-    assert (flagged.iters, flagged.student_model, flagged.student_batch_size, flagged.num_layers) == (
-        0,
-        "org/small",
-        2,
-        16,
-    )
-    assert settle().iters == 100
-    started = datetime(2025, 3, 1, 14, 30, 22, 999)
-    assert default_adapter_path(flagged, started) == "adapters/trial_20250301_143022"
-    assert default_adapter_path(settle("--student-model", "org/small"), started) == "adapters/small_20250301_143022"
+        return settings_from(build_parser().parse_args(["prepare", "--out", "anywhere", *arguments]))
+
+    flagged = settle("--config", files[0], "--config", files[1], "--valid-split", "0")
+    assert (flagged.valid_split, flagged.student_model, flagged.student_batch_size) == (0, "org/small", 2)
+    assert settle() == Experiment()
 
 
 def test_scratch_paths_are_fresh_and_lie_in_the_configured_folder(spark):

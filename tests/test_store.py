@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +11,10 @@ from pairmill.operators.seeds import done_seeds
 from pairmill.plans.curation import merge_new_outputs, recurate
 from pairmill.session import few_rows
 from pairmill.sources.commits import ParquetTable
+from pairmill.sources.export import export_store, read_export
 from pairmill.sources.store import PairStore
 from pairmill.sources.tables import SCHEMAS
-from tests.support import physical_plan, prose, tuples
+from tests.support import bag, physical_plan, prose, tuples
 
 CRASH = "if(pair_id = 5, raise_error('made-up crash'), output)"
 
@@ -92,6 +94,36 @@ def test_cleaning_keeps_the_first_appended_of_each_output_unchanged(spark, tmp_p
     assert tuples(recurate(store), "fate") == [("kept",)] * 4
 
 
+def test_batches_are_saved_in_steps_and_stay_known_through_compaction_and_cleaning(spark, tmp_path, earlier):
+    store = PairStore(spark, str(tmp_path), earlier)
+    assert store.append_batches(_batches(spark, 0, 8), "run", commits=3) == 18
+    assert tuples(store.appended().select("append_no", "batch_id").distinct()) == [(no // 3 + 1, no) for no in range(9)]
+    before = bag(store.pairs().collect())
+    store.compact()
+    assert bag(store.pairs().collect()) == before and len(store.pairs().inputFiles()) == 2
+    recurate(store)
+    assert store.append_batches(_batches(spark, 0, 9), "run", commits=3) == 2
+
+
+def test_an_export_is_plain_parquet_that_replaces_the_one_before(spark, tmp_path, earlier):
+    store, out = PairStore(spark, str(tmp_path / "store"), earlier), tmp_path / "export"
+    export_store(store, str(out))
+    (out / "notes.txt").write_text("mine")
+    odd_names = F.element_at(F.lit(["a.parquet", "../up", "_hidden", ""]), F.expr("int(pair_id) + 1"))
+    store.append(_batches(spark, 0, 1).withColumn("output_file", odd_names), "run")
+    store.keep_only(store.pairs().where("output_file != 'b.parquet'"))
+    export_store(store, str(out))
+    entries = {path.name for path in out.iterdir()}
+    assert entries == {"a.parquet", "%2E.%2Fup", "%5Fhidden", "%", "notes.txt", "_history"}
+    assert pq.read_table(out / "a.parquet", columns=["row_no", "teacher_model"]).to_pylist() == [
+        {"row_no": 1, "teacher_model": None},
+        {"row_no": 2, "teacher_model": "big"},
+    ]
+    assert read_export(spark, str(out)).count() == 5
+    with pytest.raises(SettingsError, match="own folder"):
+        export_store(store, str(tmp_path / "store"))
+
+
 def test_a_filter_on_the_output_file_prunes_the_scan(spark, tmp_path):
     store = PairStore(spark, str(tmp_path))
     store.append(_batches(spark, 0, 1), "run")

@@ -1,23 +1,25 @@
 """Streams fed in shuffled, overlapping deliveries, and stopped at the worst moment, end with the batch result."""
 
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from pairmill.errors import SettingsError
 from pairmill.operators.requests import expand
 from pairmill.operators.seeds import seeds_of
-from pairmill.plans.generation import GenerationJob
 from pairmill.queries import streams_sql
-from pairmill.settings import Experiment
+from pairmill.queries.inputs import PLAIN, replaying_job
 from pairmill.sources.store import PairStore
 from pairmill.sources.tables import EMBEDDING_DIMENSIONS, SCHEMAS, read_table, table_path
 from pairmill.streaming.curation import BatchCuration, ContinuousGeneration, CuratedPairs, RequestQueue, SemanticGate
 from pairmill.streaming.jobs import UpsertJob, arriving
 from pairmill.streaming.monitors import BatchStates, HourlyFunnel, SeedLedger, TrainingProgress
-from pairmill.teachers.batched import FunctionTeacher, asking
+from pairmill.teachers.stand_in import crashing
 from tests import by_hand
-from tests.support import bag, prose, run_sql, spark_settings, table_rows, tuples
+from tests.support import bag, run_sql, spark_settings, table_rows, tuples
 
 
 class _Feed:
@@ -43,6 +45,11 @@ class _Feed:
         for record in (f"{trigger_no}", f".{trigger_no}.crc"):
             (self._records / record).unlink()
 
+    def lose_checkpoint(self):
+        """The next start is a new stream, whose first trigger holds the old files and the new ones."""
+        self._records.parent.rename(self._inbox.with_name("lost-checkpoint"))
+        self._stream = arriving(self._stream.sparkSession, str(self._inbox), self._stream.schema.toDDL())
+
 
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
@@ -93,6 +100,8 @@ def test_the_queue_takes_each_line_once_and_remembers_the_store_as_it_first_was(
     )
     feed.deliver(RequestQueue(spark, feed.path, stored), 0, 1)
     feed.forget_trigger(1)
+    feed.deliver(RequestQueue(spark, feed.path, stored))
+    feed.lose_checkpoint()
     queue = feed.deliver(RequestQueue(spark, feed.path, stored.limit(0)), 2)
     pending = seeds_of(read_table(spark, awkward_tables, "seed_lines")).join(
         stored.selectExpr("source_seed as seed"), "seed", "left_anti"
@@ -100,16 +109,32 @@ def test_the_queue_takes_each_line_once_and_remembers_the_store_as_it_first_was(
     assert tuples(queue) == tuples(expand(pending), *queue.columns)
 
 
-def test_continuous_generation_answers_each_seed_in_one_trigger_only(spark, awkward_tables, tmp_path):
-    feed, answer = _Feed(spark, awkward_tables, "seed_lines", tmp_path), prose("made-up")
-    teacher = FunctionTeacher(lambda instructions, system_prompt: [f"{text} {answer}" for text in instructions])
-    job = GenerationJob(PairStore(spark, feed.path), asking(lambda model: teacher))
-    settings = Experiment(samples_per_seed=1, min_instruction_tokens=0)
-    feed.deliver(ContinuousGeneration(settings, job), 0)
-    feed.forget_trigger(0)
-    feed.deliver(ContinuousGeneration(settings, job), 1, 2)
-    all_seeds = seeds_of(read_table(spark, awkward_tables, "seed_lines")).select("seed").distinct()
-    assert tuples(job.store.pairs().select("source_seed", "append_no").distinct(), "source_seed") == tuples(all_seeds)
+def test_continuous_generation_stores_the_same_pairs_in_many_triggers_as_in_one(spark, awkward_tables, tmp_path):
+    feed = _Feed(spark, awkward_tables, "seed_lines", tmp_path)
+    store = PairStore(spark, feed.path, read_table(spark, awkward_tables, "stored_pairs").drop("output_file"))
+    job = replace(replaying_job(spark, awkward_tables), store=store, commits_per_run=2)
+    with pytest.raises(StreamingQueryException, match="RehearsedCrash"):
+        feed.deliver(ContinuousGeneration(PLAIN, replace(job, answerer=crashing(job.answerer, after=1))), 0)
+    feed.deliver(ContinuousGeneration(PLAIN, job), 1)
+    feed.lose_checkpoint()
+    result = feed.deliver(ContinuousGeneration(PLAIN, replace(job, commits_per_run=1)), 2)
+    assert bag(result.collect()) == bag(run_sql(awkward_tables, streams_sql.STREAM_GENERATE_DATASET)[1])
+
+
+def test_a_stream_without_its_checkpoint_stores_old_and_new_batches_once(spark, awkward_tables, tmp_path):
+    feed = _Feed(spark, awkward_tables, "teacher_batches", tmp_path)
+    feed.deliver(BatchCuration(spark, feed.path), 0)
+    feed.lose_checkpoint()
+    result = feed.deliver(BatchCuration(spark, feed.path), 1, 2)
+    assert bag(result.collect()) == bag(run_sql(awkward_tables, streams_sql.STREAM_CURATE_BATCHES)[1])
+
+
+def test_a_counting_stream_without_its_checkpoint_refuses_to_start(spark, awkward_tables, tmp_path):
+    feed = _Feed(spark, awkward_tables, "raw_pairs", tmp_path)
+    feed.deliver(HourlyFunnel(spark, feed.path), 0)
+    feed.lose_checkpoint()
+    with pytest.raises(SettingsError, match="checkpoint .* is gone"):
+        feed.deliver(HourlyFunnel(spark, feed.path), 1)
 
 
 def test_admissions_are_never_revoked_and_no_two_kept_vectors_are_similar(spark, awkward_tables, tmp_path):
