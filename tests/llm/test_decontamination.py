@@ -25,7 +25,7 @@ def test_the_index_locates_every_occurrence(alphabet, length):
     phrases = [text[i : i + dice.randint(1, 9)] for i in range(0, length, 5)]
     phrases += [dice.choices(range(alphabet + 3), k=dice.randint(1, 4)) for _ in range(60)]
     found = FmIndex(np.array(text, int), 4).locate(Ragged.from_list(pa.array(phrases)))
-    expected = [(n, i) for n, phrase in enumerate(phrases) for i in range(length) if text[i : i + len(phrase)] == phrase]
+    expected = [(n, i) for n, words in enumerate(phrases) for i in range(length) if text[i : i + len(words)] == words]
     assert sorted(zip(*found)) == expected
 
 

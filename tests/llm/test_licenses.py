@@ -23,8 +23,10 @@ def test_layout_and_spelling_do_not_matter_but_wording_does(spark):
         (f"Copyright (c) 2019 Ada Example\nCopyright © 2021 Example Ltd\n\n{mit}", "MIT"),
         (f"MIT LICENCE\n\n{mit.upper()}".replace("\n", "\r\n"), "MIT"),
         (textwrap.indent(f"(C) 2020 Example\n{textwrap.fill(mit, 30)}", " * "), "MIT"),
-        (mit.replace(" ", "\n").replace("sublicense", "sub-licence").replace('"', "“").replace("and/or", "&/or"), "MIT"),
-        (f"Copyright 1999 Example\nAll rights reserved.\n\n{bsd.replace('1.', '*').replace('2.', '(b)')}", "BSD-3-Clause"),
+        (mit.replace(" ", "\n"), "MIT"),
+        (mit.replace("sublicense", "sub-licence").replace('"', "“").replace("and/or", "&/or"), "MIT"),
+        (f"Copyright 1999 Example\nAll rights reserved.\n\n{bsd}", "BSD-3-Clause"),
+        (bsd.replace("1.", "*").replace("2.", "(b)"), "BSD-3-Clause"),
         (body_of("BSD-2-Clause"), "BSD-2-Clause"),
         (mit.replace("without restriction", "with restriction"), None),
         (f"{mit}\nThe Software shall be used for Good.", None),
