@@ -12,7 +12,8 @@ points that have fallen, until none is left. The result is that of the sequentia
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections import ChainMap
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
@@ -37,8 +38,14 @@ STAYS, FALLS, WAITS, UNSURE = "stays", "falls", "waits", "unsure"
 _MOST_WIDENING = 16
 _POINT = ["scope", "id"]
 _DUPLICATES_SCHEMA = "scope string, id long, duplicate_of long"
-_OUTCOME_SCHEMA = "scope string, id long, state string, duplicate_of long"
-_OUTCOME_TYPE = pa.struct({"scope": pa.string(), "id": pa.int64(), "state": pa.string(), "duplicate_of": pa.int64()})
+# A waiting point also names the point of another range that it hangs on, and its own state in either case.
+_FORK = ("blocker", "if_stays", "if_falls")
+_OUTCOME_SCHEMA = """
+    scope string, id long, state string, duplicate_of long, blocker long, if_stays string, if_falls string"""
+_OUTCOME_TYPE = pa.struct(
+    {"scope": pa.string(), "id": pa.int64(), "state": pa.string(), "duplicate_of": pa.int64()}
+    | {"blocker": pa.int64(), "if_stays": pa.string(), "if_falls": pa.string()}
+)
 
 
 def near_duplicates(points: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -108,28 +115,57 @@ def _settle(links: DataFrame, links_per_task: int) -> tuple[DataFrame, int]:
 
     Each task walks through a range of ids in order, so a chain of any length within a range takes one
     sweep. The first range is always decided in full, which bounds the sweeps by the number of ranges.
-    If a sweep leaves most links open, chains run across ranges, and the next sweep takes wider ones.
+    If a sweep leaves most links open, chains run across ranges. The points on the borders are then decided
+    by pointer jumping, which cuts a thin chain into short pieces. The ranges widen too, so that each
+    further sweep leaves only a fraction of those pieces open.
     """
     links, count = counted_checkpoint(links)
-    settled, unsure, widening = [], 0, 1
+    settled, unsure, widening, staying = [], 0, 1, None
     while True:
         ranges = max(math.ceil(count / (links_per_task * widening)), 1)
-        swept = _in_ranges(links, ranges).mapInArrow(_sweep, _OUTCOME_SCHEMA)
-        outcomes, states = measured_checkpoint(swept, **counts_of("state", (WAITS, UNSURE)))
+        swept = _in_ranges(links, ranges, staying).mapInArrow(_sweep, _OUTCOME_SCHEMA)
+        forks, states = measured_checkpoint(swept, **counts_of("state", (WAITS, UNSURE)))
+        outcomes = forks.drop(*_FORK)
         settled.append(outcomes.where(F.col("state") != WAITS))
         unsure += states[UNSURE]
         if not states[WAITS]:
             return reduce(DataFrame.unionByName, settled), unsure
-        links = scratch_table(_open_links(links, outcomes), "open-links")
+        links, staying = scratch_table(_open_links(links, outcomes), "open-links"), None
         before, count = count, links.count()
         if 2 * count > before:
-            widening = min(4 * widening, _MOST_WIDENING)
+            widening, borders = min(4 * widening, _MOST_WIDENING), _border_states(forks, ranges)
+            staying, fallen = (borders.where(F.col("state") == state).select(*_POINT) for state in (STAYS, FALLS))
+            fallen = fallen.selectExpr("scope", "id as partner", "false as gap")
+            links = lookup_join(links, fallen, ["scope", "partner", "gap"], "left_anti", spread_by=["id"])
 
 
-def _in_ranges(links: DataFrame, ranges: int) -> DataFrame:
+def _border_states(forks: DataFrame, ranges: int) -> DataFrame:
+    """The ``state`` of the points that other ranges wait for. Each step doubles the ranges that a fork spans."""
+    blockers = forks.where("blocker is not null").selectExpr("scope", "blocker as id").distinct()
+    borders = checkpoint(forks.drop("duplicate_of").join(blockers, _POINT))
+
+    def given(blocker_state: str) -> str:
+        return f"case {blocker_state} when '{STAYS}' then if_stays when '{FALLS}' then if_falls else '{WAITS}' end"
+
+    for _ in range(ranges.bit_length()):
+        ahead = borders.selectExpr("scope", "id as blocker", f"struct(state, {', '.join(_FORK)}) as ahead")
+        jumped = lookup_join(borders, ahead, ["scope", "blocker"], "left", spread_by=["id"]).selectExpr(
+            *_POINT,
+            f"if(state = '{WAITS}', {given('ahead.state')}, state) as state",
+            "ahead.blocker",
+            *(f"{given(f'ahead.{case}')} as {case}" for case in _FORK[1:]),
+        )
+        borders = checkpoint(jumped)
+    return borders
+
+
+def _in_ranges(links: DataFrame, ranges: int, staying: DataFrame | None) -> DataFrame:
     """The links sorted into id ranges. ``undecided`` marks partners whose fate may hang on another range."""
     if ranges > 1:
-        undecided = links.selectExpr("scope", "id as partner", "true as undecided").distinct()
+        undecided = links.select(*_POINT).distinct()
+        if staying is not None:
+            undecided = undecided.join(staying, _POINT, "left_anti")
+        undecided = undecided.selectExpr("scope", "id as partner", "true as undecided")
         marked = lookup_join(links, undecided, ["scope", "partner"], "left", spread_by=["id"])
     else:
         marked = links.withColumn("undecided", F.lit(False))
@@ -158,16 +194,31 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_struct_array(pa.array(outcomes, _OUTCOME_TYPE))
 
 
-def _walk(links: Iterable[tuple]) -> Iterator[tuple[str, int, str, int | None]]:
-    """Decide points in id order: each goes by its first partner that has not fallen."""
+def _by_first_partner(links: Sequence[tuple], states: Mapping[int, str]) -> tuple[str, int | None]:
+    """A point's state, which its first partner that has not fallen decides, and that partner."""
+    for _, _, partner, gap, undecided in links:
+        partner_state = UNSURE if gap else states.get(partner, WAITS)
+        if partner_state == STAYS or (partner_state == WAITS and not undecided):
+            return FALLS, partner
+        if partner_state != FALLS:
+            return partner_state, partner
+    return STAYS, None
+
+
+def _walk(links: Iterable[tuple]) -> Iterator[tuple]:
+    """Decide points in id order. One that has to wait is decided for both fates of its blocker."""
     for scope, scope_links in groupby(links, key=itemgetter(0)):
         states: dict[int, str] = {}
-        for point, own_links in groupby(scope_links, key=itemgetter(1)):
-            state, original = STAYS, None
-            for _, _, partner, gap, undecided in own_links:
-                partner_state = UNSURE if gap else states.get(partner, WAITS if undecided else STAYS)
-                if partner_state != FALLS:
-                    state, original = (FALLS, partner) if partner_state == STAYS else (partner_state, None)
-                    break
-            states[point] = state
-            yield scope, point, state, original
+        blockers: dict[int, int] = {}
+        supposed: dict[int, list[dict[int, str]]] = {}
+        for point, group in groupby(scope_links, key=itemgetter(1)):
+            own_links = list(group)
+            state, partner = _by_first_partner(own_links, states)
+            states[point], fork = state, (None, None, None)
+            if state == WAITS:
+                blocker = blockers[point] = blockers.get(partner, partner)
+                cases = supposed.setdefault(blocker, [{blocker: STAYS}, {blocker: FALLS}])
+                for case in cases:
+                    case[point] = _by_first_partner(own_links, ChainMap(case, states))[0]
+                fork = (blocker, *(case[point] for case in cases))
+            yield scope, point, state, partner if state == FALLS else None, *fork

@@ -1,6 +1,8 @@
 """Similarity search and selection against brute force, with limits so low that every splitting path is taken."""
 
+import random
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pairmill.functions.vectors import to_lists, unit_rows
 from pairmill.session import few_rows
-from pairmill.similarity import tiles
-from pairmill.similarity.grid import Grid, Search
+from pairmill.similarity import selection, tiles
+from pairmill.similarity.grid import LINKS_SCHEMA, Grid, Search
 from pairmill.similarity.points import as_points
 from pairmill.similarity.routing import COMPLETE, Extent, HashRouting, PivotRouting
 from pairmill.similarity.search import first_matches, first_matches_in_place, similar_links
@@ -121,6 +123,27 @@ def test_a_sweep_equals_separate_runs(spark, search):
     assert tuples(threshold_sweep(_points(spark, vectors.values(), 0.85), cutoffs, search)) == expected
 
 
+@pytest.mark.parametrize("length, most_sweeps", [(1600, 3), (6400, 4)])
+def test_a_chain_four_times_as_long_takes_one_more_sweep(spark, monkeypatch, length, most_sweeps):
+    sweeps = Mock(wraps=selection._in_ranges)
+    monkeypatch.setattr(selection, "_in_ranges", sweeps)
+    links = spark.range(1, length).selectExpr("'' as scope", "id", "id - 1 as partner", "false as gap")
+    outcomes, unsure = selection._settle(links, links_per_task=50)
+    assert tuples(outcomes.where("state = 'falls'"), "id", "duplicate_of") == [(n, n - 1) for n in range(1, length, 2)]
+    assert sweeps.call_count <= most_sweeps and not unsure
+
+
+def test_a_tangle_across_many_ranges_is_decided_by_the_sequential_rule(spark):
+    dice, expected = random.Random(0), {}
+    links = sorted({(no, no - dice.choice([1, 1, 1, 2, 5])) for no in range(5, 900) for _ in range(2)})
+    for point, partner in links:
+        if partner not in expected:
+            expected.setdefault(point, partner)
+    rows = few_rows(spark, [("", *link, False) for link in links], LINKS_SCHEMA)
+    outcomes, _ = selection._settle(rows, links_per_task=12)
+    assert dict(tuples(outcomes.where("state = 'falls'"), "id", "duplicate_of")) == expected
+
+
 def test_visiting_the_known_points_in_place_finds_the_same_matches(spark):
     points = _points(spark, _mixture())
     newcomers, known = points.where("id % 4 = 0"), points.where("id % 4 != 0").repartition(3)
