@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.llm.arrays import Ragged, changes, run_offsets, sort_order
-from pairmill.llm.documents import whole_text
+from pairmill.llm.documents import one_per_id, whole_text
 
 BLOCK_BYTES = 4 << 20
 # What a row costs besides its text, so that a block of empty texts is bounded too.
@@ -39,9 +39,8 @@ class Block:
 
     @classmethod
     def of(cls, rows: pa.Table) -> Block:
-        """Of rows that share an id, the one with the greatest text stands for the document."""
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "descending")])
-        rows = rows.filter(changes(rows["doc_id"].to_numpy()))
+        """The same block in whatever order the shuffle delivers its rows."""
+        rows = rows.sort_by("doc_id")
         return cls(rows["doc_id"].to_numpy(), Ragged.from_binary(rows["text"]))
 
 
@@ -92,7 +91,10 @@ def with_corpus_counts(
     Rows without ``doc_id`` are left out, and rows that share one are a single document.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
+    by_id = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"), F.count("*").alias("rows"))
+    size, repeats = by_id.selectExpr(f"zeroifnull(sum(size + {_ROW_BYTES}L))", "any(rows > 1)").first()
+    if repeats:
+        texts = one_per_id(texts)
     blocks = max(math.ceil(size / block_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
     buckets = math.ceil(blocks / 2)
 
