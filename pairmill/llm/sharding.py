@@ -1,10 +1,11 @@
 """Cut records into shards of nearly equal bytes, by splitters drawn from a size-weighted sample of their keys.
 
-Ranges of keys are measured exactly, and those that are overfull are sampled and cut again. A range is overfull
-if it is too large for one task, or if the border between two shards falls inside it and it is too coarse for
-the balance that was asked for. A shard is then a run of ranges, so no task ever sorts a whole shard.
+Ranges of keys are measured exactly. One is overfull if the border between two shards falls inside it and it is too
+coarse for the balance that was asked for; it is then sampled and cut again. A shard is a run of ranges. Samples
+and splitters grow with the number of shards, not with the data, and no task ever sorts a whole shard.
 
-Keys are hashed, which shuffles the records. Every row is a record, also a repeated one or one without an id.
+Keys are hashed, which shuffles the records. Every row is a record, also one without an id or a text. Repeats
+of one row have one key, and so all lie in the same shard.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairmill.errors import SettingsError
-from pairmill.llm.arrays import Ragged, changes, offsets_of, run_offsets
+from pairmill.llm.arrays import Ragged, changes, offsets_of
 from pairmill.llm.documents import unused_name
 from pairmill.llm.staging import staged, step_settings
 from pairmill.session import task_count
@@ -29,8 +30,8 @@ from pairmill.sources.files import verbatim
 RECORD_OVERHEAD = 8
 _KEY = np.dtype("S16")
 _SAMPLES_PER_RANGE = 16
-_FEWEST_PARTS = 32
-_RANGES_PER_TASK = 8
+_PARTS_PER_BORDER = 32
+_BLOCKS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -39,20 +40,18 @@ class Balance:
 
     shards: int = 24
     tolerance: float = 0.005
-    range_bytes: int = 128 << 20
 
     def __post_init__(self) -> None:
-        if self.shards < 1 or self.range_bytes < 1 or self.tolerance < 0:
-            raise SettingsError("Sharding needs a positive number of shards and of bytes per range, and a tolerance.")
+        if self.shards < 1 or self.tolerance < 0:
+            raise SettingsError("Sharding needs at least one shard, and a tolerance that is not negative.")
 
 
 @dataclass(frozen=True)
 class _Ranges:
-    """The ranges of keys that hold records, in order: their first and last keys, rows and bytes."""
+    """The ranges of keys that hold records, in order: their first and last keys, and their bytes."""
 
     first: np.ndarray
     last: np.ndarray
-    rows: np.ndarray
     sizes: np.ndarray
 
     def shards(self, balance: Balance) -> np.ndarray:
@@ -60,15 +59,13 @@ class _Ranges:
         offsets = offsets_of(self.sizes)
         return ((offsets[:-1] + self.sizes / 2) * balance.shards / max(offsets[-1], 1)).astype(np.int32)
 
-    def parts(self, balance: Balance, tasks: int) -> np.ndarray:
+    def parts(self, balance: Balance) -> np.ndarray:
         """Into how many parts each range is to be cut; 0 unless it is overfull and has more than one key."""
         offsets = offsets_of(self.sizes)
         share = max(offsets[-1], 1) / balance.shards
-        limit = min(balance.range_bytes, max(offsets[-1], 1) / tasks)
         borders = np.ceil(offsets[1:] / share).clip(max=balance.shards) - np.floor(offsets[:-1] / share) - 1
-        overfull = (self.sizes > limit) | (borders > 0) & (self.sizes > balance.tolerance * share)
-        parts = np.maximum(_RANGES_PER_TASK * self.sizes / limit, _FEWEST_PARTS * borders.clip(min=1))
-        return np.where(overfull & (self.first != self.last), np.ceil(parts), 0)
+        divisible = (self.sizes > balance.tolerance * share) & (self.first != self.last)
+        return _PARTS_PER_BORDER * borders * divisible
 
 
 def record_size() -> Column:
@@ -80,44 +77,41 @@ def _keys(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return Ragged.from_binary(column, _KEY).values
 
 
-def _lookup(spark: SparkSession, key: Column, splitters: np.ndarray, schema: str, **facts: np.ndarray) -> Column:
-    """The ``facts`` of the range in which ``key`` lies, by binary search; range ``i`` starts at ``splitters[i]``."""
-    shared = spark.sparkContext.broadcast((splitters, facts))
+def _lookup(spark: SparkSession, key: Column, splitters: np.ndarray, values: np.ndarray, returns: str) -> Column:
+    """The value of the range in which ``key`` lies, by binary search; range ``i`` starts at ``splitters[i]``."""
+    shared = spark.sparkContext.broadcast((splitters, values))
 
     def search(keys: pa.Array) -> pa.Array:
-        starts, columns = shared.value
-        found = np.searchsorted(starts, _keys(keys), "right") - 1
-        return pa.StructArray.from_arrays([column[found] for column in columns.values()], list(columns))
+        starts, of_range = shared.value
+        return pa.array(of_range[np.searchsorted(starts, _keys(keys), "right") - 1])
 
-    return F.arrow_udf(search, schema).asNondeterministic()(key)
+    return F.arrow_udf(search, returns).asNondeterministic()(key)
 
 
 def _measure(records: DataFrame, splitters: np.ndarray) -> _Ranges:
-    number = _lookup(records.sparkSession, F.col("key"), splitters, "number long", number=np.arange(len(splitters)))
-    facts = F.min("key"), F.max("key"), F.count("*"), F.sum("size")
-    table = records.withColumn("range", number["number"]).groupBy("range").agg(*facts).toArrow().sort_by("range")
-    return _Ranges(_keys(table[1]), _keys(table[2]), table[3].to_numpy(), table[4].to_numpy())
+    number = _lookup(records.sparkSession, F.col("key"), splitters, np.arange(len(splitters)), "long")
+    measured = records.withColumn("range", number).groupBy("range").agg(F.min("key"), F.max("key"), F.sum("size"))
+    _, first, last, sizes = measured.toArrow().sort_by("range").columns
+    return _Ranges(_keys(first), _keys(last), sizes.to_numpy())
 
 
 def _quantile_keys(records: DataFrame, ranges: _Ranges, parts: np.ndarray, seed: int) -> np.ndarray:
     """Draw a key about once per ``step`` bytes of each overfull range, and keep those that cut it evenly."""
     steps = np.where(parts > 0, ranges.sizes / (parts.clip(min=1) * _SAMPLES_PER_RANGE), math.inf)
-    step = _lookup(records.sparkSession, F.col("key"), ranges.first, "step double", step=steps)["step"]
+    step = _lookup(records.sparkSession, F.col("key"), ranges.first, steps, "double")
     uniform = F.xxhash64("key", F.lit(seed)) / 2.0**64 + 0.5
-    # Copies of one row share their draw, so they are weighed together.
-    weighed = records.withColumn("step", step).where(F.col("step") < math.inf)
-    drawn = weighed.where(uniform * F.col("step") < F.col("size")).groupBy("key", "step").agg(F.sum("size"))
-    sample = drawn.toArrow().sort_by("key")
+    drawn = records.withColumn("step", step).where(uniform * F.col("step") < F.col("size"))
+    sample = drawn.groupBy("key", "step").agg(F.sum("size")).toArrow().sort_by("key")
     weights = np.maximum(sample[2].to_numpy() / sample["step"].to_numpy(), 1)
-    # A record that outweighs a part is cut off on both sides.
+    # A key belongs to the part in which its middle lies, so one that outweighs a part is cut off on both sides.
     opens = changes((np.cumsum(weights) - weights / 2) // _SAMPLES_PER_RANGE)
     return _keys(sample["key"])[opens]
 
 
 def _balanced_ranges(records: DataFrame, balance: Balance) -> _Ranges:
-    ranges, tasks = _measure(records, np.zeros(1, _KEY)), task_count(records.sparkSession)
+    ranges = _measure(records, np.zeros(1, _KEY))
     for seed in count():
-        parts = ranges.parts(balance, tasks)
+        parts = ranges.parts(balance)
         if not parts.any():
             return ranges
         # Cutting off an overfull range's last key makes progress certain, whatever the sample holds.
@@ -128,22 +122,27 @@ def _balanced_ranges(records: DataFrame, balance: Balance) -> _Ranges:
 def assign_shards(docs: DataFrame, balance: Balance = Balance(), together: Sequence[str] = ("text",)) -> DataFrame:
     """Add each record's ``size``, its ``shard`` and its ``slot`` there, from 0; such columns are replaced.
 
-    Records that agree in the columns ``together`` lie side by side, and are parted only where a shard ends.
-    With fewer records than shards some shards stay empty. The splitters, a few per ``range_bytes`` of data,
-    are all that is collected and broadcast.
+    Records that agree in the columns ``together`` share a shard, unless a shard ends among them. Within a shard
+    the order is pseudo-random. With fewer records than shards some shards stay empty.
     """
-    halves = F.xxhash64(*together), F.xxhash64("doc_id")
+    spark, halves = docs.sparkSession, (F.xxhash64(*together), F.xxhash64("doc_id"))
     key = F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
-    ranges = _balanced_ranges(staged(docs.select(key.alias("key"), record_size().alias("size")), "shard-keys"), balance)
-    shards = ranges.shards(balance)
-    rows_before = Ragged(offsets_of(ranges.rows)[:-1], run_offsets(changes(shards)))
-    first_slots = rows_before.values - rows_before.spread(rows_before.values[rows_before.offsets[:-1]])
-
-    name = unused_name(docs, "range")
-    found = _lookup(docs.sparkSession, key, ranges.first, "shard int, slot long", shard=shards, slot=first_slots)
-    slot = F.col(name)["slot"] + F.row_number().over(Window.partitionBy(name).orderBy(*halves)) - 1
-    placed = docs.withColumn(name, found)
-    return placed.withColumns({"size": record_size(), "shard": F.col(name)["shard"], "slot": slot}).drop(name)
+    records = staged(docs.select(key.alias("key"), record_size().alias("size")), "shard-keys")
+    ranges = _balanced_ranges(records, balance)
+    blocks = math.ceil(_BLOCKS_PER_TASK * task_count(spark) / balance.shards)
+
+    def block_of(its_key: Column) -> Column:
+        shard = _lookup(spark, its_key, ranges.first, ranges.shards(balance), "int")
+        return F.struct(shard.alias("shard"), F.pmod(F.xxhash64(its_key), F.lit(blocks)).alias("number"))
+
+    # Slots are counted within blocks that fit a task; the rows before each block are known from the keys alone.
+    block, before = unused_name(docs, "block"), unused_name(docs, "before")
+    counts = records.select(block_of(F.col("key")).alias(block)).groupBy(block).count()
+    so_far = F.sum("count").over(Window.partitionBy(F.col(block)["shard"]).orderBy(block))
+    offsets = counts.select(block, (so_far - F.col("count")).alias(before))
+    placed = docs.withColumn(block, block_of(key)).join(offsets, block)
+    slot = F.col(before) + F.row_number().over(Window.partitionBy(block).orderBy(*halves[::-1])) - 1
+    return placed.withColumns({"size": record_size(), "shard": F.col(block)["shard"], "slot": slot}).drop(block, before)
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:

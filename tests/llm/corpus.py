@@ -14,7 +14,7 @@ SYLLABLES = {
     "ru": "ст но то на ен ов ни ра во ко пр ый".split(),
 }
 # Names that the operators use for columns of their own.
-CLASHING = "size shard slot range key place block spans label draw score start length ids row contamination".split()
+CLASHING = "size shard slot range key place block before spans label draw start length ids row contamination".split()
 
 
 def sentence(dice, words, language="en"):

@@ -16,7 +16,7 @@ def shard_sizes(rows):
     return {shard: sum(row.size for row in members) for shard, members in shards.items()}
 
 
-@pytest.mark.parametrize("balance", [Balance(), Balance(5, tolerance=0.02, range_bytes=20_000)])
+@pytest.mark.parametrize("balance", [Balance(), Balance(5, tolerance=0)])
 def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark, balance):
     dice = random.Random(16)
     texts = [sentence(dice, dice.choice([2, 10, 60])) for _ in range(4000)] + [sentence(dice, 30)] * 2000
