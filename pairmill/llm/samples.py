@@ -50,8 +50,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: SampleLimit, bala
     chosen, room = [], limit.text_bytes
     for draw, size in early.orderBy("turn", "draw").limit(limit.rows).select("draw", "size").collect():
         if size <= room:
-            chosen.append(f"{draw}L")
+            chosen.append(draw)
             room -= size
-    wanted = candidates.where(f"draw IN ({','.join(chosen) or 'NULL'})").select("draw", "label")
+    draws = docs.sparkSession.range(1).select(F.explode(F.from_json(F.lit(str(chosen)), "array<long>")).alias("draw"))
+    wanted = early.join(F.broadcast(draws), "draw").select("draw", "label")
     sample = docs.select(_draw(), whole_text().alias("text")).join(F.broadcast(wanted), "draw")
     return sample.distinct().select("draw", "label", "text")
