@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.llm.arrays import Ragged, changes, map_texts, offsets_of, ranges
-from pairmill.llm.documents import unused_name, with_text
+from pairmill.llm.documents import unused_name
 from pairmill.llm.fm_index import FmIndex
-from pairmill.llm.spans import SPANS, merge_arrays, merged, text_outside, total_length
+from pairmill.llm.spans import SPANS, cut_out, merge_arrays, merged, total_length
 from pairmill.llm.staging import staged
 from pairmill.llm.words import byte_class, find_words, ngram_hashes
 
@@ -38,8 +38,9 @@ _HITS = f"n_words long, word_spans {SPANS}, byte_spans {SPANS}, items array<stri
 class ContaminationRule:
     """A document is contaminated if ``percent`` or more of its words lie in phrases of ``window`` words.
 
-    ``shard_bytes`` of documents go into one index. A benchmark larger than ``benchmark_bytes`` is split into
-    parts of about that size, which are broadcast one after the other.
+    A benchmark larger than ``benchmark_bytes`` is split into parts of about that size, which are broadcast one
+    after the other. An index covers ``shard_bytes`` of documents, or as much as a part has if that is more, so
+    that searching it never costs much more than building it.
     """
 
     window: int = 13
@@ -101,8 +102,8 @@ def _search_shard(column: pa.Array, benchmark: dict) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _hits(shared: Broadcast, rule: ContaminationRule) -> Column:
-    return map_texts(F.col("text"), lambda texts: _search_shard(texts, shared.value), _HITS, rule.shard_bytes)
+def _hits(shared: Broadcast, shard_bytes: int) -> Column:
+    return map_texts(F.col("text"), lambda texts: _search_shard(texts, shared.value), _HITS, shard_bytes)
 
 
 def _verdict(hits: Column, rule: ContaminationRule) -> Column:
@@ -132,6 +133,7 @@ def with_contamination(
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna().distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 1
     parts = math.ceil(size / rule.benchmark_bytes)
+    shard_bytes = max(rule.shard_bytes, size // parts)
 
     def broadcast(part: int) -> Broadcast:
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
@@ -139,14 +141,14 @@ def with_contamination(
 
     def hits_of(part: int) -> DataFrame:
         shared = broadcast(part)
-        found = docs.select(row_key.alias("row"), _hits(shared, rule).alias("hits")).where("size(hits.items) > 0")
-        found = staged(found.distinct(), "benchmark-hits")
+        found = docs.select(row_key.alias("row"), _hits(shared, shard_bytes).alias("hits"))
+        found = staged(found.where("size(hits.items) > 0").distinct(), "benchmark-hits")
         shared.destroy()
         return found
 
     row_key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     docs = docs.drop(name)
-    judged = docs.withColumn(name, F.array(_hits(broadcast(0), rule)))
+    judged = docs.withColumn(name, F.array(_hits(broadcast(0), shard_bytes)))
     if parts > 1:
         key, more = unused_name(judged, "row"), unused_name(judged, "more")
         others = reduce(DataFrame.union, map(hits_of, range(1, parts))).groupBy("row").agg(F.collect_list("hits"))
@@ -166,5 +168,4 @@ def drop_contaminated(
 def remove_passages(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
     """All rows, with every passage of the benchmark cut out of their texts."""
     name = unused_name(docs, "contamination")
-    found = with_contamination(docs, benchmark, name, rule)
-    return with_text(found, text_outside(F.col("text"), F.col(name)["byte_spans"])).drop(name)
+    return cut_out(with_contamination(docs, benchmark, name, rule), F.col(name)["byte_spans"]).drop(name)

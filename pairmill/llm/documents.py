@@ -40,9 +40,3 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     by_text = Window.partitionBy("doc_id").orderBy(F.desc("text"))
     ranked = docs.where(F.col("doc_id").isNotNull()).withColumn(place, F.row_number().over(by_text))
     return ranked.where(F.col(place) == 1).drop(place)
-
-
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace the texts, keeping ``n_chars`` true if there is such a column."""
-    docs = docs.withColumn("text", text)
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairmill.llm.arrays import Ragged, changes, ranges
-from pairmill.llm.documents import one_per_id, unused_name, with_text
+from pairmill.llm.documents import one_per_id, unused_name
 from pairmill.llm.fragments import RepeatSearch, corpus_fragments
-from pairmill.llm.spans import merge_arrays, merged, no_spans, text_outside
+from pairmill.llm.spans import cut_out, merge_arrays, merged, no_spans
 from pairmill.llm.staging import staged
 from pairmill.llm.suffix_array import EnhancedSuffixArray, Repeats, build_suffix_array, maximal_repeats
 
@@ -139,6 +139,6 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     Every other text stays as it is, null or empty ones included, and so do rows without ``doc_id``.
     """
     spans = unused_name(docs, "spans")
-    cleaned = with_text(with_repeated_spans(docs, spans, search), text_outside(F.col("text"), F.col(spans)))
+    cleaned = cut_out(with_repeated_spans(docs, spans, search), F.col(spans))
     kept = cleaned.where((F.size(spans) == 0) | F.col("text").rlike(r"\S")).drop(spans)
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)

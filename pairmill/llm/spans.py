@@ -1,9 +1,9 @@
-"""Column expressions on arrays of half-open ``(start, end)`` spans."""
+"""Arrays of half-open ``(start, end)`` spans: merging them, and cutting them out of texts."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -30,16 +30,23 @@ def bytes_outside(text: Column, spans: Column) -> Column:
     return F.transform(F.array(text.cast("binary")), stretches)[0]
 
 
-def text_outside(text: Column, spans: Column) -> Column:
-    """The text without its byte ``spans``. A character that a span cuts through goes as a whole."""
+def cut_out(docs: DataFrame, spans: Column) -> DataFrame:
+    """Remove the byte ``spans`` from each ``text``; a character that a span cuts through goes as a whole.
+
+    An ``n_chars`` column is kept true. Rows without spans stay exactly as they are.
+    """
 
     def whole_characters(stretch: Column) -> Column:
         as_text = stretch.cast("string")
         mended = F.btrim(F.make_valid_utf8(as_text), F.lit("\N{REPLACEMENT CHARACTER}"))
         return F.when(F.is_valid_utf8(as_text), as_text).otherwise(mended)
 
-    rest = F.array_join(F.transform(bytes_outside(text, spans), whole_characters), "")
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    rest = F.array_join(F.transform(bytes_outside(F.col("text"), spans), whole_characters), "")
+    docs = docs.withColumn("text", F.when(F.size(spans) > 0, rest).otherwise(F.col("text")))
+    if "n_chars" not in docs.columns:
+        return docs
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
 
 
 def merged(spans: Column) -> Column:
