@@ -21,7 +21,9 @@ from pairmill.llm.arrays import GOLDEN, Ragged, chain, changes, mix, offsets_of,
 from pairmill.llm.census import BLOCK_BYTES, Block, Count, with_corpus_counts
 from pairmill.llm.staging import staged
 from pairmill.llm.words import octets
-from pairmill.operators.skew import lookup_join
+from pairmill.operators.skew import Lookup
+
+IDENTITY = ["family", "fragment"]
 
 # One gram in 16 is counted over the corpus.
 _SAMPLED_BELOW = np.uint64(1 << 60)
@@ -142,12 +144,25 @@ def _split_by_band(fragments: DataFrame, width: int, search: RepeatSearch) -> Da
     return _identified(parts, F.xxhash64(F.lit(width), "band", core)).drop("band")
 
 
-def corpus_fragments(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """``family, fragment, content, lead, copies, places, shift`` for all windows that might occur twice.
+@dataclass(frozen=True)
+class Fragments:
+    """All windows of a corpus that might occur twice. A fragment is known by its ``family`` and ``fragment`` hashes.
+
+    ``places`` tells the ``doc_id`` and ``start`` of each occurrence of a fragment. ``to_sort`` has each different
+    fragment once, with its ``content``, ``lead`` and number of ``copies``, but in place of one of a crowded family
+    it has the parts. ``parts`` tells of each the ``origin``, and the ``shift`` from that fragment's start.
+    """
+
+    places: DataFrame
+    to_sort: DataFrame
+    parts: DataFrame
+
+
+def corpus_fragments(docs: DataFrame, search: RepeatSearch) -> Fragments:
+    """Cut the corpus so that no family has more than ``family_limit`` different fragments to sort.
 
-    A row's content stands ``shift`` bytes after each of its ``places``, and several rows can have the same
-    content. No family has more than ``family_limit`` different fragments: one around a very common passage is
-    split until that holds, at worst into single windows, whose families have one content each.
+    A family around a very common passage is split until that holds, at worst into single windows, whose families
+    have one content each. A fragment is split once, however many places it has.
     """
     cut = with_corpus_counts(
         docs,
@@ -157,15 +172,24 @@ def corpus_fragments(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         search.block_bytes,
     )
     anchor = F.substring("content", F.col("lead") + 1, search.gram_bytes)
-    fragments, settled = staged(_identified(cut, F.xxhash64(anchor)).withColumn("shift", F.lit(0)), "fragments"), []
+    whole = staged(_identified(cut, F.xxhash64(anchor)), "fragments")
+
+    def different(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.groupBy(*IDENTITY, "lead", "content", *columns).agg(F.sum("copies").alias("copies"))
+
+    level = whole.drop("places").withColumns({"origin": F.struct(*IDENTITY), "shift": F.lit(0)})
+    settled, parts = [], level.limit(0)
     for width in _BANDS:
-        sizes = fragments.groupBy("family").agg(F.count_distinct("fragment").alias("size"))
+        sizes = level.groupBy("family").agg(F.count_distinct("fragment").alias("size"))
         crowded = staged(sizes.where(F.col("size") > search.family_limit).select("family"), "crowded-families")
         if crowded.isEmpty():
             break
-        calm, rest = (
-            lookup_join(fragments, crowded, ["family"], how, spread_by=["places"]) for how in ("left_anti", "left_semi")
-        )
-        settled.append(calm)
-        fragments = staged(_split_by_band(rest, width, search), "fragments")
-    return reduce(DataFrame.unionByName, settled, fragments)
+        lookup = Lookup(crowded)
+        calm, rest = (lookup.join(level, ["family"], how, spread_by=["origin"]) for how in ("left_anti", "left_semi"))
+        level = staged(_split_by_band(different(rest, "origin", "shift"), width, search), "parts")
+        settled, parts = [*settled, calm], parts.unionByName(level)
+    return Fragments(
+        whole.select(*IDENTITY, F.inline("places")),
+        different(reduce(DataFrame.unionByName, settled, level)),
+        parts.select(*IDENTITY, "origin", "shift"),
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pairmill.llm.arrays import Ragged, changes, ranges
 from pairmill.llm.documents import one_per_id, unused_name
-from pairmill.llm.fragments import RepeatSearch, corpus_fragments
+from pairmill.llm.fragments import IDENTITY, Fragments, RepeatSearch, corpus_fragments
 from pairmill.llm.spans import cut_out, merge_arrays, merged, no_spans
 from pairmill.llm.staging import staged
 from pairmill.llm.suffix_array import EnhancedSuffixArray, Repeats, build_suffix_array, maximal_repeats
@@ -43,8 +43,8 @@ def _whole_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from held
 
 
-def _scan(docs: DataFrame, search: RepeatSearch, report: Report, more_columns: str = "") -> DataFrame:
-    """What ``report`` says about the fragments' repeats, at every place of each: ``doc_id, start, length, ...``."""
+def _scan(fragments: Fragments, search: RepeatSearch, report: Report, more_columns: str = "") -> DataFrame:
+    """What ``report`` says about the repeats of the fragments to sort: ``family, fragment, offset, length, ...``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_families(batches):
@@ -53,15 +53,27 @@ def _scan(docs: DataFrame, search: RepeatSearch, report: Report, more_columns: s
             array = build_suffix_array(contents, rows["lead"].to_numpy(), families, search.min_bytes)
             repeats = maximal_repeats(array, contents.lengths, rows["copies"].to_numpy() > 1, search.min_bytes)
             for fragments, columns in report(array, repeats):
-                yield pa.record_batch({name: rows[name].take(fragments) for name in ("family", "fragment")} | columns)
+                yield pa.record_batch({name: rows[name].take(fragments) for name in IDENTITY} | columns)
 
-    fragments = corpus_fragments(docs, search)
-    different = fragments.groupBy("family", "fragment", "lead", "content").agg(F.sum("copies").alias("copies"))
-    by_family = different.repartition("family").sortWithinPartitions("family")
+    by_family = fragments.to_sort.repartition("family").sortWithinPartitions("family")
     found = by_family.mapInArrow(scan, f"family long, fragment long, offset long, length long{more_columns}")
-    places = fragments.select("family", "fragment", "shift", F.inline("places"))
-    placed = places.join(staged(found, "repeats"), ["family", "fragment"])
-    return placed.withColumn("start", F.col("start") + F.col("shift") + F.col("offset"))
+    return staged(found, "repeats")
+
+
+def _in_origins(found: DataFrame, fragments: Fragments) -> DataFrame:
+    """What was found in parts, as findings in the fragments that they were cut from."""
+    origin = {name: F.col("origin")[name] for name in IDENTITY} | {"offset": F.col("offset") + F.col("shift")}
+    return fragments.parts.join(found, IDENTITY).withColumns(origin).select(*found.columns)
+
+
+def _in_documents(found: DataFrame, fragments: Fragments) -> DataFrame:
+    """What was found in fragments, at every place of each: ``doc_id, start, length, ...``."""
+    return fragments.places.join(found, IDENTITY).withColumn("start", F.col("start") + F.col("offset"))
+
+
+def _merged_by(rows: DataFrame, start: str, *keys: str) -> DataFrame:
+    span = F.struct(F.col(start).alias("start"), (F.col(start) + F.col("length")).alias("end"))
+    return rows.groupBy(*keys).agg(F.collect_list(span).alias("spans")).withColumn("spans", merged(F.col("spans")))
 
 
 def _coverage(array: EnhancedSuffixArray, repeats: Repeats) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
@@ -93,9 +105,10 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     passage or a whole copied document is one group. A repeat that encloses a more frequent one can come as the
     parts on either side of it. Together the groups cover exactly the bytes of :func:`repeated_spans`.
     """
-    piece = ["family", "repeat"]
-    occurrences = _scan(docs, search, _occurrences, ", repeat long").select(*piece, "length", "doc_id", "start")
-    occurrences = staged(occurrences, "occurrences")
+    fragments, piece = corpus_fragments(docs, search), ["found_in", "repeat"]
+    found = _scan(fragments, search, _occurrences, ", repeat long").withColumn("found_in", F.col("family"))
+    occurrences = _in_documents(found.union(_in_origins(found, fragments)), fragments)
+    occurrences = staged(occurrences.select(*piece, "length", "doc_id", "start"), "occurrences")
     origins = occurrences.groupBy(*piece).agg(F.min(F.struct("doc_id", "start"))["start"].alias("origin"))
     relative = occurrences.join(staged(origins, "origins"), piece).withColumn("start", F.expr("start - origin"))
     # Pieces of one repeat have the same places, once these are measured from the first.
@@ -122,9 +135,11 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
 
 def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """``doc_id, spans`` for the documents that hold a repeat: the maximal runs of bytes that repeats cover."""
-    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    covered = _scan(docs, search, _coverage).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
-    return staged(covered.withColumn("spans", merged(F.col("spans"))), "repeated-spans")
+    fragments = corpus_fragments(docs, search)
+    found = _scan(fragments, search, _coverage)
+    rejoined = _merged_by(_in_origins(found, fragments), "offset", *IDENTITY).select(*IDENTITY, F.inline("spans"))
+    covered = _in_documents(found.union(rejoined.selectExpr(*IDENTITY, "start", "end - start")), fragments)
+    return staged(_merged_by(covered, "start", "doc_id"), "repeated-spans")
 
 
 def with_repeated_spans(docs: DataFrame, name: str, search: RepeatSearch = RepeatSearch()) -> DataFrame:
