@@ -7,6 +7,7 @@ ratio of the two classes, and a linear model with hinge loss is fitted on the re
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -153,26 +154,39 @@ class QualityModel:
         return map_texts(text, probabilities, "double", _SLICE_BYTES)
 
 
+def _fit(examples: list[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
+    # Dealing each class out in turn leaves every fold its share of the rarer one.
+    folds, margins = np.empty(len(good), int), np.zeros(len(good))
+    folds[np.argsort(good, kind="stable")] = np.arange(len(good)) % _CALIBRATION_FOLDS
+    for fold in set(folds.tolist()):
+        inside, outside = ([examples[i] for i in np.flatnonzero(part)] for part in (folds != fold, folds == fold))
+        unseen = Ragged(np.concatenate(outside), offsets_of([len(features) for features in outside]))
+        margins[folds == fold] = _margins(unseen, *_fit_linear(inside, good[folds != fold], cost))
+    return QualityModel(*_fit_linear(examples, good, cost), *_platt_scaling(margins, good).tolist())
+
+
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, limit: SampleLimit = SAMPLE, cost: float = 4.0
 ) -> QualityModel:
     """Learn from a sample of the ``docs`` with ``labels (doc_id, label)``, where 1 is good and anything else bad.
 
+    The n-grams of the bounded sample meet in one task, and only the model comes back.
     Without labels every text scores 0.5; with labels of one kind only, every text scores as that kind.
     """
-    features = map_texts(F.col("text"), lambda texts: ngram_indicators(texts).to_binary(), "binary", _SLICE_BYTES)
-    sample = labelled_sample(docs, labels, limit).select("draw", F.col("label") == 1, features)
-    rows = sorted(sample.collect())
-    examples, good = [np.frombuffer(row[2], np.int32) for row in rows], np.array([row[1] for row in rows], bool)
 
-    # Dealing each class out in turn leaves every fold its share of the rarer one.
-    folds, margins = np.empty(len(rows), int), np.zeros(len(rows))
-    folds[np.argsort(good, kind="stable")] = np.arange(len(rows)) % _CALIBRATION_FOLDS
-    for fold in set(folds.tolist()):
-        inside, outside = ([examples[i] for i in np.flatnonzero(part)] for part in (folds != fold, folds == fold))
-        unseen = Ragged(np.concatenate(outside), offsets_of([len(features) for features in outside]))
-        margins[folds == fold] = _margins(unseen, *_fit_linear(inside, good[folds != fold], cost))
-    return QualityModel(*_fit_linear(examples, good, cost), *_platt_scaling(margins, good).tolist())
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            rows = pa.Table.from_batches(received).sort_by("draw")
+            model = _fit(list(Ragged.from_binary(rows["features"], np.int32)), rows["good"].to_numpy(), cost)
+            vectors = np.concatenate([model.ratios, model.weights]).tobytes()
+            yield pa.record_batch({"vectors": [vectors], "numbers": [[model.bias, model.slope, model.intercept]]})
+
+    features = map_texts(F.col("text"), lambda texts: ngram_indicators(texts).to_binary(), "binary", _SLICE_BYTES)
+    sample = labelled_sample(docs, labels, limit).withColumns({"good": F.col("label") == 1, "features": features})
+    fitted = sample.drop("text").repartition(1).mapInArrow(fit, "vectors binary, numbers array<double>").collect()
+    if not fitted:
+        return _fit([], np.empty(0, bool), cost)
+    return QualityModel(*np.frombuffer(fitted[0].vectors, np.float32).reshape(2, -1), *fitted[0].numbers)
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
