@@ -1,9 +1,9 @@
 """Output folders that change all at once, or not at all.
 
-Every write goes to a fresh subfolder, ``commit=<number>-<add|new>[-<label>]``, and counts once Spark
-has put its ``_SUCCESS`` marker there. An ``add`` commit extends the data and a ``new`` commit stands
-in for all earlier ones. Nothing is renamed, overwritten or deleted, so a crash cannot damage what was
-there, also on object stores. A folder has one writer at a time.
+Every write goes to a fresh subfolder, ``commit=<number>-<kind>[-<label>]``, and counts once Spark has
+put its ``_SUCCESS`` marker there. An ``add`` commit extends the data, a ``new`` commit stands in for all
+earlier ones, and a ``since<n>`` commit for those from number n on. Nothing is renamed, overwritten or
+deleted, so a crash cannot damage what was there, also on object stores. A folder has one writer at a time.
 
 A commit can carry *attachments*: further tables that are written into its subfolder first, and so
 become visible at the very moment at which it does.
@@ -23,19 +23,24 @@ from pairmill.errors import SettingsError
 from pairmill.session import no_rows
 from pairmill.sources.files import names_descending, verbatim
 
-_COMMIT_NAME = re.compile(r"commit=(\d+)-(add|new)(?:-([\w.-]+))?", re.ASCII)
+_COMMIT_NAME = re.compile(r"commit=(\d+)-(add|new|since\d+)(?:-([\w.-]+))?", re.ASCII)
 _FINISHED, _ATTACHED = "_SUCCESS", "_attached"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One write: its subfolder, its place in the order, whether it replaces all before it, and its label."""
+    """One write: its subfolder, its place in the order, the first commit that it stands for, and its label."""
 
     path: str
     number: int
-    replaces: bool
+    since: int
     label: str
 
+    @property
+    def replaces(self) -> bool:
+        """Whether it stands in for all earlier commits."""
+        return self.since == 0
+
 
 class CommitFolder:
     """The commits below one path."""
@@ -48,20 +53,22 @@ class CommitFolder:
         """The commits that were started, finished or not, newest first."""
         names = names_descending(self.spark, self.path, pattern, holding)
         for name in filter(None, map(_COMMIT_NAME.fullmatch, names)):
-            yield Commit(f"{self.path}/{name[0]}", int(name[1]), name[2] == "new", name[3] or "")
+            since = {"add": name[1], "new": 0}.get(name[2], name[2].removeprefix("since"))
+            yield Commit(f"{self.path}/{name[0]}", int(name[1]), int(since), name[3] or "")
 
     def current(self) -> list[Commit]:
         """The finished commits that make up the data now, oldest first."""
         visible: list[Commit] = []
         for commit in self._begun(holding=_FINISHED):
-            visible.append(commit)
-            if commit.replaces:
+            if not visible or commit.number < visible[-1].since:
+                visible.append(commit)
+            if visible[-1].replaces:
                 break
         return visible[::-1]
 
-    def attachment(self, name: str, schema: str) -> DataFrame:
-        """The rows that the current commits carry under ``name``."""
-        carrying = set(self._begun(holding=f"{_ATTACHED}/{name}"))
+    def attachment(self, name: str, schema: str, since: int = 0) -> DataFrame:
+        """The rows that the current commits, from number ``since`` on, carry under ``name``."""
+        carrying = {commit for commit in self._begun(holding=f"{_ATTACHED}/{name}") if commit.number >= since}
         paths = [verbatim(f"{commit.path}/{_ATTACHED}/{name}") for commit in self.current() if commit in carrying]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
@@ -80,10 +87,11 @@ class CommitFolder:
         return next((commit.number for commit in self._begun()), 0) + 1
 
     def commit(
-        self, writer: DataFrameWriter, label: str = "", *, replaces: bool = False, **attachments: DataFrame
+        self, writer: DataFrameWriter, label: str = "", *, since: int | None = None, **attachments: DataFrame
     ) -> str:
-        """Run a prepared write into the next subfolder, and return that subfolder."""
-        name = f"commit={self.next_number():010d}-{'new' if replaces else 'add'}" + (label and f"-{label}")
+        """Run a prepared write into the next subfolder, and return that. It replaces the commits from ``since`` on."""
+        kind = {None: "add", 0: "new"}.get(since, f"since{since}")
+        name = f"commit={self.next_number():010d}-{kind}" + (label and f"-{label}")
         if not _COMMIT_NAME.fullmatch(name):
             raise SettingsError(f"The label {label!r} may only hold letters, digits, '_', '.' and '-'.")
         path = f"{self.path}/{name}"
@@ -124,16 +132,16 @@ class ParquetTable:
 
     def append(self, rows: DataFrame, label: str = "", **attachments: DataFrame) -> int:
         """Add ``rows`` and return their number. If ``label`` was committed before, nothing is added."""
-        return 0 if label and self.folder.find(label) else self._write(rows, label, attachments, replaces=False)
+        return 0 if label and self.folder.find(label) else self._write(rows, label, attachments, since=None)
 
-    def replace(self, rows: DataFrame, **attachments: DataFrame) -> int:
-        """Make ``rows``, which may derive from this table, its whole content, and return their number."""
-        return self._write(rows, "", attachments, replaces=True)
+    def replace(self, rows: DataFrame, since: int = 0, **attachments: DataFrame) -> int:
+        """Put ``rows``, which may derive from this table, in place of all commits from ``since`` on; count them."""
+        return self._write(rows, "", attachments, since=since)
 
-    def _write(self, rows: DataFrame, label: str, attachments: Mapping[str, DataFrame], *, replaces: bool) -> int:
+    def _write(self, rows: DataFrame, label: str, attachments: Mapping[str, DataFrame], *, since: int | None) -> int:
         rows, written = self.conform(rows), Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
-        self.folder.commit(writer.partitionBy(*self._partition_by), label, replaces=replaces, **attachments)
+        self.folder.commit(writer.partitionBy(*self._partition_by), label, since=since, **attachments)
         return written.get["rows"]
 
 

@@ -37,7 +37,7 @@ class FixedPaths:
         ``name_of`` turns the name of a partition, ``column=value``, into that of the entry. The partitions
         in ``always`` are published even if they have no rows.
         """
-        spark, version = self._spark, self._history.commit(writer, replaces=True)
+        spark, version = self._spark, self._history.commit(writer, since=0)
         partitions = {*names_descending(spark, version, "*=*"), *always}
         new = {f"{self.folder}/{name_of(partition)}": f"{version}/{partition}" for partition in partitions}
         old = set(self.paths())

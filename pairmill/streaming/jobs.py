@@ -10,6 +10,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,8 +130,9 @@ class StreamJob(ABC):
 class UpsertJob(StreamJob):
     """A stream that upserts into a table with the unique key ``keys``.
 
-    A trigger writes one row per key that it changes, and readers merge the versions of a key. Every
-    ``compact_after`` commits the table is rewritten merged, which keeps reading cheap.
+    A trigger writes one row per key that it changes, and readers merge the versions of a key. Beyond
+    ``compact_after`` commits the recent ones are merged into one, which keeps reading cheap. A commit that
+    covers more triggers than all later ones is left alone, so a row is rewritten only logarithmically often.
     """
 
     output_mode = "update"
@@ -150,9 +152,12 @@ class UpsertJob(StreamJob):
 
     def write(self, changes: DataFrame, label: str, **attachments: DataFrame) -> None:
         self._table.append(changes, label, **attachments)
-        if len(self.folder.current()) > self.compact_after:
-            kept = {name: self.folder.attachment(name, rows.schema.toDDL()) for name, rows in attachments.items()}
-            self._table.replace(self.merge(self._table.read()), **kept)
+        commits = self.folder.current()
+        recent = list(dropwhile(lambda old: old.number - old.since > commits[-1].number - old.number, commits))
+        if len(commits) > self.compact_after and len(recent) > 1:
+            since, folder = recent[0].since, self.folder
+            kept = {name: folder.attachment(name, rows.schema.toDDL(), since) for name, rows in attachments.items()}
+            self._table.replace(self.merge(self._table.read(recent)), since, **kept)
 
     def read(self) -> DataFrame:
         commits = self.folder.current()

@@ -12,6 +12,7 @@ from pairmill.operators.requests import expand
 from pairmill.operators.seeds import seeds_of
 from pairmill.queries import streams_sql
 from pairmill.queries.inputs import PLAIN, replaying_job
+from pairmill.session import few_rows
 from pairmill.sources.store import PairStore
 from pairmill.sources.tables import EMBEDDING_DIMENSIONS, SCHEMAS, read_table, table_path
 from pairmill.streaming.curation import BatchCuration, ContinuousGeneration, CuratedPairs, RequestQueue, SemanticGate
@@ -80,6 +81,15 @@ def test_order_repeats_restarts_and_compaction_do_not_change_the_result(
     assert bag(result.collect()) == bag(run_sql(awkward_tables, sql)[1])
 
 
+def test_compaction_merges_recent_commits_and_leaves_a_larger_old_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertJob, "compact_after", 3)
+    job = TrainingProgress(spark, str(tmp_path))
+    for no in range(7):
+        job.write(few_rows(spark, [(no % 5, "loss", no, no, 0.5)], job.schema), f"load-{no}")
+    assert [(commit.since, commit.number) for commit in job.folder.current()] == [(1, 5), (6, 9)]
+    assert tuples(job.read(), "run_id", "points") == [(0, 5), (1, 6), (2, 2), (3, 3), (4, 4)]
+
+
 def test_a_running_stream_picks_up_files_that_arrive_later(spark, awkward_tables, tmp_path):
     inbox = tmp_path / "in,box"
     inbox.mkdir()
