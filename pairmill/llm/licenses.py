@@ -43,13 +43,14 @@ EQUIVALENT_SPELLINGS = {
 # licence itself that merely begins with "copyright notice" or "(c) You must" is none.
 _COPYRIGHT_LINE = r"(?:portions )?(?:copyright:?\h*(?:\(c\)|©|\d{4}|[<\[{])|\(c\)\h*(?:\d{4}|copyright)|©).*"
 _RESERVATION = r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved\.?\h*$)?"
+_OTHER_LINE_END = r"\r\n?|[\x85\u2028\u2029]"
 _BULLET = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\h)"
-_IGNORED = rf"(?m)^[^\p{{L}}\p{{N}}\n(©]*+(?:{_COPYRIGHT_LINE}{_RESERVATION}|{_BULLET})"
+_IGNORED = rf"(?md)^[^\p{{L}}\p{{N}}\n(©]*+(?:{_COPYRIGHT_LINE}{_RESERVATION}|{_BULLET})"
 
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form: just the letters and digits that matter. Empty ones are left out."""
-    text = F.regexp_replace(F.replace(F.lower(text), F.lit("\r\n"), F.lit("\n")), _IGNORED, "")
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), _OTHER_LINE_END, "\n"), _IGNORED, "")
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(standard))
     return F.array_remove(F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", ""), "\n"), "")

@@ -8,10 +8,13 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pairmill.llm import queries, queries_sql
+from pairmill.llm.jaccard import near_duplicate_groups
+from pairmill.llm.repeats import repeated_spans
 from pairmill.llm.staging import staged
 from pairmill.sources.tables import table_path
 from tests.llm import by_hand
@@ -125,6 +128,17 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, usual
     assert tokens == {key: len(ids_of(text)) + 1 for key, text in clean.items()}
 
 
+def test_tasks_that_fail_and_run_again_change_nothing(spark, texts):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    docs = frame(spark, list(texts.items())).select("doc_id", "text").coalesce(2)
+    for operator in (near_duplicate_groups, repeated_spans):
+        assert tuples(operator(docs.mapInArrow(dying_once, docs.schema))) == tuples(operator(docs))
+
+
 @pytest.mark.parametrize("job", [corpus_pipeline.run, queries.rule_verdicts, queries.languages])
 def test_empty_tables_give_no_rows(spark, usual_tables, tmp_path, job):
     for name in ("documents", "labels", "benchmark"):

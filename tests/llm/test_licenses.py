@@ -27,7 +27,7 @@ def test_layout_and_spelling_do_not_matter_but_wording_does(spark):
         (mit.replace("sublicense", "sub-licence").replace('"', "“").replace("and/or", "&/or"), "MIT"),
         (f"Copyright 1999 Example\nAll rights reserved.\n\n{bsd}", "BSD-3-Clause"),
         (bsd.replace("1.", "*").replace("2.", "(b)"), "BSD-3-Clause"),
-        (body_of("BSD-2-Clause"), "BSD-2-Clause"),
+        ("\r" * 200_000 + "© Example\r" + body_of("BSD-2-Clause"), "BSD-2-Clause"),
         (mit.replace("without restriction", "with restriction"), None),
         (f"{mit}\nThe Software shall be used for Good.", None),
         (f"Copyright holders may revoke this at any time.\n{mit}", None),
