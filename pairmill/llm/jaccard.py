@@ -27,6 +27,7 @@ from pairmill.llm.components import LINKS_PER_TASK, connected_components
 from pairmill.llm.documents import one_per_id
 from pairmill.llm.staging import staged
 from pairmill.llm.words import find_words, ngram_hashes
+from pairmill.operators.skew import Lookup
 
 _SUFFIX_DEPTH = 2
 # A token is a shingle's hash with its frequency class in the leading bits, so that tokens sort rarest first.
@@ -99,7 +100,10 @@ def hamming_bound(x: np.ndarray, y: np.ndarray, depth: int = _SUFFIX_DEPTH) -> i
 
 
 class PrefixJoin:
-    """The join between the representatives of the different sets, the lowest ``doc_id`` of each."""
+    """The join between the representatives of the different sets, the lowest ``doc_id`` of each.
+
+    ``members (doc_id, size, class_id)`` names the representative of every document that might link.
+    """
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
         self.similarity = similarity
@@ -167,6 +171,24 @@ class PrefixJoin:
         matches = visitors.alias("x").join(tiled.alias("y"), ["token", "tile"])
         return self._pairs(matches.where(once & self._promising()))
 
+    def _with_sets(self, pairs: DataFrame) -> DataFrame:
+        """Fetch both sets of every pair. A set that is in many pairs is copied to one lane per tile of them."""
+        degrees = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
+        needed = F.ceil(F.col("count") / self.similarity.postings_per_tile).alias("lanes")
+        busy = Lookup(staged(degrees.select("id", needed).where("lanes > 1"), "busy-sets"))
+        lanes = F.coalesce("lanes", F.lit(1))
+        sets = busy.join(self.representatives, ["id"], "left", spread_by=["id"])
+        sets = sets.select("id", F.explode(F.sequence(F.lit(0), lanes - 1)), "size", "tokens")
+        for end, other in ("ab", "ba"):
+            pairs = (
+                busy.join(pairs.withColumn("id", F.col(end)), ["id"], "left", spread_by=[other])
+                .withColumn(f"{end}_lane", F.pmod(F.xxhash64(other), lanes))
+                .drop("id", "lanes")
+            )
+        for end in "ab":
+            pairs = pairs.join(sets.toDF(end, f"{end}_lane", f"{end}_size", f"{end}_tokens"), [end, f"{end}_lane"])
+        return pairs
+
     def verified(self, candidates: DataFrame) -> DataFrame:
         """``a, b, overlap, union`` for every candidate; the two numbers are null unless the pair links."""
         similarity = self.similarity
@@ -186,10 +208,8 @@ class PrefixJoin:
                 overlaps = pa.array(map(overlap_of, *sets, *numbers), pa.int64())
                 yield batch.select(["a", "b", "a_size", "b_size"]).append_column("overlap", overlaps)
 
-        sets = self.representatives.select("id", "size", "tokens")
-        for end in "ab":
-            candidates = candidates.join(sets.toDF(end, f"{end}_size", f"{end}_tokens"), end)
-        verdicts = candidates.mapInArrow(verify, "a long, b long, a_size long, b_size long, overlap long")
+        with_sets = self._with_sets(staged(candidates, "candidates"))
+        verdicts = with_sets.mapInArrow(verify, "a long, b long, a_size long, b_size long, overlap long")
         return staged(verdicts.selectExpr("a", "b", "overlap", "a_size + b_size - overlap AS `union`"), "verdicts")
 
     def loners(self) -> DataFrame:
