@@ -140,5 +140,7 @@ class Encoder:
             state["tokenizer"] = self._kind(state["definition"])
         for rows in text_slices(batch["text"], _SLICE_BYTES):
             ids = state["tokenizer"].encode(batch["text"][rows])
+            # The word tables of a slice are far larger than its ids; Arrow would otherwise hold on to that memory.
+            pa.default_memory_pool().release_unused()
             ended = np.insert(ids.values, ids.offsets[1:], self._end_id)
             yield batch[rows], Ragged(ended, ids.offsets + np.arange(len(ids.offsets)))
