@@ -13,7 +13,7 @@ from pairmill.operators.skew import lookup_join
 from pairmill.session import few_rows, measured_checkpoint
 from pairmill.settings import DEFAULTS
 from pairmill.sources.commits import Commit, ParquetTable
-from pairmill.sources.files import exists, names_descending, verbatim
+from pairmill.sources.files import exists, full_uri, names_descending, verbatim
 
 PAIR_COLUMNS = ("instruction", "output", "source_seed", "teacher_model")
 _SCHEMA = """
@@ -25,10 +25,10 @@ _LOG_SCHEMA = "append_no long, run_id string, experiment_id long, batch_id long,
 
 
 def _plain_pairs(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A plain Parquet file or folder of pairs, ordered by its ``stored_id`` or else part by part and row by row."""
+    """A plain Parquet file or folder of pairs, ordered by a unique ``stored_id`` or else by part and row."""
     pairs = spark.read.parquet(verbatim(f"{folder}/{name}")).drop("part")
     if "stored_id" not in pairs.columns:
-        part = F.substring_index("_metadata.file_path", "/", -2)
+        part = F.replace("_metadata.file_path", F.lit(full_uri(spark, folder)))
         pairs = pairs.withColumns({"part": part, "stored_id": F.col("_metadata.row_index")})
     return pairs.withColumn("output_file", F.lit(name))
 

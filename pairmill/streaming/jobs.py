@@ -79,6 +79,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = CommitFolder(spark, path)
+        self._only_stream: str | None = None
 
     @abstractmethod
     def changes(self, arrivals: DataFrame) -> DataFrame:
@@ -122,7 +123,10 @@ class StreamJob(ABC):
             # Stopped between the commit and the stream's own record of it: only the state is still to be saved.
             changes.write.format("noop").mode("append").save()
             return
-        if (handled := self.handled(stream)) is not None:
+        handled = None if stream == self._only_stream else self.handled(stream)
+        if handled is None:
+            self._only_stream = stream
+        else:
             changes = checkpoint(changes).join(handled.select(self.identity), self.identity, "left_anti")
         self.write(changes, label)
 

@@ -204,6 +204,13 @@ def test_experiments_that_cannot_run_are_reported_and_the_others_get_their_own_p
     assert "3 does not run: bad_examples" in caplog.text and "4 does not run: bad_config" in caplog.text
 
 
+def test_repeating_a_second_time_is_not_taken_for_continuing_the_first(spark, tmp_path):
+    job = GenerationJob(PairStore(spark, str(tmp_path)), _echo())
+    for count in (2, 3):
+        generate_until_done(PLAIN, _seeds(spark, count), lambda run_no: job)
+    assert tuples(job.store.pairs(), "source_seed") == tuples(_seeds(spark, 3), "seed")
+
+
 def test_repeating_without_resume_is_refused(spark):
     with pytest.raises(SettingsError, match="resume"):
         generate_until_done(replace(PLAIN, resume=False), _seeds(spark, 1), _never)
