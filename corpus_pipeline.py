@@ -17,15 +17,15 @@ from pairmill.llm.documents import read_corpus_table
 from pairmill.llm.jaccard import drop_near_duplicates
 from pairmill.llm.packing import cut_pieces, pack
 from pairmill.llm.quality_classifier import fit_quality_model, keep_good_documents
-from pairmill.llm.queries import quality_labels, read_documents
+from pairmill.llm.queries import fitness_labels, read_documents
 from pairmill.llm.repeats import remove_repeats
 from pairmill.llm.staging import staged
 from pairmill.llm.tokens import tokenizer_file
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the labelled ones, rejects."""
-    return keep_good_documents(docs, fit_quality_model(docs, quality_labels(spark, sf_dir)))
+    """Drop the documents that a classifier rejects. It learns to reject those labelled as poor or as toxic."""
+    return keep_good_documents(docs, fit_quality_model(docs, fitness_labels(spark, sf_dir)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ FOLDS = 5
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id, quality) or ``benchmark`` (item_id, text)."""
+    """``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality, toxic) or ``benchmark`` (item_id, text)."""
     return spark.read.parquet(verbatim(table_path(folder, name)))
 
 

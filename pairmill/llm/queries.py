@@ -41,6 +41,12 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "labels").where(~held_out()).selectExpr("doc_id", "quality AS label")
 
 
+def fitness_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`quality_labels`, but a document marked toxic is bad however well it is written."""
+    labels = read_corpus_table(spark, folder, "labels").where(~held_out())
+    return labels.selectExpr("doc_id", "if(toxic = 1, 0, quality) AS label")
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Which licence each document is as a whole, and which licences its lines give notice of."""
     return scan_licenses(read_documents(spark, folder), built_in_catalog(spark))

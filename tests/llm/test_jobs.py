@@ -3,9 +3,11 @@
 import hashlib
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -32,6 +34,11 @@ def quality(usual_tables):
     return {row["doc_id"]: row["quality"] for row in corpus_table(usual_tables, "labels")}
 
 
+@pytest.fixture(scope="module")
+def toxic(usual_tables):
+    return {row["doc_id"] for row in corpus_table(usual_tables, "labels") if row["toxic"]}
+
+
 def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4"))
 
@@ -103,7 +110,7 @@ def test_nothing_is_learnt_from_documents_held_out(spark, usual_tables, tmp_path
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in predicted]) > 0.97
 
 
-def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, usual_tables, quality, ids_of):
+def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, usual_tables, quality, toxic, ids_of):
     odd = frame(spark, [*enumerate(odd_texts(), -50), (-49, ""), (None, None)])
     docs = queries.read_documents(spark, usual_tables).unionByName(odd, allowMissingColumns=True)
     tables = [docs]
@@ -113,7 +120,7 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, usual
     identified = (table.where("doc_id IS NOT NULL").select("doc_id", "text") for table in tables[1:-1])
     good, unique, cut, clean = (dict(table.collect()) for table in identified)
 
-    assert np.mean([(key in good) == label for key, label in quality.items()]) > 0.98
+    assert np.mean([(key in good) == (label == 1 and key not in toxic) for key, label in quality.items()]) > 0.98
     sets = {key: by_hand.shingles(text) for key, text in good.items()}
     assert set(unique) == set(by_hand.components(sets, by_hand.links(sets)).values()) != set(good)
     spans = by_hand.repeated_spans(unique, 200)
@@ -128,6 +135,22 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, usual
     assert tokens == {key: len(ids_of(text)) + 1 for key, text in clean.items()}
 
 
+def test_a_toxic_mark_outweighs_quality_and_a_missing_one_does_not(spark, tmp_path):
+    ids = [key for key in range(20) if not is_held_out(key)][:6]
+    marks = {"doc_id": ids, "quality": [1, 1, 1, 0, None, None], "toxic": [0, 1, None, 0, 1, 0]}
+    pq.write_table(pa.table(marks), table_path(str(tmp_path), "labels"))
+    assert tuples(queries.fitness_labels(spark, str(tmp_path))) == list(zip(ids, [1, 0, 1, 0, 0, None]))
+
+
+def test_the_first_stage_drops_unseen_toxic_documents_and_keeps_clean_ones(spark, usual_tables):
+    folder = str(Path(usual_tables).with_name("sf0.1"))
+    good = corpus_pipeline.keep_good(spark, queries.read_documents(spark, folder), folder)
+    kept = {row.doc_id for row in good.select("doc_id").collect()}
+    unseen = [row for row in corpus_table(folder, "labels") if is_held_out(row["doc_id"]) and row["quality"]]
+    assert np.mean([row["doc_id"] not in kept for row in unseen if row["toxic"]]) > 0.85
+    assert np.mean([row["doc_id"] in kept for row in unseen if not row["toxic"]]) > 0.99
+
+
 def test_tasks_that_fail_and_run_again_change_nothing(spark, texts):
     def dying_once(batches):
         yield from batches
