@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairmill.llm.lanes import Lanes
 from pairmill.llm.staging import staged
 
 LINKS_PER_TASK = 500_000
@@ -34,26 +35,29 @@ def _labels(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
         return staged(links.coalesce(1).mapInArrow(_solve, "node long, label long"), "labels")
     neighbours = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
     draws = (F.struct(F.xxhash64(end, F.lit(depth)).alias("draw"), F.col(end).alias("hub")) for end in "ab")
-    hubs = staged(neighbours.groupBy("node").agg(F.min(F.least(*draws))["hub"].alias("hub")), "hubs")
-    contracted = (
-        links.join(hubs.toDF("a", "hub_a"), "a")
-        .join(hubs.toDF("b", "hub_b"), "b")
-        .where("hub_a != hub_b")
-        .select(F.least("hub_a", "hub_b").alias("a"), F.greatest("hub_a", "hub_b").alias("b"))
-        .distinct()
-    )
+    hubs = neighbours.groupBy("node").agg(F.min(F.least(*draws))["hub"].alias("hub"), F.count("*").alias("count"))
+    hubs = staged(hubs, "hubs")
+    by_node = Lanes(hubs.select("node", "count"), links_per_task)
+    links = links.withColumn("link", F.xxhash64("a", "b"))
+    for end, other in ("ab", "ba"):
+        moved = by_node.join(links.withColumnRenamed(end, "node"), hubs.drop("count"), spread_by=["link"])
+        links = moved.select(F.col("hub").alias(end), other, "link")
+    contracted = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     inner = _labels(staged(contracted, "contracted"), links_per_task, depth + 1).toDF("hub", "label")
-    return staged(hubs.join(inner, "hub", "left").select("node", F.coalesce("label", "hub").alias("label")), "labels")
+    labelled = Lanes(hubs.groupBy("hub").count(), links_per_task).join(hubs, inner, "left", spread_by=["node"])
+    return staged(labelled.select("node", F.coalesce("label", "hub").alias("label")), "labels")
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node, component`` for every end of the ``links (a, b)``; a component is named after its smallest node.
 
     In each pass every node joins the neighbour with the lowest random draw, which removes a constant share of
-    the nodes whatever the shape of the graph. A hub's links are aggregated before the shuffle and split in
+    the nodes whatever the shape of the graph. A hub's links are aggregated before the shuffle and salted in
     joins. What is left once there are at most ``links_per_task`` links is finished in one task.
     ``links`` is read several times, so it should be a table.
     """
     labels = _labels(links.select("a", "b"), links_per_task, 0)
-    names = staged(labels.groupBy("label").agg(F.min("node").alias("component")), "component-names")
-    return labels.join(names, "label").select("node", "component")
+    names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("count"))
+    names = staged(names, "component-names")
+    lanes = Lanes(names.select("label", "count"), links_per_task)
+    return lanes.join(labels, names.drop("count"), spread_by=["node"]).select("node", "component")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pairmill.errors import SettingsError
 from pairmill.llm.arrays import GOLDEN, Ragged, chain, changes, mix, offsets_of, run_offsets, sort_order
 from pairmill.llm.census import BLOCK_BYTES, Block, Count, with_corpus_counts
+from pairmill.llm.lanes import ROWS_PER_LANE, Lanes
 from pairmill.llm.staging import staged
 from pairmill.llm.words import octets
 from pairmill.operators.skew import Lookup
@@ -40,6 +41,7 @@ class RepeatSearch:
     min_bytes: int = 200
     family_limit: int = 512
     block_bytes: int = BLOCK_BYTES
+    rows_per_lane: int = ROWS_PER_LANE
 
     def __post_init__(self) -> None:
         if self.min_bytes < 8:
@@ -151,11 +153,14 @@ class Fragments:
     ``places`` tells the ``doc_id`` and ``start`` of each occurrence of a fragment. ``to_sort`` has each different
     fragment once, with its ``content``, ``lead`` and number of ``copies``, but in place of one of a crowded family
     it has the parts. ``parts`` tells of each the ``origin``, and the ``shift`` from that fragment's start.
+    ``place_lanes`` and ``part_lanes`` spread a join with those tables, where one fragment can have most rows.
     """
 
     places: DataFrame
     to_sort: DataFrame
     parts: DataFrame
+    place_lanes: Lanes
+    part_lanes: Lanes
 
 
 def corpus_fragments(docs: DataFrame, search: RepeatSearch) -> Fragments:
@@ -192,4 +197,6 @@ def corpus_fragments(docs: DataFrame, search: RepeatSearch) -> Fragments:
         whole.select(*IDENTITY, F.inline("places")),
         different(reduce(DataFrame.unionByName, settled, level)),
         parts.select(*IDENTITY, "origin", "shift"),
+        Lanes(whole.groupBy(*IDENTITY).agg(F.sum("copies").alias("count")), search.rows_per_lane),
+        Lanes(parts.groupBy(*IDENTITY).count(), search.rows_per_lane),
     )

@@ -25,9 +25,9 @@ from pairmill.llm.arrays import Ragged
 from pairmill.llm.census import BLOCK_BYTES, Block, Count, with_corpus_counts
 from pairmill.llm.components import LINKS_PER_TASK, connected_components
 from pairmill.llm.documents import one_per_id
+from pairmill.llm.lanes import ROWS_PER_LANE, Lanes
 from pairmill.llm.staging import staged
 from pairmill.llm.words import find_words, ngram_hashes
-from pairmill.operators.skew import Lookup
 
 _SUFFIX_DEPTH = 2
 # A token is a shingle's hash with its frequency class in the leading bits, so that tokens sort rarest first.
@@ -46,6 +46,7 @@ class Similarity:
     postings_per_tile: int = 256
     block_bytes: int = BLOCK_BYTES
     links_per_task: int = LINKS_PER_TASK
+    rows_per_lane: int = ROWS_PER_LANE
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.percent <= 100:
@@ -100,19 +101,34 @@ def hamming_bound(x: np.ndarray, y: np.ndarray, depth: int = _SUFFIX_DEPTH) -> i
 
 
 class PrefixJoin:
-    """The join between the representatives of the different sets, the lowest ``doc_id`` of each.
-
-    ``members (doc_id, size, class_id)`` names the representative of every document that might link.
-    """
+    """The join between the representatives of the different sets, the lowest ``doc_id`` of each."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
         self.similarity = similarity
         self.sets = _shingle_sets(docs, similarity)
-        may_link = self.sets.where(F.col("digest").isNotNull())
-        classes = staged(may_link.groupBy("digest").agg(F.min("doc_id").alias("class_id")), "set-classes")
-        self.members = may_link.join(classes, "digest").select("doc_id", "size", "class_id")
-        representatives = may_link.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-        self.representatives = staged(representatives.selectExpr("doc_id AS id", "size", "tokens"), "representatives")
+        self.may_link = self.sets.where(F.col("digest").isNotNull())
+        classes = self.may_link.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("count"))
+        self.classes = staged(classes, "set-classes")
+        firsts = self.may_link.join(self.classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+        self.representatives = staged(firsts.selectExpr("doc_id AS id", "size", "tokens"), "representatives")
+
+    def _joined(self, rows: DataFrame, counted: DataFrame, key: str, spread_by: str) -> DataFrame:
+        """Join the ``rows`` to a table that tells of each ``key``, among other things, the ``count`` of them."""
+        lanes = Lanes(counted.select(key, "count"), self.similarity.rows_per_lane)
+        return lanes.join(rows, counted.drop("count"), spread_by=[spread_by])
+
+    def members(self, groups: DataFrame | None = None) -> DataFrame:
+        """``doc_id, n_shingles, class_id``: every document with its representative, which may be itself.
+
+        With ``groups (node, component)`` of representatives, the component stands in its place.
+        """
+        classes = self.classes
+        if groups is not None:
+            classes = classes.join(groups.toDF("class_id", "component"), "class_id", "left")
+            classes = classes.select("digest", "count", F.coalesce("component", "class_id").alias("class_id"))
+        linkable = self._joined(self.may_link, classes, "digest", "doc_id").select("doc_id", "size", "class_id")
+        loners = self.sets.where(F.col("digest").isNull()).select("doc_id", "size", F.col("doc_id").alias("class_id"))
+        return linkable.union(loners).withColumnRenamed("size", "n_shingles")
 
     def _postings(self, sets: DataFrame, *columns: str) -> DataFrame:
         """One row per prefix token. ``rest`` counts the set's tokens from this one on."""
@@ -140,10 +156,11 @@ class PrefixJoin:
     def candidates_with_leaders(self) -> DataFrame:
         """Pair every posting only with its token's leader: the set with the least in front of that token."""
         postings = self._postings(self._prefixes())
-        leader = F.max(F.struct(F.col("rest") / F.col("size"), "id", "size", "rest"))
-        leaders = postings.groupBy("token").agg(leader.alias("y"), F.count("*").alias("postings"))
-        leaders = staged(leaders.where("postings > 1").select("token", "y.id", "y.size", "y.rest"), "leaders")
-        matches = postings.alias("x").join(leaders.alias("y"), "token")
+        leader = F.max(F.struct(F.expr("rest / size AS share"), "id", "size", "rest"))
+        leaders = postings.groupBy("token").agg(leader.alias("y"), F.count("*").alias("count"))
+        leaders = staged(leaders.where("count > 1").withColumn("y", F.col("y").dropFields("share")), "leaders")
+        followers = postings.select("token", F.struct("id", "size", "rest").alias("x"))
+        matches = self._joined(followers, leaders, "token", "x.id")
         return self._pairs(matches.where((F.col("x.id") != F.col("y.id")) & self._promising()))
 
     def candidates_between(self, groups: DataFrame | None = None) -> DataFrame:
@@ -156,15 +173,17 @@ class PrefixJoin:
         if groups is not None:
             sets = sets.join(groups.toDF("id", "known"), "id", "left").withColumn("group", F.coalesce("known", "id"))
         postings = self._postings(sets, "group")
-        tiles = F.ceil(F.sum("count") / self.similarity.postings_per_tile)
         contested = (
             postings.groupBy("token", "group")
-            .count()
+            .agg(F.count("*").alias("own"))
             .groupBy("token")
-            .agg(F.max_by("group", "count").alias("largest"), tiles.alias("tiles"), F.count("*").alias("groups"))
+            .agg(F.max_by("group", "own").alias("largest"), F.sum("own").alias("count"), F.count("*").alias("groups"))
             .where("groups > 1")
+            .select("token", "largest", "count")
         )
-        postings = staged(postings.join(staged(contested, "contested-tokens"), "token"), "contested-postings")
+        tiles = F.ceil(F.col("count") / self.similarity.postings_per_tile)
+        contested = staged(contested, "contested-tokens").withColumn("tiles", tiles)
+        postings = staged(self._joined(postings, contested, "token", "id"), "contested-postings")
         tiled = postings.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
         visitors = postings.where("group != largest").withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
         once = F.expr("x.group != y.group AND (y.group = y.largest OR x.id < y.id)")
@@ -174,19 +193,10 @@ class PrefixJoin:
     def _with_sets(self, pairs: DataFrame) -> DataFrame:
         """Fetch both sets of every pair. A set that is in many pairs is copied to one lane per tile of them."""
         degrees = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
-        needed = F.ceil(F.col("count") / self.similarity.postings_per_tile).alias("lanes")
-        busy = Lookup(staged(degrees.select("id", needed).where("lanes > 1"), "busy-sets"))
-        lanes = F.coalesce("lanes", F.lit(1))
-        sets = busy.join(self.representatives, ["id"], "left", spread_by=["id"])
-        sets = sets.select("id", F.explode(F.sequence(F.lit(0), lanes - 1)), "size", "tokens")
+        lanes = Lanes(degrees, self.similarity.postings_per_tile)
         for end, other in ("ab", "ba"):
-            pairs = (
-                busy.join(pairs.withColumn("id", F.col(end)), ["id"], "left", spread_by=[other])
-                .withColumn(f"{end}_lane", F.pmod(F.xxhash64(other), lanes))
-                .drop("id", "lanes")
-            )
-        for end in "ab":
-            pairs = pairs.join(sets.toDF(end, f"{end}_lane", f"{end}_size", f"{end}_tokens"), [end, f"{end}_lane"])
+            sets = self.representatives.toDF("id", f"{end}_size", f"{end}_tokens")
+            pairs = lanes.join(pairs.withColumn("id", F.col(end)), sets, spread_by=[other]).drop("id")
         return pairs
 
     def verified(self, candidates: DataFrame) -> DataFrame:
@@ -212,10 +222,6 @@ class PrefixJoin:
         verdicts = with_sets.mapInArrow(verify, "a long, b long, a_size long, b_size long, overlap long")
         return staged(verdicts.selectExpr("a", "b", "overlap", "a_size + b_size - overlap AS `union`"), "verdicts")
 
-    def loners(self) -> DataFrame:
-        """The documents that cannot link, each a class of its own, in the columns of ``members``."""
-        return self.sets.where(F.col("digest").isNull()).select("doc_id", "size", F.col("doc_id").alias("class_id"))
-
 
 @dataclass(frozen=True)
 class SimilarPairs:
@@ -231,8 +237,7 @@ class SimilarPairs:
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
     """Every link between different sets. Among ``k`` near copies there can be ``k²`` of them."""
     join = PrefixJoin(docs, similarity)
-    members = join.members.unionByName(join.loners()).withColumnRenamed("size", "n_shingles")
-    return SimilarPairs(members, join.verified(join.candidates_between()).where("overlap IS NOT NULL"))
+    return SimilarPairs(join.members(), join.verified(join.candidates_between()).where("overlap IS NOT NULL"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -249,9 +254,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     first = join.verified(join.candidates_with_leaders())
     second = join.verified(join.candidates_between(groups_of(first)).join(first, ["a", "b"], "left_anti"))
-    groups = staged(groups_of(first.union(second)), "groups").toDF("class_id", "component")
-    linked = join.members.join(groups, "class_id", "left").select("doc_id", "size", F.coalesce("component", "class_id"))
-    return linked.union(join.loners()).toDF("doc_id", "n_shingles", "component_id")
+    groups = staged(groups_of(first.union(second)), "groups")
+    return join.members(groups).withColumnRenamed("class_id", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pairmill.llm.arrays import Ragged, changes, ranges
 from pairmill.llm.documents import one_per_id, unused_name
 from pairmill.llm.fragments import IDENTITY, Fragments, RepeatSearch, corpus_fragments
+from pairmill.llm.lanes import Lanes
 from pairmill.llm.spans import cut_out, merge_arrays, merged, no_spans
 from pairmill.llm.staging import staged
 from pairmill.llm.suffix_array import EnhancedSuffixArray, Repeats, build_suffix_array, maximal_repeats
@@ -63,12 +64,14 @@ def _scan(fragments: Fragments, search: RepeatSearch, report: Report, more_colum
 def _in_origins(found: DataFrame, fragments: Fragments) -> DataFrame:
     """What was found in parts, as findings in the fragments that they were cut from."""
     origin = {name: F.col("origin")[name] for name in IDENTITY} | {"offset": F.col("offset") + F.col("shift")}
-    return fragments.parts.join(found, IDENTITY).withColumns(origin).select(*found.columns)
+    in_parts = fragments.part_lanes.join(fragments.parts, found, spread_by=["origin", "shift"])
+    return in_parts.withColumns(origin).select(*found.columns)
 
 
 def _in_documents(found: DataFrame, fragments: Fragments) -> DataFrame:
     """What was found in fragments, at every place of each: ``doc_id, start, length, ...``."""
-    return fragments.places.join(found, IDENTITY).withColumn("start", F.col("start") + F.col("offset"))
+    placed = fragments.place_lanes.join(fragments.places, found, spread_by=["doc_id", "start"])
+    return placed.withColumn("start", F.col("start") + F.col("offset"))
 
 
 def _merged_by(rows: DataFrame, start: str, *keys: str) -> DataFrame:
@@ -109,8 +112,11 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     found = _scan(fragments, search, _occurrences, ", repeat long").withColumn("found_in", F.col("family"))
     occurrences = _in_documents(found.union(_in_origins(found, fragments)), fragments)
     occurrences = staged(occurrences.select(*piece, "length", "doc_id", "start"), "occurrences")
-    origins = occurrences.groupBy(*piece).agg(F.min(F.struct("doc_id", "start"))["start"].alias("origin"))
-    relative = occurrences.join(staged(origins, "origins"), piece).withColumn("start", F.expr("start - origin"))
+    origin = F.min(F.struct("doc_id", "start"))["start"].alias("origin")
+    origins = staged(occurrences.groupBy(*piece).agg(origin, F.count("*").alias("count")), "origins")
+    lanes, place = Lanes(origins.drop("origin"), search.rows_per_lane), ["doc_id", "start"]
+    relative = lanes.join(occurrences, origins.drop("count"), spread_by=place)
+    relative = relative.withColumn("start", F.expr("start - origin"))
     # Pieces of one repeat have the same places, once these are measured from the first.
     pattern = F.bit_xor(F.xxhash64("doc_id", "start")).alias("pattern")
     pieces = relative.groupBy(*piece, "origin", "length").agg(
@@ -129,7 +135,7 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
         (F.max(end).over(Window.partitionBy(*alike, "group_start")) - F.col("group_start")).alias("length"),
         "opens",
     ).where("opens IS NOT NULL")
-    placed = relative.drop("length").join(staged(groups, "repeat-groups"), piece)
+    placed = lanes.join(relative.drop("length"), staged(groups, "repeat-groups"), spread_by=place)
     return placed.selectExpr("group_id", "length", "n_occurrences", "doc_id", "start + group_start AS start")
 
 

@@ -39,7 +39,8 @@ def tangled_texts():
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(), Similarity(3, 50, postings_per_tile=4, block_bytes=9000, links_per_task=40)]
+    "similarity",
+    [Similarity(), Similarity(3, 50, postings_per_tile=4, block_bytes=9000, links_per_task=40, rows_per_lane=3)],
 )
 def test_groups_are_the_components_of_all_similar_pairs(spark, similarity):
     texts = tangled_texts()
@@ -56,7 +57,7 @@ def test_the_join_lists_every_link_between_different_sets_once(spark):
     sets = dict(enumerate(map(by_hand.shingles, texts)))
     classes = {key: min(other for other in sets if sets[other] == sets[key]) if sets[key] else key for key in sets}
     links = by_hand.links({key: sets[key] for key in classes.values()})
-    found = similar_pairs(documents(spark, texts), Similarity(postings_per_tile=7))
+    found = similar_pairs(documents(spark, texts), Similarity(postings_per_tile=7, rows_per_lane=4))
     assert tuples(found.members) == [(key, len(sets[key]), classes[key]) for key in sets]
     assert tuples(found.links) == sorted((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in links)
 
