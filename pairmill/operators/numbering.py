@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairmill.operators.skew import SALT, lookup_join, with_salt
-from pairmill.session import scratch_table
+from pairmill.session import scratch_table, tasks_for
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -23,36 +23,53 @@ def numbered(
     weight: Column | None = None,
     total: str | None = None,
     keep_order: bool = False,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each ``by`` group from 1, ordered by ``blocks`` and then by ``order``.
 
     ``blocks`` cuts the order into stretches that fit a task. Rows are ranked within their block only;
     the one window that spans a group sees a single count per block. With ``weight`` the number is the
     running sum of it. ``total`` names a further column for the group's last number. With ``keep_order``
-    the partitions of the result follow each other in that order, ready to be written.
+    each group runs through the partitions of the result in that order, ready to be written.
 
-    ``rows`` is read twice, the first time for its keys only.
+    ``rows`` is read twice, unless ``keys`` is given: the same rows with just the columns that the blocks need.
     """
     weight = F.lit(1) if weight is None else weight
     # A struct as the key lets null group values meet in the join.
-    keyed = rows.withColumn("_block", F.struct(*by, *(block.alias(f"_{i}") for i, block in enumerate(blocks))))
+    block_key = F.struct(*by, *(block.alias(f"_{i}") for i, block in enumerate(blocks))).alias("_block")
+    keyed, keys = rows.withColumn("_block", block_key), rows if keys is None else keys
     group = Window.partitionBy(*(F.col("_block")[column] for column in by))
     blocks_so_far = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = (
-        keyed.groupBy("_block")
+        keys.groupBy(block_key)
         .agg(F.sum(weight).alias("_size"))
         .select(
             "_block",
             (F.sum("_size").over(blocks_so_far) - F.col("_size")).alias("_offset"),
-            *([F.sum("_size").over(group).alias(total)] if total else []),
+            F.sum("_size").over(group).alias("_total"),
         )
     )
-    rows_so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if keep_order:
-        placed = lookup_join(keyed, offsets, ["_block"], spread_by=order).repartitionByRange("_block")
+        size = keys.agg(F.sum(weight)).first()[0] or 0
+        placed = _in_ranges(lookup_join(keyed, offsets, ["_block"], spread_by=order), by, size)
     else:
         placed = keyed.join(offsets, "_block")
-    return placed.withColumn(name, F.col("_offset") + F.sum(weight).over(rows_so_far)).drop("_block", "_offset")
+    block = Window.partitionBy(*(["_range"] if keep_order else []), "_block").orderBy(*order)
+    so_far = F.sum(weight).over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbers = ({total: F.col("_total")} if total else {}) | {name: F.col("_offset") + so_far}
+    return placed.withColumns(numbers).drop("_block", "_offset", "_total", "_range")
+
+
+def _in_ranges(placed: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Lay each group's blocks out over consecutive partitions by their known offsets, so that nothing is sampled.
+
+    A group takes its share of the partitions, from a hashed start, which keeps small groups from piling up.
+    """
+    ranges = tasks_for(placed.sparkSession, size)
+    per_range = size // ranges + 1
+    start = F.pmod(F.xxhash64(F.lit(0), *by), F.expr(f"{ranges} - _total div {per_range}"))
+    number = (start + F.expr(f"_offset div {per_range}")).cast("int")
+    return placed.withColumn("_range", number).repartitionById(ranges, "_range")
 
 
 def numbered_in_ranges(rows: DataFrame, name: str, *, by: Sequence[str], order: Sequence[str]) -> DataFrame:

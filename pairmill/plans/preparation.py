@@ -16,7 +16,7 @@ from pairmill.operators.split import assign_splits, shuffled, split_lines
 from pairmill.plans.curation import recurate
 from pairmill.plans.generation import GenerationJob, generate, load_examples
 from pairmill.reporting import log_tally, warn_each
-from pairmill.session import few_rows, measured_checkpoint
+from pairmill.session import few_rows, measured_checkpoint, scratch_table
 from pairmill.settings import DEFAULTS, Experiment
 from pairmill.sources.chat_files import write_chat_files
 from pairmill.sources.commits import ParquetTable
@@ -64,10 +64,14 @@ def prepare(
 
     The files lie in ``<out>/split=train`` and ``<out>/split=valid``, where they replace those of an earlier
     run once they are complete. Each ``by`` group is a dataset with such a pair in a subfolder of its own.
+    ``texts`` is read twice: once for a narrow table of verdicts, which gives all counts, and once to be shuffled.
     """
-    usable, rejected = set_aside(texts, out)
+    names = [name for name in texts.columns if name in ("row_id", "data_dir", *by)]
+    verdicts = scratch_table(texts.select(*names, rejection().alias("reason")), "verdicts")
+    rejected = rejects_table(texts.sparkSession, out).replace(verdicts.where("reason is not null"))
+    usable, keys = texts.where(rejection().isNull()), verdicts.where("reason is null")
     records, sizes = measured_checkpoint(
-        assign_splits(shuffled(usable, "row_id", by, keep_order=True), valid_split),
+        assign_splits(shuffled(usable, "row_id", by, keep_order=True, keys=keys), valid_split),
         records=F.count("*"),
         train=F.expr("count_if(split != 'valid')"),
         valid=F.expr("count_if(split != 'train')"),

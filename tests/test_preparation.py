@@ -59,6 +59,24 @@ def test_the_files_hold_the_records_in_shuffled_order_across_parts(spark, tmp_pa
     ]
 
 
+def test_the_texts_are_read_twice_and_every_dataset_is_written_in_order(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    texts = _texts(spark, 3000).withColumn("data_dir", F.expr("if(row_id % 2 = 0, 'big', concat('d', row_id % 80))"))
+    prepared = prepare(texts.mapInArrow(counted, texts.schema), str(tmp_path), 0, by=["data_dir"])
+    assert reads.value == 2 * 3000
+    assert max(size for _, size in prepared.records.groupBy(F.spark_partition_id()).count().collect()) < 3000 / 3
+    for name, records in grouped(prepared.records.orderBy("seq").collect(), "data_dir").items():
+        written = jsonl_records(tmp_path / f"data_dir={name}" / "split=train")
+        assert [line["messages"][0]["content"] for line in written] == [record.user_text for record in records]
+        assert [record.seq for record in records] == list(range(1, len(records) + 1))
+
+
 def test_a_trainer_finds_only_the_last_run_at_the_fixed_paths(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for count, sizes in ((20, [18, 2]), (1, [1, 1]), (0, [0, 0])):
