@@ -29,10 +29,13 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "label": nodes[root]})
 
 
+def _solved(links: DataFrame) -> DataFrame:
+    """``node, label`` for ``links`` that fit one task; the label is the smallest node of the component."""
+    return staged(links.coalesce(1).mapInArrow(_solve, "node long, label long"), "labels")
+
+
 def _labels(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
     """``node, label`` for the staged ``links``; two nodes have the same label exactly if they are connected."""
-    if links.count() <= links_per_task:
-        return staged(links.coalesce(1).mapInArrow(_solve, "node long, label long"), "labels")
     neighbours = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
     draws = (F.struct(F.xxhash64(end, F.lit(depth)).alias("draw"), F.col(end).alias("hub")) for end in "ab")
     hubs = neighbours.groupBy("node").agg(F.min(F.least(*draws))["hub"].alias("hub"), F.count("*").alias("count"))
@@ -43,7 +46,9 @@ def _labels(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
         moved = by_node.join(links.withColumnRenamed(end, "node"), hubs.drop("count"), spread_by=["link"])
         links = moved.select(F.col("hub").alias(end), other, "link")
     contracted = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    inner = _labels(staged(contracted, "contracted"), links_per_task, depth + 1).toDF("hub", "label")
+    contracted = staged(contracted, "contracted")
+    fits = contracted.count() <= links_per_task
+    inner = (_solved(contracted) if fits else _labels(contracted, links_per_task, depth + 1)).toDF("hub", "label")
     labelled = Lanes(hubs.groupBy("hub").count(), links_per_task).join(hubs, inner, "left", spread_by=["node"])
     return staged(labelled.select("node", F.coalesce("label", "hub").alias("label")), "labels")
 
@@ -56,7 +61,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     joins. What is left once there are at most ``links_per_task`` links is finished in one task.
     ``links`` is read several times, so it should be a table.
     """
-    labels = _labels(links.select("a", "b"), links_per_task, 0)
+    links = links.select("a", "b")
+    if links.count() <= links_per_task:
+        return _solved(links).withColumnRenamed("label", "component")
+    labels = _labels(links, links_per_task, 0)
     names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("count"))
     names = staged(names, "component-names")
     lanes = Lanes(names.select("label", "count"), links_per_task)

@@ -23,15 +23,15 @@ class Lanes:
     def __init__(self, counts: DataFrame, rows_per_lane: int = ROWS_PER_LANE):
         self._keys = [column for column in counts.columns if column != "count"]
         needed = F.ceil(F.col("count") / rows_per_lane).alias(_LANES)
-        self._hot = Lookup(counts.where(F.col("count") > rows_per_lane).select(*self._keys, needed))
-        self._even = self._hot.table.isEmpty()
+        hot = counts.where(F.col("count") > rows_per_lane).select(*self._keys, needed)
+        self._hot = None if hot.isEmpty() else Lookup(hot)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
         """The ``inner`` or ``left`` join on the keys, with a ``table`` that has few rows for each.
 
         The ``rows`` of a key are dealt out by ``spread_by``, and its rows of the table are copied to all its lanes.
         """
-        if self._even:
+        if self._hot is None:
             return rows.join(table, self._keys, how)
         lanes = F.coalesce(_LANES, F.lit(1))
         dealt = self._hot.join(rows, self._keys, "left", spread_by=spread_by)

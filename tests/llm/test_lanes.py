@@ -1,5 +1,7 @@
 """Joins in lanes against plain joins."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +45,9 @@ def test_a_hot_key_is_spread_without_adaptive_execution(spark, rows, table):
 def test_keys_that_fit_a_lane_are_not_salted(rows, table):
     joined = Lanes(rows.groupBy("key").count(), ROWS // 3).join(rows, table, spread_by=["id"])
     assert "_lane" not in physical_plan(joined)
+
+
+def test_without_hot_keys_no_list_of_them_is_written(rows, table, without_broadcast):
+    with patch("pairmill.session.checkpoint") as checkpoint:
+        Lanes(rows.groupBy("key").count(), ROWS).join(rows, table, spread_by=["id"])
+    checkpoint.assert_not_called()
