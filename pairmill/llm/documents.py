@@ -12,7 +12,9 @@ FOLDS = 5
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality, toxic) or ``benchmark`` (item_id, text)."""
+    """``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
+    or ``embeddings`` (vec_id, embedding).
+    """
     return spark.read.parquet(verbatim(table_path(folder, name)))
 
 

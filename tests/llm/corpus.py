@@ -15,6 +15,10 @@ SYLLABLES = {
 }
 # Names that the operators use for columns of their own.
 CLASHING = "size shard slot range key place block before spans label draw start length ids row contamination".split()
+# No operator can use these beside vectors of three entries.
+ODD_VECTORS = list(
+    enumerate([None, [0.5, None, 0.5], [0.5, float("nan"), 0.5], [float("-inf"), 0.5, 0.5], [], [0.5], [0.5] * 4], -9)
+)
 
 
 def sentence(dice, words, language="en"):
@@ -52,5 +56,11 @@ def frame(spark, rows):
     return docs.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
+def embeddings(spark, rows):
+    """Rows of ``vec_id, embedding``, with extra columns whose names clash."""
+    table = few_rows(spark, rows, "vec_id long, embedding array<float>")
+    return table.withColumns({name: F.lit("extra") for name in ("x", "cluster", "distance", "node", "count", "pos")})
+
+
 def corpus_table(folder, name):
     return pq.read_table(table_path(folder, name)).to_pylist()
