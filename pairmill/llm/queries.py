@@ -1,4 +1,4 @@
-"""Ready-made jobs that apply each corpus operator to the whole ``documents`` table in a folder."""
+"""Ready-made jobs that apply each corpus operator to the whole ``documents`` or ``embeddings`` table in a folder."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.llm.arrays import Ragged
+from pairmill.llm.clustering import cluster_embeddings
 from pairmill.llm.decontamination import with_contamination
 from pairmill.llm.documents import held_out, read_corpus_table, whole_text
 from pairmill.llm.jaccard import near_duplicate_groups
@@ -18,22 +19,32 @@ from pairmill.llm.licenses import scan_licenses
 from pairmill.llm.packing import cut_pieces, pack
 from pairmill.llm.quality_classifier import KEEP_FROM, fit_quality_model
 from pairmill.llm.quality_rules import apply_rules, learn_rules
+from pairmill.llm.quantized import literal, quantized
 from pairmill.llm.repeats import with_repeated_spans
 from pairmill.llm.sharding import assign_shards, write_shards
 from pairmill.llm.spans import bytes_outside, total_length
 from pairmill.llm.text_statistics import COUNTS
 from pairmill.llm.token_files import read_token_files, with_starts, write_token_files
 from pairmill.llm.tokens import tokenizer_file
+from pairmill.llm.toxicity import fit_toxicity_model, with_toxicity
+from pairmill.llm.whitening import fit_whitening
 from pairmill.session import estimated_bytes, scratch_path
+from pairmill.sources.tables import EMBEDDING_DIMENSIONS
 
 TOKEN_FILE_END_ID = 2
+WHITENED_COMPONENTS = 4
+TOXIC_FROM = 0.5
 _SMALLEST_SPLIT = 4 << 20
 
 
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT else rows
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus. One too small to give every core a split is spread first; a larger one is not shuffled."""
-    docs, cores = read_corpus_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
-    return docs.repartition(cores, "doc_id") if estimated_bytes(docs) < cores * _SMALLEST_SPLIT else docs
+    return _spread(read_corpus_table(spark, folder, "documents"), "doc_id")
 
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,3 +147,41 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         "found.contaminated",
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's whitened coordinate on the leading components, with the figures that show how good the fit is."""
+    points = quantized(read_corpus_table(spark, folder, "embeddings"))
+    whitening = fit_whitening(points, WHITENED_COMPONENTS)
+    coordinates = whitening.transform(points).select("vec_id", "deviation", F.posexplode("whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(literal(whitening.explained, "array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error()).alias("identity_error"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, and how many passages and bytes make it so."""
+    docs, labels = read_documents(spark, folder), read_corpus_table(spark, folder, "labels")
+    model = fit_toxicity_model(docs, labels.where(~held_out()).selectExpr("doc_id", "toxic AS label"))
+    return with_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("toxicity.passages").cast("long").alias("n_passages"),
+        total_length(F.col("toxicity.passages")).alias("passage_bytes"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster and distance, how tight the clusters are, and a digest of its centroid."""
+    embeddings = _spread(read_corpus_table(spark, folder, "embeddings"), "vec_id")
+    members = cluster_embeddings(embeddings, EMBEDDING_DIMENSIONS).described()
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return members.withColumn("centroid_sha256", digest).drop("centroid")

@@ -42,3 +42,42 @@ totals as (
 select doc_id, len(w) as n_words, n_hit, n_items, items_sha256, n_hit > 0 and 20 * n_hit >= len(w) as contaminated
 from words join totals using (doc_id)
 """
+
+_QUANTIZED = """
+select vec_id, [floor(256 * c::double)::bigint for c in embedding] as x from embeddings
+where len(embedding) = 64 and len([c for c in embedding if isfinite(c)]) = 64"""
+
+EMBEDDING_DEVIATIONS = f"""
+with
+points as ({_QUANTIZED}),
+entries as (select vec_id, x, unnest(range(64)) as place, unnest(x) as entry from points),
+sums as (select place, count(*) as n, sum(entry) as total from (select distinct x, place, entry from entries) group by 1)
+select vec_id, n, sum((n * entry - total) * (n * entry - total))::bigint as deviation
+from entries join sums using (place) group by all
+"""
+
+
+def _lloyd_round(no: int) -> str:
+    return f"""
+members{no} as materialized (
+    select vec_id, cluster, sum((entry - centre) * (entry - centre))::bigint as distance
+    from entries join centroids{no} using (place) group by vec_id, cluster
+    qualify row_number() over (partition by vec_id order by distance, cluster) = 1),
+centroids{no + 1} as materialized (
+    select cluster, place, coalesce(mean, centre) as centre from centroids{no} left join (
+        select cluster, place, floor(sum(entry) / count(*))::bigint as mean
+        from entries join members{no} using (vec_id) group by all) using (cluster, place)),"""
+
+
+EMBEDDING_CLUSTERS = f"""
+with
+points as ({_QUANTIZED}),
+entries as materialized (select vec_id, unnest(range(64)) as place, unnest(x) as entry from points),
+firsts as (select vec_id, row_number() over (order by sha256('2:' || vec_id))::int - 1 as cluster from points),
+centroids0 as (select cluster, place, entry as centre from firsts join entries using (vec_id) where cluster < 40),
+{"".join(map(_lloyd_round, range(6)))}
+digests as (select cluster, sha256(string_agg(centre, ',' order by place)) as centroid_sha256 from centroids5 group by 1)
+select vec_id, cluster, distance, sum(distance) over (partition by cluster)::bigint as cluster_inertia,
+    sum(distance) over ()::bigint as inertia, centroid_sha256
+from members5 join digests using (cluster)
+"""

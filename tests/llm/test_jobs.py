@@ -47,14 +47,43 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
-@pytest.mark.parametrize("job", [queries.near_duplicates, queries.benchmark_contamination])
-def test_the_job_returns_the_rows_of_its_sql(spark, usual_tables, job):
+def corpus_sql(folder, statement):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.execute(f"create view {name} as from '{table_path(usual_tables, name)}'")
-        expected = database.sql(getattr(queries_sql, job.__name__.upper()))
-        found = job(spark, usual_tables)
-        assert (found.columns, bag(found.collect())) == (expected.columns, bag(expected.fetchall()))
+        for name in ("documents", "benchmark", "embeddings"):
+            database.execute(f"create view {name} as from '{table_path(folder, name)}'")
+        result = database.sql(statement)
+        return result.columns, bag(result.fetchall())
+
+
+@pytest.mark.parametrize("job", [queries.near_duplicates, queries.benchmark_contamination, queries.embedding_clusters])
+def test_the_job_returns_the_rows_of_its_sql(spark, usual_tables, job):
+    found = job(spark, usual_tables)
+    assert (found.columns, bag(found.collect())) == corpus_sql(usual_tables, getattr(queries_sql, job.__name__.upper()))
+
+
+def test_whitened_embeddings_are_the_scaled_principal_components(spark, usual_tables):
+    rows = tuples(queries.whitened_embeddings(spark, usual_tables))
+    deviations = corpus_sql(usual_tables, queries_sql.EMBEDDING_DEVIATIONS)[1]
+    assert bag((key, n, deviation) for key, _, n, deviation, *_ in rows[::4]) == deviations
+    vectors = [row["embedding"] for row in sorted(corpus_table(usual_tables, "embeddings"), key=lambda r: r["vec_id"])]
+    x = np.floor(256 * np.array(vectors))
+    left, values, _ = np.linalg.svd(x - x.mean(axis=0), full_matrices=False)
+    _, components, _, _, whitened, explained, errors = np.array(rows).T.reshape(7, -1, 4)
+    assert np.allclose(whitened * np.sign(whitened[0] * left[0, :4]), left[:, :4] * len(x) ** 0.5, rtol=0, atol=1e-10)
+    assert np.allclose(explained, values[:4] ** 2 / (values**2).sum(), rtol=1e-12)
+    assert (components == [1, 2, 3, 4]).all() and errors.max() < 1e-12
+
+
+def test_toxicity_is_predicted_for_documents_whose_labels_were_withheld(spark, usual_tables, tmp_path):
+    folder = str(Path(usual_tables).with_name("sf0.1"))
+    labels = corpus_table(folder, "labels")
+    misleading = [row | {"toxic": 1 - row["toxic"]} if is_held_out(row["doc_id"]) else row for row in labels]
+    pq.write_table(pa.Table.from_pylist(misleading), table_path(str(tmp_path), "labels"))
+    Path(table_path(str(tmp_path), "documents")).symlink_to(table_path(folder, "documents"))
+    predicted = dict(tuples(queries.toxicity_scores(spark, str(tmp_path)).where("held_out"), "doc_id", "predicted"))
+    unseen = [(row["toxic"], predicted[row["doc_id"]]) for row in labels if is_held_out(row["doc_id"])]
+    assert np.mean([found for toxic, found in unseen if toxic]) > 0.9
+    assert np.mean([found for toxic, found in unseen if not toxic]) < 0.005
 
 
 def test_repeat_removal_equals_counting_every_window(spark, usual_tables, texts):
@@ -162,8 +191,14 @@ def test_tasks_that_fail_and_run_again_change_nothing(spark, texts):
         assert tuples(operator(docs.mapInArrow(dying_once, docs.schema))) == tuples(operator(docs))
 
 
-@pytest.mark.parametrize("job", [corpus_pipeline.run, queries.rule_verdicts, queries.languages])
+@pytest.mark.parametrize(
+    "job",
+    [
+        *(corpus_pipeline.run, queries.rule_verdicts, queries.languages),
+        *(queries.whitened_embeddings, queries.toxicity_scores, queries.embedding_clusters),
+    ],
+)
 def test_empty_tables_give_no_rows(spark, usual_tables, tmp_path, job):
-    for name in ("documents", "labels", "benchmark"):
+    for name in ("documents", "labels", "benchmark", "embeddings"):
         pq.write_table(pq.read_table(table_path(usual_tables, name))[:0], table_path(str(tmp_path), name))
     assert job(spark, str(tmp_path)).collect() == []
