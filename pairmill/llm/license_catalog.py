@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +38,8 @@ LICENSE_NAMES = {
     "Unlicense": ("Unlicense",),
 }
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
-# A licence is the same with and without its heading.
-_TITLE = re.compile(r"\A.* License\n\n")
+# What follows this line in a long licence only tells how to apply it, and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def _rows(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
@@ -49,10 +48,12 @@ def _rows(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
 
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
-    """``license, text``: the short licences and standard headers in ``license_texts``, and one-line notices."""
+    """``license, text``: the whole licences and standard headers in ``license_texts``, and one-line notices."""
     folder = files(__package__) / "license_texts"
-    texts = [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in folder.iterdir()]
-    texts += [(name, _TITLE.sub("", text)) for name, text in texts if _TITLE.match(text)]
+    named = ((file.name.removesuffix(".txt"), file) for file in folder.iterdir())
+    texts = [(name.removesuffix("_header"), file.read_text(encoding="utf-8")) for name, file in named]
+    terms = [(name, text.partition(_END_OF_TERMS)[0]) for name, text in texts if _END_OF_TERMS in text]
+    texts += [(name, text + end) for name, text in terms for end in ("", _END_OF_TERMS)]
     tags = [(name, f"SPDX-License-Identifier: {name}") for name in {*LICENSE_NAMES, *dict(texts)}]
     names = _rows(spark, [(name, wording) for name, wordings in LICENSE_NAMES.items() for wording in wordings])
     openings = F.lit([f"{opening} {article}" for opening in NOTICE_OPENINGS for article in ("", "a ", "the ")])

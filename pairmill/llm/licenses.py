@@ -1,7 +1,8 @@
 """Recognise licences by the digest of a text's canonical form, in built-in SQL functions only.
 
 Following the SPDX matching guidelines, the canonical form ignores case, punctuation, white space, list bullets,
-copyright lines and the differences between equivalent spellings. Any other change makes it a different text.
+copyright statements, the usual headings and the differences between equivalent spellings. Any other change makes it
+a different text, also one on the line of a copyright statement.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.llm.documents import whole_text
+from pairmill.operators.barrier import computed_once
 from pairmill.operators.skew import lookup_join
 
 # Spellings and word stems, each with the one that stands for it.
@@ -39,30 +41,59 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
-# After any comment marks: the word or sign for copyright, then a sign, a year or a placeholder. A line of the
-# licence itself that merely begins with "copyright notice" or "(c) You must" is none.
-_COPYRIGHT_LINE = r"(?:portions )?(?:copyright:?\h*(?:\(c\)|©|\d{4}|[<\[{])|\(c\)\h*(?:\d{4}|copyright)|©).*"
-_RESERVATION = r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved\.?\h*$)?"
-_OTHER_LINE_END = r"\r\n?|[\x85\u2028\u2029]"
-_BULLET = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\h)"
-_IGNORED = rf"(?md)^[^\p{{L}}\p{{N}}\n(©]*+(?:{_COPYRIGHT_LINE}{_RESERVATION}|{_BULLET})"
-
-
-def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form: just the letters and digits that matter. Empty ones are left out."""
-    text = F.regexp_replace(F.regexp_replace(F.lower(text), _OTHER_LINE_END, "\n"), _IGNORED, "")
+# Words that state terms or begin a licence. No holder's name has them, so they end a copyright statement.
+TERMS_WORDS = (
+    "all any are be by can cannot commercial distributed do everyone except forbidden if is laws? licen[cs]\\w* may "
+    "must no non not notices? only permission prohibited redistribution released shall spdx this unless use[ds]? void"
+).split()
+# What the headings of the short licences are made of.
+HEADING_WORDS = "the mit expat isc bsd zlib new modified revised simplified zero two three clause license [0-4]".split()
+
+_LETTER = r"[\p{L}\p{N}]"
+# A full stop ends a name, except inside an address, after an initial, or before a comma.
+_NAME_WORD = rf"(?!(?:{'|'.join(TERMS_WORDS)})\b)(?:\p{{L}}\.|{_LETTER}++(?:[.@]{_LETTER}++)*+(?:\.(?=,))?)"
+_GAP = r"[^\p{L}\p{N}\n.;]*+"
+_HOLDER = rf"(?:{_GAP}{_NAME_WORD}){{1,40}}+(?:\.?\h*<[^\s<>]*>)?"
+# The word or sign for copyright, with a sign, a year or a placeholder; "(c) You must" is none.
+_MARKED = r"(?:portions )?(?:copyright:?\h*(?=\(c\)|©|\d{4}|[<\[{])|\(c\)\h*(?=\d{4}|copyright)|©)"
+# The bare word only counts at the start of a line near the top; in the body it belongs to the licence.
+_BARE = r"copyright(?<=^[^\p{L}\p{N}\n]{0,8}copyright)(?<=\A[\s\S]{0,120})\h"
+_STATEMENT = rf"(?md)(?:{_MARKED}|{_BARE})(?:{_GAP}(?:\d++|c\b|by\b))*+(?:{_HOLDER}|(?<=[\dc©]))"
+_OTHER_LINE_END = r"\r\n?|[\x85  ]"
+_BULLET = r"(?md)^[^\p{L}\p{N}\n(]*+\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\h)"
+_HEADING = rf"^(?:(?:{'|'.join(HEADING_WORDS)}){{2,12}})?(?:allrightsreserved(?=.)){{0,12}}"
+
+
+def _plain_lines(text: Column) -> Column:
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(standard))
     return F.array_remove(F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", ""), "\n"), "")
 
 
+def _with_canonical_forms(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, the canonical ``lines`` that are not empty, and the ``wholes``: first the canonical form of it all.
+
+    How far a copyright statement or a bullet reaches depends on the line breaks. So a text that speaks of
+    copyright has a second whole in which they remain, and which is the same however it is wrapped.
+    """
+    text = F.col("lowered")
+    lowered = computed_once(texts.select(key, "text"), lowered=F.lower(whole_text()))
+    unified, mentions = F.regexp_replace(text, _OTHER_LINE_END, "\n"), text.contains("copyright")
+    stripped = F.when(mentions | text.contains("(c)") | text.contains("©"), F.regexp_replace(unified, _STATEMENT, ""))
+    lines = _plain_lines(F.regexp_replace(stripped.otherwise(unified), _BULLET, ""))
+    canonical = F.regexp_replace(F.array_join("lines", ""), _HEADING, "")
+    as_written = F.when(mentions, F.array_join(_plain_lines(text), ""))
+    formed = computed_once(computed_once(lowered, lines=lines), wholes=F.array(canonical, as_written))
+    return formed.select(key, "lines", "wholes")
+
+
 def _digest(canonical: Column) -> Column:
     return F.unhex(F.sha2(canonical, 256)).alias("digest")
 
 
 def known_digests(catalog: DataFrame) -> DataFrame:
     """``digest, license`` for a ``catalog (license, text)``. Of licences with one text, the first counts."""
-    canonical = catalog.select("license", F.array_join(canonical_lines(F.col("text")), "").alias("canonical"))
+    canonical = _with_canonical_forms(catalog, "license").select("license", F.explode("wholes").alias("canonical"))
     named = canonical.where("license IS NOT NULL AND canonical != ''")
     return named.groupBy(_digest(F.col("canonical"))).agg(F.min("license").alias("license"))
 
@@ -72,19 +103,18 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``license`` is the one whose canonical form equals that of the entire text, or null. ``notices`` lists, by name,
     those that equal one whole line. The known digests are broadcast if they are small enough, and only digests
-    are ever shuffled. A null text is empty and matches nothing. Rows with the same id and the same canonical text
-    give one row, also if the id is null.
+    are ever shuffled. A null text is empty and matches nothing; a long one costs linear time. Rows with the same id
+    and the same canonical text give one row, also if the id is null. Other columns are ignored, and an empty table
+    gives no rows.
     """
-    lines = docs.select("doc_id", F.explode(F.array(canonical_lines(whole_text()))).alias("lines"))
-    digests = F.transform(F.array_prepend("lines", F.array_join("lines", "")), _digest)
-    units = (
-        lines.select("doc_id", F.explode(F.array(digests)).alias("digests"))
-        .select("doc_id", F.col("digests")[0].alias("text_digest"), "digests")
-        .select("doc_id", "text_digest", F.posexplode("digests").alias("line", "digest"))
+    digests = F.transform(F.concat("wholes", "lines"), _digest)
+    units = computed_once(_with_canonical_forms(docs, "doc_id"), digests=digests).select(
+        "doc_id", F.col("digests")[0].alias("text_digest"), F.posexplode("digests").alias("place", "digest")
     )
-    matched = lookup_join(units, known_digests(catalog), ["digest"], "left", spread_by=["doc_id", "line"])
-    found = matched.where("line = 0 OR license IS NOT NULL").groupBy("doc_id", "text_digest").agg(
-        F.min(F.when(F.col("line") == 0, F.col("license"))).alias("license"),
-        F.sort_array(F.collect_set(F.when(F.col("line") > 0, F.col("license")))).alias("notices"),
+    matched = lookup_join(units, known_digests(catalog), ["digest"], "left", spread_by=["doc_id", "place"])
+    is_line = F.col("place") > 1
+    found = matched.where("place = 0 OR license IS NOT NULL").groupBy("doc_id", "text_digest").agg(
+        F.min(F.when(~is_line, F.col("license"))).alias("license"),
+        F.sort_array(F.collect_set(F.when(is_line, F.col("license")))).alias("notices"),
     )
     return found.withColumn("text_digest", F.lower(F.hex("text_digest")))

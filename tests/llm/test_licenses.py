@@ -1,6 +1,8 @@
 """Licences are recognised in any layout, and only if their wording is whole."""
 
+import re
 import textwrap
+from functools import partial
 from importlib.resources import files
 
 import pytest
@@ -38,6 +40,46 @@ def test_layout_and_spelling_do_not_matter_but_wording_does(spark):
     assert "Python" not in physical_plan(found)
 
 
+def test_only_the_copyright_statement_is_ignored_in_whatever_form_it_comes(spark):
+    # The holders and their conditions are made up.
+    mit, apache = body_of("MIT"), (files("pairmill.llm") / "license_texts" / "Apache-2.0.txt").read_text()
+    statements = [
+        "The MIT License (MIT)\n\nCopyright (c) 2014-present, J. R. Example <jr@example.org> (https://example.org)",
+        "Copyright The Example Authors",
+        "(The MIT License)\n# Copyright Ada Example and contributors\n# Copyright 2001, 2003 by Example Co., Ltd.",
+        "MIT License Copyright (c) 2020 Ada",
+        "Copyright 2020 Ada. All rights reserved.",
+        "Copyright (c) 2020",
+    ]
+    conditions = [". Commercial use is forbidden.", ", not for resale", "; academic purposes", " Inc. Evaluation copy"]
+    cases = [(f"{statement}{gap}{mit}", "MIT") for statement in statements for gap in ("\n\n", " ")]
+    cases += [(f"Copyright (c) 2020 Ada{condition}\n{mit}", None) for condition in conditions]
+    cases += [
+        (" ".join(f"Copyright (c) 2020 Ada {mit}".split()), "MIT"),
+        (f"Non-commercial MIT License\n{mit}", None),
+        ("Copyright 2020 Ada. All rights reserved.", ALL_RIGHTS_RESERVED),
+        (apache.replace("[yyyy] [name of copyright owner]", "2020 Example, Inc."), "Apache-2.0"),
+        (apache.partition("APPENDIX")[0], "Apache-2.0"),
+        ("copyright 1 " * 200_000 + "(c) 2020 " * 200_000, None),
+    ]
+    found = scan_licenses(documents(spark, [text for text, _ in cases]), built_in_catalog(spark))
+    assert tuples(found, "doc_id", "license") == [(key, name) for key, (_, name) in enumerate(cases)]
+
+
+def test_whole_licences_in_any_wrapping_match_as_their_bare_words_do(spark):
+    known = {file.name: file.read_text() for file in (files("pairmill.llm") / "license_texts").iterdir()}
+    layouts = [str, str.upper, lambda text: text.replace(" the ", " a ", 1), lambda text: text[: len(text) // 2]]
+    layouts += [partial(textwrap.fill, width=width, break_long_words=False) for width in (25, 72, 10**6)]
+    texts = [layout(text) for text in known.values() for layout in layouts]
+
+    def bare(text):
+        return "".join(filter(str.isalnum, text.lower()))
+
+    names = {bare(text): re.sub(r"(_header)?\.txt", "", name) for name, text in known.items()}
+    found = scan_licenses(documents(spark, texts), built_in_catalog(spark))
+    assert tuples(found, "doc_id", "license") == [(key, names.get(bare(text))) for key, text in enumerate(texts)]
+
+
 @pytest.mark.usefixtures("without_broadcast")
 def test_notices_are_whole_lines_and_odd_rows_match_nothing(spark):
     both = "Prose.\n// SPDX-License-Identifier: Zlib\nLicenced under CC-BY-NC 4.0\nAll rights reserved."
