@@ -77,6 +77,11 @@ def _keys(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return Ragged.from_binary(column, _KEY).values
 
 
+def _group_starts(keys: np.ndarray) -> np.ndarray:
+    """The lowest key of each key's group: the first half of a key is the group's, the second the record's."""
+    return keys.astype("S8").astype(_KEY)
+
+
 def _lookup(spark: SparkSession, key: Column, splitters: np.ndarray, values: np.ndarray, returns: str) -> Column:
     """The value of the range in which ``key`` lies, by binary search; range ``i`` starts at ``splitters[i]``."""
     shared = spark.sparkContext.broadcast((splitters, values))
@@ -115,15 +120,19 @@ def _balanced_ranges(records: DataFrame, balance: Balance) -> _Ranges:
         if not parts.any():
             return ranges
         # Cutting off an overfull range's last key makes progress certain, whatever the sample holds.
-        splitters = [ranges.first, ranges.last[parts > 0], _quantile_keys(records, ranges, parts, seed)]
-        ranges = _measure(records, np.sort(np.concatenate(splitters)))
+        cuts = np.concatenate([ranges.last[parts > 0], _quantile_keys(records, ranges, parts, seed)])
+        # Only a group that is overfull all by itself is cut inside.
+        is_one_group = _group_starts(ranges.first) == _group_starts(ranges.last)
+        cuts = np.where(is_one_group[np.searchsorted(ranges.first, cuts, "right") - 1], cuts, _group_starts(cuts))
+        ranges = _measure(records, np.sort(np.concatenate([ranges.first, cuts])))
 
 
 def assign_shards(docs: DataFrame, balance: Balance = Balance(), together: Sequence[str] = ("text",)) -> DataFrame:
     """Add each record's ``size``, its ``shard`` and its ``slot`` there, from 0; such columns are replaced.
 
-    Records that agree in the columns ``together`` share a shard, unless a shard ends among them. Within a shard
-    the order is pseudo-random. With fewer records than shards some shards stay empty.
+    Records that agree in the columns ``together`` share a shard, unless they are more than the tolerance and a
+    shard has to end among them. Within a shard the order is pseudo-random. No record is cut, however long its text.
+    With fewer records than shards some shards stay empty.
     """
     spark, halves = docs.sparkSession, (F.xxhash64(*together), F.xxhash64("doc_id"))
     key = F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))

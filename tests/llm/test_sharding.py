@@ -32,6 +32,18 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark, balance)
     assert tuples(assign_shards(docs.repartition(3), balance)) == in_order(rows)
 
 
+def test_groups_within_the_tolerance_stay_whole_and_shards_are_consecutive_ranges_of_keys(spark):
+    """Against a plain sort by key: each border is the ideal one, moved by at most half the tolerance."""
+    docs = spark.range(9000).selectExpr("id AS doc_id", "repeat('x', id % 600 % 7) || (id % 600) AS text")
+    keyed = docs.selectExpr("*", "shiftrightunsigned(xxhash64(text), 1) AS key")
+    rows = assign_shards(keyed, Balance(10, tolerance=0.025))
+    groups = [members for _, members in sorted(grouped(rows.collect(), "key").items())]
+    assert all(len({row.shard for row in members}) == 1 for members in groups)
+    shards, sizes = [members[0].shard for members in groups], [sum(row.size for row in members) for members in groups]
+    borders = [sum(sizes[: shards.index(shard)]) * 10 / sum(sizes) for shard in range(10)]
+    assert shards == sorted(shards) and borders == pytest.approx(range(10), abs=0.0125)
+
+
 def test_odd_rows_survive_the_files(spark, tmp_path):
     rows = [*enumerate(odd_texts()), (None, "no id"), (None, None), *[(3, "one")] * 40]
     written = write_shards(assign_shards(frame(spark, rows)), str(tmp_path / "shards"))
