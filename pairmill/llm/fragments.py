@@ -29,9 +29,12 @@ IDENTITY = ["family", "fragment"]
 # One gram in 16 is counted over the corpus.
 _SAMPLED_BELOW = np.uint64(1 << 60)
 _STEP_BYTES = 1 << 16
+# So many windows are cut at a time, which bounds the places in one row however long a text is.
+_CHUNK_WINDOWS = 1 << 19
 # A crowded family is split by the distance of its windows from the anchor, in bands of these widths.
 _BANDS = (16, 4, 1)
-_SCHEMA = "content binary, lead int, copies int, places array<struct<doc_id: long, start: long>>"
+_PLACE = ("doc_id", "start", "stride", "count")
+_SCHEMA = f"content binary, lead int, copies int, places array<struct<{', '.join(f'{name}: long' for name in _PLACE)}>>"
 
 
 @dataclass(frozen=True)
@@ -59,11 +62,17 @@ class RepeatSearch:
 
 
 def _sampled_grams(texts: Ragged, search: RepeatSearch) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and hashes of the grams that are counted; their first eight bytes decide which."""
+    """The positions and hashes of the grams that are counted; their own bytes decide which."""
     loads = octets(texts.values)
-    starts = np.flatnonzero(loads * GOLDEN < _SAMPLED_BELOW)
-    text_ends = Ragged(starts, np.searchsorted(starts, texts.offsets)).spread(texts.offsets[1:])
-    starts = starts[starts + search.gram_bytes <= text_ends]
+
+    def sampled(first: int) -> np.ndarray:
+        starts = first + np.flatnonzero(loads[first : first + _CHUNK_WINDOWS] * GOLDEN < _SAMPLED_BELOW)
+        text_ends = Ragged(starts, np.searchsorted(starts, texts.offsets)).spread(texts.offsets[1:])
+        starts, last_load = starts[starts + search.gram_bytes <= text_ends], search.gram_bytes - 8
+        # A gram that ends as it begins is hardly ever unique, and in a long run every position would be counted.
+        return starts[loads[starts] != loads[starts + last_load]] if last_load else starts
+
+    starts = np.concatenate([sampled(first) for first in range(0, len(loads) + 1, _CHUNK_WINDOWS)])
     return starts, mix(reduce(chain, (loads[starts + skip] for skip in range(0, search.gram_bytes, 8))))
 
 
@@ -105,28 +114,54 @@ def _cut(data: np.ndarray, stretches: list[tuple[int, int]], search: RepeatSearc
     return np.stack([runs[:-1] + shift, runs[1:] + shift + overhang, leads[runs[:-1]]])[:, inside]
 
 
-def _fragments_of(block: Block, count: Count, search: RepeatSearch) -> pa.Table:
-    """The different fragments of a block that may hold a repeat, each with the places where it stands."""
-    positions, hashes = _sampled_grams(block.texts, search)
-    stretches = list(_open_windows(block.texts, positions[count(hashes) == 1], search))
-    starts, ends, leads = _cut(block.texts.values, stretches, search)
-    data, numbers = block.texts.values.tobytes(), {}
+def _chunks(stretches: Iterator[tuple[int, int]], search: RepeatSearch) -> Iterator[list[tuple[int, int]]]:
+    """The stretches in lists of bounded size. A long one comes in pieces that overlap, so that no window is lost."""
+    chunk, size, overhang = [], 0, search.min_bytes - 1
+    for start, end in stretches:
+        for first in range(start, end - overhang, _CHUNK_WINDOWS):
+            chunk.append((first, min(first + _CHUNK_WINDOWS + overhang, end)))
+            if (size := size + chunk[-1][1] - first) >= _CHUNK_WINDOWS:
+                yield chunk
+                chunk, size = [], 0
+    yield chunk
+
+
+def _progressions(opens_series: np.ndarray, starts: np.ndarray, longest_stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut series of ascending ``starts`` into runs with one short stride: their offsets, and the stride of each."""
+    gaps = np.diff(starts, prepend=0)
+    breaks = opens_series | (gaps > longest_stride)
+    offsets = run_offsets(breaks | (changes(gaps) & ~np.roll(breaks, 1)))
+    return offsets, gaps[offsets[1:] - 1] * (np.diff(offsets) > 1)
+
+
+def _tabulated(block: Block, data: bytes, stretches: list[tuple[int, int]], search: RepeatSearch) -> pa.Table:
+    """The different fragments of these stretches of a block's ``data``, each with the places where it stands."""
+    (starts, ends, leads), numbers = _cut(block.texts.values, stretches, search), {}
     contents = (data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
     which = np.fromiter((numbers.setdefault(content, len(numbers)) for content in contents), np.int64)
     order = sort_order(which)
-    offsets = run_offsets(changes(which[order])).astype(np.int32)
-    owners = np.searchsorted(block.texts.offsets, starts[order], "right") - 1
-    places = [block.ids[owners], starts[order] - block.texts.offsets[owners]]
+    starts, is_first = starts[order], changes(which[order])
+    offsets, owners = run_offsets(is_first), np.searchsorted(block.texts.offsets, starts, "right") - 1
+    runs, strides = _progressions(is_first | changes(owners), starts, search.min_bytes)
+    owners, starts = owners[runs[:-1]], starts[runs[:-1]]
+    places = [block.ids[owners], starts - block.texts.offsets[owners], strides, np.diff(runs)]
     return pa.table(
         {
             "content": pa.array(list(numbers), pa.binary()),
             "lead": leads[order[offsets[:-1]]].astype(np.int32),
-            "copies": np.diff(offsets),
-            "places": pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(places, ["doc_id", "start"])),
+            "copies": np.diff(offsets).astype(np.int32),
+            "places": Ragged(pa.StructArray.from_arrays(places, _PLACE), np.searchsorted(runs, offsets)).to_list(),
         }
     )
 
 
+def _fragments_of(block: Block, count: Count, search: RepeatSearch) -> pa.Table:
+    """The fragments of a block that may hold a repeat."""
+    positions, hashes = _sampled_grams(block.texts, search)
+    stretches, data = _open_windows(block.texts, positions[count(hashes) == 1], search), block.texts.values.tobytes()
+    return pa.concat_tables(_tabulated(block, data, chunk, search) for chunk in _chunks(stretches, search))
+
+
 def _identified(fragments: DataFrame, family: Column) -> DataFrame:
     """Add the family, and a hash that tells the different fragments of one family apart."""
     return fragments.withColumns({"family": family, "fragment": F.xxhash64("content")})
@@ -150,7 +185,8 @@ def _split_by_band(fragments: DataFrame, width: int, search: RepeatSearch) -> Da
 class Fragments:
     """All windows of a corpus that might occur twice. A fragment is known by its ``family`` and ``fragment`` hashes.
 
-    ``places`` tells the ``doc_id`` and ``start`` of each occurrence of a fragment. ``to_sort`` has each different
+    ``places`` tells the ``doc_id`` and ``start`` of each occurrence of a fragment; in periodic text one row stands
+    for ``count`` of them, a ``stride`` of at most one window apart. ``to_sort`` has each different
     fragment once, with its ``content``, ``lead`` and number of ``copies``, but in place of one of a crowded family
     it has the parts. ``parts`` tells of each the ``origin``, and the ``shift`` from that fragment's start.
     ``place_lanes`` and ``part_lanes`` spread a join with those tables, where one fragment can have most rows.

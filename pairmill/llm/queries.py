@@ -20,7 +20,7 @@ from pairmill.llm.packing import cut_pieces, pack
 from pairmill.llm.quality_classifier import KEEP_FROM, fit_quality_model
 from pairmill.llm.quality_rules import apply_rules, learn_rules
 from pairmill.llm.quantized import literal, quantized
-from pairmill.llm.repeats import with_repeated_spans
+from pairmill.llm.repeats import repeat_groups, with_repeated_spans
 from pairmill.llm.sharding import assign_shards, write_shards
 from pairmill.llm.spans import bytes_outside, total_length
 from pairmill.llm.text_statistics import COUNTS
@@ -136,6 +136,11 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 200 bytes or more that recurs and cannot be extended, with all the places where it stands."""
+    return repeat_groups(read_documents(spark, folder))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
     docs = with_contamination(read_documents(spark, folder), read_corpus_table(spark, folder, "benchmark"), "found")

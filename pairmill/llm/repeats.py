@@ -5,7 +5,9 @@ builds an enhanced suffix array over some families of fragments and scans its tr
 for maximal repeats. An interval holds all occurrences of its string, not just neighbouring ones.
 
 A null text is empty. Rows without ``doc_id`` are left out, and rows that share one are one document, with the
-greatest text, so a row that was delivered twice does not repeat itself.
+greatest text, so a row that was delivered twice does not repeat itself. A text of any length is searched whole, and
+a long run of one byte or one phrase costs no more memory than other text. Other columns are kept where documents
+are returned, and an empty table has no repeats.
 """
 
 from __future__ import annotations
@@ -14,13 +16,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.llm.arrays import Ragged, changes, ranges
 from pairmill.llm.documents import one_per_id, unused_name
+from pairmill.llm.extension import maximal_groups
 from pairmill.llm.fragments import IDENTITY, Fragments, RepeatSearch, corpus_fragments
-from pairmill.llm.lanes import Lanes
 from pairmill.llm.spans import cut_out, merge_arrays, merged, no_spans
 from pairmill.llm.staging import staged
 from pairmill.llm.suffix_array import EnhancedSuffixArray, Repeats, build_suffix_array, maximal_repeats
@@ -44,8 +46,8 @@ def _whole_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from held
 
 
-def _scan(fragments: Fragments, search: RepeatSearch, report: Report, more_columns: str = "") -> DataFrame:
-    """What ``report`` says about the repeats of the fragments to sort: ``family, fragment, offset, length, ...``."""
+def _scan(fragments: Fragments, search: RepeatSearch, report: Report) -> DataFrame:
+    """What ``report`` says about the repeats of the fragments to sort: ``family, fragment, offset, length``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_families(batches):
@@ -57,7 +59,7 @@ def _scan(fragments: Fragments, search: RepeatSearch, report: Report, more_colum
                 yield pa.record_batch({name: rows[name].take(fragments) for name in IDENTITY} | columns)
 
     by_family = fragments.to_sort.repartition("family").sortWithinPartitions("family")
-    found = by_family.mapInArrow(scan, f"family long, fragment long, offset long, length long{more_columns}")
+    found = by_family.mapInArrow(scan, "family long, fragment long, offset long, length long")
     return staged(found, "repeats")
 
 
@@ -69,7 +71,7 @@ def _in_origins(found: DataFrame, fragments: Fragments) -> DataFrame:
 
 
 def _in_documents(found: DataFrame, fragments: Fragments) -> DataFrame:
-    """What was found in fragments, at every place of each: ``doc_id, start, length, ...``."""
+    """What was found in fragments, at every place of each: ``doc_id, start, length, stride, count, ...``."""
     placed = fragments.place_lanes.join(fragments.places, found, spread_by=["doc_id", "start"])
     return placed.withColumn("start", F.col("start") + F.col("offset"))
 
@@ -91,52 +93,30 @@ def _coverage(array: EnhancedSuffixArray, repeats: Repeats) -> Iterator[tuple[np
     yield starts >> 32, {"offset": starts & 0xFFFFFFFF, "length": ends - starts}
 
 
-def _occurrences(array: EnhancedSuffixArray, repeats: Repeats) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
-    """Every occurrence of every repeat; ``repeat`` tells those of one family apart."""
+def _borders(array: EnhancedSuffixArray, repeats: Repeats) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+    """Enough occurrences to show every place in a fragment at which one starts or ends."""
     for start in range(0, len(repeats.length), _REPEATS_PER_BATCH):
-        numbers = np.arange(start, min(start + _REPEATS_PER_BATCH, len(repeats.length)))
-        sizes = repeats.last[numbers] - repeats.first[numbers] + 1
-        suffixes, numbers = ranges(repeats.first[numbers], sizes), np.repeat(numbers, sizes)
-        offsets = array.offset[suffixes].astype(np.int64)
-        yield array.fragment[suffixes], {"offset": offsets, "length": repeats.length[numbers], "repeat": numbers}
+        some = slice(start, start + _REPEATS_PER_BATCH)
+        sizes = repeats.last[some] - repeats.first[some] + 1
+        suffixes, lengths = ranges(repeats.first[some], sizes), np.repeat(repeats.length[some], sizes)
+        starts = array.fragment[suffixes].astype(np.int64) << 32 | array.offset[suffixes]
+        shown = np.union1d(*(np.unique(places, return_index=True)[1] for places in (starts, starts + lengths)))
+        yield starts[shown] >> 32, {"offset": starts[shown] & 0xFFFFFFFF, "length": lengths[shown]}
 
 
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """``group_id, length, n_occurrences, doc_id, start``: repeated strings, each with all of its occurrences.
+    """``group_id, length, n_occurrences, doc_id, start``: every maximal repeat, each with all of its occurrences.
 
-    The maximal repeats of neighbouring fragments are joined where they occur at the very same places, so a
-    passage or a whole copied document is one group. A repeat that encloses a more frequent one can come as the
-    parts on either side of it. Together the groups cover exactly the bytes of :func:`repeated_spans`.
+    A repeat is maximal if its occurrences do not all extend alike, neither to the left nor to the right. The scan
+    finds those of the fragments, and :mod:`pairmill.llm.extension` carries them across the fragments' borders.
+    Repeats can nest and overlap, so the result can outgrow the corpus: a run of n equal bytes has about n²/2 rows.
+    :func:`repeated_spans` covers the same bytes in linear space.
     """
-    fragments, piece = corpus_fragments(docs, search), ["found_in", "repeat"]
-    found = _scan(fragments, search, _occurrences, ", repeat long").withColumn("found_in", F.col("family"))
-    occurrences = _in_documents(found.union(_in_origins(found, fragments)), fragments)
-    occurrences = staged(occurrences.select(*piece, "length", "doc_id", "start"), "occurrences")
-    origin = F.min(F.struct("doc_id", "start"))["start"].alias("origin")
-    origins = staged(occurrences.groupBy(*piece).agg(origin, F.count("*").alias("count")), "origins")
-    lanes, place = Lanes(origins.drop("origin"), search.rows_per_lane), ["doc_id", "start"]
-    relative = lanes.join(occurrences, origins.drop("count"), spread_by=place)
-    relative = relative.withColumn("start", F.expr("start - origin"))
-    # Pieces of one repeat have the same places, once these are measured from the first.
-    pattern = F.bit_xor(F.xxhash64("doc_id", "start")).alias("pattern")
-    pieces = relative.groupBy(*piece, "origin", "length").agg(
-        pattern, F.min("doc_id").alias("first_doc"), F.count("*").alias("n_occurrences")
-    )
-    alike = ["pattern", "first_doc", "n_occurrences"]
-    along = Window.partitionBy(*alike).orderBy("origin", "length")
-    end = F.col("origin") + F.col("length")
-    opens = F.when(~F.coalesce(F.col("origin") <= F.lag(end).over(along), F.lit(False)), F.col("origin"))
-    groups = pieces.withColumn("opens", opens).withColumn("group_start", F.max("opens").over(along))
-    groups = groups.select(
-        *piece,
-        "group_start",
-        "n_occurrences",
-        F.xxhash64(*alike, "group_start").alias("group_id"),
-        (F.max(end).over(Window.partitionBy(*alike, "group_start")) - F.col("group_start")).alias("length"),
-        "opens",
-    ).where("opens IS NOT NULL")
-    placed = lanes.join(relative.drop("length"), staged(groups, "repeat-groups"), spread_by=place)
-    return placed.selectExpr("group_id", "length", "n_occurrences", "doc_id", "start + group_start AS start")
+    fragments = corpus_fragments(docs, search)
+    found = _scan(fragments, search, _borders)
+    placed = _in_documents(found.union(_in_origins(found, fragments)), fragments)
+    starts = "explode(sequence(start, start + (count - 1) * stride, greatest(stride, 1))) AS start"
+    return maximal_groups(docs, placed.selectExpr("doc_id", starts, "length"), search)
 
 
 def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -145,6 +125,8 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     found = _scan(fragments, search, _coverage)
     rejoined = _merged_by(_in_origins(found, fragments), "offset", *IDENTITY).select(*IDENTITY, F.inline("spans"))
     covered = _in_documents(found.union(rejoined.selectExpr(*IDENTITY, "start", "end - start")), fragments)
+    # The occurrences of one row touch or overlap, since no stride is longer than a repeat.
+    covered = covered.withColumn("length", F.expr("length + (count - 1) * stride"))
     return staged(_merged_by(covered, "start", "doc_id"), "repeated-spans")
 
 

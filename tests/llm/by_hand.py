@@ -1,7 +1,7 @@
 """What the operators must return, computed the slow and obvious way."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 
@@ -49,6 +49,30 @@ def repeated_spans(texts, window):
     return {key: spans(text) for key, text in data.items()}
 
 
+def maximal_repeats(texts, shortest):
+    """``(length, places)`` of each maximal repeat: equal windows are lengthened byte by byte while any two agree."""
+    data, windows, found = [(text or "").encode() for text in texts], defaultdict(list), []
+    for key, text in enumerate(data):
+        for start in range(len(text) - shortest + 1):
+            windows[text[start : start + shortest]].append((key, start))
+
+    def parted(places, shift):
+        parts = defaultdict(list)
+        for key, start in places:
+            is_inside = 0 <= start + shift < len(data[key])
+            parts[data[key][start + shift] if is_inside else (key, start)].append((key, start))
+        return list(parts.values())
+
+    waiting = [(shortest, places) for places in windows.values()]
+    while waiting:
+        length, places = waiting.pop()
+        if len(places) > 1 and len(parted(places, -1)) > 1:
+            parts = parted(places, length)
+            found += [(length, places)] * (len(parts) > 1)
+            waiting += [(length + 1, part) for part in parts]
+    return sorted(found)
+
+
 def contamination(text, items, window=13):
     """The number of words, the spans of those that are hit, and the items that hit them."""
 
