@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairmill.operators.skew import SALT, lookup_join, with_salt
@@ -34,42 +34,48 @@ def numbered(
 
     ``rows`` is read twice, unless ``keys`` is given: the same rows with just the columns that the blocks need.
     """
-    weight = F.lit(1) if weight is None else weight
+    weight, prefix = F.lit(1) if weight is None else weight, _unused_prefix(rows)
+    block, offset, last, span = (f"{prefix}{part}" for part in ("block", "offset", "total", "range"))
     # A struct as the key lets null group values meet in the join.
-    block_key = F.struct(*by, *(block.alias(f"_{i}") for i, block in enumerate(blocks))).alias("_block")
-    keyed, keys = rows.withColumn("_block", block_key), rows if keys is None else keys
-    group = Window.partitionBy(*(F.col("_block")[column] for column in by))
-    blocks_so_far = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block_key = F.struct(*by, *(part.alias(f"_{i}") for i, part in enumerate(blocks))).alias(block)
+    keyed, keys = rows.withColumn(block, block_key), rows if keys is None else keys
+    group = Window.partitionBy(*(F.col(block)[column] for column in by))
+    blocks_so_far = group.orderBy(block).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = (
         keys.groupBy(block_key)
-        .agg(F.sum(weight).alias("_size"))
+        .agg(F.sum(weight).alias("size"))
         .select(
-            "_block",
-            (F.sum("_size").over(blocks_so_far) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(group).alias("_total"),
+            block,
+            (F.sum("size").over(blocks_so_far) - F.col("size")).alias(offset),
+            F.sum("size").over(group).alias(last),
         )
     )
     if keep_order:
-        size = keys.agg(F.sum(weight)).first()[0] or 0
-        placed = _in_ranges(lookup_join(keyed, offsets, ["_block"], spread_by=order), by, size)
+        ranges, number = _ranges(rows.sparkSession, by, offset, last, size=keys.agg(F.sum(weight)).first()[0] or 0)
+        placed = lookup_join(keyed, offsets, [block], spread_by=order)
+        placed = placed.withColumn(span, number).repartitionById(ranges, span)
     else:
-        placed = keyed.join(offsets, "_block")
-    block = Window.partitionBy(*(["_range"] if keep_order else []), "_block").orderBy(*order)
-    so_far = F.sum(weight).over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbers = ({total: F.col("_total")} if total else {}) | {name: F.col("_offset") + so_far}
-    return placed.withColumns(numbers).drop("_block", "_offset", "_total", "_range")
+        placed = keyed.join(offsets, block)
+    within = Window.partitionBy(*([span] if keep_order else []), block).orderBy(*order)
+    so_far = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbers = ({total: F.col(last)} if total else {}) | {name: F.col(offset) + so_far}
+    return placed.withColumns(numbers).drop(block, offset, last, span)
 
 
-def _in_ranges(placed: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """Lay each group's blocks out over consecutive partitions by their known offsets, so that nothing is sampled.
+def _unused_prefix(rows: DataFrame) -> str:
+    """A start for the names of working columns that no column of ``rows`` has."""
+    return "_" * (1 + max((len(name) - len(name.lstrip("_")) for name in rows.columns), default=0))
+
+
+def _ranges(spark: SparkSession, by: Sequence[str], offset: str, total: str, size: int) -> tuple[int, Column]:
+    """A number of partitions, and each block's: consecutive ones by the known offsets, so that nothing is sampled.
 
     A group takes its share of the partitions, from a hashed start, which keeps small groups from piling up.
     """
-    ranges = tasks_for(placed.sparkSession, size)
+    ranges = tasks_for(spark, size)
     per_range = size // ranges + 1
-    start = F.pmod(F.xxhash64(F.lit(0), *by), F.expr(f"{ranges} - _total div {per_range}"))
-    number = (start + F.expr(f"_offset div {per_range}")).cast("int")
-    return placed.withColumn("_range", number).repartitionById(ranges, "_range")
+    start = F.pmod(F.xxhash64(F.lit(0), *by), F.expr(f"{ranges} - {total} div {per_range}"))
+    return ranges, (start + F.expr(f"{offset} div {per_range}")).cast("int")
 
 
 def numbered_in_ranges(rows: DataFrame, name: str, *, by: Sequence[str], order: Sequence[str]) -> DataFrame:
