@@ -165,6 +165,16 @@ def drop_contaminated(
     return with_contamination(docs, benchmark, name, rule).where(~F.col(name)["contaminated"]).drop(name)
 
 
+def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+    """The rows that are not contaminated, without the few passages of the benchmark that they still hold.
+
+    Texts of any length are searched whole. Other columns are kept, and an empty table stays empty.
+    """
+    name = unused_name(docs, "contamination")
+    kept = with_contamination(docs, benchmark, name, rule).where(~F.col(name)["contaminated"])
+    return cut_out(kept, F.col(name)["byte_spans"]).drop(name)
+
+
 def remove_passages(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
     """All rows, with every passage of the benchmark cut out of their texts."""
     name = unused_name(docs, "contamination")

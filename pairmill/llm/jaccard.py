@@ -7,6 +7,7 @@ positional filter are part of that join; the suffix filter and the exact overlap
 Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle
 is one shingle; a null or blank text has none and links with nothing. Shingles are compared by 64-bit hashes.
 Rows without ``doc_id`` are left out, and rows that share one are one document, with the greatest text.
+Long texts are shingled whole. Other columns are kept where documents are returned; an empty table has no groups.
 """
 
 from __future__ import annotations

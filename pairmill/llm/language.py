@@ -123,6 +123,7 @@ class LanguageModel:
         """The likeliest ``lang`` of the whole text, the first by name on a tie, and its probability as ``score``.
 
         A text that is null or has no letter is ``und`` with score 0, and so is any text if nothing was learnt.
+        Only the text is read, so repeated rows and other columns do not matter, and no length is too long.
         """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:

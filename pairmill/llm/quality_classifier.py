@@ -190,5 +190,8 @@ def fit_quality_model(
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The rows whose text scores ``keep_from`` or more. Each row is judged by itself, and a null text as empty."""
+    """The rows whose text scores ``keep_from`` or more, with all their columns; an empty table stays empty.
+
+    Each row is judged by itself and by its whole text, however long. A null text is judged as the empty one.
+    """
     return docs.where(model.score(docs.sparkSession, F.col("text")) >= keep_from)

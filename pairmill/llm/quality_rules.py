@@ -141,6 +141,7 @@ def apply_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """``doc_id``, the statistics, ``base_failed``, ``kept`` and ``rejected_by``, the first learnt rule that applies.
 
     A text fails the base checks if it has under ten words, as a null one does, or over a fifth of repeated words.
+    Long texts are counted whole. Every row gives one row, also a repeated one; other columns are ignored.
     """
     judged = _with_statistics(docs, "doc_id").withColumn("rejected_by", rules.first_match())
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())

@@ -51,7 +51,8 @@ EMBEDDING_DEVIATIONS = f"""
 with
 points as ({_QUANTIZED}),
 entries as (select vec_id, x, unnest(range(64)) as place, unnest(x) as entry from points),
-sums as (select place, count(*) as n, sum(entry) as total from (select distinct x, place, entry from entries) group by 1)
+sums as (
+    select place, count(*) as n, sum(entry) as total from (select distinct x, place, entry from entries) group by 1)
 select vec_id, n, sum((n * entry - total) * (n * entry - total))::bigint as deviation
 from entries join sums using (place) group by all
 """
@@ -76,7 +77,8 @@ entries as materialized (select vec_id, unnest(range(64)) as place, unnest(x) as
 firsts as (select vec_id, row_number() over (order by sha256('2:' || vec_id))::int - 1 as cluster from points),
 centroids0 as (select cluster, place, entry as centre from firsts join entries using (vec_id) where cluster < 40),
 {"".join(map(_lloyd_round, range(6)))}
-digests as (select cluster, sha256(string_agg(centre, ',' order by place)) as centroid_sha256 from centroids5 group by 1)
+digests as (
+    select cluster, sha256(string_agg(centre, ',' order by place)) as centroid_sha256 from centroids5 group by 1)
 select vec_id, cluster, distance, sum(distance) over (partition by cluster)::bigint as cluster_inertia,
     sum(distance) over ()::bigint as inertia, centroid_sha256
 from members5 join digests using (cluster)

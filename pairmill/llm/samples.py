@@ -11,8 +11,6 @@ from pairmill.errors import SettingsError
 from pairmill.llm.documents import whole_text
 from pairmill.llm.staging import staged
 
-MAX_CLASSES = 1000
-
 
 @dataclass(frozen=True)
 class SampleLimit:
@@ -37,9 +35,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: SampleLimit, bala
     labels = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.min("label").alias("label"))
     sizes = docs.select("doc_id", _draw(), F.octet_length(whole_text()).alias("size")).distinct()
     candidates = staged(sizes.join(labels, "doc_id").drop("doc_id"), "candidates")
-    classes = candidates.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
-    if len(classes) > MAX_CLASSES:
-        raise SettingsError(f"The labels have more than {MAX_CLASSES} different values.")
+    classes = candidates.groupBy("label").count().limit(limit.rows + 1).collect()
+    if len(classes) > limit.rows:
+        raise SettingsError(f"A sample of {limit.rows} rows cannot hold every class of the labels; allow more rows.")
 
     # A candidate's turn estimates its rank by draw: in its class if the sample is balanced, or else among all.
     rivals = F.lit(sum(count for _, count in classes))

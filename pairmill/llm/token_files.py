@@ -51,7 +51,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, l
     """Encode every whole text, append ``end_id``, and write the ids to the new folder ``path``.
 
     Files follow each other by name. Every row is a document: rows without ``doc_id`` come first, and rows that
-    share one are ordered by their text. A null or empty text is the end id alone.
+    share one are ordered by their text. A null or empty text is the end id alone, and a long one is not cut.
+    Other columns are not written. An empty table gives files without rows.
     """
     encoder = Encoder(docs.sparkSession, tokenizer, end_id)
 

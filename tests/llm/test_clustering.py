@@ -15,7 +15,8 @@ from tests.support import bag, physical_plan, tuples
 
 def lloyd(rows, dimensions, clusters, rounds):
     """``vec_id, cluster, distance`` of every usable row, and the final centroids."""
-    usable = [(key, v) for key, v in rows if v and len(v) == dimensions and None not in v and all(map(math.isfinite, v))]
+    whole = [(key, vector) for key, vector in rows if vector and len(vector) == dimensions and None not in vector]
+    usable = [(key, vector) for key, vector in whole if all(map(math.isfinite, vector))]
     points = [(key, [math.floor(256 * entry) for entry in vector]) for key, vector in usable]
 
     def lot(point):

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pairmill.llm import queries, queries_sql
+from pairmill.llm.decontamination import with_contamination
+from pairmill.llm.documents import read_corpus_table
 from pairmill.llm.jaccard import near_duplicate_groups
 from pairmill.llm.repeats import repeated_spans
 from pairmill.llm.staging import staged
@@ -159,7 +161,11 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, usual
     for key in set(cut) - set(clean):
         n_words, hits, _ = by_hand.contamination(cut[key], items)
         assert 20 * sum(end - start for start, end in hits) >= n_words > 0
-    assert clean.items() < cut.items()
+    assert clean.keys() < cut.keys()
+    for key in (key for key in clean if clean[key] != cut[key]):
+        assert by_hand.contamination(cut[key], items)[1] and not by_hand.contamination(clean[key], items)[1]
+    leaks = with_contamination(tables[-2], read_corpus_table(spark, usual_tables, "benchmark"), "found")
+    assert leaks.where("found.n_hit > 0").isEmpty()
     tokens = dict(tables[-1].where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.sum("length")).collect())
     assert tokens == {key: len(ids_of(text)) + 1 for key, text in clean.items()}
 

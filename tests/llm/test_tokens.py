@@ -114,3 +114,11 @@ def test_sequences_hold_every_token_once(spark, ids_of):
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(SettingsError, match="2 pieces"):
         pack(few_rows(spark, [(1, 0, 9), (2, 0, None), (3, 0, 8)], "doc_id long, piece int, length long"), 8)
+
+
+def test_packing_keeps_columns_that_are_named_like_its_own(spark):
+    names = ["_offset", "_block", "_total", "_range", "__offset", "size", "place"]
+    pieces = spark.range(5).selectExpr("id AS doc_id", "0 AS piece", "4L AS length", *(f"'own' AS {n}" for n in names))
+    packed = pack(pieces, capacity=8)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert tuples(packed, "sequence_id", "offset", *names) == [(no // 2, no % 2 * 4, *["own"] * 7) for no in range(5)]

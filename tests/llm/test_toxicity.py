@@ -64,7 +64,8 @@ def test_the_scan_finds_exactly_the_maximal_segments():
     rows = [[dice.randint(-4, 3) for _ in range(dice.randint(0, 14))] for _ in range(400)]
     offsets = offsets_of([len(row) for row in rows])
     found = maximal_segments(Ragged(np.array([score for row in rows for score in row]), offsets))
-    expected = [(at + a, at + b, score) for at, row in zip(offsets, rows) for a, b, score in segments_by_definition(row)]
+    by_row = zip(offsets, map(segments_by_definition, rows))
+    expected = [(offset + start, offset + end, score) for offset, own in by_row for start, end, score in own]
     assert list(zip(*found)) == expected
 
 
