@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmill.llm.decontamination import drop_contaminated
+from pairmill.llm.decontamination import decontaminate
 from pairmill.llm.documents import read_corpus_table
 from pairmill.llm.jaccard import drop_near_duplicates
 from pairmill.llm.packing import cut_pieces, pack
@@ -39,8 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is passages of the benchmark."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents of which a twentieth or more is passages of the benchmark, and cut those out of the rest."""
+    return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
