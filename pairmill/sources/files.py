@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
 from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +49,28 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}.")
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a small file that is either absent or whole, whenever the writer stops."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """What :func:`write_json` wrote."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path as a scan reports it in ``_metadata.file_path``."""
     file_system, location = _locate(spark, path)

@@ -4,8 +4,10 @@ A job writes a complete new version below ``<folder>/_history`` and then puts ea
 with a rename. The entry that was there is kept in the history, so nothing is ever deleted or overwritten.
 A marker tells the job's own entries from everything else in the folder, which is never touched.
 
-A crash leaves each entry whole, old or new, or for the moment between two renames absent. Running the job
-again mends that. On an object store a rename is a copy, and takes accordingly long.
+Before anything is moved, one publication record lists all entries of the new version. Every old entry is then
+withdrawn before the first new one is placed, so entries of two versions, such as a new train beside an old
+validation set, are never readable together. A crash can leave some absent; :func:`recover` finishes the publication
+from its record, and so does the next job. On an object store a rename is a copy, and takes accordingly long.
 """
 
 from __future__ import annotations
@@ -16,7 +18,42 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from pairmill.errors import DatasetError
 from pairmill.sources.commits import CommitFolder
-from pairmill.sources.files import exists, move, names_descending, touch
+from pairmill.sources.files import exists, move, names_descending, read_json, touch, write_json
+
+_RECORD, _PUBLISHED = "_publication.json", "_published"
+
+
+def _history(spark: SparkSession, folder: str) -> CommitFolder:
+    return CommitFolder(spark, f"{folder}/_history")
+
+
+def _unfinished(spark: SparkSession, folder: str) -> str | None:
+    """The version that has a publication record, but has not been put in place completely."""
+    for commit in _history(spark, folder).current():
+        if exists(spark, f"{commit.path}/{_RECORD}") and not exists(spark, f"{commit.path}/{_PUBLISHED}"):
+            return commit.path
+    return None
+
+
+def _put_in_place(spark: SparkSession, folder: str, version: str) -> None:
+    """Carry out a version's record. An entry that has left the version is in place, so this can start over."""
+    record = read_json(spark, f"{version}/{_RECORD}")
+    entries, unplaced = record["entries"], set(names_descending(spark, version, "*=*"))
+    waiting = {name: partition for name, partition in entries.items() if partition in unplaced}
+    for name in sorted(names_descending(spark, folder, "*", record["marker"])):
+        if name in waiting or name not in entries:
+            move(spark, f"{folder}/{name}", f"{version}/superseded/{name}")
+    for name, partition in sorted(waiting.items()):
+        move(spark, f"{version}/{partition}", f"{folder}/{name}")
+    touch(spark, f"{version}/{_PUBLISHED}")
+
+
+def recover(spark: SparkSession, folder: str) -> bool:
+    """Finish the publication to ``folder`` that a crash cut short, without computing anything. False if none was."""
+    folder = folder.rstrip("/")
+    if version := _unfinished(spark, folder):
+        _put_in_place(spark, folder, version)
+    return bool(version)
 
 
 class FixedPaths:
@@ -24,10 +61,11 @@ class FixedPaths:
 
     def __init__(self, spark: SparkSession, folder: str, kind: str) -> None:
         self._spark, self.folder, self._marker = spark, folder.rstrip("/"), f"_{kind}"
-        self._history = CommitFolder(spark, f"{self.folder}/_history")
 
     def paths(self) -> list[str]:
-        """Where the current entries lie."""
+        """Where the current entries lie. Raises :class:`DatasetError` rather than list a part of a version."""
+        if _unfinished(self._spark, self.folder):
+            raise DatasetError(f"The last publication to {self.folder} is unfinished; wait for it, or recover it.")
         names = names_descending(self._spark, self.folder, "*", self._marker)
         return [f"{self.folder}/{name}" for name in sorted(names)]
 
@@ -37,16 +75,14 @@ class FixedPaths:
         ``name_of`` turns the name of a partition, ``column=value``, into that of the entry. The partitions
         in ``always`` are published even if they have no rows.
         """
-        spark, version = self._spark, self._history.commit(writer, since=0)
-        partitions = {*names_descending(spark, version, "*=*"), *always}
-        new = {f"{self.folder}/{name_of(partition)}": f"{version}/{partition}" for partition in partitions}
-        old = set(self.paths())
-        if taken := sorted(path for path in new.keys() - old if exists(spark, path)):
+        spark = self._spark
+        recover(spark, self.folder)
+        version = _history(spark, self.folder).commit(writer, since=0)
+        entries = {name_of(partition): partition for partition in {*names_descending(spark, version, "*=*"), *always}}
+        strange = {f"{self.folder}/{name}" for name in entries} - set(self.paths())
+        if taken := sorted(path for path in strange if exists(spark, path)):
             raise DatasetError(f"{taken[0]} was not written by this job, and is in the way of its output.")
-        for path in sorted(old | new.keys()):
-            if path in new:
-                touch(spark, f"{new[path]}/{self._marker}")
-            if path in old:
-                move(spark, path, f"{version}/superseded{path.removeprefix(self.folder)}")
-            if path in new:
-                move(spark, new[path], path)
+        for partition in entries.values():
+            touch(spark, f"{version}/{partition}/{self._marker}")
+        write_json(spark, f"{version}/{_RECORD}", {"marker": self._marker, "entries": entries})
+        _put_in_place(spark, self.folder, version)
