@@ -5,8 +5,8 @@ put its ``_SUCCESS`` marker there. An ``add`` commit extends the data, a ``new``
 earlier ones, and a ``since<n>`` commit for those from number n on. Nothing is renamed, overwritten or
 deleted, so a crash cannot damage what was there, also on object stores. A folder has one writer at a time.
 
-A commit can carry *attachments*: further tables that are written into its subfolder first, and so
-become visible at the very moment at which it does.
+A commit can carry *attachments*, which are further tables, and a small JSON *note*. They are written into its
+subfolder first, and so become visible at the very moment at which it does.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ from pyspark.sql.types import StructType
 
 from pairmill.errors import SettingsError
 from pairmill.session import no_rows
-from pairmill.sources.files import names_descending, verbatim
+from pairmill.sources.files import names_descending, read_json, verbatim, write_json
 
 _COMMIT_NAME = re.compile(r"commit=(\d+)-(add|new|since\d+)(?:-([\w.-]+))?", re.ASCII)
-_FINISHED, _ATTACHED = "_SUCCESS", "_attached"
+_FINISHED, _ATTACHED, _NOTE = "_SUCCESS", "_attached", "_note.json"
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,10 @@ class Commit:
         """Whether it stands in for all earlier commits."""
         return self.since == 0
 
+    def attached(self, name: str) -> str:
+        """The path of one of its attachments, as Spark's readers need it."""
+        return verbatim(f"{self.path}/{_ATTACHED}/{name}")
+
 
 class CommitFolder:
     """The commits below one path."""
@@ -69,9 +74,17 @@ class CommitFolder:
     def attachment(self, name: str, schema: str, since: int = 0) -> DataFrame:
         """The rows that the current commits, from number ``since`` on, carry under ``name``."""
         carrying = {commit for commit in self._begun(holding=f"{_ATTACHED}/{name}") if commit.number >= since}
-        paths = [verbatim(f"{commit.path}/{_ATTACHED}/{name}") for commit in self.current() if commit in carrying]
+        paths = [commit.attached(name) for commit in self.current() if commit in carrying]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def note(self, commit: Commit) -> Any:
+        """The note of a commit that has one."""
+        return read_json(self.spark, f"{commit.path}/{_NOTE}")
+
+    def noted(self) -> set[Commit]:
+        """The commits that have a note, finished or not."""
+        return set(self._begun(holding=_NOTE))
+
     def obsolete(self) -> list[Commit]:
         """The replaced and the abandoned commits. No new reader needs them, so a retention job may remove them."""
         visible = self.current()
@@ -87,7 +100,13 @@ class CommitFolder:
         return next((commit.number for commit in self._begun()), 0) + 1
 
     def commit(
-        self, writer: DataFrameWriter, label: str = "", *, since: int | None = None, **attachments: DataFrame
+        self,
+        writer: DataFrameWriter,
+        label: str = "",
+        *,
+        since: int | None = None,
+        note: Any = None,
+        **attachments: DataFrame,
     ) -> str:
         """Run a prepared write into the next subfolder, and return that. It replaces the commits from ``since`` on."""
         kind = {None: "add", 0: "new"}.get(since, f"since{since}")
@@ -95,12 +114,21 @@ class CommitFolder:
         if not _COMMIT_NAME.fullmatch(name):
             raise SettingsError(f"The label {label!r} may only hold letters, digits, '_', '.' and '-'.")
         path = f"{self.path}/{name}"
+        if note is not None:
+            write_json(self.spark, f"{path}/{_NOTE}", note)
         for attachment, rows in attachments.items():
             rows.write.parquet(f"{path}/{_ATTACHED}/{attachment}")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, mode="append" if attachments else "error")
+        writer.save(path, mode="error" if note is None and not attachments else "append")
         return path
 
+    def commit_rows(self, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "", **details: Any) -> int:
+        """Commit ``rows`` as Parquet, with any of the keyword arguments of :meth:`commit`, and count them."""
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
+        self.commit(writer.partitionBy(*partition_by), label, **details)
+        return written.get["rows"]
+
 
 class ParquetTable:
     """Parquet rows of a declared schema, kept in a commit folder. A table that was never written is empty."""
@@ -139,10 +167,7 @@ class ParquetTable:
         return self._write(rows, "", attachments, since=since)
 
     def _write(self, rows: DataFrame, label: str, attachments: Mapping[str, DataFrame], *, since: int | None) -> int:
-        rows, written = self.conform(rows), Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
-        self.folder.commit(writer.partitionBy(*self._partition_by), label, since=since, **attachments)
-        return written.get["rows"]
+        return self.folder.commit_rows(self.conform(rows), self._partition_by, label, since=since, **attachments)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
