@@ -1,4 +1,4 @@
-"""The command line: ``python -m pairmill {generate,prepare,run,export,answer}``."""
+"""The command line: ``python -m pairmill {generate,clean,prepare,run,export,recover,answer}``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import cache
 
@@ -20,16 +21,19 @@ from pairmill.operators.embedding import WORD_HASHING
 from pairmill.operators.quality import RULE_SETTINGS, QualityRules
 from pairmill.operators.skew import Lookup
 from pairmill.plans.generation import generate_from_files
-from pairmill.plans.preparation import clean_and_prepare, prepare_folder
+from pairmill.plans.preparation import clean_and_prepare, clean_data_folder, prepare_folder
 from pairmill.reporting import log
 from pairmill.session import build_session, few_rows
 from pairmill.settings import Experiment
 from pairmill.sources.export import export_store
+from pairmill.sources.fixed_paths import recover
 from pairmill.sources.store import PairStore
 from pairmill.sources.tables import read_table
 from pairmill.teachers.batched import TeacherFactory, asking
 from pairmill.teachers.chat_api import ChatApiTeacher
+from pairmill.teachers.pool import TeacherPool
 from pairmill.teachers.table_models import table_teachers
+from pairmill.teachers.work import BatchWork
 
 API_KEY_VARIABLE = "PAIRMILL_API_KEY"
 # The names by which a configuration file may call the two kinds of backend.
@@ -61,22 +65,37 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = settings_from(options)
     embedder = pkgutil.resolve_name(options.embedder) if options.embedder else WORD_HASHING
 
-    # Set up on first use, so that a dry run or a finished run needs no teacher.
-    open_teacher = cache(lambda: teacher_for(spark, settings, options))
+    with ExitStack() as stack:
+        # Set up on first use, so that a dry run or a finished run needs no teacher.
+        pool = cache(lambda: stack.enter_context(TeacherPool(spark, teacher_for(spark, settings, options))))
 
-    def answerer(requests: DataFrame, openings: Lookup) -> DataFrame:
-        return asking(open_teacher(), options.teacher_tasks)(requests, openings)
+        def answerer(requests: DataFrame, openings: Lookup) -> BatchWork | DataFrame:
+            return asking(pool(), options.teacher_tasks)(requests, openings)
 
-    report = generate_from_files(spark, settings, answerer, embedder, dry_run=options.dry_run, run_id=options.run_id)
+        mode = {"dry_run": options.dry_run, "run_id": options.run_id}
+        report = generate_from_files(spark, settings, answerer, embedder, **mode)
     if options.dry_run:
         report.plan.preview().drop("experiment_id").orderBy("request_no").show(truncate=False, vertical=True)
 
 
+def _rules_of(settings: Experiment) -> QualityRules:
+    return QualityRules(**{name: getattr(settings, name) for name in RULE_SETTINGS})
+
+
+def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = settings_from(options)
+    clean_data_folder(spark, options.data_dir or settings.output_dir, _rules_of(settings))
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    state = "has now been finished" if recover(spark, options.out) else "was complete"
+    log.info("The last publication to %s %s.", options.out, state)
+
+
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = settings_from(options)
     job = spark, options.data_dir or settings.output_dir, options.out, settings.valid_split
-    rules = QualityRules(**{name: getattr(settings, name) for name in RULE_SETTINGS})
-    print((clean_and_prepare(*job, rules) if options.clean else prepare_folder(*job)).folder)
+    print((clean_and_prepare(*job, _rules_of(settings)) if options.clean else prepare_folder(*job)).folder)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,7 +122,7 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets ``action`` to the function that carries it out."""
-    config, teacher, data, split = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    config, teacher, data, out, split = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     config.add_argument(
         "--config", action="append", default=[], metavar="YAML", help="settings; repeat it to lay a file over another"
     )
@@ -116,7 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
     teacher.add_argument("--run-id", default="", help="name the run; the name of an interrupted run continues it")
     teacher.add_argument("--dry-run", action="store_true", help="show the first requests; ask and write nothing")
     data.add_argument("--data-dir", help="folder of Parquet files and stored pairs; the setting output_dir by default")
-    data.add_argument("--out", required=True, help="where to write the files")
+    out.add_argument("--out", required=True, help="where to write the files")
     split.add_argument("--valid-split", type=float, help="overrides the setting valid_split")
     split.add_argument("--clean", action="store_true", help="first filter and deduplicate the stored pairs again")
 
@@ -130,9 +149,11 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command("generate", _generate, [config, teacher], "ask a teacher about the pending seeds; store good answers")
-    command("prepare", _prepare, [config, data, split], "write a data folder as train and validation chat JSONL")
-    command("run", _run, [config, teacher, data, split], "generate, then prepare")
-    export = command("export", _export, [config, data], "publish the stored pairs as plain Parquet")
+    command("clean", _clean, [config, data], "filter and deduplicate every store of a data folder, whatever its schema")
+    command("prepare", _prepare, [config, data, out, split], "write a data folder as train and validation chat JSONL")
+    command("run", _run, [config, teacher, data, out, split], "generate, then prepare")
+    command("recover", _recover, [out], "finish putting in place the files of a prepare or export that crashed")
+    export = command("export", _export, [config, data, out], "publish the stored pairs as plain Parquet")
     export.add_argument("--compact", action="store_true", help="first rewrite the store as few files")
     answer = command("answer", _answer, [], "put prompts to a trained student")
     answer.add_argument("--models", required=True, help="folder of language_models.parquet and saved_adapters.parquet")

@@ -37,7 +37,9 @@ def mark_copies(rows: DataFrame, order: str, by: Sequence[str] = (), *, small_sc
     group = Window.partitionBy("_group")
     takes_part = F.col("fingerprint").isNotNull()
     if small_scopes:
-        located = grouped.withColumn("_first", F.min(F.when(takes_part, F.col(order))).over(group))
+        # By the plain columns, so that rows which already lie together by scope are not shuffled again.
+        alike = Window.partitionBy(*by, "fingerprint")
+        located = rows.withColumn("_first", F.min(F.when(takes_part, F.col(order))).over(alike))
     else:
         salted = with_salt(grouped, [order])
         firsts = (

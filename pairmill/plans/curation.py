@@ -21,7 +21,7 @@ from pairmill.session import checkpoint, counted_checkpoint, measured_checkpoint
 from pairmill.settings import DEDUP_STRATEGIES, setting, settled
 from pairmill.sources.chat_files import read_chat_files, write_chat_files
 from pairmill.sources.commits import ParquetTable
-from pairmill.sources.store import PairStore
+from pairmill.sources.store import PAIR_COLUMNS, PairStore
 
 
 def with_settings(rows: DataFrame, experiments: DataFrame, *names: str, key: str = "pair_id") -> DataFrame:
@@ -186,7 +186,8 @@ def recurate(store: PairStore, rules: QualityRules = DEFAULT_RULES) -> DataFrame
     Returns every former row's ``position``, ``output_file`` and ``fate``. ``reopens_seed`` marks those
     whose seed is left without a pair in that file, so that a resumed run generates it again.
     """
-    fates = curate(store.pairs(), ["output_file"], rules, order="position", carry=["source_seed"]).fates
+    pairs = store.pairs().select("position", "output_file", *PAIR_COLUMNS)
+    fates = curate(pairs, ["output_file"], rules, order="position", carry=["source_seed"]).fates
     kept = fates.where(F.col("fate") == KEPT)
     store.keep_only(kept)
     seed = ["output_file", "source_seed"]

@@ -76,7 +76,7 @@ class Plan:
     @cached_property
     def openings(self) -> Lookup:
         """Each experiment's ``preamble``, worked out once for the whole run."""
-        return Lookup(checkpoint(self.preambles.select("experiment_id", "preamble")))
+        return Lookup(self.preambles.select("experiment_id", "preamble"))
 
     def conversations(self) -> DataFrame:
         """Every request with its batch and, as ``messages``, all that the teacher will read."""

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.errors import DatasetError
 from pairmill.functions.chat import chat_messages
-from pairmill.operators.quality import DEFAULT_RULES, QualityRules
+from pairmill.operators.quality import DEFAULT_RULES, KEPT, QualityRules
 from pairmill.operators.roles import ROLE_NAMES, folder_roles, rejection, role_texts, with_roles
 from pairmill.operators.split import assign_splits, shuffled, split_lines
-from pairmill.plans.curation import recurate
+from pairmill.plans.curation import curate, recurate
 from pairmill.plans.generation import GenerationJob, generate, load_examples
-from pairmill.reporting import log_tally, warn_each
-from pairmill.session import few_rows, measured_checkpoint, scratch_table
+from pairmill.reporting import log, log_tally, warn_each
+from pairmill.session import few_rows, measured_checkpoint, no_rows, scratch_table, side_by_side
 from pairmill.settings import DEFAULTS, Experiment
 from pairmill.sources.chat_files import write_chat_files
 from pairmill.sources.commits import ParquetTable
-from pairmill.sources.folders import read_data_folder
-from pairmill.sources.store import PairStore
+from pairmill.sources.folders import Dataset, read_data_folder
+from pairmill.sources.plain_stores import ORDER_COLUMN, PlainStores
+from pairmill.sources.store import PAIR_COLUMNS, PairStore
 
 SPLIT_FOLDERS = ("split=train", "split=valid")
 _REJECTS_SCHEMA = "data_dir string, row_id string, reason string"
+_TEXTS_SCHEMA = "row_id string, data_dir string, system_text string, user_text string, assistant_text string"
 
 
 @dataclass(frozen=True)
@@ -84,25 +88,56 @@ def prepare(
     return Preparation(out, records, **tally)
 
 
-def prepare_folder(
-    spark: SparkSession, data_dir: str, out: str, valid_split: float = DEFAULTS.valid_split
-) -> Preparation:
-    """Prepare the Parquet files in ``data_dir``. Raises :class:`DatasetError` if it has none, or no role columns."""
-    dataset = read_data_folder(spark, data_dir)
-    roles = with_roles(few_rows(spark, [(dataset.column_names,)], "column_names array<string>")).first()
+def _role_columns(spark: SparkSession, column_names: list[str], data_dir: str) -> Row:
+    roles = with_roles(few_rows(spark, [(column_names,)], "column_names array<string>")).first()
     if not (roles.instruction_column and roles.output_column):
         raise DatasetError(
-            f"{data_dir} has the columns {dataset.column_names}, but needs one of "
+            f"{data_dir} has the columns {column_names}, but needs one of "
             f"{ROLE_NAMES['instruction']} and one of {ROLE_NAMES['output']}."
         )
-    texts = dataset.rows.select(
+    return roles
+
+
+def dataset_texts(dataset: Dataset, data_dir: str) -> DataFrame:
+    """A data folder's rows as input for :func:`prepare`. Raises :class:`DatasetError` if it has no role columns."""
+    roles = _role_columns(dataset.rows.sparkSession, dataset.column_names, data_dir)
+    return dataset.rows.select(
         "row_id",
         F.lit(data_dir).alias("data_dir"),
         dataset.cell(roles.system_column).alias("system_text"),
         dataset.cell(roles.instruction_column).alias("user_text"),
         dataset.cell(roles.output_column).alias("assistant_text"),
     )
-    return prepare(texts, out, valid_split)
+
+
+def prepare_folder(
+    spark: SparkSession, data_dir: str, out: str, valid_split: float = DEFAULTS.valid_split
+) -> Preparation:
+    """Prepare the Parquet files in ``data_dir``. Raises :class:`DatasetError` if it has none, or no role columns."""
+    return prepare(dataset_texts(read_data_folder(spark, data_dir), data_dir), out, valid_split)
+
+
+def for_usable_folders[Result](
+    spark: SparkSession, job: Callable[[str], Result], data_dirs: Collection[str]
+) -> dict[str, Result]:
+    """The result of ``job`` for each data folder. One that cannot be used is reported, and the others go on."""
+
+    def attempt(data_dir: str) -> dict[str, Result]:
+        try:
+            return {data_dir: job(data_dir)}
+        except DatasetError as problem:
+            log.warning("Data folder %s cannot be used: %s", data_dir, problem)
+            return {}
+
+    return reduce(operator.or_, side_by_side(spark, attempt, data_dirs), {})
+
+
+def prepare_datasets(
+    spark: SparkSession, datasets: Mapping[str, Dataset], out: str, valid_split: float = DEFAULTS.valid_split
+) -> Preparation:
+    """Prepare many data folders, given by name, in one job: each into ``<out>/data_dir=<name>``."""
+    texts = for_usable_folders(spark, lambda name: dataset_texts(datasets[name], name), datasets).values()
+    return prepare(reduce(DataFrame.union, texts, no_rows(spark, _TEXTS_SCHEMA)), out, valid_split, by=["data_dir"])
 
 
 def prepare_catalogue(
@@ -114,6 +149,34 @@ def prepare_catalogue(
     return prepare(role_texts(files, rows), out, valid_split, by=["data_dir"])
 
 
+def clean_data_folder(
+    spark: SparkSession, data_dir: str, rules: QualityRules = DEFAULT_RULES, key: str = ORDER_COLUMN
+) -> dict[str, int]:
+    """Filter and deduplicate every store in ``data_dir``, whatever its schema, and count the rows by their fate.
+
+    Rows are judged by the folder's role columns; those that stay keep all their cells. Of equal outputs in one store
+    the first stays: by the column ``key`` if there is one, or else in the order of arrival. Rows without an
+    instruction or an output go too, and are listed with the reason in the folder's table ``_incomplete``.
+    Other tools may go on adding parts meanwhile; see :mod:`pairmill.sources.plain_stores`.
+    Raises :class:`DatasetError` if the folder has no store, or no role columns.
+    """
+    plain, generated = PlainStores(spark, data_dir, key=key), PairStore(spark, data_dir).folder.current()
+    if not (plain.names or generated):
+        raise DatasetError(f"There is no Parquet file in {data_dir}.")
+    roles = _role_columns(spark, [*plain.column_names, *(PAIR_COLUMNS if generated else ())], data_dir)
+    names = {"instruction": roles.instruction_column, "output": roles.output_column}
+    store = PairStore(spark, data_dir, plain=plain if plain.names else None, roles=names)
+    reason = rejection("instruction", "output")
+    pairs = store.pairs().select("position", "output_file", "instruction", "output")
+    curation = curate(pairs.where(reason.isNull()), ["output_file"], rules, order="position")
+    incomplete = pairs.select("position.origin.*", reason.alias("reason")).where("reason is not null").drop("arrival")
+    set_aside_count = ParquetTable.like(incomplete, f"{plain.folder}/_incomplete").append(incomplete)
+    store.keep_only(curation.fates.where(F.col("fate") == KEPT))
+    tally = {"incomplete": set_aside_count, **curation.tally}
+    log_tally(f"Cleaned {data_dir}", tally)
+    return tally
+
+
 def clean_and_prepare(
     spark: SparkSession,
     data_dir: str,
@@ -121,7 +184,10 @@ def clean_and_prepare(
     valid_split: float = DEFAULTS.valid_split,
     rules: QualityRules = DEFAULT_RULES,
 ) -> Preparation:
-    """Clean all stores in ``data_dir``, also those written as plain Parquet, and renew the training files."""
+    """Clean the generated pairs in ``data_dir``, also those written as plain Parquet, and renew the training files.
+
+    Files without the lineage columns of a pair are prepared as they are; :func:`clean_data_folder` cleans those too.
+    """
     store = PairStore.in_folder(spark, data_dir)
     if not store.pairs().isEmpty():
         recurate(store, rules)

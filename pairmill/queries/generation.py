@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
-from functools import cache, reduce
+from functools import cache
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +19,7 @@ from pairmill.plans import generation
 from pairmill.plans.generation import GenerationJob
 from pairmill.plans.planning import plan_experiment
 from pairmill.plans.preparation import generate_and_prepare
-from pairmill.queries.inputs import (
-    PLAIN,
-    REPLAY_COMMITS,
-    all_seeds,
-    answer_vectors,
-    experiment_set,
-    replaying_job,
-    working_store,
-)
+from pairmill.queries.inputs import PLAIN, all_seeds, answer_vectors, experiment_set, replaying_job, working_store
 from pairmill.reporting import log
 from pairmill.session import scratch_path, scratch_table
 from pairmill.sources.chat_files import read_chat_files
@@ -34,7 +27,7 @@ from pairmill.sources.store import PAIR_COLUMNS, PairStore
 from pairmill.sources.tables import EMBEDDING_DIMENSIONS, read_table
 from pairmill.teachers.batched import asking
 from pairmill.teachers.replay import logged_takes, replaying
-from pairmill.teachers.stand_in import MirrorTeacher, RehearsedCrash, crashing
+from pairmill.teachers.stand_in import MirrorTeacher, RehearsedCrash, failing_midway
 
 PARAPHRASED = replace(PLAIN, augment=True)
 # Repeated runs rank the log for this many runs at a time.
@@ -57,15 +50,9 @@ def generate_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_dataset_paraphrased(spark: SparkSession, folder: str) -> DataFrame:
     """Generation with paraphrasing on, accounting for every request: ``stored``, ``duplicate`` or its rejection."""
-    job = replaying_job(spark, folder)
-    plan = plan_experiment(PARAPHRASED, require_seeds(all_seeds(spark, folder)), job.store.pairs())
-    outcomes = [wave.outcomes for wave in job.waves(plan)]
-    outcomes = outcomes or [job.curated_answers(plan, plan.requests()).outcomes]
-    return (
-        reduce(DataFrame.unionByName, outcomes)
-        .select("line_id", "sample_no", "batch_no", "source_seed", "instruction", "output", "fate")
-        .replace({KEPT: "stored", EXACT_DUPLICATE: "duplicate"}, subset=["fate"])
-    )
+    outcomes = generation.generate(PARAPHRASED, all_seeds(spark, folder), replaying_job(spark, folder)).outcomes
+    named = outcomes.replace({KEPT: "stored", EXACT_DUPLICATE: "duplicate"}, subset=["fate"])
+    return named.select("line_id", "sample_no", "batch_no", "source_seed", "instruction", "output", "fate")
 
 
 def generate_dataset_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,14 +68,17 @@ def generate_dataset_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generation_batch_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse a crash: generation fails after its first commit, and the same run is then continued.
+    """Rehearse a crash: the tasks that answer die halfway through the batches, and the run is then continued.
 
     Returns the batch log, in which each batch has its tally, beside the characters that the store holds of it.
     """
-    job, prompts = replaying_job(spark, folder), all_seeds(spark, folder)
+    job, prompts = replaying_job(spark, folder), require_seeds(all_seeds(spark, folder))
+    plan = plan_experiment(PLAIN, prompts, job.store.pairs())
     try:
-        generation.generate(PLAIN, prompts, replace(job, answerer=crashing(job.answerer, after=1)), run_id="rehearsal")
-    except RehearsedCrash:
+        replace(job, answerer=failing_midway(job.answerer, math.ceil(plan.last_batch / 2))).run(plan, "rehearsal")
+    except PythonException as failure:
+        if RehearsedCrash.__name__ not in str(failure):
+            raise
         log.warning("The run crashed with %d batches saved, and is continued.", job.store.batch_log().count())
         generation.generate(PLAIN, prompts, job, run_id="rehearsal")
     names = {reason: reason for reason in REJECTIONS} | {"duplicates": "duplicates", "stored": "survivors"}
@@ -117,7 +107,7 @@ def generate_until_done(spark: SparkSession, folder: str) -> DataFrame:
     def job_for(run_no: int) -> GenerationJob:
         takes = takes_for(math.ceil(run_no / _RUNS_PER_RANKING) * _RUNS_PER_RANKING)
         answerer = replaying(takes.where(F.col("take_no") <= run_no * samples), skip=(run_no - 1) * samples)
-        return GenerationJob(store, answerer, commits_per_run=REPLAY_COMMITS)
+        return GenerationJob(store, answerer)
 
     reports = generation.generate_until_done(PLAIN, all_seeds(spark, folder), job_for)
     stored = store.appended().selectExpr("source_seed as seed", "int(substring_index(run_id, '-', -1)) as run_no")
@@ -134,7 +124,7 @@ def generate_experiments(spark: SparkSession, folder: str) -> DataFrame:
     takes = logged_takes(read_table(spark, folder, "raw_pairs"), experiments.highest("samples_per_seed"))
     answerer = replaying(answer_vectors(spark, folder).attach(takes))
     store, embedder = working_store(spark, folder), VectorColumn(EMBEDDING_DIMENSIONS)
-    job = GenerationJob(store, answerer, embedder, commits_per_run=REPLAY_COMMITS)
+    job = GenerationJob(store, answerer, embedder)
     generation.generate_all(experiments, job)
     stored = _generated(job.store)
     return stored.select(

@@ -17,7 +17,7 @@ from pairmill.teachers.replay import logged_takes, replaying
 
 # The default settings, except that the log is the teacher and the seeds are asked as they are.
 PLAIN = Experiment(teacher_model="replay", augment=False)
-# Logged answers cost little to get again, so a run over them is saved in just a few steps.
+# Batches that come from a log are safe there, so they are appended in just a few steps.
 REPLAY_COMMITS = 3
 
 
@@ -61,4 +61,4 @@ def working_store(spark: SparkSession, folder: str, *, as_one_file: bool = False
 def replaying_job(spark: SparkSession, folder: str) -> GenerationJob:
     """A generation job that resumes from all of ``stored_pairs`` and takes its answers from the log."""
     answerer = replaying(logged_takes(read_table(spark, folder, "raw_pairs"), PLAIN.samples_per_seed))
-    return GenerationJob(working_store(spark, folder, as_one_file=True), answerer, commits_per_run=REPLAY_COMMITS)
+    return GenerationJob(working_store(spark, folder, as_one_file=True), answerer)

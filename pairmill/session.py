@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,6 +34,7 @@ SESSION_DEFAULTS = {
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Below this range spreading costs more than it saves; above it Spark makes enough partitions itself.
 _FEW_ROWS_PER_CORE = range(250, 25_000)
+_JOBS_AT_A_TIME = 6
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -125,6 +128,16 @@ def spread_if_few(rows: DataFrame, count: int) -> DataFrame:
     return rows.repartition(cores) if count // cores in _FEW_ROWS_PER_CORE else rows
 
 
+def side_by_side[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``job`` on several items at a time, so that small ones do not leave the cluster idle."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(_JOBS_AT_A_TIME) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [run.result() for run in started]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, the one on which Spark bases its own choice of join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pairmill.errors import SettingsError
 from pairmill.operators.numbering import numbered_in_ranges
 from pairmill.session import no_rows
+from pairmill.sources.evolving import quoted
 from pairmill.sources.files import full_uri, verbatim
 from pairmill.sources.fixed_paths import FixedPaths
-from pairmill.sources.store import PAIR_COLUMNS, PairStore
+from pairmill.sources.layouts import distinct_names
+from pairmill.sources.store import PAIR_COLUMNS, PairStore, further_columns
 
 _KIND = "exported_pairs"
 _SCHEMA = "output_file string, row_no long, instruction string, output string, source_seed string, teacher_model string"
@@ -18,22 +20,26 @@ _SCHEMA = "output_file string, row_no long, instruction string, output string, s
 
 def _entry_name(partition: str) -> str:
     """Spark has escaped what a path cannot hold. A name that is empty, or that readers would hide, is escaped here."""
-    name = partition.removeprefix("name=@")
+    name = partition.removeprefix("entry=@")
     return f"%{ord(name[0]):X}{name[1:]}" if name.startswith((".", "_")) else name or "%"
 
 
 def export_store(store: PairStore, folder: str) -> None:
     """Write every stored pair, unchanged, to ``<folder>/<output_file>``, in place of the last export there.
 
-    ``row_no`` numbers the pairs of an output file from 1, in the order of appending. The store is only read.
+    ``row_no`` numbers the pairs of an output file from 1, in the order of appending. Further columns, such as
+    ``system``, come along. The store is only read.
     """
     spark = store.folder.spark
     if full_uri(spark, folder) == full_uri(spark, store.folder.path):
         raise SettingsError("An export into the store's own folder would be read as further pairs.")
-    pairs = store.pairs().select("output_file", "position", *PAIR_COLUMNS)
-    rows = numbered_in_ranges(pairs, "row_no", by=["output_file"], order=["position"])
-    named = rows.select(F.concat(F.lit("@"), "output_file").alias("name"), "output_file", "row_no", *PAIR_COLUMNS)
-    writer = named.sortWithinPartitions("name", "row_no").write.format("parquet").partitionBy("name")
+    pairs = store.pairs()
+    names = [*PAIR_COLUMNS, *further_columns(pairs)]
+    packed = pairs.select("output_file", "position", F.struct(*map(quoted, names)).alias("pair"))
+    rows = numbered_in_ranges(packed, "row_no", by=["output_file"], order=["position"])
+    named = rows.select(F.concat(F.lit("@"), "output_file"), "output_file", "row_no", "pair.*")
+    named = named.toDF(*distinct_names(["entry", "output_file", "row_no", *names]))
+    writer = named.sortWithinPartitions("entry", "row_no").write.format("parquet").partitionBy("entry")
     FixedPaths(spark, folder, _KIND).publish(writer, _entry_name)
 
 

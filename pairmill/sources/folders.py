@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pairmill.errors import DatasetError
-from pairmill.session import scratch_path
-from pairmill.sources.files import names_descending, verbatim
-from pairmill.sources.store import PAIR_COLUMNS, PairStore
+from pairmill.session import no_rows
+from pairmill.sources.evolving import quoted
+from pairmill.sources.manifest import entry_of
+from pairmill.sources.plain_stores import ORDER_COLUMN, PlainStores
+from pairmill.sources.store import PAIR_COLUMNS, PairStore, further_columns
 
 
 @dataclass(frozen=True)
@@ -36,54 +34,25 @@ class Dataset:
         return F.col("cells")[self.column_names.index(name)]
 
 
-def read_data_folder(spark: SparkSession, data_dir: str) -> Dataset:
+def read_data_folder(spark: SparkSession, data_dir: str, key: str = ORDER_COLUMN) -> Dataset:
     """Unite the ``*.parquet`` entries directly in ``data_dir``, and the pair store there if it has one.
 
-    An entry is a file, or a folder of part files as Spark writes them. Other subfolders are not read,
-    and neither is an entry whose rows the store has taken over since.
+    An entry is a file, or a folder of part files as Spark writes them. Other subfolders are not read, and neither
+    are rows that a cleaning has removed. ``row_id`` is ``<entry>:<key>`` where a row has a value in the column
+    ``key``, and else ``<part>:<place in it>``; cleaning does not change it.
     """
-    store = PairStore(spark, data_dir)
-    entries = sorted(set(names_descending(spark, data_dir, "*.parquet")) - store.absorbed_files())
-    paths = [verbatim(f"{data_dir.rstrip('/')}/{name}") for name in entries]
-    parts = []
-    if paths:
-        exact = spark.newSession()
-        exact.conf.set("spark.sql.caseSensitive", "true")
-        parts += [_read_part(spark, exact, group, schema) for group, schema in _mergeable(exact, paths)]
-    if store.folder.current():
-        stored = store.pairs().select(F.expr("string(position) as row_id"), F.array(*PAIR_COLUMNS).alias("cells"))
-        parts.append(Dataset(list(PAIR_COLUMNS), stored))
-    if not parts:
+    plain, store = PlainStores(spark, data_dir, key=key), PairStore(spark, data_dir)
+    pairs = store.pairs() if store.folder.current() else None
+    stored_names = [] if pairs is None else [*PAIR_COLUMNS, *further_columns(pairs)]
+    names = list(dict.fromkeys([*plain.column_names, *stored_names]))
+    if not (plain.names or stored_names):
         raise DatasetError(f"There is no Parquet file in {data_dir}.")
 
-    names = list(dict.fromkeys(name for part in parts for name in part.column_names))
-    widened = (part.rows.select("row_id", F.array(*map(part.cell, names)).alias("cells")) for part in parts)
-    return Dataset(names, reduce(DataFrame.union, widened))
-
-
-def _mergeable(exact: SparkSession, paths: list[str]) -> Iterator[tuple[list[str], StructType]]:
-    """Runs of paths with their merged schema. Spark reads the footers in parallel; a clash of types halves the run."""
-    try:
-        schema = exact.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
-    except (PySparkException, Py4JJavaError) as error:
-        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
-            raise
-        yield from _mergeable(exact, paths[: len(paths) // 2])
-        yield from _mergeable(exact, paths[len(paths) // 2 :])
-    else:
-        yield paths, schema
-
-
-def _read_part(spark: SparkSession, exact: SparkSession, paths: list[str], schema: StructType) -> Dataset:
-    def scan(session: SparkSession) -> DataFrame:
-        cells = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in schema.names)
-        row_id = F.concat_ws(":", F.substring_index("_metadata.file_path", "/", -2), "_metadata.row_index")
-        files = session.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
-        return files.select(row_id.alias("row_id"), F.array(*cells).alias("cells"))
-
-    if len({name.lower() for name in schema.names}) == len(schema.names):
-        return Dataset(schema.names, scan(spark))
-    # Only the case-sensitive session can tell these columns apart; it hands the cells over through a table.
-    handover = scratch_path(spark, "cells")
-    scan(exact).write.parquet(handover)
-    return Dataset(schema.names, spark.read.parquet(handover))
+    parts = [no_rows(spark, "row_id string, cells array<string>")]
+    for layout in plain.layouts():
+        row_id = F.coalesce(F.concat(entry_of("part"), F.lit(":"), layout.text(key)), F.expr("part || ':' || row"))
+        parts.append(layout.rows.select(row_id, F.array(*map(layout.text, names))))
+    if pairs is not None:
+        cells = ", ".join(f"string({quoted(name) if name in stored_names else 'null'})" for name in names)
+        parts.append(pairs.selectExpr("string(position)", f"array({cells})"))
+    return Dataset(names, reduce(DataFrame.union, parts))

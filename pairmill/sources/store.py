@@ -2,35 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.functions.text import or_empty
 from pairmill.operators.skew import lookup_join
-from pairmill.session import few_rows, measured_checkpoint
+from pairmill.session import measured_checkpoint
 from pairmill.settings import DEFAULTS
-from pairmill.sources.commits import Commit, ParquetTable
-from pairmill.sources.files import exists, full_uri, names_descending, verbatim
+from pairmill.sources.evolving import EvolvingTable, quoted, united
+from pairmill.sources.files import exists
+from pairmill.sources.layouts import distinct_names
+from pairmill.sources.manifest import entry_of
+from pairmill.sources.plain_stores import ORDER_COLUMN, PlainStores, origin
 
 PAIR_COLUMNS = ("instruction", "output", "source_seed", "teacher_model")
 _SCHEMA = """
     instruction string, output string, source_seed string, teacher_model string,
     append_no long, run_id string, experiment_id long, batch_id long, pair_id long, line_id long, sample_no int,
-    part string, output_file string"""
+    output_file string"""
+_OWN_COLUMNS = (*(column.split()[0] for column in _SCHEMA.split(",")), "origin", "position", "commit")
 _BATCH = ("experiment_id", "batch_id")
 _LOG_SCHEMA = "append_no long, run_id string, experiment_id long, batch_id long, tally map<string, long>"
 
 
-def _plain_pairs(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A plain Parquet file or folder of pairs, ordered by a unique ``stored_id`` or else by part and row."""
-    pairs = spark.read.parquet(verbatim(f"{folder}/{name}")).drop("part")
-    if "stored_id" not in pairs.columns:
-        part = F.replace("_metadata.file_path", F.lit(full_uri(spark, folder)))
-        pairs = pairs.withColumns({"part": part, "stored_id": F.col("_metadata.row_index")})
-    return pairs.withColumn("output_file", F.lit(name))
+def further_columns(pairs: DataFrame) -> list[str]:
+    """The columns of a store's pairs that came with the data, such as ``system``, and are not the store's own."""
+    return [name for name in pairs.columns if name not in _OWN_COLUMNS]
+
+
+def _output_file(pairs: DataFrame) -> Column:
+    return F.col("output_file") if "output_file" in pairs.columns else F.lit(DEFAULTS.output_file)
+
+
+def _adopted(rows: DataFrame, cells: Mapping[str, Column], roles: Mapping[str, str], **own: Column) -> DataFrame:
+    """Existing rows as pairs. ``roles`` names the cells that fill the store's columns; all others are further ones."""
+    filled = {column: cells.get(name, F.lit(None)) for column, name in roles.items()}
+    values = {column: filled[column].cast("string") for column in PAIR_COLUMNS}
+    values |= {"append_no": F.lit(0).cast("long"), "pair_id": filled["pair_id"].cast("string").try_cast("long"), **own}
+    others = [name for name in cells if name not in roles.values()]
+    values |= zip(distinct_names(others, _OWN_COLUMNS), map(cells.get, others))
+    return rows.select(*(value.alias(name) for name, value in values.items()))
 
 
 class PairStore:
@@ -40,53 +53,48 @@ class PairStore:
     ``batch_id``, its ``pair_id`` within that batch, and the ``line_id`` and ``sample_no`` of its seed.
     An append becomes visible as a whole, so the store only ever holds whole batches.
 
-    The store can adopt existing pairs as its start: a table ``earlier``, ordered by a unique ``stored_id``,
-    and the ``plain_files`` of these names in ``path``. They are read where they lie and are never changed.
-    Once the store has been rewritten it holds what it needs of them, and does not read them any more.
+    The store can adopt existing pairs, which then come before its own: a table ``earlier``, ordered by a unique
+    ``stored_id``, and the ``plain`` stores beside it, each as the output file of its name. ``roles`` tells under
+    which names those keep the columns of a pair, if not under the usual ones. Neither is ever changed. The first
+    rewrite copies what stays of ``earlier``; plain stores are followed part by part as other tools add to them.
+
+    Further columns, adopted or appended, survive cleaning and compaction; see :mod:`pairmill.sources.evolving`.
+    One that is named like a column of the store's own gets an underscore after its name.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, earlier: DataFrame | None = None, plain_files: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        earlier: DataFrame | None = None,
+        plain: PlainStores | None = None,
+        roles: Mapping[str, str] | None = None,
     ) -> None:
-        self._table = ParquetTable(spark, path, _SCHEMA, partition_by=["output_file"])
+        self._table = EvolvingTable(spark, path, _SCHEMA, partition_by=["output_file"])
         self.folder = self._table.folder
-        self._earlier = earlier
-        self._plain_files = {name: _plain_pairs(spark, self.folder.path, name) for name in plain_files}
+        self._earlier, self._plain, self._roles = earlier, plain, roles or {}
 
     @classmethod
     def continuing(cls, spark: SparkSession, path: str, output_file: str) -> PairStore:
         """The store at ``path``, which adopts the plain Parquet file ``output_file`` if one lies there."""
-        present = output_file and exists(spark, f"{path.rstrip('/')}/{output_file}")
-        return cls(spark, path, plain_files=[output_file] if present else ())
+        present = output_file and "/" not in output_file and exists(spark, f"{path.rstrip('/')}/{output_file}")
+        return cls(spark, path, plain=PlainStores(spark, path, [output_file]) if present else None)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str) -> PairStore:
         """The store at ``path``, which adopts every ``*.parquet`` there that has the columns of a pair."""
-        names = sorted(names_descending(spark, path, "*.parquet"))
-        stores = [name for name in names if set(PAIR_COLUMNS) <= set(_plain_pairs(spark, path, name).columns)]
-        return cls(spark, path, plain_files=stores)
-
-    def absorbed_files(self) -> set[str]:
-        """The plain files that a rewrite has taken over. Whoever read them too would see their rows again."""
-        return {row.name for row in self.folder.attachment("absorbed", "name string").collect()}
+        names = PlainStores(spark, path).names
+        stores = [name for name in names if set(PAIR_COLUMNS) <= set(PlainStores(spark, path, [name]).column_names)]
+        return cls(spark, path, plain=PlainStores(spark, path, stores) if stores else None)
 
     def pairs(self) -> DataFrame:
         """All stored pairs. ``position`` identifies a row and gives the order of appending."""
-        commits = self.folder.current()
-        rewritten = bool(commits) and commits[0].replaces
-        absorbed = self.absorbed_files() if rewritten and self._plain_files else set()
-        adopted = [pairs for name, pairs in self._plain_files.items() if name not in absorbed]
-        if self._earlier is not None and not rewritten:
-            adopted.append(self._with_output_file(self._earlier))
-        as_first = {"append_no": F.lit(0), "pair_id": F.col("stored_id")}
-        conformed = (self._table.conform(pairs.drop("run_id", *_BATCH).withColumns(as_first)) for pairs in adopted)
-        position = F.struct("append_no", "part", "batch_id", "experiment_id", "pair_id", "output_file")
-        return reduce(DataFrame.unionByName, conformed, self.committed(commits)).withColumn("position", position)
-
-    def committed(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The pairs in the given commits, or in all current ones."""
+        return self._placed([*self._held(), *self._followed()])
+
+    def committed(self) -> DataFrame:
+        """The pairs in the store's own files."""
         # An empty partition value comes back from its folder name as null.
-        return self._table.read(commits).drop("commit").withColumn("output_file", or_empty("output_file"))
+        return self._table.read().withColumn("output_file", or_empty("output_file"))
 
     def appended(self) -> DataFrame:
         """The pairs that were added to the store, as opposed to adopted."""
@@ -100,11 +108,6 @@ class PairStore:
         """``experiment_id`` and ``batch_id`` of every batch that the run has saved, even if cleaning emptied it."""
         return self._all_batches().where(F.col("run_id") == run_id).select(*_BATCH).distinct()
 
-    def pairs_before(self, run_id: str) -> DataFrame:
-        """The pairs that were there when the run saved its first batch; all pairs if it has saved none."""
-        first = run_id and self.batch_log().where(F.col("run_id") == run_id).agg(F.min("append_no")).first()[0]
-        return self.pairs().where(F.col("append_no") < first) if first else self.pairs()
-
     def summary(self) -> DataFrame:
         """Per output file: the rows adopted, the rows and batches appended, and the characters of all outputs."""
         return (
@@ -118,17 +121,27 @@ class PairStore:
             )
         )
 
-    def append(self, pairs: DataFrame, run_id: str, label: str = "", tallies: DataFrame | None = None) -> int:
+    def append(
+        self,
+        pairs: DataFrame,
+        run_id: str,
+        label: str = "",
+        tallies: DataFrame | None = None,
+        further: Sequence[str] = (),
+    ) -> int:
         """Add pairs in one commit and return their number; none if ``label`` was committed before.
 
-        ``tallies (experiment_id, batch_id, tally)`` enter the batch log in the same commit.
+        ``tallies (experiment_id, batch_id, tally)`` enter the batch log in the same commit. Of the columns that
+        the store does not have of its own, those named in ``further`` are kept.
         """
-        origin = {"run_id": F.lit(run_id), "append_no": F.lit(self.folder.next_number()).cast("long")}
-        lineage = {"source_seed": or_empty("source_seed"), "teacher_model": or_empty("teacher_model"), **origin}
-        attachments = {} if tallies is None else {"batches": tallies.withColumns(origin)}
-        return self._table.append(self._with_output_file(pairs).withColumns(lineage), label, **attachments)
-
-    def append_batches(self, pairs: DataFrame, run_id: str, commits: int = 1) -> int:
+        stamp = {"run_id": F.lit(run_id), "append_no": F.lit(self.folder.next_number()).cast("long")}
+        lineage = {"source_seed": or_empty("source_seed"), "teacher_model": or_empty("teacher_model"), **stamp}
+        kept = dict(zip(distinct_names(further, _OWN_COLUMNS), (F.col(quoted(name)) for name in further)))
+        attachments = {} if tallies is None else {"batches": tallies.withColumns(stamp)}
+        rows = pairs.withColumns({**lineage, **kept, "output_file": _output_file(pairs)})
+        return self._table.append(rows, list(kept), label, **attachments)
+
+    def append_batches(self, pairs: DataFrame, run_id: str, commits: int = 1, further: Sequence[str] = ()) -> int:
         """Add the batches that ``run_id`` has not stored yet, so that delivering a batch again changes nothing.
 
         A batch is known by ``experiment_id`` and ``batch_id``, and must be delivered whole. The batches are
@@ -143,27 +156,61 @@ class PairStore:
         )
         ends = sorted(set(steps["ends"] or ()))
         parts = (fresh.where((by_id > start) & (by_id <= end)) for start, end in zip([float("-inf"), *ends], ends))
-        return sum(self.append(part, run_id) for part in parts)
+        return sum(self.append(part, run_id, further=further) for part in parts)
+
+    def keep_only(self, positions: DataFrame) -> None:
+        """Rewrite the store with just the rows at these ``position`` values.
 
-    def keep_only(self, positions: DataFrame) -> int:
-        """Rewrite the store with just the rows at these ``position`` values. Until that is done it reads as before."""
-        return self._rewrite(self.pairs().join(positions.select("position"), "position", "left_semi"))
+        Its own files change all at once, and so do the plain stores. Until then each reads as before.
+        """
+        if self._holds_any():
+            self._rewrite(self._placed(self._held()).join(positions.select("position"), "position", "left_semi"))
+        if self._plain:
+            self._plain.keep_only(positions.select("position.origin").where("origin is not null"))
 
-    def compact(self) -> int:
+    def compact(self) -> None:
         """Rewrite the store as few, evenly sized files per output file. Until that is done it reads as before."""
-        return self._rewrite(self.pairs().hint("rebalance", "output_file"))
+        if self._holds_any():
+            self._rewrite(united(self._held()).hint("rebalance", "output_file"))
+        if self._plain:
+            self._plain.compact()
+
+    def _holds_any(self) -> bool:
+        return self._earlier is not None or bool(self.folder.current())
+
+    def _held(self) -> list[DataFrame]:
+        """The pairs that a rewrite puts into the store's own files."""
+        earlier = self._earlier
+        if earlier is None or any(commit.replaces for commit in self.folder.current()):
+            return [self.committed()]
+        cells = {name: F.col(quoted(name)) for name in earlier.columns if name != "output_file"}
+        roles = {column: column for column in PAIR_COLUMNS} | {"pair_id": ORDER_COLUMN}
+        return [self.committed(), _adopted(earlier, cells, roles, output_file=_output_file(earlier))]
+
+    def _followed(self) -> list[DataFrame]:
+        """The pairs of the plain stores."""
+        if not self._plain:
+            return []
+        roles = {column: column for column in PAIR_COLUMNS} | {"pair_id": self._plain.key, **self._roles}
+        own = {"output_file": entry_of("part"), "origin": origin()}
+        return [
+            _adopted(layout.rows, {name: layout.cell(name) for name in layout.schema.names}, roles, **own)
+            for layout in self._plain.layouts()
+        ]
+
+    @staticmethod
+    def _placed(frames: Sequence[DataFrame]) -> DataFrame:
+        pairs = united(frames)
+        source = "origin" if "origin" in pairs.columns else "cast(null as struct<arrival long, part string, row long>)"
+        position = f"struct(append_no, batch_id, experiment_id, pair_id, {source} as origin, output_file)"
+        return pairs.withColumn("position", F.expr(position)).drop("origin")
 
     def _all_batches(self) -> DataFrame:
         in_pairs = self.committed().where("append_no > 0").select("append_no", "run_id", *_BATCH)
         return self.batch_log().unionByName(in_pairs, allowMissingColumns=True)
 
-    def _rewrite(self, pairs: DataFrame) -> int:
-        """The new commit stands in for all others, so it also has to remember their batches and files."""
+    def _rewrite(self, pairs: DataFrame) -> None:
+        """The new commit stands in for all others, so it also has to remember their batches."""
         batches = self._all_batches().groupBy("run_id", *_BATCH)
         batches = batches.agg(F.min("append_no").alias("append_no"), F.any_value("tally", True).alias("tally"))
-        names = [(name,) for name in sorted(self.absorbed_files() | self._plain_files.keys())]
-        return self._table.replace(pairs, batches=batches, absorbed=few_rows(self.folder.spark, names, "name string"))
-
-    @staticmethod
-    def _with_output_file(pairs: DataFrame) -> DataFrame:
-        return pairs if "output_file" in pairs.columns else pairs.withColumn("output_file", F.lit(DEFAULTS.output_file))
+        self._table.replace(pairs, further_columns(pairs), batches=batches)

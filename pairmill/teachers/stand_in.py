@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pairmill.operators.skew import Lookup
+from pairmill.session import task_count
 from pairmill.teachers.batched import Answerer, Prompt
+from pairmill.teachers.work import BatchWork
 
 
 class RehearsedCrash(RuntimeError):
@@ -19,7 +23,7 @@ def crashing(answerer: Answerer, after: int) -> Answerer:
     """An answerer that serves ``after`` waves, and then brings the whole run down."""
     waves = count()
 
-    def answer(requests: DataFrame, openings: Lookup) -> DataFrame:
+    def answer(requests: DataFrame, openings: Lookup) -> BatchWork | DataFrame:
         if next(waves) >= after:
             raise RehearsedCrash(f"stopped after {after} waves")
         return answerer(requests, openings)
@@ -27,6 +31,28 @@ def crashing(answerer: Answerer, after: int) -> Answerer:
     return answer
 
 
+def failing_midway(answerer: Answerer, after_batch: int) -> Answerer:
+    """An answerer whose tasks die when they come to a batch beyond ``after_batch``, which fails the stage.
+
+    Answers that are ready-made go to so few tasks that each has given some by then.
+    """
+
+    def until_the_crash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if (batch_no := rows["batch_no"][0].as_py()) > after_batch:
+                raise RehearsedCrash(f"stopped before batch {batch_no}")
+            yield rows
+
+    def answer(requests: DataFrame, openings: Lookup) -> BatchWork:
+        work = answerer(requests, openings)
+        if isinstance(work, DataFrame):
+            work = BatchWork.given(work, min(after_batch, task_count(requests.sparkSession)))
+        loop = work.answer
+        return replace(work, answer=lambda batches: loop(until_the_crash(batches)))
+
+    return answer
+
+
 @dataclass(frozen=True)
 class MirrorTeacher:
     """Answers with the place in the batch and the words reversed, so a split or reordered batch shows.

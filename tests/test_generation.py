@@ -176,7 +176,7 @@ def test_a_task_that_is_lost_midway_neither_loses_nor_doubles_a_pair(spark, tmp_
                 raise ConnectionError("made-up loss of an executor")
 
     def answerer(requests, openings):
-        answered = _echo()(requests, openings)
+        answered = _echo()(requests, openings).frame()
         return answered.mapInArrow(dying_once, answered.schema)
 
     store = PairStore(spark, str(tmp_path))
