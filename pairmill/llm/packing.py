@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pairmill.errors import SettingsError
 from pairmill.llm.arrays import Ragged, offsets_of, ranges
 from pairmill.llm.documents import unused_name
+from pairmill.llm.quantized import literal
 from pairmill.llm.staging import staged
 from pairmill.llm.tokens import Encoder, encodable_text
 from pairmill.operators.numbering import numbered
@@ -124,7 +125,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add to ``pieces (doc_id, piece, length, ...)`` the ``sequence_id`` and the ``offset`` at which each lies.
 
     Sequences are numbered from 0 and have no gaps. Pieces of one length are taken in a fixed pseudo-random order,
-    which mixes the sources. Columns that already have one of the two names are replaced.
+    which mixes the sources. Columns that already have one of the two names are replaced, and all others are kept
+    whatever they are called. An empty table gives no sequence.
     """
     spark, pieces = pieces.sparkSession, staged(pieces.drop("sequence_id", "offset"), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -145,7 +147,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     # The pieces of a common length are numbered in as many blocks as it takes to keep the tasks even.
     per_block = sum(counts.values()) // (_BLOCKS_PER_TASK * task_count(spark)) + 1
-    blocks = F.expr(f"array({','.join(str(counts.get(n, 0) // per_block + 1) for n in range(capacity + 1))})")
+    blocks = literal([counts.get(length, 0) // per_block + 1 for length in range(capacity + 1)])
     draw, name = F.xxhash64("doc_id", "piece"), unused_name(pieces, "place")
     block = F.pmod(draw, F.get(blocks, F.col("length").cast("int")))
     ranked = numbered(pieces.withColumn(name, draw), name, by=["length"], blocks=[block], order=[name])

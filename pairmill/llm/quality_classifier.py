@@ -28,6 +28,9 @@ _SLICE_BYTES = 1 << 20
 _FEWEST_DOCUMENTS = 2
 _CALIBRATION_FOLDS = 3
 _MAX_EPOCHS, _TOLERANCE = 50, 0.1
+_PER_FEATURE = {"features": np.int32, "ratios": np.float32, "weights": np.float32}
+# The model comes back in small rows, since every step of collecting a row makes another copy of it.
+_FEATURES_PER_ROW = 1 << 13
 
 
 def _character_class(byte: int) -> int:
@@ -135,8 +138,9 @@ def _fit_linear(examples: list[np.ndarray], good: np.ndarray, cost: float) -> tu
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted NB-SVM. Its size is fixed by the number of hashed features, whatever the corpus."""
+    """A fitted NB-SVM: the ``features`` that have evidence, of which the hash space bounds the number."""
 
+    features: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
@@ -145,11 +149,15 @@ class QualityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that the whole text is good. One without any known n-gram is scored by the bias alone."""
-        linear = spark.sparkContext.broadcast((self.ratios, self.weights, self.bias))
-        slope, intercept = self.slope, self.intercept
+        shared = spark.sparkContext.broadcast({name: getattr(self, name) for name in _PER_FEATURE})
+        bias, slope, intercept = self.bias, self.slope, self.intercept
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(slope * _margins(ngram_indicators(texts), *linear.value) + intercept))
+            # A worker keeps its copy of a broadcast value, so it lays the model out only once.
+            if "dense" not in (model := shared.value):
+                model["dense"] = np.zeros((2, 1 << _FEATURE_BITS), np.float32)
+                model["dense"][:, model["features"]] = model["ratios"], model["weights"]
+            return pa.array(_sigmoid(slope * _margins(ngram_indicators(texts), *model["dense"], bias) + intercept))
 
         return map_texts(text, probabilities, "double", _SLICE_BYTES)
 
@@ -162,7 +170,9 @@ def _fit(examples: list[np.ndarray], good: np.ndarray, cost: float) -> QualityMo
         inside, outside = ([examples[i] for i in np.flatnonzero(part)] for part in (folds != fold, folds == fold))
         unseen = Ragged(np.concatenate(outside), offsets_of([len(features) for features in outside]))
         margins[folds == fold] = _margins(unseen, *_fit_linear(inside, good[folds != fold], cost))
-    return QualityModel(*_fit_linear(examples, good, cost), *_platt_scaling(margins, good).tolist())
+    ratios, weights, bias = _fit_linear(examples, good, cost)
+    known = np.flatnonzero(ratios).astype(np.int32)
+    return QualityModel(known, ratios[known], weights[known], bias, *_platt_scaling(margins, good).tolist())
 
 
 def fit_quality_model(
@@ -178,15 +188,18 @@ def fit_quality_model(
         if received := list(batches):
             rows = pa.Table.from_batches(received).sort_by("draw")
             model = _fit(list(Ragged.from_binary(rows["features"], np.int32)), rows["good"].to_numpy(), cost)
-            vectors = np.concatenate([model.ratios, model.weights]).tobytes()
-            yield pa.record_batch({"vectors": [vectors], "numbers": [[model.bias, model.slope, model.intercept]]})
+            for start in range(0, len(model.features) + 1, _FEATURES_PER_ROW):
+                part = {name: [getattr(model, name)[start:][:_FEATURES_PER_ROW].tobytes()] for name in _PER_FEATURE}
+                yield pa.record_batch(part | {"numbers": [[model.bias, model.slope, model.intercept]]})
 
     features = map_texts(F.col("text"), lambda texts: ngram_indicators(texts).to_binary(), "binary", _SLICE_BYTES)
     sample = labelled_sample(docs, labels, limit).withColumns({"good": F.col("label") == 1, "features": features})
-    fitted = sample.drop("text").repartition(1).mapInArrow(fit, "vectors binary, numbers array<double>").collect()
+    schema = "features binary, ratios binary, weights binary, numbers array<double>"
+    fitted = sample.drop("text").repartition(1).mapInArrow(fit, schema).collect()
     if not fitted:
         return _fit([], np.empty(0, bool), cost)
-    return QualityModel(*np.frombuffer(fitted[0].vectors, np.float32).reshape(2, -1), *fitted[0].numbers)
+    columns = (np.frombuffer(b"".join(part[name] for part in fitted), kind) for name, kind in _PER_FEATURE.items())
+    return QualityModel(*columns, *fitted[0].numbers)
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:

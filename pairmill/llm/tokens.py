@@ -124,12 +124,10 @@ class _WordMemo(_WholeTexts):
 
 
 class Encoder:
-    """A tokenizer for use inside tasks. Its file is read where the job is submitted, and broadcast."""
+    """A tokenizer for use inside tasks. Its file is read where the job is submitted, and parsed by the workers."""
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
-        definition = Path(path).read_text(encoding="utf-8")
-        self._kind = _WordMemo if _cuts_at_words(json.loads(definition)) else _WholeTexts
-        self._shared = spark.sparkContext.broadcast({"definition": definition})
+        self._shared = spark.sparkContext.broadcast({"file": Path(path).read_bytes()})
         self._end_id = end_id
 
     def encode(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
@@ -137,7 +135,8 @@ class Encoder:
         # A worker keeps its copy of a broadcast value from task to task, and with it what has been learnt.
         state = self._shared.value
         if "tokenizer" not in state:
-            state["tokenizer"] = self._kind(state["definition"])
+            definition = state["file"].decode()
+            state["tokenizer"] = (_WordMemo if _cuts_at_words(json.loads(definition)) else _WholeTexts)(definition)
         for rows in text_slices(batch["text"], _SLICE_BYTES):
             ids = state["tokenizer"].encode(batch["text"][rows])
             # The word tables of a slice are far larger than its ids; Arrow would otherwise hold on to that memory.
