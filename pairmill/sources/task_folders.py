@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import BinaryIO
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -63,9 +64,10 @@ class TaskFolder:
         with file_system.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
-    def create(self, name: str) -> pa.NativeFile:
-        """A new file, unbuffered and open for writing."""
+    def create(self, name: str) -> BinaryIO:
+        """A new file, open for writing. In a mounted folder it has a ``fileno``, for syncing."""
         file_system, path = self.locate(name)
         if self.is_mounted:
             file_system.create_dir(path.rpartition("/")[0])
+            return open(path, "wb")
         return file_system.open_output_stream(path, compression=None)
