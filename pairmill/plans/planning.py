@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -141,6 +142,13 @@ class ExperimentSet:
         forced = {name: F.lit(value) for name, value in values.items()}
         return replace(self, experiments=self.experiments.withColumns(forced))
 
+    def taught_by(self, teachers: Iterable[str]) -> ExperimentSet:
+        """The experiments whose ``teacher_model`` is one of these. It warns about the others, null included."""
+        has_teacher = F.coalesce(F.col("teacher_model").isin(list(teachers)), F.lit(False))
+        untaught = self.experiments.where(~has_teacher).select("experiment_id", "teacher_model")
+        warn_each(untaught, "Experiment {experiment_id} does not run: there is no usable teacher {teacher_model!r}.")
+        return replace(self, experiments=self.experiments.where(has_teacher))
+
     def highest(self, name: str) -> int:
         """The highest value of a count setting among the experiments."""
         return self.experiments.select(setting(name)).agg(F.max(name)).first()[0] or 0
