@@ -152,6 +152,19 @@ class Ragged:
         return ordered.where(fresh), np.diff(run_offsets(fresh))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by the integer ``key`` into batches of about ``size`` that split no group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            rows = pa.concat_batches([*held, batch.slice(start, size)])
+            last_group = int(np.flatnonzero(changes(rows[key].to_numpy()))[-1])
+            if last_group:
+                yield rows.slice(0, last_group)
+            held = [rows.slice(last_group)]
+    yield from held
+
+
 def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Cut a column into runs of whole texts that hold at most ``limit`` bytes and one text more."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -2,7 +2,8 @@
 
 The shingles of every document are ordered by their frequency in the corpus, rarest first. Two sets that are
 similar enough must then share a shingle within short prefixes, so only those are joined. The length and the
-positional filter are part of that join; the suffix filter and the exact overlap follow once per pair.
+positional filter are part of that join, and so is a bitmap filter (Sandes, Teodoro and Melo, 2020), which tells
+pages of one template apart. The suffix filter and the exact overlap follow once per pair, tile by tile.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle
 is one shingle; a null or blank text has none and links with nothing. Shingles are compared by 64-bit hashes.
@@ -22,15 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.errors import SettingsError
-from pairmill.llm.arrays import Ragged
+from pairmill.llm.arrays import Ragged, whole_groups
 from pairmill.llm.census import BLOCK_BYTES, Block, Count, with_corpus_counts
 from pairmill.llm.components import LINKS_PER_TASK, connected_components
 from pairmill.llm.documents import one_per_id
 from pairmill.llm.lanes import ROWS_PER_LANE, Lanes
+from pairmill.llm.overlaps import SortedSets
 from pairmill.llm.staging import staged
 from pairmill.llm.words import find_words, ngram_hashes
 
-_SUFFIX_DEPTH = 2
+_SETS_PER_STEP = 512
+# Long sets make a tile smaller, so that its tokens number about this many at most.
+_TOKENS_PER_TILE = 1 << 20
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 # A token is a shingle's hash with its frequency class in the leading bits, so that tokens sort rarest first.
 _HASH_BITS = 56
 
@@ -87,20 +92,6 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return staged(sets, "shingle-sets")
 
 
-def hamming_bound(x: np.ndarray, y: np.ndarray, depth: int = _SUFFIX_DEPTH) -> int:
-    """The suffix filter: a lower bound on how many elements just one of two sorted sets has.
-
-    Both are split at the middle element of one, and the parts on either side must differ by their lengths.
-    """
-    if not (depth and len(x) and len(y)):
-        return abs(len(x) - len(y))
-    middle = len(y) // 2
-    place = int(x.searchsorted(y[middle]))
-    found = int(place < len(x) and x[place] == y[middle])
-    below = hamming_bound(x[:place], y[:middle], depth - 1)
-    return below + (1 - found) + hamming_bound(x[place + found :], y[middle + 1 :], depth - 1)
-
-
 class PrefixJoin:
     """The join between the representatives of the different sets, the lowest ``doc_id`` of each."""
 
@@ -134,13 +125,21 @@ class PrefixJoin:
     def _postings(self, sets: DataFrame, *columns: str) -> DataFrame:
         """One row per prefix token. ``rest`` counts the set's tokens from this one on."""
         placed = sets.select("id", "size", "shared", *columns, F.posexplode("prefix"))
-        return placed.selectExpr("col AS token", "id", "size", "shared - pos AS rest", *columns)
+        return placed.selectExpr("col AS token", "id", "size", "shared", "shared - pos AS rest", *columns)
 
     def _prefixes(self) -> DataFrame:
-        """Each set without its last tokens: one fewer of them than the least overlap that a link needs."""
+        """Each set without its last tokens: one fewer of them than the least overlap that a link needs.
+
+        The words of its bitmap come along. Every token flips the one bit that its last bits name.
+        """
         least_overlap = f"int(({self.similarity.percent} * size + 99) div 100)"
         prefix = f"slice(tokens, 1, size(tokens) - {least_overlap} + 1) AS prefix"
-        return self.representatives.selectExpr("id", "size", "size(tokens) AS shared", prefix)
+        flipped = "if(t div 64 % {words} = {word}, bits ^ shiftleft(1L, int(t % 64)), bits)"
+        bitmap = (
+            f"aggregate(tokens, 0L, (bits, t) -> {flipped.format(words=len(_BITMAP), word=word)}) AS {name}"
+            for word, name in enumerate(_BITMAP)
+        )
+        return self.representatives.selectExpr("id", "size", "size(tokens) AS shared", prefix, *bitmap)
 
     def _promising(self) -> Column:
         """The length and the positional filter on postings ``x`` and ``y``; a link's first common token passes."""
@@ -148,21 +147,34 @@ class PrefixJoin:
         by_length = self.similarity.reached(F.least(*sizes), *sizes)
         return by_length & self.similarity.reached(F.least("x.rest", "y.rest"), *sizes)
 
+    def _alike(self) -> Column:
+        """The bitmap filter: for each bit in which two bitmaps differ, there is a token that just one set has."""
+        differing = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _BITMAP)
+        overlap = F.expr(f"(x.shared + y.shared - ({differing})) div 2")
+        return self.similarity.reached(overlap, F.col("x.size"), F.col("y.size"))
+
+    def _tiles(self, postings: Column, tokens: Column) -> Column:
+        """Into how many tiles a token's postings are cut, if their sets have that many tokens in all."""
+        return F.ceil(F.greatest(postings / self.similarity.postings_per_tile, tokens / _TOKENS_PER_TILE))
+
     @staticmethod
-    def _pairs(matches: DataFrame) -> DataFrame:
-        """Each pair once, however many tokens matched, with the first of those."""
+    def _pairs(matches: DataFrame, tiles: str) -> DataFrame:
+        """Each pair once, with the first of the tokens that matched, and the ``tile`` of that token's pairs it is in."""
         ends = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
-        return matches.groupBy(*ends).agg(F.min("token").alias("token"))
+        own = [F.pmod(F.xxhash64(end), tiles) for end in ("x.id", "y.id")]
+        tile = F.xxhash64("token", F.least(*own), F.greatest(*own))
+        return matches.groupBy(*ends).agg(F.min("token").alias("token"), F.min_by(tile, "token").alias("tile"))
 
     def candidates_with_leaders(self) -> DataFrame:
         """Pair every posting only with its token's leader: the set with the least in front of that token."""
         postings = self._postings(self._prefixes())
         leader = F.max(F.struct(F.expr("rest / size AS share"), "id", "size", "rest"))
-        leaders = postings.groupBy("token").agg(leader.alias("y"), F.count("*").alias("count"))
+        tiles = self._tiles(F.count("*"), F.sum("shared"))
+        leaders = postings.groupBy("token").agg(leader.alias("y"), F.count("*").alias("count"), tiles.alias("tiles"))
         leaders = staged(leaders.where("count > 1").withColumn("y", F.col("y").dropFields("share")), "leaders")
         followers = postings.select("token", F.struct("id", "size", "rest").alias("x"))
         matches = self._joined(followers, leaders, "token", "x.id")
-        return self._pairs(matches.where((F.col("x.id") != F.col("y.id")) & self._promising()))
+        return self._pairs(matches.where((F.col("x.id") != F.col("y.id")) & self._promising()), "tiles")
 
     def candidates_between(self, groups: DataFrame | None = None) -> DataFrame:
         """All candidates but those within one of the ``groups (node, component)``.
@@ -173,55 +185,53 @@ class PrefixJoin:
         sets = self._prefixes().withColumn("group", F.col("id"))
         if groups is not None:
             sets = sets.join(groups.toDF("id", "known"), "id", "left").withColumn("group", F.coalesce("known", "id"))
-        postings = self._postings(sets, "group")
+        postings = self._postings(sets, "group", *_BITMAP)
         contested = (
             postings.groupBy("token", "group")
-            .agg(F.count("*").alias("own"))
+            .agg(F.count("*").alias("own"), F.sum("shared").alias("tokens"))
             .groupBy("token")
-            .agg(F.max_by("group", "own").alias("largest"), F.sum("own").alias("count"), F.count("*").alias("groups"))
-            .where("groups > 1")
-            .select("token", "largest", "count")
+            .agg(
+                F.max_by("group", "own").alias("largest"),
+                F.sum("own").alias("count"),
+                self._tiles(F.sum("own"), F.sum("tokens")).alias("tiles"),
+                F.count("*").alias("groups"),
+            )
         )
-        tiles = F.ceil(F.col("count") / self.similarity.postings_per_tile)
-        contested = staged(contested, "contested-tokens").withColumn("tiles", tiles)
+        contested = staged(contested.where("groups > 1").drop("groups"), "contested-tokens")
         postings = staged(self._joined(postings, contested, "token", "id"), "contested-postings")
         tiled = postings.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
         visitors = postings.where("group != largest").withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
         once = F.expr("x.group != y.group AND (y.group = y.largest OR x.id < y.id)")
         matches = visitors.alias("x").join(tiled.alias("y"), ["token", "tile"])
-        return self._pairs(matches.where(once & self._promising()))
+        return self._pairs(matches.where(once & self._promising() & self._alike()), "y.tiles")
 
-    def _with_sets(self, pairs: DataFrame) -> DataFrame:
-        """Fetch both sets of every pair. A set that is in many pairs is copied to one lane per tile of them."""
-        degrees = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
-        lanes = Lanes(degrees, self.similarity.postings_per_tile)
-        for end, other in ("ab", "ba"):
-            sets = self.representatives.toDF("id", f"{end}_size", f"{end}_tokens")
-            pairs = lanes.join(pairs.withColumn("id", F.col(end)), sets, spread_by=[other]).drop("id")
-        return pairs
+    def sets_by_tile(self, candidates: DataFrame) -> DataFrame:
+        """``tile, token, id, partners, size, tokens``: a set once per tile, in however many of its pairs it is."""
+        ends = "inline(array(struct(a AS id, b AS partner), struct(b AS id, bigint(NULL) AS partner)))"
+        members = candidates.selectExpr("tile", "token", ends).groupBy("tile", "token", "id")
+        members = staged(members.agg(F.collect_list("partner").alias("partners")), "candidates")
+        lanes = Lanes(members.groupBy("id").count(), self.similarity.postings_per_tile)
+        return lanes.join(members, self.representatives, spread_by=["tile"])
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """``a, b, overlap, union`` for every candidate; the two numbers are null unless the pair links."""
         similarity = self.similarity
 
-        def overlap_of(x: np.ndarray, y: np.ndarray, token: int, x_size: int, y_size: int) -> int | None:
-            i, j = int(x.searchsorted(token)) + 1, int(y.searchsorted(token)) + 1
-            in_suffixes = (len(x) - i + len(y) - j - hamming_bound(x[i:], y[j:])) // 2
-            if not similarity.reached(min(i, j) + in_suffixes, x_size, y_size):
-                return None
-            overlap = int(np.count_nonzero(x.take(x.searchsorted(y), mode="clip") == y))
-            return overlap if similarity.reached(overlap, x_size, y_size) else None
-
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sets = (Ragged.from_list(batch[name]) for name in ("a_tokens", "b_tokens"))
-                numbers = (batch[name].to_pylist() for name in ("token", "a_size", "b_size"))
-                overlaps = pa.array(map(overlap_of, *sets, *numbers), pa.int64())
-                yield batch.select(["a", "b", "a_size", "b_size"]).append_column("overlap", overlaps)
-
-        with_sets = self._with_sets(staged(candidates, "candidates"))
-        verdicts = with_sets.mapInArrow(verify, "a long, b long, a_size long, b_size long, overlap long")
-        return staged(verdicts.selectExpr("a", "b", "overlap", "a_size + b_size - overlap AS `union`"), "verdicts")
+            for rows in whole_groups(batches, "tile", _SETS_PER_STEP):
+                sets, partners = SortedSets(Ragged.from_list(rows["tokens"])), Ragged.from_list(rows["partners"])
+                ids, sizes, tokens = (rows[name].to_numpy() for name in ("id", "size", "token"))
+                by_id = np.argsort(ids)
+                x, y = partners.spread(np.arange(len(rows))), by_id[ids[by_id].searchsorted(partners.values)]
+                hopeful = similarity.reached(sets.overlap_bounds(x, y, tokens[x]), sizes[x], sizes[y])
+                overlaps = np.zeros(len(x), np.int64)
+                overlaps[hopeful] = sets.overlaps(x[hopeful], y[hopeful])
+                linked = pa.array(overlaps, mask=~similarity.reached(overlaps, sizes[x], sizes[y]))
+                yield pa.record_batch({"a": ids[x], "b": ids[y], "overlap": linked, "sizes": sizes[x] + sizes[y]})
+
+        tiles = self.sets_by_tile(candidates).repartition("tile").sortWithinPartitions("tile")
+        verdicts = tiles.mapInArrow(verify, "a long, b long, overlap long, sizes long")
+        return staged(verdicts.selectExpr("a", "b", "overlap", "sizes - overlap AS `union`"), "verdicts")
 
 
 @dataclass(frozen=True)

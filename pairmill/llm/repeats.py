@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.llm.arrays import Ragged, changes, ranges
+from pairmill.llm.arrays import Ragged, changes, ranges, whole_groups
 from pairmill.llm.documents import one_per_id, unused_name
 from pairmill.llm.extension import maximal_groups
 from pairmill.llm.fragments import IDENTITY, Fragments, RepeatSearch, corpus_fragments
@@ -33,24 +33,11 @@ _REPEATS_PER_BATCH = 2048
 Report = Callable[[EnhancedSuffixArray, Repeats], Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]]
 
 
-def _whole_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut rows that are sorted by family into small batches that split no family."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        for start in range(0, batch.num_rows, _FRAGMENTS_PER_ARRAY):
-            rows = pa.concat_batches([*held, batch.slice(start, _FRAGMENTS_PER_ARRAY)])
-            last_family = int(np.flatnonzero(changes(rows["family"].to_numpy()))[-1])
-            if last_family:
-                yield rows.slice(0, last_family)
-            held = [rows.slice(last_family)]
-    yield from held
-
-
 def _scan(fragments: Fragments, search: RepeatSearch, report: Report) -> DataFrame:
     """What ``report`` says about the repeats of the fragments to sort: ``family, fragment, offset, length``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_families(batches):
+        for rows in whole_groups(batches, "family", _FRAGMENTS_PER_ARRAY):
             contents = Ragged.from_binary(rows["content"])
             families = np.cumsum(changes(rows["family"].to_numpy()))
             array = build_suffix_array(contents, rows["lead"].to_numpy(), families, search.min_bytes)

@@ -7,16 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pairmill.llm.arrays import Ragged
 from pairmill.llm.census import with_corpus_counts
 from pairmill.llm.components import connected_components
-from pairmill.llm.jaccard import (
-    PrefixJoin,
-    Similarity,
-    drop_near_duplicates,
-    hamming_bound,
-    near_duplicate_groups,
-    similar_pairs,
-)
+from pairmill.llm.jaccard import PrefixJoin, Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from pairmill.llm.overlaps import SortedSets
 from pairmill.llm.words import find_words, ngram_hashes
 from pairmill.session import few_rows
 from tests.llm import by_hand
@@ -72,6 +67,29 @@ def test_a_crowd_of_near_copies_is_connected_without_trying_all_its_pairs(spark)
     assert first.count() + join.candidates_between(groups).count() < 10 * 600
 
 
+def templated_pages(count, choices):
+    """Pages of one 200-word template, in which every tenth word is one of a few choices."""
+    dice = random.Random(5)
+    return [
+        " ".join(f"v{dice.randrange(choices)}" if place % 10 == 5 else f"w{place}" for place in range(200))
+        for _ in range(count)
+    ]
+
+
+def test_pages_of_one_template_are_told_apart_without_verifying_their_pairs(spark):
+    join = PrefixJoin(documents(spark, templated_pages(400, 4)), Similarity())
+    assert join.candidates_between().count() < 400
+
+
+def test_a_set_travels_once_per_tile_among_pages_that_are_nearly_similar(spark):
+    texts = templated_pages(500, 2)
+    sets = dict(enumerate(map(by_hand.shingles, texts)))
+    join = PrefixJoin(documents(spark, texts), Similarity())
+    verdicts = join.verified(candidates := join.candidates_between())
+    assert tuples(verdicts.where("overlap IS NOT NULL"), "a", "b") == sorted(by_hand.links(sets)) != []
+    assert join.sets_by_tile(candidates).count() < verdicts.count() == candidates.count()
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     """Rows 1 and 2 have three of four shingles in common, and row 3 too few of theirs."""
     texts = "a b c d e f g h", "A b c d e f g", "a b c d e f x"
@@ -84,10 +102,12 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 
 def test_the_suffix_filter_never_overstates_a_difference():
-    dice, bounds = random.Random(3), []
-    for _ in range(2000):
-        x, y = (set(dice.sample(range(40), dice.randint(0, 30))) for _ in range(2))
-        bounds.append((hamming_bound(np.array(sorted(x)), np.array(sorted(y))), abs(len(x) - len(y)), len(x ^ y)))
+    dice = random.Random(3)
+    plain = [set(dice.sample(range(40), dice.randint(0, 30))) for _ in range(4000)]
+    sets, (left, right) = SortedSets(Ragged.from_list(pa.array(map(sorted, plain)))), np.arange(4000).reshape(-1, 2).T
+    found, pairs = sets.hamming_bounds(left, sets.whole(left), sets.whole(right)), list(zip(plain[::2], plain[1::2]))
+    bounds = [(bound, abs(len(x) - len(y)), len(x ^ y)) for bound, (x, y) in zip(found, pairs)]
+    assert sets.overlaps(left, right).tolist() == [len(x & y) for x, y in pairs]
     assert all(by_length <= bound <= true for bound, by_length, true in bounds)
     assert sum(bound > by_length for bound, by_length, _ in bounds) > 500
 
@@ -100,7 +120,7 @@ def test_contraction_handles_a_long_path_and_a_hub(spark):
 
 def test_corpus_counts_are_the_true_frequencies(spark):
     dice = random.Random(4)
-    texts = [f"everywhere {sentence(dice, 30)}" for _ in range(200)]
+    texts = [f"everywhere {sentence(dice, 30)}" for _ in range(200)] + [""] * 3
 
     def fingerprints(block):
         return ngram_hashes(find_words(block.texts).hashes, 1)
