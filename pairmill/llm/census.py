@@ -5,7 +5,10 @@ into blocks of a few megabytes. Each block tallies its fingerprints and sends th
 that own them. A bucket adds the tallies up and answers each block in the order in which it asked. However
 common a fingerprint is, it travels only once per block.
 
-Blocks and buckets are functions of the data alone, so a task that runs again asks and answers the same.
+Every block writes to every bucket, so on terabytes the messages would dwindle to single fingerprints. There they
+go through relays, and a block or relay sends only about the square root of the number of buckets.
+
+Blocks, relays and buckets are functions of the data alone, so a task that runs again asks and answers the same.
 """
 
 from __future__ import annotations
@@ -23,9 +26,12 @@ from pairmill.llm.arrays import Ragged, changes, run_offsets, sort_order
 from pairmill.llm.documents import one_per_id, whole_text
 
 BLOCK_BYTES = 4 << 20
+# With more buckets than this, the rows of the messages cost more than sending their content twice.
+MOST_DIRECT_BUCKETS = 1 << 15
 # What a row costs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
 _MOST = np.iinfo(np.uint32).max
+_QUESTIONS, _ANSWERS = "bucket int, block int, cells binary, counts binary", "bucket int, block int, totals binary"
 
 Count = Callable[[np.ndarray], np.ndarray]
 
@@ -49,30 +55,76 @@ def _cells(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
     return ((fingerprints >> 32) * np.uint64(buckets) >> 32 << 32) | (fingerprints & _MOST)
 
 
-def _questions(block: int, cells: np.ndarray) -> pa.Table:
-    cells = np.sort(cells)
-    runs = run_offsets(changes(cells))
-    different = cells[runs[:-1]]
-    buckets = (different >> 32).astype(np.int32)
+def _messages(block: int, cells: np.ndarray, counts: np.ndarray, span: int = 1) -> pa.Table:
+    """A tally of ascending cells, packed into one message for every ``span`` buckets."""
+    buckets = (cells >> 32).astype(np.int32) // span
     offsets = run_offsets(changes(buckets))
     return pa.table(
         {
             "bucket": buckets[offsets[:-1]],
             "block": np.full(len(offsets) - 1, block, np.int32),
-            "cells": Ragged(different.astype(np.uint32), offsets).to_binary(),
-            "counts": Ragged(np.diff(runs).astype(np.uint32), offsets).to_binary(),
+            "cells": Ragged(cells if span > 1 else cells.astype(np.uint32), offsets).to_binary(),
+            "counts": Ragged(counts.astype(np.uint32), offsets).to_binary(),
         }
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    cells = Ragged.from_binary(questions["cells"], np.uint32)
-    order = sort_order(cells.values)
-    runs = Ragged(order, run_offsets(changes(cells.values[order])))
-    sums = runs.sums(Ragged.from_binary(questions["counts"], np.uint32).values[order])
-    totals = np.empty(len(order), np.uint32)
-    totals[order] = runs.spread(np.minimum(sums, _MOST).astype(np.uint32))
-    return questions.select(["bucket", "block"]).append_column("totals", Ragged(totals, cells.offsets).to_binary())
+def _questions(block: int, cells: np.ndarray, span: int) -> pa.Table:
+    cells = np.sort(cells)
+    runs = run_offsets(changes(cells))
+    return _messages(block, cells[runs[:-1]], np.diff(runs), span)
+
+
+class _Pool:
+    """The tallies in some messages added up: their ``different`` cells in ascending order, and the ``sums``."""
+
+    def __init__(self, questions: pa.Table, cell_type: type):
+        self._senders = questions.select(["bucket", "block"])
+        self._cells = Ragged.from_binary(questions["cells"], cell_type)
+        order = sort_order(self._cells.values)
+        self._runs = Ragged(order, run_offsets(changes(self._cells.values[order])))
+        self.sums = self._runs.sums(Ragged.from_binary(questions["counts"], np.uint32).values[order]).clip(max=_MOST)
+
+    @property
+    def different(self) -> np.ndarray:
+        return self._cells.values[self._runs.values[self._runs.offsets[:-1]]]
+
+    def replies(self, totals: np.ndarray) -> pa.Table:
+        """Given the total of each different cell, the answer to every message in the order in which it asked."""
+        as_asked = np.empty(len(self._cells.values), np.uint32)
+        as_asked[self._runs.values] = self._runs.spread(totals.astype(np.uint32))
+        return self._senders.append_column("totals", Ragged(as_asked, self._cells.offsets).to_binary())
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    return Ragged.from_binary(answers.sort_by("bucket")["totals"], np.uint32).values
+
+
+def _answered(questions: DataFrame) -> DataFrame:
+    def answer(messages: pa.Table) -> pa.Table:
+        pool = _Pool(messages, np.uint32)
+        return pool.replies(pool.sums)
+
+    return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+
+
+def _relayed(questions: DataFrame, spans: int) -> DataFrame:
+    """Answer questions that each go to one of so many ``spans`` of buckets.
+
+    A relay pools one span's questions from as many blocks as there are spans, which is a block's worth of cells.
+    It asks the buckets just as a block would, and hands the totals back.
+    """
+
+    def pass_on(key: tuple[pa.Scalar], messages: pa.Table) -> pa.Table:
+        pool = _Pool(messages, np.uint64)
+        return _messages(key[0].as_py(), pool.different, pool.sums)
+
+    def hand_back(messages: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Pool(messages, np.uint64).replies(_totals(answers))
+
+    by_relay = questions.withColumn("relay", F.expr(f"block - block % {spans:d} + bucket")).groupBy("relay")
+    answers = _answered(by_relay.applyInArrow(pass_on, _QUESTIONS))
+    return by_relay.cogroup(answers.groupBy("block")).applyInArrow(hand_back, _ANSWERS)
 
 
 def with_corpus_counts(
@@ -97,24 +149,23 @@ def with_corpus_counts(
         texts = one_per_id(texts)
     blocks = max(math.ceil(size / block_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
     buckets = math.ceil(blocks / 2)
+    span = 1 if buckets <= MOST_DIRECT_BUCKETS else math.isqrt(buckets) + 1
 
     def ask(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        return _questions(key[0].as_py(), _cells(fingerprints(Block.of(rows)), buckets))
+        return _questions(key[0].as_py(), _cells(fingerprints(Block.of(rows)), buckets), span)
 
     def read_answers(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        totals = Ragged.from_binary(answers.sort_by("bucket")["totals"], np.uint32).values
-
         def count(asked: np.ndarray) -> np.ndarray:
             cells = _cells(asked, buckets)
             order = sort_order(cells)
             counts = np.empty(len(order), np.uint32)
-            counts[order] = np.repeat(totals, np.diff(run_offsets(changes(cells[order]))))
+            counts[order] = np.repeat(_totals(answers), np.diff(run_offsets(changes(cells[order]))))
             return counts
 
         return conclude(Block.of(rows), count)
 
     # Both uses of the blocks read one and the same shuffle of the texts.
     by_block = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")).groupBy("block")
-    questions = by_block.applyInArrow(ask, "bucket int, block int, cells binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(_answers, "bucket int, block int, totals binary")
+    questions = by_block.applyInArrow(ask, _QUESTIONS)
+    answers = _answered(questions) if span == 1 else _relayed(questions, math.ceil(buckets / span))
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(read_answers, schema)

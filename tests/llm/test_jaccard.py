@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pairmill.llm import census
 from pairmill.llm.arrays import Ragged
 from pairmill.llm.census import with_corpus_counts
 from pairmill.llm.components import connected_components
@@ -118,7 +119,9 @@ def test_contraction_handles_a_long_path_and_a_hub(spark):
     assert dict(found.collect()) == by_hand.components({node for edge in edges for node in edge}, edges)
 
 
-def test_corpus_counts_are_the_true_frequencies(spark):
+@pytest.mark.parametrize("direct_buckets", [census.MOST_DIRECT_BUCKETS, 0], ids=["direct", "relayed"])
+def test_corpus_counts_are_the_true_frequencies(spark, monkeypatch, direct_buckets):
+    monkeypatch.setattr(census, "MOST_DIRECT_BUCKETS", direct_buckets)
     dice = random.Random(4)
     texts = [f"everywhere {sentence(dice, 30)}" for _ in range(200)] + [""] * 3
 
