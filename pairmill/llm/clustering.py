@@ -2,13 +2,14 @@
 
 The centroids are one literal array. ``zip_with`` and ``aggregate`` give a vector's distance to each, and the
 ``array_min`` of (distance, number) structs is its cluster. New centroids come from plain column sums, which run as
-generated code and are combined before the shuffle: a task sends one row per cluster, however crowded that is.
+generated code and are combined before the shuffle: a task sends a few rows per cluster, however crowded that is.
 All arithmetic is exact, so the result does not depend on the partitioning or on tasks that run twice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from pairmill.llm.staging import staged
 
 CLUSTERS, ROUNDS, SEED = 40, 5, 2
 _FARTHEST = 2**63 - 1
+# Spark generates whole-stage code only for narrow rows, so wide vectors are summed in bands of columns.
+_SUMS_PER_ROW = 32
 
 Centroids = list[list[int]]
 
@@ -41,11 +44,14 @@ def first_centroids(points: DataFrame, clusters: int, seed: int) -> Centroids:
 
 def moved_centroids(points: DataFrame, centroids: Centroids) -> Centroids:
     """One round: each centroid becomes the mean of its vectors, rounded down. One without vectors stays."""
-    column_sums = ", ".join(f"try_sum(x[{place}])" for place in range(len(centroids[0])))
-    clusters = points.withColumn("cluster", nearest(F.col("x"), centroids)["cluster"]).groupBy("cluster")
+    width = len(centroids[0])
+    assigned = points.select("x", nearest(F.col("x"), centroids)["cluster"].alias("cluster"))
+    bands = assigned.withColumn("first", F.expr(f"explode(sequence(0, {width - 1}, {_SUMS_PER_ROW}))"))
+    column_sums = ", ".join(f"try_sum(get(x, first + {place}))" for place in range(min(width, _SUMS_PER_ROW)))
+    totals = bands.groupBy("cluster", "first").agg(F.count("*").alias("size"), F.expr(f"array({column_sums}) as sums"))
     moved = list(centroids)
-    for cluster, size, sums in clusters.agg(F.count("*"), F.expr(f"array({column_sums}) as sums")).collect():
-        if None not in sums:
+    for (cluster, size), rows in groupby(sorted(totals.collect()), lambda row: (row.cluster, row.size)):
+        if None not in (sums := [total for row in rows for total in row.sums][:width]):
             moved[cluster] = [total // size for total in sums]
     return moved
 

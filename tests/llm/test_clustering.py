@@ -46,6 +46,13 @@ def test_clusters_are_those_of_plain_lloyd_with_ties_copies_and_odd_rows(spark,
     assert described == [(no, inertias[no], sum(inertias), centroids[no]) for no in sorted({m[1] for m in members})]
 
 
+def test_wide_vectors_are_summed_in_bands_to_the_same_centroids(spark):
+    dice = random.Random(2)
+    rows = [(key, [dice.randint(-99, 99) / 256 for _ in range(70)]) for key in range(60)]
+    clustering = cluster_embeddings(embeddings(spark, rows), 70, clusters=5, rounds=2)
+    assert (tuples(clustering.members), clustering.centroids) == lloyd(rows, 70, 5, 2)
+
+
 def test_means_round_down_and_a_centroid_that_loses_every_tie_stays(spark):
     points = quantized(embeddings(spark, [(1, [-1 / 256]), (2, [-2 / 256]), (3, [1.0])]))
     assert moved_centroids(points, [[0], [0], [200]]) == [[-2], [0], [256]]
