@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,18 @@ from pairmill.plans.curation import configured_fates, curate, curate_exactly, pa
 from pairmill.queries.inputs import answer_log, answer_vectors
 from pairmill.session import checkpoint, counted_checkpoint, scratch_path
 from pairmill.settings import DEFAULTS
+from pairmill.similarity.boxes import BoxRouting
 from pairmill.similarity.grid import DEFAULT_SEARCH, Search
 from pairmill.similarity.points import as_points
-from pairmill.similarity.routing import APPROXIMATE
-from pairmill.similarity.search import similar_links
+from pairmill.similarity.routing import APPROXIMATE, PivotRouting
+from pairmill.similarity.search import search_effort, similar_links
 from pairmill.similarity.selection import threshold_sweep
 from pairmill.sources.commits import publish
 from pairmill.sources.store import PAIR_COLUMNS
 from pairmill.sources.tables import EMBEDDING_DIMENSIONS, read_table
 
 SWEEP_PERCENTS = (85, 88, 92, 95, 98)
+ROUTINGS = {"pivots": PivotRouting(), "boxes": BoxRouting(), "hashing": APPROXIMATE}
 NEW_LOAD_START = "2025-03-22 00:00:00"
 
 
@@ -43,6 +47,17 @@ def similar_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
     return similar_pairs(spark, folder, Search(APPROXIMATE))
 
 
+def similarity_search_effort(spark: SparkSession, folder: str) -> DataFrame:
+    """Price the search for similar outputs before running it: what each routing would shuffle and compare."""
+    embedded = answer_vectors(spark, folder).attach(_different_outputs(spark, folder))
+    points = checkpoint(as_points(embedded, "pair_id", EMBEDDING_DIMENSIONS, DEFAULTS.semantic_threshold))
+    efforts = (
+        search_effort(points, Search(routing)).selectExpr(f"'{name}' as routing", f"{routing.complete} as complete", "*")
+        for name, routing in ROUTINGS.items()
+    )
+    return reduce(DataFrame.union, efforts)
+
+
 def dedup_semantic(spark: SparkSession, folder: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """After exact deduplication, drop in order every output that is too close to one already kept."""
     outputs = checkpoint(_different_outputs(spark, folder))

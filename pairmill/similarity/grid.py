@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,15 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.functions.draws import draw
 from pairmill.functions.vectors import to_matrix, unit_rows
 from pairmill.operators.groups import Kernel, map_groups
 from pairmill.operators.skew import lookup_join
 from pairmill.session import checkpoint, counted_checkpoint, tasks_for
-from pairmill.settings import RANDOM_SEED
 from pairmill.similarity import tiles
-from pairmill.similarity.routing import COMPLETE, MAX_SAMPLE, Cells, Extent, Routing
+from pairmill.similarity.boxes import BoxRouting
+from pairmill.similarity.points import sample_units
+from pairmill.similarity.routing import MAX_SAMPLE, Cells, CheapestRouting, Extent, PivotRouting, Routing
 
+# The default at every size. Only a caller who asks for the approximate search can miss a pair.
+COMPLETE = CheapestRouting((PivotRouting(), BoxRouting()))
 LINKS_SCHEMA = "scope string, id long, partner long, gap boolean"
 _CELL = ["cell", "scope"]
 _TILE = [*_CELL, "tile"]
@@ -28,6 +31,7 @@ _TASKS_PER_CORE = 4
 _LEAST_TILE_PRODUCTS, _MOST_TILE_NUMBERS = 2**36, 2**24
 # A cell of up to this many slices is searched in full, which is cheaper than coming back to it.
 _MOST_SLICES_UNCUT = 4
+_VISITS_PER_STEP = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -75,7 +79,7 @@ class Grid:
         worth_a_task, fits_memory = math.isqrt(_LEAST_TILE_PRODUCTS // dimensions), _MOST_TILE_NUMBERS // dimensions
         tile_rows = min(max(math.ceil(count / math.sqrt(_TASKS_PER_CORE * cores)), worth_a_task), fits_memory)
         extent = Extent(residents, seekers, threshold, search.tile_rows or tile_rows)
-        sample = _sample(points, total, min(256 + count // 100, MAX_SAMPLE))
+        sample = sample_units(points, total, min(256 + count // 100, MAX_SAMPLE))
         return cls(search, search.routing.fit(sample, extent), extent)
 
     def compare(self, points: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
@@ -83,6 +87,13 @@ class Grid:
         members, _ = self._tiled(points, None)
         return self._run(members, kernel, schema)
 
+    def effort(self, points: DataFrame) -> DataFrame:
+        """One row: the ``cells`` in use, the ``visits`` of points to them, and the seeker and resident ``meetings``."""
+        members = self._routed(points).selectExpr("scope", "resident", "seeker", "inline(cells)")
+        meetings = F.expr("double(count_if(resident and home)) * count_if(seeker) as meetings")
+        cells = members.groupBy(*_CELL).agg(F.count("*").alias("visits"), meetings)
+        return cells.selectExpr("count(*) as cells", "sum(visits) as visits", "sum(meetings) as meetings")
+
     def earliest_links(self, points: DataFrame, partners: int, depth: int) -> DataFrame:
         """List each seeker's earliest similar residents, with a gap wherever the list may be incomplete.
 
@@ -104,17 +115,19 @@ class Grid:
         return self.extent.count > self.extent.tile_rows
 
     def _routed(self, points: DataFrame) -> DataFrame:
-        layout = self.cells
+        layout, step = self.cells, max(_VISITS_PER_STEP // self.cells.most_visits, 1)
 
-        def cells_of(vectors: pa.Array, thresholds: pa.Array, seekers: pa.Array) -> pa.Array:
-            rows, cells, home = layout.memberships(unit_rows(to_matrix(vectors)), thresholds.to_numpy())
-            needed = home | seekers.to_numpy(zero_copy_only=False)[rows]
-            offsets = np.searchsorted(rows[needed], np.arange(len(vectors) + 1)).astype(np.int32)
-            memberships = pa.StructArray.from_arrays([cells[needed], home[needed]], ["cell", "home"])
-            return pa.ListArray.from_arrays(offsets, memberships)
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+                units = unit_rows(to_matrix(some["vector"]))
+                rows, cells, home = layout.memberships(units, some["threshold"].to_numpy())
+                needed = home | some["seeker"].to_numpy(zero_copy_only=False)[rows]
+                offsets = np.searchsorted(rows[needed], np.arange(len(some) + 1)).astype(np.int32)
+                memberships = pa.StructArray.from_arrays([cells[needed], home[needed]], ["cell", "home"])
+                yield some.append_column("cells", pa.ListArray.from_arrays(offsets, memberships))
 
-        cells = F.arrow_udf(cells_of, "array<struct<cell: long, home: boolean>>").asNondeterministic()
-        return points.withColumn("cells", cells("vector", "threshold", "seeker"))
+        columns = ", ".join(f"{name} {kind}" for name, kind in points.dtypes)
+        return points.mapInArrow(route, f"{columns}, cells array<struct<cell: long, home: boolean>>")
 
     def _tiled(self, points: DataFrame, depth: int | None) -> tuple[DataFrame, DataFrame | None]:
         """The rows of every tile, and the seekers that a horizon cuts off from part of a cell."""
@@ -162,14 +175,6 @@ class Grid:
         return map_groups(rows.repartitionById(tasks, task), _TILE, "id", kernel, schema)
 
 
-def _sample(points: DataFrame, total: int, size: int) -> np.ndarray:
-    """The unit vectors of the ``size`` points with the lowest draws. Only about twice as many are sorted for that."""
-    lot = draw("sample", RANDOM_SEED, "scope", "id")
-    contenders = points.where(lot / 2.0**64 + 0.5 <= 2 * size / total)
-    drawn = contenders.orderBy(lot).limit(size).select("vector").toArrow()
-    return unit_rows(to_matrix(drawn["vector"].combine_chunks()))
-
-
 def _split_cells(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lay each cell out as slices times shards: a resident fills a row of tiles, a seeker a column."""
     placed = members.withColumns({size: F.greatest(size, F.lit(1)) for size in ("slices", "shards")}).selectExpr(

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.functions.vectors import is_usable
+from pairmill.functions.draws import draw
+from pairmill.functions.vectors import is_usable, to_matrix, unit_rows
+from pairmill.settings import RANDOM_SEED
+
+POINTS_SCHEMA = "scope string, id long, threshold double, vector array<float>, resident boolean, seeker boolean"
 
 
 def scope_of(by: Sequence[str]) -> Column:
@@ -42,3 +47,11 @@ def point_measures() -> dict[str, Column]:
         "dimensions": F.max(F.size("vector")),
         "threshold": F.min("threshold"),
     }
+
+
+def sample_units(points: DataFrame, total: int, size: int) -> np.ndarray:
+    """The unit vectors of the ``size`` points with the lowest draws. Only about twice as many are sorted for that."""
+    lot = draw("sample", RANDOM_SEED, "scope", "id")
+    contenders = points.where(lot / 2.0**64 + 0.5 <= 2 * size / total)
+    drawn = contenders.orderBy(lot).limit(size).select("vector").toArrow()
+    return unit_rows(to_matrix(drawn["vector"].combine_chunks()))

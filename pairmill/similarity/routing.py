@@ -20,8 +20,10 @@ from pairmill.settings import RANDOM_SEED
 MAX_SAMPLE = 16_384
 # Sending a vector to one more cell costs about as much as this many comparisons.
 VISIT_COST = 2_500
-_SAMPLE_PER_PIVOT = 15
+SAMPLE_PER_PIVOT = 15
 _PROBES = 512
+# A search that costs less than this many comparisons per vector is over before a better layout is found.
+_CHEAP_ENOUGH = 64 * VISIT_COST
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,8 @@ class Cells(Protocol):
     cost: float
     # Whether two vectors can meet in more than one cell.
     overlapping: bool
+    # The most cells that one vector can be sent to.
+    most_visits: int
 
     def memberships(self, units: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, cell and whether the row lives there, sorted by row."""
@@ -61,16 +65,25 @@ class Cells(Protocol):
 class Routing(Protocol):
     """A way of laying out cells."""
 
+    # Whether every two similar vectors are certain to meet.
+    complete: bool
+
     def fit(self, sample: np.ndarray, extent: Extent) -> Cells:
         """Lay out cells for points of which ``sample`` holds some unit vectors, in random order."""
 
 
 @dataclass(frozen=True, eq=False)
-class _VoronoiCells:
+class VoronoiCells:
+    """One cell around each of the unit vectors in ``pivots``."""
+
     pivots: np.ndarray
     cost: float = 0.0
     overlapping = False
 
+    @property
+    def most_visits(self) -> int:
+        return len(self.pivots)
+
     def memberships(self, units: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         closeness = units @ self.pivots.T
         home = closeness.argmax(axis=1)
@@ -95,24 +108,25 @@ class PivotRouting:
     """
 
     visit_cost: int = VISIT_COST
+    complete = True
 
     def fit(self, sample: np.ndarray, extent: Extent) -> Cells:
-        finest = math.ceil(min(extent.count / self.visit_cost, len(sample) / _SAMPLE_PER_PIVOT))
+        finest = math.ceil(min(extent.count / self.visit_cost, len(sample) / SAMPLE_PER_PIVOT))
         coarsest = min(max(math.ceil(1.25 * extent.count / extent.tile_rows), 8), finest)
         probes = sample[-_PROBES:]
 
         def layout(size: int) -> Cells:
-            pivots = _choose_pivots(sample[: size * _SAMPLE_PER_PIVOT], size)
-            _, cells, home = _VoronoiCells(pivots).memberships(probes, np.array([extent.threshold]))
+            pivots = choose_pivots(sample[: size * SAMPLE_PER_PIVOT], size)
+            _, cells, home = VoronoiCells(pivots).memberships(probes, np.array([extent.threshold]))
             comparisons = np.bincount(cells[home], minlength=size) / len(probes) * extent.comparisons
-            return _VoronoiCells(pivots, np.sum(self.visit_cost + comparisons[cells]) / len(probes))
+            return VoronoiCells(pivots, np.sum(self.visit_cost + comparisons[cells]) / len(probes))
 
         layouts = [layout(size) for size in sorted({coarsest, math.isqrt(coarsest * finest), finest})]
         lowest_cost = min(cells.cost for cells in layouts)
         return next(cells for cells in layouts if cells.cost <= 2 * lowest_cost)
 
 
-def _choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means from far-apart starts, so that a crowd of near copies gets one pivot and not many."""
     starts = [0]
     nearest = sample @ sample[0]
@@ -135,6 +149,10 @@ class _HashBuckets:
     cost: float
     overlapping = True
 
+    @property
+    def most_visits(self) -> int:
+        return self.tables
+
     def _buckets(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """Table by table, the bucket of every vector."""
         dice = np.random.default_rng(self.random_seed)
@@ -167,6 +185,7 @@ class HashRouting:
     miss_chance: float = 0.002
     visit_cost: int = VISIT_COST
     random_seed: int = RANDOM_SEED
+    complete = False
 
     def fit(self, sample: np.ndarray, extent: Extent) -> Cells:
         probes = sample[-_PROBES:]
@@ -189,6 +208,23 @@ def _same_side_chance(cosine: np.ndarray | float) -> np.ndarray:
     return 1 - np.arccos(np.clip(cosine, -1, 1 - 1e-9)) / np.pi
 
 
-# The default at every size. Only a caller who asks for the approximate search can miss a pair.
-COMPLETE = PivotRouting()
+@dataclass(frozen=True)
+class CheapestRouting:
+    """Tries the ``routings`` in turn, until one is cheap enough, and takes the layout with the least work."""
+
+    routings: tuple[Routing, ...]
+
+    @property
+    def complete(self) -> bool:
+        return all(routing.complete for routing in self.routings)
+
+    def fit(self, sample: np.ndarray, extent: Extent) -> Cells:
+        layouts = []
+        for routing in self.routings:
+            layouts.append(routing.fit(sample, extent))
+            if layouts[-1].cost <= _CHEAP_ENOUGH:
+                break
+        return min(layouts, key=lambda cells: cells.cost)
+
+
 APPROXIMATE = HashRouting()

@@ -10,20 +10,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairmill.functions.vectors import to_lists, unit_rows
+from pairmill.queries import semantic, semantic_sql
 from pairmill.session import few_rows
 from pairmill.similarity import selection, tiles
-from pairmill.similarity.grid import LINKS_SCHEMA, Grid, Search
+from pairmill.similarity.boxes import BoxRouting
+from pairmill.similarity.grid import COMPLETE, LINKS_SCHEMA, Grid, Search
 from pairmill.similarity.points import as_points
-from pairmill.similarity.routing import COMPLETE, Extent, HashRouting, PivotRouting
-from pairmill.similarity.search import first_matches, first_matches_in_place, similar_links
+from pairmill.similarity.routing import Extent, HashRouting, PivotRouting
+from pairmill.similarity.search import first_matches, first_matches_in_place, search_effort, similar_links
 from pairmill.similarity.selection import near_duplicates, threshold_sweep
 from tests import by_hand
-from tests.support import tuples
+from tests.support import bag, run_sql, tuples
 
 DIMENSIONS = 16
 CRAMPED = Search(PivotRouting(visit_cost=100), tile_rows=40, small_scope=20, first_partners=4, first_depth=16)
 HASHED = Search(HashRouting(miss_chance=1e-15, visit_cost=10), small_scope=20)
-SEARCHES = pytest.mark.parametrize("search", [Search(), CRAMPED, HASHED], ids=["roomy", "cramped", "hashed"])
+BOXED = replace(CRAMPED, routing=BoxRouting(visit_cost=0.2), tile_rows=80)
+SEARCHES = pytest.mark.parametrize(
+    "search", [Search(), CRAMPED, HASHED, BOXED], ids=["roomy", "cramped", "hashed", "boxed"]
+)
 
 
 def _noise(count, random_seed=0):
@@ -165,17 +170,68 @@ def test_separate_topics_are_not_compared_with_each_other():
     assert len(set(cells)) == DIMENSIONS and len(rows) < 1.1 * 1600
 
 
-@pytest.mark.parametrize("count", [10**power for power in range(4, 12)])
-def test_the_default_routing_sends_a_vector_to_every_partners_home_at_any_size(count):
+def _evenly_spread_pairs(count, dimensions=64, cosine=0.9201):
     dice = np.random.default_rng(0)
-    sample, sideways = unit_rows(dice.standard_normal((2000, 64))), dice.standard_normal((2000, 64))
+    sample, sideways = unit_rows(dice.standard_normal((count, dimensions))), dice.standard_normal((count, dimensions))
     sideways = unit_rows(sideways - np.sum(sideways * sample, axis=1, keepdims=True) * sample)
-    partners, thresholds = 0.9201 * sample + np.sqrt(1 - 0.9201**2) * sideways, np.full(2000, 0.92)
-    assert Search().routing == COMPLETE == PivotRouting()
-    layout = COMPLETE.fit(sample, Extent(count, count, 0.92, tile_rows=2**18))
-    visits = set(zip(*layout.memberships(sample, thresholds)[:2]))
-    rows, cells, home = layout.memberships(partners, thresholds)
-    assert not layout.overlapping and set(zip(rows[home], cells[home])) <= visits
+    return sample, cosine * sample + np.sqrt(1 - cosine**2) * sideways
+
+
+def _meeting_places(layout, seeker, resident, threshold):
+    cells, home = layout.memberships(resident[None], np.ones(1))[1:]
+    return cells[home][np.isin(cells[home], layout.memberships(seeker[None], np.array([threshold]))[1])]
+
+
+@pytest.mark.parametrize("count", [10**power for power in range(4, 12)])
+def test_the_default_routing_sends_a_vector_to_every_partners_home_at_any_size(count):
+    (sample, partners), extent = _evenly_spread_pairs(2000), Extent(count, count, 0.92, tile_rows=2**18)
+    assert Search().routing == COMPLETE and COMPLETE.complete
+    by_pivots, chosen = PivotRouting().fit(sample, extent), COMPLETE.fit(sample, extent)
+    assert not by_pivots.overlapping and chosen.cost <= by_pivots.cost / (2 if count >= 10**9 else 1)
+    for layout in (by_pivots, chosen):
+        assert all(len(_meeting_places(layout, *pair, 0.92)) for pair in zip(sample, partners))
+
+
+@pytest.mark.parametrize("dimensions, threshold", [(1, 0.5), (2, -0.3), (7, 0.92), (64, 0.98), (64, 0.999999)])
+def test_similar_vectors_meet_in_exactly_one_box_that_comes_first(dimensions, threshold):
+    """Beside pairs just above the threshold there are copies, and vectors along the axes, whose distances tie."""
+    left = right = np.vstack([np.eye(dimensions), -np.eye(dimensions), unit_rows(np.ones((1, dimensions)))])
+    if dimensions > 1:
+        sample, partners = _evenly_spread_pairs(200, dimensions, threshold + 1e-12)
+        left, right = np.vstack([left, sample]), np.vstack([right, partners])
+    layout = BoxRouting().fit(left, Extent(10**8, 10**8, threshold, tile_rows=2**18))
+    assert layout.overlapping or threshold != 0.98
+    for seeker, resident in zip(left, right):
+        places = _meeting_places(layout, seeker, resident, threshold)
+        assert sum(layout.first_meeting(cell, 3 * seeker[None], resident[None]).item() for cell in places) == 1
+
+
+def test_boxes_spare_most_comparisons_of_evenly_spread_vectors_and_count_each_link_once(spark):
+    vectors = np.vstack(_evenly_spread_pairs(500, DIMENSIONS, 0.9801))
+    points, search = _points(spark, vectors, 0.98), Search(BoxRouting(visit_cost=0.1), small_scope=20)
+    truth = by_hand.similar(dict(enumerate(vectors)), 0.98)
+    assert tuples(similar_links(points, search), "first_id", "second_id") == sorted(truth)
+    assert tuples(threshold_sweep(points, [0.98], search)) == [(0, len(truth), 500)]
+    assert search_effort(points, search).first().compared_share < 0.1 < search_effort(points).first().compared_share
+    assert search_effort(points.limit(0)).isEmpty()
+
+
+def test_boxes_find_the_similar_outputs_that_comparing_all_pairs_does(spark, folder):
+    found = semantic.similar_pairs(spark, folder, Search(BoxRouting(visit_cost=0.2))).collect()
+    assert bag(found) == bag(run_sql(folder, semantic_sql.SIMILAR_PAIRS)[1])
+
+
+def test_the_effort_of_a_search_is_that_of_routing_each_vector_by_hand(spark, rows_of):
+    vectors = _mixture().astype(np.float32)
+    points, sizes = _points(spark, vectors), dict(total=600, residents=600, seekers=600, dimensions=DIMENSIONS)
+    for search in (CRAMPED, HASHED, BOXED):
+        layout = Grid.fit(search, points, threshold=0.92, **sizes).cells
+        _, cells, home = layout.memberships(unit_rows(vectors), np.full(600, 0.92))
+        share = np.bincount(cells) @ np.bincount(cells, home) / 600**2
+        assert tuples(search_effort(points, search)) == [(600, len(set(cells)), len(cells), pytest.approx(share))]
+    efforts = rows_of(semantic.similarity_search_effort)
+    assert {row.routing: row.complete for row in efforts} == {"pivots": True, "boxes": True, "hashing": False}
+    assert all(row.visits >= row.vectors == efforts[0].vectors and row.compared_share > 0 for row in efforts)
 
 
 def test_hashing_finds_nearly_all_pairs_right_at_the_threshold(spark):
