@@ -73,7 +73,7 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
             return asking(pool(), options.teacher_tasks)(requests, openings)
 
         mode = {"dry_run": options.dry_run, "run_id": options.run_id}
-        report = generate_from_files(spark, settings, answerer, embedder, **mode)
+        report = generate_from_files(spark, settings, answerer, embedder, preflight=pool, **mode)
     if options.dry_run:
         report.plan.preview().drop("experiment_id").orderBy("request_no").show(truncate=False, vertical=True)
 

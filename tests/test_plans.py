@@ -65,7 +65,7 @@ def test_the_preamble_is_attached_after_the_requests_are_shuffled(plan_of):
     def asked(spark, folder):
         prompts, stored = seeds_of(read_table(spark, folder, "seed_lines")), read_table(spark, folder, "stored_pairs")
         plan = plan_experiment(Experiment(system_prompt="Be brief."), prompts, stored)
-        return asking(lambda model: MirrorTeacher())(plan.requests(), plan.openings)
+        return asking(lambda model: MirrorTeacher())(plan.requests(), plan.openings).frame()
 
     above_join, _, below_join = plan_of(asked).partition("BroadcastHashJoin")
     assert "Exchange" not in above_join and "Exchange hashpartitioning(experiment_id" in below_join
