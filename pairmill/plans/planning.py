@@ -110,8 +110,10 @@ def plan_experiment(
     """Plan one experiment over ``prompts``, the rows of ``seeds_of``, and ``shots``, its loaded examples."""
     if settings.examples_file and shots is None:
         raise ExamplesError(f"The settings name {settings.examples_file}, but no examples were given.")
-    columns = settings.columns("experiment_id", "system_prompt", "examples_file", "max_examples")
-    experiment = prompts.sparkSession.range(0, 1, numPartitions=1).withColumns(columns)
+    # As a literal, the id would be folded into the conditions of joins, and turn them into nested loops.
+    own_id = prompts.sparkSession.range(settings.experiment_id, settings.experiment_id + 1, numPartitions=1)
+    columns = settings.columns("system_prompt", "examples_file", "max_examples")
+    experiment = own_id.toDF("experiment_id").withColumns(columns)
     chosen = None if shots is None else examples.choose(shots, experiment, settings.max_examples)
     listed = prompts.withColumns(settings.columns("experiment_id", *RUN_SETTINGS))
     return Plan.of(listed, stored, examples.preambles(experiment, chosen))
