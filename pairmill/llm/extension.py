@@ -1,18 +1,21 @@
 """Carry the maximal repeats of fragments across the fragments' borders, until they are maximal in the corpus.
 
-A maximal repeat of the corpus starts where one of a fragment starts, and ends where one ends, at every one of its
-occurrences. So the strings between such places are the only candidates. They are tried in bands of length, each four
-times as long as the last, and grouped by digest. A group is maximal if the bytes before its members differ, and so
-do those after. A start drops out once its string extends to the left alike everywhere, as all longer ones do too.
+A maximal repeat of the corpus starts where one of a fragment starts, at every one of its occurrences. Spark sorts
+the suffixes at those places into a sparse suffix array, in which the occurrences of a string are one interval.
+Tasks scan blocks of it with a stack. An interval that reaches beyond its block is reported in parts, which are
+added up by the string's digest, so even the most common passage never meets in one task.
+
+Suffixes are compared in bands of length, each four times as long as the last. A suffix drops out once its string is
+unique or extends to the left alike everywhere, as all longer ones do too.
 """
 
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import batched, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,57 +23,155 @@ from pyspark.sql import functions as F
 
 from pairmill.llm.documents import one_per_id
 from pairmill.llm.fragments import RepeatSearch
-from pairmill.llm.lanes import Lanes
+from pairmill.llm.quantized import literal
 from pairmill.llm.staging import staged
 from pairmill.llm.suffix_array import DIVERSE
 
 _GROWTH = 4
-_ROWS_PER_BATCH = 50_000
-_SCHEMA = "doc_id long, start long, length long, digest binary, before long, after long"
+_DIGEST_BYTES = 16
+_RANKS_PER_CELL = 256
+_PART_NUMBERS = ("depth", "first", "last", "before", "after")
+_PART = pa.struct({"digest": pa.binary()} | dict.fromkeys(_PART_NUMBERS, pa.int64()))
+
+
+@dataclass(frozen=True)
+class RepeatIntervals:
+    """Maximal repeats with all their occurrences, in space that does not grow with their nesting.
+
+    ``suffixes (rank, doc_id, start)`` are places in the corpus. Each of the ``groups (group_id, length,
+    n_occurrences, first_rank)`` occurs at exactly the ``n_occurrences`` places from its ``first_rank`` on.
+    """
+
+    groups: DataFrame
+    suffixes: DataFrame
+
+    def occurrences(self, wanted: Column | str = "true") -> DataFrame:
+        """``group_id, length, n_occurrences, doc_id, start``: a row for every occurrence of the ``wanted`` groups."""
+        last_rank = "(first_rank + n_occurrences - 1)"
+        cells = f"explode(sequence(first_rank div {_RANKS_PER_CELL}, {last_rank} div {_RANKS_PER_CELL})) AS cell"
+        places = self.suffixes.selectExpr("*", f"rank div {_RANKS_PER_CELL} AS cell")
+        near = self.groups.where(wanted).selectExpr("*", cells).join(places, "cell")
+        return near.where(f"rank BETWEEN first_rank AND {last_rank}").drop("cell", "first_rank", "rank")
+
+
+def _hashed(data: bytes) -> hashlib.blake2b:
+    return hashlib.blake2b(data, digest_size=_DIGEST_BYTES)
+
+
+def _sorted_suffixes(texts: DataFrame, band: range, per_block: int, first_rank: int) -> tuple[DataFrame, int]:
+    """``rank, key, before, doc_id, start``, and the next free rank.
 
+    A ``key`` is the digest of the bytes that earlier bands have compared, followed by the bytes of this band.
+    """
 
-def _strings(doc_id: int, data: bytes, starts: list[int], ends: list[int], band: range) -> Iterator[tuple]:
-    """From each start, the strings of the band that stop at one of the sorted ends, and the band's longest."""
-    for start in starts:
-        furthest, digest, read = start + band[-1], hashlib.blake2b(digest_size=16), start
-        stops = ends[bisect_left(ends, start + band[0]) : bisect_right(ends, furthest - 1)]
-        for end in stops + [furthest] * (furthest <= ends[-1]):
-            digest.update(data[read:end])
-            read, before = end, data[start - 1] if start else DIVERSE
-            yield doc_id, start, end - start, digest.digest(), before, data[end] if end < len(data) else DIVERSE
+    def suffixes(doc_id: int, data: bytes, starts: list[int]) -> Iterator[tuple]:
+        for start in sorted(starts):
+            key = _hashed(data[start : start + band.start]).digest() + data[start + band.start : start + band.stop]
+            yield key, data[start - 1] if start else DIVERSE, doc_id, start
 
+    def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (suffix for batch in batches for text in batch.to_pylist() for suffix in suffixes(**text))
+        for some in batched(rows, per_block):
+            yield pa.record_batch(list(map(pa.array, zip(*some))), ["key", "before", "doc_id", "start"])
 
-def _candidates(texts: DataFrame, band: range) -> DataFrame:
-    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings = (string for batch in batches for row in batch.to_pylist() for string in _strings(**row, band=band))
-        for some in batched(strings, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(map(pa.array, zip(*some))), _SCHEMA.split()[::2])
+    order = "key", "doc_id", "start"
+    listed = texts.mapInArrow(list_suffixes, "key binary, before long, doc_id long, start long")
+    places = {"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+    array = staged(listed.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places), "suffixes")
+    shifts = []
+    for part, lowest, size in sorted(array.groupBy("part").agg(F.min("rank"), F.count("*")).collect()):
+        shifts += [first_rank - lowest] * (part + 1 - len(shifts))
+        first_rank += size
+    return array.withColumn("rank", F.col("rank") + F.get(literal(shifts), "part")).drop("part"), first_rank
 
-    return staged(texts.mapInArrow(list_strings, _SCHEMA), "repeat-candidates")
+
+def _common_bytes(left: bytes, right: bytes) -> int:
+    """The length of the common prefix of two keys; 0 unless their digests agree."""
+    if left[:_DIGEST_BYTES] != right[:_DIGEST_BYTES]:
+        return 0
+    length = min(len(left), len(right))
+    return length - ((int.from_bytes(left[:length]) ^ int.from_bytes(right[:length])).bit_length() + 7) // 8
+
+
+def _intervals(keys: list[bytes], befores: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """The tree of sorted keys from the leaves up: a node's depth, its parent's, its two ends and the byte before."""
+    stack = [[0, 0, DIVERSE]]
+    for place, ((key, following), before) in enumerate(zip(pairwise([*keys, b""]), befores)):
+        shared, first = _common_bytes(key, following), place
+        if len(key) > stack[-1][0]:
+            stack.append([len(key), place, before])
+        while shared < stack[-1][0]:
+            depth, first, others = stack.pop()
+            before = before if before == others else DIVERSE
+            yield depth, max(shared, stack[-1][0]), first, place, before
+        if shared > stack[-1][0]:
+            stack.append([shared, first, before])
+        elif stack[-1][2] != before:
+            stack[-1][2] = DIVERSE
+
+
+def _parts(rows: pa.Table, own: range) -> Iterator[tuple]:
+    """The maximal repeats among the suffixes of the ``own`` ranks, and the part of any string that a neighbour shares."""
+    suffixes = dict(zip(rows["rank"].to_pylist(), zip(rows["key"].to_pylist(), rows["before"].to_pylist())))
+    ranks = [rank for rank in own if rank in suffixes]
+    if not ranks:
+        return
+    keys, befores = map(list, zip(*map(suffixes.get, ranks)))
+    previous, following = (suffixes.get(rank, [b""])[0] for rank in (own.start - 1, own.stop))
+    with_previous, with_following = _common_bytes(previous, keys[0]), _common_bytes(keys[-1], following)
+    for depth, above, first, last, before in _intervals(keys, befores):
+        shared = max(with_previous * (first == 0), with_following * (last == len(keys) - 1))
+        key, found = keys[first], (ranks[first], ranks[last], before)
+        # On the way down to this node the block agrees, but the suffixes of another block may branch off.
+        if unsettled := range(max(above + 1, _DIGEST_BYTES), min(depth, shared + 1)):
+            digest = _hashed(key[: unsettled.start])
+            for length in unsettled:
+                yield digest.digest(), length, *found, key[length]
+                digest.update(key[length : length + 1])
+        if depth <= shared or (first < last and before == DIVERSE):
+            yield _hashed(key[:depth]).digest(), depth, *found, DIVERSE
 
 
 def _is_diverse(neighbour: str) -> Column:
     return (F.min(neighbour) == DIVERSE) | (F.min(neighbour) != F.max(neighbour))
 
 
-def maximal_groups(docs: DataFrame, pieces: DataFrame, search: RepeatSearch) -> DataFrame:
-    """``group_id, length, n_occurrences, doc_id, start`` from the fragments' ``pieces (doc_id, start, length)``."""
-    starts, ends = F.collect_set("start").alias("starts"), F.sort_array(F.collect_set(F.expr("start + length")))
-    data = one_per_id(docs.select("doc_id", "text")).selectExpr("bigint(doc_id)", "binary(text) AS data")
-    texts = staged(data.join(pieces.groupBy("doc_id").agg(starts, ends.alias("ends")), "doc_id"), "repeat-borders")
-    band, found = range(search.min_bytes, _GROWTH * search.min_bytes), []
+def _groups(array: DataFrame, band: range, per_block: int) -> DataFrame:
+    """The maximal repeats of the band, and with the length ``band.stop`` the intervals that the next one has to part."""
+
+    def scan(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        start = key[0].as_py() * per_block
+        return pa.Table.from_struct_array(pa.array(_parts(rows, range(start, start + per_block)), _PART))
+
+    blocks = f"explode(sequence((rank - 1) div {per_block:d}, (rank + 1) div {per_block:d})) AS block"
+    schema = "digest binary, " + ", ".join(f"{name} long" for name in _PART_NUMBERS)
+    parts = array.selectExpr("rank", "key", "before", blocks).groupBy("block").applyInArrow(scan, schema)
+    strings = parts.groupBy("digest", "depth").agg(
+        (F.max("last") - F.min("first") + 1).alias("n_occurrences"),
+        F.min("first").alias("first_rank"),
+        (_is_diverse("before") & _is_diverse("after")).alias("maximal"),
+    )
+    named = "lower(hex(digest)) AS group_id", f"depth + {band.start - _DIGEST_BYTES} AS length"
+    groups = strings.where("n_occurrences > 1 AND maximal").selectExpr(*named, "n_occurrences", "first_rank")
+    return staged(groups, "repeat-groups")
+
+
+def maximal_intervals(docs: DataFrame, pieces: DataFrame, search: RepeatSearch) -> RepeatIntervals:
+    """The maximal repeats of the corpus, from the occurrences ``pieces (doc_id, start, length)`` of the fragments'."""
+    starts = F.collect_set("start").alias("starts")
+    reach = pieces.groupBy("doc_id").agg(starts, F.max(F.expr("start + length")).alias("end"))
+    texts = one_per_id(docs.selectExpr("bigint(doc_id)", "text")).join(reach, "doc_id")
+    # One byte beyond its last repeat is all of a text that can still tell strings apart.
+    texts = texts.selectExpr("doc_id", "substring(binary(text), 1, int(end) + 1) AS data", "starts")
+    band, free_rank, groups, suffixes = range(search.min_bytes, _GROWTH * search.min_bytes), 0, [], []
     while True:
-        candidates = _candidates(texts, band)
-        groups = candidates.groupBy("digest").agg(
-            F.count("*").alias("count"), _is_diverse("before").alias("opens"), _is_diverse("after").alias("closes")
-        )
-        groups = staged(groups.where("count > 1 AND opens"), "repeat-groups")
-        lanes = Lanes(groups.select("digest", "count"), search.rows_per_lane)
-        members = staged(lanes.join(candidates, groups, spread_by=["doc_id", "start"]), "repeat-members")
-        found.append(members.where("closes"))
-        going_on = members.where(F.col("length") == band[-1])
-        if going_on.isEmpty():
-            columns = "lower(hex(digest)) AS group_id", "length", "count AS n_occurrences", "doc_id", "start"
-            return reduce(DataFrame.union, found).selectExpr(*columns)
-        texts = staged(texts.drop("starts").join(going_on.groupBy("doc_id").agg(starts), "doc_id"), "repeat-borders")
+        texts, per_block = staged(texts, "repeat-starts"), search.block_bytes // len(band) + 1
+        array, free_rank = _sorted_suffixes(texts, band, per_block, free_rank)
+        found = RepeatIntervals(_groups(array, band, per_block), array.select("rank", "doc_id", "start"))
+        goes_on = F.col("length") == band.stop
+        groups.append(found.groups.where(~goes_on))
+        suffixes.append(found.suffixes)
+        if found.groups.where(goes_on).isEmpty():
+            return RepeatIntervals(reduce(DataFrame.union, groups), reduce(DataFrame.union, suffixes))
+        texts = texts.drop("starts").join(found.occurrences(goes_on).groupBy("doc_id").agg(starts), "doc_id")
         band = range(band.stop, _GROWTH * band.stop)

@@ -20,7 +20,7 @@ from pairmill.llm.packing import cut_pieces, pack
 from pairmill.llm.quality_classifier import KEEP_FROM, fit_quality_model
 from pairmill.llm.quality_rules import apply_rules, learn_rules
 from pairmill.llm.quantized import literal, quantized
-from pairmill.llm.repeats import repeat_groups, with_repeated_spans
+from pairmill.llm.repeats import repeat_intervals, with_repeated_spans
 from pairmill.llm.sharding import assign_shards, write_shards
 from pairmill.llm.spans import bytes_outside, total_length
 from pairmill.llm.text_statistics import COUNTS
@@ -137,8 +137,13 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def maximal_repeat_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every passage of 200 bytes or more that recurs and cannot be extended, with all the places where it stands."""
-    return repeat_groups(read_documents(spark, folder))
+    """Every passage of 200 bytes or more that recurs and cannot be extended, with all the places where it stands.
+
+    Each row is a place, ``doc_id`` and ``start``, under its ``rank``. A group is named in the row of its first
+    occurrence, and stands at the ``n_occurrences`` ranks from there on. Where no group begins, its columns are null.
+    """
+    found = repeat_intervals(read_documents(spark, folder))
+    return found.suffixes.join(found.groups.withColumnRenamed("first_rank", "rank"), "rank", "left")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

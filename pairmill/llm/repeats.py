@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pairmill.llm.arrays import Ragged, changes, ranges, whole_groups
 from pairmill.llm.documents import one_per_id, unused_name
-from pairmill.llm.extension import maximal_groups
+from pairmill.llm.extension import RepeatIntervals, maximal_intervals
 from pairmill.llm.fragments import IDENTITY, Fragments, RepeatSearch, corpus_fragments
 from pairmill.llm.spans import cut_out, merge_arrays, merged, no_spans
 from pairmill.llm.staging import staged
@@ -91,19 +91,26 @@ def _borders(array: EnhancedSuffixArray, repeats: Repeats) -> Iterator[tuple[np.
         yield starts[shown] >> 32, {"offset": starts[shown] & 0xFFFFFFFF, "length": lengths[shown]}
 
 
-def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """``group_id, length, n_occurrences, doc_id, start``: every maximal repeat, each with all of its occurrences.
+def repeat_intervals(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> RepeatIntervals:
+    """Every maximal repeat, with all of its occurrences as one interval of sorted suffixes.
 
     A repeat is maximal if its occurrences do not all extend alike, neither to the left nor to the right. The scan
     finds those of the fragments, and :mod:`pairmill.llm.extension` carries them across the fragments' borders.
-    Repeats can nest and overlap, so the result can outgrow the corpus: a run of n equal bytes has about n²/2 rows.
-    :func:`repeated_spans` covers the same bytes in linear space.
     """
     fragments = corpus_fragments(docs, search)
     found = _scan(fragments, search, _borders)
     placed = _in_documents(found.union(_in_origins(found, fragments)), fragments)
     starts = "explode(sequence(start, start + (count - 1) * stride, greatest(stride, 1))) AS start"
-    return maximal_groups(docs, placed.selectExpr("doc_id", starts, "length"), search)
+    return maximal_intervals(docs, placed.selectExpr("doc_id", starts, "length"), search)
+
+
+def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+    """``group_id, length, n_occurrences, doc_id, start``: :func:`repeat_intervals` with a row for each occurrence.
+
+    Repeats nest and overlap, so this can outgrow the corpus: in a crowd of near copies, or in a run of n equal bytes,
+    which has about n²/2 rows. :func:`repeated_spans` covers the same bytes in linear space.
+    """
+    return repeat_intervals(docs, search).occurrences()
 
 
 def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
