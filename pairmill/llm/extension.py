@@ -111,7 +111,7 @@ def _intervals(keys: list[bytes], befores: list[int]) -> Iterator[tuple[int, int
 
 
 def _parts(rows: pa.Table, own: range) -> Iterator[tuple]:
-    """The maximal repeats among the suffixes of the ``own`` ranks, and the part of any string that a neighbour shares."""
+    """The maximal repeats among the ``own`` ranks, and their part of any string that a neighbouring rank shares."""
     suffixes = dict(zip(rows["rank"].to_pylist(), zip(rows["key"].to_pylist(), rows["before"].to_pylist())))
     ranks = [rank for rank in own if rank in suffixes]
     if not ranks:
@@ -137,7 +137,7 @@ def _is_diverse(neighbour: str) -> Column:
 
 
 def _groups(array: DataFrame, band: range, per_block: int) -> DataFrame:
-    """The maximal repeats of the band, and with the length ``band.stop`` the intervals that the next one has to part."""
+    """The maximal repeats of the band, and with the length ``band.stop`` the intervals left to the next band."""
 
     def scan(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         start = key[0].as_py() * per_block

@@ -159,7 +159,7 @@ class PrefixJoin:
 
     @staticmethod
     def _pairs(matches: DataFrame, tiles: str) -> DataFrame:
-        """Each pair once, with the first of the tokens that matched, and the ``tile`` of that token's pairs it is in."""
+        """Each pair once, with the first of the tokens that matched, and its ``tile`` among that token's pairs."""
         ends = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
         own = [F.pmod(F.xxhash64(end), tiles) for end in ("x.id", "y.id")]
         tile = F.xxhash64("token", F.least(*own), F.greatest(*own))

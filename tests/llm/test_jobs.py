@@ -97,6 +97,17 @@ def test_repeat_removal_equals_counting_every_window(spark, usual_tables, texts)
     assert tuples(queries.repeat_removal(spark, usual_tables)) == expected
 
 
+def test_the_ranks_of_a_repeat_group_hold_one_string_and_all_groups_cover_every_repeat(spark, usual_tables, texts):
+    rows = queries.maximal_repeat_groups(spark, usual_tables).collect()
+    places, covered = {row.rank: (row.doc_id, row.start) for row in rows}, {key: set() for key in texts}
+    for group in (row for row in rows if row.group_id):
+        own = [places[group.rank + later] for later in range(group.n_occurrences)]
+        assert len({texts[key].encode()[start : start + group.length] for key, start in own}) == 1
+        for key, start in own:
+            covered[key].update(range(start, start + group.length))
+    assert {key: by_hand.runs(spots) for key, spots in covered.items()} == by_hand.repeated_spans(texts, 200)
+
+
 def test_token_checksums_are_those_of_the_tokenizer(spark, usual_tables, texts, ids_of):
     ids = {key: ids_of(texts[key]) for key in sorted(texts)}
     starts = accumulate((len(row) + 1 for row in ids.values()), initial=0)
