@@ -52,8 +52,8 @@ def similarity_search_effort(spark: SparkSession, folder: str) -> DataFrame:
     embedded = answer_vectors(spark, folder).attach(_different_outputs(spark, folder))
     points = checkpoint(as_points(embedded, "pair_id", EMBEDDING_DIMENSIONS, DEFAULTS.semantic_threshold))
     efforts = (
-        search_effort(points, Search(routing)).selectExpr(f"'{name}' as routing", f"{routing.complete} as complete", "*")
-        for name, routing in ROUTINGS.items()
+        search_effort(points, Search(way)).selectExpr(f"'{name}' as routing", f"{way.complete} as complete", "*")
+        for name, way in ROUTINGS.items()
     )
     return reduce(DataFrame.union, efforts)
 

@@ -78,7 +78,8 @@ class VectorIndex:
         older, since = self.segments(), None
         while older and older[-1].size < 2 * size:
             merged = older.pop()
-            points, size, since = points.unionByName(merged.points.drop("cell")), size + merged.size, merged.commit.since
+            points = points.unionByName(merged.points.drop("cell"))
+            size, since = size + merged.size, merged.commit.since
         pivots, cell = np.empty(0), F.lit(0)
         if (cells := min(math.ceil(size / self._rows_per_cell), MOST_CELLS)) > 1:
             pivots = choose_pivots(sample_units(points, size, cells * SAMPLE_PER_PIVOT), cells)
