@@ -1,4 +1,4 @@
-"""The command line: ``python -m pairmill {generate,clean,prepare,run,export,recover,answer}``."""
+"""The command line: ``python -m pairmill {generate,clean,prepare,run,export,recover,train,answer}``."""
 
 from __future__ import annotations
 
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pairmill.config_files import load_experiment
 from pairmill.errors import PairmillError, SettingsError
 from pairmill.models.inference import ANSWER_LIMIT, answer_prompts
+from pairmill.models.training import trained_adapters
 from pairmill.operators.embedding import WORD_HASHING
 from pairmill.operators.quality import RULE_SETTINGS, QualityRules
 from pairmill.operators.skew import Lookup
 from pairmill.plans.generation import generate_from_files
 from pairmill.plans.preparation import clean_and_prepare, clean_data_folder, prepare_folder
+from pairmill.plans.students import train_on_folder
 from pairmill.reporting import log
 from pairmill.session import build_session, few_rows
 from pairmill.settings import Experiment
@@ -111,8 +113,17 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     export_store(store, options.out)
 
 
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings, models = settings_from(options), read_table(spark, options.models, "language_models")
+    reports = train_on_folder(spark, options.data_dir or settings.output_dir, models, options.out, settings).reports
+    for report in reports.orderBy("iteration").toLocalIterator():
+        trained = "" if report.train_loss is None else f"train loss {report.train_loss:.4f}, "
+        print(f"Iteration {report.iteration}: {trained}validation loss {report.val_loss:.4f}")
+
+
 def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
-    adapters, models = (read_table(spark, options.models, name) for name in ("saved_adapters", "language_models"))
+    models, trained = read_table(spark, options.models, "language_models"), options.trained
+    adapters = trained_adapters(spark, trained) if trained else read_table(spark, options.models, "saved_adapters")
     if options.adapter_path:
         adapters = adapters.where(F.col("adapter_path") == options.adapter_path)
     prompts = few_rows(spark, list(enumerate(options.prompt)), "line_id long, prompt string")
@@ -155,8 +166,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("recover", _recover, [out], "finish putting in place the files of a prepare or export that crashed")
     export = command("export", _export, [config, data, out], "publish the stored pairs as plain Parquet")
     export.add_argument("--compact", action="store_true", help="first rewrite the store as few files")
+    train = command("train", _train, [config, data, out], "train a student's adapter; the same --out continues it")
+    train.add_argument("--models", required=True, metavar="FOLDER", help="where language_models.parquet lies")
+    train.add_argument("--valid-split", type=float, help="overrides the setting valid_split")
     answer = command("answer", _answer, [], "put prompts to a trained student")
     answer.add_argument("--models", required=True, help="folder of language_models.parquet and saved_adapters.parquet")
+    answer.add_argument("--trained", metavar="FOLDER", help="the --out of a training, in place of saved_adapters")
     answer.add_argument("--adapter-path", help="which adapter; the newest usable one by default")
     answer.add_argument("--prompt", action="append", required=True, help="may be repeated")
     answer.add_argument("--max-tokens", type=int, default=ANSWER_LIMIT, help="the longest answer")

@@ -1,6 +1,6 @@
-"""Batch inference with language models whose vocabulary and weights lie in tables.
+"""Batch inference and adapter training with language models whose vocabulary and weights lie in tables.
 
 ``catalog`` says which models and adapters can be used, and ``weights`` gets them to the tasks. ``pieces`` turns
 conversations into tokens, and ``recurrent`` runs one model on a batch of them inside a task. The jobs that spread
-this over a cluster are in ``inference``.
+this over a cluster are in ``inference``, and in ``training``, whose tasks take their steps with ``optimizer``.
 """

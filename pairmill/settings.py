@@ -25,8 +25,8 @@ def check_dedup_strategy(strategy: str) -> None:
 class Experiment:
     """One configuration. The fields are named like the columns of the ``experiments`` table.
 
-    The four ``*_tokens`` bounds of the quality filter count words and are inclusive. Of the student's
-    settings the library uses ``valid_split``; the others are recorded for the trainer.
+    The four ``*_tokens`` bounds of the quality filter count words and are inclusive. The student's
+    settings are explained in :func:`pairmill.models.training.train_adapters`.
     """
 
     experiment_id: int = 0

@@ -1,7 +1,9 @@
 """The command line from seed files to training files and a student's answer. All texts are made up for the tests."""
 
 import json
+import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -38,6 +40,22 @@ def test_a_student_answers_unless_its_adapter_is_unknown(spark, usual_tables, ca
     assert main([*asking, "--adapter-path", "gone"], spark) == 1 and "no usable adapter" in caplog.text
 
 
+def test_a_student_is_trained_on_a_folder_and_then_answers(spark, usual_tables, tmp_path, capsys, caplog):
+    (tmp_path / "data").mkdir()
+    pairs = [{"instruction": f"What is topic {no}?", "output": f"It is the thing {no}."} for no in range(20)]
+    pq.write_table(pa.Table.from_pylist(pairs), tmp_path / "data" / "pairs.parquet")
+    out, models = str(tmp_path / "student"), ["--models", usual_tables]
+
+    def train(**settings):
+        (tmp_path / "student.json").write_text(json.dumps({"student": {"iters": 3, **settings}}))
+        config = ["--config", str(tmp_path / "student.json")]
+        return main(["train", *config, *models, "--data-dir", str(tmp_path / "data"), "--out", out], spark)
+
+    assert train() == 0 and re.findall(r"Iteration (\d+)", capsys.readouterr().out) == ["0", "3"]
+    assert train(model="mistyped") == 1 and "its model is absent" in caplog.text
+    assert main(["answer", *models, "--trained", out, "--adapter-path", out, "--prompt", "What is it?"], spark) == 0
+
+
 def test_a_dry_run_needs_no_teacher_but_a_real_run_does(spark, config, tmp_path, capsys, caplog):
     assert main(["generate", *config, "--dry-run"], spark) == 0
     assert capsys.readouterr().out.count("source_seed") == 5
