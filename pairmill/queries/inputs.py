@@ -17,7 +17,7 @@ from pairmill.teachers.replay import logged_takes, replaying
 
 # The default settings, except that the log is the teacher and the seeds are asked as they are.
 PLAIN = Experiment(teacher_model="replay", augment=False)
-# Batches that come from a log are safe there, so they are appended in just a few steps.
+# Batches that come from a log are safe there, so a small log needs just a few steps; a large one gets more.
 REPLAY_COMMITS = 3
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pairmill.functions.text import or_empty
 from pairmill.operators.skew import lookup_join
-from pairmill.session import measured_checkpoint
+from pairmill.session import counted_checkpoint, scratch_table
 from pairmill.settings import DEFAULTS
 from pairmill.sources.evolving import EvolvingTable, quoted, united
 from pairmill.sources.files import exists
@@ -18,6 +19,7 @@ from pairmill.sources.manifest import entry_of
 from pairmill.sources.plain_stores import ORDER_COLUMN, PlainStores, origin
 
 PAIR_COLUMNS = ("instruction", "output", "source_seed", "teacher_model")
+PAIRS_PER_CORE = 100_000
 _SCHEMA = """
     instruction string, output string, source_seed string, teacher_model string,
     append_no long, run_id string, experiment_id long, batch_id long, pair_id long, line_id long, sample_no int,
@@ -46,6 +48,17 @@ def _adopted(rows: DataFrame, cells: Mapping[str, Column], roles: Mapping[str, s
     return rows.select(*(value.alias(name) for name, value in values.items()))
 
 
+def _ranges_of_batches(pairs: DataFrame, count: int) -> list[DataFrame]:
+    """The pairs in up to ``count`` parts of about equal size, by ascending ``batch_id``."""
+    if count == 1:
+        return [pairs]
+    by_id, (name,) = F.zeroifnull(F.col("batch_id").cast("double")), distinct_names(["range"], pairs.columns)
+    ends = sorted(set(pairs.agg(F.percentile_approx(by_id, [no / count for no in range(1, count + 1)])).first()[0]))
+    ranged = pairs.withColumn(name, F.size(F.filter(F.lit(ends), lambda end: end < by_id)))
+    ranged = scratch_table(ranged.hint("rebalance", name), "batches", partition_by=[name])
+    return [ranged.where(F.col(name) == no) for no in range(len(ends))]
+
+
 class PairStore:
     """Parquet files below ``path``, partitioned by ``output_file``. An absent store is empty.
 
@@ -141,22 +154,28 @@ class PairStore:
         rows = pairs.withColumns({**lineage, **kept, "output_file": _output_file(pairs)})
         return self._table.append(rows, list(kept), label, **attachments)
 
-    def append_batches(self, pairs: DataFrame, run_id: str, commits: int = 1, further: Sequence[str] = ()) -> int:
+    def append_batches(
+        self,
+        pairs: DataFrame,
+        run_id: str,
+        commits: int = 1,
+        further: Sequence[str] = (),
+        pairs_per_core: int = PAIRS_PER_CORE,
+    ) -> int:
         """Add the batches that ``run_id`` has not stored yet, so that delivering a batch again changes nothing.
 
-        A batch is known by ``experiment_id`` and ``batch_id``, and must be delivered whole. The batches are
-        saved by ascending id in up to ``commits`` steps, so that a crash loses only the step in progress.
+        A batch is known by ``experiment_id`` and ``batch_id``, and must be delivered whole. The batches are saved by
+        ascending id in ``commits`` steps, or in as many as keep a step to about ``pairs_per_core`` for each core.
+        So what a crash undoes, the step in progress, does not grow with the delivery. A step reads only its own rows.
         """
         batch = F.struct(*_BATCH).alias("batch")
         stored = self.batches_of(run_id).select(batch)
         fresh = lookup_join(pairs.select("*", batch), stored, ["batch"], "left_anti", spread_by=["pair_id"])
-        by_id = F.zeroifnull(F.col("batch_id").cast("double"))
-        fresh, steps = measured_checkpoint(
-            fresh, ends=F.percentile_approx(by_id, [step / commits for step in range(1, commits + 1)])
-        )
-        ends = sorted(set(steps["ends"] or ()))
-        parts = (fresh.where((by_id > start) & (by_id <= end)) for start, end in zip([float("-inf"), *ends], ends))
-        return sum(self.append(part, run_id, further=further) for part in parts)
+        fresh, count = counted_checkpoint(fresh)
+        if not count:
+            return 0
+        steps = max(commits, math.ceil(count / pairs_per_core / pairs.sparkSession.sparkContext.defaultParallelism))
+        return sum(self.append(part, run_id, further=further) for part in _ranges_of_batches(fresh, steps))
 
     def keep_only(self, positions: DataFrame) -> None:
         """Rewrite the store with just the rows at these ``position`` values.

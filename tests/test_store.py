@@ -139,3 +139,11 @@ def test_labels_commit_once_and_replacing_deletes_nothing(spark, tmp_path):
     assert table.read(table.folder.obsolete()).count() == 3
     with pytest.raises(SettingsError, match="label"):
         table.append(spark.range(1), "../elsewhere")
+
+
+def test_a_larger_delivery_is_saved_in_more_steps_of_whole_batches(spark, tmp_path):
+    store, cores = PairStore(spark, str(tmp_path)), spark.sparkContext.defaultParallelism
+    delivery = _batches(spark, 1, 4 * cores).withColumn("range", F.lit("kept"))
+    assert store.append_batches(delivery, "run", further=["range"], pairs_per_core=2) == 8 * cores
+    saved = tuples(store.pairs().groupBy("batch_id", "append_no", "range").count())
+    assert saved == [(no + 1, no // cores + 1, "kept", 2) for no in range(4 * cores)]
