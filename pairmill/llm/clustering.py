@@ -8,8 +8,10 @@ All arithmetic is exact, so the result does not depend on the partitioning or on
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +21,63 @@ from pairmill.llm.quantized import literal, quantized, squared_distance
 from pairmill.llm.staging import staged
 
 CLUSTERS, ROUNDS, SEED = 40, 5, 2
-_FARTHEST = 2**63 - 1
+_LONG_BITS = 63
+_FARTHEST = 2**_LONG_BITS - 1
+# Spark interprets lambdas, so a step costs far more than its arithmetic: two or three distances share each one.
+_LANE_BITS = (31, 21)
 # Spark generates whole-stage code only for narrow rows, so wide vectors are summed in bands of columns.
 _SUMS_PER_ROW = 32
 
 Centroids = list[list[int]]
 
 
-def nearest(x: Column, centroids: Centroids) -> Column:
-    """``distance`` and ``cluster`` of the centroid closest to ``x``; of equally close ones, the first."""
+def _closest(rivals: Column, distance_to: Callable[[Column], Column]) -> Column:
+    def scored(rival: Column, number: Column) -> Column:
+        return F.struct(distance_to(rival).alias("distance"), number.alias("cluster"))
+
+    return F.array_min(F.transform(rivals, scored))
+
+
+def _nearest_in_lanes(x: Column, squared_length: Column, centroids: Centroids, bits: int) -> Column:
+    """For distances of at most ``bits`` bits, several of which are summed side by side in one long.
+
+    Each starts as |x|² + |c|², and every dimension takes off twice the product of its entries. On the way it stays
+    between 0 and twice its start, so nothing ever carries into the next lane.
+    """
+    lanes = _LONG_BITS // bits
+
+    def packed(values: Iterable[int]) -> list[int]:
+        return [sum(value << bits * lane for lane, value in enumerate(group)) for group in batched(values, lanes)]
+
+    def take_off(sums: Column, dimension: Column) -> Column:
+        return F.zip_with(sums, dimension["factors"], lambda total, factor: total + dimension["entry"] * factor)
 
-    def rival(centroid: Column, number: Column) -> Column:
-        distance = F.coalesce(squared_distance(x, centroid), F.lit(_FARTHEST))
-        return F.struct(distance.alias("distance"), number.alias("cluster"))
+    def choose(sums: Column) -> Column:
+        places = literal([(no // lanes, no % lanes * bits) for no in range(len(centroids))], "array<array<int>>")
+        return _closest(places, lambda at: F.call_function("shiftright", sums[at[0]], at[1]).bitwiseAND(2**bits - 1))
 
-    return F.array_min(F.transform(literal(centroids, "array<array<long>>"), rival))
+    lengths = packed(map(_squared_length, centroids))
+    starts = F.zip_with(literal(lengths), F.array_repeat(squared_length * packed([1] * lanes)[0], len(lengths)), add)
+    factors = literal([packed(-2 * entry for entry in column) for column in zip(*centroids)], "array<array<long>>")
+    return F.aggregate(F.arrays_zip(x.alias("entry"), factors.alias("factors")), starts, take_off, choose)
+
+
+def _squared_length(centroid: list[int]) -> int:
+    return sum(entry * entry for entry in centroid)
+
+
+def nearest(x: Column, centroids: Centroids) -> Column:
+    """``distance`` and ``cluster`` of the centroid closest to ``x``; of equally close ones, the first.
+
+    Each vector takes the narrowest lanes that its length proves wide enough. The result is the same in all.
+    """
+    rivals = literal(centroids, "array<array<long>>")
+    best = _closest(rivals, lambda centroid: F.coalesce(squared_distance(x, centroid), F.lit(_FARTHEST)))
+    length = F.aggregate(x, F.lit(0).cast("long"), lambda total, entry: F.try_add(total, F.try_multiply(entry, entry)))
+    for bits in _LANE_BITS if centroids else ():
+        if (room := 2 ** (bits - 1) - max(map(_squared_length, centroids))) > 0:
+            best = F.when(length < room, _nearest_in_lanes(x, length, centroids, bits)).otherwise(best)
+    return best
 
 
 def first_centroids(points: DataFrame, clusters: int, seed: int) -> Centroids:

@@ -9,6 +9,7 @@ import pytest
 from pairmill.errors import SettingsError
 from pairmill.llm.clustering import cluster_embeddings, moved_centroids, nearest
 from pairmill.llm.quantized import quantized
+from pairmill.session import few_rows
 from tests.llm.corpus import ODD_VECTORS, embeddings
 from tests.support import bag, physical_plan, tuples
 
@@ -53,6 +54,16 @@ def test_wide_vectors_are_summed_in_bands_to_the_same_centroids(spark):
     assert (tuples(clustering.members), clustering.centroids) == lloyd(rows, 70, 5, 2)
 
 
+@pytest.mark.parametrize("bits", [21, 31])
+def test_distances_that_fill_their_lanes_do_not_spill_into_each_other(spark, bits):
+    edge = math.isqrt(2 ** (bits - 2))
+    vectors = [[sign * (edge + more), other] for sign in (1, -1) for more in (-edge, -1, 0, 1, 9) for other in (0, 5)]
+    points = few_rows(spark, list(zip(vectors)), "x array<long>")
+    for centroids in ([[edge, 0]] * 4, [[edge, 0], [-edge, 0], [0, 0], [0, -edge], [1 - edge, 5]]):
+        best = [min(((a - c) ** 2 + (b - d) ** 2, no) for no, (c, d) in enumerate(centroids)) for a, b in vectors]
+        assert [row[0] for row in points.select(nearest(points.x, centroids)).collect()] == best
+
+
 def test_means_round_down_and_a_centroid_that_loses_every_tie_stays(spark):
     points = quantized(embeddings(spark, [(1, [-1 / 256]), (2, [-2 / 256]), (3, [1.0])]))
     assert moved_centroids(points, [[0], [0], [200]]) == [[-2], [0], [256]]
