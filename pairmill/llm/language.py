@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmill.llm.arrays import changes, map_texts, run_offsets
+from pairmill.llm.arrays import Ragged, map_texts, offsets_of, text_slices
 from pairmill.llm.samples import SampleLimit, labelled_sample
 
 UNDETERMINED = "und"
@@ -25,7 +26,8 @@ LONGEST_NGRAM = 3
 _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_SLICE_BYTES = 4 << 20
+# A byte of text makes some dozens of bytes of n-grams, which should stay in the cache.
+_SLICE_BYTES = 64 << 10
 _CALIBRATION_SHARE = 5
 _TEMPERATURES = np.geomspace(0.02, 20, 121)
 
@@ -65,22 +67,33 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def ngram_counts(text: str) -> SparseVector:
-    """The hashed n-grams of one to three characters in the lower-cased text, and how often each occurs."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    hashes = [points * _MULTIPLIER]
+def ngram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The hashed n-grams of one to three characters in each lower-cased text, and how often the text has each."""
+    padded = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
+    points = np.frombuffer(Ragged.from_binary(padded).values.tobytes().decode().encode("utf-32-le"), np.uint32)
+    offsets, hashes = offsets_of(pc.utf8_length(padded).to_numpy()), [points * _MULTIPLIER]
     for skip in range(1, LONGEST_NGRAM):
-        hashes.append((hashes[-1][:-1] ^ hashes[-1][:-1] >> 15 ^ points[skip:]) * _MULTIPLIER)
-    features = np.sort(np.concatenate(hashes) >> (32 - _FEATURE_BITS))
-    runs = run_offsets(changes(features))
-    return features[runs[:-1]], np.diff(runs)
+        hashes.append((hashes[-1] ^ hashes[-1] >> 15 ^ np.roll(points, -skip)) * _MULTIPLIER)
+    features = np.stack(hashes, axis=1) >> (32 - _FEATURE_BITS)
+    # The n-grams that reach into the next text get a number that is no feature.
+    for left in range(1, LONGEST_NGRAM):
+        features[offsets[1:] - left, left:] = _FEATURES
+    found, counts = Ragged(features.ravel(), offsets * LONGEST_NGRAM).tally()
+    whole = found.values < _FEATURES
+    return found.where(whole), counts[whole]
 
 
-def tf_idf(text: str, idf: np.ndarray) -> SparseVector:
-    """Logarithmic term frequency times inverse document frequency, at unit length."""
-    features, counts = ngram_counts(text)
-    values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
-    return features, values / np.sqrt(values @ values)
+def tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The features of each text, and their logarithmic term frequency times ``idf``, at unit length per text."""
+    features, counts = ngram_counts(texts)
+    values = (1 + np.log(counts, dtype=np.float32)) * idf.take(features.values)
+    return features, values / features.spread(np.sqrt(features.sums(values * values)))
+
+
+def _sparse_vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[SparseVector]:
+    for rows in text_slices(texts, _SLICE_BYTES):
+        features, values = tf_idf(texts[rows], idf)
+        yield from zip(features, Ragged(values, features.offsets))
 
 
 def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
@@ -88,9 +101,9 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = np.zeros(_FEATURES + 1, np.int64)
-        for text in (text for batch in batches for text in batch["text"]):
-            documents[ngram_counts(text.as_py())[0]] += 1
-            documents[-1] += 1
+        for texts in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES)):
+            np.add.at(documents, ngram_counts(texts)[0].values, 1)
+            documents[-1] += len(texts)
         seen = np.flatnonzero(documents)
         yield pa.record_batch({"feature": seen, "documents": documents[seen]})
 
@@ -128,17 +141,18 @@ class LanguageModel:
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
             return undetermined
-        # All features without a weight share one last row of zeros.
-        rows = np.full(_FEATURES, len(self.features), np.int32)
+        rows = np.full(_FEATURES, -1, np.int32)
         rows[self.features] = np.arange(len(self.features))
-        tempered = np.pad(self.weights / self.temperature, [(0, 1), (0, 0)])
+        tempered = np.ascontiguousarray(self.weights.T / self.temperature)
         shared, languages = spark.sparkContext.broadcast((self.idf, rows, tempered)), self.languages
 
         def likeliest(texts: pa.Array) -> pa.Array:
             idf, row_of, weights = shared.value
-            vectors = (tf_idf(text.as_py(), idf) for text in texts)
-            logits = [values @ weights.take(row_of[features], axis=0) for features, values in vectors]
-            probabilities = _softmax(np.array(logits, np.float64))
+            features, values = tf_idf(texts, idf)
+            found = Ragged(row_of.take(features.values), features.offsets)
+            found, values = found.where(found.values >= 0), values[found.values >= 0]
+            logits = [found.sums(values * of_language.take(found.values)) for of_language in weights]
+            probabilities = _softmax(np.array(logits, np.float64).T)
             best = pa.array(languages).take(probabilities.argmax(axis=1))
             return pa.StructArray.from_arrays([best, probabilities.max(axis=1)], ["lang", "score"])
 
@@ -159,7 +173,8 @@ def fit_language_model(docs: DataFrame, limit: SampleLimit = SAMPLE, ftrl: Ftrl
     # Draws are low in a class that had many to choose from, so their order would sort the classes.
     np.random.default_rng(0).shuffle(sample)
     languages = sorted({row.label for row in sample})
-    examples, labels = [tf_idf(row.text, idf) for row in sample], [languages.index(row.label) for row in sample]
+    examples = list(_sparse_vectors(pa.array([row.text for row in sample], pa.string()), idf))
+    labels = [languages.index(row.label) for row in sample]
 
     # Every fifth example of a language is kept back, so never its only one.
     turns = np.cumsum(np.eye(len(languages), dtype=np.int32)[labels], axis=0)[np.arange(len(labels)), labels]
