@@ -21,17 +21,15 @@ def train_on_folder(
 ) -> Training:
     """Train the student of ``settings`` on what ``data_dir`` holds now, and save its adapter below ``out``.
 
-    The run's id is a hash of the records and of all training settings but ``iters``. So the same call continues an
-    interrupted run, more ``iters`` extend a finished one, and any other change starts afresh.
+    The same call continues an interrupted run, and more ``iters`` extend a finished one. A change to the records, to
+    the model's weights or to another training setting starts afresh.
     Raises :class:`DatasetError` if the folder cannot be used, and :class:`ModelError` if the run cannot be trained.
     """
     texts = dataset_texts(read_data_folder(spark, data_dir), data_dir).where(rejection().isNull())
     messages = chat_messages("user_text", "assistant_text", "system_text").alias("messages")
     records = scratch_table(texts.select("row_id", "data_dir", messages), "chat-records")
-    chosen = settings.columns("student_model", "steps_per_eval", *TRAINING_SETTINGS)
-    run = records.agg(F.bit_xor(F.xxhash64("row_id", "messages")).alias("content")).withColumns(chosen)
-    run_id = F.xxhash64(*(name for name in run.columns if name != "iters"))
-    run = run.withColumns({"run_id": run_id, "data_dir": F.lit(data_dir), "adapter_path": F.lit(out)})
+    chosen = settings.columns("student_model", *TRAINING_SETTINGS)
+    run = spark.range(1).toDF("run_id").withColumns({**chosen, "data_dir": F.lit(data_dir), "adapter_path": F.lit(out)})
     training = train_adapters(run, records, models, out, Pace(leg=settings.steps_per_eval))
     if problem := training.reports.first().problem:
         raise ModelError(f"The student cannot be trained: {problem}.")
