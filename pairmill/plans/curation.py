@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.functions.chat import chat_messages, last_exchange
-from pairmill.functions.text import fingerprint, or_empty
+from pairmill.functions.text import or_empty
 from pairmill.functions.vectors import is_usable
 from pairmill.operators.dedup import DEDUP_SETTINGS, EXACT_DEDUP, EXACT_DUPLICATE, FATES, Dedup, assign_fates, screen
 from pairmill.operators.embedding import VectorTable
@@ -21,7 +21,7 @@ from pairmill.session import checkpoint, counted_checkpoint, measured_checkpoint
 from pairmill.settings import DEDUP_STRATEGIES, setting, settled
 from pairmill.sources.chat_files import read_chat_files, write_chat_files
 from pairmill.sources.commits import ParquetTable
-from pairmill.sources.store import PAIR_COLUMNS, PairStore
+from pairmill.sources.store import OUTPUT_KEY, PAIR_COLUMNS, PairStore
 
 
 def with_settings(rows: DataFrame, experiments: DataFrame, *names: str, key: str = "pair_id") -> DataFrame:
@@ -175,8 +175,8 @@ def store_call_log(calls: DataFrame, experiments: DataFrame, store: PairStore, r
 
 def merge_new_outputs(pairs: DataFrame, store: PairStore, run_id: str, rules: QualityRules = DEFAULT_RULES) -> int:
     """Add the first kept pair of each output that its ``output_file`` does not hold yet. Returns the pairs added."""
-    held = store.pairs().select("output_file", fingerprint("output").alias("fingerprint")).distinct()
-    unseen = exact_survivors(pairs, ["output_file"], rules).join(held, ["output_file", "fingerprint"], "left_anti")
+    survivors = exact_survivors(pairs, ["output_file"], rules)
+    unseen = survivors.join(store.known_outputs(survivors), OUTPUT_KEY, "left_anti")
     return store.append(fetch(pairs, unseen), run_id)
 
 

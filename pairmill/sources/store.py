@@ -8,17 +8,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmill.functions.text import or_empty
+from pairmill.functions.text import fingerprint, or_empty
 from pairmill.operators.skew import lookup_join
 from pairmill.session import counted_checkpoint, scratch_table
 from pairmill.settings import DEFAULTS
+from pairmill.sources.commits import Commit, ParquetTable
 from pairmill.sources.evolving import EvolvingTable, quoted, united
 from pairmill.sources.files import exists
+from pairmill.sources.key_index import KeyIndex
 from pairmill.sources.layouts import distinct_names
 from pairmill.sources.manifest import entry_of
 from pairmill.sources.plain_stores import ORDER_COLUMN, PlainStores, origin
 
 PAIR_COLUMNS = ("instruction", "output", "source_seed", "teacher_model")
+OUTPUT_KEY = ["output_file", "fingerprint"]
 PAIRS_PER_CORE = 100_000
 _SCHEMA = """
     instruction string, output string, source_seed string, teacher_model string,
@@ -38,6 +41,10 @@ def _output_file(pairs: DataFrame) -> Column:
     return F.col("output_file") if "output_file" in pairs.columns else F.lit(DEFAULTS.output_file)
 
 
+def _output_keys(pairs: DataFrame) -> DataFrame:
+    return pairs.select(or_empty("output_file"), fingerprint("output")).toDF(*OUTPUT_KEY)
+
+
 def _adopted(rows: DataFrame, cells: Mapping[str, Column], roles: Mapping[str, str], **own: Column) -> DataFrame:
     """Existing rows as pairs. ``roles`` names the cells that fill the store's columns; all others are further ones."""
     filled = {column: cells.get(name, F.lit(None)) for column, name in roles.items()}
@@ -86,6 +93,8 @@ class PairStore:
         self._table = EvolvingTable(spark, path, _SCHEMA, partition_by=["output_file"])
         self.folder = self._table.folder
         self._earlier, self._plain, self._roles = earlier, plain, roles or {}
+        key_schema = "output_file string, fingerprint binary"
+        self.output_index = KeyIndex(self.folder, "_outputs", key_schema, OUTPUT_KEY, self._outputs_in)
 
     @classmethod
     def continuing(cls, spark: SparkSession, path: str, output_file: str) -> PairStore:
@@ -113,6 +122,15 @@ class PairStore:
         """The pairs that were added to the store, as opposed to adopted."""
         return self.pairs().where("append_no > 0")
 
+    def known_outputs(self, outputs: DataFrame) -> DataFrame:
+        """Those of ``outputs (output_file, fingerprint)`` that the store holds, some perhaps more than once.
+
+        The store's own texts are hashed once, into ``output_index``. Adopted pairs can change without a commit, so
+        they are read every time.
+        """
+        adopted = [_output_keys(pairs).distinct() for pairs in (*self._not_yet_copied(), *self._followed())]
+        return self.output_index.matching(outputs, adopted)
+
     def batch_log(self) -> DataFrame:
         """The batches saved with a ``tally``, survivors or not. A rewrite adds all others, with a null tally."""
         return self.folder.attachment("batches", _LOG_SCHEMA)
@@ -199,12 +217,16 @@ class PairStore:
 
     def _held(self) -> list[DataFrame]:
         """The pairs that a rewrite puts into the store's own files."""
+        return [self.committed(), *self._not_yet_copied()]
+
+    def _not_yet_copied(self) -> list[DataFrame]:
+        """The pairs of the table ``earlier``, until the first rewrite."""
         earlier = self._earlier
         if earlier is None or any(commit.replaces for commit in self.folder.current()):
-            return [self.committed()]
+            return []
         cells = {name: F.col(quoted(name)) for name in earlier.columns if name != "output_file"}
         roles = {column: column for column in PAIR_COLUMNS} | {"pair_id": ORDER_COLUMN}
-        return [self.committed(), _adopted(earlier, cells, roles, output_file=_output_file(earlier))]
+        return [_adopted(earlier, cells, roles, output_file=_output_file(earlier))]
 
     def _followed(self) -> list[DataFrame]:
         """The pairs of the plain stores."""
@@ -224,6 +246,10 @@ class PairStore:
         position = f"struct(append_no, batch_id, experiment_id, pair_id, {source} as origin, output_file)"
         return pairs.withColumn("position", F.expr(position)).drop("origin")
 
+    def _outputs_in(self, commits: Sequence[Commit]) -> DataFrame:
+        texts = ParquetTable(self.folder.spark, self.folder.path, "output string, output_file string")
+        return _output_keys(texts.read(commits))
+
     def _all_batches(self) -> DataFrame:
         in_pairs = self.committed().where("append_no > 0").select("append_no", "run_id", *_BATCH)
         return self.batch_log().unionByName(in_pairs, allowMissingColumns=True)
