@@ -80,6 +80,16 @@ def nearest(x: Column, centroids: Centroids) -> Column:
     return best
 
 
+def assign_clusters(points: DataFrame, centroids: Centroids) -> DataFrame:
+    """The rows whose ``x`` is as long as the centroids, with the ``distance`` and ``cluster`` of :func:`nearest`.
+
+    Columns of those names are replaced, and all others stay. Each row is judged alone, so ``points`` may be a stream.
+    Without centroids no row is left.
+    """
+    fitting = points.where(F.array_size("x") == len(centroids[0]) if centroids else F.lit(False))
+    return fitting.drop("distance", "cluster").select("*", F.inline(F.array(nearest(F.col("x"), centroids))))
+
+
 def first_centroids(points: DataFrame, clusters: int, seed: int) -> Centroids:
     """The vectors with the lowest SHA-256 of ``<seed>:<vec_id>``, in that order. Those without an id come last."""
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
@@ -139,7 +149,6 @@ def cluster_embeddings(
         centroids, before = moved_centroids(points, centroids), centroids
         if centroids == before:
             break
-    best = points.select("vec_id", F.inline(F.array(nearest(F.col("x"), centroids))))
-    members = staged(best.select("vec_id", "cluster", "distance"), "members")
+    members = staged(assign_clusters(points, centroids).select("vec_id", "cluster", "distance"), "members")
     inertias = dict(members.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(28, 0)"))).collect())
     return Clustering(members, centroids, [int(inertias.get(number, 0)) for number in range(len(centroids))])

@@ -26,14 +26,13 @@ from pairmill.llm.spans import bytes_outside, total_length
 from pairmill.llm.text_statistics import COUNTS
 from pairmill.llm.token_files import read_token_files, with_starts, write_token_files
 from pairmill.llm.tokens import tokenizer_file
-from pairmill.llm.toxicity import fit_toxicity_model, with_toxicity
+from pairmill.llm.toxicity import TOXIC_FROM, fit_toxicity_model, with_toxicity
 from pairmill.llm.whitening import fit_whitening
 from pairmill.session import estimated_bytes, scratch_path
 from pairmill.sources.tables import EMBEDDING_DIMENSIONS
 
 TOKEN_FILE_END_ID = 2
 WHITENED_COMPONENTS = 4
-TOXIC_FROM = 0.5
 _SMALLEST_SPLIT = 4 << 20
 
 

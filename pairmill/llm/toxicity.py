@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.llm.arrays import Ragged, map_texts
+from pairmill.llm.documents import unused_name
 from pairmill.llm.lexicon import (
     POINTS_PER_NAT,
     PRIOR_DOCUMENTS,
@@ -29,12 +30,14 @@ from pairmill.llm.lexicon import (
     readable_text,
 )
 from pairmill.llm.segments import maximal_segments
+from pairmill.llm.spans import cut_out
 from pairmill.llm.staging import staged
 
 # All in nats: what each word costs, and the score from which on segments follow the extreme-value law.
 WORD_COST, TAIL_FROM = 0.125, 2.0
 # A passage is significant if a clean text of the same length is expected to have at most this many as good.
 MOST_EXPECTED = 0.1
+TOXIC_FROM = 0.5
 _BINS_PER_UNIT, _DECISIVE_SURPRISE = 32, 100.0
 
 
@@ -162,3 +165,38 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
     score = (1 + F.tanh((model.slope * _strength(surprise(found)) + model.intercept) / 2)) / 2
     fields = score.alias("score"), F.exp(-surprise(found)).alias("p_value"), found.alias("passages")
     return passages.withColumn(name, F.struct(*fields))
+
+
+def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """One row per significant passage, for people to check: where it stands, how it scores, and its text.
+
+    The columns are ``doc_id``, the whole text's ``toxicity``, ``start`` and ``end`` in bytes, ``score``, ``expected``
+    and ``passage``. A text without a passage, such as a null one, has no row; a repeated row has its rows again.
+    """
+
+    def quoted(data: Column) -> Column:
+        def with_text(one: Column) -> Column:
+            stretch = F.substring(data, one["start"] + 1, one["end"] - one["start"])
+            return one.withField("passage", stretch.cast("string"))
+
+        return F.transform("found.passages", with_text)
+
+    # Through a lambda, so that a text is turned into bytes once and not for every passage.
+    passages = F.transform(F.array(readable_text().cast("binary")), quoted)[0]
+    scored = with_toxicity(docs.select("doc_id", "text"), model, "found")
+    found = scored.select("doc_id", F.col("found.score").alias("toxicity"), passages.alias("passages"))
+    # For a plain inline, the optimizer would add a filter that scans every text a second time.
+    return found.select("doc_id", "toxicity", F.inline_outer("passages")).where("start is not null")
+
+
+def remove_toxic_passages(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
+    """All rows, with every passage cut out of the texts that score at least ``toxic_from``.
+
+    All other rows, null texts among them, stay exactly as they are, and so does every other column but ``n_chars``.
+    In a text that is cut, invalid bytes are replaced or dropped. Nothing is shuffled.
+    """
+    name = unused_name(docs, "toxicity")
+    spans = F.when(F.col(name)["score"] >= toxic_from, F.col(name)["passages"])
+    judged = with_toxicity(docs, model, name).withColumn(name, spans)
+    as_scanned = F.when(F.array_size(name) > 0, readable_text()).otherwise(F.col("text"))
+    return cut_out(judged.withColumn("text", as_scanned), F.col(name)).drop(name)

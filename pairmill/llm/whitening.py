@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.llm.arrays import Ragged
@@ -63,13 +63,12 @@ def scatter_factor(vectors: DataFrame, mean: np.ndarray, per_merge: int = FACTOR
 
 
 @dataclass(frozen=True)
-class Whitening:
-    """A transform fitted on the ``count`` different vectors in ``fitted``, whose entries add up to ``sums``.
+class Projection:
+    """A transform fitted on ``count`` different vectors, whose entries add up to ``sums``.
 
     ``axes`` has a unit eigenvector of their covariance per row, ``variances`` the eigenvalues in falling order.
     """
 
-    fitted: DataFrame
     count: int
     sums: list[int | None]
     mean: np.ndarray
@@ -82,8 +81,8 @@ class Whitening:
         """The share of the total variance that lies along each axis."""
         return [variance / self.total_variance for variance in self.variances.tolist()]
 
-    def _project(self, x: Column) -> Column:
-        shared = self.fitted.sparkSession.sparkContext.broadcast((self.mean, self.axes.T / np.sqrt(self.variances)))
+    def _project(self, spark: SparkSession) -> Column:
+        shared = spark.sparkContext.broadcast((self.mean, self.axes.T / np.sqrt(self.variances)))
 
         def project(vectors: pa.Array) -> pa.Array:
             mean, matrix = shared.value
@@ -91,7 +90,7 @@ class Whitening:
             return Ragged(whitened.ravel(), np.arange(len(vectors) + 1) * matrix.shape[1]).to_list()
 
         # The result is deterministic, but this keeps the optimizer from copying the call into filters.
-        return F.arrow_udf(project, "array<double>").asNondeterministic()(x)
+        return F.arrow_udf(project, "array<double>").asNondeterministic()("x")
 
     def transform(self, points: DataFrame) -> DataFrame:
         """The rows whose ``x`` has the fitted length, with two more columns, which replace any of the same names.
@@ -100,14 +99,23 @@ class Whitening:
         exactly, or null if that does not fit a long.
         """
         scaled = F.transform("x", lambda entry: F.try_multiply(entry, F.lit(self.count)))
-        added = {"whitened": self._project(F.col("x")), "deviation": squared_distance(scaled, literal(self.sums))}
+        deviation = squared_distance(scaled, literal(self.sums))
+        added = {"whitened": self._project(points.sparkSession), "deviation": deviation}
         return points.where(F.array_size("x") == len(self.mean)).withColumns(added)
 
+
+@dataclass(frozen=True)
+class Whitening(Projection):
+    """A projection together with the different vectors that it was ``fitted`` on."""
+
+    fitted: DataFrame
+
     def identity_error(self) -> float:
         """Whiten all fitted vectors, and measure the largest difference between their covariance and the identity."""
         if not len(self.axes):
             return 0.0
-        factor = scatter_factor(self.fitted.select(self._project(F.col("x")).alias("x")), np.zeros(len(self.axes)))
+        whitened = self.fitted.select(self._project(self.fitted.sparkSession).alias("x"))
+        factor = scatter_factor(whitened, np.zeros(len(self.axes)))
         return float(np.abs(factor.T @ factor / self.count - np.eye(len(factor))).max())
 
 
@@ -128,4 +136,4 @@ def fit_whitening(points: DataFrame, components: int | None = None) -> Whitening
     sums, mean = [total for _, total, _ in columns], np.array([average for _, _, average in columns])
     squares, axes = principal_axes(scatter_factor(fitted, mean) if count else np.zeros((0, 0)), components)
     variances = squares / max(count, 1)
-    return Whitening(fitted, count, sums, mean, axes, variances[: len(axes)], float(variances.sum()))
+    return Whitening(count, sums, mean, axes, variances[: len(axes)], float(variances.sum()), fitted)

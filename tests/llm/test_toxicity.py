@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 from pairmill.llm.arrays import Ragged, offsets_of
 from pairmill.llm.lexicon import LEAST_EVIDENCE, POINTS_PER_NAT, fit_lexicons, independent_examples, plain_words
 from pairmill.llm.segments import maximal_segments
-from pairmill.llm.toxicity import TAIL_FROM, Tail, fit_toxicity_model, with_toxicity
+from pairmill.llm.toxicity import (
+    TAIL_FROM,
+    Tail,
+    fit_toxicity_model,
+    remove_toxic_passages,
+    toxic_passages,
+    with_toxicity,
+)
 from pairmill.session import few_rows
 from tests.llm.corpus import CLASHING, documents, frame, mutated, odd_texts, sentence
-from tests.support import physical_plan, tuples
+from tests.support import bag, physical_plan, tuples
 
 INSULTS = ["grubmonk", "snarfwit", "blörk", "жлобыр"]
 
@@ -109,6 +116,23 @@ def test_every_passage_is_located_whatever_its_case_and_punctuation(spark, model
     assert [text.encode()[one.start : one.end].decode() for one in found] == passages[:2]
 
 
+def test_passages_are_listed_and_cut_out_in_one_scan_and_all_else_stays(spark, model):
+    filler, passages = sentence(random.Random(4), 300), ["GRUBMONK, you “Snarfwit", "Жлобыр—blörk"]
+    toxic, rest = f"é «{passages[0]}” {filler} {passages[1]}", f"é «” {filler} "
+    rows = [*enumerate(odd_texts()), (50, toxic), (50, toxic), (None, toxic)]
+    docs = frame(spark, rows).withColumn("toxicity", F.lit("old"))
+    listed, cleaned = toxic_passages(docs, model), remove_toxic_passages(docs, model)
+    assert [physical_plan(result).count("ArrowEvalPython") for result in (listed, cleaned)] == [1, 1]
+    assert bag(tuples(listed, "doc_id", "passage")) == bag((key, one) for key in (50, 50, None) for one in passages)
+    expected = ((key, rest if text == toxic else text, "old") for key, text in rows)
+    assert cleaned.columns == docs.columns and bag(tuples(cleaned, "doc_id", "text", "toxicity")) == bag(expected)
+    assert toxic_passages(docs.limit(0), model).collect() == remove_toxic_passages(docs.limit(0), model).collect() == []
+
+    # Deliberately corrupted by an invalid first byte, which must not shift the cuts.
+    broken = docs.where("doc_id is null").withColumn("text", F.expr("string(unhex('FF')) || text"))
+    assert tuples(remove_toxic_passages(broken, model), "text") == [(f"\N{REPLACEMENT CHARACTER}{rest}",)]
+
+
 def test_the_tail_law_is_recovered_from_segments_that_follow_it(spark):
     dice = np.random.default_rng(5)
     rows = [([TAIL_FROM + float(e) for e in dice.exponential(1 / 0.7, dice.poisson(2))],) for _ in range(3000)]
