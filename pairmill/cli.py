@@ -1,4 +1,4 @@
-"""The command line: ``python -m pairmill {generate,clean,prepare,run,export,recover,train,answer}``."""
+"""The command line: ``python -m pairmill {generate,import,clean,prepare,run,export,recover,train,answer}``."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from pairmill.operators.embedding import WORD_HASHING
 from pairmill.operators.quality import RULE_SETTINGS, QualityRules
 from pairmill.operators.skew import Lookup
 from pairmill.plans.generation import generate_from_files
+from pairmill.plans.importing import import_folder
 from pairmill.plans.preparation import clean_and_prepare, clean_data_folder, prepare_folder
 from pairmill.plans.students import train_on_folder
 from pairmill.reporting import log
@@ -84,6 +85,12 @@ def _rules_of(settings: Experiment) -> QualityRules:
     return QualityRules(**{name: getattr(settings, name) for name in RULE_SETTINGS})
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = settings_from(options)
+    store = PairStore.continuing(spark, options.data_dir or settings.output_dir, settings.output_file)
+    import_folder(options.source, store, settings.output_file, _rules_of(settings))
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = settings_from(options)
     clean_data_folder(spark, options.data_dir or settings.output_dir, _rules_of(settings))
@@ -160,6 +167,8 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command("generate", _generate, [config, teacher], "ask a teacher about the pending seeds; store good answers")
+    importing = command("import", _import, [config, data], "add another folder's good answers that the store lacks")
+    importing.add_argument("--source", required=True, metavar="FOLDER", help="Parquet files with any role columns")
     command("clean", _clean, [config, data], "filter and deduplicate every store of a data folder, whatever its schema")
     command("prepare", _prepare, [config, data, out, split], "write a data folder as train and validation chat JSONL")
     command("run", _run, [config, teacher, data, out, split], "generate, then prepare")

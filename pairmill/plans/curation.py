@@ -173,11 +173,16 @@ def store_call_log(calls: DataFrame, experiments: DataFrame, store: PairStore, r
     return store.append_batches(with_settings(survivors, experiments, "teacher_model", "output_file"), run_id)
 
 
-def merge_new_outputs(pairs: DataFrame, store: PairStore, run_id: str, rules: QualityRules = DEFAULT_RULES) -> int:
-    """Add the first kept pair of each output that its ``output_file`` does not hold yet. Returns the pairs added."""
+def merge_new_outputs(
+    pairs: DataFrame, store: PairStore, run_id: str, rules: QualityRules = DEFAULT_RULES, further: Sequence[str] = ()
+) -> int:
+    """Add the first kept pair of each output that its ``output_file`` does not hold yet. Returns the pairs added.
+
+    They keep the ``further`` columns, besides the store's own.
+    """
     survivors = exact_survivors(pairs, ["output_file"], rules)
     unseen = survivors.join(store.known_outputs(survivors), OUTPUT_KEY, "left_anti")
-    return store.append(fetch(pairs, unseen), run_id)
+    return store.append(fetch(pairs, unseen), run_id, further=further)
 
 
 def recurate(store: PairStore, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

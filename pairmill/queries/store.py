@@ -1,13 +1,16 @@
-"""Maintaining the store: appending batches, merging new outputs, cleaning and exporting it."""
+"""Maintaining the store: appending batches, merging new outputs, importing folders, cleaning and exporting it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairmill.operators.roles import role_texts
 from pairmill.plans.curation import curate_exactly, curate_replies, merge_new_outputs, recurate, with_settings
-from pairmill.queries.inputs import REPLAY_COMMITS, answer_log, working_store
+from pairmill.plans.importing import import_texts
+from pairmill.queries.inputs import REPLAY_COMMITS, answer_log, dataset_catalogue, working_store
 from pairmill.session import scratch_path
 from pairmill.sources.export import export_store, read_export
+from pairmill.sources.store import PairStore
 from pairmill.sources.tables import read_table
 
 
@@ -21,12 +24,27 @@ def store_append_batches(spark: SparkSession, folder: str) -> DataFrame:
     return store.summary()
 
 
-def store_merge_new_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert the kept pairs whose output their experiment's file does not hold yet. Returns the inserted pairs."""
+def _with_log_merged(spark: SparkSession, folder: str) -> PairStore:
     store = working_store(spark, folder)
     pairs = with_settings(answer_log(spark, folder), read_table(spark, folder, "experiments"), "output_file")
     merge_new_outputs(pairs, store, "answer-log")
-    return store.appended().select("pair_id", "output_file", "instruction", "output", "source_seed", "teacher_model")
+    return store
+
+
+def store_merge_new_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert the kept pairs whose output their experiment's file does not hold yet. Returns the inserted pairs."""
+    inserted = _with_log_merged(spark, folder).appended()
+    return inserted.select("pair_id", "output_file", "instruction", "output", "source_seed", "teacher_model")
+
+
+def store_import_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Gather all good answers in one store: merge the log, then import the data folders into the default output file.
+
+    Returns the inserted pairs under the ``run_id`` of their source. Only imported ones can have a ``system`` message.
+    """
+    store = _with_log_merged(spark, folder)
+    import_texts(role_texts(*dataset_catalogue(spark, folder)), store, "data-folders")
+    return store.appended().select("run_id", "pair_id", "output_file", "system", "instruction", "output")
 
 
 def store_recurate(spark: SparkSession, folder: str) -> DataFrame:

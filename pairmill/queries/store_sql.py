@@ -1,6 +1,7 @@
 """The results of :mod:`pairmill.queries.store` in DuckDB SQL."""
 
 from pairmill.queries.common_sql import RATED_PAIRS, rated
+from pairmill.queries.datasets_sql import FOLDER_TEXTS
 from pairmill.queries.streams_sql import STREAM_CURATE_BATCHES
 
 _CANDIDATES = f"""(
@@ -22,6 +23,19 @@ select pair_id, output_file, instruction, output, coalesce(source_seed, '') as s
 from {_CANDIDATES} anti join {rated("stored_pairs")} using (output_file, output_key)
 qualify pair_id = min(pair_id) over (partition by output_file, output_key)"""
 
+STORE_IMPORT_FOLDERS = f"""
+with merged as ({STORE_MERGE_NEW_OUTPUTS}),
+held as (from stored_pairs union all by name from merged),
+offered as (
+    select row_id as pair_id, 'generated.parquet' as output_file, system_text as system, user_text as instruction,
+        assistant_text as output
+    from {FOLDER_TEXTS} where user_text is not null and assistant_text is not null),
+imported as (
+    from {rated("offered")} anti join {rated("held")} using (output_file, output_key)
+    where verdict = 'kept' qualify pair_id = min(pair_id) over (partition by output_key))
+select 'answer-log' as run_id, pair_id, output_file, null as system, instruction, output from merged
+union all select 'data-folders', pair_id, output_file, system, instruction, output from imported"""
+
 STORE_RECURATE = f"""
 with fates as (
     select *, if(verdict = 'kept' and stored_id > min(stored_id) over copies, 'exact_duplicate', verdict) as fate
