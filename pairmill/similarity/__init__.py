@@ -5,6 +5,7 @@
 - ``routing`` lays out *cells*. A point is a *resident* of the cells it lives in, and a *seeker* in
   all cells where a similar point might live. ``boxes`` is the routing for evenly spread points.
 - ``grid`` shuffles the points to their cells, and cuts a crowded cell into *tiles* of bounded size.
+- ``blocks`` forms the tiles of a large complete search from files, so that no vector is copied per tile.
 - ``tiles`` compares the seekers of one tile with its residents.
 - ``search`` lists, matches or counts similar points, and ``selection`` decides in order which stay.
 - ``stored`` keeps points on disk by cell, so that a later search reads only those within its reach.
