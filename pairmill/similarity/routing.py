@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice
+from dataclasses import dataclass, replace
+from itertools import islice, product
 from typing import Protocol
 
 import numpy as np
@@ -24,6 +24,11 @@ SAMPLE_PER_PIVOT = 15
 _PROBES = 512
 # A search that costs less than this many comparisons per vector is over before a better layout is found.
 _CHEAP_ENOUGH = 64 * VISIT_COST
+# Ranking one more direction for a vector costs about as much as this many comparisons.
+_DIRECTION_COST = 5
+_DIRECTION_COUNTS = [1 << power for power in range(6, 14)]
+_TRIAL_PAIRS = 8_192
+_PRODUCTS_PER_STEP = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -208,6 +213,74 @@ def _same_side_chance(cosine: np.ndarray | float) -> np.ndarray:
     return 1 - np.arccos(np.clip(cosine, -1, 1 - 1e-9)) / np.pi
 
 
+@dataclass(frozen=True)
+class _NearestDirections:
+    directions: int
+    most_visits: int
+    random_seed: int
+    cost: float = 0.0
+    overlapping = True
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """For every vector, the directions that it is closest to."""
+        dice = np.random.default_rng(self.random_seed)
+        directions = unit_rows(dice.standard_normal((self.directions, vectors.shape[1]))).T
+        buckets, step = np.empty((len(vectors), self.most_visits), np.int64), _PRODUCTS_PER_STEP // self.directions
+        for start in range(0, len(vectors), step):
+            closeness = vectors[start : start + step] @ directions
+            for place in range(self.most_visits):
+                buckets[start : start + step, place] = nearest = closeness.argmax(axis=1)
+                closeness[np.arange(len(nearest)), nearest] = -np.inf
+        return buckets
+
+    def memberships(self, units: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        cells = self.buckets(units).ravel()
+        return np.repeat(np.arange(len(units)), self.most_visits), cells, np.ones(len(cells), dtype=bool)
+
+    def first_meeting(self, cell: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        left, right = np.split(self.buckets(unit_rows(np.vstack([left, right]))), [len(left)])
+        strangers = np.ones((len(left), len(right)), dtype=bool)
+        for own, other in product(np.where(left < cell, left, -1).T, right.T):
+            strangers &= own[:, None] != other
+        return strangers
+
+
+@dataclass(frozen=True)
+class DirectionRouting:
+    """Buckets by the nearest of many random directions (Eshghi and Rajaram, 2008), for a shuffle of linear size.
+
+    Hyperplanes need ever more tables as the data grows, and each table is a copy of all vectors. Here a vector goes
+    to ``visits`` buckets at any size, and only the directions get more. They stop short of the number at which a trial
+    misses more pairs right at the threshold than ``hyperplanes`` may. Those serve instead while they need no more
+    copies, where they halve the work, and for a chance of a miss that is too small to be tried.
+    """
+
+    hyperplanes: HashRouting = HashRouting()
+    visits: int = 6
+    complete = False
+
+    def fit(self, sample: np.ndarray, extent: Extent) -> Cells:
+        planes, tables = self.hyperplanes, self.hyperplanes.fit(sample, extent)
+        if tables.most_visits <= self.visits or planes.miss_chance * _TRIAL_PAIRS < 10:
+            return tables
+        probes = sample[np.arange(_TRIAL_PAIRS) % len(sample)]
+        sideways = np.random.default_rng(planes.random_seed + 1).standard_normal(probes.shape)
+        sideways = unit_rows(sideways - np.sum(sideways * probes, axis=1, keepdims=True) * probes)
+        partners = extent.threshold * probes + math.sqrt(1 - extent.threshold**2) * sideways
+        best = None
+        for directions in _DIRECTION_COUNTS:
+            layout = _NearestDirections(directions, self.visits, planes.random_seed)
+            own, other = layout.buckets(probes), layout.buckets(partners)
+            missed = (own[:, :, None] != other[:, None]).all(axis=(1, 2)).mean()
+            sizes, seen = np.bincount(own[: len(sample)].ravel()), min(len(sample), _TRIAL_PAIRS)
+            comparisons = extent.comparisons * (sizes @ (sizes - 1)) / max(seen * (seen - 1), 1)
+            cost = self.visits * planes.visit_cost + directions * _DIRECTION_COST + comparisons
+            if missed > planes.miss_chance or (best and cost >= best.cost):
+                break
+            best = replace(layout, cost=cost)
+        return best if best and best.cost <= 2 * tables.cost else tables
+
+
 @dataclass(frozen=True)
 class CheapestRouting:
     """Tries the ``routings`` in turn, until one is cheap enough, and takes the layout with the least work."""
@@ -227,4 +300,4 @@ class CheapestRouting:
         return min(layouts, key=lambda cells: cells.cost)
 
 
-APPROXIMATE = HashRouting()
+APPROXIMATE = DirectionRouting()
