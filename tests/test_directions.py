@@ -3,8 +3,12 @@
 import numpy as np
 import pytest
 
-from pairmill.similarity.routing import APPROXIMATE, Extent
-from tests.test_similarity import _evenly_spread_pairs
+from pairmill.similarity import routing
+from pairmill.similarity.grid import Search
+from pairmill.similarity.routing import APPROXIMATE, DirectionRouting, Extent, HashRouting
+from pairmill.similarity.search import search_effort
+from tests import by_hand
+from tests.test_similarity import DIMENSIONS, _evenly_spread_pairs, _fallen, _points
 
 
 @pytest.mark.parametrize("count", [10**5, 10**7])
@@ -16,3 +20,14 @@ def test_a_vector_is_copied_six_times_and_still_meets_its_partners(count):
     assert own.shape == (2000, 6) and sum(map(bool, shared)) >= 0.995 * 2000
     for left, right, cells in zip(sample[:10], partners, shared):
         assert sum(layout.first_meeting(cell, left[None], 2 * right[None]).item() for cell in cells) == bool(cells)
+
+
+def test_selection_by_directions_drops_nothing_without_a_kept_look_alike(spark, monkeypatch):
+    vectors = dict(enumerate(np.vstack(_evenly_spread_pairs(500, DIMENSIONS))))
+    monkeypatch.setattr(routing, "_DIRECTION_COST", 0)
+    points = _points(spark, vectors.values())
+    search = Search(DirectionRouting(HashRouting(visit_cost=10)), small_scope=20)
+    fallen, links = _fallen(points, search), by_hand.similar(vectors)
+    assert search_effort(points, search).first().visits == 6 * 1000
+    assert all((original, point) in links and original not in fallen for point, original in fallen.items())
+    assert len(fallen) >= 0.98 * len(by_hand.near_duplicates(vectors))
