@@ -31,6 +31,8 @@ _TILE = [*_CELL, "tile"]
 _TASKS_PER_CORE = 4
 # A few seconds of multiplying, and 64 MB of floats for each side of a tile.
 _LEAST_TILE_PRODUCTS, _MOST_TILE_NUMBERS = 2**36, 2**24
+# Small blocks cost no shuffle, so they are just large enough for multiplying to outweigh reading.
+_MOST_BLOCK_ROWS, _MOST_BLOCK_NUMBERS = 2**15, 2**23
 # A cell of up to this many slices is searched in full, which is cheaper than coming back to it.
 _MOST_SLICES_UNCUT = 4
 _VISITS_PER_STEP = 1 << 22
@@ -90,7 +92,8 @@ class Grid:
         if search.routing == COMPLETE and 2 * cells.cost > extent.comparisons:
             # Cells that do not even halve the work would only cut the blocks into smaller tiles.
             cells = VoronoiCells(sample[:1], extent.comparisons)
-        return cls(search, cells, extent, extent.tile_rows if isinstance(cells, VoronoiCells) else None)
+        block_rows = min(extent.tile_rows, _MOST_BLOCK_ROWS, _MOST_BLOCK_NUMBERS // dimensions)
+        return cls(search, cells, extent, block_rows if isinstance(cells, VoronoiCells) else None)
 
     def compare(self, points: DataFrame, kernel: Kernel, schema: str, *, earlier_only: bool = False) -> DataFrame:
         """Run ``kernel`` over tiles that together cover every cell completely.

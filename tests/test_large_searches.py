@@ -4,12 +4,14 @@ from dataclasses import replace
 
 import pytest
 
-from pairmill.similarity.grid import Search
+from pairmill.session import few_rows
+from pairmill.similarity.grid import Grid, Search
+from pairmill.similarity.points import as_points
 from pairmill.similarity.search import first_matches, similar_links
 from pairmill.sources.task_folders import TaskFolder
 from tests import by_hand
 from tests.support import tuples
-from tests.test_similarity import CRAMPED, _chain, _fallen, _mixture, _points
+from tests.test_similarity import CRAMPED, _chain, _evenly_spread_pairs, _fallen, _mixture, _points
 
 SMALL_TILES = Search(tile_rows=50, small_scope=20, first_partners=4)
 
@@ -40,3 +42,11 @@ def test_tiles_are_shuffled_where_tasks_cannot_open_the_shared_folder(spark, mon
     monkeypatch.setattr(TaskFolder, "at", lambda spark, path: None)
     fallen = _fallen(_points(spark, vectors), replace(CRAMPED, links_per_task=5000))
     assert fallen == by_hand.near_duplicates(dict(enumerate(vectors)))
+
+
+@pytest.mark.parametrize("count", [10**5, 10**7])
+def test_a_side_of_a_tile_holds_at_most_eight_megabytes_of_vectors(spark, count):
+    rows = few_rows(spark, list(enumerate(_evenly_spread_pairs(300)[0].tolist())), "id long, embedding array<float>")
+    sizes = dict(total=300, residents=count, seekers=count, dimensions=64)
+    grid = Grid.fit(Search(), as_points(rows, "id", 64, 0.92), threshold=0.92, **sizes)
+    assert grid.block_rows * 64 * 4 <= 8 << 20
