@@ -18,30 +18,59 @@ from pairmill.similarity.routing import Cells
 _SEEKER_BLOCK = 512
 # Blocks of residents start small, because a seeker in a crowd needs only the first few.
 _FIRST_RESIDENT_BLOCK, _RESIDENT_BLOCK = 128, 2_048
-_SAMPLE = 256
+# The bounds of this many residents and a block of seekers stay in the processor's cache.
+_STRIP = 256
+_SAMPLE = 512
+# A tile with fewer pairs is done before a screen could be fitted to it.
+_LEAST_SCREENED = 1 << 22
 # Covers the error of a single-precision dot product of unit vectors many times over.
 _SLACK = 1e-3
 
 
-def _shortened(vectors: np.ndarray, width: int) -> np.ndarray:
-    """Unit vectors cut to ``width`` numbers and the length of the rest. No cosine exceeds their dot product."""
-    units = unit_rows(vectors)
-    return np.column_stack([units[:, :width], np.linalg.norm(units[:, width:], axis=1)]).astype(np.float32)
-
-
-def _screening_width(vectors: np.ndarray, seekers: np.ndarray, residents: np.ndarray, threshold: float) -> int:
-    """The fewest leading dimensions whose bound, tried on a sample, lets hardly any dissimilar pair through."""
-    dimensions = vectors.shape[1]
-    if len(seekers) * len(residents) < 64 * _SAMPLE**2:
-        return dimensions
-    left, right = (vectors[rows[:: math.ceil(len(rows) / _SAMPLE)]] for rows in (seekers, residents))
-
-    def suspect_share(width: int) -> float:
-        return (_shortened(left, width) @ _shortened(right, width).T > threshold).mean()
-
-    tolerated = suspect_share(dimensions) + 1e-4
-    widths = (dimensions * eighths // 8 for eighths in (2, 3, 4, 5, 6))
-    return next((width for width in widths if suspect_share(width) <= tolerated), dimensions)
+def _shortened(vectors: np.ndarray, axes: np.ndarray | None) -> np.ndarray:
+    """Unit vectors along orthonormal ``axes``, and the length of the rest. No cosine exceeds their dot product."""
+    if axes is None:
+        return unit_rows(vectors).astype(np.float32)
+    vectors = vectors.astype(np.float64)
+    along = vectors @ axes / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+    rest = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", along, along), 0))
+    return np.column_stack([along, rest]).astype(np.float32)
+
+
+def _screening_axes(vectors: np.ndarray, seekers: np.ndarray, residents: np.ndarray, floor: float) -> np.ndarray | None:
+    """The fewest principal axes whose bound, tried on a sample, lets hardly any dissimilar pair through."""
+    dimensions, pairs = vectors.shape[1], len(seekers) * len(residents)
+    if pairs < _LEAST_SCREENED:
+        return None
+    size = min(_SAMPLE, math.isqrt(pairs) // 8)
+    left, right = (vectors[rows[:: math.ceil(len(rows) / size)]] for rows in (seekers, residents))
+    axes = np.eye(dimensions)
+    if pairs >= dimensions**3:
+        sample = unit_rows(np.vstack([left, right]))
+        sample -= sample.mean(axis=0)
+        axes = np.linalg.eigh(sample.T @ sample).eigenvectors[:, ::-1]
+
+    def suspect_share(some: np.ndarray | None) -> float:
+        return np.count_nonzero(_shortened(left, some) @ _shortened(right, some).T > floor) / len(left) / len(right)
+
+    tolerated = suspect_share(None) + 1e-4
+    choices = (axes[:, : dimensions * sixteenths // 16].copy() for sixteenths in (2, 3, 4, 6, 8, 10, 12))
+    return next((some for some in choices if suspect_share(some) <= tolerated), None)
+
+
+def _suspects(
+    short: np.ndarray, seekers: np.ndarray, residents: np.ndarray, floors: np.ndarray, earlier_only: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The seekers, and the residents, of all pairs whose bound is above the seeker's floor."""
+    across, down = np.ascontiguousarray(short[seekers].T), short[residents]
+    rows, columns = np.zeros(len(seekers), dtype=bool), np.zeros(len(residents), dtype=bool)
+    for strip in (slice(start, start + _STRIP) for start in range(0, len(residents), _STRIP)):
+        bounds = down[strip] @ across
+        if earlier_only and residents[strip][-1] >= seekers[0]:
+            bounds[residents[strip, None] >= seekers] = -np.inf
+        if len(hits := (bounds.max(axis=0) > floors).nonzero()[0]):
+            rows[hits], columns[strip] = True, (bounds[:, hits] > floors[hits]).any(axis=1)
+    return seekers[rows], residents[columns]
 
 
 def _similar_blocks(
@@ -60,33 +89,28 @@ def _similar_blocks(
     if not (len(all_residents) and len(all_seekers)):
         return
     floors = (thresholds - _SLACK).astype(np.float32)
-    width = _screening_width(vectors, all_seekers, all_residents, floors.min())
+    axes = _screening_axes(vectors, all_seekers, all_residents, floors.min())
 
     def blocks(rows: np.ndarray, first: int, later: int) -> list[np.ndarray]:
         return np.split(rows, range(first, len(rows), later))
 
-    short = np.vstack([_shortened(block, width) for block in blocks(vectors, _SEEKER_BLOCK, _SEEKER_BLOCK)])
-    resident_blocks = [(rows, short[rows]) for rows in blocks(all_residents, _FIRST_RESIDENT_BLOCK, _RESIDENT_BLOCK)]
+    short = np.vstack([_shortened(block, axes) for block in blocks(vectors, _SEEKER_BLOCK, _SEEKER_BLOCK)])
+    resident_blocks = blocks(all_residents, _FIRST_RESIDENT_BLOCK, _RESIDENT_BLOCK)
     for seekers in blocks(all_seekers, _SEEKER_BLOCK, _SEEKER_BLOCK):
-        short_seekers = short[seekers]
-        for residents, short_residents in resident_blocks:
-            if looking is not None and not looking[seekers].all():
-                seekers, short_seekers = seekers[looking[seekers]], short_seekers[looking[seekers]]
+        for residents in resident_blocks:
+            if looking is not None:
+                seekers = seekers[looking[seekers]]
             if not len(seekers) or (earlier_only and residents[0] >= seekers[-1]):
                 break
-            before_all, before_any = np.searchsorted(residents, seekers[[0, -1]]) if earlier_only else (None, None)
-            bounds = short_seekers @ short_residents[:before_any].T
-            if before_all != before_any:
-                bounds[:, before_all:][residents[before_all:before_any] >= seekers[:, None]] = -np.inf
-            has_suspect = bounds.max(axis=1) > floors[seekers]
-            if has_suspect.any():
-                rows = seekers[has_suspect]
-                suspect = bounds[has_suspect] > floors[rows, None]
-                columns = np.flatnonzero(suspect.any(axis=0))
-                exact = cosines(vectors[rows], vectors[residents[columns]])
-                similar = suspect[:, columns] & (exact > thresholds[rows, None])
+            met = residents[: residents.searchsorted(seekers[-1])] if earlier_only else residents
+            rows, columns = _suspects(short, seekers, met, floors[seekers], earlier_only)
+            if len(rows):
+                exact = cosines(vectors[rows], vectors[columns])
+                similar = exact > thresholds[rows, None]
+                if earlier_only:
+                    similar &= columns < rows[:, None]
                 if similar.any():
-                    yield rows, residents[columns], np.where(similar, exact, -np.inf)
+                    yield rows, columns, np.where(similar, exact, -np.inf)
 
 
 def all_links(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
