@@ -33,7 +33,7 @@ def replaying(takes: DataFrame, skip: int = 0) -> Answerer:
     ranked = cache(lambda: Lookup(checkpoint(by_sample)))
 
     def answer(requests: DataFrame, openings: Lookup) -> DataFrame:
-        answered = ranked().join(requests, ["source_seed", "sample_no"], "left", spread_by=["request_no"])
+        answered = ranked().join_wide(requests, ["source_seed", "sample_no"], "left", spread_by=["request_no"])
         return answered.withColumns({"output": or_empty("output"), "error": F.lit(None).cast("string")})
 
     return answer
