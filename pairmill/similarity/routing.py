@@ -252,7 +252,8 @@ class DirectionRouting:
     Hyperplanes need ever more tables as the data grows, and each table is a copy of all vectors. Here a vector goes
     to ``visits`` buckets at any size, and only the directions get more. They stop short of the number at which a trial
     misses more pairs right at the threshold than ``hyperplanes`` may. Those serve instead while they need no more
-    copies, where they halve the work, and for a chance of a miss that is too small to be tried.
+    copies, where they cut the work by a larger factor than they multiply the copies, and for a chance of a miss that
+    is too small to be tried.
     """
 
     hyperplanes: HashRouting = HashRouting()
@@ -278,7 +279,7 @@ class DirectionRouting:
             if missed > planes.miss_chance or (best and cost >= best.cost):
                 break
             best = replace(layout, cost=cost)
-        return best if best and best.cost <= 2 * tables.cost else tables
+        return best if best and best.cost * self.visits <= tables.cost * tables.most_visits else tables
 
 
 @dataclass(frozen=True)
