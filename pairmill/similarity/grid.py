@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -36,6 +36,8 @@ _MOST_BLOCK_ROWS, _MOST_BLOCK_NUMBERS = 2**15, 2**23
 # A cell of up to this many slices is searched in full, which is cheaper than coming back to it.
 _MOST_SLICES_UNCUT = 4
 _VISITS_PER_STEP = 1 << 22
+# With more residents per seeker than this, it pays to find out first which cells are visited at all.
+_FEW_SEEKERS = 4
 
 
 @dataclass(frozen=True)
@@ -95,6 +97,10 @@ class Grid:
         block_rows = min(extent.tile_rows, _MOST_BLOCK_ROWS, _MOST_BLOCK_NUMBERS // dimensions)
         return cls(search, cells, extent, block_rows if isinstance(cells, VoronoiCells) else None)
 
+    def for_seekers(self, count: int) -> Grid:
+        """The same layout for a search in which only ``count`` of the points look for partners."""
+        return replace(self, extent=replace(self.extent, seekers=min(count, self.extent.seekers)))
+
     def compare(self, points: DataFrame, kernel: Kernel, schema: str, *, earlier_only: bool = False) -> DataFrame:
         """Run ``kernel`` over tiles that together cover every cell completely.
 
@@ -160,6 +166,9 @@ class Grid:
             .withColumn("resident", F.expr("resident and home"))
             .drop("cells", "home")
         )
+        if _FEW_SEEKERS * self.extent.seekers < self.extent.residents:
+            visits = self._routed(points.where("seeker")).selectExpr("scope", "inline(cells)")
+            members = lookup_join(members, visits.select(*_CELL).distinct(), _CELL, "left_semi", spread_by=["id"])
         if self._may_crowd:
             crowded, crowded_count = counted_checkpoint(self._crowded_cells(members, depth))
             if crowded_count:

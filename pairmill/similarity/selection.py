@@ -107,7 +107,7 @@ def _decide_large_scopes(points: DataFrame, grid: Grid) -> DataFrame:
         state = F.coalesce("state", F.lit(STAYS))
         standing = points.join(outcomes, _POINT, "left").where(state != FALLS).withColumn("seeker", state == UNSURE)
         points = scratch_table(standing.select(*points.columns), "standing-points")
-        partners, depth = partners * 4, depth * 8
+        grid, partners, depth = grid.for_seekers(unsure), partners * 4, depth * 8
 
 
 def _settle(links: DataFrame, links_per_task: int) -> tuple[DataFrame, int]:
