@@ -14,15 +14,20 @@ import pyarrow as pa
 
 from pairmill.functions.vectors import cosines, to_lists, to_matrix, unit_rows
 from pairmill.similarity.routing import Cells
+from pairmill.similarity.sieve import MOST_SIEVE_WIDTH, Sieve
 
 _SEEKER_BLOCK = 512
 # Blocks of residents start small, because a seeker in a crowd needs only the first few.
 _FIRST_RESIDENT_BLOCK, _RESIDENT_BLOCK = 128, 2_048
-# The bounds of this many residents and a block of seekers stay in the processor's cache.
-_STRIP = 256
+# The bounds of this many pairs stay in the processor's cache.
+_STRIP_PAIRS = 1 << 17
 _SAMPLE = 512
 # A tile with fewer pairs is done before a screen could be fitted to it.
 _LEAST_SCREENED = 1 << 22
+# Packing vectors for a sieve pays once each of them meets this many others.
+_LEAST_SIEVED = 4_096
+# Storing and scanning a bound costs about as much as this many of its multiplications.
+_BOUND_COST = 14
 # Covers the error of a single-precision dot product of unit vectors many times over.
 _SLACK = 1e-3
 
@@ -37,34 +42,63 @@ def _shortened(vectors: np.ndarray, axes: np.ndarray | None) -> np.ndarray:
     return np.column_stack([along, rest]).astype(np.float32)
 
 
-def _screening_axes(vectors: np.ndarray, seekers: np.ndarray, residents: np.ndarray, floor: float) -> np.ndarray | None:
-    """The fewest principal axes whose bound, tried on a sample, lets hardly any dissimilar pair through."""
+def _some(vectors: np.ndarray, rows: np.ndarray, most: int) -> np.ndarray:
+    return vectors[rows[:: math.ceil(len(rows) / most)]]
+
+
+def _screen(
+    vectors: np.ndarray, seekers: np.ndarray, residents: np.ndarray, floor: float
+) -> tuple[np.ndarray | None, bool]:
+    """The fewest principal axes that let hardly any dissimilar pair of a sample through, and whether to sieve first."""
     dimensions, pairs = vectors.shape[1], len(seekers) * len(residents)
     if pairs < _LEAST_SCREENED:
-        return None
+        return None, False
     size = min(_SAMPLE, math.isqrt(pairs) // 8)
-    left, right = (vectors[rows[:: math.ceil(len(rows) / size)]] for rows in (seekers, residents))
+    left, right = _some(vectors, seekers, size), _some(vectors, residents, size)
     axes = np.eye(dimensions)
     if pairs >= dimensions**3:
         sample = unit_rows(np.vstack([left, right]))
         sample -= sample.mean(axis=0)
         axes = np.linalg.eigh(sample.T @ sample).eigenvectors[:, ::-1]
 
+    def leading(width: int) -> np.ndarray | None:
+        return axes[:, :width].copy() if width < dimensions else None
+
     def suspect_share(some: np.ndarray | None) -> float:
         return np.count_nonzero(_shortened(left, some) @ _shortened(right, some).T > floor) / len(left) / len(right)
 
     tolerated = suspect_share(None) + 1e-4
-    choices = (axes[:, : dimensions * sixteenths // 16].copy() for sixteenths in (2, 3, 4, 6, 8, 10, 12))
-    return next((some for some in choices if suspect_share(some) <= tolerated), None)
+    choices = (dimensions * sixteenths // 16 for sixteenths in (2, 3, 4, 6, 8, 10, 12))
+    plain = next((width for width in choices if suspect_share(leading(width)) <= tolerated), dimensions)
+    best, lowest_cost = (leading(plain), False), plain + _BOUND_COST
+    if floor <= 0 or min(len(seekers), len(residents)) < _LEAST_SIEVED:
+        return best
+
+    # A sieve takes half the time per axis but needs more of them, and the seekers that pass it are screened as well.
+    block = _some(vectors, residents, _RESIDENT_BLOCK)
+    for width in range(plain, min(dimensions + 1, MOST_SIEVE_WIDTH), math.ceil(dimensions / 16)):
+        if (width + _BOUND_COST) / 2 >= lowest_cost:
+            break
+        some = leading(width)
+        passed = Sieve(_shortened(block, some), floor).passes(Sieve.probes(_shortened(left, some), floor))
+        if (cost := (width + _BOUND_COST) * (1 / 2 + passed.mean())) < lowest_cost:
+            best, lowest_cost = (some, True), cost
+    return best
 
 
 def _suspects(
     short: np.ndarray, seekers: np.ndarray, residents: np.ndarray, floors: np.ndarray, earlier_only: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """The seekers, and the residents, of all pairs whose bound is above the seeker's floor."""
-    across, down = np.ascontiguousarray(short[seekers].T), short[residents]
+    across, down = np.ascontiguousarray(short[seekers].T), short.take(residents, axis=0)
+    step = _STRIP_PAIRS // len(seekers)
+    if step >= len(residents):
+        above = across.T @ down.T > floors[:, None]
+        if earlier_only and residents[-1] >= seekers[0]:
+            above &= residents < seekers[:, None]
+        return seekers[above.any(axis=1)], residents[above.any(axis=0)]
     rows, columns = np.zeros(len(seekers), dtype=bool), np.zeros(len(residents), dtype=bool)
-    for strip in (slice(start, start + _STRIP) for start in range(0, len(residents), _STRIP)):
+    for strip in (slice(start, start + step) for start in range(0, len(residents), step)):
         bounds = down[strip] @ across
         if earlier_only and residents[strip][-1] >= seekers[0]:
             bounds[residents[strip, None] >= seekers] = -np.inf
@@ -79,6 +113,7 @@ def _similar_blocks(
     """Yield seeker rows, resident rows and their cosines, which are ``-inf`` where the two are not similar.
 
     Blocks are screened by a cheap upper bound, and only the suspects are computed in double precision.
+    In a large tile, a still cheaper sieve first takes out the seekers that are far from a whole block.
     Residents come in id order. The caller may clear a row in ``looking`` to end that seeker's search.
     """
     if tile.num_rows == 1:
@@ -89,21 +124,29 @@ def _similar_blocks(
     if not (len(all_residents) and len(all_seekers)):
         return
     floors = (thresholds - _SLACK).astype(np.float32)
-    axes = _screening_axes(vectors, all_seekers, all_residents, floors.min())
+    floor = float(floors.min())
+    axes, sieved = _screen(vectors, all_seekers, all_residents, floor)
 
     def blocks(rows: np.ndarray, first: int, later: int) -> list[np.ndarray]:
         return np.split(rows, range(first, len(rows), later))
 
     short = np.vstack([_shortened(block, axes) for block in blocks(vectors, _SEEKER_BLOCK, _SEEKER_BLOCK)])
     resident_blocks = blocks(all_residents, _FIRST_RESIDENT_BLOCK, _RESIDENT_BLOCK)
+    sieves = [Sieve(short[residents], floor) if sieved else None for residents in resident_blocks]
     for seekers in blocks(all_seekers, _SEEKER_BLOCK, _SEEKER_BLOCK):
-        for residents in resident_blocks:
-            if looking is not None:
-                seekers = seekers[looking[seekers]]
+        probes = None
+        for residents, sieve in zip(resident_blocks, sieves):
+            if looking is not None and not (still := looking[seekers]).all():
+                seekers, probes = seekers[still], None if probes is None else probes[:, still]
             if not len(seekers) or (earlier_only and residents[0] >= seekers[-1]):
                 break
+            near = seekers
+            if sieve:
+                probes = Sieve.probes(short[seekers], floor) if probes is None else probes
+                if not len(near := seekers[sieve.passes(probes)]):
+                    continue
             met = residents[: residents.searchsorted(seekers[-1])] if earlier_only else residents
-            rows, columns = _suspects(short, seekers, met, floors[seekers], earlier_only)
+            rows, columns = _suspects(short, near, met, floors[near], earlier_only)
             if len(rows):
                 exact = cosines(vectors[rows], vectors[columns])
                 similar = exact > thresholds[rows, None]
