@@ -73,15 +73,17 @@ def threshold_sweep(points: DataFrame, cutoffs: Sequence[float], search: Search
 
     ``points`` form one scope and carry the lowest cut-off. One search counts the links for all
     cut-offs. The selections then run side by side, each on the points that have a link at its cut-off.
+    Of those, only the ones with a link to an earlier point can fall, so no other looks for partners again.
     """
     points = checkpoint(points)
     profile = checkpoint(link_profile(points, cutoffs, search))
     contenders = (
         points.drop("scope", "threshold")
-        .join(profile.select("id", "best"), "id")
+        .join(profile, "id")
         .select("*", F.posexplode(F.lit(list(cutoffs))).alias("cutoff_no", "threshold"))
         .where("best > threshold")
         .withColumn("scope", F.col("cutoff_no").cast("string"))
+        .withColumn("seeker", F.expr("links[cutoff_no] > 0"))
         .select(*points.columns)
     )
     removed = near_duplicates(contenders, search).selectExpr("int(scope) as cutoff_no", "0L as links", "1L as removed")

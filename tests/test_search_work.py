@@ -2,9 +2,11 @@
 
 import numpy as np
 
+from pairmill.similarity import selection
 from pairmill.similarity.grid import Grid, Search
 from pairmill.similarity.routing import HashRouting
 from tests import by_hand
+from tests.support import tuples
 from tests.test_similarity import _chain, _fallen, _noise, _points
 
 
@@ -19,3 +21,20 @@ def test_a_further_pass_shuffles_only_the_cells_of_undecided_points(spark, monke
     search = Search(HashRouting(miss_chance=1e-9, visit_cost=1), small_scope=20, first_partners=2)
     assert _fallen(_points(spark, vectors), search) == by_hand.near_duplicates(dict(enumerate(vectors)))
     assert len(shuffled) > 1 and max(shuffled[1:]) < shuffled[0] / 4
+
+
+def test_a_sweep_searches_again_only_for_points_with_an_earlier_partner(spark, monkeypatch):
+    vectors, cutoffs, searched, select = _chain(30, 0.3), [0.8, 0.9], [], selection.near_duplicates
+
+    def recording(points, search):
+        searched.extend(tuples(points.where("seeker"), "scope", "id"))
+        return select(points, search)
+
+    monkeypatch.setattr(selection, "near_duplicates", recording)
+    swept = selection.threshold_sweep(_points(spark, vectors, 0.8), cutoffs, Search(tile_rows=20, small_scope=5))
+    numbered = dict(enumerate(vectors))
+    assert tuples(swept) == [
+        (no, len(by_hand.similar(numbered, cutoff)), len(by_hand.near_duplicates(numbered, cutoff)))
+        for no, cutoff in enumerate(cutoffs)
+    ]
+    assert set(searched) == {(scope, point) for scope in "01" for point in range(1, 30)}
