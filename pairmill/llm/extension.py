@@ -2,8 +2,9 @@
 
 A maximal repeat of the corpus starts where one of a fragment starts, at every one of its occurrences. Spark sorts
 the suffixes at those places into a sparse suffix array, in which the occurrences of a string are one interval.
-Tasks scan blocks of it with a stack. An interval that reaches beyond its block is reported in parts, which are
-added up by the string's digest, so even the most common passage never meets in one task.
+The task that sorts a range of it also scans it, block by block with a stack, so the bytes of a suffix are shuffled
+once and never stored. An interval that reaches beyond its block is reported in parts, which are added up by the
+string's digest, so even the most common passage never meets in one task.
 
 Suffixes are compared in bands of length, each four times as long as the last. A suffix drops out once its string is
 unique or extends to the left alike everywhere, as all longer ones do too.
@@ -14,13 +15,15 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched, pairwise
+from functools import partial, reduce
+from itertools import batched, chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairmill.llm.arrays import Ragged
 from pairmill.llm.documents import one_per_id
 from pairmill.llm.fragments import RepeatSearch
 from pairmill.llm.quantized import literal
@@ -32,6 +35,10 @@ _DIGEST_BYTES = 16
 _RANKS_PER_CELL = 256
 _PART_NUMBERS = ("depth", "first", "last", "before", "after")
 _PART = pa.struct({"digest": pa.binary()} | dict.fromkeys(_PART_NUMBERS, pa.int64()))
+_PLACE = ("rank", "doc_id", "start")
+_SCAN_SCHEMA = f"""
+    range_no int, places array<struct<{", ".join(f"{name}: long" for name in _PLACE)}>>,
+    parts array<struct<digest: binary, {", ".join(f"{name}: long" for name in _PART_NUMBERS)}>>"""
 
 
 @dataclass(frozen=True)
@@ -58,48 +65,66 @@ def _hashed(data: bytes) -> hashlib.blake2b:
     return hashlib.blake2b(data, digest_size=_DIGEST_BYTES)
 
 
-def _sorted_suffixes(texts: DataFrame, band: range, per_block: int, first_rank: int) -> tuple[DataFrame, int]:
-    """``rank, key, before, doc_id, start``, and the next free rank.
+def _texts_in(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, list[int]]]:
+    starts = (np.sort(row).tolist() for row in Ragged.from_list(batch["starts"]))
+    return zip(batch["doc_id"].to_pylist(), (data.as_py() for data in batch["data"]), starts)
+
+
+def _sorted_suffixes(texts: DataFrame, band: range, per_block: int) -> DataFrame:
+    """``key, before, doc_id, start`` in sorted ranges, with the ``range_no`` and a ``rank`` that is gapless within it.
 
     A ``key`` is the digest of the bytes that earlier bands have compared, followed by the bytes of this band.
     """
 
-    def suffixes(doc_id: int, data: bytes, starts: list[int]) -> Iterator[tuple]:
-        for start in sorted(starts):
-            key = _hashed(data[start : start + band.start]).digest() + data[start + band.start : start + band.stop]
-            yield key, data[start - 1] if start else DIVERSE, doc_id, start
-
     def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (suffix for batch in batches for text in batch.to_pylist() for suffix in suffixes(**text))
-        for some in batched(rows, per_block):
-            yield pa.record_batch(list(map(pa.array, zip(*some))), ["key", "before", "doc_id", "start"])
+        low, high, unused = band.start, band.stop, _hashed(b"")
+        columns = keys, befores, doc_ids, places = [], [], [], []
+
+        def flushed() -> pa.RecordBatch:
+            arrays = [pa.array(keys, pa.binary()), *(np.array(numbers, np.int64) for numbers in columns[1:])]
+            for column in columns:
+                column.clear()
+            return pa.record_batch(arrays, ["key", "before", "doc_id", "start"])
+
+        for doc_id, data, starts in chain.from_iterable(map(_texts_in, batches)):
+            for some in batched(starts, per_block):
+                for start in some:
+                    digest = unused.copy()
+                    digest.update(data[start : start + low])
+                    keys.append(digest.digest() + data[start + low : start + high])
+                befores += [data[start - 1] if start else DIVERSE for start in some]
+                doc_ids += [doc_id] * len(some)
+                places += some
+                if len(keys) >= per_block:
+                    yield flushed()
+        if keys:
+            yield flushed()
 
     order = "key", "doc_id", "start"
     listed = texts.mapInArrow(list_suffixes, "key binary, before long, doc_id long, start long")
-    places = {"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
-    array = staged(listed.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places), "suffixes")
-    shifts = []
-    for part, lowest, size in sorted(array.groupBy("part").agg(F.min("rank"), F.count("*")).collect()):
-        shifts += [first_rank - lowest] * (part + 1 - len(shifts))
-        first_rank += size
-    return array.withColumn("rank", F.col("rank") + F.get(literal(shifts), "part")).drop("part"), first_rank
+    ranked = {"range_no": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+    return listed.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(ranked)
 
 
-def _common_bytes(left: bytes, right: bytes) -> int:
-    """The length of the common prefix of two keys; 0 unless their digests agree."""
-    if left[:_DIGEST_BYTES] != right[:_DIGEST_BYTES]:
-        return 0
-    length = min(len(left), len(right))
-    return length - ((int.from_bytes(left[:length]) ^ int.from_bytes(right[:length])).bit_length() + 7) // 8
+def _common_bytes(keys: Ragged) -> np.ndarray:
+    """The length of the common prefix of each key and the next; 0 unless their digests agree."""
+    lengths = keys.lengths
+    width = int(lengths.max()) + 1
+    padded = np.lib.stride_tricks.sliding_window_view(np.pad(keys.values, (0, width)), width)[keys.offsets[:-1]]
+    differs = padded[1:] != padded[:-1]
+    differs[:, -1] = True
+    common = np.minimum.reduce([differs.argmax(axis=1), lengths[1:], lengths[:-1]])
+    return np.where(common < _DIGEST_BYTES, 0, common)
 
 
-def _intervals(keys: list[bytes], befores: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+def _intervals(lengths: list[int], common: list[int], befores: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
     """The tree of sorted keys from the leaves up: a node's depth, its parent's, its two ends and the byte before."""
     stack = [[0, 0, DIVERSE]]
-    for place, ((key, following), before) in enumerate(zip(pairwise([*keys, b""]), befores)):
-        shared, first = _common_bytes(key, following), place
-        if len(key) > stack[-1][0]:
-            stack.append([len(key), place, before])
+    for place, (length, shared, before) in enumerate(zip(lengths, [*common, 0], befores)):
+        first = place
+        # A leaf of one key is no repeat, unless it lies at an end of the block and is shared with the next.
+        if length > stack[-1][0] and (length == shared or not 0 < place < len(common)):
+            stack.append([length, place, before])
         while shared < stack[-1][0]:
             depth, first, others = stack.pop()
             before = before if before == others else DIVERSE
@@ -110,18 +135,19 @@ def _intervals(keys: list[bytes], befores: list[int]) -> Iterator[tuple[int, int
             stack[-1][2] = DIVERSE
 
 
-def _parts(rows: pa.Table, own: range) -> Iterator[tuple]:
-    """The maximal repeats among the ``own`` ranks, and their part of any string that a neighbouring rank shares."""
-    suffixes = dict(zip(rows["rank"].to_pylist(), zip(rows["key"].to_pylist(), rows["before"].to_pylist())))
-    ranks = [rank for rank in own if rank in suffixes]
-    if not ranks:
-        return
-    keys, befores = map(list, zip(*map(suffixes.get, ranks)))
-    previous, following = (suffixes.get(rank, [b""])[0] for rank in (own.start - 1, own.stop))
-    with_previous, with_following = _common_bytes(previous, keys[0]), _common_bytes(keys[-1], following)
-    for depth, above, first, last, before in _intervals(keys, befores):
-        shared = max(with_previous * (first == 0), with_following * (last == len(keys) - 1))
-        key, found = keys[first], (ranks[first], ranks[last], before)
+def _parts(rows: pa.RecordBatch, with_previous: int, with_following: int) -> Iterator[tuple]:
+    """The maximal repeats in a block of sorted suffixes, and its part of any string that a neighbour may share.
+
+    The keys at its ends have at most ``with_previous`` and ``with_following`` bytes in common with those outside.
+    """
+    keys, lowest = Ragged.from_binary(rows["key"]), rows["rank"][0].as_py()
+    columns = keys.lengths, _common_bytes(keys), rows["before"].to_numpy()
+    data, offsets, final = memoryview(keys.values), keys.offsets.tolist(), len(keys) - 1
+    for depth, above, first, last, before in _intervals(*(column.tolist() for column in columns)):
+        if before != DIVERSE and first > 0 and last < final:
+            continue
+        shared = max(with_previous * (first == 0), with_following * (last == final))
+        key, found = data[offsets[first] : offsets[first + 1]], (lowest + first, lowest + last, before)
         # On the way down to this node the block agrees, but the suffixes of another block may branch off.
         if unsettled := range(max(above + 1, _DIGEST_BYTES), min(depth, shared + 1)):
             digest = _hashed(key[: unsettled.start])
@@ -132,20 +158,45 @@ def _parts(rows: pa.Table, own: range) -> Iterator[tuple]:
             yield _hashed(key[:depth]).digest(), depth, *found, DIVERSE
 
 
+def _scan(batches: Iterator[pa.RecordBatch], per_block: int) -> Iterator[pa.RecordBatch]:
+    """One row for each block of a sorted range: its ``range_no``, the ``places`` of its suffixes and its ``parts``."""
+    blocks = (batch.slice(start, per_block) for batch in batches for start in range(0, len(batch), per_block))
+    with_previous = None
+    for rows, following in pairwise(chain(blocks, [None])):
+        keys = rows["key"]
+        # The neighbours in other ranges are unknown, so they are taken to share the whole key.
+        with_previous = len(keys[0].as_py()) if with_previous is None else with_previous
+        border = pa.concat_arrays([keys[-1:], keys[-1:] if following is None else following["key"][:1]])
+        with_following = _common_bytes(Ragged.from_binary(border)).item()
+        found = rows.select(_PLACE).to_struct_array(), pa.array(_parts(rows, with_previous, with_following), _PART)
+        lists = (pa.ListArray.from_arrays([0, len(values)], values) for values in found)
+        yield pa.record_batch([rows["range_no"][:1], *lists], ["range_no", "places", "parts"])
+        with_previous = with_following
+
+
+def _scanned(array: DataFrame, per_block: int, first_rank: int) -> tuple[DataFrame, DataFrame, int]:
+    """The suffixes ``rank, doc_id, start`` and the parts of their intervals, ranked throughout; and the next rank."""
+    blocks = staged(array.mapInArrow(partial(_scan, per_block=per_block), _SCAN_SCHEMA), "suffixes")
+    sizes = blocks.groupBy("range_no").agg(F.expr("min(places.rank[0])"), F.sum(F.size("places.rank")))
+    shifts = []
+    for range_no, lowest, size in sorted(sizes.collect()):
+        shifts += [first_rank - lowest] * (range_no + 1 - len(shifts))
+        first_rank += size
+
+    def shifted(column: str, *ranks: str) -> DataFrame:
+        rows = blocks.select(F.get(literal(shifts), "range_no").alias("shift"), column)
+        rows = rows.select("shift", F.inline(column))
+        return rows.withColumns({rank: F.col(rank) + F.col("shift") for rank in ranks}).drop("shift")
+
+    return shifted("places", "rank"), shifted("parts", "first", "last"), first_rank
+
+
 def _is_diverse(neighbour: str) -> Column:
     return (F.min(neighbour) == DIVERSE) | (F.min(neighbour) != F.max(neighbour))
 
 
-def _groups(array: DataFrame, band: range, per_block: int) -> DataFrame:
+def _groups(parts: DataFrame, band: range) -> DataFrame:
     """The maximal repeats of the band, and with the length ``band.stop`` the intervals left to the next band."""
-
-    def scan(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        start = key[0].as_py() * per_block
-        return pa.Table.from_struct_array(pa.array(_parts(rows, range(start, start + per_block)), _PART))
-
-    blocks = f"explode(sequence((rank - 1) div {per_block:d}, (rank + 1) div {per_block:d})) AS block"
-    schema = "digest binary, " + ", ".join(f"{name} long" for name in _PART_NUMBERS)
-    parts = array.selectExpr("rank", "key", "before", blocks).groupBy("block").applyInArrow(scan, schema)
     strings = parts.groupBy("digest", "depth").agg(
         (F.max("last") - F.min("first") + 1).alias("n_occurrences"),
         F.min("first").alias("first_rank"),
@@ -166,8 +217,8 @@ def maximal_intervals(docs: DataFrame, pieces: DataFrame, search: RepeatSearch)
     band, free_rank, groups, suffixes = range(search.min_bytes, _GROWTH * search.min_bytes), 0, [], []
     while True:
         texts, per_block = staged(texts, "repeat-starts"), search.block_bytes // len(band) + 1
-        array, free_rank = _sorted_suffixes(texts, band, per_block, free_rank)
-        found = RepeatIntervals(_groups(array, band, per_block), array.select("rank", "doc_id", "start"))
+        places, parts, free_rank = _scanned(_sorted_suffixes(texts, band, per_block), per_block, free_rank)
+        found = RepeatIntervals(_groups(parts, band), places)
         goes_on = F.col("length") == band.stop
         groups.append(found.groups.where(~goes_on))
         suffixes.append(found.suffixes)
