@@ -132,5 +132,6 @@ def compare_in_blocks(
     wanted = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     lanes, lane = math.ceil(wanted / max(sizes["blocks"], 1)), ["block", "scope", "lane"]
     tasks = min(sizes["meetings"] // math.ceil(_ROWS_PER_STEP / block_rows), sizes["blocks"] * lanes) + 1
-    dealt = meetings.withColumn("lane", F.col("turn") % lanes).repartition(tasks, *lane)
+    # Ranges hold about equally many meetings, whereas hashing would pile several long lanes onto one task.
+    dealt = meetings.withColumn("lane", F.col("turn") % lanes).repartitionByRange(tasks, *lane)
     return map_groups(dealt, lane, "turn", lambda own: blocks.compare(own, kernel), schema)

@@ -1,10 +1,13 @@
 """Work that a search has no need to do, or to leave to one task."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from pairmill.functions.vectors import unit_rows
 from pairmill.similarity import selection
+from pairmill.similarity.blocks import compare_in_blocks
 from pairmill.similarity.grid import Grid, Search
-from pairmill.similarity.routing import HashRouting
+from pairmill.similarity.routing import HashRouting, VoronoiCells
 from tests import by_hand
 from tests.support import tuples
 from tests.test_similarity import _chain, _fallen, _noise, _points
@@ -38,3 +41,14 @@ def test_a_sweep_searches_again_only_for_points_with_an_earlier_partner(spark, m
         for no, cutoff in enumerate(cutoffs)
     ]
     assert set(searched) == {(scope, point) for scope in "01" for point in range(1, 30)}
+
+
+def test_the_meetings_of_blocks_are_dealt_out_evenly(spark):
+    def one_row(tile):
+        yield tile.select(["id"]).slice(0, 1)
+
+    vectors = _noise(9000)
+    cells = VoronoiCells(unit_rows(vectors[:1]))
+    met = compare_in_blocks(_points(spark, vectors), cells, 1024, one_row, "id long", earlier_only=True)
+    per_task = [count for _, count in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) > 50 and max(per_task) == 1
