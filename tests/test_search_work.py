@@ -1,10 +1,11 @@
 """Work that a search has no need to do, or to leave to one task."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pairmill.functions.vectors import unit_rows
-from pairmill.similarity import selection
+from pairmill.functions.vectors import to_lists, unit_rows
+from pairmill.similarity import selection, tiles
 from pairmill.similarity.blocks import compare_in_blocks
 from pairmill.similarity.grid import Grid, Search
 from pairmill.similarity.routing import HashRouting, VoronoiCells
@@ -52,3 +53,12 @@ def test_the_meetings_of_blocks_are_dealt_out_evenly(spark):
     met = compare_in_blocks(_points(spark, vectors), cells, 1024, one_row, "id long", earlier_only=True)
     per_task = [count for _, count in met.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) > 50 and max(per_task) == 1
+
+
+def test_scattered_links_of_a_tile_leave_it_in_one_batch():
+    vectors = np.tile(np.random.default_rng(4).standard_normal((1500, 64)).astype(np.float32), (2, 1))
+    columns = {"scope": [""] * 3000, "id": range(3000), "threshold": np.full(3000, 0.92), "vector": to_lists(vectors)}
+    tile = pa.record_batch(columns | dict.fromkeys(["resident", "seeker"], np.ones(3000, dtype=bool)))
+    (links,) = tiles.first_links(tile, partners=32, earlier_only=True)
+    expected = [{"scope": "", "id": 1500 + no, "partner": no, "gap": False} for no in range(1500)]
+    assert links.sort_by("id").to_pylist() == expected
