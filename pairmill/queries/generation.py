@@ -102,11 +102,13 @@ def generate_until_done(spark: SparkSession, folder: str) -> DataFrame:
 
     @cache
     def takes_for(runs: int) -> DataFrame:
-        return scratch_table(logged_takes(read_table(spark, folder, "raw_pairs"), runs * samples), "takes")
+        takes = logged_takes(read_table(spark, folder, "raw_pairs"), runs * samples)
+        by_run = takes.withColumn("run_no", F.expr(f"(take_no - 1) div {samples:d} + 1"))
+        return scratch_table(by_run.where(F.col("run_no") > runs - _RUNS_PER_RANKING), "takes", partition_by=["run_no"])
 
     def job_for(run_no: int) -> GenerationJob:
         takes = takes_for(math.ceil(run_no / _RUNS_PER_RANKING) * _RUNS_PER_RANKING)
-        answerer = replaying(takes.where(F.col("take_no") <= run_no * samples), skip=(run_no - 1) * samples)
+        answerer = replaying(takes.where(F.col("run_no") == run_no).drop("run_no"), skip=(run_no - 1) * samples)
         return GenerationJob(store, answerer)
 
     reports = generation.generate_until_done(PLAIN, all_seeds(spark, folder), job_for)
